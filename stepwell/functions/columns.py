@@ -22,3 +22,12 @@ def look_up(table: Mapping[Any, Any], key: ColumnOrName) -> Column:
 def constant_rows(records: Iterable[Mapping[str, Any]], fields: str) -> Column:
     """Job parameters as one constant array of structs, so that the plan does not grow with their number."""
     return F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{fields}>>")
+
+
+def computed_once(value: Column) -> Column:
+    """`value` itself, for a `withColumn` whose result is costly and read several times.
+
+    Spark copies a column's expression into every filter and field access that uses it. It cannot do so across a
+    generator, so the value is passed through one.
+    """
+    return F.explode(F.array(value))

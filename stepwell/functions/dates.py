@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stepwell.functions.columns import ColumnOrName, column
+from stepwell.functions.text import empty_to_null
 
 EPOCH = dt.date(1970, 1, 1)
 
@@ -51,7 +52,7 @@ def time_slice(moment: ColumnOrName, width: dt.timedelta) -> Column:
 def parse_date(text: ColumnOrName) -> Column:
     """The UTC date that the whole text spells, or null if it is no real date in an accepted spelling."""
     text = column(text)
-    utc_offset = F.regexp_extract(text, ISO_TIME, 1).try_cast("interval hour to minute")
+    utc_offset = empty_to_null(F.regexp_extract(text, ISO_TIME, 1)).cast("interval hour to minute")
     utc_time = F.substring(text, 1, 19).try_cast("timestamp_ntz") - F.coalesce(utc_offset, F.lit(dt.timedelta()))
     named_month = F.concat_ws(
         "-",

@@ -61,3 +61,8 @@ def share_gap(
 def settled(value: ColumnOrName) -> Column:
     """A mean or deviation without its last digits, which vary with the order in which partitions merge."""
     return F.round(value, 11)
+
+
+def rounded_mean(value: ColumnOrName) -> Column:
+    """A figure that is no single quotient to one decimal, halves up."""
+    return nearest(settled(column(value) * 10)) / 10

@@ -7,13 +7,9 @@ from pyspark.sql import functions as F
 
 from stepwell.functions.columns import ColumnOrName, column
 
-# Every character with the Unicode White_Space property. Spark's own trim removes blanks only.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\N{OGHAM SPACE MARK}"
-    + "".join(map(chr, range(0x2000, 0x200B)))
-    + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
-    + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
-)
+# Unicode white space, which includes tabs and no-break spaces. Spark's own trim removes blanks only.
+SPACE = r"\p{IsWhite_Space}"
+FIRST_TO_LAST_VISIBLE = r"\P{IsWhite_Space}(?s:.*\P{IsWhite_Space})?"
 
 # The spellings of yes and no that uploads use, in lower case.
 TRUE_WORDS = ["1", "true", "yes", "y", "activated"]
@@ -23,7 +19,7 @@ DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
 def strip(text: ColumnOrName) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, FIRST_TO_LAST_VISIBLE, 0)
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
@@ -44,7 +40,7 @@ def to_number(text: ColumnOrName) -> Column:
 
 def to_key(text: ColumnOrName) -> Column:
     """'Verify  Email' as 'verify_email'."""
-    return F.regexp_replace(F.lower(text), r"\p{IsWhite_Space}+", "_")
+    return F.regexp_replace(F.lower(text), f"{SPACE}+", "_")
 
 
 def one_decimal(rounded: ColumnOrName) -> Column:

@@ -12,7 +12,7 @@ from stepwell.operators.spikes import detect_spikes, spike_list
 from stepwell.operators.summary import executive_summary
 from stepwell.operators.trends import weekly_counts, weekly_rates
 from stepwell.settings import Assumptions, Profile
-from stepwell.sources.workspace import materialize
+from stepwell.sources.workspace import materialize, materialize_all
 
 
 def dashboard_tables(
@@ -20,8 +20,10 @@ def dashboard_tables(
 ) -> dict[str, DataFrame]:
     """The `funnel`, `weekly_trend`, `spikes`, `alerts` and `summary`, all from one pass over the merchants."""
     weekly = materialize(weekly_counts(population, funnel, scope))
-    findings = materialize(with_findings(graded_channels(weekly, Profile.DASHBOARD, funnel, scope), funnel))
-    spikes = materialize(spike_list(detect_spikes(weekly, Profile.DASHBOARD, assumed.spike_pct, scope), "week"))
+    findings, spikes = materialize_all(
+        with_findings(graded_channels(weekly, Profile.DASHBOARD, funnel, scope), funnel),
+        spike_list(detect_spikes(weekly, Profile.DASHBOARD, assumed.spike_pct, scope), "week"),
+    )
     return {
         "funnel": funnel_table(findings, funnel, [*scope, "channel"]).drop("pct_batch"),
         "weekly_trend": weekly_rates(weekly, scope),

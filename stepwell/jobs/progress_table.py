@@ -2,23 +2,15 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stepwell.functions.dates import EPOCH, monday
 from stepwell.funnel import Funnel
 from stepwell.operators.ordering import running_totals
-from stepwell.operators.progress import (
-    MEASURE_FIELDS,
-    MEASURES,
-    event_measures,
-    merge_measures,
-    merged_measures,
-    progress_columns,
-)
+from stepwell.operators.progress import MEASURE_FIELDS, MEASURES, event_measures, merge_measures, progress_columns
 from stepwell.sources.batches import BatchTable
-from stepwell.sources.files import Folder, read_files
-from stepwell.sources.workspace import new_folder
+from stepwell.sources.workspace import materialize
 
 MERCHANT_SCHEMA = f"user_id string, {MEASURE_FIELDS}"
 CHANGE_SCHEMA = f"{MERCHANT_SCHEMA}, previous struct<{MEASURE_FIELDS}>, change string, batch_id bigint"
@@ -26,6 +18,9 @@ CHANGES = ("inserted", "updated", "unchanged")
 
 SNAPSHOT_EVERY = 30
 
+# So many weeks of a backlog share one reading of the stored table. It is also the most work that a stop can lose.
+WEEKS_PER_WRITE = 8
+
 
 class ProgressTable:
     """Merchants' measures, kept as the changes of each batch and a snapshot every `snapshot_every` batches.
@@ -35,45 +30,42 @@ class ProgressTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, funnel: Funnel, snapshot_every: int = SNAPSHOT_EVERY) -> None:
-        self._spark, self._funnel, self._snapshot_every = spark, funnel, snapshot_every
+        self._funnel, self._snapshot_every = funnel, snapshot_every
         self._changes = BatchTable(spark, f"{path}/changes", CHANGE_SCHEMA)
         self._snapshots = BatchTable(spark, f"{path}/snapshots", MERCHANT_SCHEMA)
         self._new_row, self._old_row = (F.struct(*progress_columns(funnel, prefix)) for prefix in ("", "previous."))
-        previous = (merge(F.expr(f"if(stored, {name}, NULL)")).alias(name) for name, merge in MEASURES.items())
-        self._aggregates = [*merged_measures(), F.struct(*previous).alias("previous")]
 
     def merge(self, batch_id: int, measures: DataFrame) -> None:
-        """Merge `progress.event_measures` into the table by user_id. A replayed batch is ignored."""
+        """Merge one batch of `progress.event_measures` into the table by user_id. A replayed batch is ignored."""
         applied = self._changes.batch_ids()
         if batch_id in applied:
             return
         if applied and batch_id < applied[-1]:
             raise ValueError(f"Batch {batch_id} comes after batch {applied[-1]} was merged; ids must ascend")
-        known = self._stored().join(measures, "user_id", "left_semi").withColumn("stored", F.lit(True))
-        merchants = known.unionByName(measures, allowMissingColumns=True).groupBy("user_id").agg(*self._aggregates)
-        change = F.when(F.isnull("previous.first_ts"), "inserted").when(self._new_row == self._old_row, "unchanged")
-        logged = merchants.withColumns({"change": change.otherwise("updated"), "batch_id": F.expr(f"{batch_id}L")})
-        self._changes.commit(batch_id, logged)
-        if len(self._since_snapshot()) >= self._snapshot_every:
-            self._snapshots.commit(batch_id, merge_measures(self._stored()))
+        batch = materialize(merge_measures(measures)).withColumn("batch_id", F.expr(f"{batch_id}L"))
+        self._changes.commit(batch_id, self._merged_with_stored(batch))
+        self._snapshot_if_due()
 
-    def merge_weeks(self, events: DataFrame, received_before: dt.date | None = None) -> None:
-        """Merge the weeks of arrivals that follow the last merged one, oldest first.
+    def merge_weeks(
+        self, events: DataFrame, received_before: dt.date | None = None, weeks_per_write: int = WEEKS_PER_WRITE
+    ) -> None:
+        """Merge each week of arrivals that follows the last merged one as a batch of its own, oldest first.
 
         A week's batch id is its Monday's day number. A week is merged once, so on a log that is still growing
         pass `received_before`: only weeks that ended by then are taken.
         """
-        arrivals = events.withColumn("batch", F.unix_date(monday("received_ts")))
+        arrivals = events.withColumn("batch_id", F.unix_date(monday("received_ts")).cast("bigint"))
         if applied := self._changes.batch_ids():
-            arrivals = arrivals.where(F.col("batch") > applied[-1])
+            arrivals = arrivals.where(F.col("batch_id") > applied[-1])
         if received_before:
-            arrivals = arrivals.where(F.col("batch") + 7 <= (received_before - EPOCH).days)
-        # The log is scanned once and sorted into weeks, however long the backlog is.
-        backlog, keys = new_folder(self._spark, "weekly-measures"), ("batch", "user_id")
-        merge_measures(event_measures(arrivals, self._funnel, keys), keys).write.parquet(backlog, partitionBy="batch")
-        folders = [name for name in Folder(self._spark, backlog).names() if name.startswith("batch=")]
-        for batch_id in sorted(int(name.removeprefix("batch=")) for name in folders):
-            self.merge(batch_id, read_files(self._spark, f"{backlog}/batch={batch_id}", MERCHANT_SCHEMA))
+            arrivals = arrivals.where(F.col("batch_id") + 7 <= (received_before - EPOCH).days)
+        keys = ("user_id", "batch_id")
+        backlog = materialize(merge_measures(event_measures(arrivals, self._funnel, keys), keys))
+        weeks = sorted(row.batch_id for row in backlog.select("batch_id").distinct().collect())
+        for start in range(0, len(weeks), weeks_per_write):
+            due = weeks[start : start + weeks_per_write]
+            self._changes.commit_many(due, self._merged_with_stored(backlog.where(F.col("batch_id").isin(due))))
+            self._snapshot_if_due()
 
     def read(self) -> DataFrame:
         """The progress of every merchant as of the last merged batch."""
@@ -96,6 +88,28 @@ class ProgressTable:
         totals = {"n_stored": "n_inserted", "n_activated": "launches"}
         return running_totals(weeks, "batch_week", totals).drop("launches")
 
+    def _merged_with_stored(self, batches: DataFrame) -> DataFrame:
+        """The change rows for one row per merchant and batch: each merged with what the table held before it."""
+        known = self._stored().join(batches, "user_id", "left_semi")
+        history = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("batch_id"))
+
+        def merged_up_to(row: int) -> list[Column]:
+            rows = history.rowsBetween(Window.unboundedPreceding, row)
+            return [merge(name).over(rows).alias(name) for name, merge in MEASURES.items()]
+
+        change = F.when(F.isnull("previous.first_ts"), "inserted").when(self._new_row == self._old_row, "unchanged")
+        return (
+            known.unionByName(batches, allowMissingColumns=True)
+            .select("user_id", *merged_up_to(0), F.struct(*merged_up_to(-1)).alias("previous"), "batch_id")
+            .where("batch_id IS NOT NULL")
+            .withColumn("change", change.otherwise("updated"))
+        )
+
+    def _snapshot_if_due(self) -> None:
+        batch_ids = self._since_snapshot()
+        if len(batch_ids) >= self._snapshot_every:
+            self._snapshots.commit(batch_ids[-1], merge_measures(self._stored()))
+
     def _since_snapshot(self) -> list[int]:
         snapshots = self._snapshots.batch_ids()
         return [batch_id for batch_id in self._changes.batch_ids() if not snapshots or batch_id > snapshots[-1]]

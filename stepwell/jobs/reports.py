@@ -17,7 +17,7 @@ from stepwell.operators.spikes import batch_spikes
 from stepwell.operators.summary import side_by_side
 from stepwell.settings import OBSERVED, TIER_LABELS
 from stepwell.sources.files import publish, publish_all
-from stepwell.sources.workspace import materialize
+from stepwell.sources.workspace import materialize, materialize_all
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ def _count_once(progress: DataFrame) -> DataFrame:
 def run_cohort_analysis(progress: DataFrame, funnel: Funnel, out: str) -> Analysis:
     """Analyse a progress table, and write `insights` and `spikes` as CSV."""
     population = _count_once(progress.where("channel IS NOT NULL"))
-    insights, spikes = materialize(cohort_analysis(population, funnel)), materialize(batch_spikes(population))
+    insights, spikes = materialize_all(cohort_analysis(population, funnel), batch_spikes(population))
     publish_all({"insights": insights.select(*ANALYSIS_COLUMNS), "spikes": spikes}, out, "csv")
     return Analysis(insights, spikes)
 

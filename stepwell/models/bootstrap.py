@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stepwell.funnel import Funnel
 from stepwell.operators.funnels import with_drops
+from stepwell.operators.population import spread_channels
 from stepwell.settings import MIN_SAMPLE
 
 # Gives each chance a standard error of at most 0.012.
@@ -27,7 +28,8 @@ def worst_step_chances(
         return pd.Series([_resample(*channel, resamples) for channel in zip(sizes, reached, seeds)])
 
     own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "channel"), 1)
-    resampled = channels.where(F.col("n") >= min_rows).withColumn("chances", chances("n", "reached", own_seed))
+    large = spread_channels(channels.where(F.col("n") >= min_rows))
+    resampled = large.withColumn("chances", chances("n", "reached", own_seed))
     steps = with_drops(resampled).select("*", F.posexplode("chances").alias("index", "worst_chance"))
     order = F.col("index") + 2
     return steps.select(

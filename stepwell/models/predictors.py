@@ -82,12 +82,11 @@ def first_days(events: DataFrame, funnel: Funnel) -> DataFrame:
     per merchant and name, so events need no join to their signup and redeliveries change nothing.
     """
     is_signup, is_launch = (F.col("event_name") == step.event_name for step in (funnel.steps[0], funnel.steps[-1]))
-    names = events.groupBy("user_id", "event_name").agg(
-        F.min("event_ts").alias("event_ts"),
-        F.min("received_ts").alias("received_ts"),
-        F.min(F.when(is_signup, F.struct("received_ts", _tokens().alias("tokens")))).alias("signup"),
+    at_signup = (F.when(is_signup, F.col(name)).alias(name) for name in FEATURES)
+    names = events.groupBy("user_id", "event_name", *at_signup).agg(
+        F.min("event_ts").alias("event_ts"), F.min("received_ts").alias("received_ts")
     )
-    tokens = F.array_append(F.coalesce("signup.tokens", F.array()), F.col("event_name"))
+    tokens = F.array_append(F.when(is_signup, _tokens()).otherwise(F.array()), F.col("event_name"))
     merchants = names.groupBy("user_id").agg(
         F.min(F.when(is_signup, F.col("event_ts"))).alias("signup_ts"),
         F.min(F.when(is_launch, F.col("event_ts"))).alias("launch_ts"),
@@ -99,7 +98,7 @@ def first_days(events: DataFrame, funnel: Funnel) -> DataFrame:
         "user_id",
         "signup_ts",
         F.coalesce(F.col("launch_ts") <= F.col("signup_ts") + COMPLETION_WINDOW, F.lit(False)).alias("launched"),
-        F.sort_array(F.flatten(in_time["tokens"])).alias("tokens"),
+        F.sort_array(F.array_distinct(F.flatten(in_time["tokens"]))).alias("tokens"),
     )
 
 

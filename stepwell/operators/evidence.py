@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepwell.functions.rates import nearest, percent, rounded_percent, settled, whole_percent
+from stepwell.functions.rates import percent, rounded_mean, rounded_percent, settled, whole_percent
 from stepwell.functions.text import one_decimal, sentence
 from stepwell.funnel import Funnel
 from stepwell.operators.funnels import with_drops, with_mean_drops
@@ -82,7 +82,7 @@ def channel_evidence(channels: DataFrame, audiences: DataFrame, funnel: Funnel,
     drops = with_drops(with_mean_drops(channels, funnel, scope)).selectExpr(*keys, "worst.step_order", drop_ratio)
     wording = {
         "step": funnel.label_at("step_order"),
-        "ratio": one_decimal(nearest(settled(F.col("drop_ratio") * 10)) / 10),
+        "ratio": one_decimal(rounded_mean("drop_ratio")),
     }
     signals, bullets = [], []
     for number, (label, figure, threshold, bullet) in enumerate(SIGNALS, start=1):

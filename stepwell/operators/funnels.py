@@ -107,17 +107,17 @@ def with_biggest_drop(cohorts: DataFrame, funnel: Funnel) -> DataFrame:
     )
 
 
-def abandonment(totals: DataFrame, funnel: Funnel, scope: Scope = ()) -> DataFrame:
-    """How the merchants who started but did not finish split over the steps. `totals` are counts per data set."""
-    losses = totals.select(*scope, _without_first(step_drops(F.col("reached"))).alias("losses"))
+def abandonment(totals: DataFrame, funnel: Funnel, keep: Sequence[str] = ()) -> DataFrame:
+    """How each row's merchants who started but did not finish split over the steps, beside its columns `keep`."""
+    losses = totals.select(*keep, _without_first(step_drops(F.col("reached"))).alias("losses"))
     steps = losses.select(
-        *scope,
+        *keep,
         F.expr("aggregate(losses.dropped, 0L, (total, dropped) -> total + dropped) AS all_dropped"),
         (first_greatest(F.col("losses.dropped")) + 1).alias("top_step"),
         F.inline("losses"),
     )
     return steps.select(
-        *scope,
+        *keep,
         "step_order",
         funnel.key_at("step_order").alias("step_key"),
         F.col("dropped").alias("abandoned"),

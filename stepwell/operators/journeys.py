@@ -31,23 +31,24 @@ def _first_times(funnel: Funnel) -> Column:
     return F.expr(f"array({firsts}) AS first_at")
 
 
+def _greatest_channel() -> Column:
+    return F.max("channel").alias("channel")
+
+
 def _merchant_steps(events: DataFrame, funnel: Funnel) -> DataFrame:
-    merchants = step_events(events, funnel).groupBy("user_id").agg(F.max("channel").alias("channel"), _first_times(funnel))
+    merchants = step_events(events, funnel).groupBy("user_id").agg(_greatest_channel(), _first_times(funnel))
     return merchants.where("channel IS NOT NULL")
 
 
 def anomalies(events: DataFrame, funnel: Funnel) -> DataFrame:
     """Merchants with skipped steps, steps out of order or several channels."""
-    merchants = (
-        step_events(events, funnel)
-        .groupBy("user_id")
-        .agg(F.max("step_order").alias("steps_completed"), _first_times(funnel), F.count_distinct("channel").alias("n_channels"))
-    )
-    skipped = F.filter(F.slice(F.lit(funnel.keys), 1, "steps_completed"), lambda _, index: F.isnull(F.get("first_at", index)))
+    measures = F.expr("max(step_order) AS steps_completed"), F.expr("count(DISTINCT channel) AS n_channels")
+    merchants = step_events(events, funnel).groupBy("user_id").agg(_first_times(funnel), *measures)
+    due = F.slice(F.lit(funnel.keys), 1, "steps_completed")
     return merchants.select(
         "user_id",
         "steps_completed",
-        skipped.alias("missing_steps"),
+        F.filter(due, lambda _, index: F.isnull(F.get("first_at", index))).alias("missing_steps"),
         F.expr("array_compact(first_at) != sort_array(array_compact(first_at)) AS out_of_order"),
         "n_channels",
     ).where("n_channels > 1 OR size(missing_steps) > 0 OR out_of_order")
@@ -55,10 +56,10 @@ def anomalies(events: DataFrame, funnel: Funnel) -> DataFrame:
 
 def step_paths(events: DataFrame, funnel: Funnel) -> DataFrame:
     """How many of a channel's merchants took the steps in each order."""
-    visits = "filter(transform(first_at, (ts, index) -> struct(ts, index + 1 AS step_order)), visit -> visit.ts IS NOT NULL)"
     paths = (
         _merchant_steps(events, funnel)
-        .selectExpr("channel", f"sort_array({visits}).step_order AS path")
+        .withColumn("visits", F.expr("transform(first_at, (ts, index) -> struct(ts, index + 1 AS step_order))"))
+        .selectExpr("channel", "sort_array(filter(visits, visit -> visit.ts IS NOT NULL)).step_order AS path")
         .groupBy("channel", "path")
         .agg(F.count("*").alias("n"))
     )
@@ -72,7 +73,7 @@ def step_paths(events: DataFrame, funnel: Funnel) -> DataFrame:
 
 def step_waits(events: DataFrame, funnel: Funnel) -> DataFrame:
     """The exact median and 90th percentile of the hours between consecutive steps, per channel."""
-    hours = F.array(*(hours_between(F.get("first_at", step - 2), F.get("first_at", step - 1)) for step in funnel.orders))
+    hours = F.transform("first_at", lambda ts, index: hours_between(F.get("first_at", index - 1), ts))
     waits = _merchant_steps(events, funnel).select("channel", F.posexplode(hours).alias("steps_before", "hours"))
     positions = {"median_hours": "(n + 1) div 2", "p90_hours": "(9 * n + 9) div 10"}
     quantiles = values_at(weighted(waits.where("hours >= 0")), ["channel", "steps_before"], "hours", positions)
@@ -90,11 +91,9 @@ def attribution_counts(events: DataFrame, funnel: Funnel) -> DataFrame:
         "first_touch": channel_with_greatest(instant(EPOCH) - F.col("event_ts")),
         "last_touch": channel_with_greatest(F.col("event_ts")),
     }
-    merchants = (
-        step_events(events, funnel)
-        .groupBy("user_id")
-        .agg(F.expr(f"int(max(step_order) = {funnel.last}) AS activated"), *(pick.alias(name) for name, pick in rules.items()))
-    )
+    activated = F.expr(f"int(max(step_order) = {funnel.last}) AS activated")
+    channels = (pick.alias(name) for name, pick in rules.items())
+    merchants = step_events(events, funnel).groupBy("user_id").agg(activated, *channels)
     picks = merchants.unpivot("activated", list(rules), "attribution", "channel").where("channel IS NOT NULL")
     return counts(weighted(picks), ["attribution", "channel"])
 
@@ -111,21 +110,21 @@ def ordered_passes(events: DataFrame, funnel: Funnel, slice_width: dt.timedelta
     in_slice = ["user_id", "slice"]
     latest_first = Window.partitionBy(*in_slice).orderBy(F.desc("event_ts"), F.desc("step_order"))
     later_events = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = step_events(events, funnel).select("user_id", "channel", "step_order", "event_ts", time_slice("event_ts", slice_width).alias("slice"))
-    runs = steps.withColumn("run", F.array("event_ts"))
+    steps = step_events(events, funnel)
+    runs = steps.withColumns({"slice": time_slice("event_ts", slice_width), "run": F.array("event_ts")})
     for step in reversed(funnel.orders[:-1]):
         onward = F.last(F.expr(f"CASE WHEN step_order = {step + 1} THEN run END"), ignorenulls=True)
         extended = f"if(step_order = {step} AND onward IS NOT NULL, concat(run, onward), run)"
         runs = runs.withColumn("onward", onward.over(later_events)).withColumn("run", F.expr(extended))
-    slices = runs.groupBy(*in_slice, "step_order").agg(F.max("channel").alias("channel"), F.min_by("run", "event_ts").alias("run"))
+    slices = runs.groupBy(*in_slice, "step_order").agg(_greatest_channel(), F.min_by("run", "event_ts").alias("run"))
     # Higher steps sort first within a slice, so that at most one of its runs is taken.
     merchants = slices.groupBy("user_id").agg(
-        F.max("channel").alias("channel"),
+        _greatest_channel(),
         F.max("step_order").alias("steps_completed"),
         F.expr("sort_array(collect_list(struct(slice, -step_order AS rank, run))) AS offers"),
     )
-    passed_at = """aggregate(offers, CAST(array() AS array<timestamp_ntz>),
-                             (passed, offer) -> if(-offer.rank = size(passed) + 1, concat(passed, offer.run), passed))"""
+    take_if_next = "(passed, offer) -> if(-offer.rank = size(passed) + 1, concat(passed, offer.run), passed)"
+    passed_at = f"aggregate(offers, CAST(array() AS array<timestamp_ntz>), {take_if_next})"
     return merchants.selectExpr("user_id", "channel", "steps_completed", f"{passed_at} AS passed_at")
 
 
@@ -148,9 +147,10 @@ def activation_curve(events: DataFrame, funnel: Funnel, as_of: dt.date, max_age:
     merchants = ordered_passes(events.where(F.col("event_ts") < instant(as_of)), signup_then_launch)
     signup_date, launch_date = (F.get("passed_at", index).cast("date") for index in (0, 1))
     launch_age = F.least(F.datediff(launch_date, signup_date), F.lit(max_age + 1))
-    days = merchants.groupBy(signup_date.alias("signup_date"), launch_age.alias("launch_age")).agg(F.count(signup_date).alias("n"))
+    alike = merchants.groupBy(signup_date.alias("signup_date"), launch_age.alias("launch_age"))
+    days = alike.agg(F.count(signup_date).alias("n")).where("n > 0")
     oldest = F.least(F.datediff(F.lit(as_of), "signup_date") - 1, F.lit(max_age))
-    ages = days.where("n > 0").withColumn("age_days", F.explode(F.sequence(F.lit(0), oldest)))
+    ages = days.withColumn("age_days", F.explode(F.sequence(F.lit(0), oldest)))
     curve = ages.groupBy(monday("signup_date").alias("signup_week"), "age_days").agg(
         F.sum("n").alias("n_observed"), F.expr("sum(if(launch_age <= age_days, n, 0)) AS n_launched")
     )
@@ -173,21 +173,22 @@ def transitions(events: DataFrame, goal: str, slice_width: dt.timedelta = SLICE_
         }
     )
     moves = linked.groupBy(*in_slice, "event_name", "next_name", "opens_slice", "at_goal").agg(
-        F.count("*").alias("n"), F.max("channel").alias("channel")
+        F.count("*").alias("n"), _greatest_channel()
     )
     slices = moves.groupBy(*in_slice).agg(
-        F.max("channel").alias("channel"),
+        _greatest_channel(),
         F.max("at_goal").alias("at_goal"),
         F.expr("max(CASE WHEN opens_slice THEN event_name END) AS opening"),
         F.expr("collect_list(CASE WHEN NOT at_goal THEN struct(event_name, next_name, n) END) AS moves"),
     )
     by_time = Window.partitionBy("user_id").orderBy("slice")
+    all_slices = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stitched = slices.select(
-        F.max("channel").over(by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("channel"),
+        F.max("channel").over(all_slices).alias("channel"),
         F.max("at_goal").over(by_time.rowsBetween(Window.unboundedPreceding, -1)).alias("ended"),
         F.lead("opening").over(by_time).alias("next_opening"),
         "moves",
     )
-    live = stitched.where("channel IS NOT NULL AND ended IS NOT TRUE").select("channel", "next_opening", F.inline("moves"))
+    live = stitched.where("channel IS NOT NULL AND ended IS NOT TRUE").select("*", F.inline("moves"))
     next_name = F.coalesce("next_name", "next_opening").alias("next_name")
     return live.groupBy("channel", "event_name", next_name).agg(F.sum("n").alias("n"))

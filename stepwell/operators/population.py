@@ -83,3 +83,10 @@ def dimension_values(population: DataFrame, scope: Scope = ()) -> DataFrame:
     """The values that each filter can offer, and the weeks, with the merchants that have them."""
     values = by_dimension(population.withColumn("week", F.col("week").cast("string")), ["channel", *ATTRIBUTES, "week"])
     return values.where("dim_value IS NOT NULL").groupBy(*scope, "dimension", "dim_value").agg(F.sum("cnt").alias("n"))
+
+
+def spread_channels(channels: DataFrame) -> DataFrame:
+    """Partition by channel over all cores, ahead of slow work. Spark would pack rows this small into few tasks."""
+    spark = channels.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return channels.repartition(tasks, "channel")

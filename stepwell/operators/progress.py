@@ -56,12 +56,8 @@ def event_measures(events: DataFrame, funnel: Funnel, keys: Sequence[str] = ("us
     )
 
 
-def merged_measures() -> list[Column]:
-    return [merge(name).alias(name) for name, merge in MEASURES.items()]
-
-
 def merge_measures(measures: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    return measures.groupBy(*keys).agg(*merged_measures())
+    return measures.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in MEASURES.items()))
 
 
 def progress_columns(funnel: Funnel, prefix: str = "") -> list[Column]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stepwell.functions.columns import look_up
 from stepwell.functions.text import one_decimal, sentence
 from stepwell.funnel import Funnel
+from stepwell.operators.population import spread_channels
 from stepwell.operators.replies import with_parts
 from stepwell.settings import HYPOTHESIS, NEEDS_VALIDATION, OBSERVED
 
@@ -82,10 +83,9 @@ def explain(cohorts: DataFrame, generator: Generator, calls_per_task: int = 1) -
             for batch in batches:
                 yield pa.RecordBatch.from_pylist(list(pool.map(attempt, batch.to_pylist())), reply_schema)
 
-    spread = cohorts.repartition(cohorts.sparkSession.sparkContext.defaultParallelism, "channel")
-    replies = with_parts(spread.mapInArrow(call_all, "channel string, reply_text string, error_text string"))
+    replies = spread_channels(cohorts).mapInArrow(call_all, "channel string, reply_text string, error_text string")
     failed = F.isnotnull("error_text")
-    return replies.select(
+    return with_parts(replies).select(
         "channel",
         F.coalesce(F.concat(F.lit(FAILURE_SIGN), "error_text"), "why").alias("why"),
         F.when(failed, FAILURE_FILLER).otherwise(F.col("fix")).alias("fix"),

@@ -1,8 +1,9 @@
 """Requests to the explanation service, and the text model's raw replies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stepwell.functions.columns import computed_once
 from stepwell.functions.records import json_members
 from stepwell.functions.text import strip
 from stepwell.settings import TIERS
@@ -22,12 +23,18 @@ def with_parts(replies: DataFrame, text: str = "reply_text") -> DataFrame:
 
     A part is the last line that starts exactly with its marker, without the marker. Only a line feed ends a line.
     """
-    parts = {}
-    for name, marker in MARKERS.items():
-        lines = F.regexp_extract_all("trimmed_text", F.lit(rf"(?dm)^{marker}(.*)"), 1)
-        parts[name] = strip(F.replace(F.try_element_at(lines, F.lit(-1)), F.lit(marker)))
-    parsed = replies.withColumn("trimmed_text", strip(text)).withColumns(parts).drop("trimmed_text")
-    return parsed.withColumn("complete", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in PARTS)))
+
+    def marked_text(marker: Column) -> Column:
+        marked = F.filter("lines", lambda line: F.startswith(line, marker))
+        return F.replace(F.try_element_at(marked, F.lit(-1)), marker)
+
+    return (
+        replies.withColumn("lines", computed_once(F.split(strip(text), "\n")))
+        .withColumn("parts", computed_once(F.transform(F.transform(F.lit(list(MARKERS.values())), marked_text), strip)))
+        .withColumns({name: F.get("parts", index) for index, name in enumerate(PARTS)})
+        .withColumn("complete", F.forall("parts", F.isnotnull))
+        .drop("lines", "parts")
+    )
 
 
 def latest_replies(replies: DataFrame, key: str) -> DataFrame:
@@ -50,16 +57,21 @@ def attach_explanations(cohorts: DataFrame, explanations: DataFrame) -> DataFram
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """Per request, the required keys that its body lacks and whether it names a known tier."""
-    members = requests.select("request_id", F.coalesce(json_members("body_text"), F.array()).alias("members"))
+    """Per request, the required keys that its body lacks and whether it names a known tier.
+
+    Repeated requests are dropped after the check, so that verdicts are shuffled and not bodies.
+    """
     tier = F.expr("try_element_at(filter(members, member -> member.key = 'tier'), -1).value")
-    verdicts = members.select(
-        "request_id",
-        F.array_except(F.lit(REQUIRED_FIELDS), "members.key").alias("missing_fields"),
-        F.coalesce(tier.isin(*TIERS), F.lit(False)).alias("tier_known"),
+    return (
+        requests.withColumn("members", computed_once(F.coalesce(json_members("body_text"), F.array())))
+        .select(
+            "request_id",
+            F.array_except(F.lit(REQUIRED_FIELDS), "members.key").alias("missing_fields"),
+            F.coalesce(tier.isin(*TIERS), F.lit(False)).alias("tier_known"),
+        )
+        .distinct()
+        .selectExpr("request_id", "missing_fields", "size(missing_fields) = 0 AS is_valid", "tier_known")
     )
-    # Repeats go only now, so that verdicts are shuffled and not bodies.
-    return verdicts.distinct().selectExpr("request_id", "missing_fields", "size(missing_fields) = 0 AS is_valid", "tier_known")
 
 
 def answer_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
@@ -68,7 +80,7 @@ def answer_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
     400 is a malformed request, 500 a call that could not be made or failed, and 502 an incomplete reply,
     whose `raw_text` is kept for inspection.
     """
-    newest = latest_replies(replies.select("request_id", "reply_id", "replied_ts", "reply_text", "error_text"), "request_id")
+    newest = latest_replies(replies.drop("channel"), "request_id")
     matched = validate_requests(requests).join(with_parts(newest), "request_id", "left")
     outcome = """CAST(CASE
         WHEN NOT is_valid THEN (400, 'Missing fields: ' || array_join(missing_fields, ', '))

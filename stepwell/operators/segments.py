@@ -14,6 +14,7 @@ from stepwell.operators.funnels import step_drops
 from stepwell.operators.ordering import number_rows
 from stepwell.operators.population import Scope, by_dimension, count_columns, counts, with_totals
 from stepwell.settings import ATTRIBUTES, MIN_SAMPLE, SEGMENT_DIMENSIONS, Profile
+from stepwell.sources.workspace import materialize
 
 # A segment is abnormal from this multiple of the overall drop rate, and elevated from this many points off it.
 ABNORMAL_MULTIPLE = 1.5
@@ -75,7 +76,8 @@ def root_cause_headlines(
     preference = F.array_position(F.lit(list(dimensions)), F.col("dimension"))
     worst = F.min_by(F.struct(*shown), F.struct(F.negative("drop_rate"), preference, "dim_value")).alias("worst")
     chosen = segments.where("tier = 'abnormal'").groupBy(*keys).agg(worst).select(*keys, "worst.*")
-    headline = sentence(HEADLINE, step=funnel.label_at(funnel.order_of_key("step_key")), multiple=one_decimal("multiple"))
+    step = funnel.label_at(funnel.order_of_key("step_key"))
+    headline = sentence(HEADLINE, step=step, multiple=one_decimal("multiple"))
     multiple = rounded_ratio(tenths("drop_rate"), tenths("overall_rate"))
     return chosen.withColumn("multiple", multiple).withColumn("headline", headline)
 
@@ -102,13 +104,14 @@ def drill_down(population: DataFrame, dimensions: Sequence[str] = ATTRIBUTES, mi
         .where("slot = -1 OR dim_value IS NOT NULL")
         .withColumn("parent", F.expr("transform(segment, (value, index) -> if(index = slot, NULL, value))"))
     )
-    links = (
+    links = materialize(
         listed.groupBy("channel", "parent")
         .agg(
-            F.expr("max(CASE WHEN slot = -1 THEN activation_rate END) AS parent_rate"),
-            F.expr("min(CASE WHEN slot >= 0 THEN struct(activation_rate, dimension, dim_value, n, segment) END) AS child"),
+            F.expr("max(activation_rate) FILTER (WHERE slot = -1) AS parent_rate"),
+            F.expr("min(struct(activation_rate, dimension, dim_value, n, segment)) FILTER (WHERE slot >= 0) AS child"),
         )
-        .selectExpr("channel", "parent", "child", "if(child.activation_rate < parent_rate, size(array_compact(child.segment)), 0) AS depth")
+        .where("child.activation_rate < parent_rate")
+        .withColumn("depth", F.expr("size(array_compact(child.segment))"))
     )
     levels = [links.where("depth = 1")]
     for depth in range(2, len(dimensions) + 1):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepwell.functions.rates import nearest, percent, percent_or_zero, rounded_ratio, settled, tenths
+from stepwell.functions.rates import percent, percent_or_zero, rounded_mean, rounded_ratio, tenths
 from stepwell.functions.text import empty_to_null, one_decimal, sentence
 from stepwell.funnel import Funnel
 from stepwell.operators.funnels import abandonment
@@ -17,6 +17,10 @@ NOTABLE_RATIO = 1.3
 CONTRAST = "{worst_channel} merchants abandon {step} {times}x more often than {best_channel} merchants."
 
 WEAKEST = "{channel} has the lowest activation, {rate}%{gaps}. It loses {drop}% at {step}{fact}."
+SHORTFALLS = {
+    "gap_to_company": "{points} pts under the company average",
+    "gap_to_industry": "{points} pts under the industry benchmark",
+}
 
 
 def side_by_side(parts: list[DataFrame], scope: Scope = ()) -> DataFrame:
@@ -65,11 +69,11 @@ def executive_summary(
 
     `findings` are graded channels that went through `insights.with_findings`.
     """
-    totals = findings.groupBy(*scope).agg(*summed_count_columns(funnel), F.count_if(F.col("tier") != OBSERVED).alias("n_unsure"))
-    top_step = abandonment(totals, funnel, scope).where("is_top")
+    unsure = F.count_if(F.col("tier") != OBSERVED).alias("n_unsure")
+    totals = findings.groupBy(*scope).agg(*summed_count_columns(funnel), unsure)
+    top_step = abandonment(totals, funnel, [*scope, "n_unsure"]).where("is_top")
     extras = [
-        totals.select(*scope, "n_unsure"),
-        top_step.selectExpr(*scope, "step_key AS top_abandon_step", "share_pct AS top_abandon_pct"),
+        top_step.selectExpr(*scope, "n_unsure", "step_key AS top_abandon_step", "share_pct AS top_abandon_pct"),
         spikes.groupBy(*scope).agg(F.count("*").alias("n_spikes")),
         sharpest_contrast(findings, funnel, scope).selectExpr(*scope, "sentence AS insight"),
     ]
@@ -91,13 +95,12 @@ def sharpest_contrast(findings: DataFrame, funnel: Funnel, scope: Scope = ()) ->
     """The channel with the worst drop, against the other channel that does best at the same step."""
     worst_first = "min(struct(-worst_drop AS rank, channel, worst.step_order, worst_drop)) AS leader"
     leaders = findings.groupBy(*scope).agg(F.expr(worst_first), F.sum("n").alias("n_all"))
-    drop_there = "drops[leader.step_order - 1]"
-    best_first = f"min(CASE WHEN channel != leader.channel THEN struct({drop_there}.drop_pct AS rate, channel, {drop_there} AS step) END)"
     pairs = (
         with_totals(findings, leaders, scope)
         .where("n_all > 0")
+        .withColumn("step", F.expr("drops[leader.step_order - 1]"))
         .groupBy(*scope, "leader")
-        .agg(F.expr(best_first).alias("best"))
+        .agg(F.expr("min(CASE WHEN channel != leader.channel THEN struct(step.drop_pct, channel, step) END) AS best"))
     )
     # The rounded worst drop over the exact best drop, as one fraction of whole numbers.
     quotient = tenths("leader.worst_drop") * F.col("best.step.at_risk"), F.col("best.step.dropped") * 1000
@@ -107,7 +110,7 @@ def sharpest_contrast(findings: DataFrame, funnel: Funnel, scope: Scope = ()) ->
             "worst_step": funnel.key_at("leader.step_order"),
             "worst_drop": F.col("leader.worst_drop"),
             "best_channel": F.col("best.channel"),
-            "best_drop": F.col("best.rate"),
+            "best_drop": F.col("best.drop_pct"),
             "ratio": F.try_divide(*quotient),
         }
     )
@@ -120,8 +123,8 @@ def weakest_channel_callout(gaps: DataFrame, cards: DataFrame, funnel: Funnel, s
     keys = [*scope, "channel"]
     weakest = gaps.where("is_weakest").join(cards.select(*keys, "worst_step", "worst_drop", "bullets"), keys)
     shortfalls = [
-        F.when(F.col(gap) > 0, sentence("{points} pts under the " + benchmark, points=one_decimal(nearest(settled(F.col(gap) * 10)) / 10)))
-        for gap, benchmark in (("gap_to_company", "company average"), ("gap_to_industry", "industry benchmark"))
+        F.when(F.col(gap) > 0, sentence(wording, points=one_decimal(rounded_mean(gap))))
+        for gap, wording in SHORTFALLS.items()
     ]
     nothing = F.lit("")
     callout = sentence(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from stepwell.functions.rates import rounded_percent, tenths
+from stepwell.functions.rates import percent, rounded_percent, tenths
 from stepwell.funnel import Funnel
 from stepwell.operators.ordering import number_rows
 from stepwell.operators.population import Scope, counts, with_totals
@@ -23,8 +23,9 @@ def weekly_rates(weekly: DataFrame, scope: Scope = ()) -> DataFrame:
 
 
 def _calendar(weekly: DataFrame, scope: Scope) -> DataFrame:
-    """Each data set's weeks as one sorted array. For dates only, whose number does not grow with the rows."""
-    return weekly.groupBy(*scope).agg(F.array_sort(F.collect_set("week")).alias("calendar"))
+    """Each data set's weeks that have a rate, as one sorted array. For dates only, which do not grow with the rows."""
+    rated_week = F.when(F.isnotnull(percent("n_activated", "n")), F.col("week"))
+    return weekly.groupBy(*scope).agg(F.sort_array(F.collect_set(rated_week)).alias("calendar"))
 
 
 def weekly_grid(weekly: DataFrame, scope: Scope = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stepwell.functions.columns import computed_once
 from stepwell.functions.dates import parse_date, week_key
 from stepwell.functions.records import csv_cells, unescape_cell
 from stepwell.functions.text import empty_to_null, strip, to_flag, to_key, to_number
@@ -67,41 +68,42 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def read_fields(lines: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
-    """The nine `FIELDS` of every line after the header, its `line_text`, and its file's `week_columns`.
+    """The nine `FIELDS` of every non-empty line, its `line_text`, whether it `is_header`, and the `week_columns`.
 
     Per line, a field takes the first non-empty cell under its aliases. Of equally named columns the last counts.
     """
-    known = list(dict.fromkeys(name for field in FIELDS for name in aliases.get(field, ())))
 
-    def last_column_named(name: Column) -> Column:
-        return (F.size("names") - F.nullif(F.array_position(F.reverse("names"), name), F.lit(0))).cast("int")
+    def present(field: str) -> Column:
+        return F.array_intersect(F.lit(list(aliases.get(field, ()))).cast("array<string>"), "names")
 
-    def field_value(field: str) -> Column:
-        candidates = [f"nullif(get(cells, positions[{known.index(name)}]), '')" for name in aliases.get(field, ())]
-        return F.expr(f"coalesce({', '.join([*candidates, 'string(NULL)'])})")
+    def last_columns_named(names: Column) -> Column:
+        return F.transform(names, lambda name: F.size("names") - F.array_position(F.reverse("names"), name).cast("int"))
+
+    def first_filled(positions: Column) -> Column:
+        # Array lambdas are interpreted, so they are kept for the rare field that has several columns.
+        filled = F.filter(F.transform(positions, lambda position: F.get("cells", position)), lambda cell: cell != "")
+        return F.when(F.size(positions) > 1, F.get(filled, 0)).otherwise(F.get("cells", F.get(positions, 0)))
 
     layouts = headers(lines).select(
         "upload_id",
         "header_no",
         "blocks",
-        F.transform(_texts(known), last_column_named).alias("positions"),
-        F.array_intersect(_texts(aliases.get("week_text", ())), "names").alias("week_columns"),
+        F.transform(F.array(*map(present, FIELDS)), last_columns_named).alias("positions"),
+        present("week_text").alias("week_columns"),
     )
     copies = layouts.withColumn("block", F.explode("blocks")).drop("blocks")
-    records = _in_blocks(lines).join(copies.hint("shuffle_hash"), ["upload_id", "block"])
+    picked = {field: unescape_cell(first_filled(F.get("positions", index))) for index, field in enumerate(FIELDS)}
     return (
-        records.withColumn("is_header", F.expr("line_no = header_no"))
+        _in_blocks(lines)
+        .join(copies.hint("shuffle_hash"), ["upload_id", "block"])
         .withColumn("cells", csv_cells("line_text"))
-        .withColumns({field: strip(unescape_cell(field_value(field))) for field in FIELDS})
-        .withColumns({field: empty_to_null(field) for field in FIELDS})
-        .select("upload_id", "line_no", *FIELDS, "line_text", "is_header", "week_columns")
+        .withColumns(picked)
+        .withColumn("values", computed_once(F.struct(*(strip(field).alias(field) for field in FIELDS))))
+        .withColumns({field: empty_to_null(f"values.{field}") for field in FIELDS})
+        .selectExpr("upload_id", "line_no", *FIELDS, "line_text", "line_no = header_no AS is_header", "week_columns")
     )
 
 
-def _texts(values: Sequence[str]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
-
-
 def data_lines(fields: DataFrame) -> DataFrame:
     return fields.where("NOT is_header")
 
@@ -127,10 +129,11 @@ def judge_lines(fields: DataFrame, funnel: Funnel) -> DataFrame:
                      WHEN raw_steps IS NOT NULL THEN NULL
                      WHEN steps_text IS NOT NULL THEN 'bad_steps'
                      ELSE 'no_progress' END"""
-    steps = F.expr(f"int(CASE WHEN raw_steps < 0 THEN 0 WHEN raw_steps > {funnel.last} THEN {funnel.last} ELSE raw_steps END)")
+    # least and greatest skip nulls, and would take unknown progress for a launch.
+    steps = F.expr(f"CASE WHEN raw_steps IS NOT NULL THEN int(greatest(least(raw_steps, {funnel.last}), 0)) END")
     return (
         fields.withColumn("flag", flag)
-        .withColumn("raw_steps", raw_steps)
+        .withColumn("raw_steps", computed_once(raw_steps))
         .withColumns({"reason": F.expr(reason), "steps_completed": steps})
         .select(
             "upload_id",

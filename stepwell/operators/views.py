@@ -44,12 +44,12 @@ def apply_views(population: DataFrame, views: Iterable[View]) -> DataFrame:
     filters leave it nobody, so its excluded rows remain as blank rows of weight 0.
     """
     fields = ", ".join(["filter_id bigint", *(f"{name} array<string>" for name in LISTS)])
-    shown = " AND ".join(f"({name}s IS NULL OR {name} IS NULL OR array_contains({name}s, {name}))" for name in ATTRIBUTES)
+    allowed = (f"({name}s IS NULL OR {name} IS NULL OR array_contains({name}s, {name}))" for name in ATTRIBUTES)
     details = [name for name in population.columns if name not in ("channel", "cnt")]
     return (
         population.select("*", F.inline(constant_rows(map(asdict, views), fields)))
         .where("channels IS NULL OR array_contains(channels, channel)")
-        .withColumn("shown", F.expr(shown))
+        .withColumn("shown", F.expr(" AND ".join(allowed)))
         .selectExpr(
             "filter_id",
             "channel",

@@ -4,3 +4,21 @@ Each public function takes `(spark, data_dir)` and keyword parameters, and retur
 Those with an `out` parameter also store tables there, or else in a new folder under `spark.checkpoint.dir`.
 `sql/` states the exact results a second time in plain SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+MODULES = ("batch", "dashboard", "trends", "views", "uploads", "journeys", "explanations", "models", "streams")
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """Every plan by name."""
+    return {
+        name: member
+        for module in (import_module(f"{__name__}.{name}") for name in MODULES)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

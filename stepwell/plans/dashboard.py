@@ -104,7 +104,7 @@ def opportunity_priority(spark: SparkSession, data_dir: str, *, assumed: Assumpt
 
 def benchmark_gaps(spark: SparkSession, data_dir: str, *, assumed: Assumptions = Assumptions()) -> DataFrame:
     """Measure each channel against the company average, the target and the industry, and mark the weakest."""
-    return opportunity.benchmark_gaps(counts(export_population(spark, data_dir), ["channel"]), assumed)
+    return opportunity.benchmark_gaps(materialize(counts(export_population(spark, data_dir), ["channel"])), assumed)
 
 
 def weakest_channel_callout(spark: SparkSession, data_dir: str, *, assumed: Assumptions = Assumptions()) -> DataFrame:
@@ -123,9 +123,9 @@ def executive_summary(spark: SparkSession, data_dir: str, *, assumed: Assumption
 def alerts_feed(spark: SparkSession, data_dir: str, *, assumed: Assumptions = Assumptions()) -> DataFrame:
     """Gather all alerts: spikes, cohorts with too little data, and channels well below the industry benchmark."""
     funnel = read_funnel(spark, data_dir)
-    merchants = export_population(spark, data_dir, "week", "steps_completed", "activated")
-    spikes = detect_spikes(weekly_counts(merchants), spike_pct=assumed.spike_pct)
-    findings = insights.with_findings(counts(merchants, ["channel"], funnel), funnel)
+    weekly = materialize(weekly_counts(export_population(spark, data_dir), funnel))
+    spikes = detect_spikes(weekly, spike_pct=assumed.spike_pct)
+    findings = insights.with_findings(evidence.graded_channels(weekly, Profile.DASHBOARD, funnel), funnel)
     return alerts.alert_feed(spikes, findings, assumed.industry_pct).withColumnRenamed("week", "week_start")
 
 
@@ -137,7 +137,7 @@ def what_if_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def what_if_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the alerts that each saved spike threshold and industry benchmark would raise."""
-    weekly = weekly_counts(export_population(spark, data_dir, "week", "activated"))
+    weekly = weekly_counts(export_population(spark, data_dir))
     return alerts.alert_counts_by_scenario(weekly, read_scenarios(spark, data_dir))
 
 

@@ -5,5 +5,6 @@ FROM (
            coalesce(actual >= threshold - 1e-12, false) AS passed
     FROM (${evidence_figures}),
          (VALUES (1, 'Sample Size', 50), (2, 'Device Concentration', 60), (3, 'First-time Sellers', 55),
-                 (4, 'Business Type Concentration', 40), (5, 'Worst-Step Drop', 1.3)) s(signal_no, signal_label, least_value)
+                 (4, 'Business Type Concentration', 40), (5, 'Worst-Step Drop', 1.3))
+         s(signal_no, signal_label, least_value)
 )

@@ -1,7 +1,8 @@
 WITH merchants AS (${export_merchants}), as_stored AS (
     SELECT channel, stddev_samp(rate) / nullif(avg(rate), 0) AS cv
     FROM (
-        SELECT channel, cohort_week, avg((activated = 1)::INT) AS rate FROM merchants WHERE week IS NOT NULL GROUP BY ALL
+        SELECT channel, cohort_week, avg((activated = 1)::INT) AS rate
+        FROM merchants WHERE week IS NOT NULL GROUP BY ALL
     ) GROUP BY channel
 ), by_monday AS (
     SELECT channel, stddev_pop(tenths) / nullif(avg(tenths), 0) AS cv FROM (${weeks_of_merchants}) GROUP BY channel

@@ -1,5 +1,6 @@
 WITH bodies AS (
-    SELECT DISTINCT request_id, CASE WHEN json_valid(body_text) THEN body_text ELSE '{}' END AS body FROM explain_requests
+    SELECT DISTINCT request_id, CASE WHEN json_valid(body_text) THEN body_text ELSE '{}' END AS body
+    FROM explain_requests
 ), members AS (
     SELECT request_id, list(m.key) AS keys, last(m.value ORDER BY m.id) FILTER (m.key = 'tier') AS tier
     FROM bodies, json_each(body) m GROUP BY request_id

@@ -1,6 +1,7 @@
 WITH facts AS (
     SELECT * FROM (
-        UNPIVOT (SELECT row_number() OVER () AS id, channel, (activated = 1)::INT AS k, business_type, device, seller_type
+        UNPIVOT (SELECT row_number() OVER () AS id, channel, (activated = 1)::INT AS k,
+                        business_type, device, seller_type
                  FROM merchant_export WHERE channel IS NOT NULL)
         ON business_type, device, seller_type INTO NAME dimension VALUE dim_value
     )

@@ -3,7 +3,8 @@ WITH swings AS (
            AND 16 * count(*) * sum(tenths * tenths) <= 17 * sum(tenths) * sum(tenths) AS steady
     FROM (${weeks_of_merchants}) GROUP BY ds, channel
 ), medians AS (
-    SELECT ds, channel, list(days_to_activate ORDER BY days_to_activate)[count(days_to_activate) // 2 + 1] AS median_days
+    SELECT ds, channel,
+           list(days_to_activate ORDER BY days_to_activate)[count(days_to_activate) // 2 + 1] AS median_days
     FROM merchants GROUP BY ds, channel
 )
 SELECT ds, channel, n, tenths / 10 AS activation_rate, step_key AS worst_step, drop_tenths / 10 AS worst_drop,

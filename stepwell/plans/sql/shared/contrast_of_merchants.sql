@@ -1,5 +1,6 @@
 WITH drops AS (${drops_of_merchants}), worst AS (
-    SELECT * FROM drops WHERE is_worst QUALIFY row_number() OVER (PARTITION BY ds ORDER BY drop_tenths DESC, channel) = 1
+    SELECT * FROM drops WHERE is_worst
+    QUALIFY row_number() OVER (PARTITION BY ds ORDER BY drop_tenths DESC, channel) = 1
 )
 SELECT w.ds, w.channel AS worst_channel, w.step_key AS worst_step, w.drop_tenths / 10 AS worst_drop,
        b.channel AS best_channel, b.drop_pct AS best_drop,

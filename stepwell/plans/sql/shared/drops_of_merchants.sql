@@ -1,4 +1,5 @@
-SELECT *, row_number() OVER (PARTITION BY ds, channel ORDER BY step_order = 1, drop_pct DESC, step_order) = 1 AS is_worst
+SELECT *,
+       row_number() OVER (PARTITION BY ds, channel ORDER BY step_order = 1, drop_pct DESC, step_order) = 1 AS is_worst
 FROM (
     SELECT ds, channel, step_order, step_key, step_label, effort,
            count(*) FILTER (steps_completed >= step_order - 1) AS at_risk,

@@ -1,5 +1,6 @@
 WITH merchants AS (${export_merchants}), shortfalls AS (
-    SELECT scenario_id, channel, n, coalesce(order_value, 350) AS money, coalesce(target_pct, 40) * n - 100 * k AS points
+    SELECT scenario_id, channel, n, coalesce(order_value, 350) AS money,
+           coalesce(target_pct, 40) * n - 100 * k AS points
     FROM (${channels_of_merchants}), assumption_sets
 )
 SELECT scenario_id, channel, (20 * greatest(points, 0) + n) // (2 * n) / 10 AS potential_lift,

@@ -11,6 +11,7 @@ from stepwell.plans.inputs import export_population
 from stepwell.settings import SEGMENT_DIMENSIONS, Profile
 from stepwell.sources.catalogs import read_funnel
 from stepwell.sources.tables import read_table
+from stepwell.sources.workspace import materialize
 
 CHARTED_CHANNELS = ("Search Ads", "Direct Visit", "Short Video", "Podcast Spot")
 
@@ -25,13 +26,12 @@ def weekly_activation_matrix(
 ) -> DataFrame:
     """Lay weekly activation out for a chart, with one column per chosen channel."""
     columns = {channel: re.sub(r"\W+", "_", channel.lower()) for channel in channels}
-    matrix = weekly_matrix(weekly_counts(export_population(spark, data_dir)), columns)
-    return matrix.withColumnRenamed("week", "week_start")
+    return weekly_matrix(_weekly(spark, data_dir), columns).withColumnRenamed("week", "week_start")
 
 
 def weekly_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find week-over-week jumps in each channel's activation, by the batch report's convention."""
-    return spikes.batch_spikes(export_population(spark, data_dir, "week", "activated", profile=Profile.BATCH))
+    return spikes.batch_spikes(export_population(spark, data_dir, profile=Profile.BATCH))
 
 
 def annotated_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,16 +48,16 @@ def spike_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 def spike_step_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the onboarding step whose change in drop rate best explains each spike."""
     funnel = read_funnel(spark, data_dir)
-    weekly = weekly_counts(export_population(spark, data_dir, "week", "steps_completed", "activated"), funnel)
+    weekly = materialize(weekly_counts(export_population(spark, data_dir), funnel))
     return spikes.leading_steps(spikes.detect_spikes(weekly), funnel).withColumnRenamed("week", "week_start")
 
 
 def spike_segment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each spike, by device and business type, into a change of audience and a change of behaviour."""
-    merchants = export_population(spark, data_dir, "week", *SEGMENT_DIMENSIONS, "activated").where("week IS NOT NULL")
+    merchants = materialize(export_population(spark, data_dir, "week", *SEGMENT_DIMENSIONS, "activated"))
     effects = spikes.mix_and_rate_effects(spikes.detect_spikes(weekly_counts(merchants)), merchants)
     return effects.withColumnRenamed("week", "week_start")
 
 
 def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_counts(export_population(spark, data_dir, "week", "activated"))
+    return weekly_counts(export_population(spark, data_dir))

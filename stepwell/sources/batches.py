@@ -1,11 +1,14 @@
 """A table written one numbered batch at a time: the idempotent sink of the incremental jobs."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stepwell.sources.files import Folder, no_rows, read_files, writer
+from stepwell.sources.workspace import together
 
 
 @dataclass(frozen=True)
@@ -23,7 +26,7 @@ class BatchTable:
 
     def batch_ids(self) -> list[int]:
         """The finished batches, oldest first."""
-        return sorted(int(name) for name in self._markers().names())
+        return sorted(int(name) for name in self._markers.names())
 
     def next_id(self) -> int:
         return max(self.batch_ids(), default=-1) + 1
@@ -32,7 +35,14 @@ class BatchTable:
         """Store a batch, unless it is already finished."""
         if batch_id not in self.batch_ids():
             writer(rows, self.fmt).mode("overwrite").save(self._batch_path(batch_id))
-            self._markers().mark(str(batch_id))
+            self._markers.mark(str(batch_id))
+
+    def commit_many(self, batch_ids: Iterable[int], rows: DataFrame) -> None:
+        """Store several unfinished batches in one write. Each must have rows, which name it in `batch_id`."""
+        by_batch = writer(rows.withColumn("batch", F.col("batch_id")), self.fmt).partitionBy("batch")
+        by_batch.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
+        for batch_id in sorted(batch_ids):
+            self._markers.mark(str(batch_id))
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones. A table that does not exist yet is empty."""
@@ -50,8 +60,14 @@ class BatchTable:
     def ids_before(self, batch_id: int | None) -> list[int]:
         return [done for done in self.batch_ids() if batch_id is None or done < batch_id]
 
+    @cached_property
     def _markers(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_done")
 
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
+
+
+def commit_together(batch_id: int, batches: Mapping[BatchTable, DataFrame]) -> None:
+    """Commit one batch to several tables side by side. None of the rows may depend on another of these commits."""
+    together(next(iter(batches)).spark, (partial(table.commit, batch_id, rows) for table, rows in batches.items()))

@@ -1,12 +1,13 @@
 """File formats that keep values intact, and publishing result tables in them."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from stepwell.sources.workspace import together
+
 # Spark's defaults would trim CSV values, escape quotes with a backslash and cut JSON times to milliseconds.
 _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -44,13 +45,9 @@ def publish(rows: DataFrame, out: str, name: str, fmt: str = "parquet") -> DataF
 
 
 def publish_all(tables: Mapping[str, DataFrame], out: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Publish independent tables side by side, so that one table's last tasks don't leave the cluster idle."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(publish), rows, out, name, fmt)
-            for name, rows in tables.items()
-        }
-        return {name: write.result() for name, write in writes.items()}
+    """Publish independent tables side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, together(spark, (partial(publish, rows, out, name, fmt) for name, rows in tables.items()))))
 
 
 class Folder:

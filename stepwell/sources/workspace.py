@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without that setting."""
@@ -28,3 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage, so that several readers share one pass over the input."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    return together(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))
+
+
+def together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]

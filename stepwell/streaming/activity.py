@@ -50,9 +50,9 @@ class WeeklyActivity(StreamJob):
 
 
 class ClosedWeeks(StreamJob):
-    """Deliveries per week of *arrival*, appended once when the week has closed. Exact copies count once.
+    """Deliveries per week of *arrival*, repeats too, appended once when the week has closed.
 
-    The server's arrival clock can carry a watermark, so this job's state stays as small as `delay` of traffic.
+    The server's arrival clock can carry a watermark, so this job's only state is the counts of the open weeks.
     Deliveries that reach the stream more than `delay` behind are left to the archive.
     """
 
@@ -64,9 +64,8 @@ class ClosedWeeks(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         arrived = F.timestamp_seconds((F.col("received_ts") - instant(EPOCH)).cast("decimal(18,6)"))
         weeks = (
-            stream.select("event_id", "event_name", "channel", arrived.alias("arrived"), is_late().alias("late"))
+            stream.select("event_name", "channel", arrived.alias("arrived"), is_late().alias("late"))
             .withWatermark("arrived", f"{self._delay.total_seconds()} seconds")
-            .dropDuplicates(["event_id", "arrived"])
             .groupBy(F.window("arrived", "7 days", startTime=TO_MONDAY), "event_name", "channel")
             .agg(F.count("*").alias("n_deliveries"), F.count_if("late").alias("n_late"))
         )

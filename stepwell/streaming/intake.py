@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stepwell.jobs.uploads import UploadRules
 from stepwell.operators.uploads import ACCEPTED_SCHEMA, REJECTED_SCHEMA, accepted_rows, intake_report, rejected_lines
-from stepwell.sources.batches import BatchTable
+from stepwell.sources.batches import BatchTable, commit_together
 from stepwell.sources.tables import UPLOADS
 from stepwell.sources.workspace import materialize
 from stepwell.streaming.base import StreamJob
@@ -36,9 +36,12 @@ class UploadIntake(StreamJob):
         taken = self._ledger.read_before(batch_id)
         new = materialize(batch.dropDuplicates(["upload_id"]).join(taken, "upload_id", "left_anti"))
         judged = self._rules.judge(self._read_lines().join(new, "upload_id", "left_semi"))
-        self.accepted.commit(batch_id, accepted_rows(judged))
-        self.quarantine.commit(batch_id, rejected_lines(judged))
-        self._ledger.commit(batch_id, intake_report(new, judged))
+        batches = {
+            self.accepted: accepted_rows(judged),
+            self.quarantine: rejected_lines(judged),
+            self._ledger: intake_report(new, judged),
+        }
+        commit_together(batch_id, batches)
 
     def totals(self) -> DataFrame:
         """Uploads and lines taken in so far, per workspace."""

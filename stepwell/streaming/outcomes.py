@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.functions.dates import instant, seconds_between, time_slice
-from stepwell.sources.batches import BatchTable
+from stepwell.sources.batches import BatchTable, commit_together
 from stepwell.sources.workspace import materialize
 from stepwell.streaming.base import StreamJob
 
@@ -42,8 +42,8 @@ class ExplanationOutcomes(StreamJob):
         messages = materialize(self._open.latest(before=batch_id).unionByName(batch).distinct())
         clocks = [clock for _, clock in messages.groupBy(F.isnull("reply_id")).agg(F.max("ts")).collect()]
         is_past = F.col("ts") < instant(min(clocks) - self._timeout) if len(clocks) == 2 else F.lit(False)
-        self._decided.commit(batch_id, self._match(messages.where(is_past), messages))
-        self._open.commit(batch_id, messages.where(~is_past))
+        decided = self._match(messages.where(is_past), messages)
+        commit_together(batch_id, {self._decided: decided, self._open: messages.where(~is_past)})
 
     def close(self) -> None:
         """Declare both streams complete, and decide the requests that are still open."""

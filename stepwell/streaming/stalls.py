@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stepwell.funnel import Funnel
 from stepwell.operators.population import with_totals
-from stepwell.sources.batches import BatchTable
+from stepwell.sources.batches import BatchTable, commit_together
 from stepwell.sources.workspace import materialize
 from stepwell.streaming.base import StreamJob
 
@@ -50,9 +50,8 @@ class StallAlerts(StreamJob):
         times = waiting.withColumn("earlier", F.col("heard")).unionByName(updates, allowMissingColumns=True)
         clock = times.agg(F.max("heard").alias("now"), F.max("earlier").alias("last_check"))
         timed = with_totals(silent.unionByName(updates), clock)
-        self._alerts.commit(batch_id, self._newly_stalled(timed))
-        still_waiting = timed.where(F.col("heard") + self._patience >= F.col("now"))
-        self._waiting.commit(batch_id, still_waiting.select(*updates.columns))
+        still_waiting = timed.where(F.col("heard") + self._patience >= F.col("now")).select(*updates.columns)
+        commit_together(batch_id, {self._alerts: self._newly_stalled(timed), self._waiting: still_waiting})
 
     def alerts(self) -> DataFrame:
         return self._alerts.read()
