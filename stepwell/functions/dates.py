@@ -35,13 +35,16 @@ def instant(moment: dt.date | dt.datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def microseconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return ((column(end) - column(start)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Elapsed seconds, with fractions down to the microsecond."""
-    return (column(end) - column(start)).cast("decimal(18,6)").cast("double")
+    return microseconds_between(start, end) / 1e6
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return seconds_between(start, end) / 3600
+    return microseconds_between(start, end) / 3.6e9
 
 
 def time_slice(moment: ColumnOrName, width: dt.timedelta) -> Column:

@@ -12,9 +12,14 @@ from stepwell.functions.columns import ColumnOrName, column
 # RFC 4180. The quantifiers are possessive, so matching takes linear time and no stack, however long a cell is.
 _QUOTED = r'(?:[^"]++|"")*+'
 _BARE = r'[^",\r\n]*+'
-CSV_RECORD = rf'\A(?:"{_QUOTED}"|{_BARE})(?:,(?:"{_QUOTED}"|{_BARE}))*+\z'
+_CELL = rf'(?:"{_QUOTED}"|{_BARE})'
+CSV_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 CSV_CELL = rf'\G"?+((?<="){_QUOTED}|{_BARE})"?+,'
 
+# The first and the last line of a record whose quoted cell holds a line feed.
+OPENS_QUOTE = rf'\A(?:{_CELL},)*+"{_QUOTED}\z'
+CLOSES_QUOTE = rf'\A{_QUOTED}"(?:,{_CELL})*+\z'
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

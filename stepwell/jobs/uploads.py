@@ -1,14 +1,15 @@
 """Taking in uploads, and keeping each workspace's current data set."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.functions.text import sentence
-from stepwell.funnel import Funnel
+from stepwell.funnel import ONBOARDING, Funnel
 from stepwell.operators.uploads import (
     ACCEPTED_SCHEMA,
+    DEFAULT_ALIASES,
     Aliases,
     accepted_rows,
     intake_report,
@@ -32,8 +33,8 @@ REFUSAL = (
 class UploadRules:
     """The steps and header names by which uploads are read."""
 
-    funnel: Funnel
-    aliases: Aliases
+    funnel: Funnel = ONBOARDING
+    aliases: Aliases = field(default_factory=DEFAULT_ALIASES.copy)
 
     def judge(self, lines: DataFrame) -> DataFrame:
         """Parse and judge all lines, once, for any number of readers."""

@@ -9,10 +9,12 @@ from stepwell.jobs.archive import EventArchive
 from stepwell.jobs.explanations import ExplanationStore
 from stepwell.jobs.history import RunHistory
 from stepwell.jobs.progress_table import ProgressTable
-from stepwell.jobs.reports import Analysis, publish_report, refresh_kpi_page, run_cohort_analysis
+from stepwell.jobs.reports import publish_report, refresh_kpi_page, run_cohort_analysis
+from stepwell.models.generators import URL_VARIABLE, ChatModel
 from stepwell.operators.insights import ANALYSIS_COLUMNS
 from stepwell.operators.population import OUTCOMES, weighted
 from stepwell.operators.progress import lookback, merchant_progress, mondays_between, progress_by_run
+from stepwell.operators.prompts import cohort_prompts, explain
 from stepwell.operators.quality import export_failures
 from stepwell.operators.replies import channel_explanations
 from stepwell.operators.trends import restatements
@@ -67,7 +69,9 @@ def cohort_analysis_from_events(
 ) -> DataFrame:
     """Analyse the last weeks of the event log by channel, and write the insights and the spike list."""
     events = _recent_events(spark, data_dir, source, location, run_date, weeks)
-    return _analyse(events, data_dir, output_folder(spark, out, "analysis")).insights.select(*ANALYSIS_COLUMNS)
+    funnel = read_funnel(spark, data_dir)
+    analysis = run_cohort_analysis(merchant_progress(events, funnel), funnel, output_folder(spark, out, "analysis"))
+    return analysis.insights.select(*ANALYSIS_COLUMNS)
 
 
 def weekly_report_run(
@@ -78,13 +82,30 @@ def weekly_report_run(
     location: str | None = None,
     run_date: dt.date = RUN_DATE,
     weeks: int = LOOKBACK_WEEKS,
+    csv: str | None = None,
+    generate: bool = False,
     out: str | None = None,
 ) -> DataFrame:
-    """Do the whole weekly run: load, analyse, attach the recorded explanations and write the report rows."""
-    events = _recent_events(spark, data_dir, source, location, run_date, weeks)
+    """Do the whole weekly run: load, analyse, attach explanations and write the report rows.
+
+    `csv` names a wide export to report on in place of the event log. The explanations are the recorded model
+    replies, unless `generate` asks the configured model for new ones.
+    """
+    model = ChatModel.from_environment() if generate else None
+    if generate and not model:
+        raise ValueError(f"Set {URL_VARIABLE} to have explanations generated")
+    funnel = read_funnel(spark, data_dir)
+    if csv:
+        progress = read_files(spark, csv, EXPORT, "csv")
+    else:
+        progress = merchant_progress(_recent_events(spark, data_dir, source, location, run_date, weeks), funnel)
     out = output_folder(spark, out, "weekly-report")
-    analysis = _analyse(events, data_dir, out)
-    return publish_report(analysis, channel_explanations(read_table(spark, data_dir, "model_replies")), out)
+    analysis = run_cohort_analysis(progress, funnel, out)
+    if model:
+        explanations = explain(cohort_prompts(analysis.insights, funnel), model)
+    else:
+        explanations = channel_explanations(read_table(spark, data_dir, "model_replies"))
+    return publish_report(analysis, explanations, out)
 
 
 def scheduled_weekly_runs(
@@ -160,8 +181,3 @@ def _recent_events(
 ) -> DataFrame:
     chosen = EventSource.choose(table_path(data_dir, "onboarding_events"), source, location)
     return lookback(chosen.read(spark), run_date, weeks)
-
-
-def _analyse(events: DataFrame, data_dir: str, out: str) -> Analysis:
-    funnel = read_funnel(events.sparkSession, data_dir)
-    return run_cohort_analysis(merchant_progress(events, funnel), funnel, out)

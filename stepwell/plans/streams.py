@@ -1,36 +1,36 @@
-"""Backfills: run a stream job over the stored history, in order of arrival, and return where it ends up."""
+"""Backfills: run a stream job over the stored history, and return where it ends up."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.plans.inputs import output_folder, upload_rules
 from stepwell.sources.catalogs import read_funnel
-from stepwell.sources.tables import read_table
+from stepwell.sources.tables import EVENTS, read_table, table_path
 from stepwell.streaming.activity import ClosedWeeks, WeeklyActivity
 from stepwell.streaming.intake import UploadIntake
 from stepwell.streaming.outcomes import ExplanationOutcomes
 from stepwell.streaming.progress import LiveFunnel, ProgressStream, SpikeAlerts
-from stepwell.streaming.replay import WAVES, History, replay
+from stepwell.streaming.replay import WAVES, History, replay, replay_any_order
 from stepwell.streaming.stalls import StallAlerts
 
 
 def stream_progress(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
     """Keep the per-merchant progress table current from the event stream."""
     job = ProgressStream(spark, output_folder(spark, out, "progress-stream"), read_funnel(spark, data_dir))
-    replay(job, _events(spark, data_dir), waves=waves)
+    replay_any_order(job, table_path(data_dir, "onboarding_events"), EVENTS, "received_ts", waves)
     return job.progress.read()
 
 
 def stream_live_funnel(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
     """Keep each channel's funnel current as events move merchants between steps and channels."""
     job = LiveFunnel(spark, output_folder(spark, out, "live-funnel"), read_funnel(spark, data_dir))
-    replay(job, _events(spark, data_dir), waves=waves)
+    replay_any_order(job, table_path(data_dir, "onboarding_events"), EVENTS, "received_ts", waves)
     return job.current()
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
     """Raise spike alerts as events arrive, and withdraw those that later events undo."""
     job = SpikeAlerts(spark, output_folder(spark, out, "spike-alerts"), read_funnel(spark, data_dir))
-    replay(job, _events(spark, data_dir), waves=waves)
+    replay_any_order(job, table_path(data_dir, "onboarding_events"), EVENTS, "received_ts", waves)
     return job.standing()
 
 

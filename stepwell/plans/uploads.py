@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stepwell.funnel import ONBOARDING
 from stepwell.jobs.dashboards import dashboard_tables
 from stepwell.jobs.uploads import UploadRules, WorkspaceDatasets, ingest_uploads
 from stepwell.operators import uploads
@@ -9,9 +10,10 @@ from stepwell.operators.insights import CARD_COLUMNS, cards_with_evidence
 from stepwell.operators.uploads import UPLOAD_SCOPE
 from stepwell.plans.inputs import output_folder, upload_rules
 from stepwell.settings import Assumptions
-from stepwell.sources.catalogs import read_aliases
+from stepwell.sources.catalogs import read_aliases, read_funnel
 from stepwell.sources.files import publish, publish_all
 from stepwell.sources.tables import read_table
+from stepwell.sources.upload_files import read_upload_files
 
 
 def upload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,15 +34,13 @@ def upload_ingest(spark: SparkSession, data_dir: str, *, out: str | None = None)
 
 def upload_rejects(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Quarantine every unusable line with its reason and raw text, so that its owner can repair the file."""
-    rules = upload_rules(spark, data_dir)
-    rejected = uploads.rejected_lines(rules.judge(read_table(spark, data_dir, "upload_lines")))
-    return publish(rejected, output_folder(spark, out, "uploads"), "quarantine")
+    return publish(uploads.rejected_lines(_judged(spark, data_dir)), output_folder(spark, out, "uploads"), "quarantine")
 
 
 def upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each upload's used and skipped lines, and the column that drives its weekly trend."""
-    judged = upload_rules(spark, data_dir).judge(read_table(spark, data_dir, "upload_lines"))
-    return uploads.intake_report(read_table(spark, data_dir, "uploads").select("upload_id", "file_name"), judged)
+    files = read_table(spark, data_dir, "uploads").select("upload_id", "file_name")
+    return uploads.intake_report(files, _judged(spark, data_dir))
 
 
 def upload_replace_dataset(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -72,9 +72,32 @@ def upload_to_summary(
     return publish_all(tables, output_folder(spark, out, "upload-dashboards"))["summary"].drop("insight")
 
 
+def dashboard_from_files(
+    spark: SparkSession, data_dir: str, *, assumed: Assumptions = Assumptions(), out: str | None = None
+) -> DataFrame:
+    """Ingest a folder of raw CSV files, store each file's insight cards and dashboard, and return the summaries.
+
+    `data_dir` holds the files themselves. They are read with the standard steps and header names.
+    """
+    out = output_folder(spark, out, "file-dashboards")
+    files, lines = read_upload_files(spark, data_dir)
+    merchants = uploads.upload_population(ingest_uploads(lines, UploadRules(), out))
+    tables = {
+        "uploads": files,
+        "insights": cards_with_evidence(merchants, ONBOARDING, assumed, UPLOAD_SCOPE),
+        **dashboard_tables(merchants, ONBOARDING, assumed, UPLOAD_SCOPE),
+    }
+    stored = publish_all(tables, out)
+    return stored["uploads"].select("upload_id", "file_name").join(stored["summary"], "upload_id", "left")
+
+
 def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.read_fields(read_table(spark, data_dir, "upload_lines"), read_aliases(spark, data_dir))
 
 
+def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.judge_lines(_fields(spark, data_dir), read_funnel(spark, data_dir))
+
+
 def _population(spark: SparkSession, data_dir: str, rules: UploadRules) -> DataFrame:
     return uploads.upload_population(uploads.accepted_rows(rules.judge(read_table(spark, data_dir, "upload_lines"))))

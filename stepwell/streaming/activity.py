@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwell.functions.dates import EPOCH, instant, monday
+from stepwell.functions.dates import EPOCH, instant, microseconds_between, monday
 from stepwell.operators.quality import first_deliveries, is_late
 from stepwell.sources.batches import BatchTable
 from stepwell.sources.workspace import materialize
@@ -62,7 +62,7 @@ class ClosedWeeks(StreamJob):
         self._weeks = BatchTable(spark, f"{path}/weeks", f"{KEY_FIELDS}, n_deliveries bigint, n_late bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        arrived = F.timestamp_seconds((F.col("received_ts") - instant(EPOCH)).cast("decimal(18,6)"))
+        arrived = F.timestamp_micros(microseconds_between(instant(EPOCH), "received_ts"))
         weeks = (
             stream.select("event_name", "channel", arrived.alias("arrived"), is_late().alias("late"))
             .withWatermark("arrived", f"{self._delay.total_seconds()} seconds")

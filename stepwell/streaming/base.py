@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from stepwell.sources.files import READ_OPTIONS, Folder
 
 
-def file_stream(spark: SparkSession, inbox: str, schema: str, fmt: str = "parquet") -> DataFrame:
-    """The files that appear anywhere under `inbox`, as a stream."""
-    return spark.readStream.load(inbox, fmt, schema, recursiveFileLookup="true", **READ_OPTIONS[fmt])
+def file_stream(spark: SparkSession, inbox: str, schema: str, fmt: str = "parquet", **options: str | int) -> DataFrame:
+    """The files that appear anywhere under `inbox`, as a stream. By default Spark would skip those over a week old."""
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **READ_OPTIONS[fmt], **options}
+    return spark.readStream.load(inbox, fmt, schema, **options)
 
 
 class StreamJob(ABC):
