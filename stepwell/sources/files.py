@@ -54,6 +54,7 @@ class Folder:
     """A folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -72,4 +73,4 @@ class Folder:
         """Move one entry to another folder of the same file system."""
         self._system.mkdirs(target._path)
         if not self._system.rename(self._hadoop_path(self._path, name), self._hadoop_path(target._path, name)):
-            raise OSError(f"Could not move {name} from {self._path} to {target._path}")
+            raise OSError(f"Could not move {name} from {self.path} to {target.path}")

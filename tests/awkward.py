@@ -103,7 +103,8 @@ def _export(draw: Random) -> list[dict]:
 def _upload(draw: Random, upload_id: int) -> list[dict]:
     fields = [field for field in CELLS for _ in range(draw.choices([0, 1, 2], [1, 6, 2])[0])]
     draw.shuffle(fields)
-    names = [draw.choice(["{}", " {} ", '"{}"']).format(draw.choice(DEFAULT_ALIASES[field][:2]).title()) for field in fields]
+    styles = ["{}", " {} ", '"{}"']
+    names = [draw.choice(styles).format(draw.choice(DEFAULT_ALIASES[field][:2]).title()) for field in fields]
     header = draw.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + ",".join([*names, "notes"])
     lines = [""] * draw.randrange(2) + [header + draw.choices(["", '"'], [15, 1])[0]]
     for _ in range(draw.choice([0, 1, 10, 40, 200])):

@@ -121,7 +121,7 @@ def test_change_points_equal_a_recursive_search(spark, data_dir):
 
 
 def test_a_dip_that_lasts_two_weeks_makes_three_periods():
-    rows = [row for number, launched in enumerate([50, 50, 10, 10, 50, 50]) for row in cohort("A", number, launched, 100)]
+    rows = [row for number, rate in enumerate([50, 50, 10, 10, 50, 50]) for row in cohort("A", number, rate, 100)]
     found = change_points.steady_periods(weekly_counts(as_population(table("merchant_export", rows))))
     expected = [("A", week(start), week(start + 1), 200, rate) for start, rate in [(0, 50.0), (2, 10.0), (4, 50.0)]]
     assert_same_rows(found.collect(), expected)
@@ -190,7 +190,7 @@ def test_forecast_rows_carry_the_actual_and_previous_rates(spark, data_dir):
 
 def test_forecast_beats_repeating_last_week(spark, medium_dir):
     rows = models.weekly_activation_forecast(spark, medium_dir).toPandas()
-    own, naive = ((rows.n * (rows.actual_rate - guess) ** 2).sum() for guess in (rows.forecast_rate, rows.previous_rate))
+    own, naive = (rows.n @ (rows.actual_rate - guess) ** 2 for guess in (rows.forecast_rate, rows.previous_rate))
     assert rows.forecast_rate.between(0, 100).all() and own <= 0.75 * naive
 
 
