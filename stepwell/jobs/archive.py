@@ -1,14 +1,12 @@
 """The event archive: every event once, in a folder for the date on which it happened."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.funnel import Funnel
 from stepwell.operators.quality import daily_quality, first_deliveries
-from stepwell.sources.batches import BatchTable
-from stepwell.sources.files import Folder, no_rows, read_files
+from stepwell.sources.batches import BatchTable, commit_together
+from stepwell.sources.files import Folder, in_id_range, no_rows, read_files
 from stepwell.sources.tables import EVENTS
 from stepwell.sources.workspace import materialize
 from stepwell.streaming.base import StreamJob, file_stream
@@ -17,16 +15,18 @@ SCHEMA = f"{EVENTS}, event_date date"
 
 
 class EventArchive(StreamJob):
-    """A Parquet table `<path>/events`, partitioned by `event_date`, and a count of the deliveries discarded.
+    """A Parquet table `<path>/events`, partitioned by `event_date`, and a record of the deliveries discarded.
 
-    A load appends to the dates that it touches, so a late event does not cause its date to be rewritten.
-    Only when a load brings an *earlier* delivery of a stored event is that event's date rewritten.
+    Loads only append, so a late event joins its date without that date being rewritten. If loads come out of
+    order and one brings an *earlier* delivery of a stored event, the stored row is recorded as superseded
+    and `read` leaves it out.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._table = f"{path}/events"
+        self._table = Folder(spark, f"{path}/events")
         self._discards = BatchTable(spark, f"{path}/discards", "event_id bigint, n_discarded bigint")
+        self._superseded = BatchTable(spark, f"{path}/superseded", "event_id bigint, received_ts timestamp_ntz")
 
     def load(self, inbox: str) -> None:
         """Load the JSON-lines files under `inbox` that have not been loaded yet."""
@@ -34,39 +34,24 @@ class EventArchive(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         firsts = materialize(first_deliveries(batch).withColumn("event_date", F.col("event_ts").cast("date")))
-        # Ids rise roughly with time, so their range lets Parquet skip most of the archive.
-        lowest, highest = firsts.agg(F.min("event_id"), F.max("event_id")).first()
-        stored = self.read().where(F.col("event_id").between(lowest, highest))
-        stored = stored.selectExpr("event_id", "received_ts AS stored_ts", "event_date AS stored_date")
+        stored = in_id_range(self.read(), firsts, "event_id").selectExpr("event_id", "received_ts AS stored_ts")
         seen = materialize(stored.join(firsts.select("event_id", "received_ts"), "event_id"))
 
         # Discards are committed before the archive changes, so a replay cannot take its own rows for repeats.
         repeats = firsts.where("n_deliveries > 1").selectExpr("event_id", "n_deliveries - 1 AS n_discarded")
-        self._discards.commit(batch_id, repeats.unionByName(seen.selectExpr("event_id", "1L AS n_discarded")))
+        discards = repeats.unionByName(seen.selectExpr("event_id", "1L AS n_discarded"))
+        superseded = seen.where("stored_ts > received_ts").selectExpr("event_id", "stored_ts AS received_ts")
+        commit_together(batch_id, {self._discards: discards, self._superseded: superseded})
 
         additions = firsts.join(seen.where("stored_ts <= received_ts"), "event_id", "left_anti").drop("n_deliveries")
-        additions.hint("rebalance", "event_date").write.parquet(self._table, "append", "event_date")
-        self._rewrite_without(seen.where("stored_ts > received_ts"))
+        additions.hint("rebalance", "event_date").write.parquet(self._table.path, "append", "event_date")
 
     def read(self) -> DataFrame:
-        if not Folder(self.spark, self._table).names():
+        """One row per event: its earliest delivery."""
+        if not self._table.names():
             return no_rows(self.spark, SCHEMA)
-        return read_files(self.spark, self._table, SCHEMA)
+        rows = read_files(self.spark, self._table.path, SCHEMA)
+        return rows.join(self._superseded.read(), ["event_id", "received_ts"], "left_anti").select(*rows.columns)
 
     def quality(self, funnel: Funnel) -> DataFrame:
         return daily_quality(self.read(), self._discards.read(), funnel)
-
-    def _rewrite_without(self, outdated: DataFrame) -> None:
-        dates = _dates(outdated, "stored_date")
-        if not dates:
-            return
-        keys = outdated.selectExpr("event_id", "stored_ts AS received_ts")
-        kept = materialize(self.read().where(F.col("event_date").isin(dates)).join(keys, keys.columns, "left_anti"))
-        rewrite = kept.hint("rebalance", "event_date").write.option("partitionOverwriteMode", "dynamic")
-        rewrite.parquet(self._table, "overwrite", "event_date")
-        for emptied in dates - _dates(kept, "event_date"):
-            no_rows(self.spark, EVENTS).write.parquet(f"{self._table}/event_date={emptied}", "overwrite")
-
-
-def _dates(rows: DataFrame, name: str) -> set[dt.date]:
-    return {row[name] for row in rows.select(name).distinct().collect()}

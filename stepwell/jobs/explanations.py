@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.operators.replies import answer_requests, channel_explanations, latest_replies
-from stepwell.sources.batches import BatchTable
-from stepwell.sources.files import publish_all
+from stepwell.sources.batches import BatchTable, publish_all
 from stepwell.sources.workspace import materialize
 
 STORE_SCHEMA = "channel string, reply_id bigint, replied_ts timestamp_ntz, why string, fix string, metric string"
@@ -23,7 +22,7 @@ class ExplanationStore:
     def merge(self, replies: DataFrame) -> None:
         """Take in raw model replies. Their order, batching and repeats make no difference."""
         candidates = self.read().unionByName(channel_explanations(replies))
-        self._editions.commit(self._editions.next_id(), latest_replies(candidates, "channel"))
+        self._editions.replace(latest_replies(candidates, "channel"))
 
 
 def serve_requests(requests: DataFrame, replies: DataFrame, out: str) -> DataFrame:

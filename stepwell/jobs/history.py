@@ -4,14 +4,14 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from stepwell.functions.columns import look_up
 from stepwell.funnel import Funnel
 from stepwell.operators.insights import ANALYSIS_COLUMNS, cohort_analysis
 from stepwell.operators.population import OUTCOMES, as_population, tally
 from stepwell.operators.progress import mondays_between, progress_by_run
 from stepwell.settings import LOOKBACK_WEEKS, Profile
-from stepwell.sources.files import Folder, no_rows, read_files
+from stepwell.sources.batches import BatchTable
 from stepwell.sources.workspace import materialize
 
 SCHEMA = (
@@ -24,39 +24,32 @@ RUNS_PER_PASS = 13
 
 
 class RunHistory:
-    """Each run's insights in `<path>/insights/run_date=<date>`, and a marker for each run that finished."""
+    """Each run's insights, stored as the batch whose id is its date in the form yyyymmdd."""
 
     def __init__(self, spark: SparkSession, path: str, funnel: Funnel, weeks: int = LOOKBACK_WEEKS) -> None:
-        self._spark, self._funnel, self._weeks = spark, funnel, weeks
-        self._table = f"{path}/insights"
-        self._markers = Folder(spark, f"{path}/finished")
-
-    def finished(self) -> list[dt.date]:
-        return [dt.date.fromisoformat(name) for name in self._markers.names()]
+        self._funnel, self._weeks = funnel, weeks
+        self._runs = BatchTable(spark, f"{path}/runs", SCHEMA)
 
     def catch_up(self, events: DataFrame, first: dt.date, last: dt.date) -> list[dt.date]:
         """Do the unfinished runs from `first` through `last`, and return their dates."""
-        due = sorted(set(mondays_between(first, last)) - set(self.finished()))
+        finished = self._runs.batch_ids()
+        due = [run_date for run_date in mondays_between(first, last) if _batch_id(run_date) not in finished]
         for start in range(0, len(due), RUNS_PER_PASS):
             self.run(events, due[start : start + RUNS_PER_PASS])
         return due
 
     def run(self, events: DataFrame, run_dates: Sequence[dt.date]) -> None:
-        """Do or redo these runs. Other runs' rows stay as they are."""
+        """Do these runs, or redo them in place of their earlier rows. Other runs stay as they are."""
         population = as_population(progress_by_run(events, self._funnel, run_dates, self._weeks), Profile.BATCH)
         cube = materialize(tally(population, "run_date", "channel", "week", *OUTCOMES))
         insights = cohort_analysis(cube, self._funnel, ["run_date"]).select("run_date", *ANALYSIS_COLUMNS)
-        # Spark replaces only partitions that get rows, so a blank row each lets an empty run replace its old result.
-        blanks = self._spark.range(1, numPartitions=1).select(F.explode(F.lit(list(run_dates))).alias("run_date"))
-        rows = insights.unionByName(blanks, allowMissingColumns=True).hint("rebalance", "run_date")
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self._table, "overwrite", "run_date")
-        for run_date in run_dates:
-            self._markers.mark(run_date.isoformat())
+        batch_ids = {run_date: _batch_id(run_date) for run_date in run_dates}
+        self._runs.put(batch_ids.values(), insights.withColumn("batch_id", look_up(batch_ids, "run_date")))
 
     def read(self) -> DataFrame:
         """The insights of all finished runs."""
-        finished = self.finished()
-        if not finished:
-            return no_rows(self._spark, SCHEMA)
-        stored = read_files(self._spark, self._table, SCHEMA).select("run_date", *ANALYSIS_COLUMNS)
-        return stored.where(F.col("run_date").isin(finished) & F.isnotnull("channel"))
+        return self._runs.read()
+
+
+def _batch_id(run_date: dt.date) -> int:
+    return int(f"{run_date:%Y%m%d}")

@@ -64,7 +64,7 @@ class ProgressTable:
         weeks = sorted(row.batch_id for row in backlog.select("batch_id").distinct().collect())
         for start in range(0, len(weeks), weeks_per_write):
             due = weeks[start : start + weeks_per_write]
-            self._changes.commit_many(due, self._merged_with_stored(backlog.where(F.col("batch_id").isin(due))))
+            self._changes.put(due, self._merged_with_stored(backlog.where(F.col("batch_id").isin(due))))
             self._snapshot_if_due()
 
     def read(self) -> DataFrame:

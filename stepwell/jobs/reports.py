@@ -16,7 +16,7 @@ from stepwell.operators.segments import activation_by_segment
 from stepwell.operators.spikes import batch_spikes
 from stepwell.operators.summary import side_by_side
 from stepwell.settings import OBSERVED, TIER_LABELS
-from stepwell.sources.files import publish, publish_all
+from stepwell.sources.batches import publish, publish_all
 from stepwell.sources.workspace import materialize, materialize_all
 
 

@@ -13,13 +13,13 @@ from stepwell.operators.uploads import (
     Aliases,
     accepted_rows,
     intake_report,
+    join_uploads,
     judge_lines,
     line_counts,
     read_fields,
     rejected_lines,
 )
-from stepwell.sources.batches import BatchTable
-from stepwell.sources.files import publish_all
+from stepwell.sources.batches import BatchTable, publish_all
 from stepwell.sources.tables import UPLOADS
 from stepwell.sources.workspace import materialize
 
@@ -61,8 +61,8 @@ class WorkspaceDatasets:
 
     def __init__(self, spark: SparkSession, path: str, rules: UploadRules) -> None:
         self._rules = rules
-        self._rows = BatchTable(spark, f"{path}/rows", f"workspace_id bigint, {ACCEPTED_SCHEMA}, batch_id bigint")
-        self._ledger = BatchTable(spark, f"{path}/ledger", f"{UPLOADS}, usable boolean, error string, batch_id bigint")
+        self._rows = BatchTable(spark, f"{path}/rows", f"workspace_id bigint, {ACCEPTED_SCHEMA}")
+        self._ledger = BatchTable(spark, f"{path}/ledger", f"{UPLOADS}, usable boolean, error string")
 
     def apply(self, uploads: DataFrame, lines: DataFrame) -> None:
         """Apply the uploads that the ledger does not have yet."""
@@ -70,12 +70,11 @@ class WorkspaceDatasets:
         if new.isEmpty():
             return
         batch_id = self._rows.next_id()
-        judged = self._rules.judge(lines.join(new, "upload_id", "left_semi"))
+        judged = self._rules.judge(join_uploads(lines, new.select("upload_id")))
         error = F.when(~F.col("usable"), sentence(REFUSAL)).alias("error")
-        entries = intake_report(new, judged).select(*new.columns, "usable", error, F.expr(f"{batch_id}L AS batch_id"))
-        entries = materialize(entries)
+        entries = materialize(intake_report(new, judged).select(*new.columns, "usable", error))
         winners = _newest_usable(self._ledger.read().unionByName(entries))
-        self._rows.commit(batch_id, accepted_rows(judged).join(winners, "upload_id"))
+        self._rows.commit(batch_id, join_uploads(accepted_rows(judged), winners))
         self._ledger.commit(batch_id, entries)
 
     def errors(self) -> DataFrame:
@@ -83,8 +82,8 @@ class WorkspaceDatasets:
         return self._ledger.read().where("NOT usable").select("workspace_id", "upload_id", "error")
 
     def current_rows(self) -> DataFrame:
-        current = self._rows.read().join(_newest_usable(self._ledger.read()), ["upload_id", "batch_id"], "left_semi")
-        return current.drop("batch_id")
+        applied = self._ledger.batch_ids()
+        return join_uploads(self._rows.read(applied), _newest_usable(self._ledger.read(applied)).select("upload_id"))
 
     def status(self) -> DataFrame:
         """Per workspace: its current upload, the size of its data set, and its refused uploads."""
@@ -110,6 +109,5 @@ class WorkspaceDatasets:
 
 
 def _newest_usable(ledger: DataFrame) -> DataFrame:
-    newest = F.expr("max(struct(uploaded_ts, upload_id, batch_id)) AS newest")
-    workspaces = ledger.where("usable").groupBy("workspace_id").agg(newest)
-    return workspaces.select("workspace_id", "newest.upload_id", "newest.batch_id")
+    newest = F.expr("max(struct(uploaded_ts, upload_id)).upload_id AS upload_id")
+    return ledger.where("usable").groupBy("workspace_id").agg(newest)

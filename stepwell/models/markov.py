@@ -3,42 +3,57 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stepwell.funnel import Funnel
+from stepwell.models.per_channel import solve_per_channel
 from stepwell.operators.journeys import transitions
 from stepwell.operators.quality import first_deliveries
+from stepwell.sources.workspace import spill
 
 SCHEMA = "channel string, event_name string, n_transitions bigint, launch_chance double"
 
+# A matrix over this many event names takes 32 MB.
+MAX_NAMES_IN_TASK = 2000
 
-def launch_chances(deliveries: DataFrame, funnel: Funnel) -> DataFrame:
+# Iteration stops when less than this share of any state's walks is still under way.
+TOLERANCE = 1e-10
+
+
+def launch_chances(deliveries: DataFrame, funnel: Funnel, max_names: int = MAX_NAMES_IN_TASK) -> DataFrame:
     """Per channel and event name, its transitions and the chance that a random walk from it reaches the launch.
 
-    Spark counts the transitions. What is left of a channel is a matrix over the tracker's event names, however
-    many events it has, and that is solved exactly in place of iterating toward the limit.
+    Spark counts the transitions. What is left of a channel is a matrix over its event names, however many
+    events it has, and that is solved directly. A channel with over `max_names` names is iterated with joins.
     """
     launch = funnel.steps[-1].event_name
+    needed = deliveries.select("event_id", "received_ts", "user_id", "event_name", "event_ts", "channel")
+    return solve_per_channel(
+        transitions(first_deliveries(needed), launch),
+        too_large=F.count_distinct("event_name") > max_names,
+        in_task=lambda moves: _solve(moves, launch),
+        with_joins=lambda moves: _iterate(moves, launch),
+        schema=SCHEMA,
+    )
 
-    def solve(moves: pa.Table) -> pa.Table:
-        names = pc.unique(moves["event_name"])
-        launched, left = len(names), len(names) + 1
-        states = pa.concat_arrays([names, pa.array([launch, None], names.type)])
-        source, target = (pc.index_in(moves[end], states).to_numpy() for end in ("event_name", "next_name"))
-        matrix = np.zeros((len(names), left + 1), dtype=np.int64)
-        matrix[source, target] = moves["n"].to_numpy()
-        totals = matrix.sum(axis=1)
-        return pa.table(
-            {
-                "channel": pa.repeat(moves["channel"][0], len(names)),
-                "event_name": names,
-                "n_transitions": totals,
-                "launch_chance": _absorption(matrix[:, :launched] / totals[:, None], matrix[:, launched] / totals),
-            }
-        )
 
-    needed = deliveries.select("event_id", "received_ts", "user_id", "event_name", "event_ts", "channel")
-    return transitions(first_deliveries(needed), launch).groupBy("channel").applyInArrow(solve, SCHEMA)
+def _solve(moves: pa.Table, launch: str) -> pa.Table:
+    names = pc.unique(moves["event_name"])
+    launched, left = len(names), len(names) + 1
+    states = pa.concat_arrays([names, pa.array([launch, None], names.type)])
+    source, target = (pc.index_in(moves[end], states).to_numpy() for end in ("event_name", "next_name"))
+    matrix = np.zeros((len(names), left + 1), dtype=np.int64)
+    matrix[source, target] = moves["n"].to_numpy()
+    totals = matrix.sum(axis=1)
+    return pa.table(
+        {
+            "channel": pa.repeat(moves["channel"][0], len(names)),
+            "event_name": names,
+            "n_transitions": totals,
+            "launch_chance": _absorption(matrix[:, :launched] / totals[:, None], matrix[:, launched] / totals),
+        }
+    )
 
 
 def _absorption(between: np.ndarray, to_goal: np.ndarray) -> np.ndarray:
@@ -49,3 +64,22 @@ def _absorption(between: np.ndarray, to_goal: np.ndarray) -> np.ndarray:
     chances = np.zeros(len(to_goal))
     chances[hopeful] = np.linalg.solve(np.eye(hopeful.sum()) - between[np.ix_(hopeful, hopeful)], to_goal[hopeful])
     return chances.clip(0, 1)
+
+
+def _iterate(moves: DataFrame, launch: str) -> DataFrame:
+    """Lengthen all walks by one move at a time. The share `still_walking` bounds the error of every chance."""
+
+    def averaged(name: str, at_end: Column) -> Column:
+        return (F.sum(F.col("n") * F.coalesce(name, at_end)) / F.sum("n")).alias(name)
+
+    states = moves.selectExpr("channel", "event_name", "0D AS launch_chance", "1D AS still_walking").distinct()
+    while not states.where(F.col("still_walking") > TOLERANCE).isEmpty():
+        walks = moves.join(states.withColumnRenamed("event_name", "next_name"), ["channel", "next_name"], "left")
+        states = spill(
+            walks.groupBy("channel", "event_name").agg(
+                F.sum("n").alias("n_transitions"),
+                averaged("launch_chance", F.equal_null("next_name", F.lit(launch)).cast("double")),
+                averaged("still_walking", F.lit(0.0)),
+            )
+        )
+    return states.drop("still_walking")

@@ -78,28 +78,28 @@ def early_launch_scores(
 def first_days(events: DataFrame, funnel: Funnel) -> DataFrame:
     """Merchants still unlaunched a day after signup: `tokens` of what had arrived by then, and if they `launched`.
 
-    The tokens are the event names seen and the attributes of the signup. Both follow from the first arrival
-    per merchant and name, so events need no join to their signup and redeliveries change nothing.
+    The tokens are the event names seen and the attributes of the first signup to arrive. Events shrink to the
+    first arrival per merchant and name before they meet their signup, so a flooding account weighs no more
+    in that join than any other, and redeliveries change nothing.
     """
     is_signup, is_launch = (F.col("event_name") == step.event_name for step in (funnel.steps[0], funnel.steps[-1]))
-    at_signup = (F.when(is_signup, F.col(name)).alias(name) for name in FEATURES)
-    names = events.groupBy("user_id", "event_name", *at_signup).agg(
-        F.min("event_ts").alias("event_ts"), F.min("received_ts").alias("received_ts")
-    )
-    tokens = F.array_append(F.when(is_signup, _tokens()).otherwise(F.array()), F.col("event_name"))
-    merchants = names.groupBy("user_id").agg(
-        F.min(F.when(is_signup, F.col("event_ts"))).alias("signup_ts"),
-        F.min(F.when(is_launch, F.col("event_ts"))).alias("launch_ts"),
-        F.collect_list(F.struct("received_ts", tokens.alias("tokens"))).alias("arrivals"),
-    )
     day_end = F.col("signup_ts") + FIRST_DAY
-    in_time = F.filter("arrivals", lambda arrival: arrival["received_ts"] < day_end)
-    return merchants.where(F.coalesce("launch_ts", day_end) >= day_end).select(
-        "user_id",
-        "signup_ts",
-        F.coalesce(F.col("launch_ts") <= F.col("signup_ts") + COMPLETION_WINDOW, F.lit(False)).alias("launched"),
-        F.sort_array(F.array_distinct(F.flatten(in_time["tokens"]))).alias("tokens"),
+    merchants = (
+        events.where(is_signup | is_launch)
+        .groupBy("user_id")
+        .agg(
+            F.min(F.when(is_signup, F.col("event_ts"))).alias("signup_ts"),
+            F.min(F.when(is_launch, F.col("event_ts"))).alias("launch_ts"),
+            F.min(F.when(is_signup, F.struct("received_ts", *FEATURES))).alias("signup"),
+        )
+        .where(F.coalesce("launch_ts", day_end) >= day_end)
+        .withColumn("launched", F.coalesce(F.col("launch_ts") <= F.col("signup_ts") + COMPLETION_WINDOW, F.lit(False)))
+        .select("user_id", "signup_ts", "launched", *(f"signup.{name}" for name in FEATURES))
     )
+    arrivals = events.groupBy("user_id", "event_name").agg(F.min("received_ts").alias("received_ts"))
+    tokens = F.array_append(F.when(is_signup, _tokens()).otherwise(F.array()), F.col("event_name"))
+    in_time = F.sort_array(F.flatten(F.collect_list(F.when(F.col("received_ts") < day_end, tokens))))
+    return merchants.join(arrivals, "user_id").groupBy("user_id", "signup_ts", "launched").agg(in_time.alias("tokens"))
 
 
 def _before_and_from(export: DataFrame, split: dt.date) -> tuple[DataFrame, DataFrame]:

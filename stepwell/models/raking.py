@@ -4,17 +4,20 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stepwell.models.per_channel import solve_per_channel
 from stepwell.operators.population import by_dimension, counts
 from stepwell.settings import MIN_SAMPLE
-from stepwell.sources.workspace import materialize
+from stepwell.sources.workspace import materialize, spill
 
 # The attributes in the order in which a sweep adjusts them.
 RAKED_ATTRIBUTES = ("device", "business_type", "seller_type")
 SWEEPS = 20
 
+MAX_CELLS_IN_TASK = 200_000
+
 SCHEMA = "channel string, n bigint, raw_rate double, adjusted_rate double"
 
 
@@ -23,32 +26,55 @@ def mix_adjusted_rates(
     dimensions: Sequence[str] = RAKED_ATTRIBUTES,
     sweeps: int = SWEEPS,
     min_rows: int = MIN_SAMPLE,
+    max_cells: int = MAX_CELLS_IN_TASK,
 ) -> DataFrame:
     """Each channel's `raw_rate`, and its `adjusted_rate` under weights raked toward the company's attribute shares.
 
     Merchants with an unknown attribute are left out. Merchants with the same attributes always share a weight,
-    so a channel is raked as its contingency table, whose size follows the attribute values and not the rows.
+    so a channel is raked as its contingency table. Each adjustment scales a value's weight to the company's
+    count of that value; only shares matter in the end.
     """
+    columns = ["channel", *dimensions]
+    cells = materialize(counts(population.dropna(subset=columns), columns))
+    totals = materialize(by_dimension(cells, columns).groupBy("dimension", "dim_value").agg(F.sum("n").alias("n")))
+    for name in columns:
+        own = totals.where(F.col("dimension") == name).selectExpr(f"dim_value AS {name}", f"n AS {name}_total")
+        cells = cells.join(own, name)
+    turns = list(dimensions) * sweeps
+    return solve_per_channel(
+        cells.where(F.col("channel_total") >= min_rows),
+        too_large=F.count("*") > max_cells,
+        in_task=lambda own_cells: _rake_arrays(own_cells, turns),
+        with_joins=lambda large_cells: _rake_with_joins(large_cells, turns),
+        schema=SCHEMA,
+    )
+
 
-    def rake(cells: pa.Table) -> pa.Table:
-        sizes, activated = cells["n"].to_numpy(), cells["n_activated"].to_numpy()
-        margins = [
-            (cells[name].combine_chunks().dictionary_encode().indices.to_numpy(), cells[f"{name}_total"].to_numpy())
-            for name in dimensions
-        ]
-        weights = sizes.astype(float)
-        for values, totals in margins * sweeps:
-            weights *= totals / np.bincount(values, weights)[values]
-        rates = {
+def _rake_arrays(cells: pa.Table, turns: Sequence[str]) -> pa.Table:
+    sizes, activated = cells["n"].to_numpy(), cells["n_activated"].to_numpy()
+    values = {name: cells[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in set(turns)}
+    targets = {name: cells[f"{name}_total"].to_numpy() for name in values}
+    weights = sizes.astype(float)
+    for name in turns:
+        weights *= targets[name] / np.bincount(values[name], weights)[values[name]]
+    return pa.table(
+        {
+            "channel": cells["channel"][:1],
+            "n": [sizes.sum()],
             "raw_rate": [100 * activated.sum() / sizes.sum()],
             "adjusted_rate": [100 * np.average(activated / sizes, weights=weights)],
         }
-        return pa.table({"channel": cells["channel"][:1], "n": [sizes.sum()], **rates})
-
-    cells = materialize(counts(population.dropna(subset=list(dimensions)), ["channel", *dimensions]))
-    company = materialize(by_dimension(cells, dimensions).groupBy("dimension", "dim_value").agg(F.sum("n").alias("n")))
-    for name in dimensions:
-        totals = company.where(F.col("dimension") == name).selectExpr(f"dim_value AS {name}", f"n AS {name}_total")
-        cells = cells.join(totals, name)
-    large = cells.withColumn("size", F.sum("n").over(Window.partitionBy("channel"))).where(F.col("size") >= min_rows)
-    return large.groupBy("channel").applyInArrow(rake, SCHEMA)
+    )
+
+
+def _rake_with_joins(cells: DataFrame, turns: Sequence[str]) -> DataFrame:
+    cells = cells.withColumn("weight", F.col("n").cast("double"))
+    for name in turns:
+        current = cells.groupBy("channel", name).agg(F.sum("weight").alias("current"))
+        scaled = cells.join(current, ["channel", name]).withColumn("weight", F.expr(f"weight * {name}_total / current"))
+        cells = spill(scaled.drop("current"))
+    return cells.groupBy("channel").agg(
+        F.sum("n").alias("n"),
+        F.expr("100 * sum(n_activated) / sum(n) AS raw_rate"),
+        F.expr("100 * sum(weight * n_activated / n) / sum(weight) AS adjusted_rate"),
+    )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.functions.rates import percent, product, rounded_percent, rounded_ratio, share_gap, tenths
@@ -12,7 +12,7 @@ from stepwell.functions.text import one_decimal, sentence
 from stepwell.funnel import Funnel
 from stepwell.operators.funnels import step_drops
 from stepwell.operators.ordering import number_rows
-from stepwell.operators.population import Scope, by_dimension, count_columns, counts, with_totals
+from stepwell.operators.population import Scope, by_dimension, count_columns, counts, summed_count_columns, with_totals
 from stepwell.settings import ATTRIBUTES, MIN_SAMPLE, SEGMENT_DIMENSIONS, Profile
 from stepwell.sources.workspace import materialize
 
@@ -42,13 +42,15 @@ def contributing_segments(
     Merchants with an unknown attribute get no row but count in the overall rate.
     """
     keys = [*scope, "channel"]
-    segments = counts(by_dimension(population, dimensions), [*keys, "dimension", "dim_value"], funnel)
-    steps = segments.select(*keys, "dimension", "dim_value", F.inline(step_drops(F.col("reached"))))
-    all_values = Window.partitionBy(*keys, "dimension", "step_order")
+    breakdown = [*keys, "dimension"]
+    segments = materialize(counts(by_dimension(population, dimensions), [*breakdown, "dim_value"], funnel))
+    overall = segments.groupBy(*breakdown).agg(*summed_count_columns(funnel))
     compared = (
-        steps.where("step_order > 1 AND at_risk > 0")
-        .withColumns({f"all_{name}": F.sum(name).over(all_values) for name in ("at_risk", "dropped")})
-        .where("dim_value IS NOT NULL")
+        with_totals(segments, overall.selectExpr(*breakdown, "reached AS all_reached"), breakdown)
+        .select("*", F.inline(step_drops(F.col("reached"))))
+        .where("dim_value IS NOT NULL AND step_order > 1 AND at_risk > 0")
+        .withColumn("all_at_risk", F.expr("all_reached[step_order - 1]"))
+        .withColumn("all_dropped", F.expr("all_at_risk - all_reached[step_order]"))
     )
     gap = share_gap("dropped", "at_risk", "all_dropped", "all_at_risk")
     multiple = F.try_divide(product("dropped", "all_at_risk").cast("double"), product("all_dropped", "at_risk"))

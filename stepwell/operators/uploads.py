@@ -16,6 +16,7 @@ from stepwell.functions.text import empty_to_null, strip, to_flag, to_key, to_nu
 from stepwell.funnel import Funnel
 from stepwell.operators.population import weighted
 from stepwell.settings import ATTRIBUTES
+from stepwell.sources.workspace import materialize
 
 Aliases = Mapping[str, Sequence[str]]
 
@@ -44,17 +45,35 @@ REJECTED_SCHEMA = "upload_id bigint, line_no bigint, reason string, line_text st
 BLOCK_LINES = 1000
 MAX_BLOCKS = 16384
 
+MAX_BROADCAST_UPLOADS = 1_000_000
+
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def _in_blocks(lines: DataFrame) -> DataFrame:
-    return lines.where("line_text != ''").withColumn("block", F.expr(f"pmod(line_no div {BLOCK_LINES}, {MAX_BLOCKS})"))
+    return lines.withColumn("block", F.expr(f"pmod(line_no div {BLOCK_LINES}, {MAX_BLOCKS})"))
+
+
+def _filled_blocks(lines: DataFrame) -> DataFrame:
+    return _in_blocks(lines.where("line_text != ''"))
+
+
+def join_uploads(lines: DataFrame, uploads: DataFrame, max_broadcast: int = MAX_BROADCAST_UPLOADS) -> DataFrame:
+    """Inner-join lines with a table of a few numbers per `upload_id`, without taking a huge file through one task.
+
+    The table is broadcast if it has at most `max_broadcast` rows, and else copied to each block of its files.
+    """
+    uploads = materialize(uploads)
+    if uploads.count() <= max_broadcast:
+        return lines.join(F.broadcast(uploads), "upload_id")
+    copies = _in_blocks(lines).select("upload_id", "block").distinct().join(uploads, "upload_id")
+    return _in_blocks(lines).join(copies, ["upload_id", "block"]).drop("block")
 
 
 def headers(lines: DataFrame) -> DataFrame:
     """Each file's first non-empty line as trimmed, lower-case `names`, with its `header_no` and the file's `blocks`."""
     firsts = (
-        _in_blocks(lines)
+        _filled_blocks(lines)
         .groupBy("upload_id")
         .agg(
             F.min("line_no").alias("header_no"),
@@ -94,7 +113,7 @@ def read_fields(lines: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFra
     copies = layouts.withColumn("block", F.explode("blocks")).drop("blocks")
     picked = {field: unescape_cell(first_filled(F.get("positions", index))) for index, field in enumerate(FIELDS)}
     return (
-        _in_blocks(lines)
+        _filled_blocks(lines)
         .join(copies.hint("shuffle_hash"), ["upload_id", "block"])
         .withColumn("cells", csv_cells("line_text"))
         .withColumns(picked)

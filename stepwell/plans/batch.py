@@ -20,10 +20,11 @@ from stepwell.operators.replies import channel_explanations
 from stepwell.operators.trends import restatements
 from stepwell.plans.inputs import FIRST_RUN_DATE, RUN_DATE, events_and_funnel, export_population, output_folder
 from stepwell.settings import LOOKBACK_WEEKS
+from stepwell.sources.batches import BatchTable, publish
 from stepwell.sources.catalogs import read_funnel
 from stepwell.sources.events import EventSource
-from stepwell.sources.files import publish, read_files
-from stepwell.sources.tables import EXPORT, read_table, table_path
+from stepwell.sources.files import read_files
+from stepwell.sources.tables import EVENTS, EXPORT, read_table, table_path
 
 
 def progress_extract(
@@ -155,13 +156,15 @@ def event_archive_load(
 ) -> DataFrame:
     """Load JSON-lines deliveries into the event archive without duplicates, and report each day's quality.
 
-    Without `inbox`, an empty archive is started from the folder's event log, written out as JSON lines.
+    Without `inbox`, the folder's event log is written out as JSON lines, once per archive, and those are loaded.
     """
     out = output_folder(spark, out, "archive")
     archive = EventArchive(spark, out)
-    if not inbox and not archive.has_started():
-        publish(read_table(spark, data_dir, "onboarding_events"), out, "deliveries", "json")
-    archive.load(inbox or f"{out}/deliveries")
+    if not inbox:
+        deliveries = BatchTable(spark, f"{out}/deliveries", EVENTS, "json")
+        deliveries.commit(0, read_table(spark, data_dir, "onboarding_events"))
+        inbox = deliveries.folders()[0]
+    archive.load(inbox)
     return archive.quality(read_funnel(spark, data_dir))
 
 

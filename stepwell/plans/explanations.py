@@ -11,8 +11,8 @@ from stepwell.operators.prompts import Generator, cohort_prompts, explain
 from stepwell.operators.replies import validate_requests, with_parts
 from stepwell.plans.inputs import export_population, output_folder
 from stepwell.settings import Profile
+from stepwell.sources.batches import publish
 from stepwell.sources.catalogs import read_funnel
-from stepwell.sources.files import publish
 from stepwell.sources.tables import read_table
 from stepwell.streaming.replay import WAVES, History
 

@@ -9,7 +9,7 @@ from stepwell.funnel import Funnel
 from stepwell.operators import journeys, sketches
 from stepwell.operators.funnels import event_funnel
 from stepwell.plans.inputs import RUN_DATE, events_and_funnel, output_folder
-from stepwell.sources.files import publish
+from stepwell.sources.batches import publish
 from stepwell.sources.tables import read_table
 
 

@@ -10,8 +10,8 @@ from stepwell.operators.insights import CARD_COLUMNS, cards_with_evidence
 from stepwell.operators.uploads import UPLOAD_SCOPE
 from stepwell.plans.inputs import output_folder, upload_rules
 from stepwell.settings import Assumptions
+from stepwell.sources.batches import publish, publish_all
 from stepwell.sources.catalogs import read_aliases, read_funnel
-from stepwell.sources.files import publish, publish_all
 from stepwell.sources.tables import read_table
 from stepwell.sources.upload_files import read_upload_files
 

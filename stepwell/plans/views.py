@@ -13,8 +13,8 @@ from stepwell.operators.trends import weekly_counts
 from stepwell.operators.views import LISTS, VIEW_SCOPE, View, apply_views, with_empty_lists
 from stepwell.plans.inputs import export_population, output_folder
 from stepwell.settings import ATTRIBUTES, Assumptions
+from stepwell.sources.batches import publish
 from stepwell.sources.catalogs import catalog_rows, read_funnel
-from stepwell.sources.files import publish
 from stepwell.sources.tables import read_table
 
 VIEW_CHANNEL = (*VIEW_SCOPE, "channel")

@@ -1,5 +1,7 @@
-"""A table written one numbered batch at a time: the idempotent sink of the incremental jobs."""
+"""Stored tables. A write never removes or changes a file, and takes effect at once or not at all."""
 
+import logging
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -10,64 +12,103 @@ from pyspark.sql import functions as F
 from stepwell.sources.files import Folder, no_rows, read_files, writer
 from stepwell.sources.workspace import together
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Plain files under `<path>/batch=<id>`, which count once the marker `<path>/_done/<id>` exists.
+    """A table of numbered batches, used as a log (`read` them all) or as successive editions (`latest`).
 
-    A batch cut short is never read and is written afresh by the next attempt. A finished batch is never
-    written again. Jobs use it as a log (`read` all batches) or as successive editions (`latest`).
+    Each write goes to a new folder, `<path>/<write>/batch=<id>`, and counts once the empty marker file
+    `<path>/_done/<write>.<id>` exists. A write that was cut short is therefore never read. One job writes
+    a table at a time.
     """
 
     spark: SparkSession
     path: str
-    schema: str
+    schema: str | None = None
     fmt: str = "parquet"
 
-    def batch_ids(self) -> list[int]:
-        """The finished batches, oldest first."""
-        return sorted(int(name) for name in self._markers.names())
+    def folders(self) -> dict[int, str]:
+        """The folder of each finished batch, in batch order. Of two writes of a batch the later one counts."""
+        writes = {int(batch_id): write for write, batch_id in (name.split(".") for name in self._markers.names())}
+        return {batch_id: f"{self.path}/{writes[batch_id]}/batch={batch_id}" for batch_id in sorted(writes)}
+
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        return [batch_id for batch_id in self.folders() if before is None or batch_id < before]
 
     def next_id(self) -> int:
-        return max(self.batch_ids(), default=-1) + 1
+        return max(self.folders(), default=-1) + 1
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch, unless it is already finished."""
-        if batch_id not in self.batch_ids():
-            writer(rows, self.fmt).mode("overwrite").save(self._batch_path(batch_id))
-            self._markers.mark(str(batch_id))
-
-    def commit_many(self, batch_ids: Iterable[int], rows: DataFrame) -> None:
-        """Store several unfinished batches in one write. Each must have rows, which name it in `batch_id`."""
-        by_batch = writer(rows.withColumn("batch", F.col("batch_id")), self.fmt).partitionBy("batch")
-        by_batch.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
+        if batch_id not in self.folders():
+            write = self._new_write()
+            writer(rows, self.fmt).save(f"{self.path}/{write}/batch={batch_id}")
+            self._markers.mark(f"{write}.{batch_id}")
+
+    def put(self, batch_ids: Iterable[int], rows: DataFrame) -> None:
+        """Store or replace several batches with one write. Each row names its batch in `batch_id`."""
+        write = self._new_write()
+        writer(rows.withColumn("batch", F.col("batch_id")), self.fmt).partitionBy("batch").save(f"{self.path}/{write}")
         for batch_id in sorted(batch_ids):
-            self._markers.mark(str(batch_id))
+            Folder(self.spark, f"{self.path}/{write}/batch={batch_id}").create()
+            self._markers.mark(f"{write}.{batch_id}")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store a new edition."""
+        self.commit(self.next_id(), rows)
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones. A table that does not exist yet is empty."""
-        paths = [self._batch_path(batch_id) for batch_id in (self.batch_ids() if batch_ids is None else batch_ids)]
+        folders = self.folders()
+        paths = [folders[batch_id] for batch_id in (folders if batch_ids is None else batch_ids)]
         return read_files(self.spark, paths, self.schema, self.fmt) if paths else no_rows(self.spark, self.schema)
 
     def read_before(self, batch_id: int) -> DataFrame:
         """What a batch found when it first ran, even if it is now being replayed."""
-        return self.read(self.ids_before(batch_id))
+        return self.read(self.batch_ids(batch_id))
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest finished batch, or the newest one before a given batch."""
-        return self.read(self.ids_before(before)[-1:])
-
-    def ids_before(self, batch_id: int | None) -> list[int]:
-        return [done for done in self.batch_ids() if batch_id is None or done < batch_id]
+        return self.read(self.batch_ids(before)[-1:])
 
     @cached_property
     def _markers(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_done")
 
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+    def _new_write(self) -> str:
+        """A name that no attempt has used, and that sorts after all finished writes."""
+        newest = max((int(name.partition("-")[0]) for name in self._markers.names()), default=0)
+        return f"{newest + 1:08}-{uuid.uuid4().hex[:8]}"
 
 
 def commit_together(batch_id: int, batches: Mapping[BatchTable, DataFrame]) -> None:
     """Commit one batch to several tables side by side. None of the rows may depend on another of these commits."""
     together(next(iter(batches)).spark, (partial(table.commit, batch_id, rows) for table, rows in batches.items()))
+
+
+def publish(rows: DataFrame, out: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Replace the table `<out>/<name>` with `rows`, and return them as stored.
+
+    Readers of `published_path` see the previous edition until the new one is complete, and only the new one after.
+    """
+    table = BatchTable(rows.sparkSession, f"{out}/{name}", rows.schema.toDDL(), fmt)
+    table.replace(rows)
+    path = published_path(rows.sparkSession, out, name)
+    log.info("Published %s at %s", name, path)
+    return read_files(table.spark, path, table.schema, fmt)
+
+
+def publish_all(tables: Mapping[str, DataFrame], out: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Publish independent tables side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, together(spark, (partial(publish, rows, out, name, fmt) for name, rows in tables.items()))))
+
+
+def published_path(spark: SparkSession, out: str, name: str) -> str:
+    """The folder of plain files that holds the current edition of a published table."""
+    folders = BatchTable(spark, f"{out}/{name}").folders()
+    if not folders:
+        raise FileNotFoundError(f"No table {name} has been published in {out}")
+    return folders[max(folders)]

@@ -1,13 +1,8 @@
-"""File formats that keep values intact, and publishing result tables in them."""
-
-from collections.abc import Mapping
-from functools import partial
+"""File formats that keep values intact, and folders on any file system that Spark can reach."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from stepwell.sources.workspace import together
-
 # Spark's defaults would trim CSV values, escape quotes with a backslash and cut JSON times to milliseconds.
 _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -34,24 +29,14 @@ def writer(rows: DataFrame, fmt: str = "parquet") -> DataFrameWriter:
     return rows.write.format(fmt).options(**WRITE_OPTIONS[fmt])
 
 
-def publish(rows: DataFrame, out: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Write the table `<out>/<name>` in place of its earlier edition, and return it as stored.
-
-    Nothing else in `out` is touched.
-    """
-    path = f"{out}/{name}"
-    writer(rows, fmt).mode("overwrite").save(path)
-    return read_files(rows.sparkSession, path, rows.schema.toDDL(), fmt)
-
-
-def publish_all(tables: Mapping[str, DataFrame], out: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Publish independent tables side by side."""
-    spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, together(spark, (partial(publish, rows, out, name, fmt) for name, rows in tables.items()))))
+def in_id_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose `key` a batch may have. Where ids rise with time, Parquet can then skip most files."""
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(lowest, highest))
 
 
 class Folder:
-    """A folder on any file system that Spark can reach."""
+    """A folder, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
@@ -65,12 +50,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def create(self) -> None:
+        self._system.mkdirs(self._path)
+
     def mark(self, name: str) -> None:
         """Leave an empty marker file."""
         self._system.create(self._hadoop_path(self._path, name)).close()
 
-    def hand_over(self, name: str, target: "Folder") -> None:
-        """Move one entry to another folder of the same file system."""
-        self._system.mkdirs(target._path)
-        if not self._system.rename(self._hadoop_path(self._path, name), self._hadoop_path(target._path, name)):
-            raise OSError(f"Could not move {name} from {self.path} to {target.path}")
+    def move_into(self, parent: "Folder") -> None:
+        """Move this folder into another of the same file system, unless that has already happened."""
+        target = self._hadoop_path(parent._path, self._path.getName())
+        if not self._system.exists(target) and not self._system.rename(self._path, target):
+            raise OSError(f"Could not move {self.path} into {parent.path}")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stepwell.functions.records import CLOSES_QUOTE, OPENS_QUOTE
 from stepwell.operators.ordering import number_rows
 from stepwell.operators.population import with_totals
+from stepwell.operators.uploads import join_uploads
 
 # A file that is replaced under the same name is a new upload.
 UPLOAD_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS upload_id"
@@ -36,8 +37,9 @@ def read_upload_files(spark: SparkSession, path: str, workspace_id: int = 0) ->
         "url_decode(replace(file_name, '+', '%2B')) AS file_name",
         "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modified) * INTERVAL 1 MICROSECOND AS uploaded_ts",
     )
-    records = with_totals(_records(lines.select("upload_id", "position", "text")), files, ["upload_id"])
-    return uploads, records.selectExpr("upload_id", "position - first_position + 1 AS line_no", "text AS line_text")
+    records = _records(lines.select("upload_id", "position", "text")).withColumnRenamed("position", "line_no")
+    placed = join_uploads(records, files.select("upload_id", "first_position"))
+    return uploads, placed.selectExpr("upload_id", "line_no - first_position + 1 AS line_no", "text AS line_text")
 
 
 def _records(lines: DataFrame) -> DataFrame:

@@ -37,6 +37,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spill(rows: DataFrame) -> DataFrame:
+    """`materialize` for loops. A checkpoint keeps its plan's size estimate, which every further join would multiply."""
+    path = new_folder(rows.sparkSession, "spill")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return together(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))
 

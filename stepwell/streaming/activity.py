@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stepwell.functions.dates import EPOCH, instant, microseconds_between, monday
 from stepwell.operators.quality import first_deliveries, is_late
 from stepwell.sources.batches import BatchTable
+from stepwell.sources.files import in_id_range
 from stepwell.sources.workspace import materialize
 from stepwell.streaming.base import StreamJob
 
@@ -37,8 +38,7 @@ class WeeklyActivity(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         firsts = materialize(first_deliveries(batch).select("event_id", *KEYS, "late"))
-        lowest, highest = firsts.agg(F.min("event_id"), F.max("event_id")).first()
-        seen = self._counted.read_before(batch_id).where(F.col("event_id").between(lowest, highest))
+        seen = in_id_range(self._counted.read_before(batch_id), firsts, "event_id")
         self._counted.commit(batch_id, firsts.join(seen, "event_id", "left_anti"))
         new = self._counted.read([batch_id]).selectExpr(*KEYS, "bigint(NOT late) AS n_events", "bigint(late) AS n_late")
         entries = self._editions.latest(before=batch_id).unionByName(new)

@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.jobs.uploads import UploadRules
-from stepwell.operators.uploads import ACCEPTED_SCHEMA, REJECTED_SCHEMA, accepted_rows, intake_report, rejected_lines
+from stepwell.operators.uploads import (
+    ACCEPTED_SCHEMA,
+    REJECTED_SCHEMA,
+    accepted_rows,
+    intake_report,
+    join_uploads,
+    rejected_lines,
+)
 from stepwell.sources.batches import BatchTable, commit_together
+from stepwell.sources.files import in_id_range
 from stepwell.sources.tables import UPLOADS
 from stepwell.sources.workspace import materialize
 from stepwell.streaming.base import StreamJob
@@ -35,7 +43,8 @@ class UploadIntake(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         taken = self._ledger.read_before(batch_id)
         new = materialize(batch.dropDuplicates(["upload_id"]).join(taken, "upload_id", "left_anti"))
-        judged = self._rules.judge(self._read_lines().join(new, "upload_id", "left_semi"))
+        lines = join_uploads(in_id_range(self._read_lines(), new, "upload_id"), new.select("upload_id"))
+        judged = self._rules.judge(lines)
         batches = {
             self.accepted: accepted_rows(judged),
             self.quarantine: rejected_lines(judged),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.functions.dates import instant
+from stepwell.sources.batches import BatchTable
 from stepwell.sources.files import Folder, read_files
 from stepwell.streaming.base import StreamJob, file_stream
 
@@ -37,16 +38,15 @@ def replay(job: StreamJob, *histories: History, waves: int = WAVES) -> None:
     feeds, streams = [], []
     for index, history in enumerate(histories):
         path = f"{job.path}/replay/{index}"
-        feed, waiting, inbox = (Folder(job.spark, path + part) for part in ("", "/waiting", "/inbox"))
-        if "inbox" not in feed.names():
-            history.in_waves(waves).write.parquet(f"{path}/waiting", "overwrite", "wave")
-            inbox.mark("_open")
-        feeds.append((waiting, inbox))
-        streams.append(file_stream(job.spark, f"{path}/inbox", history.rows.schema.toDDL()))
-    for wave in (f"wave={number}" for number in range(waves)):
-        for waiting, inbox in feeds:
-            if wave in waiting.names():
-                waiting.hand_over(wave, inbox)
+        waiting, inbox = BatchTable(job.spark, f"{path}/waves"), Folder(job.spark, f"{path}/inbox")
+        if "inbox" not in Folder(job.spark, path).names():
+            waiting.put(range(waves), history.in_waves(waves).withColumnRenamed("wave", "batch_id"))
+            inbox.create()
+        feeds.append([(Folder(job.spark, wave), inbox) for wave in waiting.folders().values()])
+        streams.append(file_stream(job.spark, inbox.path, history.rows.schema.toDDL()))
+    for arrivals in zip(*feeds, strict=True):
+        for wave, inbox in arrivals:
+            wave.move_into(inbox)
         job.drain(*streams)
 
 

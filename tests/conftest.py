@@ -1,8 +1,10 @@
 import os
+from functools import partial
 
 import pytest
 
 from stepwell import build_session
+from stepwell.sources.batches import published_path
 from tests.awkward import awkward_tables
 from tests.tables import data_folder
 
@@ -51,3 +53,9 @@ def data_dir(request):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def published(spark, out):
+    """Looks up the folder of a table that was published in `out`."""
+    return partial(published_path, spark, out)

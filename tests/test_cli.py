@@ -17,7 +17,7 @@ def test_a_plan_takes_its_parameters_as_options_and_prints_its_result(spark, sma
     assert "|2026-01-05|" in capsys.readouterr().out
 
 
-def test_a_folder_of_csv_files_becomes_a_dashboard_per_file(spark, tmp_path, out):
+def test_a_folder_of_csv_files_becomes_a_dashboard_per_file(spark, tmp_path, out, published):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/good.csv").write_text('Source,notes,steps_completed\nA,"two\nlines",6\nA,,2\nB,,2\nB,,1\n')
     (tmp_path / "in/bad.csv").write_text("nothing,usable\n1,2\n")
@@ -25,4 +25,4 @@ def test_a_folder_of_csv_files_becomes_a_dashboard_per_file(spark, tmp_path, out
     main(["dashboard_from_files", f"{tmp_path}/in", *options], spark)
     saved = spark.read.parquet(f"{tmp_path}/saved").select("file_name", "n", "top_abandon_step", "opportunity_gmv")
     assert sorted(saved.collect()) == [("bad.csv", None, None, None), ("good.csv", 4, "add_store_details", 20)]
-    assert spark.read.parquet(f"{out}/insights").count() == 2
+    assert spark.read.parquet(published("insights")).count() == 2

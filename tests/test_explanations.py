@@ -40,7 +40,7 @@ def test_prompts_hold_the_cohort_figures_and_a_tone_for_its_tier(spark, data_dir
         assert all(str(part) in row.prompt for part in [*row, tones[row.evidence_tier], "WHY:", "FIX:", "METRIC:"])
 
 
-def test_one_failing_call_spoils_only_its_own_cohort(spark, tmp_path, out):
+def test_one_failing_call_spoils_only_its_own_cohort(spark, tmp_path, out, published):
     def generator(card):
         if card["channel"] == "raises":
             raise TimeoutError("too slow")
@@ -56,7 +56,7 @@ def test_one_failing_call_spoils_only_its_own_cohort(spark, tmp_path, out):
     ]
     found = explanations.explain_with_scorer(spark, data_dir, generator=generator, calls_per_task=3, out=out)
     assert_same_rows(found.collect(), expected)
-    assert spark.read.json(f"{out}/explanations").count() == 4
+    assert spark.read.json(published("explanations")).count() == 4
 
 
 def test_without_a_model_templates_stand_in_and_say_so(spark, small_dir, monkeypatch):

@@ -28,45 +28,46 @@ def json_rows(folder: str) -> list[dict]:
     return [json.loads(line) for part in Path(folder).glob("*.json") for line in part.read_text().splitlines()]
 
 
-def test_the_weekly_run_writes_its_files_and_a_rerun_replaces_them(spark, tmp_path, out):
+def test_the_weekly_run_writes_its_files_and_a_rerun_replaces_them(spark, tmp_path, out, published):
     name = ' Fair, "Winter" '
     events = [event(1, "a", LAUNCH, 0, channel=name), event(2, "b", SIGNUP, 168, channel=name)]
     # A model reply made up for the test.
     replies = [dict(reply_id=1, channel=name, replied_ts=hour(0), reply_text="FIX: shorten it")]
     batch.weekly_report_run(spark, data_folder(tmp_path / "old", onboarding_events=[event(1, "z", SIGNUP, 0)]), out=out)
-    Path(out, "notes.txt").write_text("not the job's")
+    Path(out, "insights", "notes.txt").write_text("not the job's")
     data_dir = data_folder(tmp_path / "new", onboarding_events=events, model_replies=replies)
     batch.weekly_report_run(spark, data_dir, out=out)
-    assert [(row["channel"], row["activation_rate"]) for row in csv_rows(f"{out}/insights")] == [(name, "50.0")]
-    assert [(row["cohort_week"], row["direction"]) for row in csv_rows(f"{out}/spikes")] == [(str(week(1)), "drop")]
-    assert [(row["channel"], row["fix"]) for row in json_rows(f"{out}/explanations")] == [(name, "shorten it")]
-    assert spark.read.parquet(f"{out}/report").select("fix", "spike_weeks").collect() == [("shorten it", [week(1)])]
-    assert Path(out, "notes.txt").exists()
+    assert [(row["channel"], row["activation_rate"]) for row in csv_rows(published("insights"))] == [(name, "50.0")]
+    assert [(row["cohort_week"], row["direction"]) for row in csv_rows(published("spikes"))] == [(str(week(1)), "drop")]
+    assert [(row["channel"], row["fix"]) for row in json_rows(published("explanations"))] == [(name, "shorten it")]
+    assert spark.read.parquet(published("report")).select("fix", "spike_weeks").collect() == [("shorten it", [week(1)])]
+    assert Path(out, "insights", "notes.txt").exists()
 
 
-def test_the_kpi_page_shows_missing_explanations_as_not_available(spark, tmp_path, out):
+def test_the_kpi_page_shows_missing_explanations_as_not_available(spark, tmp_path, out, published):
     data_dir = data_folder(tmp_path, merchant_export=cohort("A", 0, 1, 4, device="x"))
     kpis = batch.kpi_page_refresh(spark, data_dir, out=out)
     assert kpis.collect() == [(4, 25.0, None, "A", 1, 0, 0)]
-    assert spark.read.parquet(f"{out}/cards").select("tier_label", "why").collect() == [("🔴 Needs validation", "N/A")]
-    assert [spark.read.parquet(f"{out}/{name}").count() for name in ("funnel", "spikes", "segments")] == [6, 0, 1]
+    cards = spark.read.parquet(published("cards"))
+    assert cards.select("tier_label", "why").collect() == [("🔴 Needs validation", "N/A")]
+    assert [spark.read.parquet(published(name)).count() for name in ("funnel", "spikes", "segments")] == [6, 0, 1]
 
 
 def test_the_kpi_page_of_no_data_has_one_row(spark, tmp_path):
     assert batch.kpi_page_refresh(spark, data_folder(tmp_path)).collect() == [(0, None, None, None, 0, 0, 0)]
 
 
-def test_refused_filters_are_reported(spark, tmp_path, out):
+def test_refused_filters_are_reported(spark, tmp_path, out, published):
     saved = [dict(filter_id=1), dict(filter_id=2, filter_name="none", channels=[], devices=[])]
     views.view_channel_activation(spark, data_folder(tmp_path, saved_filters=saved), out=out)
-    assert spark.read.parquet(f"{out}/refused_filters").collect() == [(2, "none", ["channels", "devices"])]
+    assert spark.read.parquet(published("refused_filters")).collect() == [(2, "none", ["channels", "devices"])]
 
 
 def test_run_history_resumes_and_a_repeat_replaces_only_its_own_run(spark, out):
     history = RunHistory(spark, out, ONBOARDING)
     one, two = (table("onboarding_events", (event(n, str(n), SIGNUP, 0) for n in range(count))) for count in (1, 2))
     assert history.read().isEmpty()
-    with stop_before_commit("finished", after=1):
+    with stop_before_commit("runs", after=1):
         history.catch_up(one, week(1), week(3))
     assert dict(history.read().select("run_date", "n").collect()) == {week(1): 1}
     assert history.catch_up(two, week(1), week(3)) == [week(2), week(3)]

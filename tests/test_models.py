@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepwell import ONBOARDING
-from stepwell.models import change_points, clusters, forecast, markov, predictors, shrinkage
+from stepwell.models import change_points, clusters, forecast, markov, predictors, raking, shrinkage
 from stepwell.operators.population import as_population, counts
 from stepwell.operators.trends import weekly_counts
 from stepwell.plans import models
@@ -67,6 +67,13 @@ def test_launch_chance_is_exactly_zero_where_no_launch_is_reachable():
     assert sorted(map(tuple, found)) == [("A", "Loop", 3, 0.0), ("A", SIGNUP, 2, 0.5)]
 
 
+def test_a_channel_with_too_many_event_names_for_one_task_gets_the_same_chances():
+    paths = [[SIGNUP, VERIFY, LAUNCH]] * 300 + [[SIGNUP, "Lost"]] * 200 + [[SIGNUP, VERIFY, VERIFY]]
+    rows = [event(10 * key + at, str(key), name, at) for key, path in enumerate(paths) for at, name in enumerate(path)]
+    events = table("onboarding_events", [*rows, event(-1, "other", SIGNUP, 0, channel="small")])
+    assert_same_rows(*(markov.launch_chances(events, ONBOARDING, max_names).collect() for max_names in (2, 100)))
+
+
 def test_prior_has_the_greatest_likelihood(spark, data_dir):
     rates = models.shrunken_activation_rates(spark, data_dir).toPandas()
     actual = export(data_dir).groupby("channel").launched.agg(["size", "sum"])
@@ -142,6 +149,11 @@ def test_mix_adjustment_equals_raking_row_by_row(spark, data_dir):
     assert_same_rows(models.mix_adjusted_activation(spark, data_dir).collect(), expected)
 
 
+def test_a_channel_with_too_many_cells_for_one_task_is_raked_the_same(spark, medium_dir):
+    rows = as_population(read_table(spark, medium_dir, "merchant_export"))
+    assert_same_rows(*(raking.mix_adjusted_rates(rows, sweeps=2, max_cells=cells).collect() for cells in (80, 10_000)))
+
+
 def test_worst_step_chances_agree_with_redrawing_the_rows(spark, data_dir):
     found = models.worst_step_stability(spark, data_dir).collect()
     assert_same_rows(found, models.worst_step_stability(spark, data_dir).collect())

@@ -19,8 +19,8 @@ TEXTS = [" padded ", 'a,"b"', "back\\slash\\", "two\r\nlines", "#hash", "市集
 @pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
 def test_event_files_keep_their_values(spark, out, fmt):
     rows = table("onboarding_events", (event(1, "a", SIGNUP, 1e-9, channel=text) for text in TEXTS))
-    files.publish(rows, out, "log", fmt)
-    found = events.EventSource(fmt, f"{out}/log").read(spark)
+    files.writer(rows, fmt).save(out)
+    found = events.EventSource(fmt, out).read(spark)
     assert_same_rows(found.collect(), rows.select(*found.columns).collect())
 
 

@@ -60,7 +60,7 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp
     read_table(spark, awkward_dir, "onboarding_events").repartition(5).write.parquet(f"{tmp_path}/log")
     job = ProgressStream(spark, out, ONBOARDING)
     replay_any_order(job, f"{tmp_path}/log", EVENTS, "received_ts")
-    assert len(list(tmp_path.glob("out/progress/changes/batch=*"))) == 3 and not (tmp_path / "out/replay").exists()
+    assert len(list(tmp_path.glob("out/progress/changes/*/batch=*"))) == 3 and not (tmp_path / "out/replay").exists()
     assert_matches_sql(job.progress.read(), statement("stream_progress"), awkward_dir)
 
 

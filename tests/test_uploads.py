@@ -32,7 +32,7 @@ MESSY = upload(
 )
 
 
-def test_a_messy_file_is_split_into_rows_and_rejects(spark, out):
+def test_a_messy_file_is_split_into_rows_and_rejects(spark, out, published):
     accepted = ingest_uploads(table("upload_lines", MESSY), UploadRules(), out)
     expected = [
         (3, "A", "2026-05-04", 3, "add_first_product", False, None),
@@ -45,8 +45,8 @@ def test_a_messy_file_is_split_into_rows_and_rejects(spark, out):
     assert_same_rows(accepted.drop("upload_id", "business_type", "seller_type", "device").collect(), expected)
     reasons = {6: "no_progress", 7: "no_channel", 11: "bad_steps", 12: "no_channel", 13: "no_channel"}
     rejects = [(1, number, reason, MESSY[number - 1]["line_text"]) for number, reason in reasons.items()]
-    assert_same_rows(spark.read.parquet(f"{out}/quarantine").collect(), rejects)
-    assert spark.read.parquet(f"{out}/line_counts").first() == (1, 11, 6, 5, ["signup_date", "date"])
+    assert_same_rows(spark.read.parquet(published("quarantine")).collect(), rejects)
+    assert spark.read.parquet(published("line_counts")).first() == (1, 11, 6, 5, ["signup_date", "date"])
 
 
 def test_every_block_of_a_long_file_is_read_under_its_own_header():
@@ -56,6 +56,14 @@ def test_every_block_of_a_long_file_is_read_under_its_own_header():
     assert_same_rows(fields.groupBy("channel", "device").count().collect(), [("A", "Phone", count), ("B", "Laptop", 1)])
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 10])
+def test_lines_join_their_uploads_with_or_without_a_broadcast(max_broadcast):
+    lines = table("upload_lines", upload(1, *["x"] * 2500) + upload(2, "y") + upload(3, "z"))
+    owners = table("uploads", (dict(upload_id=key, workspace_id=-key) for key in (1, 2, 4)))
+    joined = uploads.join_uploads(lines, owners.select("upload_id", "workspace_id"), max_broadcast)
+    assert sorted(joined.drop("line_no").collect()) == [(1, "x", -1)] * 2500 + [(2, "y", -2)]
+
+
 def announce(*entries):
     """The uploads and their lines for entries of upload id, workspace, hour and the one data line."""
     files, lines = [], []
