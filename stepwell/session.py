@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Counts and CSV text compress well, so a small shuffle block can still be a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Micro-batches repeat the same plans. Without these two, their generated code is compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Per-merchant stream state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

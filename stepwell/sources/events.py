@@ -1,5 +1,6 @@
 """Where the event log comes from: files, a catalog table or a warehouse connection."""
 
+import json
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -13,7 +14,7 @@ from stepwell.sources.tables import EVENTS
 
 KIND_VARIABLE = "STEPWELL_SOURCE"
 LOCATION_VARIABLE = "STEPWELL_SOURCE_LOCATION"
-JDBC_URL_VARIABLE = "STEPWELL_JDBC_URL"
+OPTIONS_VARIABLE = "STEPWELL_SOURCE_OPTIONS"
 
 # Spark's format for each warehouse, and the option through which that format takes the table name.
 WAREHOUSES = {
@@ -49,6 +50,7 @@ class EventSource:
         return cls(
             kind or os.environ.get(KIND_VARIABLE, "parquet"),
             location or os.environ.get(LOCATION_VARIABLE, default_path),
+            json.loads(os.environ.get(OPTIONS_VARIABLE, "{}")),
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -72,9 +74,9 @@ class EventSource:
 
 def _parallel_jdbc_options(spark: SparkSession, table: str, options: dict[str, str]) -> dict[str, str]:
     """Split the read into ranges of `partitionColumn`. Left alone, Spark pulls a JDBC table through one task."""
-    options = {"url": os.environ.get(JDBC_URL_VARIABLE), "fetchsize": "10000", "preferTimestampNTZ": "true", **options}
-    if not options["url"]:
-        raise ValueError(f"A JDBC source needs the option 'url' or the environment variable {JDBC_URL_VARIABLE}")
+    if "url" not in options:
+        raise ValueError(f"A JDBC source needs the option 'url', for example in {OPTIONS_VARIABLE}")
+    options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **options}
     split = {
         "partitionColumn": options.pop("partitionColumn", "event_id"),
         "numPartitions": options.pop("numPartitions", str(JDBC_CONNECTIONS)),
