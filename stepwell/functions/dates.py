@@ -35,6 +35,11 @@ def instant(moment: dt.date | dt.datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(zoned: ColumnOrName) -> Column:
+    """A timestamp with a time zone as a zone-less UTC one. A cast would give the session's local time."""
+    return instant(EPOCH) + F.unix_micros(zoned) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def microseconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return ((column(end) - column(start)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
 

@@ -31,6 +31,10 @@ def csv_cells(record: ColumnOrName) -> Column:
     return F.when(plain, F.split(record, ",")).when(record.rlike(CSV_RECORD), cells)
 
 
+def has_unpaired_quote(line: ColumnOrName) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def unescape_cell(cell: ColumnOrName) -> Column:
     return F.replace(cell, F.lit('""'), F.lit('"'))
 

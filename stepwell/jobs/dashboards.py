@@ -6,8 +6,10 @@ from stepwell.funnel import Funnel
 from stepwell.operators.alerts import alert_feed
 from stepwell.operators.evidence import graded_channels
 from stepwell.operators.funnels import funnel_table
-from stepwell.operators.insights import with_findings
-from stepwell.operators.population import Scope
+from stepwell.operators.insights import cards_with_evidence, with_findings
+from stepwell.operators.opportunity import benchmark_gaps
+from stepwell.operators.population import Scope, counts
+from stepwell.operators.segments import contributing_segments, root_cause_headlines
 from stepwell.operators.spikes import detect_spikes, spike_list
 from stepwell.operators.summary import executive_summary
 from stepwell.operators.trends import weekly_counts, weekly_rates
@@ -31,3 +33,16 @@ def dashboard_tables(
         "alerts": alert_feed(spikes, findings, assumed.industry_pct, scope),
         "summary": executive_summary(weekly, findings, spikes, funnel, assumed, scope),
     }
+
+
+def detail_tables(
+    population: DataFrame, funnel: Funnel, assumed: Assumptions = Assumptions(), scope: Scope = ()
+) -> dict[str, DataFrame]:
+    """The remaining tabs: `insights`, `benchmarks`, `segments` and `root_causes`. Pass a stored population."""
+    segments = contributing_segments(population, funnel, scope=scope)
+    return {
+        "insights": cards_with_evidence(population, funnel, assumed, scope),
+        "benchmarks": benchmark_gaps(counts(population, [*scope, "channel"]), assumed, scope),
+        "segments": segments,
+        "root_causes": root_cause_headlines(segments, funnel, scope=scope),
+    }

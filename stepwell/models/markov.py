@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from stepwell.funnel import Funnel
 from stepwell.models.per_channel import solve_per_channel
-from stepwell.operators.journeys import transitions
-from stepwell.operators.quality import first_deliveries
+from stepwell.operators.sequences import transitions
 from stepwell.sources.workspace import spill
 
 SCHEMA = "channel string, event_name string, n_transitions bigint, launch_chance double"
@@ -28,9 +27,8 @@ def launch_chances(deliveries: DataFrame, funnel: Funnel, max_names: int = MAX_N
     events it has, and that is solved directly. A channel with over `max_names` names is iterated with joins.
     """
     launch = funnel.steps[-1].event_name
-    needed = deliveries.select("event_id", "received_ts", "user_id", "event_name", "event_ts", "channel")
     return solve_per_channel(
-        transitions(first_deliveries(needed), launch),
+        transitions(deliveries, launch),
         too_large=F.count_distinct("event_name") > max_names,
         in_task=lambda moves: _solve(moves, launch),
         with_joins=lambda moves: _iterate(moves, launch),

@@ -1,23 +1,17 @@
-"""The order and timing of merchants' steps.
-
-One account can hold a third of the log, so nothing here sorts or gathers the events of a whole merchant.
-Most operators need only minima and maxima. Those that need order work on one hour of a merchant at a time,
-and then link the hours through a summary of each.
-"""
+"""The order and timing of merchants' steps, from a few minima and maxima per merchant wherever those suffice."""
 
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepwell.functions.dates import EPOCH, hours_between, instant, monday, time_slice
+from stepwell.functions.dates import EPOCH, hours_between, instant, monday
 from stepwell.functions.rates import percent
 from stepwell.funnel import Funnel
 from stepwell.operators.ordering import values_at
 from stepwell.operators.population import counts, weighted
 from stepwell.operators.progress import step_events
-
-SLICE_WIDTH = dt.timedelta(hours=1)
+from stepwell.operators.sequences import ordered_passes
 
 # A strict funnel must be finished within this time of the signup.
 COMPLETION_WINDOW = dt.timedelta(weeks=2)
@@ -31,13 +25,9 @@ def _first_times(funnel: Funnel) -> Column:
     return F.expr(f"array({firsts}) AS first_at")
 
 
-def _greatest_channel() -> Column:
-    return F.max("channel").alias("channel")
-
-
 def _merchant_steps(events: DataFrame, funnel: Funnel) -> DataFrame:
-    merchants = step_events(events, funnel).groupBy("user_id").agg(_greatest_channel(), _first_times(funnel))
-    return merchants.where("channel IS NOT NULL")
+    merchants = step_events(events, funnel).groupBy("user_id")
+    return merchants.agg(F.max("channel").alias("channel"), _first_times(funnel)).where("channel IS NOT NULL")
 
 
 def anomalies(events: DataFrame, funnel: Funnel) -> DataFrame:
@@ -98,36 +88,6 @@ def attribution_counts(events: DataFrame, funnel: Funnel) -> DataFrame:
     return counts(weighted(picks), ["attribution", "channel"])
 
 
-def ordered_passes(events: DataFrame, funnel: Funnel, slice_width: dt.timedelta = SLICE_WIDTH) -> DataFrame:
-    """Per merchant: `channel`, the furthest step `steps_completed`, and the times `passed_at` of steps done in order.
-
-    Each step is passed by its earliest event at or after the passing of the step before.
-
-    Within a time slice every event learns its *run*: its own time, followed by the run of the next step's
-    nearest event. A merchant that enters the slice waiting for some step takes the run of that step's first
-    event, so one run per slice and step is all that the slice has to report.
-    """
-    in_slice = ["user_id", "slice"]
-    latest_first = Window.partitionBy(*in_slice).orderBy(F.desc("event_ts"), F.desc("step_order"))
-    later_events = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = step_events(events, funnel)
-    runs = steps.withColumns({"slice": time_slice("event_ts", slice_width), "run": F.array("event_ts")})
-    for step in reversed(funnel.orders[:-1]):
-        onward = F.last(F.expr(f"CASE WHEN step_order = {step + 1} THEN run END"), ignorenulls=True)
-        extended = f"if(step_order = {step} AND onward IS NOT NULL, concat(run, onward), run)"
-        runs = runs.withColumn("onward", onward.over(later_events)).withColumn("run", F.expr(extended))
-    slices = runs.groupBy(*in_slice, "step_order").agg(_greatest_channel(), F.min_by("run", "event_ts").alias("run"))
-    # Higher steps sort first within a slice, so that at most one of its runs is taken.
-    merchants = slices.groupBy("user_id").agg(
-        _greatest_channel(),
-        F.max("step_order").alias("steps_completed"),
-        F.expr("sort_array(collect_list(struct(slice, -step_order AS rank, run))) AS offers"),
-    )
-    take_if_next = "(passed, offer) -> if(-offer.rank = size(passed) + 1, concat(passed, offer.run), passed)"
-    passed_at = f"aggregate(offers, CAST(array() AS array<timestamp_ntz>), {take_if_next})"
-    return merchants.selectExpr("user_id", "channel", "steps_completed", f"{passed_at} AS passed_at")
-
-
 def ordered_funnel(events: DataFrame, funnel: Funnel, window: dt.timedelta = COMPLETION_WINDOW) -> DataFrame:
     """Per channel and step, the merchants that got there in order and in time, beside all that got that far."""
     in_time = F.filter("passed_at", lambda passed: passed - F.get("passed_at", 0) <= window)
@@ -142,53 +102,28 @@ def ordered_funnel(events: DataFrame, funnel: Funnel, window: dt.timedelta = COM
 
 
 def activation_curve(events: DataFrame, funnel: Funnel, as_of: dt.date, max_age: int = CURVE_DAYS) -> DataFrame:
-    """Per signup week and age in days, the share launched among the merchants already that old on `as_of`."""
-    signup_then_launch = Funnel((funnel.steps[0], funnel.steps[-1]))
-    merchants = ordered_passes(events.where(F.col("event_ts") < instant(as_of)), signup_then_launch)
-    signup_date, launch_date = (F.get("passed_at", index).cast("date") for index in (0, 1))
-    launch_age = F.least(F.datediff(launch_date, signup_date), F.lit(max_age + 1))
-    alike = merchants.groupBy(signup_date.alias("signup_date"), launch_age.alias("launch_age"))
-    days = alike.agg(F.count(signup_date).alias("n")).where("n > 0")
-    oldest = F.least(F.datediff(F.lit(as_of), "signup_date") - 1, F.lit(max_age))
-    ages = days.withColumn("age_days", F.explode(F.sequence(F.lit(0), oldest)))
-    curve = ages.groupBy(monday("signup_date").alias("signup_week"), "age_days").agg(
-        F.sum("n").alias("n_observed"), F.expr("sum(if(launch_age <= age_days, n, 0)) AS n_launched")
-    )
-    return curve.withColumn("launched_pct", percent("n_launched", "n_observed"))
-
-
-def transitions(events: DataFrame, goal: str, slice_width: dt.timedelta = SLICE_WIDTH) -> DataFrame:
-    """Per channel, how often one event name was followed by another (`next_name`; null for leaving).
+    """Per signup week and age in days, the share launched among the merchants already that old on `as_of`.
 
-    `events` hold each event once. A journey ends at its first `goal` event, which makes no transition.
+    A launch counts only at or after the signup. Its date is enough, so each day's last launch stands for the rest.
     """
-    in_slice = ["user_id", "slice"]
-    ordered = Window.partitionBy(*in_slice).orderBy("event_ts", "event_id")
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    linked = events.withColumn("slice", time_slice("event_ts", slice_width)).withColumns(
-        {
-            "next_name": F.lead("event_name").over(ordered),
-            "opens_slice": F.row_number().over(ordered) == 1,
-            "at_goal": F.max(F.col("event_name") == goal).over(so_far),
-        }
+    signup, launch = funnel.steps[0].event_name, funnel.steps[-1].event_name
+    name, event_ts = F.col("event_name"), F.col("event_ts")
+    merchants = (
+        events.where(name.isin(signup, launch) & (event_ts < instant(as_of)))
+        .groupBy("user_id", event_ts.cast("date"))
+        .agg(
+            F.min(F.when(name == signup, event_ts)).alias("signup_ts"),
+            F.max(F.when(name == launch, event_ts)).alias("launch_ts"),
+        )
+        .groupBy("user_id")
+        .agg(F.min("signup_ts").alias("signup_ts"), F.collect_list("launch_ts").alias("launches"))
+        .selectExpr("date(signup_ts) AS signup", "date(array_min(filter(launches, ts -> ts >= signup_ts))) AS launch")
     )
-    moves = linked.groupBy(*in_slice, "event_name", "next_name", "opens_slice", "at_goal").agg(
-        F.count("*").alias("n"), _greatest_channel()
-    )
-    slices = moves.groupBy(*in_slice).agg(
-        _greatest_channel(),
-        F.max("at_goal").alias("at_goal"),
-        F.expr("max(CASE WHEN opens_slice THEN event_name END) AS opening"),
-        F.expr("collect_list(CASE WHEN NOT at_goal THEN struct(event_name, next_name, n) END) AS moves"),
-    )
-    by_time = Window.partitionBy("user_id").orderBy("slice")
-    all_slices = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stitched = slices.select(
-        F.max("channel").over(all_slices).alias("channel"),
-        F.max("at_goal").over(by_time.rowsBetween(Window.unboundedPreceding, -1)).alias("ended"),
-        F.lead("opening").over(by_time).alias("next_opening"),
-        "moves",
+    launch_age = F.least(F.datediff("launch", "signup"), F.lit(max_age + 1)).alias("launch_age")
+    alike = merchants.where("signup IS NOT NULL").groupBy("signup", launch_age).agg(F.count("*").alias("n"))
+    oldest = F.least(F.datediff(F.lit(as_of), "signup") - 1, F.lit(max_age))
+    ages = alike.withColumn("age_days", F.explode(F.sequence(F.lit(0), oldest)))
+    curve = ages.groupBy(monday("signup").alias("signup_week"), "age_days").agg(
+        F.sum("n").alias("n_observed"), F.expr("sum(if(launch_age <= age_days, n, 0)) AS n_launched")
     )
-    live = stitched.where("channel IS NOT NULL AND ended IS NOT TRUE").select("*", F.inline("moves"))
-    next_name = F.coalesce("next_name", "next_opening").alias("next_name")
-    return live.groupBy("channel", "event_name", next_name).agg(F.sum("n").alias("n"))
+    return curve.withColumn("launched_pct", percent("n_launched", "n_observed"))

@@ -39,8 +39,13 @@ def step_events(events: DataFrame, funnel: Funnel, event_name: str = "event_name
 
 
 def lookback(events: DataFrame, run_date: dt.date, weeks: int = LOOKBACK_WEEKS) -> DataFrame:
-    """Events from `weeks` before the run date on. A merchant that signed up earlier loses its signup."""
-    return events.where(F.col("event_ts") >= instant(run_date - dt.timedelta(weeks=weeks)))
+    """Events from `weeks` before the run date on. A merchant that signed up earlier loses its signup.
+
+    Of a log that is partitioned by `event_date`, as the archive is, the earlier dates are not even opened.
+    """
+    start = run_date - dt.timedelta(weeks=weeks)
+    recent = events.where(F.col("event_ts") >= instant(start))
+    return recent.where(F.col("event_date") >= start) if "event_date" in events.columns else recent
 
 
 def event_measures(events: DataFrame, funnel: Funnel, keys: Sequence[str] = ("user_id",)) -> DataFrame:
@@ -101,12 +106,12 @@ def progress_by_run(
         raise ValueError("Give at least one run date, and only Mondays")
     first_run = F.date_add(monday(F.col("received_ts") - RUN_TIME), 7)
     last_run = F.date_add(monday("event_ts"), 7 * weeks)
-    visible = events.withColumns(
-        {
-            "first_run": F.greatest(first_run, F.lit(min(run_dates))),
-            "last_run": F.least(last_run, F.lit(max(run_dates))),
-        }
-    ).where("first_run <= last_run")
+    visible = (
+        lookback(events, min(run_dates), weeks)
+        .withColumn("first_run", F.greatest(first_run, F.lit(min(run_dates))))
+        .withColumn("last_run", F.least(last_run, F.lit(max(run_dates))))
+        .where("first_run <= last_run")
+    )
     keys = ("user_id", "first_run", "last_run")
     per_run = (
         merge_measures(event_measures(visible, funnel, keys), keys)

@@ -18,22 +18,26 @@ SIGNIFICANT_Z = 1.96
 
 def weekly_moves(weekly: DataFrame, profile: Profile = Profile.DASHBOARD, scope: Scope = ()) -> DataFrame:
     """`trends.week_over_week` with both rounded rates and the direction of the move."""
-    fell = product("after.n_activated", "before.n") < product("before.n_activated", "after.n")
-    return week_over_week(weekly, scope).withColumns(
+    earlier, later = _comparable_rates(profile)
+    rated = week_over_week(weekly, scope).withColumns(
         {
             "from_rate": rounded_percent("before.n_activated", "before.n", profile),
             "to_rate": rounded_percent("after.n_activated", "after.n", profile),
-            "direction": F.when(fell, "drop").otherwise("rise"),
         }
     )
+    return rated.withColumn("direction", F.when(later < earlier, "drop").otherwise("rise"))
 
 
-def is_spike(spike_pct: Column | int, profile: Profile = Profile.DASHBOARD) -> Column:
-    """Whether a weekly move exceeds `spike_pct` percent of a positive earlier rate, decided in whole numbers."""
+def _comparable_rates(profile: Profile) -> tuple[Column, Column]:
+    """Two whole numbers in the ratio of the earlier to the later rate. The dashboard compares rounded rates."""
     if profile is Profile.BATCH:
-        earlier, later = product("before.n_activated", "after.n"), product("after.n_activated", "before.n")
-    else:
-        earlier, later = tenths("from_rate"), tenths("to_rate")
+        return product("before.n_activated", "after.n"), product("after.n_activated", "before.n")
+    return tenths("from_rate"), tenths("to_rate")
+
+
+def is_spike(spike_pct: Column | int, profile: Profile = Profile.DASHBOARD) -> Column:
+    """Whether a weekly move exceeds `spike_pct` percent of a positive earlier rate."""
+    earlier, later = _comparable_rates(profile)
     return (earlier > 0) & (F.abs(later - earlier) * 100 > earlier * spike_pct)
 
 

@@ -49,12 +49,12 @@ def headline(
     gain = opportunity(assumed.target_pct, assumed.order_value)
     figures = {
         "activation_rate": percent("n_activated", "n"),
-        "wow_delta": F.try_divide("move", "n_channels"),
+        "wow_delta": F.expr("try_divide(move_tenths, 10 * n_channels)"),
         "opportunity_merchants": gain["expected_merchants"],
         "opportunity_gmv": gain["expected_gmv"],
     }
     merged = side_by_side([totals, last_week_move(weekly, scope), *extras], scope)
-    return merged.where("n > 0").withColumns(figures).drop("move")
+    return merged.where("n > 0").withColumns(figures).drop("move_tenths")
 
 
 def executive_summary(

@@ -71,7 +71,7 @@ def week_over_week(weekly: DataFrame, scope: Scope = ()) -> DataFrame:
 
 
 def last_week_move(weekly: DataFrame, scope: Scope = ()) -> DataFrame:
-    """`move`: the sum of the channels' rates in a data set's last week, minus that in the week before.
+    """`move_tenths`: the sum of the channels' rates in a data set's last week, minus that in the week before.
 
     A channel absent from a week adds nothing to it. Null with fewer than two weeks.
     """
@@ -82,7 +82,7 @@ def last_week_move(weekly: DataFrame, scope: Scope = ()) -> DataFrame:
         last_two = weeks.withColumn("age", age).where("age <= 2")
     else:
         last_two = weeks.orderBy(F.desc("week")).limit(2)
-    move = "CASE WHEN count(*) = 2 THEN (max_by(total, week) - min_by(total, week)) / 10 END AS move"
+    move = "CASE WHEN count(*) = 2 THEN max_by(total, week) - min_by(total, week) END AS move_tenths"
     return last_two.groupBy(*scope).agg(F.expr(move))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.funnel import ONBOARDING
-from stepwell.jobs.dashboards import dashboard_tables
+from stepwell.jobs.dashboards import dashboard_tables, detail_tables
 from stepwell.jobs.uploads import UploadRules, WorkspaceDatasets, ingest_uploads
 from stepwell.operators import uploads
 from stepwell.operators.insights import CARD_COLUMNS, cards_with_evidence
@@ -75,7 +75,7 @@ def upload_to_summary(
 def dashboard_from_files(
     spark: SparkSession, data_dir: str, *, assumed: Assumptions = Assumptions(), out: str | None = None
 ) -> DataFrame:
-    """Ingest a folder of raw CSV files, store each file's insight cards and dashboard, and return the summaries.
+    """Ingest a folder of raw CSV files, store every dashboard tab of each file, and return the summaries.
 
     `data_dir` holds the files themselves. They are read with the standard steps and header names.
     """
@@ -84,8 +84,8 @@ def dashboard_from_files(
     merchants = uploads.upload_population(ingest_uploads(lines, UploadRules(), out))
     tables = {
         "uploads": files,
-        "insights": cards_with_evidence(merchants, ONBOARDING, assumed, UPLOAD_SCOPE),
         **dashboard_tables(merchants, ONBOARDING, assumed, UPLOAD_SCOPE),
+        **detail_tables(merchants, ONBOARDING, assumed, UPLOAD_SCOPE),
     }
     stored = publish_all(tables, out)
     return stored["uploads"].select("upload_id", "file_name").join(stored["summary"], "upload_id", "left")

@@ -5,17 +5,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.functions.rates import percent_or_zero
+from stepwell.jobs.dashboards import dashboard_tables, detail_tables
 from stepwell.operators import insights, summary
 from stepwell.operators.ordering import median_days
 from stepwell.operators.population import OUTCOMES, counts, tally
+from stepwell.operators.segments import contributing_segments
 from stepwell.operators.spikes import detect_spikes, spike_list
 from stepwell.operators.trends import weekly_counts
 from stepwell.operators.views import LISTS, VIEW_SCOPE, View, apply_views, with_empty_lists
 from stepwell.plans.inputs import export_population, output_folder
-from stepwell.settings import ATTRIBUTES, Assumptions
-from stepwell.sources.batches import publish
+from stepwell.settings import ATTRIBUTES, SEGMENT_DIMENSIONS, Assumptions
+from stepwell.sources.batches import publish, publish_all
 from stepwell.sources.catalogs import catalog_rows, read_funnel
 from stepwell.sources.tables import read_table
+from stepwell.sources.workspace import materialize
 
 VIEW_CHANNEL = (*VIEW_SCOPE, "channel")
 
@@ -68,6 +71,25 @@ def view_cohort_insights(spark: SparkSession, data_dir: str, *, assumed: Assumpt
     return insights.insight_cards(merchants, read_funnel(spark, data_dir), assumed, VIEW_SCOPE)
 
 
+def view_contributing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break each selected channel's drops down by device and business type, under every saved filter."""
+    merchants = _under_views(spark, data_dir, *SEGMENT_DIMENSIONS, "steps_completed", "activated")
+    return contributing_segments(merchants, read_funnel(spark, data_dir), scope=VIEW_SCOPE)
+
+
+def view_dashboards(
+    spark: SparkSession, data_dir: str, *, assumed: Assumptions = Assumptions(), out: str | None = None
+) -> DataFrame:
+    """Store every dashboard tab under every saved filter, from one scan, and return the executive summaries."""
+    funnel = read_funnel(spark, data_dir)
+    merchants = materialize(_under_views(spark, data_dir, "week", *ATTRIBUTES, *OUTCOMES))
+    tables = {
+        **dashboard_tables(merchants, funnel, assumed, VIEW_SCOPE),
+        **detail_tables(merchants, funnel, assumed, VIEW_SCOPE),
+    }
+    return publish_all(tables, output_folder(spark, out, "view-dashboards"))["summary"]
+
+
 def _under_views(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     views = []
     for saved in catalog_rows(read_table(spark, data_dir, "saved_filters").select("filter_id", *LISTS)):
@@ -75,4 +97,5 @@ def _under_views(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
             views.append(View(*saved))
         except ValueError as refusal:
             log.warning("%s, and is left out", refusal)
-    return tally(apply_views(export_population(spark, data_dir, *ATTRIBUTES, *columns), views), *VIEW_CHANNEL, *columns)
+    merchants = export_population(spark, data_dir, *dict.fromkeys([*ATTRIBUTES, *columns]))
+    return tally(apply_views(merchants, views), *VIEW_CHANNEL, *columns)

@@ -7,7 +7,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from stepwell.functions.dates import in_utc
 from stepwell.settings import ATTRIBUTES
 from stepwell.sources.files import READ_OPTIONS, read_files
 from stepwell.sources.tables import EVENTS
@@ -54,7 +56,7 @@ class EventSource:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The columns that the progress rollup needs, in their declared types."""
+        """The columns that the progress rollup needs, in their declared types, and `event_date` if there is one."""
         if self.kind in READ_OPTIONS:
             events = read_files(spark, self.location, EVENTS, self.kind)
         elif self.kind == "table":
@@ -62,7 +64,9 @@ class EventSource:
         else:
             events = self._read_warehouse(spark)
         texts = [F.col(name).cast("string").alias(name) for name in ("user_id", "event_name", "channel", *ATTRIBUTES)]
-        return events.select(*texts, F.col("event_ts").cast("timestamp_ntz").alias("event_ts"))
+        zoned = isinstance(events.select("event_ts").schema[0].dataType, TimestampType)
+        event_ts = in_utc("event_ts") if zoned else F.col("event_ts").cast("timestamp_ntz")
+        return events.select(*texts, event_ts.alias("event_ts"), *({"event_date"} & set(events.columns)))
 
     def _read_warehouse(self, spark: SparkSession) -> DataFrame:
         fmt, table_option = WAREHOUSES[self.kind]

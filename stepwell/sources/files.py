@@ -16,8 +16,10 @@ READ_OPTIONS = {
 }
 
 
-def read_files(spark: SparkSession, paths: str | list[str], schema: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.load(paths, format=fmt, schema=schema, **READ_OPTIONS[fmt])
+def read_files(
+    spark: SparkSession, paths: str | list[str], schema: str, fmt: str = "parquet", **options: str | bool
+) -> DataFrame:
+    return spark.read.load(paths, format=fmt, schema=schema, **{**READ_OPTIONS[fmt], **options})
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -45,10 +47,11 @@ class Folder:
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self) -> list[str]:
-        """What the folder holds; nothing if it does not exist."""
+        """What the folder holds, without hidden files such as checksums; nothing if it does not exist."""
         if not self._system.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith("."))
 
     def create(self) -> None:
         self._system.mkdirs(self._path)

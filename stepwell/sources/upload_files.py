@@ -7,7 +7,8 @@ feeds. So the files are read as plain text, which splits anywhere, and records a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwell.functions.records import CLOSES_QUOTE, OPENS_QUOTE
+from stepwell.functions.dates import in_utc
+from stepwell.functions.records import CLOSES_QUOTE, OPENS_QUOTE, has_unpaired_quote
 from stepwell.operators.ordering import number_rows
 from stepwell.operators.population import with_totals
 from stepwell.operators.uploads import join_uploads
@@ -31,11 +32,11 @@ def read_upload_files(spark: SparkSession, path: str, workspace_id: int = 0) ->
     )
     lines = number_rows(text, ["upload_id", "block", "row_id"], "position")
     files = lines.groupBy("upload_id", "file_name", "modified").agg(F.min("position").alias("first_position"))
-    uploads = files.selectExpr(
+    uploads = files.select(
         "upload_id",
-        f"{workspace_id}L AS workspace_id",
-        "url_decode(replace(file_name, '+', '%2B')) AS file_name",
-        "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modified) * INTERVAL 1 MICROSECOND AS uploaded_ts",
+        F.lit(workspace_id).cast("bigint").alias("workspace_id"),
+        F.expr("url_decode(replace(file_name, '+', '%2B')) AS file_name"),
+        in_utc("modified").alias("uploaded_ts"),
     )
     records = _records(lines.select("upload_id", "position", "text")).withColumnRenamed("position", "line_no")
     placed = join_uploads(records, files.select("upload_id", "first_position"))
@@ -56,7 +57,7 @@ def _quoted_spans(lines: DataFrame) -> DataFrame:
     Such a record runs from a line with an odd number of quotes to the next such line. If that one does not
     close a cell, the first was cut off and stays a broken line of its own, instead of swallowing the file.
     """
-    uneven = lines.where("""(length(text) - length(replace(text, '"'))) % 2 = 1""")
+    uneven = lines.where(has_unpaired_quote("text"))
     roles = F.col("text").rlike(OPENS_QUOTE).alias("opens"), F.col("text").rlike(CLOSES_QUOTE).alias("closes")
     marks = number_rows(uneven.select("upload_id", "position", *roles), ["position"], "mark_no")
     openings = marks.where("opens").selectExpr("upload_id", "mark_no", "position AS start")

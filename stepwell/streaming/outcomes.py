@@ -39,7 +39,10 @@ class ExplanationOutcomes(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._closing.batch_ids():
             raise RuntimeError(f"New messages arrived after the job at {self.path} was closed")
-        messages = materialize(self._open.latest(before=batch_id).unionByName(batch).distinct())
+        # Of one request's replies at the same instant only the first can count, and repeats count once.
+        alike = self._open.latest(before=batch_id).unionByName(batch).groupBy("request_id", "ts", F.isnull("reply_id"))
+        firsts = alike.agg(F.min("reply_id").alias("reply_id"), F.min_by("answered", "reply_id").alias("answered"))
+        messages = materialize(firsts.select(*batch.columns))
         clocks = [clock for _, clock in messages.groupBy(F.isnull("reply_id")).agg(F.max("ts")).collect()]
         is_past = F.col("ts") < instant(min(clocks) - self._timeout) if len(clocks) == 2 else F.lit(False)
         decided = self._match(messages.where(is_past), messages)

@@ -143,7 +143,7 @@ def _saved_filter(draw: Random, filter_id: int) -> dict:
 
 
 def _scenario(draw: Random, scenario_id: int) -> dict:
-    percentages = dict.fromkeys(["target_pct", "industry_pct", "spike_pct"], [None, 0, 25, 50, 55, 100, 140])
+    percentages = dict.fromkeys(["target_pct", "industry_pct", "spike_pct"], [None, -5, 0, 25, 50, 55, 100, 140])
     return {"scenario_id": scenario_id, **_pick(draw, {"order_value": [None, 0, 2**31 - 1], **percentages})}
 
 

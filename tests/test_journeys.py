@@ -5,9 +5,8 @@ import datetime as dt
 import pytest
 
 from stepwell import ONBOARDING, Funnel
-from stepwell.operators import journeys, progress
+from stepwell.operators import progress, sequences
 from stepwell.operators.funnels import event_funnel
-from stepwell.operators.quality import first_deliveries
 from stepwell.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.tables import DETAILS, LAUNCH, PAYMENT, PRODUCT, SIGNUP, VERIFY, event, hour, table, week
@@ -52,14 +51,15 @@ def test_runs_fall_on_mondays():
 def test_a_step_done_too_early_counts_once_it_is_redone():
     steps = [(VERIFY, -1), (SIGNUP, 0), (DETAILS, 0.1), (VERIFY, 0.2), (DETAILS, 5), (PRODUCT, 5), (LAUNCH, 6)]
     rows = table("onboarding_events", (event(number, "a", *step) for number, step in enumerate(steps)))
-    assert journeys.ordered_passes(rows, ONBOARDING).first().passed_at == [hour(0), hour(0.2), hour(5), hour(5)]
+    assert sequences.ordered_passes(rows, ONBOARDING).first().passed_at == [hour(0), hour(0.2), hour(5), hour(5)]
 
 
-@pytest.mark.parametrize("width", [dt.timedelta(seconds=1), dt.timedelta(days=36500)])
-def test_slicing_merchants_by_time_changes_no_result(spark, awkward_dir, width):
-    events = first_deliveries(read_table(spark, awkward_dir, "onboarding_events"))
-    for operator, argument in ((journeys.ordered_passes, ONBOARDING), (journeys.transitions, LAUNCH)):
-        assert_same_rows(operator(events, argument, width).collect(), operator(events, argument).collect())
+@pytest.mark.parametrize(("seconds", "max_rows"), [(1, 10_000), (10**10, 10_000), (10**10, 3)])
+def test_the_size_of_the_slices_changes_no_result(spark, awkward_dir, seconds, max_rows):
+    events = read_table(spark, awkward_dir, "onboarding_events")
+    slicing = sequences.Slicing(dt.timedelta(seconds=seconds), max_rows)
+    for operator, argument in ((sequences.ordered_passes, ONBOARDING), (sequences.transitions, LAUNCH)):
+        assert_same_rows(operator(events, argument, slicing).collect(), operator(events, argument).collect())
 
 
 @pytest.mark.parametrize(("steps", "reached"), [(["a"], [2]), (list("abcdefgh"), [3, 2, 2, 1, 1, 1, 1, 1])])

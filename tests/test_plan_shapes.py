@@ -6,15 +6,17 @@ from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stepwell import ONBOARDING
 from stepwell.models.predictors import first_days
-from stepwell.operators import journeys, progress, quality, sampling, uploads
+from stepwell.operators import journeys, progress, quality, sampling, sequences, uploads
 from stepwell.plans import all_plans
 from stepwell.sources.tables import read_table
 from tests.tables import LAUNCH
 
 ROWS = 240_000
+SMALL_SLICES = sequences.Slicing(max_rows=ROWS // 100)
 
 
 def explained(rows: DataFrame, mode: str) -> str:
@@ -88,6 +90,12 @@ def flooded_events(spark) -> DataFrame:
     )
 
 
+def stuck_clock(spark) -> DataFrame:
+    """The flooding account sends all its events with the same time."""
+    event_ts = F.expr("if(user_id = 'flood', TIMESTAMP_NTZ '1970-01-01', event_ts)")
+    return flooded_events(spark).withColumn("event_ts", event_ts)
+
+
 def one_huge_upload(spark) -> DataFrame:
     return spark.range(ROWS, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, 1 + id div 300) AS upload_id", "id AS line_no", "'channel,' || md5(string(id)) AS line_text"
@@ -97,7 +105,9 @@ def one_huge_upload(spark) -> DataFrame:
 HOT_KEY_CASES = {
     "rollup": lambda spark: progress.merchant_progress(flooded_events(spark), ONBOARDING),
     "ordered funnel": lambda spark: journeys.ordered_funnel(flooded_events(spark), ONBOARDING),
-    "transitions": lambda spark: journeys.transitions(flooded_events(spark), LAUNCH),
+    "transitions": lambda spark: sequences.transitions(flooded_events(spark), LAUNCH),
+    "ordered funnel, stuck clock": lambda spark: journeys.ordered_funnel(stuck_clock(spark), ONBOARDING),
+    "transitions, stuck clock": lambda spark: sequences.transitions(stuck_clock(spark), LAUNCH, SMALL_SLICES),
     "wait quantiles": lambda spark: journeys.step_waits(flooded_events(spark), ONBOARDING),
     "first days": lambda spark: first_days(flooded_events(spark), ONBOARDING),
     "copies of one event": lambda spark: quality.first_deliveries(

@@ -1,15 +1,38 @@
 """Every plan with an exact result equals its SQL statement, on realistic and on awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from stepwell.plans import all_plans
 from stepwell.plans.sql import stated_plans, statement
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected comparisons side by side. One at a time, they would leave most cores idle."""
+    plans = all_plans()
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(plans[name](spark, data_dir), statement(name), data_dir)
+
+    # The first stream would otherwise do this, which is not safe from several threads at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            (case["name"], case["folder"]): pool.submit(compare, case["name"], request.getfixturevalue(case["folder"]))
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", stated_plans())
-def test_plan_equals_its_sql(spark, data_dir, name):
-    assert_matches_sql(all_plans()[name](spark, data_dir), statement(name), data_dir)
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
+def test_plan_equals_its_sql(comparisons, folder, name):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("other", [[], [("a", 1.0)] * 2, [("a", 1.000001)], [("a", None)], [("b", 1.0)]])

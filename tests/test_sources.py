@@ -4,14 +4,16 @@ from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
 from stepwell import ONBOARDING
+from stepwell.operators.progress import lookback
 from stepwell.operators.uploads import DEFAULT_ALIASES
 from stepwell.plans import batch
 from stepwell.sources import catalogs, events, files, workspace
-from stepwell.sources.tables import EXPORT
+from stepwell.sources.exports import read_export_csv
 from tests.compare import assert_same_rows
-from tests.tables import SIGNUP, data_folder, event, table
+from tests.tables import SIGNUP, data_folder, event, hour, merchants, table, week
 
 TEXTS = [" padded ", 'a,"b"', "back\\slash\\", "two\r\nlines", "#hash", "市集😀", None]
 
@@ -27,7 +29,34 @@ def test_event_files_keep_their_values(spark, out, fmt):
 def test_a_csv_header_that_contradicts_the_schema_is_an_error(spark, tmp_path):
     (tmp_path / "export.csv").write_text("channel,user_id\nA,1\n")
     with pytest.raises(Exception, match="header"):
-        files.read_files(spark, str(tmp_path), EXPORT, "csv").collect()
+        read_export_csv(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize(("channel", "split"), [('a,"b"', True), ("two\nlines", False)])
+def test_one_large_export_file_is_split_unless_a_cell_holds_a_line_feed(spark, out, channel, split):
+    rows = table("merchant_export", merchants(300, channel))
+    files.writer(rows.coalesce(1), "csv").save(out)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    found = read_export_csv(session, out)
+    assert_same_rows(found.collect(), rows.collect())
+    assert (found.select(F.spark_partition_id()).distinct().count() > 1) == split
+
+
+def test_the_lookback_skips_the_older_folders_of_a_log_partitioned_by_date(spark, out):
+    rows = table("onboarding_events", [event(1, "old", SIGNUP, -1), event(2, "new", SIGNUP, 0)])
+    rows.withColumn("event_date", F.col("event_ts").cast("date")).write.parquet(out, partitionBy="event_date")
+    # Deliberately corrupt, to show that it is not opened.
+    Path(out, f"event_date={hour(-1).date()}", "broken.parquet").write_text("not Parquet")
+    recent = lookback(events.EventSource("parquet", out).read(spark), week(8))
+    assert [row.user_id for row in recent.collect()] == ["new"]
+
+
+def test_a_table_with_zoned_timestamps_is_read_in_utc(spark):
+    zoned = F.expr("TIMESTAMP '2026-02-02 01:00:00+01:00'")
+    rows = table("onboarding_events", [event(1, "a", SIGNUP, 9)])
+    rows.withColumn("event_ts", zoned).createOrReplaceTempView("zoned")
+    assert events.EventSource("table", "zoned").read(spark).first().event_ts == hour(0)
 
 
 def test_the_argument_beats_the_environment_which_beats_the_folder(spark, tmp_path, monkeypatch):
