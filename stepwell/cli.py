@@ -9,6 +9,7 @@ from dataclasses import asdict
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stepwell.operators.prompts import Generator
 from stepwell.plans import all_plans
@@ -32,18 +33,22 @@ ASSUMED = asdict(Assumptions())
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    plan, save, fmt, show = (options.pop(name) for name in ("plan", "save", "format", "show"))
+    plan, conf, save, fmt, show = (options.pop(name) for name in ("plan", "conf", "save", "format", "show"))
     if assumed := {name: options.pop(name) for name in ASSUMED if name in options}:
         options["assumed"] = Assumptions(**assumed)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stepwell").setLevel(logging.INFO)
-    result = plan(spark or build_session(), **options)
+    result = plan(spark or build_session(overrides=dict(setting.split("=", 1) for setting in conf)), **options)
     if save:
-        writer(result, fmt).save(save)
+        writer(_lists_as_json(result) if fmt == "csv" else result, fmt).save(save)
     else:
         result.show(show, truncate=60)
 
 
+def _lists_as_json(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")})
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("stepwell", description="Onboarding funnel and cohort analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="PLAN")
@@ -53,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(plan=plan)
         command.add_argument("data_dir", help="the folder that holds the input")
         _add_plan_options(command, plan)
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
         command.add_argument("--format", choices=WRITE_OPTIONS, default="parquet", help="the format for --save")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --save")
@@ -61,8 +67,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_plan_options(command: argparse.ArgumentParser, plan: Callable[..., DataFrame]) -> None:
     def add(name: str, kind: object, default: object) -> None:
-        required = default is inspect.Parameter.empty
-        presence = {"required": True} if required else {"default": default, "help": "default: %(default)s"}
+        optional = {"default": default, "help": "default: %(default)s" if default else None}
+        presence = {"required": True} if default is inspect.Parameter.empty else optional
         command.add_argument(f"--{name.replace('_', '-')}", **OPTION_TYPES[kind], **presence)
 
     for parameter in inspect.signature(plan).parameters.values():

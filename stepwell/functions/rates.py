@@ -2,7 +2,8 @@
 
 A published figure must not depend on floating-point luck: 1 of 16 is a tie at 6.25, and a move from 40 to 54
 is exactly 35%. So every figure is formed by a single division of two whole numbers. That division is
-correctly rounded, which makes equal fractions equal doubles and a true half exactly a half.
+correctly rounded, which makes equal fractions equal doubles and a true half exactly a half,
+as long as both numbers stay below 2^53.
 """
 
 from pyspark.sql import Column

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.funnel import Funnel
+from stepwell.operators.lookups import candidates
 from stepwell.operators.quality import daily_quality, first_deliveries
 from stepwell.sources.batches import BatchTable, commit_together
-from stepwell.sources.files import Folder, in_id_range, no_rows, read_files
+from stepwell.sources.files import Folder, no_rows, read_files
 from stepwell.sources.tables import EVENTS
 from stepwell.sources.workspace import materialize
 from stepwell.streaming.base import StreamJob, file_stream
@@ -34,7 +35,7 @@ class EventArchive(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         firsts = materialize(first_deliveries(batch).withColumn("event_date", F.col("event_ts").cast("date")))
-        stored = in_id_range(self.read(), firsts, "event_id").selectExpr("event_id", "received_ts AS stored_ts")
+        stored = candidates(self.read(), firsts, "event_id").selectExpr("event_id", "received_ts AS stored_ts")
         seen = materialize(stored.join(firsts.select("event_id", "received_ts"), "event_id"))
 
         # Discards are committed before the archive changes, so a replay cannot take its own rows for repeats.

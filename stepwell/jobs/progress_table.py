@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stepwell.functions.dates import EPOCH, monday
 from stepwell.funnel import Funnel
+from stepwell.operators.lookups import candidates
 from stepwell.operators.ordering import running_totals
 from stepwell.operators.progress import MEASURE_FIELDS, MEASURES, event_measures, merge_measures, progress_columns
 from stepwell.sources.batches import BatchTable
@@ -90,7 +91,7 @@ class ProgressTable:
 
     def _merged_with_stored(self, batches: DataFrame) -> DataFrame:
         """The change rows for one row per merchant and batch: each merged with what the table held before it."""
-        known = self._stored().join(batches, "user_id", "left_semi")
+        known = candidates(self._stored(), batches, "user_id")
         history = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("batch_id"))
 
         def merged_up_to(row: int) -> list[Column]:

@@ -12,9 +12,9 @@ from stepwell.operators.uploads import (
     DEFAULT_ALIASES,
     Aliases,
     accepted_rows,
+    classify_lines,
     intake_report,
     join_uploads,
-    judge_lines,
     line_counts,
     read_fields,
     rejected_lines,
@@ -36,18 +36,18 @@ class UploadRules:
     funnel: Funnel = ONBOARDING
     aliases: Aliases = field(default_factory=DEFAULT_ALIASES.copy)
 
-    def judge(self, lines: DataFrame) -> DataFrame:
-        """Parse and judge all lines, once, for any number of readers."""
-        return materialize(judge_lines(read_fields(lines, self.aliases), self.funnel))
+    def classify(self, lines: DataFrame) -> DataFrame:
+        """Parse and classify all lines, once, for any number of readers."""
+        return materialize(classify_lines(read_fields(lines, self.aliases), self.funnel))
 
 
 def ingest_uploads(lines: DataFrame, rules: UploadRules, out: str) -> DataFrame:
     """Write the `accepted` rows, the `quarantine` and each upload's `line_counts`. Return the accepted rows."""
-    judged = rules.judge(lines)
+    classified = rules.classify(lines)
     tables = {
-        "accepted": accepted_rows(judged),
-        "quarantine": rejected_lines(judged),
-        "line_counts": line_counts(judged),
+        "accepted": accepted_rows(classified),
+        "quarantine": rejected_lines(classified),
+        "line_counts": line_counts(classified),
     }
     return publish_all(tables, out)["accepted"]
 
@@ -70,11 +70,11 @@ class WorkspaceDatasets:
         if new.isEmpty():
             return
         batch_id = self._rows.next_id()
-        judged = self._rules.judge(join_uploads(lines, new.select("upload_id")))
+        classified = self._rules.classify(join_uploads(lines, new.select("upload_id")))
         error = F.when(~F.col("usable"), sentence(REFUSAL)).alias("error")
-        entries = materialize(intake_report(new, judged).select(*new.columns, "usable", error))
+        entries = materialize(intake_report(new, classified).select(*new.columns, "usable", error))
         winners = _newest_usable(self._ledger.read().unionByName(entries))
-        self._rows.commit(batch_id, join_uploads(accepted_rows(judged), winners))
+        self._rows.commit(batch_id, join_uploads(accepted_rows(classified), winners))
         self._ledger.commit(batch_id, entries)
 
     def errors(self) -> DataFrame:

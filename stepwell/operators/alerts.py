@@ -56,7 +56,7 @@ def alert_feed(
 
 
 def alert_counts_by_scenario(weekly: DataFrame, scenarios: Mapping[int, Assumptions]) -> DataFrame:
-    """How many spike and benchmark alerts each scenario would raise. Only aggregates are judged per scenario."""
+    """How many spike and benchmark alerts each scenario would raise. Only aggregates are tested per scenario."""
     moves = weekly_moves(weekly).select("channel", "direction", "from_rate", "to_rate")
     channels = weekly.groupBy("channel").agg(*summed_count_columns())
     rates = channels.select("channel", rounded_percent("n_activated", "n").alias("activation_rate"))

@@ -10,9 +10,10 @@ from stepwell.operators.evidence import channel_evidence, concentration, graded_
 from stepwell.operators.funnels import with_biggest_drop, with_drops
 from stepwell.operators.opportunity import opportunity, with_priority
 from stepwell.operators.ordering import median_days
-from stepwell.operators.population import Scope, counts
+from stepwell.operators.population import Scope
 from stepwell.operators.trends import weekly_counts
 from stepwell.settings import TIER_CONFIDENCE, Assumptions, Profile
+from stepwell.sources.workspace import materialize
 
 ANALYSIS_COLUMNS = (
     "channel",
@@ -32,10 +33,9 @@ def cohort_analysis(population: DataFrame, funnel: Funnel, scope: Scope = ()) ->
 
     Its activation rate is the reach of the last step, whatever the `activated` flags say.
     """
-    channels = graded_channels(weekly_counts(population, funnel, scope), Profile.BATCH, funnel, scope)
     keys = [*scope, "channel"]
     return (
-        with_biggest_drop(channels, funnel)
+        with_biggest_drop(_graded(population, funnel, Profile.BATCH, scope), funnel)
         .join(median_days(population, keys, Profile.BATCH), keys, "left")
         .withColumn("activation_rate", F.element_at("reach", -1))
         .withColumnsRenamed({"tier": "evidence_tier", "median_days": "median_days_to_activate"})
@@ -63,7 +63,23 @@ def insight_cards(
     population: DataFrame, funnel: Funnel, assumed: Assumptions = Assumptions(), scope: Scope = ()
 ) -> DataFrame:
     """The dashboard's card of each channel: `CARD_COLUMNS` and `PRIORITY_COLUMNS`."""
-    channels = graded_channels(weekly_counts(population, funnel, scope), Profile.DASHBOARD, funnel, scope)
+    return _cards(_graded(population, funnel, Profile.DASHBOARD, scope), population, funnel, assumed, scope)
+
+
+def cards_with_evidence(
+    population: DataFrame, funnel: Funnel, assumed: Assumptions = Assumptions(), scope: Scope = ()
+) -> DataFrame:
+    """`insight_cards` with their signals and bullets. The population is read three times, so pass a stored one."""
+    channels = materialize(_graded(population, funnel, Profile.DASHBOARD, scope))
+    evidence = channel_evidence(channels, concentration(population, scope), funnel, scope)
+    return _cards(channels, population, funnel, assumed, scope).join(evidence, [*scope, "channel"])
+
+
+def _graded(population: DataFrame, funnel: Funnel, profile: Profile, scope: Scope) -> DataFrame:
+    return graded_channels(weekly_counts(population, funnel, scope), profile, funnel, scope)
+
+
+def _cards(channels: DataFrame, population: DataFrame, funnel: Funnel, assumed: Assumptions, scope: Scope) -> DataFrame:
     keys = [*scope, "channel"]
     return (
         with_stakes(with_findings(channels, funnel), funnel, assumed)
@@ -71,12 +87,3 @@ def insight_cards(
         .join(median_days(population, keys), keys, "left")
         .select(*scope, *CARD_COLUMNS, *PRIORITY_COLUMNS)
     )
-
-
-def cards_with_evidence(
-    population: DataFrame, funnel: Funnel, assumed: Assumptions = Assumptions(), scope: Scope = ()
-) -> DataFrame:
-    """`insight_cards` with their signals and bullets."""
-    keys = [*scope, "channel"]
-    evidence = channel_evidence(counts(population, keys, funnel), concentration(population, scope), funnel, scope)
-    return insight_cards(population, funnel, assumed, scope).join(evidence, keys)

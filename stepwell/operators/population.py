@@ -4,7 +4,7 @@ A *population* has the columns of a progress table, a `week`, and a weight `cnt`
 weight 1 and a stored cube of counts are both populations, and give the same results.
 
 A *scope* names the columns that tell independent data sets apart, such as an upload, a saved view or a run
-date. Operators analyse all the data sets of a scope in the same pass.
+date. They must not be null. Operators analyse all the data sets of a scope in the same pass.
 """
 
 from collections.abc import Sequence

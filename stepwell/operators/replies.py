@@ -59,17 +59,18 @@ def attach_explanations(cohorts: DataFrame, explanations: DataFrame) -> DataFram
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Per request, the required keys that its body lacks and whether it names a known tier.
 
-    Repeated requests are dropped after the check, so that verdicts are shuffled and not bodies.
+    Parsing a body costs far more than shuffling it, so repeated requests are dropped first.
     """
     tier = F.expr("try_element_at(filter(members, member -> member.key = 'tier'), -1).value")
     return (
-        requests.withColumn("members", computed_once(F.coalesce(json_members("body_text"), F.array())))
+        requests.select("request_id", "body_text")
+        .distinct()
+        .withColumn("members", computed_once(F.coalesce(json_members("body_text"), F.array())))
         .select(
             "request_id",
             F.array_except(F.lit(REQUIRED_FIELDS), "members.key").alias("missing_fields"),
             F.coalesce(tier.isin(*TIERS), F.lit(False)).alias("tier_known"),
         )
-        .distinct()
         .selectExpr("request_id", "missing_fields", "size(missing_fields) = 0 AS is_valid", "tier_known")
     )
 

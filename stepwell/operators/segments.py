@@ -20,6 +20,7 @@ from stepwell.sources.workspace import materialize
 ABNORMAL_MULTIPLE = 1.5
 ELEVATED_POINTS = 2
 
+# How the most abnormal segment is announced.
 HEADLINE = "{dim_value} users are abandoning {step} at {multiple}x the normal rate."
 
 

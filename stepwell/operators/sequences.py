@@ -19,8 +19,14 @@ from stepwell.operators.quality import first_deliveries
 
 SLICE = ("user_id", "stretch", "part")
 
-# With this many counters, a sketch finds every stretch that holds over 0.02% of the events.
-CROWD_COUNTERS = 20_000
+# Crowds are found in a sample in which a stretch at the limit has about this many events.
+SAMPLED_AT_LIMIT = 25
+
+# Only the busiest stretches are cut further. Any other holds under 1/5000 of the events, and is sorted as it is.
+MAX_CROWDED = 5000
+
+# Parts grow with the data beyond this number, so that one merchant's summaries still fit in a task.
+MAX_PARTS = 20_000
 
 
 @dataclass(frozen=True)
@@ -31,10 +37,14 @@ class Slicing:
     max_rows: int = 20_000
 
     def crowded(self, events: DataFrame) -> list[int]:
-        """The stretches with too many events, as a stuck clock or a burst of copies causes them."""
-        busiest = F.expr(f"approx_top_k(stretch, {CROWD_COUNTERS}, {CROWD_COUNTERS})")
-        too_busy = F.filter(busiest, lambda entry: entry["count"] > self.max_rows)["item"]
-        return events.select(self._stretch().alias("stretch")).agg(too_busy).first()[0]
+        """The stretches with too many events, as a stuck clock or a burst of copies causes them.
+
+        This estimate decides only how the work is divided. The result is exact whatever it finds.
+        """
+        fraction = min(SAMPLED_AT_LIMIT / self.max_rows, 1.0)
+        sizes = events.select(self._stretch().alias("stretch")).sample(fraction, seed=0).groupBy("stretch").count()
+        busiest = sizes.where(F.col("count") > fraction * self.max_rows).orderBy(F.desc("count"))
+        return [row.stretch for row in busiest.take(MAX_CROWDED)]
 
     def cut(self, events: DataFrame, order: Sequence[str], crowded: list[int]) -> DataFrame:
         """Add `stretch` and `part`, which number a merchant's slices in `order`. Exact copies may be merged."""
@@ -42,7 +52,8 @@ class Slicing:
         if crowded:
             is_crowded = self._stretch().isin(crowded)
             numbered = number_rows(events.where(is_crowded).distinct(), ["user_id", *order], "part")
-            finer = numbered.withColumn("part", F.expr(f"part div {self.max_rows}"))
+            part_rows = max(self.max_rows, numbered.count() // MAX_PARTS)
+            finer = numbered.withColumn("part", F.expr(f"part div {part_rows}"))
             parts = parts.where(~is_crowded).unionByName(finer)
         return parts.withColumn("stretch", time_slice("event_ts", self.width))
 

@@ -12,10 +12,11 @@ from stepwell.operators.population import Scope, summed_count_columns, with_tota
 from stepwell.operators.trends import last_week_move
 from stepwell.settings import OBSERVED, Assumptions
 
-# A contrast between two channels is worth a sentence from this ratio of their drops.
+# The ratio of two channels' drops from which their contrast is worth a sentence, and that sentence.
 NOTABLE_RATIO = 1.3
 CONTRAST = "{worst_channel} merchants abandon {step} {times}x more often than {best_channel} merchants."
 
+# The wording of the callout for the weakest channel.
 WEAKEST = "{channel} has the lowest activation, {rate}%{gaps}. It loses {drop}% at {step}{fact}."
 SHORTFALLS = {
     "gap_to_company": "{points} pts under the company average",

@@ -16,7 +16,6 @@ from stepwell.functions.text import empty_to_null, strip, to_flag, to_key, to_nu
 from stepwell.funnel import Funnel
 from stepwell.operators.population import weighted
 from stepwell.settings import ATTRIBUTES
-from stepwell.sources.workspace import materialize
 
 Aliases = Mapping[str, Sequence[str]]
 
@@ -63,8 +62,9 @@ def join_uploads(lines: DataFrame, uploads: DataFrame, max_broadcast: int = MAX_
 
     The table is broadcast if it has at most `max_broadcast` rows, and else copied to each block of its files.
     """
-    uploads = materialize(uploads)
-    if uploads.count() <= max_broadcast:
+    size, lowest, highest = uploads.agg(F.count("*"), F.min("upload_id"), F.max("upload_id")).first()
+    lines = lines.where(F.col("upload_id").between(lowest, highest))
+    if size <= max_broadcast:
         return lines.join(F.broadcast(uploads), "upload_id")
     copies = _in_blocks(lines).select("upload_id", "block").distinct().join(uploads, "upload_id")
     return _in_blocks(lines).join(copies, ["upload_id", "block"]).drop("block")
@@ -134,7 +134,7 @@ def week_buckets(fields: DataFrame) -> DataFrame:
     return spellings.select("week_text", week_key("week_text").alias("week_key"), is_date.alias("is_date"), "n")
 
 
-def judge_lines(fields: DataFrame, funnel: Funnel) -> DataFrame:
+def classify_lines(fields: DataFrame, funnel: Funnel) -> DataFrame:
     """Type each line's fields, and give the `reason` why it cannot be used, if any.
 
     Progress is the stated number of steps, else follows from the step dropped at, else from a launch flag.
@@ -172,19 +172,19 @@ def judge_lines(fields: DataFrame, funnel: Funnel) -> DataFrame:
     )
 
 
-def accepted_rows(judged: DataFrame) -> DataFrame:
+def accepted_rows(classified: DataFrame) -> DataFrame:
     """The usable lines, in `ACCEPTED_SCHEMA`."""
-    return data_lines(judged).where("reason IS NULL").drop("reason", "line_text", "is_header", "week_columns")
+    return data_lines(classified).where("reason IS NULL").drop("reason", "line_text", "is_header", "week_columns")
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(classified: DataFrame) -> DataFrame:
     """The other lines with their raw text, in `REJECTED_SCHEMA`."""
-    return data_lines(judged).where("reason IS NOT NULL").select("upload_id", "line_no", "reason", "line_text")
+    return data_lines(classified).where("reason IS NOT NULL").select("upload_id", "line_no", "reason", "line_text")
 
 
-def line_counts(judged: DataFrame) -> DataFrame:
+def line_counts(classified: DataFrame) -> DataFrame:
     """Per file with any text: its lines in all, used and skipped, and the week columns of its header."""
-    return judged.groupBy("upload_id").agg(
+    return classified.groupBy("upload_id").agg(
         F.expr("count_if(NOT is_header) AS lines_total"),
         F.expr("count_if(NOT is_header AND reason IS NULL) AS lines_used"),
         F.expr("count_if(NOT is_header AND reason IS NOT NULL) AS lines_skipped"),
@@ -192,10 +192,10 @@ def line_counts(judged: DataFrame) -> DataFrame:
     )
 
 
-def intake_report(uploads: DataFrame, judged: DataFrame) -> DataFrame:
+def intake_report(uploads: DataFrame, classified: DataFrame) -> DataFrame:
     """Every upload, even an empty one, with its line counts and the column that drives its weekly trend."""
     return (
-        uploads.join(line_counts(judged), "upload_id", "left")
+        uploads.join(line_counts(classified), "upload_id", "left")
         .fillna(0, ["lines_total", "lines_used", "lines_skipped"])
         .withColumns(
             {

@@ -51,7 +51,7 @@ def explain_with_scorer(
 def reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the WHY, FIX and METRIC lines of every recorded reply, and tell which replies are complete."""
     replies = read_table(spark, data_dir, "model_replies").select("reply_id", "reply_text")
-    return with_parts(replies).drop("reply_text").distinct()
+    return with_parts(replies.distinct()).drop("reply_text")
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:

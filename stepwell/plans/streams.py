@@ -37,7 +37,7 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str, *, waves: int = WAVE
 def stream_stall_alerts(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
     """Flag a merchant as dropped once seven days pass without a further step."""
     job = StallAlerts(spark, output_folder(spark, out, "stall-alerts"), read_funnel(spark, data_dir))
-    replay(job, _events(spark, data_dir), waves=waves)
+    replay(job, _events(spark, data_dir, "user_id"), waves=waves)
     return job.alerts()
 
 
@@ -46,14 +46,14 @@ def stream_weekly_activity(
 ) -> DataFrame:
     """Count events per week, name and channel, each event once and late ones apart."""
     job = WeeklyActivity(spark, output_folder(spark, out, "weekly-activity"))
-    replay(job, _events(spark, data_dir), waves=waves)
+    replay(job, _events(spark, data_dir, "event_id", "event_ts", "channel"), waves=waves)
     return job.current()
 
 
 def stream_closed_weeks(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
     """Publish the tracker's delivery volume for each arrival week once, a day after the week has ended."""
     job = ClosedWeeks(spark, output_folder(spark, out, "closed-weeks"))
-    replay(job, _events(spark, data_dir), waves=waves)
+    replay(job, _events(spark, data_dir, "event_ts", "channel"), waves=waves)
     return job.closed()
 
 
@@ -78,5 +78,7 @@ def stream_explanation_outcomes(
     return job.outcomes()
 
 
-def _events(spark: SparkSession, data_dir: str) -> History:
-    return History(read_table(spark, data_dir, "onboarding_events"), "received_ts")
+def _events(spark: SparkSession, data_dir: str, *columns: str) -> History:
+    """All events, with their name, their arrival time and the other columns that a job reads."""
+    events = read_table(spark, data_dir, "onboarding_events")
+    return History(events.select("event_name", "received_ts", *columns), "received_ts")

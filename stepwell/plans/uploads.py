@@ -34,13 +34,14 @@ def upload_ingest(spark: SparkSession, data_dir: str, *, out: str | None = None)
 
 def upload_rejects(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Quarantine every unusable line with its reason and raw text, so that its owner can repair the file."""
-    return publish(uploads.rejected_lines(_judged(spark, data_dir)), output_folder(spark, out, "uploads"), "quarantine")
+    rejected = uploads.rejected_lines(_classified(spark, data_dir))
+    return publish(rejected, output_folder(spark, out, "uploads"), "quarantine")
 
 
 def upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each upload's used and skipped lines, and the column that drives its weekly trend."""
     files = read_table(spark, data_dir, "uploads").select("upload_id", "file_name")
-    return uploads.intake_report(files, _judged(spark, data_dir))
+    return uploads.intake_report(files, _classified(spark, data_dir))
 
 
 def upload_replace_dataset(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -95,9 +96,10 @@ def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.read_fields(read_table(spark, data_dir, "upload_lines"), read_aliases(spark, data_dir))
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.judge_lines(_fields(spark, data_dir), read_funnel(spark, data_dir))
+def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.classify_lines(_fields(spark, data_dir), read_funnel(spark, data_dir))
 
 
 def _population(spark: SparkSession, data_dir: str, rules: UploadRules) -> DataFrame:
-    return uploads.upload_population(uploads.accepted_rows(rules.judge(read_table(spark, data_dir, "upload_lines"))))
+    classified = rules.classify(read_table(spark, data_dir, "upload_lines"))
+    return uploads.upload_population(uploads.accepted_rows(classified))

@@ -31,12 +31,6 @@ def writer(rows: DataFrame, fmt: str = "parquet") -> DataFrameWriter:
     return rows.write.format(fmt).options(**WRITE_OPTIONS[fmt])
 
 
-def in_id_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose `key` a batch may have. Where ids rise with time, Parquet can then skip most files."""
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(lowest, highest))
-
-
 class Folder:
     """A folder, reached through Hadoop's file system API."""
 

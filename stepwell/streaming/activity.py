@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.functions.dates import EPOCH, instant, microseconds_between, monday
+from stepwell.operators.lookups import candidates
 from stepwell.operators.quality import first_deliveries, is_late
 from stepwell.sources.batches import BatchTable
-from stepwell.sources.files import in_id_range
 from stepwell.sources.workspace import materialize
 from stepwell.streaming.base import StreamJob
 
@@ -23,8 +23,8 @@ class WeeklyActivity(StreamJob):
     """Events per week of occurrence, name and channel, late ones apart. Batches must follow `received_ts`.
 
     A watermark cannot serve here: an event may be redelivered weeks later, and one client clock set a year
-    ahead would close every real week. The ids already counted are kept in a table instead of in stream state,
-    where they take a few bytes each and only the id range of the batch is read.
+    ahead would close every real week. Stream state would therefore grow for ever, so the ids already counted
+    are kept in a table, where they take a few bytes each.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -38,7 +38,7 @@ class WeeklyActivity(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         firsts = materialize(first_deliveries(batch).select("event_id", *KEYS, "late"))
-        seen = in_id_range(self._counted.read_before(batch_id), firsts, "event_id")
+        seen = candidates(self._counted.read_before(batch_id), firsts, "event_id")
         self._counted.commit(batch_id, firsts.join(seen, "event_id", "left_anti"))
         new = self._counted.read([batch_id]).selectExpr(*KEYS, "bigint(NOT late) AS n_events", "bigint(late) AS n_late")
         entries = self._editions.latest(before=batch_id).unionByName(new)

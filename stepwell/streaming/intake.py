@@ -15,7 +15,6 @@ from stepwell.operators.uploads import (
     rejected_lines,
 )
 from stepwell.sources.batches import BatchTable, commit_together
-from stepwell.sources.files import in_id_range
 from stepwell.sources.tables import UPLOADS
 from stepwell.sources.workspace import materialize
 from stepwell.streaming.base import StreamJob
@@ -43,12 +42,11 @@ class UploadIntake(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         taken = self._ledger.read_before(batch_id)
         new = materialize(batch.dropDuplicates(["upload_id"]).join(taken, "upload_id", "left_anti"))
-        lines = join_uploads(in_id_range(self._read_lines(), new, "upload_id"), new.select("upload_id"))
-        judged = self._rules.judge(lines)
+        classified = self._rules.classify(join_uploads(self._read_lines(), new.select("upload_id")))
         batches = {
-            self.accepted: accepted_rows(judged),
-            self.quarantine: rejected_lines(judged),
-            self._ledger: intake_report(new, judged),
+            self.accepted: accepted_rows(classified),
+            self.quarantine: rejected_lines(classified),
+            self._ledger: intake_report(new, classified),
         }
         commit_together(batch_id, batches)
 

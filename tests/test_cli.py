@@ -17,6 +17,11 @@ def test_a_plan_takes_its_parameters_as_options_and_prints_its_result(spark, sma
     assert "|2026-01-05|" in capsys.readouterr().out
 
 
+def test_lists_are_saved_to_csv_as_json(spark, small_dir, out):
+    main(["request_validation", small_dir, "--save", out, "--format", "csv"], spark)
+    assert not spark.read.csv(out, header=True).where("missing_fields = '[]'").isEmpty()
+
+
 def test_a_folder_of_csv_files_becomes_a_dashboard_per_file(spark, tmp_path, out, published):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/good.csv").write_text('Source,notes,steps_completed\nA,"two\nlines",6\nA,,2\nB,,2\nB,,1\n')

@@ -97,7 +97,7 @@ def test_mix_and_rate_effects_add_up_to_the_spike(spark, small_dir):
     assert_same_rows(explained, found.selectExpr("channel", "week", change).collect())
 
 
-def test_impact_is_judged_on_the_unrounded_drop():
+def test_impact_follows_the_unrounded_drop():
     rows = [row for lost in (2500, 2499, 1500, 1499) for row in cohort(str(lost), 0, 10_000 - lost, 10_000)]
     assert by_channel(insights.insight_cards(population(rows), ONBOARDING), "worst_drop", "impact", "priority") == {
         "2500": (25, "High", 5),

@@ -10,6 +10,7 @@ from stepwell import ONBOARDING
 from stepwell.jobs.archive import EventArchive
 from stepwell.jobs.history import RunHistory
 from stepwell.jobs.progress_table import ProgressTable
+from stepwell.operators.lookups import candidates
 from stepwell.operators.progress import event_measures, merchant_progress
 from stepwell.plans import batch, views
 from stepwell.plans.sql import statement
@@ -91,6 +92,12 @@ def test_weekly_merges_survive_a_stop_and_end_up_as_the_full_rollup(spark, awkwa
         assert_matches_sql(stored.weekly_log(), statement("progress_weekly_upsert"), awkward_dir)
 
 
+@pytest.mark.parametrize(("max_broadcast", "kept"), [(2, [10, 14]), (1, [10, 11, 12, 13, 14])])
+def test_a_batch_of_any_size_finds_its_stored_rows(spark, max_broadcast, kept):
+    found = candidates(spark.range(100), spark.range(10, 15, 4), "id", max_broadcast)
+    assert sorted(row.id for row in found.collect()) == kept
+
+
 def test_a_replayed_batch_is_ignored_and_a_skipped_one_refused(spark, out):
     stored = ProgressTable(spark, out, ONBOARDING)
     for name in (SIGNUP, LAUNCH):
