@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.functions.columns import look_up
-from stepwell.functions.rates import percent
+from stepwell.functions.rates import nearest, percent, rounded_percent
+from stepwell.functions.text import one_decimal, sentence
 from stepwell.funnel import Funnel
 from stepwell.operators.funnels import funnel_table
 from stepwell.operators.insights import ANALYSIS_COLUMNS, cohort_analysis
@@ -15,7 +16,7 @@ from stepwell.operators.replies import attach_explanations
 from stepwell.operators.segments import activation_by_segment
 from stepwell.operators.spikes import batch_spikes
 from stepwell.operators.summary import side_by_side
-from stepwell.settings import OBSERVED, TIER_LABELS
+from stepwell.settings import OBSERVED, TIER_LABELS, Profile
 from stepwell.sources.batches import publish, publish_all
 from stepwell.sources.workspace import materialize, materialize_all
 
@@ -62,7 +63,8 @@ def publish_report(analysis: Analysis, explanations: DataFrame, out: str) -> Dat
 def refresh_kpi_page(export: DataFrame, explanations: DataFrame, funnel: Funnel, out: str) -> DataFrame:
     """Write the page's `cards`, `funnel`, `spikes` and `segments`, and then its one row of `kpis`.
 
-    The cohorts are those of the CSV analysis, to which an empty channel is no channel.
+    The stored row also has its figures as display text. The cohorts are those of the CSV analysis, to which
+    an empty channel is no channel.
     """
     everyone = _count_once(export)
     cohorts = everyone.where("channel != ''")
@@ -83,6 +85,11 @@ def refresh_kpi_page(export: DataFrame, explanations: DataFrame, funnel: Funnel,
         ),
         page["spikes"].agg(F.count("*").alias("spikes")),
     ]
+    shown = {
+        "merchants_shown": F.format_number("n", 0),
+        "activation_shown": sentence("{rate}%", rate=one_decimal(rounded_percent("n_activated", "n", Profile.BATCH))),
+        "median_shown": sentence("{days}d", days=nearest(F.col("median_days"), Profile.BATCH)),
+    }
     kpis = side_by_side(figures).select(
         F.col("n").alias("total_merchants"),
         percent("n_activated", "n").alias("activation_rate"),
@@ -91,5 +98,6 @@ def refresh_kpi_page(export: DataFrame, explanations: DataFrame, funnel: Funnel,
         "cohorts_needing_validation",
         "cohorts_explained",
         "spikes",
+        *(text.alias(name) for name, text in shown.items()),
     )
-    return publish(kpis, out, "kpis")
+    return publish(kpis, out, "kpis").drop(*shown)

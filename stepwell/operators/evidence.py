@@ -1,10 +1,12 @@
 """How far a cohort's figures can be trusted, and the plain facts that support a finding."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.functions.rates import percent, rounded_mean, rounded_percent, settled, whole_percent
-from stepwell.functions.text import one_decimal, sentence
+from stepwell.functions.text import NOT_AVAILABLE, one_decimal, sentence
 from stepwell.funnel import Funnel
 from stepwell.operators.funnels import with_drops, with_mean_drops
 from stepwell.operators.population import Scope, by_dimension, summed_count_columns, tally
@@ -13,18 +15,48 @@ from stepwell.settings import ATTRIBUTES, HYPOTHESIS, MAX_VOLATILITY, MIN_SAMPLE
 # A seller type that contains this word, in any case, marks a newcomer.
 NEWCOMER_WORD = "first"
 
-# The five signals: label, the column tested, the least value that passes, and the card's sentence if it does.
+
+class Signal(NamedTuple):
+    """A test of one figure: the least value that passes, how the figure is shown, and its sentence if it passes."""
+
+    label: str
+    figure: str
+    threshold: float
+    shown: str
+    bullet: str | None = None
+
+
+# The five evidence signals, in the order in which cards list them.
 SIGNALS = (
-    ("Sample Size", "n", MIN_SAMPLE, None),
-    ("Device Concentration", "device_pct", 60, "{device_pct}% of {channel} traffic is {top_device}"),
-    ("First-time Sellers", "first_time_pct", 55, "{first_time_pct}% are first-time sellers"),
-    (
+    Signal("Sample Size", "n", MIN_SAMPLE, shown="{merchants}"),
+    Signal(
+        "Device Concentration",
+        "device_pct",
+        60,
+        shown="{device_pct}%",
+        bullet="{device_pct}% of {channel} traffic is {top_device}",
+    ),
+    Signal(
+        "First-time Sellers",
+        "first_time_pct",
+        55,
+        shown="{first_time_pct}%",
+        bullet="{first_time_pct}% are first-time sellers",
+    ),
+    Signal(
         "Business Type Concentration",
         "business_type_pct",
         40,
-        "{business_type_pct}% of {channel} merchants are {top_business_type}",
+        shown="{business_type_pct}%",
+        bullet="{business_type_pct}% of {channel} merchants are {top_business_type}",
+    ),
+    Signal(
+        "Worst-Step Drop",
+        "drop_ratio",
+        1.3,
+        shown="{ratio}×",
+        bullet="{channel}'s drop at {step} is {ratio}x the cross-channel average",
     ),
-    ("Worst-Step Drop", "drop_ratio", 1.3, "{channel}'s drop at {step} is {ratio}x the cross-channel average"),
 )
 
 
@@ -81,18 +113,26 @@ def channel_evidence(channels: DataFrame, audiences: DataFrame, funnel: Funnel,
     drop_ratio = "coalesce(try_divide(worst.drop_pct, mean_drops[worst.step_order - 1]), 1) AS drop_ratio"
     drops = with_drops(with_mean_drops(channels, funnel, scope)).selectExpr(*keys, "worst.step_order", drop_ratio)
     wording = {
+        "merchants": F.format_number("n", 0),
         "step": funnel.label_at("step_order"),
         "ratio": one_decimal(rounded_mean("drop_ratio")),
     }
     signals, bullets = [], []
-    for number, (label, figure, threshold, bullet) in enumerate(SIGNALS, start=1):
-        actual = F.col(figure).cast("double")
-        passed = F.coalesce(settled(actual) >= threshold, F.lit(False))
-        signals.append(F.struct(F.lit(number), F.lit(label), F.lit(float(threshold)), actual, passed))
-        if bullet:
-            bullets.append(F.when(passed, sentence(bullet, **wording)))
-    signal_type = "array<struct<signal_no int, signal_label string, threshold double, actual double, passed boolean>>"
+    for number, signal in enumerate(SIGNALS, start=1):
+        actual = F.col(signal.figure).cast("double")
+        passed = F.coalesce(settled(actual) >= signal.threshold, F.lit(False))
+        fields = {
+            "signal_no": F.lit(number),
+            "signal_label": F.lit(signal.label),
+            "threshold": F.lit(float(signal.threshold)),
+            "actual": actual,
+            "passed": passed,
+            "shown": F.coalesce(sentence(signal.shown, **wording), F.lit(NOT_AVAILABLE)),
+        }
+        signals.append(F.struct(*(value.alias(name) for name, value in fields.items())))
+        if signal.bullet:
+            bullets.append(F.when(passed, sentence(signal.bullet, **wording)))
     tested = audiences.join(drops, keys).select(
-        *keys, F.array(*signals).cast(signal_type).alias("signals"), F.array_compact(F.array(*bullets)).alias("bullets")
+        *keys, F.array(*signals).alias("signals"), F.array_compact(F.array(*bullets)).alias("bullets")
     )
     return tested.withColumn("signal_count", F.expr("size(array_remove(signals.passed, false))"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stepwell.functions.columns import computed_once
 from stepwell.functions.records import json_members
-from stepwell.functions.text import strip
+from stepwell.functions.text import NOT_AVAILABLE, strip
 from stepwell.settings import TIERS
 
 # The three parts of an explanation, and the marker that starts each one's line in a reply.
@@ -15,8 +15,6 @@ PARTS = tuple(MARKERS)
 # The keys that a request body must have.
 REQUIRED_FIELDS = ["channel", "n", "activationRate", "dropStep", "dropPct", "tier", "evidenceBullets"]
 
-NOT_AVAILABLE = "N/A"
-
 
 def with_parts(replies: DataFrame, text: str = "reply_text") -> DataFrame:
     """Add `why`, `fix` and `metric`, and whether the reply is `complete`.

@@ -86,7 +86,7 @@ def cohort_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evidence_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each channel's five evidence signals against their thresholds."""
-    return _channel_evidence(spark, data_dir).select("channel", F.inline("signals"), "signal_count")
+    return _channel_evidence(spark, data_dir).select("channel", F.inline("signals"), "signal_count").drop("shown")
 
 
 def evidence_bullets(spark: SparkSession, data_dir: str) -> DataFrame:

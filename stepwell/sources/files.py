@@ -35,8 +35,8 @@ class Folder:
     """A folder, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self.path, self._jvm = path, spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -44,7 +44,10 @@ class Folder:
         """What the folder holds, without hidden files such as checksums; nothing if it does not exist."""
         if not self._system.exists(self._path):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # The paths cross from the JVM as one text, since a call per entry would slow a long-running stream down.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        listing = self._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith("."))
 
     def create(self) -> None:

@@ -13,7 +13,10 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
-    """A session outside UTC, whose daylight-saving change falls within the data. No result may depend on it."""
+    """A session outside UTC, whose daylight-saving change falls within the data. No result may depend on it.
+
+    Like a cluster, it retries a failed task.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
@@ -21,7 +24,7 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -111,6 +111,7 @@ def test_unknown_devices_stay_in_the_denominator_of_a_signal():
     rows = merchants(6, device="Phone") + merchants(1, device="Laptop") + merchants(3)
     card = insights.cards_with_evidence(population(rows), ONBOARDING).first()
     assert [signal.actual for signal in card.signals] == [10, 60, None, None, 1]
+    assert [signal.shown for signal in card.signals] == ["10", "60%", "N/A", "N/A", "1.0×"]
     assert (card.signal_count, card.bullets) == (1, ["60% of A traffic is Phone"])
 
 

@@ -18,7 +18,7 @@ from stepwell.sources.files import writer
 from stepwell.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stop_before_commit
-from tests.tables import LAUNCH, SIGNUP, cohort, data_folder, event, hour, table, week
+from tests.tables import LAUNCH, SIGNUP, cohort, data_folder, event, hour, merchants, table, week
 
 
 def csv_rows(folder: str) -> list[dict]:
@@ -46,9 +46,11 @@ def test_the_weekly_run_writes_its_files_and_a_rerun_replaces_them(spark, tmp_pa
 
 
 def test_the_kpi_page_shows_missing_explanations_as_not_available(spark, tmp_path, out, published):
-    data_dir = data_folder(tmp_path, merchant_export=cohort("A", 0, 1, 4, device="x"))
+    unattributed = merchants(1196, None, days_to_activate=3)
+    data_dir = data_folder(tmp_path, merchant_export=cohort("A", 0, 1, 4, device="x") + unattributed)
     kpis = batch.kpi_page_refresh(spark, data_dir, out=out)
-    assert kpis.collect() == [(4, 25.0, None, "A", 1, 0, 0)]
+    assert kpis.collect() == [(1200, 99.75, 3.0, "A", 1, 0, 0)]
+    assert spark.read.parquet(published("kpis")).first()[-3:] == ("1,200", "99.8%", "3d")
     cards = spark.read.parquet(published("cards"))
     assert cards.select("tier_label", "why").collect() == [("🔴 Needs validation", "N/A")]
     assert [spark.read.parquet(published(name)).count() for name in ("funnel", "spikes", "segments")] == [6, 0, 1]

@@ -32,6 +32,15 @@ MESSY = upload(
 )
 
 
+def test_a_tidy_file_is_taken_as_it_is():
+    header = "channel,business_type,seller_type,device,cohort_week,steps_completed,activated,days_to_activate"
+    lines = upload(1, header, "Radio,Tea,First shop,Phone,2026-05-04,4,0,", "Mail,Books,Brand,Laptop,2026-05-11,6,1,3")
+    assert sorted(uploads.accepted_rows(UploadRules().classify(table("upload_lines", lines))).collect()) == [
+        (1, 2, "Radio", "Tea", "First shop", "Phone", "2026-05-04", 4, "connect_payment", False, None),
+        (1, 3, "Mail", "Books", "Brand", "Laptop", "2026-05-11", 6, None, True, 3.0),
+    ]
+
+
 def test_a_messy_file_is_split_into_rows_and_rejects(spark, out, published):
     accepted = ingest_uploads(table("upload_lines", MESSY), UploadRules(), out)
     expected = [
