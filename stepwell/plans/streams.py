@@ -1,84 +1,101 @@
-"""Backfills: run a stream job over the stored history, and return where it ends up."""
+"""Run a stream job over a data folder, and return where it ends up.
+
+By default this is a backfill, which replays the stored history as `waves` batches. With `live`, the tables are
+folders that files keep arriving in: each call with the same `out` takes in what came since the last one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.plans.inputs import output_folder, upload_rules
 from stepwell.sources.catalogs import read_funnel
-from stepwell.sources.tables import EVENTS, read_table, table_path
+from stepwell.sources.tables import read_table
 from stepwell.streaming.activity import ClosedWeeks, WeeklyActivity
+from stepwell.streaming.feeds import Feed, run_feeds
 from stepwell.streaming.intake import UploadIntake
 from stepwell.streaming.outcomes import ExplanationOutcomes
 from stepwell.streaming.progress import LiveFunnel, ProgressStream, SpikeAlerts
-from stepwell.streaming.replay import WAVES, History, replay, replay_any_order
+from stepwell.streaming.replay import WAVES
 from stepwell.streaming.stalls import StallAlerts
 
+EVENTS = Feed("onboarding_events", clock="received_ts")
+UPLOADS = Feed("uploads", clock="uploaded_ts")
+REQUESTS = Feed("explain_requests", clock="requested_ts")
+REPLIES = Feed("model_replies", clock="replied_ts")
+
 
-def stream_progress(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
+def stream_progress(
+    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
+) -> DataFrame:
     """Keep the per-merchant progress table current from the event stream."""
     job = ProgressStream(spark, output_folder(spark, out, "progress-stream"), read_funnel(spark, data_dir))
-    replay_any_order(job, table_path(data_dir, "onboarding_events"), EVENTS, "received_ts", waves)
+    run_feeds(job, data_dir, [EVENTS], live, waves)
     return job.progress.read()
 
 
-def stream_live_funnel(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
+def stream_live_funnel(
+    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
+) -> DataFrame:
     """Keep each channel's funnel current as events move merchants between steps and channels."""
     job = LiveFunnel(spark, output_folder(spark, out, "live-funnel"), read_funnel(spark, data_dir))
-    replay_any_order(job, table_path(data_dir, "onboarding_events"), EVENTS, "received_ts", waves)
+    run_feeds(job, data_dir, [EVENTS], live, waves)
     return job.current()
 
 
-def stream_spike_alerts(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
+def stream_spike_alerts(
+    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
+) -> DataFrame:
     """Raise spike alerts as events arrive, and withdraw those that later events undo."""
     job = SpikeAlerts(spark, output_folder(spark, out, "spike-alerts"), read_funnel(spark, data_dir))
-    replay_any_order(job, table_path(data_dir, "onboarding_events"), EVENTS, "received_ts", waves)
+    run_feeds(job, data_dir, [EVENTS], live, waves)
     return job.standing()
 
 
-def stream_stall_alerts(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
+def stream_stall_alerts(
+    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
+) -> DataFrame:
     """Flag a merchant as dropped once seven days pass without a further step."""
     job = StallAlerts(spark, output_folder(spark, out, "stall-alerts"), read_funnel(spark, data_dir))
-    replay(job, _events(spark, data_dir, "user_id"), waves=waves)
+    run_feeds(job, data_dir, [EVENTS.only("user_id", "event_name")], live, waves)
     return job.alerts()
 
 
 def stream_weekly_activity(
-    spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None
+    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
 ) -> DataFrame:
     """Count events per week, name and channel, each event once and late ones apart."""
     job = WeeklyActivity(spark, output_folder(spark, out, "weekly-activity"))
-    replay(job, _events(spark, data_dir, "event_id", "event_ts", "channel"), waves=waves)
+    run_feeds(job, data_dir, [EVENTS.only("event_id", "event_name", "event_ts", "channel")], live, waves)
     return job.current()
 
 
-def stream_closed_weeks(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
+def stream_closed_weeks(
+    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
+) -> DataFrame:
     """Publish the tracker's delivery volume for each arrival week once, a day after the week has ended."""
     job = ClosedWeeks(spark, output_folder(spark, out, "closed-weeks"))
-    replay(job, _events(spark, data_dir, "event_ts", "channel"), waves=waves)
+    run_feeds(job, data_dir, [EVENTS.only("event_name", "event_ts", "channel")], live, waves)
     return job.closed()
 
 
 def stream_upload_intake(
-    spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None
+    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
 ) -> DataFrame:
     """Take each upload in exactly once as it arrives, and total the intake per workspace."""
     folder, rules = output_folder(spark, out, "intake"), upload_rules(spark, data_dir)
     job = UploadIntake(spark, folder, rules, lambda: read_table(spark, data_dir, "upload_lines"))
-    replay(job, History(read_table(spark, data_dir, "uploads"), "uploaded_ts"), waves=waves)
+    run_feeds(job, data_dir, [UPLOADS], live, waves)
     return job.totals()
 
 
 def stream_explanation_outcomes(
-    spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None
+    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
 ) -> DataFrame:
-    """Match explanation requests with model replies, and report answers, failures and timeouts."""
+    """Match explanation requests with model replies, and report answers, failures and timeouts.
+
+    A backfill also decides the last requests. A `live` run leaves them open, as their replies may still come.
+    """
     job = ExplanationOutcomes(spark, output_folder(spark, out, "outcomes"))
-    requests = History(read_table(spark, data_dir, "explain_requests"), "requested_ts")
-    replay(job, requests, History(read_table(spark, data_dir, "model_replies"), "replied_ts"), waves=waves)
-    job.close()
+    run_feeds(job, data_dir, [REQUESTS.only("request_id"), REPLIES], live, waves)
+    if not live:
+        job.close()
     return job.outcomes()
-
-
-def _events(spark: SparkSession, data_dir: str, *columns: str) -> History:
-    """All events, with their name, their arrival time and the other columns that a job reads."""
-    events = read_table(spark, data_dir, "onboarding_events")
-    return History(events.select("event_name", "received_ts", *columns), "received_ts")

@@ -27,6 +27,8 @@ class WeeklyActivity(StreamJob):
     are kept in a table, where they take a few bytes each.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self._counted = BatchTable(spark, f"{path}/counted", f"event_id bigint, {KEY_FIELDS}, late boolean")
@@ -56,6 +58,8 @@ class ClosedWeeks(StreamJob):
     Deliveries that reach the stream more than `delay` behind are left to the archive.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, path: str, delay: dt.timedelta = dt.timedelta(days=1)) -> None:
         super().__init__(spark, path)
         self._delay = delay

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stepwell.sources.files import READ_OPTIONS, Folder
+from stepwell.sources.files import READ_OPTIONS
 
 
 def file_stream(spark: SparkSession, inbox: str, schema: str, fmt: str = "parquet", **options: str | int) -> DataFrame:
@@ -23,6 +23,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Whether a batch must hold nothing that arrived before a row of an earlier batch.
+    needs_order = False
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
 
@@ -34,9 +37,6 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch of the transformed stream."""
 
-    def has_started(self) -> bool:
-        return "checkpoint" in Folder(self.spark, self.path).names()
-
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, for example with `processingTime="1 minute"`."""
         sink = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)

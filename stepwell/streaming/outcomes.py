@@ -25,6 +25,8 @@ class ExplanationOutcomes(StreamJob):
     instead of the first, and holds the last requests back for ever when the streams end. Here `close` decides them.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, path: str, timeout: dt.timedelta = TIMEOUT) -> None:
         super().__init__(spark, path)
         self._timeout = timeout

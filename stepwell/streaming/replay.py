@@ -1,6 +1,5 @@
 """Backfilling a stream job from stored tables, in the order in which their rows arrived."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stepwell.functions.dates import instant
 from stepwell.sources.batches import BatchTable
-from stepwell.sources.files import Folder, read_files
+from stepwell.sources.files import Folder
 from stepwell.streaming.base import StreamJob, file_stream
 
 WAVES = 3
@@ -50,16 +49,6 @@ def replay(job: StreamJob, *histories: History, waves: int = WAVES) -> None:
         job.drain(*streams)
 
 
-def replay_any_order(job: StreamJob, table: str, schema: str, clock: str, waves: int = WAVES) -> None:
-    """Feed a Parquet table to a job that does not care about order.
-
-    A table of many files is streamed where it lies, and a later call goes on with the files added since.
-    Only a table with too few files to make `waves` batches is copied.
-    """
-    rows = read_files(job.spark, table, schema)
-    files = len(rows.inputFiles())
-    copied = "replay" in Folder(job.spark, job.path).names() if job.has_started() else files < max(waves, 2)
-    if copied:
-        replay(job, History(rows, clock), waves=waves)
-    else:
-        job.drain(file_stream(job.spark, table, schema, maxFilesPerTrigger=math.ceil(files / waves)))
+def is_replaying(job: StreamJob) -> bool:
+    """Whether an earlier run began a replay, which the job's checkpoint then belongs to."""
+    return "replay" in Folder(job.spark, job.path).names()

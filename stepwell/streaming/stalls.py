@@ -28,6 +28,7 @@ class StallAlerts(StreamJob):
     """
 
     output_mode = "update"
+    needs_order = True
 
     def __init__(self, spark: SparkSession, path: str, funnel: Funnel, patience: dt.timedelta = PATIENCE) -> None:
         super().__init__(spark, path)

@@ -3,6 +3,7 @@
 Every `send` restarts the job from its checkpoint.
 """
 
+import shutil
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -12,13 +13,12 @@ from stepwell import ONBOARDING
 from stepwell.jobs.uploads import UploadRules
 from stepwell.plans import streams
 from stepwell.plans.sql import statement
-from stepwell.sources.tables import EVENTS, SCHEMAS, read_table
+from stepwell.sources.tables import SCHEMAS, read_table
 from stepwell.streaming.activity import WeeklyActivity
 from stepwell.streaming.base import file_stream
 from stepwell.streaming.intake import UploadIntake
 from stepwell.streaming.outcomes import ExplanationOutcomes
-from stepwell.streaming.progress import LiveFunnel, ProgressStream, SpikeAlerts
-from stepwell.streaming.replay import replay_any_order
+from stepwell.streaming.progress import LiveFunnel, SpikeAlerts
 from stepwell.streaming.stalls import StallAlerts
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stop_before_commit
@@ -56,12 +56,23 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(spark, awkwar
     assert_matches_sql(plan(spark, awkward_dir, out=out), statement(plan.__name__), awkward_dir)
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path, out):
-    read_table(spark, awkward_dir, "onboarding_events").repartition(5).write.parquet(f"{tmp_path}/log")
-    job = ProgressStream(spark, out, ONBOARDING)
-    replay_any_order(job, f"{tmp_path}/log", EVENTS, "received_ts")
+def test_a_backfill_streams_a_table_of_many_files_where_it_lies(spark, awkward_dir, tmp_path, out):
+    shutil.copy(f"{awkward_dir}/funnel_steps.parquet", tmp_path)
+    events = read_table(spark, awkward_dir, "onboarding_events")
+    events.repartition(5).write.parquet(f"{tmp_path}/onboarding_events.parquet")
+    progress = streams.stream_progress(spark, str(tmp_path), out=out)
     assert len(list(tmp_path.glob("out/progress/changes/*/batch=*"))) == 3 and not (tmp_path / "out/replay").exists()
-    assert_matches_sql(job.progress.read(), statement("stream_progress"), awkward_dir)
+    assert_matches_sql(progress, statement("stream_progress"), awkward_dir)
+
+
+def test_each_live_run_takes_in_the_files_that_came_since_the_last(spark, awkward_dir, tmp_path, out):
+    shutil.copy(f"{awkward_dir}/funnel_steps.parquet", tmp_path)
+    events = read_table(spark, awkward_dir, "onboarding_events")
+    for comparison in ("<", ">="):
+        arrivals = events.where(f"received_ts {comparison} TIMESTAMP_NTZ '{week(2)}'")
+        arrivals.write.parquet(f"{tmp_path}/onboarding_events.parquet", "append")
+        alerts = streams.stream_stall_alerts(spark, str(tmp_path), live=True, out=out)
+    assert_matches_sql(alerts, statement("stream_stall_alerts"), awkward_dir)
 
 
 def test_the_live_funnel_moves_a_merchant_to_its_new_channel(spark, out, send):
