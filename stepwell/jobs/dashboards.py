@@ -14,7 +14,7 @@ from stepwell.operators.spikes import detect_spikes, spike_list
 from stepwell.operators.summary import executive_summary
 from stepwell.operators.trends import weekly_counts, weekly_rates
 from stepwell.settings import Assumptions, Profile
-from stepwell.sources.workspace import materialize, materialize_all
+from stepwell.workspace import materialize, materialize_all
 
 
 def dashboard_tables(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.operators.replies import answer_requests, channel_explanations, latest_replies
 from stepwell.sources.batches import BatchTable, publish_all
-from stepwell.sources.workspace import materialize
+from stepwell.workspace import materialize
 
 STORE_SCHEMA = "channel string, reply_id bigint, replied_ts timestamp_ntz, why string, fix string, metric string"
 

@@ -12,7 +12,7 @@ from stepwell.operators.population import OUTCOMES, as_population, tally
 from stepwell.operators.progress import mondays_between, progress_by_run
 from stepwell.settings import LOOKBACK_WEEKS, Profile
 from stepwell.sources.batches import BatchTable
-from stepwell.sources.workspace import materialize
+from stepwell.workspace import materialize
 
 SCHEMA = (
     "run_date date, channel string, n bigint, activation_rate double, biggest_drop_step string, "

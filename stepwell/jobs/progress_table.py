@@ -11,7 +11,7 @@ from stepwell.operators.lookups import candidates
 from stepwell.operators.ordering import running_totals
 from stepwell.operators.progress import MEASURE_FIELDS, MEASURES, event_measures, merge_measures, progress_columns
 from stepwell.sources.batches import BatchTable
-from stepwell.sources.workspace import materialize
+from stepwell.workspace import materialize
 
 MERCHANT_SCHEMA = f"user_id string, {MEASURE_FIELDS}"
 CHANGE_SCHEMA = f"{MERCHANT_SCHEMA}, previous struct<{MEASURE_FIELDS}>, change string, batch_id bigint"

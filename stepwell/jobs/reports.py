@@ -18,7 +18,7 @@ from stepwell.operators.spikes import batch_spikes
 from stepwell.operators.summary import side_by_side
 from stepwell.settings import OBSERVED, TIER_LABELS, Profile
 from stepwell.sources.batches import publish, publish_all
-from stepwell.sources.workspace import materialize, materialize_all
+from stepwell.workspace import materialize, materialize_all
 
 
 @dataclass(frozen=True)

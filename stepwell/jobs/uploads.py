@@ -21,7 +21,7 @@ from stepwell.operators.uploads import (
 )
 from stepwell.sources.batches import BatchTable, publish_all
 from stepwell.sources.tables import UPLOADS
-from stepwell.sources.workspace import materialize
+from stepwell.workspace import materialize
 
 REFUSAL = (
     "{file_name} was refused: none of its {lines_total} data lines gives both a channel and a merchant's progress. "

@@ -8,7 +8,7 @@ from stepwell.funnel import Funnel
 from stepwell.operators.funnels import step_drops
 from stepwell.operators.population import with_totals
 from stepwell.settings import MIN_SAMPLE
-from stepwell.sources.workspace import materialize
+from stepwell.workspace import materialize
 
 CLUSTERS = 5
 MAX_ITERATIONS = 200

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from stepwell.funnel import Funnel
 from stepwell.models.per_channel import solve_per_channel
 from stepwell.operators.sequences import transitions
-from stepwell.sources.workspace import spill
+from stepwell.workspace import spill
 
 SCHEMA = "channel string, event_name string, n_transitions bigint, launch_chance double"
 
-# A matrix over this many event names takes 32 MB.
-MAX_NAMES_IN_TASK = 2000
+# A matrix over this many event names takes 128 MB.
+MAX_NAMES_IN_TASK = 4000
 
 # Iteration stops when less than this share of any state's walks is still under way.
 TOLERANCE = 1e-10

@@ -5,7 +5,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from stepwell.sources.workspace import materialize
+from stepwell.workspace import materialize
 
 
 def solve_per_channel(

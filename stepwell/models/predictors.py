@@ -18,7 +18,7 @@ from stepwell.functions.dates import instant
 from stepwell.funnel import Funnel
 from stepwell.operators.journeys import COMPLETION_WINDOW
 from stepwell.settings import ATTRIBUTES
-from stepwell.sources.workspace import materialize
+from stepwell.workspace import materialize
 
 FEATURES = ("channel", *ATTRIBUTES)
 HASH_SLOTS = 2**16

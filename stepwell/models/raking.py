@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stepwell.models.per_channel import solve_per_channel
 from stepwell.operators.population import by_dimension, counts
 from stepwell.settings import MIN_SAMPLE
-from stepwell.sources.workspace import materialize, spill
+from stepwell.workspace import materialize, spill
 
 # The attributes in the order in which a sweep adjusts them.
 RAKED_ATTRIBUTES = ("device", "business_type", "seller_type")

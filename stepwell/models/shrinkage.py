@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepwell.sources.workspace import materialize
+from stepwell.workspace import materialize
 
 MEAN_RANGE = (0.001, 0.999)
 STRENGTH_RANGE = (1.0, 10_000.0)

@@ -1 +1,4 @@
-"""DataFrame operators. They take and return DataFrames, and know nothing of where the data is stored."""
+"""DataFrame operators. They take and return DataFrames, and know nothing of where the data is stored.
+
+Most only build a plan. Those that rank rows, check a size, or read an aggregate several times run that part at once.
+"""

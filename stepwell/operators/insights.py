@@ -13,7 +13,7 @@ from stepwell.operators.ordering import median_days
 from stepwell.operators.population import Scope
 from stepwell.operators.trends import weekly_counts
 from stepwell.settings import TIER_CONFIDENCE, Assumptions, Profile
-from stepwell.sources.workspace import materialize
+from stepwell.workspace import materialize
 
 ANALYSIS_COLUMNS = (
     "channel",

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType
 
 from stepwell.functions.columns import ColumnOrName, constant_rows
 from stepwell.settings import Profile
-from stepwell.sources.workspace import materialize
+from stepwell.workspace import materialize
 
 # Fractional values are sorted in bands, each about 1/4096 of its values' magnitude wide.
 BANDS_PER_LOG_UNIT = 4096

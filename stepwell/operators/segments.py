@@ -14,7 +14,7 @@ from stepwell.operators.funnels import step_drops
 from stepwell.operators.ordering import number_rows
 from stepwell.operators.population import Scope, by_dimension, count_columns, counts, summed_count_columns, with_totals
 from stepwell.settings import ATTRIBUTES, MIN_SAMPLE, SEGMENT_DIMENSIONS, Profile
-from stepwell.sources.workspace import materialize
+from stepwell.workspace import materialize
 
 # A segment is abnormal from this multiple of the overall drop rate, and elevated from this many points off it.
 ABNORMAL_MULTIPLE = 1.5

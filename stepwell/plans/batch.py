@@ -5,7 +5,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwell.jobs.archive import EventArchive
 from stepwell.jobs.explanations import ExplanationStore
 from stepwell.jobs.history import RunHistory
 from stepwell.jobs.progress_table import ProgressTable
@@ -25,6 +24,7 @@ from stepwell.sources.catalogs import read_funnel
 from stepwell.sources.events import EventSource
 from stepwell.sources.exports import read_export_csv
 from stepwell.sources.tables import EVENTS, read_table, table_path
+from stepwell.streaming.archive import EventArchive
 
 
 def progress_extract(

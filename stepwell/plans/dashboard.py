@@ -13,7 +13,7 @@ from stepwell.plans.inputs import export_population
 from stepwell.settings import ATTRIBUTES, Assumptions, Profile
 from stepwell.sources.catalogs import read_funnel, read_scenarios
 from stepwell.sources.tables import read_table
-from stepwell.sources.workspace import materialize
+from stepwell.workspace import materialize
 
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:

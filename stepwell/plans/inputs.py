@@ -11,7 +11,7 @@ from stepwell.operators.population import as_population, tally
 from stepwell.settings import Profile
 from stepwell.sources.catalogs import read_aliases, read_funnel
 from stepwell.sources.tables import read_table
-from stepwell.sources.workspace import new_folder
+from stepwell.workspace import new_folder
 
 # The Monday on which reports are drawn up, and the first of the quarter of weekly runs that ends with it.
 RUN_DATE = dt.date(2026, 3, 23)

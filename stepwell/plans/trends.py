@@ -11,7 +11,7 @@ from stepwell.plans.inputs import export_population
 from stepwell.settings import SEGMENT_DIMENSIONS, Profile
 from stepwell.sources.catalogs import read_funnel
 from stepwell.sources.tables import read_table
-from stepwell.sources.workspace import materialize
+from stepwell.workspace import materialize
 
 CHARTED_CHANNELS = ("Search Ads", "Direct Visit", "Short Video", "Podcast Spot")
 

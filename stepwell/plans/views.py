@@ -1,7 +1,5 @@
 """The dashboard under every saved filter at once."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.functions.rates import percent_or_zero
@@ -12,18 +10,16 @@ from stepwell.operators.population import OUTCOMES, counts, tally
 from stepwell.operators.segments import contributing_segments
 from stepwell.operators.spikes import detect_spikes, spike_list
 from stepwell.operators.trends import weekly_counts
-from stepwell.operators.views import LISTS, VIEW_SCOPE, View, apply_views, with_empty_lists
+from stepwell.operators.views import VIEW_SCOPE, apply_views, with_empty_lists
 from stepwell.plans.inputs import export_population, output_folder
 from stepwell.settings import ATTRIBUTES, SEGMENT_DIMENSIONS, Assumptions
 from stepwell.sources.batches import publish, publish_all
-from stepwell.sources.catalogs import catalog_rows, read_funnel
+from stepwell.sources.catalogs import read_funnel, read_views
 from stepwell.sources.tables import read_table
-from stepwell.sources.workspace import materialize
+from stepwell.workspace import materialize
 
 VIEW_CHANNEL = (*VIEW_SCOPE, "channel")
 
-log = logging.getLogger(__name__)
-
 
 def view_channel_activation(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Give each selected channel's activation under every saved filter, and store the `refused_filters`."""
@@ -91,11 +87,6 @@ def view_dashboards(
 
 
 def _under_views(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    views = []
-    for saved in catalog_rows(read_table(spark, data_dir, "saved_filters").select("filter_id", *LISTS)):
-        try:
-            views.append(View(*saved))
-        except ValueError as refusal:
-            log.warning("%s, and is left out", refusal)
+    """The export under every saved filter, tallied by view, channel and `columns`."""
     merchants = export_population(spark, data_dir, *dict.fromkeys([*ATTRIBUTES, *columns]))
-    return tally(apply_views(merchants, views), *VIEW_CHANNEL, *columns)
+    return tally(apply_views(merchants, read_views(spark, data_dir)), *VIEW_CHANNEL, *columns)

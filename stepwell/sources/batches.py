@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.sources.files import Folder, no_rows, read_files, writer
-from stepwell.sources.workspace import together
+from stepwell.workspace import together
 
 log = logging.getLogger(__name__)
 

@@ -9,8 +9,8 @@ from stepwell.functions.dates import EPOCH, instant, microseconds_between, monda
 from stepwell.operators.lookups import candidates
 from stepwell.operators.quality import first_deliveries, is_late
 from stepwell.sources.batches import BatchTable
-from stepwell.sources.workspace import materialize
 from stepwell.streaming.base import StreamJob
+from stepwell.workspace import materialize
 
 KEYS = ("week_start", "event_name", "channel")
 KEY_FIELDS = "week_start date, event_name string, channel string"

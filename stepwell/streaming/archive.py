@@ -9,8 +9,8 @@ from stepwell.operators.quality import daily_quality, first_deliveries
 from stepwell.sources.batches import BatchTable, commit_together
 from stepwell.sources.files import Folder, no_rows, read_files
 from stepwell.sources.tables import EVENTS
-from stepwell.sources.workspace import materialize
 from stepwell.streaming.base import StreamJob, file_stream
+from stepwell.workspace import materialize
 
 SCHEMA = f"{EVENTS}, event_date date"
 

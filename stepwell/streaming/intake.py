@@ -16,8 +16,8 @@ from stepwell.operators.uploads import (
 )
 from stepwell.sources.batches import BatchTable, commit_together
 from stepwell.sources.tables import UPLOADS
-from stepwell.sources.workspace import materialize
 from stepwell.streaming.base import StreamJob
+from stepwell.workspace import materialize
 
 LEDGER_SCHEMA = (
     f"{UPLOADS}, lines_total bigint, lines_used bigint, lines_skipped bigint, usable boolean, "

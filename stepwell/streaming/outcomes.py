@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from stepwell.functions.dates import instant, seconds_between, time_slice
 from stepwell.sources.batches import BatchTable, commit_together
-from stepwell.sources.workspace import materialize
 from stepwell.streaming.base import StreamJob
+from stepwell.workspace import materialize
 
 TIMEOUT = dt.timedelta(seconds=60)
 

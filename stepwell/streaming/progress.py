@@ -13,8 +13,8 @@ from stepwell.operators.population import counts, tally
 from stepwell.operators.progress import event_measures, merge_measures
 from stepwell.operators.spikes import batch_spikes
 from stepwell.sources.batches import BatchTable
-from stepwell.sources.workspace import materialize
 from stepwell.streaming.base import StreamJob
+from stepwell.workspace import materialize
 
 COUNT_KEYS = ("channel", "week", "steps_completed", "activated")
 COUNT_SCHEMA = "channel string, week date, steps_completed int, activated int, cnt bigint"

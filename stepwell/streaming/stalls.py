@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stepwell.funnel import Funnel
 from stepwell.operators.population import with_totals
 from stepwell.sources.batches import BatchTable, commit_together
-from stepwell.sources.workspace import materialize
 from stepwell.streaming.base import StreamJob
+from stepwell.workspace import materialize
 
 PATIENCE = dt.timedelta(days=7)
 

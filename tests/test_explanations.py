@@ -68,10 +68,15 @@ def test_without_a_model_templates_stand_in_and_say_so(spark, small_dir, monkeyp
         batch.weekly_report_run(spark, small_dir, generate=True)
 
 
-def test_the_weekly_run_can_ask_the_configured_model(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(generators.ChatModel, "from_environment", lambda: lambda row: f"FIX: help {row['channel']}")
-    data_dir = data_folder(tmp_path, onboarding_events=[event(1, "a", SIGNUP, 0)])
-    assert batch.weekly_report_run(spark, data_dir, generate=True).first().fix == "help A"
+def test_the_configured_model_is_called_from_the_executors(spark, tmp_path, monkeypatch):
+    # A data URL answers every request with its own content, so it stands in for a server.
+    answer = json.dumps({"choices": [{"message": {"content": "WHY: a\nFIX: b\nMETRIC: c"}}]})
+    monkeypatch.setenv(generators.URL_VARIABLE, f"data:application/json,{answer}")
+    monkeypatch.setenv(generators.MODEL_VARIABLE, "small")
+    data_dir = data_folder(tmp_path, onboarding_events=[event(1, "a", SIGNUP, 0)], merchant_export=merchants(1))
+    generated = explanations.explanation_generation(spark, data_dir)
+    assert generated.collect() == [("A", "needs_validation", "a", "b", "c", False, "small")]
+    assert batch.weekly_report_run(spark, data_dir, generate=True).first().fix == "b"
 
 
 @pytest.mark.parametrize(("statuses", "answered"), [([429, 503, 200], True), ([401], False), ([500] * 3, False)])

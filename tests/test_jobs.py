@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 
 from stepwell import ONBOARDING
-from stepwell.jobs.archive import EventArchive
 from stepwell.jobs.history import RunHistory
 from stepwell.jobs.progress_table import ProgressTable
 from stepwell.operators.lookups import candidates
@@ -16,6 +15,7 @@ from stepwell.plans import batch, views
 from stepwell.plans.sql import statement
 from stepwell.sources.files import writer
 from stepwell.sources.tables import read_table
+from stepwell.streaming.archive import EventArchive
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stop_before_commit
 from tests.tables import LAUNCH, SIGNUP, cohort, data_folder, event, hour, merchants, table, week

@@ -6,11 +6,11 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
-from stepwell import ONBOARDING
+from stepwell import ONBOARDING, workspace
 from stepwell.operators.progress import lookback
 from stepwell.operators.uploads import DEFAULT_ALIASES
 from stepwell.plans import batch
-from stepwell.sources import catalogs, events, files, workspace
+from stepwell.sources import catalogs, events, files
 from stepwell.sources.exports import read_export_csv
 from tests.compare import assert_same_rows
 from tests.tables import SIGNUP, data_folder, event, hour, merchants, table, week
