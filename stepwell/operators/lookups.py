@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Keys are broadcast as 8-byte hashes, so their number bounds the size, however long they are.
-MAX_BROADCAST_KEYS = 5_000_000
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def candidates(stored: DataFrame, batch: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:

@@ -169,7 +169,10 @@ def event_archive_load(
 
 
 def progress_cube(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Store merchant counts by every attribute, from which all dashboard figures follow without the raw rows."""
+    """Store merchant counts by every attribute, from which all dashboard figures follow without the raw rows.
+
+    With `week_start` renamed to `week`, the stored table is a population that every cohort operator takes.
+    """
     cube = export_population(spark, data_dir, "week", "device", "business_type", "seller_type", *OUTCOMES)
     return publish(cube.withColumnRenamed("week", "week_start"), output_folder(spark, out, "cube"), "progress_cube")
 

@@ -23,7 +23,8 @@ def upload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_week_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the week that each date spelling or label in the uploads is counted in."""
-    return uploads.week_buckets(_fields(spark, data_dir))
+    weeks_only = {"week_text": read_aliases(spark, data_dir).get("week_text", [])}
+    return uploads.week_buckets(uploads.read_fields(read_table(spark, data_dir, "upload_lines"), weeks_only))
 
 
 def upload_ingest(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from stepwell import ONBOARDING, Assumptions, Profile
 from stepwell.jobs.dashboards import dashboard_tables
 from stepwell.operators import evidence, insights, segments, spikes, summary, trends, views
-from stepwell.operators.population import OUTCOMES, as_population, counts, tally
-from stepwell.settings import ATTRIBUTES
+from stepwell.operators.population import as_population, counts
+from stepwell.plans.batch import progress_cube
 from stepwell.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.tables import cohort, merchants, table, week
@@ -124,6 +124,21 @@ def test_segment_tiers_and_their_headline():
     assert headlines == {"A": "D30 users are abandoning Verify Email at 1.5x the normal rate."}
 
 
+@pytest.mark.parametrize(
+    ("lost", "expected"), [(390, "A merchants abandon Verify Email 1.3x more often than B merchants."), (389, None)]
+)
+def test_a_contrast_gets_its_sentence_from_exactly_the_notable_ratio(lost, expected):
+    rows = population(cohort("A", 0, 1000 - lost, 1000) + cohort("B", 0, 7, 10))
+    findings = insights.with_findings(counts(rows, ["channel"], ONBOARDING), ONBOARDING)
+    assert summary.sharpest_contrast(findings, ONBOARDING).first().sentence == expected
+
+
+def test_a_drop_of_exactly_the_signal_ratio_passes():
+    cards = insights.cards_with_evidence(population(cohort("A", 0, 17, 30) + cohort("B", 0, 23, 30)), ONBOARDING)
+    bullet = "A's drop at Verify Email is 1.3x the cross-channel average"
+    assert by_channel(cards, "bullets") == {"A": [bullet], "B": []}
+
+
 def test_a_missing_week_counts_as_zero_in_the_weekly_delta():
     rows = cohort("A", 0, 5, 10) + cohort("A", 1, 6, 10) + cohort("B", 1, 2, 10)
     assert summary.headline(weekly(rows), []).first().wow_delta == 15
@@ -150,7 +165,7 @@ def test_a_filter_passes_unknown_attributes_and_keeps_emptied_channels():
         views.View(2, devices=[])
 
 
-def test_a_cube_gives_the_same_cards_as_the_rows(spark, small_dir):
+def test_the_stored_cube_gives_the_same_cards_as_the_rows(spark, small_dir):
     rows = as_population(read_table(spark, small_dir, "merchant_export"))
-    cube = tally(rows, "channel", "week", *ATTRIBUTES, *OUTCOMES)
+    cube = progress_cube(spark, small_dir).withColumnRenamed("week_start", "week")
     assert_same_rows(*(insights.cards_with_evidence(source, ONBOARDING).collect() for source in (cube, rows)))
