@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.functions.dates import instant
+from stepwell.functions.rates import settled
 from stepwell.funnel import Funnel
 from stepwell.operators.journeys import COMPLETION_WINDOW
 from stepwell.settings import ATTRIBUTES
@@ -22,6 +23,7 @@ from stepwell.workspace import materialize
 
 FEATURES = ("channel", *ATTRIBUTES)
 HASH_SLOTS = 2**16
+EXAMPLES_PER_TASK = 50_000
 FITTING = {"weightCol": "count", "standardization": False, "maxIter": 25, "tol": 1e-4}
 
 # Ridge penalties, as the inverse variance of a prior on each token's effect. They hold rare tokens near 0.
@@ -48,7 +50,8 @@ def days_to_launch(export: DataFrame, split: dt.date) -> DataFrame:
     The regression is on log days. That predicts the typical wait, which a few huge ones would drag a mean from.
     """
     earlier, recent = _before_and_from(export.where("activated = 1 AND days_to_activate >= 0"), split)
-    examples = earlier.groupBy(*FEATURES).agg(F.expr("avg(log1p(days_to_activate)) AS label"), F.expr("count(*) count"))
+    log_days = settled(F.avg(F.log1p("days_to_activate")))
+    examples = earlier.groupBy(*FEATURES).agg(log_days.alias("label"), F.count("*").alias("count"))
     examples, total, constant = _prepared(examples.withColumn("tokens", _tokens()))
     if constant is None:
         regression = LinearRegression(regParam=LINEAR_PENALTY / total, solver="l-bfgs", **FITTING)
@@ -115,10 +118,15 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
 
 def _prepared(examples: DataFrame) -> tuple[DataFrame, int, float | None]:
-    """The examples ready for fitting, their total weight, and their one label if there is nothing to learn."""
-    examples = materialize(_hashed(examples).select("features", "label", "count"))
-    total, lowest, highest = examples.agg(F.sum("count"), F.min("label"), F.max("label")).first()
-    return examples, total or 0, float(lowest or 0) if lowest == highest else None
+    """The examples ready for fitting, their total weight, and their one label if there is nothing to learn.
+
+    Each iteration of a fit runs a task per partition, so the partitions follow the number of examples. Their
+    order is fixed too, which keeps the order of the input rows out of the sums.
+    """
+    examples = materialize(_hashed(examples).selectExpr("xxhash64(tokens, label) AS key", "features", "label", "count"))
+    size, total, lowest, highest = examples.agg(F.count("*"), F.sum("count"), F.min("label"), F.max("label")).first()
+    laid_out = examples.repartition(1 + size // EXAMPLES_PER_TASK, "key").sortWithinPartitions("key")
+    return laid_out, total or 0, float(lowest or 0) if lowest == highest else None
 
 
 def _probabilities(examples: DataFrame, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Checks on the raw inputs: the merchant export and the tracker's deliveries."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,16 +29,16 @@ def export_failures(export: DataFrame, funnel: Funnel) -> DataFrame:
     return merchants.unpivot("user_id", None, "check_name", "failing_rows").where("failing_rows > 0")
 
 
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
+def first_deliveries(deliveries: DataFrame, keys: Sequence[str] = ("event_id",)) -> DataFrame:
     """Each event once, as it first arrived, with its `n_deliveries`.
 
     This is an aggregation and not a window, so the copies of a much repeated event merge before the shuffle.
     """
-    details = [name for name in deliveries.columns if name != "event_id"]
-    firsts = deliveries.groupBy("event_id").agg(
+    details = [name for name in deliveries.columns if name not in keys]
+    firsts = deliveries.groupBy(*keys).agg(
         F.min_by(F.struct(*details), "received_ts").alias("first"), F.count("*").alias("n_deliveries")
     )
-    return firsts.select("event_id", "first.*", "n_deliveries")
+    return firsts.select(*keys, "first.*", "n_deliveries")
 
 
 def is_late() -> Column:

@@ -21,9 +21,9 @@ from stepwell.plans.inputs import FIRST_RUN_DATE, RUN_DATE, events_and_funnel, e
 from stepwell.settings import LOOKBACK_WEEKS
 from stepwell.sources.batches import BatchTable, publish
 from stepwell.sources.catalogs import read_funnel
+from stepwell.sources.csv_files import read_csv
 from stepwell.sources.events import EventSource
-from stepwell.sources.exports import read_export_csv
-from stepwell.sources.tables import EVENTS, read_table, table_path
+from stepwell.sources.tables import EVENTS, EXPORT, read_table, table_path
 from stepwell.streaming.archive import EventArchive
 
 
@@ -52,7 +52,7 @@ def cohort_analysis_from_csv(
     """
     out = output_folder(spark, out, "csv-analysis")
     if csv:
-        progress = read_export_csv(spark, csv)
+        progress = read_csv(spark, csv, EXPORT)
     else:
         progress = publish(read_table(spark, data_dir, "merchant_export"), out, "merchant_export", "csv")
     return run_cohort_analysis(progress, read_funnel(spark, data_dir), out).insights.select(*ANALYSIS_COLUMNS)
@@ -97,7 +97,7 @@ def weekly_report_run(
         raise ValueError(f"Set {URL_VARIABLE} to have explanations generated")
     funnel = read_funnel(spark, data_dir)
     if csv:
-        progress = read_export_csv(spark, csv)
+        progress = read_csv(spark, csv, EXPORT)
     else:
         progress = merchant_progress(_recent_events(spark, data_dir, source, location, run_date, weeks), funnel)
     out = output_folder(spark, out, "weekly-report")

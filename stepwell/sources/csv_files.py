@@ -1,16 +1,15 @@
-"""The wide merchant export as CSV files."""
+"""CSV files that someone else wrote, and that may each be huge."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.functions.records import has_unpaired_quote
 from stepwell.sources.files import read_files
-from stepwell.sources.tables import EXPORT
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files whose header lists the columns of `tables.EXPORT`. Empty text is null.
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV files whose header lists the columns of `schema`. Empty text is null.
 
     Spark can split a file over tasks only if no cell holds a line feed, so a quick pass first finds out.
     """
     line_per_record = spark.read.text(path).where(has_unpaired_quote("value")).isEmpty()
-    return read_files(spark, path, EXPORT, "csv", multiLine=not line_per_record)
+    return read_files(spark, path, schema, "csv", multiLine=not line_per_record)

@@ -11,6 +11,7 @@ from pyspark.sql.types import TimestampType
 
 from stepwell.functions.dates import in_utc
 from stepwell.settings import ATTRIBUTES
+from stepwell.sources.csv_files import read_csv
 from stepwell.sources.files import READ_OPTIONS, read_files
 from stepwell.sources.tables import EVENTS
 
@@ -57,7 +58,9 @@ class EventSource:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The columns that the progress rollup needs, in their declared types, and `event_date` if there is one."""
-        if self.kind in READ_OPTIONS:
+        if self.kind == "csv":
+            events = read_csv(spark, self.location, EVENTS)
+        elif self.kind in READ_OPTIONS:
             events = read_files(spark, self.location, EVENTS, self.kind)
         elif self.kind == "table":
             events = spark.table(self.location)

@@ -14,38 +14,45 @@ from stepwell.workspace import materialize
 
 KEYS = ("week_start", "event_name", "channel")
 KEY_FIELDS = "week_start date, event_name string, channel string"
+CELL_TYPE = f"struct<{KEY_FIELDS}, late boolean>"
+COUNTED_SCHEMA = f"event_id bigint, received_ts timestamp_ntz, cell {CELL_TYPE}, replaces {CELL_TYPE}"
 
 # Windows are laid out from 1970-01-01, a Thursday.
 TO_MONDAY = "4 days"
 
 
 class WeeklyActivity(StreamJob):
-    """Events per week of occurrence, name and channel, late ones apart. Batches must follow `received_ts`.
+    """Events per week of occurrence, name and channel, each as it first arrived, and late ones apart.
 
     A watermark cannot serve here: an event may be redelivered weeks later, and one client clock set a year
-    ahead would close every real week. Stream state would therefore grow for ever, so the ids already counted
-    are kept in a table, where they take a few bytes each.
+    ahead would close every real week. Stream state would therefore grow for ever, so the events already counted
+    are kept in a table, where they take a few bytes each. Should an earlier delivery turn up after a later one,
+    it takes that one's place in the counts.
     """
 
-    needs_order = True
-
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._counted = BatchTable(spark, f"{path}/counted", f"event_id bigint, {KEY_FIELDS}, late boolean")
+        self._counted = BatchTable(spark, f"{path}/counted", COUNTED_SCHEMA)
         self._editions = BatchTable(spark, f"{path}/activity", f"{KEY_FIELDS}, n_events bigint, n_late bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        described = stream.withColumns({"week_start": monday("event_ts"), "late": is_late()})
-        return described.select("event_id", "received_ts", *KEYS, "late")
+        cell = F.struct(monday("event_ts").alias("week_start"), "event_name", "channel", is_late().alias("late"))
+        return stream.select("event_id", "received_ts", cell.alias("cell"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = materialize(first_deliveries(batch).select("event_id", *KEYS, "late"))
-        seen = candidates(self._counted.read_before(batch_id), firsts, "event_id")
-        self._counted.commit(batch_id, firsts.join(seen, "event_id", "left_anti"))
-        new = self._counted.read([batch_id]).selectExpr(*KEYS, "bigint(NOT late) AS n_events", "bigint(late) AS n_late")
-        entries = self._editions.latest(before=batch_id).unionByName(new)
+        firsts = materialize(first_deliveries(batch).select(*batch.columns))
+        counted = candidates(self._counted.read_before(batch_id), firsts, "event_id").select(*batch.columns)
+        rivals = first_deliveries(counted).selectExpr("event_id", "received_ts AS counted_ts", "cell AS replaces")
+        winners = firsts.join(rivals, "event_id", "left").where("counted_ts IS NULL OR received_ts < counted_ts")
+        self._counted.commit(batch_id, winners.drop("counted_ts"))
+
+        moves = self._counted.read([batch_id]).selectExpr("stack(2, cell, 1L, replaces, -1L) AS (cell, cnt)")
+        changes = moves.where("cell IS NOT NULL").selectExpr(
+            *(f"cell.{key}" for key in KEYS), "if(cell.late, 0, cnt) AS n_events", "if(cell.late, cnt, 0) AS n_late"
+        )
+        entries = self._editions.latest(before=batch_id).unionByName(changes)
         sums = (F.sum(name).alias(name) for name in ("n_events", "n_late"))
-        self._editions.commit(batch_id, entries.groupBy(*KEYS).agg(*sums))
+        self._editions.commit(batch_id, entries.groupBy(*KEYS).agg(*sums).where("n_events + n_late > 0"))
 
     def current(self) -> DataFrame:
         return self._editions.latest()

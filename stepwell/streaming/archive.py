@@ -13,6 +13,7 @@ from stepwell.streaming.base import StreamJob, file_stream
 from stepwell.workspace import materialize
 
 SCHEMA = f"{EVENTS}, event_date date"
+REQUIRED = ("event_id", "user_id", "event_name", "event_ts", "received_ts")
 
 
 class EventArchive(StreamJob):
@@ -20,7 +21,7 @@ class EventArchive(StreamJob):
 
     Loads only append, so a late event joins its date without that date being rewritten. If loads come out of
     order and one brings an *earlier* delivery of a stored event, the stored row is recorded as superseded
-    and `read` leaves it out.
+    and `read` leaves it out. Lines that are no complete delivery go to the `quarantine`, and stop nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -28,13 +29,23 @@ class EventArchive(StreamJob):
         self._table = Folder(spark, f"{path}/events")
         self._discards = BatchTable(spark, f"{path}/discards", "event_id bigint, n_discarded bigint")
         self._superseded = BatchTable(spark, f"{path}/superseded", "event_id bigint, received_ts timestamp_ntz")
+        self.quarantine = BatchTable(spark, f"{path}/quarantine", "unreadable string, n_deliveries bigint")
 
     def load(self, inbox: str) -> None:
         """Load the JSON-lines files under `inbox` that have not been loaded yet."""
-        self.drain(file_stream(self.spark, inbox, EVENTS, "json"))
+        keep_broken = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unreadable"}
+        self.drain(file_stream(self.spark, inbox, f"{EVENTS}, unreadable string", "json", **keep_broken))
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """`unreadable` holds the text of a line that is broken or lacks a required field."""
+        incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED))
+        as_text = F.when(incomplete, F.to_json(F.struct(*stream.columns)))
+        broken = F.col("unreadable") if "unreadable" in stream.columns else F.lit(None)
+        return stream.withColumn("unreadable", F.coalesce(broken, as_text))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = materialize(first_deliveries(batch).withColumn("event_date", F.col("event_ts").cast("date")))
+        merged = materialize(first_deliveries(batch, ["event_id", "unreadable"]))
+        firsts = merged.where("unreadable IS NULL")
         stored = candidates(self.read(), firsts, "event_id").selectExpr("event_id", "received_ts AS stored_ts")
         seen = materialize(stored.join(firsts.select("event_id", "received_ts"), "event_id"))
 
@@ -42,10 +53,12 @@ class EventArchive(StreamJob):
         repeats = firsts.where("n_deliveries > 1").selectExpr("event_id", "n_deliveries - 1 AS n_discarded")
         discards = repeats.unionByName(seen.selectExpr("event_id", "1L AS n_discarded"))
         superseded = seen.where("stored_ts > received_ts").selectExpr("event_id", "stored_ts AS received_ts")
-        commit_together(batch_id, {self._discards: discards, self._superseded: superseded})
+        unreadable = merged.select("unreadable", "n_deliveries").dropna()
+        commit_together(batch_id, {self._discards: discards, self._superseded: superseded, self.quarantine: unreadable})
 
-        additions = firsts.join(seen.where("stored_ts <= received_ts"), "event_id", "left_anti").drop("n_deliveries")
-        additions.hint("rebalance", "event_date").write.parquet(self._table.path, "append", "event_date")
+        additions = firsts.join(seen.where("stored_ts <= received_ts"), "event_id", "left_anti")
+        dated = additions.drop("unreadable", "n_deliveries").withColumn("event_date", F.col("event_ts").cast("date"))
+        dated.hint("rebalance", "event_date").write.parquet(self._table.path, "append", "event_date")
 
     def read(self) -> DataFrame:
         """One row per event: its earliest delivery."""

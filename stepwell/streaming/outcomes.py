@@ -18,18 +18,22 @@ OUTCOME_SCHEMA = "request_id bigint, reply_id bigint, latency_seconds double, ou
 
 
 class ExplanationOutcomes(StreamJob):
-    """Writes each request's outcome once. Run it on two streams, requests and replies, each in time order.
+    """Writes each request's outcome once. Run it on two streams, requests and replies.
 
-    A request is decided when both streams have moved more than `timeout` past it. Until then its messages
-    stay in the `open` table. Spark's stream-stream outer join works alike, but it emits every reply in range
-    instead of the first, and holds the last requests back for ever when the streams end. Here `close` decides them.
+    Each stream must be in time order to within `delay`. A request is decided when both have moved more than
+    `timeout` and `delay` past it. Until then its messages stay in the `open` table.
+
+    Spark's stream-stream outer join works alike, but it emits every reply in range instead of the first, and
+    holds the last requests back for ever when the streams end. Here `close` decides them.
     """
 
     needs_order = True
 
-    def __init__(self, spark: SparkSession, path: str, timeout: dt.timedelta = TIMEOUT) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, timeout: dt.timedelta = TIMEOUT, delay: dt.timedelta = dt.timedelta()
+    ) -> None:
         super().__init__(spark, path)
-        self._timeout = timeout
+        self._timeout, self._wait = timeout, timeout + delay
         self._open = BatchTable(spark, f"{path}/open", MESSAGE_SCHEMA)
         self._decided = BatchTable(spark, f"{path}/outcomes", OUTCOME_SCHEMA)
         self._closing = BatchTable(spark, f"{path}/closing_outcomes", OUTCOME_SCHEMA)
@@ -46,7 +50,7 @@ class ExplanationOutcomes(StreamJob):
         firsts = alike.agg(F.min("reply_id").alias("reply_id"), F.min_by("answered", "reply_id").alias("answered"))
         messages = materialize(firsts.select(*batch.columns))
         clocks = [clock for _, clock in messages.groupBy(F.isnull("reply_id")).agg(F.max("ts")).collect()]
-        is_past = F.col("ts") < instant(min(clocks) - self._timeout) if len(clocks) == 2 else F.lit(False)
+        is_past = F.col("ts") < instant(min(clocks) - self._wait) if len(clocks) == 2 else F.lit(False)
         decided = self._match(messages.where(is_past), messages)
         commit_together(batch_id, {self._decided: decided, self._open: messages.where(~is_past)})
 

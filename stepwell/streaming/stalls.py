@@ -18,7 +18,9 @@ ALERT_SCHEMA = "user_id string, dropped_at_step string, stalled_since timestamp_
 
 
 class StallAlerts(StreamJob):
-    """Appends an alert once `patience` passes after a step without a higher one. Batches must follow `received_ts`.
+    """Appends an alert once `patience` passes after a step without a higher one.
+
+    Batches must follow `received_ts` to within `delay`, by which the job's clock then runs behind.
 
     Spark's state holds the first arrival of each merchant's steps. A silent merchant never shows up in a batch
     again, so merchants with a deadline still ahead are carried along in the `waiting` table. A batch thus
@@ -30,9 +32,16 @@ class StallAlerts(StreamJob):
     output_mode = "update"
     needs_order = True
 
-    def __init__(self, spark: SparkSession, path: str, funnel: Funnel, patience: dt.timedelta = PATIENCE) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        funnel: Funnel,
+        patience: dt.timedelta = PATIENCE,
+        delay: dt.timedelta = dt.timedelta(),
+    ) -> None:
         super().__init__(spark, path)
-        self._funnel, self._patience = funnel, patience
+        self._funnel, self._patience, self._delay = funnel, patience, delay
         self._waiting = BatchTable(spark, f"{path}/waiting", WAITING_SCHEMA)
         self._alerts = BatchTable(spark, f"{path}/alerts", ALERT_SCHEMA)
 
@@ -49,7 +58,8 @@ class StallAlerts(StreamJob):
         updates, waiting = materialize(batch), self._waiting.latest(before=batch_id)
         silent = waiting.join(updates, F.equal_null(waiting["user_id"], updates["user_id"]), "left_anti")
         times = waiting.withColumn("earlier", F.col("heard")).unionByName(updates, allowMissingColumns=True)
-        clock = times.agg(F.max("heard").alias("now"), F.max("earlier").alias("last_check"))
+        now, last_check = F.max("heard") - self._delay, F.max("earlier") - self._delay
+        clock = times.agg(now.alias("now"), last_check.alias("last_check"))
         timed = with_totals(silent.unionByName(updates), clock)
         still_waiting = timed.where(F.col("heard") + self._patience >= F.col("now")).select(*updates.columns)
         commit_together(batch_id, {self._alerts: self._newly_stalled(timed), self._waiting: still_waiting})

@@ -145,5 +145,17 @@ def test_the_archive_keeps_first_deliveries_in_any_load_order(spark, tmp_path, o
 def test_the_archive_takes_a_replayed_load_once(spark, out):
     archive = EventArchive(spark, out)
     for batch_id, rows in [(0, FIRST_LOAD), (0, FIRST_LOAD), (1, SECOND_LOAD), (1, SECOND_LOAD)]:
-        archive.apply(table("onboarding_events", rows), batch_id)
+        archive.apply(archive.transform(table("onboarding_events", rows)), batch_id)
     assert_holds_both_loads(archive)
+
+
+def test_the_archive_sets_broken_lines_aside_and_loads_the_rest(spark, tmp_path, out):
+    good = json.dumps(event(1, "a", SIGNUP, 0), default=str)
+    # Deliberately corrupted for the test.
+    broken = [good[:40], good.replace("2026-02-02", "soon", 1), '{"event_id":1}']
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/load.json").write_text("\n".join([*broken, good, broken[0]]))
+    archive = EventArchive(spark, out)
+    archive.load(f"{tmp_path}/inbox")
+    assert dict(archive.quarantine.read().collect()) == dict(zip(broken, [2, 1, 1]))
+    assert archive.quality(ONBOARDING).collect() == [(hour(0).date(), 1, 1, 0, 0, 0)]

@@ -11,7 +11,8 @@ from stepwell.operators.progress import lookback
 from stepwell.operators.uploads import DEFAULT_ALIASES
 from stepwell.plans import batch
 from stepwell.sources import catalogs, events, files
-from stepwell.sources.exports import read_export_csv
+from stepwell.sources.csv_files import read_csv
+from stepwell.sources.tables import EXPORT
 from tests.compare import assert_same_rows
 from tests.tables import SIGNUP, data_folder, event, hour, merchants, table, week
 
@@ -29,7 +30,7 @@ def test_event_files_keep_their_values(spark, out, fmt):
 def test_a_csv_header_that_contradicts_the_schema_is_an_error(spark, tmp_path):
     (tmp_path / "export.csv").write_text("channel,user_id\nA,1\n")
     with pytest.raises(Exception, match="header"):
-        read_export_csv(spark, str(tmp_path)).collect()
+        read_csv(spark, str(tmp_path), EXPORT).collect()
 
 
 @pytest.mark.parametrize(("channel", "split"), [('a,"b"', True), ("two\nlines", False)])
@@ -38,7 +39,7 @@ def test_one_large_export_file_is_split_unless_a_cell_holds_a_line_feed(spark, o
     files.writer(rows.coalesce(1), "csv").save(out)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    found = read_export_csv(session, out)
+    found = read_csv(session, out, EXPORT)
     assert_same_rows(found.collect(), rows.collect())
     assert (found.select(F.spark_partition_id()).distinct().count() > 1) == split
 

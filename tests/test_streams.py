@@ -3,6 +3,7 @@
 Every `send` restarts the job from its checkpoint.
 """
 
+import datetime as dt
 import shutil
 from itertools import count
 
@@ -113,6 +114,29 @@ def test_a_clock_far_ahead_and_a_late_redelivery_do_not_disturb_the_counts(spark
     assert_same_rows(job.current().collect(), [(week(0), SIGNUP, "A", 1, 1), (week(52), SIGNUP, "A", 1, 0)])
 
 
+def test_an_earlier_delivery_that_comes_second_takes_the_place_of_the_first(spark, out, send):
+    job = WeeklyActivity(spark, out)
+    for received, channel in [(90, "second"), (1, None), (50, "between")]:
+        send(job, onboarding_events=[event(1, "a", SIGNUP, 0, received, channel=channel)])
+    assert job.current().collect() == [(week(0), SIGNUP, None, 1, 0)]
+
+
+def test_a_delay_lets_a_straggling_step_prevent_its_alert(spark, out, send):
+    job = StallAlerts(spark, out, ONBOARDING, delay=dt.timedelta(hours=2))
+    send(job, onboarding_events=[event(1, "a", SIGNUP, 0), event(2, "b", SIGNUP, 0), event(3, "x", "Page Viewed", 169)])
+    send(job, onboarding_events=[event(4, "a", VERIFY, 167.5), event(5, "x", "Page Viewed", 171)])
+    assert job.alerts().collect() == [("b", "verify_email", hour(0))]
+
+
+def test_a_delay_lets_a_straggling_reply_reach_its_request(spark, out, send):
+    job = ExplanationOutcomes(spark, out, delay=dt.timedelta(hours=2))
+    requests = [dict(request_id=key, requested_ts=hour(key)) for key in (0, 1, 3)]
+    replies = [dict(reply_id=key, request_id=key, replied_ts=hour(key)) for key in (1, 0, 3)]
+    send(job, explain_requests=requests[:2], model_replies=replies[:1])
+    send(job, explain_requests=requests[2:], model_replies=replies[1:])
+    assert job.outcomes().collect() == [(0, 0, 0.0, "failed")]
+
+
 def test_an_upload_that_is_delivered_again_counts_once(spark, out, send):
     lines = table("upload_lines", upload(1, "channel,launched", "A,yes", ",no") + upload(2, "no header to speak of"))
     job = UploadIntake(spark, out, UploadRules(), lambda: lines)
