@@ -9,10 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepwell.functions.columns import computed_once
+from stepwell.functions.columns import computed_once, constant_rows
 from stepwell.functions.dates import parse_date, week_key
 from stepwell.functions.records import csv_cells, unescape_cell
-from stepwell.functions.text import empty_to_null, strip, to_flag, to_key, to_number
+from stepwell.functions.text import strip, to_flag, to_key, to_number
 from stepwell.funnel import Funnel
 from stepwell.operators.population import weighted
 from stepwell.settings import ATTRIBUTES
@@ -91,38 +91,48 @@ def read_fields(lines: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFra
 
     Per line, a field takes the first non-empty cell under its aliases. Of equally named columns the last counts.
     """
-
-    def present(field: str) -> Column:
-        return F.array_intersect(F.lit(list(aliases.get(field, ()))).cast("array<string>"), "names")
-
-    def last_columns_named(names: Column) -> Column:
-        return F.transform(names, lambda name: F.size("names") - F.array_position(F.reverse("names"), name).cast("int"))
-
-    def first_filled(positions: Column) -> Column:
-        # Array lambdas are interpreted, so they are kept for the rare field that has several columns.
-        filled = F.filter(F.transform(positions, lambda position: F.get("cells", position)), lambda cell: cell != "")
-        return F.when(F.size(positions) > 1, F.get(filled, 0)).otherwise(F.get("cells", F.get(positions, 0)))
-
-    layouts = headers(lines).select(
-        "upload_id",
-        "header_no",
-        "blocks",
-        F.transform(F.array(*map(present, FIELDS)), last_columns_named).alias("positions"),
-        present("week_text").alias("week_columns"),
-    )
-    copies = layouts.withColumn("block", F.explode("blocks")).drop("blocks")
-    picked = {field: unescape_cell(first_filled(F.get("positions", index))) for index, field in enumerate(FIELDS)}
+    picked = {field: unescape_cell(_first_filled(f"positions[{index}]")) for index, field in enumerate(FIELDS)}
     return (
         _filled_blocks(lines)
-        .join(copies.hint("shuffle_hash"), ["upload_id", "block"])
+        .join(_layouts(lines, aliases).hint("shuffle_hash"), ["upload_id", "block"])
         .withColumn("cells", csv_cells("line_text"))
         .withColumns(picked)
         .withColumn("values", computed_once(F.struct(*(strip(field).alias(field) for field in FIELDS))))
-        .withColumns({field: empty_to_null(f"values.{field}") for field in FIELDS})
-        .selectExpr("upload_id", "line_no", *FIELDS, "line_text", "line_no = header_no AS is_header", "week_columns")
+        .selectExpr(
+            "upload_id",
+            "line_no",
+            *(f"nullif(values.{field}, '') AS {field}" for field in FIELDS),
+            "line_text",
+            "line_no = header_no AS is_header",
+            "week_columns",
+        )
     )
 
 
+def _layouts(lines: DataFrame, aliases: Aliases) -> DataFrame:
+    """For every block of every file: per field, the `positions` of the columns that can fill it, preferred first."""
+    wanted = constant_rows(({"names": list(aliases.get(field, ()))} for field in FIELDS), "names array<string>")
+    last_column_named = "name -> size(names) - int(array_position(reverse(names), name))"
+    return (
+        headers(lines)
+        .withColumn("present", F.transform(wanted, lambda field: F.array_intersect(field["names"], "names")))
+        .withColumn("positions", F.expr(f"transform(present, field -> transform(field, {last_column_named}))"))
+        .selectExpr(
+            "upload_id",
+            "header_no",
+            "positions",
+            f"present[{FIELDS.index('week_text')}] AS week_columns",
+            "explode(blocks) AS block",
+        )
+    )
+
+
+def _first_filled(positions: str) -> Column:
+    """Array lambdas are interpreted, so they are kept for the rare field that has several columns."""
+    of_several = f"get(filter(transform({positions}, index -> get(cells, index)), cell -> cell != ''), 0)"
+    return F.expr(f"if(size({positions}) > 1, {of_several}, get(cells, get({positions}, 0)))")
+
+
 def data_lines(fields: DataFrame) -> DataFrame:
     return fields.where("NOT is_header")
 

@@ -1,7 +1,8 @@
 """File formats that keep values intact, and folders on any file system that Spark can reach."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 # Spark's defaults would trim CSV values, escape quotes with a backslash and cut JSON times to milliseconds.
 _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -24,7 +25,7 @@ def read_files(
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS blank) LIMIT 0")
 
 
 def writer(rows: DataFrame, fmt: str = "parquet") -> DataFrameWriter:
@@ -35,8 +36,8 @@ class Folder:
     """A folder, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path, self._jvm = path, spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self.path, self._jvm_class = path, partial(getattr, spark._jvm)
+        self._hadoop_path = self._jvm_class("org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -45,8 +46,8 @@ class Folder:
         if not self._system.exists(self._path):
             return []
         # The paths cross from the JVM as one text, since a call per entry would slow a long-running stream down.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
-        listing = self._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\n")
+        paths = self._jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = self._jvm_class("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith("."))
 

@@ -10,11 +10,10 @@ from stepwell.funnel import Funnel
 from stepwell.jobs.progress_table import ProgressTable
 from stepwell.operators.funnels import funnel_table
 from stepwell.operators.population import counts, tally
-from stepwell.operators.progress import event_measures, merge_measures
+from stepwell.operators.progress import event_measures
 from stepwell.operators.spikes import batch_spikes
 from stepwell.sources.batches import BatchTable
 from stepwell.streaming.base import StreamJob
-from stepwell.workspace import materialize
 
 COUNT_KEYS = ("channel", "week", "steps_completed", "activated")
 COUNT_SCHEMA = "channel string, week date, steps_completed int, activated int, cnt bigint"
@@ -34,7 +33,7 @@ class ProgressStream(StreamJob):
         return event_measures(stream, self.funnel)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.progress.merge(batch_id, materialize(merge_measures(batch)))
+        self.progress.merge(batch_id, batch)
 
 
 class CohortStream(ProgressStream):
