@@ -55,7 +55,7 @@ def cut_documents(
     return texts.mapInArrow(cut, StructType([texts.schema[0], *StructType.fromDDL(_PIECES)]))
 
 
-def place_pieces(pieces: DataFrame, *, capacity: int = 2048, step: int = 4, id_col: str = "doc_id") -> DataFrame:
+def place_pieces(pieces: DataFrame, *, capacity: int = 2048, step: int = 8, id_col: str = "doc_id") -> DataFrame:
     """Add each piece's `sequence_id`, from 0 without gaps, and its `offset` there, from 0 without gaps.
 
     Lengths are planned in multiples of `step`, so the linear program has at most `capacity / step` rows. The pieces
