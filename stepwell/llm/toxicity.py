@@ -2,8 +2,8 @@
 
 The machine learns from labelled sentences, each of which is as toxic as its worst word (Andrews et al., 2002). Where
 a label is for a longer text, all sentences of a clean text are clean, and the toxic sentences of a toxic one are
-found by the words that set toxic texts apart. The margins of a text's words combine into the chance that at least
-one of them is an insult.
+found by the words that set toxic texts apart. The margins of a text's words add up to a count of insults, which a
+logistic curve weighs against the length of the text.
 
 Disguises are met in three ways: marks and digits inside words are dropped, letters spelled out one by one are
 joined, and the kernel skips over inserted letters, on which the machine is also trained.
@@ -30,7 +30,8 @@ LONGEST_WORD = 32
 _SENTENCE_END = re.compile(r"(?<=[^\s.]{2}[.!?])\s+|\n")
 _STEM_LENGTHS = range(4, 10)
 _ROUNDS = 3
-_HARD_WORDS = 3000
+_HARD_WORDS = 2000
+_RIDGE = np.array([0.02, 0.05, 5.0])
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,40 +48,35 @@ class Machine:
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """A word is an insult with the log odds `slope * (margin - midpoint)`. `base_rate` of texts are toxic anyway."""
+    """A word counts as half an insult at the margin `midpoint`. `coefficients` turn a text's counts into log odds."""
 
-    base_rate: float
+    coefficients: np.ndarray
     machine: Machine | None = None
-    slope: float = 0.0
     midpoint: float = 0.0
 
     def score(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """Add `score`, the chance from 0 to 1 that each whole text is toxic, and `worst_word`, its highest-rated word.
 
         A word counts once per text, and of equally bad words the one that sorts first is named. A text that is null,
-        empty or without letters scores the base rate and has no worst word.
+        empty or without letters scores 0 and has no worst word.
         """
         scorer = text_function("score double, worst_word string", lambda: self._score)
         return with_fields(docs, scorer(text_of(text_col)))
 
     def _score(self, texts: pa.Array) -> Iterator[list]:
-        if not self.machine:
-            yield [[self.base_rate] * len(texts), [None] * len(texts)]
-            return
         words = plain_words(texts)
-        margins = np.concatenate([self.machine.margins(part) for part in words.in_lists()])
-        hazards = np.logaddexp(0, self.slope * (margins - self.midpoint))
-        ranking = pc.sort_indices(pa.table({"margin": -margins, "word": words.distinct}), _BY_MARGIN).to_numpy()
-        ranks = np.argsort(ranking)
+        margins = np.full(len(words.distinct), -1.0)
+        if self.machine:
+            margins = np.concatenate([self.machine.margins(part) for part in words.in_lists()])
+        by_margin = pa.table({"margin": margins, "word": words.distinct})
+        ranking = pc.sort_indices(by_margin, [("margin", "descending"), ("word", "ascending")]).to_numpy()
+        ranks, insults = np.argsort(ranking), _insults(margins[ranking], self.midpoint)
         for numbers, bounds in words.parts():
             owners, places = _distinct_pairs(_owners(bounds), ranks[numbers])
-            hazard = np.bincount(owners, hazards[ranking[places]], len(bounds) - 1)
-            firsts = np.searchsorted(owners, np.arange(len(bounds) - 1))
-            worst = pa.array(ranking[places]).take(pa.array(firsts, mask=np.diff(bounds) == 0))
-            yield [1 - (1 - self.base_rate) * np.exp(-hazard), words.distinct.take(worst)]
-
-
-_BY_MARGIN = [("margin", "ascending"), ("word", "ascending")]
+            counts, wordless = _text_counts(owners, insults[places], len(bounds) - 1), np.diff(bounds) == 0
+            firsts = pa.array(np.searchsorted(owners, np.arange(len(bounds) - 1)), mask=wordless)
+            worst = words.distinct.take(pa.array(ranking[places]).take(firsts))
+            yield [np.where(wordless, 0, _sigmoid(counts @ self.coefficients)), worst]
 
 
 def fit_toxicity(
@@ -95,14 +91,19 @@ def fit_toxicity(
 
     The fit collects a sample of whole texts, bounded at `sample_chars` characters per label. Rows without a label
     or a text teach nothing, and copies count once. Without words of both labels there is nothing to tell apart,
-    and every text scores the share of toxic rows, or 0 if there are no rows.
+    and every text with a word scores the share of toxic rows, or next to 0 if there are no rows.
     """
     examples = labelled.select((F.col(label_col).cast("int") != 0).alias("label"), text_of(text_col).alias("text"))
     counts = dict(examples.where("label IS NOT NULL").groupBy("label").count().collect())
     prevalence = counts.get(True, 0) / max(sum(counts.values()), 1)
-    sample = _Sample(sorted(sample_per_label(examples, sample_chars, max_labels=2).collect()))
+    return _fit(sorted(sample_per_label(examples, sample_chars, max_labels=2).collect()), prevalence, landmarks)
+
+
+def _fit(examples: Sequence[tuple[bool, str]], prevalence: float, landmarks: int) -> ToxicityModel:
+    """Alternate between finding the worst word of each sentence and training the machine on those words."""
+    sample = _Sample(examples, prevalence)
     if len(np.unique(sample.toxic[sample.text_of_use])) < 2:
-        return ToxicityModel(prevalence)
+        return ToxicityModel(np.array([np.log((prevalence + 1e-9) / (1 - prevalence + 1e-9)), 0, 0]))
 
     random = np.random.default_rng(0)
     margins, hard = sample.suspicion(), np.zeros(0, np.int64)
@@ -111,7 +112,7 @@ def fit_toxicity(
         hard = np.union1d(hard, _largest(np.where(sample.clean_uses > 0, margins, -np.inf), _HARD_WORDS))
         machine = _train(sample, toxic_uses, hard[np.argsort(-margins[hard], kind="stable")], landmarks, random)
         margins = machine.margins(sample.words)
-    return _calibrated(machine, margins, sample, prevalence)
+    return _calibrated(machine, margins, sample)
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -149,7 +150,8 @@ def _in_windows(words: Words) -> Words:
     firsts[long] = np.count_nonzero(plain) + bounds_of(sizes[long])[:-1]
     uses = np.flatnonzero((sizes > 1)[words.numbers])
     extra = sizes[words.numbers[uses]] - 1
-    numbers = np.insert(firsts[words.numbers], np.repeat(uses + 1, extra), spread(firsts[words.numbers[uses]] + 1, extra))
+    numbers = firsts[words.numbers]
+    numbers = np.insert(numbers, np.repeat(uses + 1, extra), spread(numbers[uses] + 1, extra))
     distinct = [words.distinct.filter(plain), pa.array([part for parts in windows for part in parts], pa.string())]
     bounds = words.bounds + bounds_of(extra)[np.searchsorted(uses, words.bounds)]
     encoded = pa.concat_arrays(distinct).dictionary_encode()
@@ -159,8 +161,10 @@ def _in_windows(words: Words) -> Words:
 class _Sample:
     """Labelled texts as uses: the distinct pairs of a sentence and a word in it."""
 
-    def __init__(self, examples: Sequence[tuple[bool, str]]) -> None:
+    def __init__(self, examples: Sequence[tuple[bool, str]], prevalence: float) -> None:
         self.toxic = np.array([label for label, _ in examples], bool)
+        # The labels are sampled at different rates. This weight restores their true shares.
+        self.clean_weight = (1 - prevalence) * self.toxic.sum() / max(prevalence * (~self.toxic).sum(), 1e-9)
         sentences = [_SENTENCE_END.split(text) for _, text in examples]
         words = plain_words(pa.array([sentence for text in sentences for sentence in text] or [""]))
         self.words = words.distinct.to_pylist()
@@ -176,14 +180,14 @@ class _Sample:
         """A first margin for each word: positive if it starts in a way that is clearly commoner in toxic texts."""
         ended = pa.array([f"{word} " for word in self.words])
         odds = 2 * self.toxic_uses.sum() / self.clean_uses.sum()
-        evidence, expected = np.zeros(len(self.words)), odds / (1 + odds)
+        ordinary, telling = odds / (1 + odds), 10 * odds / (1 + 10 * odds)
+        evidence = np.full(len(self.words), -np.inf)
         for length in _STEM_LENGTHS:
             stems = pc.utf8_slice_codeunits(ended, 0, length).dictionary_encode().indices.to_numpy()
             toxic, clean = (np.bincount(stems, uses)[stems] for uses in (self.toxic_uses, self.clean_uses))
-            # The log likelihood of an insult, twenty times as telling, against a word with twice the usual odds.
-            telling = 10 * odds / (1 + 10 * odds)
-            ratio = toxic * np.log(telling / expected) + clean * np.log((1 - telling) / (1 - expected))
-            evidence = ratio if length == _STEM_LENGTHS[0] else np.maximum(evidence, ratio)
+            # The log likelihood that the stem has twenty times the usual odds of a toxic text, rather than twice.
+            ratio = toxic * np.log(telling / ordinary) + clean * np.log((1 - telling) / (1 - ordinary))
+            evidence = np.maximum(evidence, ratio)
         return evidence - np.log(len(self.words)) / 2
 
     def witnesses(self, margins: np.ndarray) -> np.ndarray:
@@ -213,12 +217,12 @@ def _train(
 
     examples: Counter[tuple[str, int]] = Counter()
     for number in np.union1d(hard, ordinary).tolist():
-        examples[sample.words[number], -1] += sample.clean_uses[number]
+        examples[sample.words[number], -1] += sample.clean_uses[number] * sample.clean_weight
     for number in insults.tolist():
         word, weight = sample.words[number], toxic_uses[number]
         examples[word, 1] += weight
         for place in range(1, len(word)):
-            examples[word[:place] + chr(ord("a") + random.integers(26)) + word[place:], 1] += 0.2 * weight / len(word)
+            examples[word[:place] + chr(ord("a") + random.integers(26)) + word[place:], 1] += 0.5 * weight / len(word)
     words, signs = zip(*examples)
     *weights, bias = _solve(landmarks.features(words), np.array(signs), 2 * np.array(list(examples.values())))
     return Machine(landmarks, landmarks.whitening @ weights, bias)
@@ -242,19 +246,37 @@ def _solve(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.nda
         weights = best
 
 
-def _calibrated(machine: Machine, margins: np.ndarray, sample: _Sample, prevalence: float) -> ToxicityModel:
-    """The likeliest map from margins to chances, with the sample weighted back to the true share of toxic rows."""
-    shares = np.where(sample.toxic, prevalence / sample.toxic.mean(), (1 - prevalence) / (1 - sample.toxic.mean()))
-    base_rate = min(prevalence, 1 / (len(sample.toxic) + 10))
+def _calibrated(machine: Machine, margins: np.ndarray, sample: _Sample) -> ToxicityModel:
+    """Ridge logistic regression of the labels on the texts' counts, at the midpoint where it fits best."""
+
+    def fit(midpoint: float) -> tuple[float, float, np.ndarray]:
+        counts = _text_counts(sample.texts, _insults(margins, midpoint)[sample.text_words], len(sample.toxic))
+        weights, coefficients = np.where(sample.toxic, 1, sample.clean_weight), np.zeros(len(_RIDGE))
+        for _ in range(30):
+            chances = _sigmoid(counts @ coefficients)
+            gradient = counts.T @ (weights * (chances - sample.toxic)) + _RIDGE * coefficients
+            curvature = (counts.T * weights * chances * (1 - chances)) @ counts + np.diag(_RIDGE)
+            step = np.linalg.solve(curvature, gradient)
+            coefficients -= step / max(1, np.abs(step).max() / 2)
+        losses = np.logaddexp(0, np.where(sample.toxic, -1, 1) * (counts @ coefficients))
+        return weights @ losses + _RIDGE @ coefficients**2 / 2, midpoint, coefficients
+
+    _, midpoint, coefficients = min(map(fit, (-0.2, -0.1, 0.0, 0.1)))
+    return ToxicityModel(coefficients, machine, midpoint)
+
+
+def _insults(margins: np.ndarray, midpoint: float) -> np.ndarray:
+    return np.clip(0.5 + 1.5 * (margins - midpoint), 0, 1)
+
+
+def _text_counts(owners: np.ndarray, insults: np.ndarray, count: int) -> np.ndarray:
+    """For each text a constant, and the logarithms of its insults and of its distinct words."""
+    totals = [np.log1p(np.bincount(owners, weights, count)) for weights in (insults, None)]
+    return np.column_stack([np.ones(count), *totals])
 
-    def loss(parameters: tuple[float, float]) -> float:
-        slope, midpoint = parameters
-        hazards = np.logaddexp(0, slope * (margins - midpoint))
-        hazard = np.bincount(sample.texts, hazards[sample.text_words], len(shares)) - np.log1p(-base_rate)
-        return shares @ np.where(sample.toxic, -np.log(-np.expm1(-hazard)), hazard) + 10 * midpoint**2
 
-    grid = [(slope, midpoint / 10) for slope in (6.0, 8.0, 11.0, 15.0) for midpoint in range(-4, 5)]
-    return ToxicityModel(base_rate, machine, *min(grid, key=loss))
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def _owners(bounds: np.ndarray) -> np.ndarray:
