@@ -36,13 +36,13 @@ def remove_boilerplate(
     split the partitions of a hot host or line.
     """
     identity = (id_col, host_col, text_col)
-    hashes = F.transform(F.split(text_col, "\n"), _line_hash)
+    hashes = F.transform(F.split(F.coalesce(text_col, F.lit("")), "\n"), _line_hash)
     hosted = docs.where(F.isnotnull(host_col))
     pages = stored(hosted.select(*row_key(*identity), F.col(host_col).alias("host"), hashes.alias("lines")))
 
     lines = pages.select(*KEY, "host", F.posexplode("lines").alias("position", "line"))
     hits = lines.join(_boilerplate(pages, max_share, min_pages), ["host", "line"], "left_semi")
-    dropped = hits.groupBy(*KEY).agg(F.sort_array(F.collect_list("position")).alias("dropped_lines"))
+    dropped = hits.groupBy(*KEY).agg(F.sort_array(F.collect_set("position")).alias("dropped_lines"))
 
     marked = with_findings(docs, stored(dropped), *identity)
     positions = F.col("dropped_lines")
