@@ -1,4 +1,4 @@
-"""A stored progress table that takes new events batch by batch instead of being recomputed."""
+"""A stored progress table that takes new events week by week instead of being recomputed."""
 
 import datetime as dt
 
@@ -9,11 +9,18 @@ from stepwell.functions.dates import EPOCH, monday
 from stepwell.funnel import Funnel
 from stepwell.operators.lookups import candidates
 from stepwell.operators.ordering import running_totals
-from stepwell.operators.progress import MEASURE_FIELDS, MEASURES, event_measures, merge_measures, progress_columns
+from stepwell.operators.progress import (
+    MEASURE_FIELDS,
+    MEASURES,
+    MERCHANT_SCHEMA,
+    event_measures,
+    merge_measures,
+    progress_columns,
+    step_events,
+)
 from stepwell.sources.batches import BatchTable
 from stepwell.workspace import materialize
 
-MERCHANT_SCHEMA = f"user_id string, {MEASURE_FIELDS}"
 CHANGE_SCHEMA = f"{MERCHANT_SCHEMA}, previous struct<{MEASURE_FIELDS}>, change string, batch_id bigint"
 CHANGES = ("inserted", "updated", "unchanged")
 
@@ -24,62 +31,55 @@ WEEKS_PER_WRITE = 8
 
 
 class ProgressTable:
-    """Merchants' measures, kept as the changes of each batch and a snapshot every `snapshot_every` batches.
+    """Merchants' measures, kept as the changes of each week and a snapshot every `snapshot_every` weeks.
 
-    A batch stores only the merchants that it touches, each with its `previous` and its new measures. One write
-    thus updates the table and its change log together, and its size is that of the batch, not of the table.
+    A week's batch stores only the merchants that it touches, each with its `previous` and its new measures. One write
+    thus updates the table and its change log together, and its size is that of the batch, not of the table. A batch's
+    id is the day number of its Monday.
     """
 
     def __init__(self, spark: SparkSession, path: str, funnel: Funnel, snapshot_every: int = SNAPSHOT_EVERY) -> None:
         self._funnel, self._snapshot_every = funnel, snapshot_every
         self._changes = BatchTable(spark, f"{path}/changes", CHANGE_SCHEMA)
         self._snapshots = BatchTable(spark, f"{path}/snapshots", MERCHANT_SCHEMA)
+        self._finished = BatchTable(spark, f"{path}/finished_weeks", "batch_id bigint, count bigint")
         self._new_row, self._old_row = (F.struct(*progress_columns(funnel, prefix)) for prefix in ("", "previous."))
 
-    def merge(self, batch_id: int, measures: DataFrame) -> None:
-        """Merge one batch of `progress.event_measures` into the table by user_id. A replayed batch is ignored."""
-        applied = self._changes.batch_ids()
-        if batch_id in applied:
-            return
-        if applied and batch_id < applied[-1]:
-            raise ValueError(f"Batch {batch_id} comes after batch {applied[-1]} was merged; ids must ascend")
-        batch = materialize(merge_measures(measures)).withColumn("batch_id", F.expr(f"{batch_id}L"))
-        self._changes.commit(batch_id, self._merged_with_stored(batch))
-        self._snapshot_if_due()
-
     def merge_weeks(
         self, events: DataFrame, received_before: dt.date | None = None, weeks_per_write: int = WEEKS_PER_WRITE
     ) -> None:
-        """Merge each week of arrivals that follows the last merged one as a batch of its own, oldest first.
+        """Merge each week of arrivals in the event log as a batch of its own, oldest first.
 
-        A week's batch id is its Monday's day number. A week is merged once, so on a log that is still growing
-        pass `received_before`: only weeks that ended by then are taken.
+        The log may have grown since the last call. The newest stored week counts as open and is merged again, against
+        the state before it. So is every week from the first one on that has more step events than it had. Weeks that
+        have expired from the log stay as they are. With `received_before`, only weeks that ended by then are taken.
         """
-        arrivals = events.withColumn("batch_id", F.unix_date(monday("received_ts")).cast("bigint"))
-        if applied := self._changes.batch_ids():
-            arrivals = arrivals.where(F.col("batch_id") > applied[-1])
+        week = F.unix_date(monday("received_ts")).cast("bigint")
+        arrivals = step_events(events, self._funnel).withColumn("batch_id", week)
         if received_before:
             arrivals = arrivals.where(F.col("batch_id") + 7 <= (received_before - EPOCH).days)
+        sizes = materialize(arrivals.groupBy("batch_id").count())
+        weeks = self._due_weeks(dict(sizes.collect()))
+        if not weeks:
+            return
+
         keys = ("user_id", "batch_id")
-        backlog = materialize(merge_measures(event_measures(arrivals, self._funnel, keys), keys))
-        weeks = sorted(row.batch_id for row in backlog.select("batch_id").distinct().collect())
+        measures = event_measures(arrivals.where(F.col("batch_id") >= weeks[0]), self._funnel, keys)
+        redone = self._changes.read(weeks).select(*measures.columns)
+        backlog = materialize(merge_measures(measures.union(redone), keys))
+        sizes = self._finished.latest().union(sizes).groupBy("batch_id").agg(F.max("count").alias("count"))
         for start in range(0, len(weeks), weeks_per_write):
             due = weeks[start : start + weeks_per_write]
-            self._changes.put(due, self._merged_with_stored(backlog.where(F.col("batch_id").isin(due))))
-            self._snapshot_if_due()
+            self._changes.put(due, self._merged_with_stored(backlog.where(F.col("batch_id").isin(due)), due[0]))
+            self._take_snapshots(due)
+            self._finished.replace(sizes.where(F.col("batch_id") <= due[-1]))
 
     def read(self) -> DataFrame:
-        """The progress of every merchant as of the last merged batch."""
-        return merge_measures(self._stored()).select("user_id", *progress_columns(self._funnel))
-
-    def movements(self, batch_id: int) -> DataFrame:
-        """What a batch changed, as progress rows: the new ones with `cnt` 1 and those they replace with `cnt` -1."""
-        weights = F.expr("explode(CASE change WHEN 'inserted' THEN array(1) WHEN 'updated' THEN array(1, -1) END)")
-        row = F.when(F.col("cnt") > 0, self._new_row).otherwise(self._old_row)
-        return self._changes.read([batch_id]).withColumn("cnt", weights).withColumn("row", row).select("row.*", "cnt")
+        """The progress of every merchant as of the last merged week."""
+        return merge_measures(self._stored(self._changes.next_id())).select("user_id", *progress_columns(self._funnel))
 
     def weekly_log(self) -> DataFrame:
-        """Per week of `merge_weeks`: merchants inserted, updated and unchanged, and the table's totals after it."""
+        """Per week: merchants inserted, updated and unchanged, and the table's totals after it."""
         last = self._funnel.last
         changes = self._changes.read().withColumn("batch_week", F.date_from_unix_date("batch_id"))
         weeks = changes.groupBy("batch_week").agg(
@@ -87,11 +87,19 @@ class ProgressTable:
             F.expr(f"count_if(steps_completed = {last}) - count_if(previous.steps_completed = {last}) AS launches"),
         )
         totals = {"n_stored": "n_inserted", "n_activated": "launches"}
-        return running_totals(weeks, "batch_week", totals).drop("launches")
+        return running_totals(materialize(weeks), "batch_week", totals).drop("launches")
+
+    def _due_weeks(self, sizes: dict[int, int]) -> list[int]:
+        stored, finished = self._changes.batch_ids(), dict(self._finished.latest().collect())
+        weeks = sorted({*stored, *sizes})
+        for index, week in enumerate(weeks):
+            if sizes.get(week, 0) > finished.get(week, -1) or week in stored[-1:]:
+                return weeks[index:]
+        return []
 
-    def _merged_with_stored(self, batches: DataFrame) -> DataFrame:
+    def _merged_with_stored(self, batches: DataFrame, first_week: int) -> DataFrame:
         """The change rows for one row per merchant and batch: each merged with what the table held before it."""
-        known = candidates(self._stored(), batches, "user_id")
+        known = candidates(self._stored(first_week), batches, "user_id")
         history = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("batch_id"))
 
         def merged_up_to(row: int) -> list[Column]:
@@ -106,16 +114,22 @@ class ProgressTable:
             .withColumn("change", change.otherwise("updated"))
         )
 
-    def _snapshot_if_due(self) -> None:
-        batch_ids = self._since_snapshot()
-        if len(batch_ids) >= self._snapshot_every:
-            self._snapshots.commit(batch_ids[-1], merge_measures(self._stored()))
-
-    def _since_snapshot(self) -> list[int]:
-        snapshots = self._snapshots.batch_ids()
-        return [batch_id for batch_id in self._changes.batch_ids() if not snapshots or batch_id > snapshots[-1]]
-
-    def _stored(self) -> DataFrame:
-        """Every stored version of every merchant since the last snapshot. Merging them gives the newest."""
-        changes = self._changes.read(self._since_snapshot()).select("user_id", *MEASURES)
-        return self._snapshots.latest().unionByName(changes)
+    def _take_snapshots(self, merged_weeks: list[int]) -> None:
+        """Renew the snapshots of weeks that were merged again, and take a new one if it is due."""
+        for week in self._snapshots.folders(merged_weeks):
+            self._snapshot(week)
+        if len(self._since_snapshot(merged_weeks[-1] + 1)) >= self._snapshot_every:
+            self._snapshot(merged_weeks[-1])
+
+    def _snapshot(self, week: int) -> None:
+        before = self._stored(week)
+        self._snapshots.rewrite(week, merge_measures(before.union(self._changes.read([week]).select(*before.columns))))
+
+    def _since_snapshot(self, before: int) -> list[int]:
+        snapshot = self._snapshots.last_id(before)
+        return [week for week in self._changes.batch_ids() if week < before and (snapshot is None or week > snapshot)]
+
+    def _stored(self, before: int) -> DataFrame:
+        """Every version of every merchant from the last snapshot up to a week. Merging them gives the newest."""
+        changes = self._changes.read(self._since_snapshot(before)).select("user_id", *MEASURES)
+        return self._snapshots.latest(before).unionByName(changes)

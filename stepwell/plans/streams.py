@@ -1,12 +1,13 @@
 """Run a stream job over a data folder, and return where it ends up.
 
-By default this is a backfill, which replays the stored history as `waves` batches. With `live`, the tables are
-folders that files keep arriving in: each call with the same `out` takes in what came since the last one.
+The tables may gain files. Each call with the same `out` takes in those that came since the last one, as `waves`
+batches in order of arrival, and ends up where a first call on all files would. A job that cannot raises instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.plans.inputs import output_folder, upload_rules
+from stepwell.settings import ATTRIBUTES
 from stepwell.sources.catalogs import read_funnel
 from stepwell.sources.tables import read_table
 from stepwell.streaming.activity import ClosedWeeks, WeeklyActivity
@@ -22,68 +23,63 @@ UPLOADS = Feed("uploads", clock="uploaded_ts")
 REQUESTS = Feed("explain_requests", clock="requested_ts")
 REPLIES = Feed("model_replies", clock="replied_ts")
 
+JOURNEY = ("user_id", "event_name", "event_ts", "channel")
 
-def stream_progress(
-    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
-) -> DataFrame:
+
+def stream_progress(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
     """Keep the per-merchant progress table current from the event stream."""
     job = ProgressStream(spark, output_folder(spark, out, "progress-stream"), read_funnel(spark, data_dir))
-    run_feeds(job, data_dir, [EVENTS], live, waves)
-    return job.progress.read()
+    run_feeds(job, data_dir, [EVENTS.only(*JOURNEY, *ATTRIBUTES)], waves)
+    return job.current()
 
 
-def stream_live_funnel(
-    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
-) -> DataFrame:
+def stream_live_funnel(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
     """Keep each channel's funnel current as events move merchants between steps and channels."""
     job = LiveFunnel(spark, output_folder(spark, out, "live-funnel"), read_funnel(spark, data_dir))
-    run_feeds(job, data_dir, [EVENTS], live, waves)
+    run_feeds(job, data_dir, [EVENTS.only(*JOURNEY)], waves)
     return job.current()
 
 
-def stream_spike_alerts(
-    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
-) -> DataFrame:
+def stream_spike_alerts(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
     """Raise spike alerts as events arrive, and withdraw those that later events undo."""
     job = SpikeAlerts(spark, output_folder(spark, out, "spike-alerts"), read_funnel(spark, data_dir))
-    run_feeds(job, data_dir, [EVENTS], live, waves)
+    run_feeds(job, data_dir, [EVENTS.only(*JOURNEY)], waves)
     return job.standing()
 
 
-def stream_stall_alerts(
-    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
-) -> DataFrame:
+def stream_stall_alerts(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
     """Flag a merchant as dropped once seven days pass without a further step."""
     job = StallAlerts(spark, output_folder(spark, out, "stall-alerts"), read_funnel(spark, data_dir))
-    run_feeds(job, data_dir, [EVENTS.only("user_id", "event_name")], live, waves)
+    run_feeds(job, data_dir, [EVENTS.only("user_id", "event_name")], waves)
     return job.alerts()
 
 
 def stream_weekly_activity(
-    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
+    spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None
 ) -> DataFrame:
     """Count events per week, name and channel, each event once and late ones apart."""
     job = WeeklyActivity(spark, output_folder(spark, out, "weekly-activity"))
-    run_feeds(job, data_dir, [EVENTS.only("event_id", "event_name", "event_ts", "channel")], live, waves)
+    run_feeds(job, data_dir, [EVENTS.only("event_id", "event_name", "event_ts", "channel")], waves)
     return job.current()
 
 
-def stream_closed_weeks(
-    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
-) -> DataFrame:
-    """Publish the tracker's delivery volume for each arrival week once, a day after the week has ended."""
+def stream_closed_weeks(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
+    """Publish the tracker's delivery volume for each arrival week once, a day after the week has ended.
+
+    Deliveries that turn up after their week was published are stored apart, and the returned counts include them.
+    """
     job = ClosedWeeks(spark, output_folder(spark, out, "closed-weeks"))
-    run_feeds(job, data_dir, [EVENTS.only("event_name", "event_ts", "channel")], live, waves)
-    return job.closed()
+    run_feeds(job, data_dir, [EVENTS.only("event_name", "event_ts", "channel")], waves)
+    return job.corrected()
 
 
 def stream_upload_intake(
-    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
+    spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None
 ) -> DataFrame:
     """Take each upload in exactly once as it arrives, and total the intake per workspace."""
     folder, rules = output_folder(spark, out, "intake"), upload_rules(spark, data_dir)
     job = UploadIntake(spark, folder, rules, lambda: read_table(spark, data_dir, "upload_lines"))
-    run_feeds(job, data_dir, [UPLOADS], live, waves)
+    run_feeds(job, data_dir, [UPLOADS], waves)
     return job.totals()
 
 
@@ -92,10 +88,10 @@ def stream_explanation_outcomes(
 ) -> DataFrame:
     """Match explanation requests with model replies, and report answers, failures and timeouts.
 
-    A backfill also decides the last requests. A `live` run leaves them open, as their replies may still come.
+    The last requests are decided as things stand. A `live` run leaves them out, as their replies may still come.
     """
     job = ExplanationOutcomes(spark, output_folder(spark, out, "outcomes"))
-    run_feeds(job, data_dir, [REQUESTS.only("request_id"), REPLIES], live, waves)
+    run_feeds(job, data_dir, [REQUESTS.only("request_id"), REPLIES], waves)
     if not live:
         job.close()
     return job.outcomes()

@@ -1,10 +1,10 @@
-"""Stored tables. A write never removes or changes a file, and takes effect at once or not at all."""
+"""Stored tables. A write never removes or changes a data file, and takes effect at once or not at all."""
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from stepwell.sources.files import Folder, no_rows, read_files, writer
 from stepwell.workspace import together
 
+# Markers are shelved by batch id, so that finding one batch never lists those of all others.
+BATCHES_PER_SHELF = 1000
+
+# The text file that names the folder of a published table's current edition, relative to the table.
+POINTER = "CURRENT"
+
 log = logging.getLogger(__name__)
 
 
@@ -20,7 +26,7 @@ class BatchTable:
     """A table of numbered batches, used as a log (`read` them all) or as successive editions (`latest`).
 
     Each write goes to a new folder, `<path>/<write>/batch=<id>`, and counts once the empty marker file
-    `<path>/_done/<write>.<id>` exists. A write that was cut short is therefore never read. One job writes
+    `<path>/_done/<shelf>/<write>.<id>` exists. A write that was cut short is therefore never read. One job writes
     a table at a time.
     """
 
@@ -29,61 +35,142 @@ class BatchTable:
     schema: str | None = None
     fmt: str = "parquet"
 
-    def folders(self) -> dict[int, str]:
-        """The folder of each finished batch, in batch order. Of two writes of a batch the later one counts."""
-        writes = {int(batch_id): write for write, batch_id in (name.split(".") for name in self._markers.names())}
-        return {batch_id: f"{self.path}/{writes[batch_id]}/batch={batch_id}" for batch_id in sorted(writes)}
-
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        return [batch_id for batch_id in self.folders() if before is None or batch_id < before]
+    def folders(self, batch_ids: Iterable[int] | None = None) -> dict[int, str]:
+        """The folders of all finished batches, or of those among the given ones, in batch order."""
+        wanted = None if batch_ids is None else set(batch_ids)
+        shelves = self._shelves() if wanted is None else sorted({batch_id // BATCHES_PER_SHELF for batch_id in wanted})
+        return {
+            batch_id: f"{self.path}/{write}/batch={batch_id}"
+            for shelf in shelves
+            for batch_id, write in sorted(self._writes(shelf).items())
+            if wanted is None or batch_id in wanted
+        }
+
+    def batch_ids(self) -> list[int]:
+        return list(self.folders())
+
+    def last_id(self, before: int | None = None) -> int | None:
+        """The newest finished batch, or the newest one before a given batch."""
+        for shelf in reversed(self._shelves()):
+            if earlier := [batch_id for batch_id in self._writes(shelf) if before is None or batch_id < before]:
+                return max(earlier)
+        return None
 
     def next_id(self) -> int:
-        return max(self.folders(), default=-1) + 1
+        last = self.last_id()
+        return 0 if last is None else last + 1
+
+    def has(self, batch_id: int) -> bool:
+        return bool(self.folders([batch_id]))
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch, unless it is already finished."""
-        if batch_id not in self.folders():
-            write = self._new_write()
-            writer(rows, self.fmt).save(f"{self.path}/{write}/batch={batch_id}")
-            self._markers.mark(f"{write}.{batch_id}")
+        if not self.has(batch_id):
+            self.rewrite(batch_id, rows)
+
+    def rewrite(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch in place of any earlier write of it."""
+        write = self._new_write([batch_id])
+        writer(rows, self.fmt).save(f"{self.path}/{write}/batch={batch_id}")
+        self._mark(write, batch_id)
 
     def put(self, batch_ids: Iterable[int], rows: DataFrame) -> None:
         """Store or replace several batches with one write. Each row names its batch in `batch_id`."""
-        write = self._new_write()
+        batch_ids = sorted(batch_ids)
+        write = self._new_write(batch_ids)
         writer(rows.withColumn("batch", F.col("batch_id")), self.fmt).partitionBy("batch").save(f"{self.path}/{write}")
-        for batch_id in sorted(batch_ids):
+        for batch_id in batch_ids:
             Folder(self.spark, f"{self.path}/{write}/batch={batch_id}").create()
-            self._markers.mark(f"{write}.{batch_id}")
+            self._mark(write, batch_id)
 
     def replace(self, rows: DataFrame) -> None:
         """Store a new edition."""
-        self.commit(self.next_id(), rows)
+        self.rewrite(self.next_id(), rows)
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones. A table that does not exist yet is empty."""
-        folders = self.folders()
-        paths = [folders[batch_id] for batch_id in (folders if batch_ids is None else batch_ids)]
+        paths = list(self.folders(batch_ids).values())
         return read_files(self.spark, paths, self.schema, self.fmt) if paths else no_rows(self.spark, self.schema)
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """What a batch found when it first ran, even if it is now being replayed."""
-        return self.read(self.batch_ids(batch_id))
-
     def latest(self, before: int | None = None) -> DataFrame:
-        """The newest finished batch, or the newest one before a given batch."""
-        return self.read(self.batch_ids(before)[-1:])
+        """The rows of `last_id`. With `before`, what that batch found when it first ran, even if it is replayed."""
+        last = self.last_id(before)
+        return self.read([] if last is None else [last])
+
+    def _shelves(self) -> list[int]:
+        return sorted(map(int, Folder(self.spark, f"{self.path}/_done").names()))
 
-    @cached_property
-    def _markers(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_done")
+    def _writes(self, shelf: int) -> dict[int, str]:
+        """The write that counts for each batch of a shelf: of two, the later one."""
+        markers = Folder(self.spark, f"{self.path}/_done/{shelf}").names()
+        return {int(batch_id): write for write, batch_id in (name.split(".") for name in markers)}
 
-    def _new_write(self) -> str:
-        """A name that no attempt has used, and that sorts after all finished writes."""
-        newest = max((int(name.partition("-")[0]) for name in self._markers.names()), default=0)
-        return f"{newest + 1:08}-{uuid.uuid4().hex[:8]}"
+    def _mark(self, write: str, batch_id: int) -> None:
+        Folder(self.spark, f"{self.path}/_done/{batch_id // BATCHES_PER_SHELF}").mark(f"{write}.{batch_id}")
 
+    def _new_write(self, batch_ids: Iterable[int]) -> str:
+        """A name that no attempt has used, and that sorts after all finished writes on these batches' shelves."""
+        shelves = {batch_id // BATCHES_PER_SHELF for batch_id in batch_ids}
+        numbers = (int(write.partition("-")[0]) for shelf in shelves for write in self._writes(shelf).values())
+        return f"{max(numbers, default=0) + 1:08}-{uuid.uuid4().hex[:8]}"
 
-def commit_together(batch_id: int, batches: Mapping[BatchTable, DataFrame]) -> None:
+
+@dataclass(frozen=True)
+class CompactedLog:
+    """A stream's batches 0, 1, 2, ..., of which a reader opens only a few folders however many there have been.
+
+    Every `fan_in` batches are merged into a segment, every `fan_in` segments into a larger one, and so on. A row is
+    thus rewritten once per level. Segments are sorted by `key`, so that a lookup skips the files of other keys.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: str
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    fan_in: int = 8
+
+    def has(self, batch_id: int) -> bool:
+        return self._level(0).has(batch_id)
+
+    def commit(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch, and the segments that it completes, unless they are already finished."""
+        self._level(0).commit(batch_id, rows)
+        self._compact(batch_id + 1)
+
+    def append(self, rows: DataFrame) -> None:
+        """Store the next batch, after finishing any segment that a stop left out."""
+        count = self._level(0).next_id()
+        self._compact(count)
+        self.commit(count, rows)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        return self._level(0).read([batch_id])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before a given one, from the largest finished segments."""
+        count = self._level(0).next_id() if before is None else before
+        spans = [span for level in range(count.bit_length()) if (span := self.fan_in**level) <= count]
+        paths, covered = [], 0
+        for level, span in reversed(list(enumerate(spans))):
+            segments = self._level(level).folders(range(covered // span, count // span))
+            paths += segments.values()
+            covered = (max(segments) + 1) * span if segments else covered
+        return read_files(self.spark, paths, self.schema) if paths else no_rows(self.spark, self.schema)
+
+    def _compact(self, count: int) -> None:
+        """Write the segments that end with the first `count` batches."""
+        level = 0
+        while count and count % self.fan_in == 0:
+            parts = self._level(level).read(range(count - self.fan_in, count))
+            level, count = level + 1, count // self.fan_in
+            self._level(level).commit(count - 1, (self.merge(parts) if self.merge else parts).orderBy(self.key))
+
+    def _level(self, level: int) -> BatchTable:
+        return BatchTable(self.spark, f"{self.path}/level{level}", self.schema)
+
+
+def commit_together(batch_id: int, batches: Mapping[BatchTable | CompactedLog, DataFrame]) -> None:
     """Commit one batch to several tables side by side. None of the rows may depend on another of these commits."""
     together(next(iter(batches)).spark, (partial(table.commit, batch_id, rows) for table, rows in batches.items()))
 
@@ -91,11 +178,13 @@ def commit_together(batch_id: int, batches: Mapping[BatchTable, DataFrame]) -> N
 def publish(rows: DataFrame, out: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Replace the table `<out>/<name>` with `rows`, and return them as stored.
 
-    Readers of `published_path` see the previous edition until the new one is complete, and only the new one after.
+    Readers see the previous edition until the new one is complete, and only the new one after. They find it with
+    `published_path`, or without this library in the text file `<out>/<name>/CURRENT`.
     """
     table = BatchTable(rows.sparkSession, f"{out}/{name}", rows.schema.toDDL(), fmt)
     table.replace(rows)
     path = published_path(rows.sparkSession, out, name)
+    Folder(table.spark, table.path).write_text(POINTER, path.removeprefix(f"{table.path}/") + "\n")
     log.info("Published %s at %s", name, path)
     return read_files(table.spark, path, table.schema, fmt)
 
@@ -108,7 +197,13 @@ def publish_all(tables: Mapping[str, DataFrame], out: str, fmt: str = "parquet")
 
 def published_path(spark: SparkSession, out: str, name: str) -> str:
     """The folder of plain files that holds the current edition of a published table."""
-    folders = BatchTable(spark, f"{out}/{name}").folders()
-    if not folders:
+    table = BatchTable(spark, f"{out}/{name}")
+    edition = table.last_id()
+    if edition is None:
         raise FileNotFoundError(f"No table {name} has been published in {out}")
-    return folders[max(folders)]
+    return table.folders([edition])[edition]
+
+
+def pointed_path(spark: SparkSession, out: str, name: str) -> str:
+    """The folder that a published table's pointer file names, as any other reader would find it."""
+    return f"{out}/{name}/{spark.read.text(f'{out}/{name}/{POINTER}').first().value}"

@@ -58,8 +58,8 @@ class Folder:
         """Leave an empty marker file."""
         self._system.create(self._hadoop_path(self._path, name)).close()
 
-    def move_into(self, parent: "Folder") -> None:
-        """Move this folder into another of the same file system, unless that has already happened."""
-        target = self._hadoop_path(parent._path, self._path.getName())
-        if not self._system.exists(target) and not self._system.rename(self._path, target):
-            raise OSError(f"Could not move {self.path} into {parent.path}")
+    def write_text(self, name: str, text: str) -> None:
+        """Set the content of a small text file."""
+        stream = self._system.create(self._hadoop_path(self._path, name))
+        stream.write(text.encode())
+        stream.close()

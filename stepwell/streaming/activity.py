@@ -2,13 +2,14 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.functions.dates import EPOCH, instant, microseconds_between, monday
 from stepwell.operators.lookups import candidates
+from stepwell.operators.population import with_totals
 from stepwell.operators.quality import first_deliveries, is_late
-from stepwell.sources.batches import BatchTable
+from stepwell.sources.batches import BatchTable, CompactedLog, commit_together
 from stepwell.streaming.base import StreamJob
 from stepwell.workspace import materialize
 
@@ -16,6 +17,7 @@ KEYS = ("week_start", "event_name", "channel")
 KEY_FIELDS = "week_start date, event_name string, channel string"
 CELL_TYPE = f"struct<{KEY_FIELDS}, late boolean>"
 COUNTED_SCHEMA = f"event_id bigint, received_ts timestamp_ntz, cell {CELL_TYPE}, replaces {CELL_TYPE}"
+VOLUME_SCHEMA = f"{KEY_FIELDS}, n_deliveries bigint, n_late bigint"
 
 # Windows are laid out from 1970-01-01, a Thursday.
 TO_MONDAY = "4 days"
@@ -26,13 +28,13 @@ class WeeklyActivity(StreamJob):
 
     A watermark cannot serve here: an event may be redelivered weeks later, and one client clock set a year
     ahead would close every real week. Stream state would therefore grow for ever, so the events already counted
-    are kept in a table, where they take a few bytes each. Should an earlier delivery turn up after a later one,
-    it takes that one's place in the counts.
+    are kept in a table sorted by id, of which a batch reads only its own range. Should an earlier delivery turn up
+    after a later one, it takes that one's place in the counts.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._counted = BatchTable(spark, f"{path}/counted", COUNTED_SCHEMA)
+        self._counted = CompactedLog(spark, f"{path}/counted", COUNTED_SCHEMA, "event_id")
         self._editions = BatchTable(spark, f"{path}/activity", f"{KEY_FIELDS}, n_events bigint, n_late bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -41,12 +43,12 @@ class WeeklyActivity(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         firsts = materialize(first_deliveries(batch).select(*batch.columns))
-        counted = candidates(self._counted.read_before(batch_id), firsts, "event_id").select(*batch.columns)
+        counted = candidates(self._counted.read(before=batch_id), firsts, "event_id").select(*batch.columns)
         rivals = first_deliveries(counted).selectExpr("event_id", "received_ts AS counted_ts", "cell AS replaces")
         winners = firsts.join(rivals, "event_id", "left").where("counted_ts IS NULL OR received_ts < counted_ts")
         self._counted.commit(batch_id, winners.drop("counted_ts"))
 
-        moves = self._counted.read([batch_id]).selectExpr("stack(2, cell, 1L, replaces, -1L) AS (cell, cnt)")
+        moves = self._counted.batch(batch_id).selectExpr("stack(2, cell, 1L, replaces, -1L) AS (cell, cnt)")
         changes = moves.where("cell IS NOT NULL").selectExpr(
             *(f"cell.{key}" for key in KEYS), "if(cell.late, 0, cnt) AS n_events", "if(cell.late, cnt, 0) AS n_late"
         )
@@ -62,30 +64,57 @@ class ClosedWeeks(StreamJob):
     """Deliveries per week of *arrival*, repeats too, appended once when the week has closed.
 
     The server's arrival clock can carry a watermark, so this job's only state is the counts of the open weeks.
-    Deliveries that reach the stream more than `delay` behind are left to the archive.
+    A published week never changes. Deliveries that reach the stream after it has closed are counted in `stragglers`.
     """
 
-    needs_order = True
-
     def __init__(self, spark: SparkSession, path: str, delay: dt.timedelta = dt.timedelta(days=1)) -> None:
         super().__init__(spark, path)
         self._delay = delay
-        self._weeks = BatchTable(spark, f"{path}/weeks", f"{KEY_FIELDS}, n_deliveries bigint, n_late bigint")
+        self._weeks = CompactedLog(spark, f"{path}/weeks", VOLUME_SCHEMA, "week_start")
+        self._arrivals = BatchTable(spark, f"{path}/arrivals", f"{VOLUME_SCHEMA}, received_ts timestamp_ntz")
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        """The weeks that close, and beside them every delivery, which is told from them by having a `received_ts`."""
         arrived = F.timestamp_micros(microseconds_between(instant(EPOCH), "received_ts"))
+        volume = {"n_deliveries": F.expr("1L"), "n_late": is_late().cast("bigint")}
+        deliveries = stream.withColumns({"week_start": monday("received_ts"), **volume})
         weeks = (
-            stream.select("event_name", "channel", arrived.alias("arrived"), is_late().alias("late"))
+            deliveries.withColumn("arrived", arrived)
             .withWatermark("arrived", f"{self._delay.total_seconds()} seconds")
             .groupBy(F.window("arrived", "7 days", startTime=TO_MONDAY), "event_name", "channel")
-            .agg(F.count("*").alias("n_deliveries"), F.count_if("late").alias("n_late"))
+            .agg(*_volumes())
         )
         week_start = F.expr("date_from_unix_date(unix_seconds(window.start) div 86400)")
-        return weeks.withColumn("week_start", week_start).drop("window")
+        closed = weeks.withColumn("week_start", week_start).drop("window")
+        return closed.unionByName(deliveries.select(*closed.columns, "received_ts"), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        latest = F.max("received_ts").alias("received_ts")
         # Stream state advances only if the batch is computed, so that must happen on a replay too.
-        self._weeks.commit(batch_id, materialize(batch))
+        sums = materialize(batch.groupBy(*KEYS, F.isnull("received_ts").alias("closed")).agg(*_volumes(), latest))
+        arrivals = self._arrivals.latest(before=batch_id).unionByName(sums.where("NOT closed").drop("closed"))
+        batches = {
+            self._weeks: sums.where("closed").drop("closed", "received_ts"),
+            self._arrivals: arrivals.groupBy(*KEYS).agg(*_volumes(), latest),
+        }
+        commit_together(batch_id, batches)
 
     def closed(self) -> DataFrame:
+        """The weeks as they were published."""
         return self._weeks.read()
+
+    def corrected(self) -> DataFrame:
+        """The closed weeks with their stragglers added, as they would be had every delivery come in time."""
+        arrivals = self._arrivals.latest()
+        timed = with_totals(arrivals, arrivals.agg(F.max("received_ts").alias("now")))
+        closing_time = F.date_add("week_start", 7).cast("timestamp_ntz") + self._delay
+        return timed.where(closing_time <= F.col("now")).drop("received_ts", "now")
+
+    def stragglers(self) -> DataFrame:
+        """The deliveries that the published weeks lack."""
+        published = self.closed().selectExpr(*KEYS, "-n_deliveries AS n_deliveries", "-n_late AS n_late")
+        return self.corrected().unionByName(published).groupBy(*KEYS).agg(*_volumes()).where("n_deliveries > 0")
+
+
+def _volumes() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_deliveries", "n_late")]

@@ -1,5 +1,6 @@
 """What the stream jobs share: a checkpoint, and micro-batches that are safe to replay."""
 
+import datetime as dt
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,16 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    # Whether a batch must hold nothing that arrived before a row of an earlier batch.
-    needs_order = False
+    # How far a row may have arrived before one of an earlier batch. None if the job copes with any order.
+    max_disorder: dt.timedelta | None = None
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
 
+    def needed(self, rows: DataFrame) -> DataFrame:
+        """The input rows that can matter to the job. A feed stages no others."""
+        return rows
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan."""
         return stream

@@ -1,19 +1,30 @@
-"""Feeding stream jobs from the tables of a data folder."""
+"""Feeding stream jobs from the tables of a data folder, which may gain files between two runs.
+
+Every run does the same, for one file or a million. It finds the files that no earlier run has covered, stages the
+columns that the job needs as waves in order of arrival, and gives the job one wave per micro-batch.
+"""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stepwell.sources.tables import SCHEMAS, read_table, table_path
+from stepwell.functions.dates import instant
+from stepwell.sources.batches import BatchTable, CompactedLog
+from stepwell.sources.files import Folder, no_rows, read_files
+from stepwell.sources.tables import SCHEMAS, table_path
 from stepwell.streaming.base import StreamJob, file_stream
-from stepwell.streaming.replay import WAVES, History, is_replaying, replay
+from stepwell.streaming.replay import WAVES, History
+
+# One row per source file: its table, the waves of the load that covered it, and that load's latest arrival.
+LOAD_SCHEMA = "source string, path string, length bigint, first_wave bigint, end_wave bigint, reached timestamp_ntz"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A table, the column that tells when each row arrived, and the columns that a replay has to copy."""
+    """A table, the column that tells when each row arrived, and the columns that the job reads."""
 
     table: str
     clock: str
@@ -22,25 +33,82 @@ class Feed:
     def only(self, *columns: str) -> "Feed":
         return replace(self, columns=(*columns, self.clock))
 
-    def history(self, spark: SparkSession, data_dir: str) -> History:
-        return History(read_table(spark, data_dir, self.table).select(*self.columns), self.clock)
-
-    def stream(self, spark: SparkSession, data_dir: str, **options: int) -> DataFrame:
-        return file_stream(spark, table_path(data_dir, self.table), SCHEMAS[self.table], **options)
+    def read(self, spark: SparkSession, paths: Sequence[str] = ()) -> DataFrame:
+        schema = SCHEMAS[self.table]
+        return (read_files(spark, list(paths), schema) if paths else no_rows(spark, schema)).select(*self.columns)
 
 
-def run_feeds(job: StreamJob, data_dir: str, feeds: Sequence[Feed], live: bool = False, waves: int = WAVES) -> None:
-    """Give a job the files that are new to it (`live`), or else the whole history in about `waves` batches.
+def run_feeds(job: StreamJob, data_dir: str, feeds: Sequence[Feed], waves: int = WAVES) -> None:
+    """Finish a run that was stopped, and then give the job the files that are new to it, as `waves` batches.
 
-    A backfill copies the history into waves by arrival time. That is skipped for a job that takes rows in
-    any order, as long as its tables have enough files to make the batches.
+    Files may be added, and old ones may expire. If a file that the job has taken in was changed, or a table was
+    replaced as a whole, the job cannot tell old rows from new ones, and this raises before anything is stored.
     """
-    if live:
-        job.drain(*(feed.stream(job.spark, data_dir) for feed in feeds))
-        return
-    histories = [feed.history(job.spark, data_dir) for feed in feeds]
-    files = min(len(history.rows.inputFiles()) for history in histories)
-    if job.needs_order or files < max(waves, 2) or is_replaying(job):
-        replay(job, *histories, waves=waves)
-    else:
-        job.drain(*(feed.stream(job.spark, data_dir, maxFilesPerTrigger=math.ceil(files / waves)) for feed in feeds))
+    inbox = _Inbox(job, feeds)
+    inbox.deliver(inbox.last_load)
+    inbox.deliver(inbox.stage_new_files(data_dir, waves))
+
+
+class _Inbox:
+    """A job's staged waves and the ledger of its loads. Waves count only once their load is in the ledger."""
+
+    def __init__(self, job: StreamJob, feeds: Sequence[Feed]) -> None:
+        self._job, self._spark, self._path = job, job.spark, f"{job.path}/inbox"
+        self._waves = {feed: BatchTable(job.spark, f"{self._path}/{feed.table}") for feed in feeds}
+        self._loads = CompactedLog(job.spark, f"{self._path}/loads", LOAD_SCHEMA, "path")
+        first, end = self._loads.read().agg(F.max("first_wave"), F.max("end_wave")).first()
+        self.last_load = range(first or 0, end or 0)
+
+    def stage_new_files(self, data_dir: str, count: int) -> range:
+        """Stage the next load, and return its waves: none if there is no new file."""
+        waves = range(self.last_load.stop, self.last_load.stop + count)
+        files = {feed: self._new_files(feed, data_dir) for feed in self._waves}
+        paths = {feed: [row.path for row in listing.collect()] for feed, listing in files.items()}
+        if not any(paths.values()):
+            return range(0)
+        entries = []
+        for feed, staged in self._waves.items():
+            history = History(self._job.needed(feed.read(self._spark, paths[feed])), feed.clock, count)
+            self._require_order(feed, history)
+            staged.put(waves, history.in_waves().withColumn("batch_id", F.col("wave") + waves.start).drop("wave"))
+            reached = instant(history.last) if history.last else F.lit(None).cast("timestamp_ntz")
+            load = {"first_wave": F.expr(f"{waves.start}L"), "end_wave": F.expr(f"{waves.stop}L"), "reached": reached}
+            entries.append(files[feed].withColumns(load))
+        self._loads.append(reduce(DataFrame.union, entries))
+        return waves
+
+    def deliver(self, waves: range) -> None:
+        """Run the job over each wave that it has not finished. Its checkpoint knows the files that it has read."""
+        delivered = Folder(self._spark, f"{self._path}/delivered/{waves.start}")
+        for wave in sorted(set(waves) - set(map(int, delivered.names()))):
+            streams = [
+                file_stream(self._spark, staged.folders([wave])[wave], feed.read(self._spark).schema.toDDL())
+                for feed, staged in self._waves.items()
+            ]
+            self._job.drain(*streams)
+            delivered.mark(str(wave))
+
+    def _covered(self, feed: Feed) -> DataFrame:
+        return self._loads.read().where(F.col("source") == feed.table)
+
+    def _new_files(self, feed: Feed, data_dir: str) -> DataFrame:
+        listing = self._spark.read.load(table_path(data_dir, feed.table), "binaryFile", recursiveFileLookup=True)
+        files = listing.select(F.lit(feed.table).alias("source"), "path", "length")
+        if not self.last_load:
+            return files
+        known = files.join(self._covered(feed).selectExpr("path", "length AS covered"), "path", "full")
+        changed = "count_if(length != covered) > 0"
+        replaced = "count(length) > 0 AND count(covered) > 0 AND count_if(length = covered) = 0"
+        if known.selectExpr(f"{changed} OR {replaced}").first()[0]:
+            raise ValueError(f"{feed.table} was rewritten since the job at {self._job.path} read it; start a new job")
+        return known.where("covered IS NULL").select(*files.columns)
+
+    def _require_order(self, feed: Feed, history: History) -> None:
+        if self._job.max_disorder is None or not self.last_load or not history.first:
+            return
+        reached = self._covered(feed).agg(F.max("reached")).first()[0]
+        if reached and reached - history.first > self._job.max_disorder:
+            raise ValueError(
+                f"New rows of {feed.table} date from {history.first}, but the job at {self._job.path} has already "
+                f"reached {reached} and needs them in order; start a new job"
+            )

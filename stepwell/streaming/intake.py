@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.jobs.uploads import UploadRules
+from stepwell.operators.lookups import candidates
 from stepwell.operators.uploads import (
     ACCEPTED_SCHEMA,
     REJECTED_SCHEMA,
@@ -14,7 +15,7 @@ from stepwell.operators.uploads import (
     join_uploads,
     rejected_lines,
 )
-from stepwell.sources.batches import BatchTable, commit_together
+from stepwell.sources.batches import BatchTable, CompactedLog, commit_together
 from stepwell.sources.tables import UPLOADS
 from stepwell.streaming.base import StreamJob
 from stepwell.workspace import materialize
@@ -37,11 +38,12 @@ class UploadIntake(StreamJob):
         self._rules, self._read_lines = rules, read_lines
         self.accepted = BatchTable(spark, f"{path}/accepted", ACCEPTED_SCHEMA)
         self.quarantine = BatchTable(spark, f"{path}/quarantine", REJECTED_SCHEMA)
-        self._ledger = BatchTable(spark, f"{path}/ledger", LEDGER_SCHEMA)
+        self._ledger = CompactedLog(spark, f"{path}/ledger", LEDGER_SCHEMA, "upload_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        taken = self._ledger.read_before(batch_id)
-        new = materialize(batch.dropDuplicates(["upload_id"]).join(taken, "upload_id", "left_anti"))
+        announced = materialize(batch.dropDuplicates(["upload_id"]))
+        taken = candidates(self._ledger.read(before=batch_id), announced, "upload_id")
+        new = materialize(announced.join(taken, "upload_id", "left_anti"))
         classified = self._rules.classify(join_uploads(self._read_lines(), new.select("upload_id")))
         batches = {
             self.accepted: accepted_rows(classified),

@@ -2,11 +2,12 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.functions.dates import instant, seconds_between, time_slice
-from stepwell.sources.batches import BatchTable, commit_together
+from stepwell.operators.lookups import candidates
+from stepwell.sources.batches import BatchTable, CompactedLog, commit_together
 from stepwell.streaming.base import StreamJob
 from stepwell.workspace import materialize
 
@@ -14,28 +15,27 @@ TIMEOUT = dt.timedelta(seconds=60)
 
 # A message is a reply if it has a reply_id, and a request otherwise.
 MESSAGE_SCHEMA = "request_id bigint, ts timestamp_ntz, reply_id bigint, answered boolean"
-OUTCOME_SCHEMA = "request_id bigint, reply_id bigint, latency_seconds double, outcome string"
+OUTCOME_SCHEMA = "request_id bigint, reply_id bigint, latency_seconds double, outcome string, asked timestamp_ntz"
 
 
 class ExplanationOutcomes(StreamJob):
     """Writes each request's outcome once. Run it on two streams, requests and replies.
 
     Each stream must be in time order to within `delay`. A request is decided when both have moved more than
-    `timeout` and `delay` past it. Until then its messages stay in the `open` table.
+    `timeout` and `delay` past it. Until then its messages stay in the `open` table. A message that comes even later
+    is ignored if it changes no outcome, as a redelivery does not. One that would change an outcome stops the job.
 
     Spark's stream-stream outer join works alike, but it emits every reply in range instead of the first, and
     holds the last requests back for ever when the streams end. Here `close` decides them.
     """
 
-    needs_order = True
-
     def __init__(
         self, spark: SparkSession, path: str, timeout: dt.timedelta = TIMEOUT, delay: dt.timedelta = dt.timedelta()
     ) -> None:
         super().__init__(spark, path)
         self._timeout, self._wait = timeout, timeout + delay
         self._open = BatchTable(spark, f"{path}/open", MESSAGE_SCHEMA)
-        self._decided = BatchTable(spark, f"{path}/outcomes", OUTCOME_SCHEMA)
+        self._decided = CompactedLog(spark, f"{path}/outcomes", OUTCOME_SCHEMA, "request_id")
         self._closing = BatchTable(spark, f"{path}/closing_outcomes", OUTCOME_SCHEMA)
 
     def transform(self, requests: DataFrame, replies: DataFrame) -> DataFrame:
@@ -43,24 +43,47 @@ class ExplanationOutcomes(StreamJob):
         return answers.unionByName(requests.selectExpr("request_id", "requested_ts AS ts"), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._closing.batch_ids():
-            raise RuntimeError(f"New messages arrived after the job at {self.path} was closed")
+        waiting = self._open.latest(before=batch_id)
         # Of one request's replies at the same instant only the first can count, and repeats count once.
-        alike = self._open.latest(before=batch_id).unionByName(batch).groupBy("request_id", "ts", F.isnull("reply_id"))
+        alike = waiting.unionByName(batch).groupBy("request_id", "ts", F.isnull("reply_id"))
         firsts = alike.agg(F.min("reply_id").alias("reply_id"), F.min_by("answered", "reply_id").alias("answered"))
-        messages = materialize(firsts.select(*batch.columns))
-        clocks = [clock for _, clock in messages.groupBy(F.isnull("reply_id")).agg(F.max("ts")).collect()]
-        is_past = F.col("ts") < instant(min(clocks) - self._wait) if len(clocks) == 2 else F.lit(False)
+        messages, was_past = materialize(firsts.select(*batch.columns)), self._is_past(waiting)
+        self._require_no_news(messages.where(was_past), batch_id)
+        messages = messages.where(~was_past)
+        is_past = self._is_past(messages)
         decided = self._match(messages.where(is_past), messages)
         commit_together(batch_id, {self._decided: decided, self._open: messages.where(~is_past)})
 
     def close(self) -> None:
-        """Declare both streams complete, and decide the requests that are still open."""
+        """Decide the requests that are still open. Should the streams go on after all, these are open again."""
         messages = self._open.latest()
-        self._closing.commit(0, self._match(messages, messages))
+        self._closing.commit(self._open.next_id(), self._match(messages, messages))
 
     def outcomes(self) -> DataFrame:
-        return self._decided.read().unionByName(self._closing.read())
+        batches = self._open.next_id()
+        return self._decided.read(before=batches).unionByName(self._closing.read([batches])).drop("asked")
+
+    def _is_past(self, messages: DataFrame) -> Column:
+        """Whether both streams, as far as `messages` show them, have left a message behind for good."""
+        clocks = [clock for _, clock in messages.groupBy(F.isnull("reply_id")).agg(F.max("ts")).collect()]
+        return F.col("ts") < instant(min(clocks) - self._wait) if len(clocks) == 2 else F.lit(False)
+
+    def _require_no_news(self, overdue: DataFrame, batch_id: int) -> None:
+        if overdue.isEmpty():
+            return
+        decided = candidates(self._decided.read(before=batch_id), overdue, "request_id")
+        settled = decided.selectExpr("request_id", "asked", "struct(latency_seconds, reply_id) AS chosen")
+        rival = F.struct(seconds_between("asked", "ts").alias("latency_seconds"), "reply_id")
+        better_reply = self._is_in_time() & (F.isnull("chosen.reply_id") | (rival < F.col("chosen")))
+        is_news = F.when(F.isnull("reply_id"), F.isnull("asked")).otherwise(better_reply)
+        if news := overdue.join(settled, "request_id", "left").where(is_news).first():
+            raise ValueError(
+                f"A message for request {news.request_id} from {news.ts} came too late for the job at {self.path}, "
+                "which needs them in order; start a new job with a longer delay"
+            )
+
+    def _is_in_time(self) -> Column:
+        return F.col("ts").between(F.col("asked"), F.col("asked") + self._timeout)
 
     def _match(self, due: DataFrame, messages: DataFrame) -> DataFrame:
         """The outcome of each request among `due`. Joining by time slice too spreads a much retried request."""
@@ -69,12 +92,11 @@ class ExplanationOutcomes(StreamJob):
             "request_id", F.col("ts").alias("asked"), F.explode(F.array(own_slice, own_slice + 1)).alias("slice")
         )
         replies = messages.where("reply_id IS NOT NULL").withColumn("slice", own_slice)
-        in_time = F.col("ts").between(F.col("asked"), F.col("asked") + self._timeout)
         reply = F.struct(seconds_between("asked", "ts").alias("latency_seconds"), "reply_id", "answered")
         outcome = "CASE WHEN first IS NULL THEN 'unanswered' WHEN first.answered THEN 'answered' ELSE 'failed' END"
         return (
             requests.join(replies, ["request_id", "slice"], "left")
             .groupBy("request_id")
-            .agg(F.min(F.when(in_time, reply)).alias("first"))
-            .selectExpr("request_id", "first.reply_id", "first.latency_seconds", f"{outcome} AS outcome")
+            .agg(F.min(F.when(self._is_in_time(), reply)).alias("first"), F.min("asked").alias("asked"))
+            .selectExpr("request_id", "first.reply_id", "first.latency_seconds", f"{outcome} AS outcome", "asked")
         )

@@ -1,18 +1,24 @@
 """Merchant progress, funnels and spike alerts, kept current from the event stream.
 
-Progress is made of minima and maxima, so no event is too late to count and there is no watermark.
+Progress is made of minima and maxima, so no event is too late to count and there is no watermark. They are held in
+Spark's state store, where a batch touches only its own merchants, however many have been seen.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from stepwell.functions.dates import monday
 from stepwell.funnel import Funnel
-from stepwell.jobs.progress_table import ProgressTable
 from stepwell.operators.funnels import funnel_table
 from stepwell.operators.population import counts, tally
-from stepwell.operators.progress import event_measures
+from stepwell.operators.progress import MERCHANT_SCHEMA, event_measures, merge_measures, progress_columns, step_events
 from stepwell.operators.spikes import batch_spikes
-from stepwell.sources.batches import BatchTable
+from stepwell.sources.batches import BatchTable, CompactedLog
 from stepwell.streaming.base import StreamJob
 
 COUNT_KEYS = ("channel", "week", "steps_completed", "activated")
@@ -20,37 +26,73 @@ COUNT_SCHEMA = "channel string, week date, steps_completed int, activated int, c
 FUNNEL_SCHEMA = "channel string, step_order int, step_key string, n bigint, reached bigint, pct double"
 ALERT_SCHEMA = "channel string, cohort_week date, from_rate double, to_rate double, direction string, status string"
 
+# Where a merchant is counted. The week is a day number.
+PLACE_SCHEMA = "channel string, week int, steps int"
+
+
+class FunnelStream(StreamJob):
+    """A job that reads only the step events of a funnel."""
 
-class ProgressStream(StreamJob):
-    """Keeps a `ProgressTable`, which can be read after every batch."""
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str, funnel: Funnel) -> None:
         super().__init__(spark, path)
         self.funnel = funnel
-        self.progress = ProgressTable(spark, f"{path}/progress", funnel)
+
+    def needed(self, rows: DataFrame) -> DataFrame:
+        return step_events(rows, self.funnel).drop("step_order")
+
+
+class ProgressStream(FunnelStream):
+    """Keeps a progress table, which can be read after every batch. A batch stores the merchants that it touches."""
+
+    def __init__(self, spark: SparkSession, path: str, funnel: Funnel) -> None:
+        super().__init__(spark, path, funnel)
+        self._merchants = CompactedLog(spark, f"{path}/progress", MERCHANT_SCHEMA, "user_id", merge_measures)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return event_measures(stream, self.funnel)
+        return merge_measures(event_measures(stream, self.funnel))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.progress.merge(batch_id, batch)
+        if self._merchants.has(batch_id):
+            _advance_state(batch)
+        self._merchants.commit(batch_id, batch)
+
+    def current(self) -> DataFrame:
+        return merge_measures(self._merchants.read()).select("user_id", *progress_columns(self.funnel))
 
 
-class CohortStream(ProgressStream):
-    """Also keeps merchant counts by channel, week and step.
+class CohortStream(FunnelStream):
+    """Keeps merchant counts by channel, week and step.
 
     A merchant that changes is taken out of its old count and put into its new one, so whatever is published
-    from the counts never has to go over the merchants again.
+    from the counts never has to go over the merchants again. A streaming aggregation cannot tell a merchant's old
+    values, so the state is updated by a Python function, after each task has shrunk its events to one per merchant.
     """
 
     def __init__(self, spark: SparkSession, path: str, funnel: Funnel) -> None:
         super().__init__(spark, path, funnel)
         self.counts = BatchTable(spark, f"{path}/counts", COUNT_SCHEMA)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        week = F.unix_date(monday("event_ts")).alias("week")
+        places = step_events(stream, self.funnel).select("user_id", "channel", week, F.col("step_order").alias("steps"))
+        merchants = places.mapInArrow(_one_place_per_merchant, f"user_id string, {PLACE_SCHEMA}").groupBy("user_id")
+        moves = merchants.applyInPandasWithState(
+            _move, f"{PLACE_SCHEMA}, cnt bigint", PLACE_SCHEMA, self.output_mode, GroupStateTimeout.NoTimeout
+        )
+        return moves.where("channel IS NOT NULL").selectExpr(
+            "channel",
+            "date_from_unix_date(week) AS week",
+            "steps AS steps_completed",
+            f"int(steps = {self.funnel.last}) AS activated",
+            "cnt",
+        )
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
-        moves = self.progress.movements(batch_id).where("channel IS NOT NULL").withColumnRenamed("cohort_week", "week")
-        entries = self.counts.latest(before=batch_id).unionByName(moves.select(*COUNT_KEYS, "cnt"))
+        if self.counts.has(batch_id):
+            _advance_state(batch)
+        entries = self.counts.latest(before=batch_id).unionByName(batch)
         self.counts.commit(batch_id, tally(entries, *COUNT_KEYS).where("cnt > 0"))
 
 
@@ -89,3 +131,27 @@ class SpikeAlerts(CohortStream):
 
     def standing(self, before: int | None = None) -> DataFrame:
         return self.alerts.latest(before).where("status != 'withdrawn'").drop("status")
+
+
+def _advance_state(replayed: DataFrame) -> None:
+    """Stream state advances only if a batch is computed, so that must happen even if its rows are already stored."""
+    replayed.write.format("noop").mode("append").save()
+
+
+def _one_place_per_merchant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    merges = [("channel", "max"), ("week", "min"), ("steps", "max")]
+    for batch in batches:
+        merchants = pa.table(batch).group_by("user_id", use_threads=False)
+        merged = merchants.aggregate(merges).rename_columns({f"{name}_{merge}": name for name, merge in merges})
+        yield from merged.to_batches()
+
+
+def _move(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One merchant's new place with the weight 1, and its old one with -1, if they differ."""
+    old = [tuple(state.get)] if state.exists else []
+    places = [*old, *(place for rows in arrivals for _, *place in rows.to_numpy().tolist())]
+    channels, weeks, steps = zip(*places)
+    new = max((channel for channel in channels if isinstance(channel, str)), default=None), min(weeks), max(steps)
+    if [new] != old:
+        state.update(new)
+        yield pd.DataFrame([(*new, 1), *((*place, -1) for place in old)], columns=["channel", "week", "steps", "cnt"])

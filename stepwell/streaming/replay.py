@@ -1,54 +1,25 @@
-"""Backfilling a stream job from stored tables, in the order in which their rows arrived."""
-
-from dataclasses import dataclass
+"""Cutting stored rows into waves, in the order in which they arrived."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.functions.dates import instant
-from stepwell.sources.batches import BatchTable
-from stepwell.sources.files import Folder
-from stepwell.streaming.base import StreamJob, file_stream
 
 WAVES = 3
 
 
-@dataclass(frozen=True)
 class History:
-    """Stored rows, and the timestamp column that tells when each arrived."""
-
-    rows: DataFrame
-    clock: str
-
-    def in_waves(self, waves: int) -> DataFrame:
-        """Add `wave`, which cuts the rows by time into about equal parts. Equal times share a wave."""
-        shares = [index / waves for index in range(1, waves)]
-        cuts = self.rows.agg(F.percentile_approx(self.clock, shares, 100)).first()[0] if shares else None
-        passed = ((F.col(self.clock) > instant(cut)).cast("int") for cut in cuts or ())
-        return self.rows.withColumn("wave", sum(passed, F.lit(0)))
-
-
-def replay(job: StreamJob, *histories: History, waves: int = WAVES) -> None:
-    """Feed `job` one history per input stream, as `waves` micro-batches.
-
-    Each history is laid out once. Its waves then enter the job's inbox one at a time, and the job resumes
-    from its checkpoint for each. A replay that was stopped continues where it was.
-    """
-    feeds, streams = [], []
-    for index, history in enumerate(histories):
-        path = f"{job.path}/replay/{index}"
-        waiting, inbox = BatchTable(job.spark, f"{path}/waves"), Folder(job.spark, f"{path}/inbox")
-        if "inbox" not in Folder(job.spark, path).names():
-            waiting.put(range(waves), history.in_waves(waves).withColumnRenamed("wave", "batch_id"))
-            inbox.create()
-        feeds.append([(Folder(job.spark, wave), inbox) for wave in waiting.folders().values()])
-        streams.append(file_stream(job.spark, inbox.path, history.rows.schema.toDDL()))
-    for arrivals in zip(*feeds, strict=True):
-        for wave, inbox in arrivals:
-            wave.move_into(inbox)
-        job.drain(*streams)
-
-
-def is_replaying(job: StreamJob) -> bool:
-    """Whether an earlier run began a replay, which the job's checkpoint then belongs to."""
-    return "replay" in Folder(job.spark, job.path).names()
+    """Stored rows with a timestamp column `clock`, and the `first` and `last` of its times; None without rows."""
+
+    def __init__(self, rows: DataFrame, clock: str, waves: int = WAVES) -> None:
+        if waves < 1:
+            raise ValueError("There must be at least one wave")
+        self._rows, self._clock = rows, clock
+        quantiles = F.percentile_approx(clock, [index / waves for index in range(waves)], 100)
+        self.first, self.last, starts = rows.agg(F.min(clock), F.max(clock), quantiles).first()
+        self._cuts = (starts or [])[1:]
+
+    def in_waves(self) -> DataFrame:
+        """Add `wave`, from 0, which cuts the rows by time into about equal parts. Equal times share a wave."""
+        passed = ((F.col(self._clock) > instant(cut)).cast("int") for cut in self._cuts)
+        return self._rows.withColumn("wave", sum(passed, F.lit(0)))

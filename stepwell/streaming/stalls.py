@@ -30,7 +30,6 @@ class StallAlerts(StreamJob):
     """
 
     output_mode = "update"
-    needs_order = True
 
     def __init__(
         self,
@@ -42,6 +41,7 @@ class StallAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, path)
         self._funnel, self._patience, self._delay = funnel, patience, delay
+        self.max_disorder = delay
         self._waiting = BatchTable(spark, f"{path}/waiting", WAITING_SCHEMA)
         self._alerts = BatchTable(spark, f"{path}/alerts", ALERT_SCHEMA)
 

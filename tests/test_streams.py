@@ -4,8 +4,8 @@ Every `send` restarts the job from its checkpoint.
 """
 
 import datetime as dt
-import shutil
 from itertools import count
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,16 +14,18 @@ from stepwell import ONBOARDING
 from stepwell.jobs.uploads import UploadRules
 from stepwell.plans import streams
 from stepwell.plans.sql import statement
-from stepwell.sources.tables import SCHEMAS, read_table
-from stepwell.streaming.activity import WeeklyActivity
+from stepwell.sources import batches
+from stepwell.sources.files import read_files
+from stepwell.sources.tables import SCHEMAS
+from stepwell.streaming.activity import ClosedWeeks, WeeklyActivity
 from stepwell.streaming.base import file_stream
 from stepwell.streaming.intake import UploadIntake
 from stepwell.streaming.outcomes import ExplanationOutcomes
-from stepwell.streaming.progress import LiveFunnel, SpikeAlerts
+from stepwell.streaming.progress import LiveFunnel, ProgressStream, SpikeAlerts
 from stepwell.streaming.stalls import StallAlerts
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stop_before_commit
-from tests.tables import LAUNCH, SIGNUP, VERIFY, arrow_table, event, hour, table, upload, week
+from tests.tables import CATALOGS, LAUNCH, SIGNUP, VERIFY, arrow_table, event, hour, table, upload, week
 
 
 @pytest.fixture
@@ -42,6 +44,8 @@ def send(spark, tmp_path):
 @pytest.mark.parametrize(
     ("plan", "stopped_table"),
     [
+        (streams.stream_progress, "progress"),
+        (streams.stream_progress, "onboarding_events"),
         (streams.stream_live_funnel, "funnel"),
         (streams.stream_spike_alerts, "counts"),
         (streams.stream_stall_alerts, "waiting"),
@@ -57,23 +61,57 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(spark, awkwar
     assert_matches_sql(plan(spark, awkward_dir, out=out), statement(plan.__name__), awkward_dir)
 
 
-def test_a_backfill_streams_a_table_of_many_files_where_it_lies(spark, awkward_dir, tmp_path, out):
-    shutil.copy(f"{awkward_dir}/funnel_steps.parquet", tmp_path)
-    events = read_table(spark, awkward_dir, "onboarding_events")
-    events.repartition(5).write.parquet(f"{tmp_path}/onboarding_events.parquet")
-    progress = streams.stream_progress(spark, str(tmp_path), out=out)
-    assert len(list(tmp_path.glob("out/progress/changes/*/batch=*"))) == 3 and not (tmp_path / "out/replay").exists()
-    assert_matches_sql(progress, statement("stream_progress"), awkward_dir)
+@pytest.fixture
+def arrive(tmp_path):
+    """Adds a file of events to a data folder, and returns the folder."""
+    folder, numbers = tmp_path / "data", count()
+    (folder / "onboarding_events.parquet").mkdir(parents=True)
+    pq.write_table(arrow_table("funnel_steps", CATALOGS["funnel_steps"]), folder / "funnel_steps.parquet")
+
+    def add(rows, name=None):
+        file = folder / "onboarding_events.parquet" / f"{name or next(numbers)}.parquet"
+        pq.write_table(arrow_table("onboarding_events", rows), file)
+        return str(folder)
+
+    return add
+
+
+def test_a_job_refuses_a_file_that_changed_and_a_table_that_was_replaced(spark, awkward_dir, out, arrive):
+    streams.stream_progress(spark, arrive([event(1, "a", SIGNUP, 0)], "log"), waves=1, out=out)
+    for data_dir in (arrive([event(1, "a", SIGNUP, 0), event(2, "b", SIGNUP, 1)], "log"), awkward_dir):
+        with pytest.raises(ValueError, match="was rewritten"):
+            streams.stream_progress(spark, data_dir, out=out)
+
 
+def test_stall_alerts_refuse_a_file_from_before_their_clock(spark, out, arrive):
+    streams.stream_stall_alerts(spark, arrive([event(1, "a", SIGNUP, 500)]), waves=1, out=out)
+    with pytest.raises(ValueError, match="needs them in order"):
+        streams.stream_stall_alerts(spark, arrive([event(2, "b", SIGNUP, 0)]), out=out)
 
-def test_each_live_run_takes_in_the_files_that_came_since_the_last(spark, awkward_dir, tmp_path, out):
-    shutil.copy(f"{awkward_dir}/funnel_steps.parquet", tmp_path)
-    events = read_table(spark, awkward_dir, "onboarding_events")
-    for comparison in ("<", ">="):
-        arrivals = events.where(f"received_ts {comparison} TIMESTAMP_NTZ '{week(2)}'")
-        arrivals.write.parquet(f"{tmp_path}/onboarding_events.parquet", "append")
-        alerts = streams.stream_stall_alerts(spark, str(tmp_path), live=True, out=out)
-    assert_matches_sql(alerts, statement("stream_stall_alerts"), awkward_dir)
+
+def test_deliveries_for_a_week_that_has_closed_are_counted_as_stragglers(spark, out, arrive):
+    streams.stream_closed_weeks(spark, arrive([event(1, "a", SIGNUP, 0), event(2, "b", SIGNUP, 192)]), waves=1, out=out)
+    late = [event(3, "c", SIGNUP, 1, received=30), event(4, "d", VERIFY, -1)]
+    weeks = streams.stream_closed_weeks(spark, arrive(late), waves=1, out=out)
+    assert_same_rows(weeks.collect(), [(week(0), SIGNUP, "A", 2, 1), (week(-1), VERIFY, "A", 1, 0)])
+    job = ClosedWeeks(spark, out)
+    assert job.closed().collect() == [(week(0), SIGNUP, "A", 1, 0)]
+    assert_same_rows(job.stragglers().collect(), [(week(0), SIGNUP, "A", 1, 1), (week(-1), VERIFY, "A", 1, 0)])
+
+
+@pytest.mark.parametrize("job_type", [ProgressStream, LiveFunnel, SpikeAlerts])
+def test_a_batch_opens_no_more_stored_rows_after_ten_times_the_history(spark, tmp_path, monkeypatch, job_type):
+    def rows_opened_by_a_small_batch(history: int) -> int:
+        job, inbox = job_type(spark, f"{tmp_path}/job{history}", ONBOARDING), tmp_path / f"inbox{history}"
+        inbox.mkdir()
+        for size, step in ((history, SIGNUP), (5, VERIFY)):
+            rows = (event(number, str(number), step, 0) for number in range(size))
+            pq.write_table(arrow_table("onboarding_events", rows), inbox / f"{size}.parquet")
+            monkeypatch.setattr(batches, "read_files", reads := Mock(wraps=read_files))
+            job.drain(file_stream(spark, str(inbox), SCHEMAS["onboarding_events"]))
+        return sum(read_files(*call.args).count() for call in reads.call_args_list)
+
+    assert rows_opened_by_a_small_batch(500) == rows_opened_by_a_small_batch(50) < 5
 
 
 def test_the_live_funnel_moves_a_merchant_to_its_new_channel(spark, out, send):
@@ -147,7 +185,7 @@ def test_an_upload_that_is_delivered_again_counts_once(spark, out, send):
     assert (job.accepted.read().count(), job.quarantine.read().count()) == (1, 1)
 
 
-def test_a_request_waits_for_a_reply_stream_that_lags(spark, out, send):
+def test_a_request_waits_for_lagging_replies_and_keeps_one_outcome_when_redelivered(spark, out, send):
     def request(key, at):
         return dict(request_id=key, requested_ts=hour(at))
 
@@ -162,5 +200,10 @@ def test_a_request_waits_for_a_reply_stream_that_lags(spark, out, send):
     assert_same_rows(job.outcomes().collect(), [(1, 1, 60.0, "answered"), (2, None, None, "unanswered")])
     job.close()
     assert job.outcomes().where("request_id = 3").collect() == [(3, None, None, "unanswered")]
-    with pytest.raises(Exception, match="was closed"):
-        send(job, explain_requests=[request(4, 10)], model_replies=[])
+
+    send(job, explain_requests=[request(1, 0), request(4, 10)], model_replies=[reply(1, 1 / 60), reply(3, 9)])
+    job.close()
+    outcomes = [(1, "answered"), (2, "unanswered"), (3, "answered"), (4, "unanswered")]
+    assert_same_rows(job.outcomes().select("request_id", "outcome").collect(), outcomes)
+    with pytest.raises(Exception, match="came too late"):
+        send(job, explain_requests=[], model_replies=[reply(2, 1)])
