@@ -1,4 +1,4 @@
-"""Text generators for `operators.prompts.explain`. Each takes a row of `cohort_prompts` and returns a reply."""
+"""The text generator for `operators.prompts.explain`. It takes a row of `cohort_prompts` and returns a reply."""
 
 import json
 import os
@@ -9,20 +9,14 @@ from typing import Any
 from urllib import request
 from urllib.error import HTTPError
 
-from stepwell.settings import HYPOTHESIS, NEEDS_VALIDATION, OBSERVED
-
 URL_VARIABLE = "STEPWELL_MODEL_URL"
 MODEL_VARIABLE = "STEPWELL_MODEL"
 KEY_VARIABLE = "STEPWELL_MODEL_KEY"
 
 TOO_MANY_REQUESTS = 429
 
-# How the template writer words its finding and its fix for each tier.
-TEMPLATES = {
-    OBSERVED: ("Merchants are lost", "Shorten {step} to the fields that are needed to continue."),
-    HYPOTHESIS: ("As a hypothesis to test, merchants are lost", "Try a shorter {step} on half of new merchants."),
-    NEEDS_VALIDATION: ("On very little data, merchants may be lost", "Ask those who left at {step} what stopped them."),
-}
+# The finish reasons with which an endpoint says that a reply is not whole.
+CUT_OFF = ("length", "content_filter")
 
 
 @dataclass(frozen=True)
@@ -39,16 +33,14 @@ class ChatModel:
     retry_waits: tuple[float, ...] = (1, 4, 16)
 
     @classmethod
-    def from_environment(cls) -> "ChatModel | None":
-        """The configured model, or None if no endpoint is set."""
-        if URL_VARIABLE not in os.environ:
-            return None
-        if MODEL_VARIABLE not in os.environ:
-            raise ValueError(f"{URL_VARIABLE} is set, so {MODEL_VARIABLE} must name the model")
+    def from_environment(cls) -> "ChatModel":
+        """The configured model. Without one this is an error, so that no job publishes text that no model wrote."""
+        if not {URL_VARIABLE, MODEL_VARIABLE} <= os.environ.keys():
+            raise ValueError(f"Set {URL_VARIABLE} and {MODEL_VARIABLE} to have explanations generated")
         return cls(os.environ[URL_VARIABLE], os.environ[MODEL_VARIABLE])
 
     def __call__(self, cohort: Mapping[str, Any]) -> str:
-        """Ask for one reply, waiting out rate limits, server errors and lost connections."""
+        """Ask for one whole reply, waiting out rate limits, server errors and lost connections."""
         for wait in self.retry_waits:
             try:
                 return self._complete(cohort["prompt"])
@@ -64,19 +56,7 @@ class ChatModel:
         if key := os.environ.get(KEY_VARIABLE):
             call.add_unredirected_header("Authorization", f"Bearer {key}")
         with request.urlopen(call, timeout=self.timeout_seconds) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
-
-
-class TemplateWriter:
-    """Stands in where no model is configured. It restates the figures, hedged by tier, and guesses no cause."""
-
-    name = "template"
-
-    def __call__(self, cohort: Mapping[str, Any]) -> str:
-        step, drop = cohort["biggest_drop_step"], cohort["drop_percentage"]
-        finding, fix = TEMPLATES[cohort["evidence_tier"]]
-        return (
-            f"WHY: {finding} mainly at {step}, where {drop}% of this channel's {cohort['n']} stop.\n"
-            f"FIX: {fix.format(step=step)}\n"
-            f"METRIC: The share lost at {step}, now {drop}%, and the share launched, now {cohort['activation_rate']}%."
-        )
+            reply = json.load(response)["choices"][0]
+        if reply.get("finish_reason") in CUT_OFF:
+            raise ValueError(f"the reply was cut off ({reply['finish_reason']}): {reply['message']['content']}")
+        return reply["message"]["content"]

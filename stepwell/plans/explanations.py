@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.jobs.explanations import ExplanationStore, serve_requests
-from stepwell.models.generators import ChatModel, TemplateWriter
+from stepwell.models.generators import ChatModel
 from stepwell.operators.insights import CARD_COLUMNS, cohort_analysis, insight_cards
 from stepwell.operators.population import OUTCOMES
 from stepwell.operators.prompts import Generator, cohort_prompts, explain
@@ -30,9 +30,9 @@ def explanation_generation(
 ) -> DataFrame:
     """Have the configured language model write each cohort's cause, fix and success metric.
 
-    Without a configured model (see `models.generators`) fixed templates stand in. `author` tells which it was.
+    It is an error if no model is configured (see `models.generators`). A reply that was cut off counts as `failed`.
     """
-    writer = ChatModel.from_environment() or TemplateWriter()
+    writer = ChatModel.from_environment()
     out = output_folder(spark, out, "generated")
     prompts = explanation_prompts(spark, data_dir, out=out)
     written = explain(prompts, writer, calls_per_task).withColumn("author", F.lit(writer.name))
@@ -70,7 +70,7 @@ def explanation_store_upsert(
 ) -> DataFrame:
     """Merge the recorded replies, period by period, into the store of each channel's newest explanation."""
     store = ExplanationStore(spark, f"{output_folder(spark, out, 'store')}/explanation_store")
-    replies = History(read_table(spark, data_dir, "model_replies"), "replied_ts").in_waves(waves)
+    replies = History(read_table(spark, data_dir, "model_replies"), "replied_ts", waves).in_waves()
     for wave in range(waves):
         store.merge(replies.where(F.col("wave") == wave))
     return store.read()

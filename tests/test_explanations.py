@@ -2,6 +2,7 @@
 
 import io
 import json
+from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
@@ -59,13 +60,21 @@ def test_one_failing_call_spoils_only_its_own_cohort(spark, tmp_path, out, publi
     assert spark.read.json(published("explanations")).count() == 4
 
 
-def test_without_a_model_templates_stand_in_and_say_so(spark, small_dir, monkeypatch):
+def test_without_a_model_nothing_is_generated_or_written(spark, small_dir, out, monkeypatch):
     monkeypatch.delenv(generators.URL_VARIABLE, raising=False)
-    rows = explanations.explanation_generation(spark, small_dir).collect()
-    assert rows and all(row.author == "template" and row.why and row.fix and row.metric for row in rows)
-    assert all(("very little data" in row.why) == (row.evidence_tier == "needs_validation") for row in rows)
     with pytest.raises(ValueError, match=generators.URL_VARIABLE):
-        batch.weekly_report_run(spark, small_dir, generate=True)
+        explanations.explanation_generation(spark, small_dir, out=out)
+    with pytest.raises(ValueError, match=generators.URL_VARIABLE):
+        batch.weekly_report_run(spark, small_dir, generate=True, out=out)
+    assert not Path(out).exists()
+
+
+def test_a_reply_that_was_cut_off_counts_as_failed(spark, tmp_path, monkeypatch):
+    answer = json.dumps({"choices": [{"finish_reason": "length", "message": {"content": "WHY: a\nFIX: b\nMETRIC: c"}}]})
+    monkeypatch.setenv(generators.URL_VARIABLE, f"data:application/json,{answer}")
+    monkeypatch.setenv(generators.MODEL_VARIABLE, "small")
+    generated = explanations.explanation_generation(spark, data_folder(tmp_path, merchant_export=merchants(1))).first()
+    assert generated.failed and "cut off" in generated.why
 
 
 def test_the_configured_model_is_called_from_the_executors(spark, tmp_path, monkeypatch):
