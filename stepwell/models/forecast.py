@@ -27,8 +27,7 @@ def weekly_forecast(weekly: DataFrame, first_week: dt.date, prior_merchants: int
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     launches = F.sum("n_activated").over(earlier) + F.col("prior") * prior_merchants
     rate = percent("n_activated", "n")
-    # There is one prior per calendar week, however large the data is.
-    forecasts = dated.join(F.broadcast(priors), "week").select(
+    forecasts = dated.join(priors, "week").select(
         "channel",
         "week",
         "n",

@@ -1,83 +1,143 @@
-"""The chance that a journey ends in a launch, from each kind of event: an absorbing Markov chain per channel."""
+"""The chance that a journey ends in a launch, from each kind of event: an absorbing Markov chain per channel.
+
+A state's chance is the mean of its successors' chances, weighted by the flow to each. A move from a state to itself
+only delays a walk, so it is left out of the flows. No step below depends on how long the walks are.
+"""
+
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.funnel import Funnel
-from stepwell.models.per_channel import solve_per_channel
 from stepwell.operators.sequences import transitions
 from stepwell.workspace import spill
 
-SCHEMA = "channel string, event_name string, n_transitions bigint, launch_chance double"
+STATE = ["channel", "event_name"]
+SUCCESSOR = ["channel", "next_name"]
 
-# A matrix over this many event names takes 128 MB.
-MAX_NAMES_IN_TASK = 4000
+# A matrix over this many event names takes 128 MB. So many flows, kept sparse, take about as much to solve.
+MAX_NAMES_IN_MATRIX = 4000
+MAX_FLOWS_IN_TASK = 1_000_000
 
-# Iteration stops when less than this share of any state's walks is still under way.
-TOLERANCE = 1e-10
+# Eliminating a state is cheap while it joins no more pairs of its neighbours than this.
+CHEAP_FILL = 16
 
+KRYLOV_VECTORS = 60
+TOLERANCE = 1e-14
 
-def launch_chances(deliveries: DataFrame, funnel: Funnel, max_names: int = MAX_NAMES_IN_TASK) -> DataFrame:
+
+def launch_chances(
+    deliveries: DataFrame, funnel: Funnel, max_names: int = MAX_NAMES_IN_MATRIX, max_flows: int = MAX_FLOWS_IN_TASK
+) -> DataFrame:
     """Per channel and event name, its transitions and the chance that a random walk from it reaches the launch.
 
-    Spark counts the transitions. What is left of a channel is a matrix over its event names, however many
-    events it has, and that is solved directly. A channel with over `max_names` names is iterated with joins.
+    Spark counts the transitions. What is left of a channel is a matrix over its event names, however many events
+    it has, and that is solved directly. A channel with over `max_names` names first has its rare states eliminated
+    with joins, which is exact, and goes on so while it has over `max_flows` flows. Any larger core that remains is
+    solved as a sparse system.
     """
     launch = funnel.steps[-1].event_name
-    return solve_per_channel(
-        transitions(deliveries, launch),
-        too_large=F.count_distinct("event_name") > max_names,
-        in_task=lambda moves: _solve(moves, launch),
-        with_joins=lambda moves: _iterate(moves, launch),
-        schema=SCHEMA,
-    )
-
-
-def _solve(moves: pa.Table, launch: str) -> pa.Table:
-    names = pc.unique(moves["event_name"])
-    launched, left = len(names), len(names) + 1
-    states = pa.concat_arrays([names, pa.array([launch, None], names.type)])
-    source, target = (pc.index_in(moves[end], states).to_numpy() for end in ("event_name", "next_name"))
-    matrix = np.zeros((len(names), left + 1), dtype=np.int64)
-    matrix[source, target] = moves["n"].to_numpy()
-    totals = matrix.sum(axis=1)
-    return pa.table(
-        {
-            "channel": pa.repeat(moves["channel"][0], len(names)),
-            "event_name": names,
-            "n_transitions": totals,
-            "launch_chance": _absorption(matrix[:, :launched] / totals[:, None], matrix[:, launched] / totals),
-        }
-    )
+    moves = spill(transitions(deliveries, launch))
+    flows, eliminated = _without_loops(moves).selectExpr(*STATE, "next_name", "double(n) AS flow"), []
+    while (states := _states_to_eliminate(flows, max_names, max_flows)) is not None:
+        flows, exits = _eliminate(flows, states)
+        eliminated.append(exits)
+
+    schema = "channel string, event_name string, launch_chance double"
+    chances = flows.groupBy("channel").applyInArrow(lambda channel: _solve(channel, launch, max_names), schema)
+    for exits in reversed(eliminated):
+        chances = spill(chances)
+        onward = exits.join(chances.withColumnRenamed("event_name", "next_name"), SUCCESSOR, "left")
+        chance = F.coalesce("launch_chance", F.equal_null("next_name", F.lit(launch)).cast("double"))
+        chances = chances.union(onward.groupBy(*STATE).agg(F.least(F.sum(chance * F.col("share")), F.lit(1.0))))
+    return moves.groupBy(*STATE).agg(F.sum("n").alias("n_transitions")).join(chances, STATE)
+
+
+def _without_loops(flows: DataFrame) -> DataFrame:
+    return flows.where("NOT event_name <=> next_name")
+
+
+def _states_to_eliminate(flows: DataFrame, max_names: int, max_flows: int) -> DataFrame | None:
+    """The states of large channels that are cheaper to eliminate than all their neighbours, so no two are adjacent."""
+    sizes = flows.groupBy("channel").agg(F.count_distinct("event_name").alias("n_names"), F.count("*").alias("n_flows"))
+    large = sizes.where(F.col("n_names") > max_names).withColumn("too_large", F.col("n_flows") > max_flows)
+    if large.isEmpty():
+        return None
+    inside = flows.join(large, "channel", "left_semi")
+    ends = inside.selectExpr("channel", "stack(2, event_name, next_name, 1, next_name, event_name, 0)")
+    ends = ends.toDF(*STATE, "next_name", "leaves")
+    cost = F.expr("struct(sum(leaves) * sum(1 - leaves) AS fill, xxhash64(event_name), event_name) AS cost")
+    costs = spill(ends.groupBy(*STATE).agg(cost, F.max("leaves").alias("is_state")).where("is_state = 1"))
+    rivals = ends.join(costs.selectExpr("channel", "event_name AS next_name", "cost AS rival"), SUCCESSOR)
+    judged = costs.join(rivals.groupBy(*STATE).agg(F.min("rival").alias("rival")), STATE, "left").join(large, "channel")
+    chosen = spill(judged.where(f"(rival IS NULL OR cost < rival) AND (too_large OR cost.fill <= {CHEAP_FILL})"))
+    gains = chosen.groupBy("channel").agg(F.expr("max(too_large) OR 10 * count(*) >= max(n_names) AS worthwhile"))
+    states = chosen.join(gains.where("worthwhile"), "channel", "left_semi").select(*STATE)
+    return None if states.isEmpty() else states
+
+
+def _eliminate(flows: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pass all that flows into the states on to their successors. Returns the new flows and the states' exits."""
+    leaving = flows.join(states, STATE, "left_semi")
+    totals = leaving.groupBy(*STATE).agg(F.sum("flow").alias("total"))
+    exits = spill(leaving.join(totals, STATE).selectExpr(*STATE, "next_name", "flow / total AS share"))
+    detours = exits.selectExpr("channel", "event_name AS next_name", "next_name AS beyond", "share")
+    passed_on = flows.join(states, STATE, "left_anti").join(detours, SUCCESSOR, "left")
+    rerouted = passed_on.withColumn("next_name", F.expr("if(share IS NULL, next_name, beyond)"))
+    merged = _without_loops(rerouted).groupBy(*STATE, "next_name").agg(F.expr("sum(flow * coalesce(share, 1)) AS flow"))
+    return spill(merged), exits
+
+
+def _solve(flows: pa.Table, launch: str, max_names: int) -> pa.Table:
+    names = pc.unique(flows["event_name"])
+    count, states = len(names), pa.concat_arrays([names, pa.array([launch, None], names.type)])
+    source, target = (pc.index_in(flows[end], states).to_numpy() for end in ("event_name", "next_name"))
+    flow = flows["flow"].to_numpy()
+    totals, to_goal = np.bincount(source, flow, count), np.bincount(source, flow * (target == count), count)
+    source, target, flow = (values[target < count] for values in (source, target, flow))
+    if count <= max_names:
+        between = np.zeros((count, count))
+        between[source, target] = flow / totals[source]
+        chances = _absorption(between, to_goal / totals)
+    else:
+        scale = np.sqrt(totals)
+        weights = flow / scale[source] / scale[target]
+        chances = _gmres(lambda x: x - np.bincount(source, weights * x[target], count), to_goal / scale) / scale
+    channel = pa.repeat(flows["channel"][0], count)
+    return pa.table({"channel": channel, "event_name": names, "launch_chance": chances.clip(0, 1)})
 
 
 def _absorption(between: np.ndarray, to_goal: np.ndarray) -> np.ndarray:
     """Solve x = between·x + to_goal on the states that can reach the goal. The others are exactly 0."""
-    hopeful = to_goal > 0
-    while (more := ~hopeful & between[:, hopeful].any(axis=1)).any():
-        hopeful |= more
+    hopeful = reached = to_goal > 0
+    while (reached := ~hopeful & between[:, reached].any(axis=1)).any():
+        hopeful = hopeful | reached
     chances = np.zeros(len(to_goal))
     chances[hopeful] = np.linalg.solve(np.eye(hopeful.sum()) - between[np.ix_(hopeful, hopeful)], to_goal[hopeful])
-    return chances.clip(0, 1)
-
-
-def _iterate(moves: DataFrame, launch: str) -> DataFrame:
-    """Lengthen all walks by one move at a time. The share `still_walking` bounds the error of every chance."""
-
-    def averaged(name: str, at_end: Column) -> Column:
-        return (F.sum(F.col("n") * F.coalesce(name, at_end)) / F.sum("n")).alias(name)
-
-    states = moves.selectExpr("channel", "event_name", "0D AS launch_chance", "1D AS still_walking").distinct()
-    while not states.where(F.col("still_walking") > TOLERANCE).isEmpty():
-        walks = moves.join(states.withColumnRenamed("event_name", "next_name"), ["channel", "next_name"], "left")
-        states = spill(
-            walks.groupBy("channel", "event_name").agg(
-                F.sum("n").alias("n_transitions"),
-                averaged("launch_chance", F.equal_null("next_name", F.lit(launch)).cast("double")),
-                averaged("still_walking", F.lit(0.0)),
-            )
-        )
-    return states.drop("still_walking")
+    return chances
+
+
+def _gmres(multiply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """Solve multiply(x) = wanted by restarted GMRES, down to rounding error.
+
+    No more flows into a state than out of it. That makes the matrix positive definite, so every restart gains.
+    """
+    solution = np.zeros(len(wanted))
+    while (error := np.linalg.norm(residual := wanted - multiply(solution))) > TOLERANCE * np.linalg.norm(solution):
+        basis, steps = np.zeros((KRYLOV_VECTORS + 1, len(wanted))), np.zeros((KRYLOV_VECTORS + 1, KRYLOV_VECTORS))
+        basis[0] = residual / error
+        for size in range(1, KRYLOV_VECTORS + 1):
+            vector = multiply(basis[size - 1])
+            for _ in range(2):
+                overlaps = basis[:size] @ vector
+                vector, steps[:size, size - 1] = vector - overlaps @ basis[:size], steps[:size, size - 1] + overlaps
+            steps[size, size - 1] = length = np.linalg.norm(vector)
+            if length < TOLERANCE:
+                break
+            basis[size] = vector / length
+        solution += np.linalg.lstsq(steps[: size + 1, :size], error * np.eye(size + 1)[0])[0] @ basis[:size]
+    return solution

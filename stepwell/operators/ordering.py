@@ -17,6 +17,8 @@ BANDS_PER_LOG_UNIT = 4096
 # monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
 IDS_PER_PARTITION = 2**33
 
+ERA_BITS = 16
+
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 in the given order.
@@ -73,10 +75,15 @@ def median_days(population: DataFrame, keys: Sequence[str], profile: Profile = P
 
 
 def running_totals(calendar: DataFrame, day: str, sums: Mapping[str, str]) -> DataFrame:
-    """Add cumulative sums to a table with one row per date. `sums` maps new columns to the columns summed."""
-    listed = calendar.agg(F.collect_list(F.struct(*calendar.columns)).alias("days"))
-    totals = {
-        name: F.expr(f"aggregate(days, 0L, (total, other) -> total + if(other.{day} <= {day}, other.{source}, 0))")
-        for name, source in sums.items()
-    }
-    return listed.select("days", F.inline("days")).withColumns(totals).drop("days")
+    """Add cumulative sums to a table with one row per date. `sums` maps new columns to the columns summed.
+
+    The sums run within eras of about 180 years, and each era starts from the total of the few before it.
+    """
+    dated = calendar.withColumn("era", F.shiftright(F.unix_date(day), ERA_BITS))
+    eras = dated.groupBy("era").agg(*(F.sum(source).alias(name) for name, source in sums.items()))
+    listed = eras.agg(F.collect_list(F.struct("*")).alias("eras")).select("eras", F.explode("eras.era").alias("era"))
+    starts = (f"aggregate(eras, 0L, (total, other) -> total + if(other.era < era, other.{name}, 0))" for name in sums)
+    offsets = listed.selectExpr("era", f"array({', '.join(starts)}) AS starts")
+    in_era = Window.partitionBy("era").orderBy(day)
+    totals = {name: F.col("starts")[at] + F.sum(source).over(in_era) for at, (name, source) in enumerate(sums.items())}
+    return dated.join(offsets, "era", "left").withColumns(totals).drop("era", "starts")

@@ -1,9 +1,11 @@
 """Fitted, resampled and predicted figures, against brute force or held-out accuracy."""
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -74,6 +76,39 @@ def test_a_channel_with_too_many_event_names_for_one_task_gets_the_same_chances(
     assert_same_rows(*(markov.launch_chances(events, ONBOARDING, max_names).collect() for max_names in (2, 100)))
 
 
+def test_a_very_long_journey_needs_few_rounds_and_gets_the_chances_of_the_direct_solver(spark, monkeypatch):
+    """One account wanders among 600 pages, now and then by way of a page of its own. Thirty others launch."""
+    events = spark.range(100_060).selectExpr(
+        "id AS event_id",
+        "if(id < 60, string(id div 2), 'bot') AS user_id",
+        f"CASE WHEN id < 60 AND id % 2 = 1 THEN '{LAUNCH}' WHEN id % 200 < 3 THEN 'rare ' || id "
+        "ELSE 'page ' || pmod(hash(id), 600) END AS event_name",
+        "TIMESTAMP_NTZ '2026-02-02' + id * INTERVAL 1 SECOND AS event_ts",
+        "event_ts AS received_ts",
+        "'A' AS channel",
+    )
+    direct = markov.launch_chances(events, ONBOARDING).collect()
+    monkeypatch.setattr(markov, "_eliminate", rounds := Mock(wraps=markov._eliminate))
+    assert_same_rows(markov.launch_chances(events, ONBOARDING, max_names=50).collect(), direct)
+    assert 1 <= rounds.call_count <= 4
+
+
+def test_a_channel_with_too_many_flows_for_one_task_is_eliminated_down_to_nothing():
+    paths = ["abcabL", "acbbca", "bL", "cdd"]
+    steps = [(key, at, name) for key, path in enumerate(paths) for at, name in enumerate(path)]
+    events = table("onboarding_events", (event(10 * key + at, str(key), name.replace("L", LAUNCH), at) for key, at, name in steps))
+    assert_same_rows(*(markov.launch_chances(events, ONBOARDING, limit, limit).collect() for limit in (0, 100)))
+
+
+def test_the_forecast_copes_with_a_hundred_thousand_weeks(spark):
+    weekly = spark.range(100_000).selectExpr(
+        "string(id % 1000) AS channel", "date_add(DATE '1600-01-03', int(7 * id)) AS week", "2L AS n", "id % 3 AS n_activated"
+    )
+    last = forecast.weekly_forecast(weekly, dt.date(1600, 1, 3)).orderBy("week").tail(1)[0]
+    launches = np.arange(99_999) % 3
+    assert last.forecast_rate == pytest.approx(100 * (launches[999::1000].sum() + 10 * launches.mean()) / (198 + 20))
+
+
 def test_prior_has_the_greatest_likelihood(spark, data_dir):
     rates = models.shrunken_activation_rates(spark, data_dir).toPandas()
     actual = export(data_dir).groupby("channel").launched.agg(["size", "sum"])
