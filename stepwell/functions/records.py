@@ -16,9 +16,8 @@ _CELL = rf'(?:"{_QUOTED}"|{_BARE})'
 CSV_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 CSV_CELL = rf'\G"?+((?<="){_QUOTED}|{_BARE})"?+,'
 
-# The first and the last line of a record whose quoted cell holds a line feed.
-OPENS_QUOTE = rf'\A(?:{_CELL},)*+"{_QUOTED}\z'
-CLOSES_QUOTE = rf'\A{_QUOTED}"(?:,{_CELL})*+\z'
+# A line that ends inside a quoted cell. Only a quote at the start of a cell opens one; others are stray text.
+ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -31,8 +30,9 @@ def csv_cells(record: ColumnOrName) -> Column:
     return F.when(plain, F.split(record, ",")).when(record.rlike(CSV_RECORD), cells)
 
 
-def has_unpaired_quote(line: ColumnOrName) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def ends_in_quotes(line: ColumnOrName) -> Column:
+    """Whether the line feed after this first line of a record belongs to a quoted cell."""
+    return column(line).contains('"') & column(line).rlike(ENDS_IN_QUOTES)
 
 
 def unescape_cell(cell: ColumnOrName) -> Column:
@@ -44,7 +44,8 @@ def json_members(text: ColumnOrName) -> Column:
 
     Values that are not strings come as their JSON text. Spark stops reading after the first complete value,
     so the text is read as the first item of a list whose second item is a digest of the text. The digest
-    comes out second only if nothing trails the object.
+    comes out second only if nothing trails the object. Spark's parser also refuses numbers of more than 1,000
+    digits and values nested about 1,000 deep, so an object with either counts as broken.
     """
     digest = F.md5(text)
     wrapped = F.concat(F.lit("["), text, F.lit(',{"'), digest, F.lit('":0}]'))

@@ -18,6 +18,7 @@ FALSE_WORDS = ["0", "false", "no", "n"]
 NOT_AVAILABLE = "N/A"
 
 DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+DOUBLE_DIGITS = 15
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -40,6 +41,14 @@ def to_number(text: ColumnOrName) -> Column:
     return F.when(column(text).rlike(DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
+def to_whole_number(text: ColumnOrName) -> Column:
+    """`to_number` rounded down. A long fraction is read as a decimal, since a double would round 5.99...9 up to 6."""
+    number = to_number(text)
+    shortened = F.regexp_replace(text, r"(\.\d{24})0*+([1-9]?)\d*+", "$1$2")
+    exact = F.when((F.length(text) > DOUBLE_DIGITS) & number.isNotNull(), shortened.try_cast("decimal(38,30)"))
+    return F.coalesce(F.floor(exact).cast("bigint"), F.floor(number))
+
+
 def to_key(text: ColumnOrName) -> Column:
     """'Verify  Email' as 'verify_email'."""
     return F.regexp_replace(F.lower(text), f"{SPACE}+", "_")

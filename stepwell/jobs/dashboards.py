@@ -1,19 +1,21 @@
 """The interactive dashboard's tables, for any number of data sets at once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stepwell.funnel import Funnel
 from stepwell.operators.alerts import alert_feed
 from stepwell.operators.evidence import graded_channels
 from stepwell.operators.funnels import funnel_table
-from stepwell.operators.insights import cards_with_evidence, with_findings
-from stepwell.operators.opportunity import benchmark_gaps
-from stepwell.operators.population import Scope, counts
+from stepwell.operators.insights import CARD_COLUMNS, cards_with_evidence, with_findings
+from stepwell.operators.opportunity import benchmark_gaps, rank_by_priority
+from stepwell.operators.population import OUTCOMES, Scope, as_population, counts, tally
 from stepwell.operators.segments import contributing_segments, root_cause_headlines
 from stepwell.operators.spikes import detect_spikes, spike_list
 from stepwell.operators.summary import executive_summary
 from stepwell.operators.trends import weekly_counts, weekly_rates
-from stepwell.settings import Assumptions, Profile
+from stepwell.settings import ATTRIBUTES, Assumptions, Profile
+from stepwell.sources.batches import publish_all
 from stepwell.workspace import materialize, materialize_all
 
 
@@ -46,3 +48,17 @@ def detail_tables(
         "segments": segments,
         "root_causes": root_cause_headlines(segments, funnel, scope=scope),
     }
+
+
+def publish_ranked_dashboard(progress: DataFrame, funnel: Funnel, assumed: Assumptions, out: str) -> DataFrame:
+    """Write the `dashboard_tables` and `insights` of a progress table. Return the cards ranked, with their alerts."""
+    merchants = materialize(tally(as_population(progress), "channel", "week", *ATTRIBUTES, *OUTCOMES))
+    cards = rank_by_priority(cards_with_evidence(merchants, funnel, assumed))
+    stored = publish_all({**dashboard_tables(merchants, funnel, assumed), "insights": cards}, out)
+    ranked = stored["insights"].select(*CARD_COLUMNS, "priority", "expected_gmv", "rank_no").drop("confidence")
+    return with_row_count(ranked, stored["alerts"], ["channel"], "n_alerts")
+
+
+def with_row_count(cards: DataFrame, rows: DataFrame, keys: Scope, name: str) -> DataFrame:
+    """Add the number of `rows` that belong to each card; 0 if there are none."""
+    return cards.join(rows.groupBy(*keys).agg(F.count("*").alias(name)), list(keys), "left").fillna(0, [name])

@@ -11,12 +11,13 @@ from stepwell.operators.insights import ANALYSIS_COLUMNS, cohort_analysis
 from stepwell.operators.population import OUTCOMES, as_population, tally
 from stepwell.operators.progress import mondays_between, progress_by_run
 from stepwell.settings import LOOKBACK_WEEKS, Profile
-from stepwell.sources.batches import BatchTable
+from stepwell.sources.batches import BatchTable, pointed_path, publish
+from stepwell.sources.files import read_files
 from stepwell.workspace import materialize
 
-SCHEMA = (
-    "run_date date, channel string, n bigint, activation_rate double, biggest_drop_step string, "
-    "drop_percentage double, evidence_tier string, median_days_to_activate double"
+INSIGHT_SCHEMA = (
+    "channel string, n bigint, activation_rate double, biggest_drop_step string, drop_percentage double, "
+    "evidence_tier string, median_days_to_activate double"
 )
 
 # A backlog shares one scan of the log per quarter, which is also the most work that a stop can lose.
@@ -28,7 +29,7 @@ class RunHistory:
 
     def __init__(self, spark: SparkSession, path: str, funnel: Funnel, weeks: int = LOOKBACK_WEEKS) -> None:
         self._funnel, self._weeks = funnel, weeks
-        self._runs = BatchTable(spark, f"{path}/runs", SCHEMA)
+        self._runs = BatchTable(spark, f"{path}/runs", f"run_date date, {INSIGHT_SCHEMA}")
 
     def catch_up(self, events: DataFrame, first: dt.date, last: dt.date) -> list[dt.date]:
         """Do the unfinished runs from `first` through `last`, and return their dates."""
@@ -40,9 +41,7 @@ class RunHistory:
 
     def run(self, events: DataFrame, run_dates: Sequence[dt.date]) -> None:
         """Do these runs, or redo them in place of their earlier rows. Other runs stay as they are."""
-        population = as_population(progress_by_run(events, self._funnel, run_dates, self._weeks), Profile.BATCH)
-        cube = materialize(tally(population, "run_date", "channel", "week", *OUTCOMES))
-        insights = cohort_analysis(cube, self._funnel, ["run_date"]).select("run_date", *ANALYSIS_COLUMNS)
+        insights = run_insights(events, self._funnel, run_dates, self._weeks)
         batch_ids = {run_date: _batch_id(run_date) for run_date in run_dates}
         self._runs.put(batch_ids.values(), insights.withColumn("batch_id", look_up(batch_ids, "run_date")))
 
@@ -51,5 +50,22 @@ class RunHistory:
         return self._runs.read()
 
 
+def run_insights(
+    events: DataFrame, funnel: Funnel, run_dates: Sequence[dt.date], weeks: int = LOOKBACK_WEEKS
+) -> DataFrame:
+    """The cohort analysis of each Monday run, from the events known at its time."""
+    population = as_population(progress_by_run(events, funnel, run_dates, weeks), Profile.BATCH)
+    cube = materialize(tally(population, "run_date", "channel", "week", *OUTCOMES))
+    return cohort_analysis(cube, funnel, ["run_date"]).select("run_date", *ANALYSIS_COLUMNS)
+
+
+def publish_run(events: DataFrame, funnel: Funnel, run_date: dt.date, out: str) -> DataFrame:
+    """Publish one run's `insights` as CSV, and read them back by way of the table's pointer file."""
+    spark = events.sparkSession
+    publish(run_insights(events, funnel, [run_date]).drop("run_date"), out, "insights", "csv")
+    # Every row has a channel, so an empty cell is the channel whose name is empty.
+    return read_files(spark, pointed_path(spark, out, "insights"), INSIGHT_SCHEMA, "csv").fillna("", ["channel"])
+
+
 def _batch_id(run_date: dt.date) -> int:
     return int(f"{run_date:%Y%m%d}")

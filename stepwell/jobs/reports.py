@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stepwell.functions.columns import look_up
 from stepwell.functions.rates import nearest, percent, rounded_percent
-from stepwell.functions.text import one_decimal, sentence
+from stepwell.functions.text import empty_to_null, one_decimal, sentence
 from stepwell.funnel import Funnel
 from stepwell.operators.funnels import funnel_table
 from stepwell.operators.insights import ANALYSIS_COLUMNS, cohort_analysis
@@ -16,7 +16,7 @@ from stepwell.operators.replies import attach_explanations
 from stepwell.operators.segments import activation_by_segment
 from stepwell.operators.spikes import batch_spikes
 from stepwell.operators.summary import side_by_side
-from stepwell.settings import OBSERVED, TIER_LABELS, Profile
+from stepwell.settings import ATTRIBUTES, OBSERVED, TIER_LABELS, Profile
 from stepwell.sources.batches import publish, publish_all
 from stepwell.workspace import materialize, materialize_all
 
@@ -63,16 +63,16 @@ def publish_report(analysis: Analysis, explanations: DataFrame, out: str) -> Dat
 def refresh_kpi_page(export: DataFrame, explanations: DataFrame, funnel: Funnel, out: str) -> DataFrame:
     """Write the page's `cards`, `funnel`, `spikes` and `segments`, and then its one row of `kpis`.
 
-    The stored row also has its figures as display text. The cohorts are those of the CSV analysis, to which
-    an empty channel is no channel.
+    The stored row also has its figures as display text. Empty text is null throughout, as in the CSV analysis.
     """
+    export = export.withColumns({name: empty_to_null(name) for name in ("channel", *ATTRIBUTES)})
     everyone = _count_once(export)
-    cohorts = everyone.where("channel != ''")
+    cohorts = everyone.where("channel IS NOT NULL")
     cards = attach_explanations(cohort_analysis(cohorts, funnel).drop("reach"), explanations)
     tables = {
         "cards": cards.withColumn("tier_label", look_up(TIER_LABELS, "evidence_tier")),
         "funnel": funnel_table(counts(cohorts, ["channel"], funnel), funnel).drop("pct"),
-        "spikes": batch_spikes(everyone.where("channel IS NOT NULL")),
+        "spikes": batch_spikes(cohorts),
         "segments": activation_by_segment(weighted(export)),
     }
     page = publish_all(tables, out)

@@ -21,12 +21,9 @@ from stepwell.operators.uploads import (
 )
 from stepwell.sources.batches import BatchTable, publish_all
 from stepwell.sources.tables import UPLOADS
-from stepwell.workspace import materialize
+from stepwell.workspace import materialize, spill
 
-REFUSAL = (
-    "{file_name} was refused: none of its {lines_total} data lines gives both a channel and a merchant's progress. "
-    "The workspace keeps its previous data."
-)
+REFUSAL = "{file_name} was refused: none of its {lines_total} data lines gives a channel and a merchant's progress."
 
 
 @dataclass(frozen=True)
@@ -37,8 +34,8 @@ class UploadRules:
     aliases: Aliases = field(default_factory=DEFAULT_ALIASES.copy)
 
     def classify(self, lines: DataFrame) -> DataFrame:
-        """Parse and classify all lines, once, for any number of readers."""
-        return materialize(classify_lines(read_fields(lines, self.aliases), self.funnel))
+        """Parse and classify all lines, once. They are kept as Parquet, so each reader takes only its columns."""
+        return spill(classify_lines(read_fields(lines, self.aliases), self.funnel))
 
 
 def ingest_uploads(lines: DataFrame, rules: UploadRules, out: str) -> DataFrame:
@@ -52,6 +49,11 @@ def ingest_uploads(lines: DataFrame, rules: UploadRules, out: str) -> DataFrame:
     return publish_all(tables, out)["accepted"]
 
 
+def with_refusals(report: DataFrame) -> DataFrame:
+    """Add an `error` for the owner of each upload of an `intake_report` that has no usable line."""
+    return report.withColumn("error", F.when(~F.col("usable"), sentence(REFUSAL)))
+
+
 class WorkspaceDatasets:
     """The data set that each workspace shows: the rows of its newest usable upload.
 
@@ -71,8 +73,7 @@ class WorkspaceDatasets:
             return
         batch_id = self._rows.next_id()
         classified = self._rules.classify(join_uploads(lines, new.select("upload_id")))
-        error = F.when(~F.col("usable"), sentence(REFUSAL)).alias("error")
-        entries = materialize(intake_report(new, classified).select(*new.columns, "usable", error))
+        entries = materialize(with_refusals(intake_report(new, classified)).select(*new.columns, "usable", "error"))
         winners = _newest_usable(self._ledger.read().unionByName(entries))
         self._rows.commit(batch_id, join_uploads(accepted_rows(classified), winners))
         self._ledger.commit(batch_id, entries)

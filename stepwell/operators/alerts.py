@@ -1,15 +1,12 @@
 """The dashboard's alerts: spikes, cohorts too small to trust, and channels well below the industry."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.functions.columns import look_up
 from stepwell.functions.rates import rounded_percent
 from stepwell.functions.text import one_decimal, sentence
-from stepwell.operators.opportunity import per_scenario
-from stepwell.operators.population import Scope, summed_count_columns
+from stepwell.operators.population import Scope, summed_count_columns, under_each
 from stepwell.operators.spikes import is_spike, weekly_moves
 from stepwell.settings import MIN_SAMPLE, Assumptions
 
@@ -55,16 +52,15 @@ def alert_feed(
     return spike_alerts.unionByName(warnings.where("message IS NOT NULL"), allowMissingColumns=True)
 
 
-def alert_counts_by_scenario(weekly: DataFrame, scenarios: Mapping[int, Assumptions]) -> DataFrame:
+def alert_counts_by_scenario(weekly: DataFrame, scenarios: DataFrame) -> DataFrame:
     """How many spike and benchmark alerts each scenario would raise. Only aggregates are tested per scenario."""
     moves = weekly_moves(weekly).select("channel", "direction", "from_rate", "to_rate")
     channels = weekly.groupBy("channel").agg(*summed_count_columns())
     rates = channels.select("channel", rounded_percent("n_activated", "n").alias("activation_rate"))
-    candidates = per_scenario(moves.unionByName(rates, allowMissingColumns=True), scenarios)
+    candidates = under_each(moves.unionByName(rates, allowMissingColumns=True), scenarios)
     raised = candidates.where(is_spike(F.col("spike_pct")) | is_below_industry(F.col("industry_pct")))
-    every_scenario = per_scenario(weekly.sparkSession.range(1, numPartitions=1), scenarios).select("scenario_id")
     return (
-        raised.unionByName(every_scenario, allowMissingColumns=True)
+        raised.unionByName(scenarios.select("scenario_id"), allowMissingColumns=True)
         .groupBy("scenario_id")
         .agg(
             F.expr("count_if(direction = 'drop') AS n_drops"),

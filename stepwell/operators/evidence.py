@@ -104,7 +104,7 @@ def concentration(population: DataFrame, scope: Scope = ()) -> DataFrame:
 
 
 def channel_evidence(channels: DataFrame, audiences: DataFrame, funnel: Funnel, scope: Scope = ()) -> DataFrame:
-    """Per channel its five `signals`, the `signal_count` that passed, and the `bullets` for its card.
+    """Per channel its `drop_ratio`, its five `signals`, the `signal_count` that passed, and its card's `bullets`.
 
     `channels` are counts with `reached`, and `audiences` come from `concentration`. Signals describe a
     finding; they have no say in its tier.
@@ -133,6 +133,6 @@ def channel_evidence(channels: DataFrame, audiences: DataFrame, funnel: Funnel,
         if signal.bullet:
             bullets.append(F.when(passed, sentence(signal.bullet, **wording)))
     tested = audiences.join(drops, keys).select(
-        *keys, F.array(*signals).alias("signals"), F.array_compact(F.array(*bullets)).alias("bullets")
+        *keys, "drop_ratio", F.array(*signals).alias("signals"), F.array_compact(F.array(*bullets)).alias("bullets")
     )
     return tested.withColumn("signal_count", F.expr("size(array_remove(signals.passed, false))"))

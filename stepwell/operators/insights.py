@@ -43,6 +43,21 @@ def cohort_analysis(population: DataFrame, funnel: Funnel, scope: Scope = ()) ->
     )
 
 
+def insight_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Two editions of the batch analysis side by side. `change_kind` is new, gone, changed or same."""
+    figures = F.struct(*ANALYSIS_COLUMNS[1:])
+    old, new = previous.select("channel", figures.alias("old")), current.select("channel", figures.alias("new"))
+    kind = "CASE WHEN old IS NULL THEN 'new' WHEN new IS NULL THEN 'gone' WHEN old = new THEN 'same' ELSE 'changed' END"
+    return new.join(old, "channel", "full").selectExpr(
+        "channel",
+        "new.*",
+        "old.activation_rate AS previous_rate",
+        "old.biggest_drop_step AS previous_step",
+        "old.evidence_tier AS previous_tier",
+        f"{kind} AS change_kind",
+    )
+
+
 def with_findings(channels: DataFrame, funnel: Funnel) -> DataFrame:
     """Add the dashboard's rounded `activation_rate`, `worst_step` and `worst_drop` to counts with `reached`."""
     return with_drops(channels).withColumns(

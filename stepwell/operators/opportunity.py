@@ -1,16 +1,13 @@
 """What fixing a channel is worth, which channel to fix first, and how channels stand against benchmarks."""
 
-from collections.abc import Mapping
-from dataclasses import asdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepwell.functions.columns import constant_rows, look_up
+from stepwell.functions.columns import look_up
 from stepwell.functions.rates import nearest, percent, rounded_percent, rounded_ratio
 from stepwell.funnel import Funnel
 from stepwell.operators.ordering import number_rows
-from stepwell.operators.population import Scope, summed_count_columns, with_totals
+from stepwell.operators.population import Scope, summed_count_columns, under_each, with_totals
 from stepwell.settings import Assumptions
 
 # A worst-step drop, in percent, from which fixing it has a high or a medium impact.
@@ -57,21 +54,14 @@ def opportunity(target_pct: Column | int, order_value: Column | int) -> dict[str
     }
 
 
-def per_scenario(rows: DataFrame, scenarios: Mapping[int, Assumptions]) -> DataFrame:
-    """Repeat already aggregated rows under every scenario, with its assumptions as columns."""
-    records = ({"scenario_id": scenario_id, **asdict(assumed)} for scenario_id, assumed in scenarios.items())
-    fields = "scenario_id bigint, order_value bigint, target_pct bigint, industry_pct bigint, spike_pct bigint"
-    return rows.select("*", F.inline(constant_rows(records, fields)))
-
-
-def opportunity_by_scenario(channels: DataFrame, scenarios: Mapping[int, Assumptions]) -> DataFrame:
+def opportunity_by_scenario(channels: DataFrame, scenarios: DataFrame) -> DataFrame:
     """The opportunity of each channel under each scenario, beside the scenario's headline.
 
     The headline applies the formula once to all merchants, so channels above the target offset those below.
     """
     company = channels.agg(*summed_count_columns()).toDF("company_n", "company_activated")
     gain = opportunity(F.col("target_pct"), F.col("order_value"))
-    own = per_scenario(with_totals(channels, company), scenarios).withColumns(gain)
+    own = under_each(with_totals(channels, company), scenarios).withColumns(gain)
     as_company = own.withColumns({"n": F.col("company_n"), "n_activated": F.col("company_activated")})
     return as_company.select(
         "scenario_id",

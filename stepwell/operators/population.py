@@ -20,6 +20,8 @@ Scope = Sequence[str]
 
 OUTCOMES = ("steps_completed", "activated", "days_to_activate")
 
+LANES_PER_TASK = 4
+
 
 def weighted(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cnt", F.expr("1L"))
@@ -79,6 +81,19 @@ def with_totals(rows: DataFrame, totals: DataFrame, scope: Scope = ()) -> DataFr
     return rows.withColumn("totals", packed).select(*rows.columns, "totals.*")
 
 
+def under_each(rows: DataFrame, cases: DataFrame) -> DataFrame:
+    """Repeat already aggregated rows for each row of `cases`, such as saved filters or scenarios, with its columns.
+
+    The rows are dealt into lanes, and each lane gets a copy of the cases. Neither side is broadcast or held in
+    memory, so both may be of any size, and the work spreads over all tasks however few the rows are.
+    """
+    tasks = _task_count(rows)
+    lanes = LANES_PER_TASK * tasks
+    dealt = rows.withColumn("lane", F.coalesce(F.pmod(F.hash(*rows.columns), F.lit(lanes)), F.lit(0)))
+    copies = cases.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return dealt.repartition(tasks, "lane").join(copies.repartition(tasks, "lane").hint("merge"), "lane").drop("lane")
+
+
 def dimension_values(population: DataFrame, scope: Scope = ()) -> DataFrame:
     """The values that each filter can offer, and the weeks, with the merchants that have them."""
     values = by_dimension(population.withColumn("week", F.col("week").cast("string")), ["channel", *ATTRIBUTES, "week"])
@@ -87,6 +102,9 @@ def dimension_values(population: DataFrame, scope: Scope = ()) -> DataFrame:
 
 def spread_channels(channels: DataFrame) -> DataFrame:
     """Partition by channel over all cores, ahead of slow work. Spark would pack rows this small into few tasks."""
-    spark = channels.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return channels.repartition(tasks, "channel")
+    return channels.repartition(_task_count(channels), "channel")
+
+
+def _task_count(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -134,7 +134,7 @@ def weakest_channel_callout(gaps: DataFrame, cards: DataFrame, funnel: Funnel, s
         gaps=F.coalesce(sentence(" ({listed})", listed=empty_to_null(F.concat_ws(", ", *shortfalls))), nothing),
         drop=one_decimal("worst_drop"),
         step=funnel.label_at(funnel.order_of_key("worst_step")),
-        fact=F.coalesce(sentence("; {bullet}", bullet=F.get("bullets", 0)), nothing),
+        fact=F.coalesce(sentence("; {bullet}", bullet=F.lower(F.get("bullets", 0))), nothing),
     )
     shown = ["activation_rate", "gap_to_company", "gap_to_industry", "worst_step", "worst_drop"]
     return weakest.select(*keys, *shown, callout.alias("callout"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stepwell.functions.columns import computed_once, constant_rows
 from stepwell.functions.dates import parse_date, week_key
 from stepwell.functions.records import csv_cells, unescape_cell
-from stepwell.functions.text import strip, to_flag, to_key, to_number
+from stepwell.functions.text import strip, to_flag, to_key, to_number, to_whole_number
 from stepwell.funnel import Funnel
 from stepwell.operators.population import weighted
 from stepwell.settings import ATTRIBUTES
@@ -153,7 +153,7 @@ def classify_lines(fields: DataFrame, funnel: Funnel) -> DataFrame:
     """
     flag = to_flag("activated_text")
     implied = F.coalesce(funnel.order_of_key(to_key("dropped_text")) - 1, F.when(F.col("flag"), funnel.last))
-    raw_steps = F.when(F.isnull("steps_text"), implied).otherwise(F.floor(to_number("steps_text")))
+    raw_steps = F.when(F.isnull("steps_text"), implied).otherwise(to_whole_number("steps_text"))
     reason = """CASE WHEN channel IS NULL THEN 'no_channel'
                      WHEN raw_steps IS NOT NULL THEN NULL
                      WHEN steps_text IS NOT NULL THEN 'bad_steps'

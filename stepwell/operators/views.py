@@ -1,59 +1,48 @@
-"""Dashboard filters. All views are applied in one pass, after which `filter_id` is the scope of any operator."""
+"""Dashboard filters. All views are applied in one pass, after which `filter_id` is the scope of any operator.
 
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+A saved filter has a list of allowed values for each of `LISTS`. A null list allows all. An empty list could show
+nothing, so a filter with one is refused.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepwell.functions.columns import constant_rows
+from stepwell.operators.population import Scope, under_each
 from stepwell.settings import ATTRIBUTES
 
 VIEW_SCOPE = ("filter_id",)
 LISTS = ("channels", "business_types", "devices", "seller_types")
 
-Allowed = Sequence[str | None] | None
 
+def refused_filters(saved_filters: DataFrame) -> DataFrame:
+    """The id and name of each refused filter, with its `empty_lists`."""
+    refused = _with_empty_lists(saved_filters).where("size(empty_lists) > 0")
+    return refused.select("filter_id", "filter_name", "empty_lists")
 
-@dataclass(frozen=True)
-class View:
-    """The values that a filter lets through. None allows all. An empty list could show nothing and is refused."""
 
-    filter_id: int
-    channels: Allowed = None
-    business_types: Allowed = None
-    devices: Allowed = None
-    seller_types: Allowed = None
-
-    def __post_init__(self) -> None:
-        empty = [name for name in LISTS if getattr(self, name) is not None and not getattr(self, name)]
-        if empty:
-            raise ValueError(f"Filter {self.filter_id} has nothing ticked in {', '.join(empty)}")
-
-
-def with_empty_lists(saved_filters: DataFrame) -> DataFrame:
-    """Add `empty_lists`, the lists for which a saved filter must be refused."""
-    names = ", ".join(f"CASE WHEN size({name}) = 0 THEN '{name}' END" for name in LISTS)
-    return saved_filters.withColumn("empty_lists", F.expr(f"array_compact(array({names}))"))
-
-
-def apply_views(population: DataFrame, views: Iterable[View]) -> DataFrame:
-    """The population under each view, told apart by `filter_id`. Pass a `tally`, as each row meets every view.
+def apply_views(population: DataFrame, saved_filters: DataFrame, scope: Scope = ()) -> DataFrame:
+    """Each data set under each filter that is not refused, told apart by `filter_id`. Pass a `tally`.
 
     An unknown attribute passes every filter. A selected channel stays on the dashboard even if the other
     filters leave it nobody, so its excluded rows remain as blank rows of weight 0.
     """
-    fields = ", ".join(["filter_id bigint", *(f"{name} array<string>" for name in LISTS)])
+    views = _with_empty_lists(saved_filters).where("size(empty_lists) = 0").select("filter_id", *LISTS)
     allowed = (f"({name}s IS NULL OR {name} IS NULL OR array_contains({name}s, {name}))" for name in ATTRIBUTES)
-    details = [name for name in population.columns if name not in ("channel", "cnt")]
+    details = [name for name in population.columns if name not in (*scope, "channel", "cnt")]
     return (
-        population.select("*", F.inline(constant_rows(map(asdict, views), fields)))
+        under_each(population, views)
         .where("channels IS NULL OR array_contains(channels, channel)")
         .withColumn("shown", F.expr(" AND ".join(allowed)))
         .selectExpr(
+            *scope,
             "filter_id",
             "channel",
             *(f"CASE WHEN shown THEN {name} END AS {name}" for name in details),
             "if(shown, cnt, 0) AS cnt",
         )
     )
+
+
+def _with_empty_lists(saved_filters: DataFrame) -> DataFrame:
+    names = ", ".join(f"CASE WHEN size({name}) = 0 THEN '{name}' END" for name in LISTS)
+    return saved_filters.withColumn("empty_lists", F.expr(f"array_compact(array({names}))"))

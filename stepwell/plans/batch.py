@@ -5,25 +5,26 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepwell.jobs.dashboards import publish_ranked_dashboard
 from stepwell.jobs.explanations import ExplanationStore
-from stepwell.jobs.history import RunHistory
+from stepwell.jobs.history import RunHistory, publish_run
 from stepwell.jobs.progress_table import ProgressTable
 from stepwell.jobs.reports import publish_report, refresh_kpi_page, run_cohort_analysis
-from stepwell.models.generators import URL_VARIABLE, ChatModel
-from stepwell.operators.insights import ANALYSIS_COLUMNS
+from stepwell.models.generators import ChatModel
+from stepwell.operators.insights import ANALYSIS_COLUMNS, insight_changes
 from stepwell.operators.population import OUTCOMES, weighted
-from stepwell.operators.progress import lookback, merchant_progress, mondays_between, progress_by_run
+from stepwell.operators.progress import merchant_progress, mondays_between, progress_by_run
 from stepwell.operators.prompts import cohort_prompts, explain
 from stepwell.operators.quality import export_failures
 from stepwell.operators.replies import channel_explanations
 from stepwell.operators.trends import restatements
 from stepwell.plans.inputs import FIRST_RUN_DATE, RUN_DATE, events_and_funnel, export_population, output_folder
-from stepwell.settings import LOOKBACK_WEEKS
-from stepwell.sources.batches import BatchTable, publish
+from stepwell.settings import LOOKBACK_WEEKS, Assumptions
+from stepwell.sources.batches import BatchTable, publish, published_path
 from stepwell.sources.catalogs import read_funnel
-from stepwell.sources.csv_files import read_csv
+from stepwell.sources.csv_files import SOURCE_FILE, read_csv
 from stepwell.sources.events import EventSource
-from stepwell.sources.tables import EVENTS, EXPORT, read_table, table_path
+from stepwell.sources.tables import EVENTS, EXPORT, EXPORT_ESSENTIALS, read_table, table_path
 from stepwell.streaming.archive import EventArchive
 
 
@@ -52,7 +53,7 @@ def cohort_analysis_from_csv(
     """
     out = output_folder(spark, out, "csv-analysis")
     if csv:
-        progress = read_csv(spark, csv, EXPORT)
+        progress = read_csv(spark, csv, EXPORT, EXPORT_ESSENTIALS)
     else:
         progress = publish(read_table(spark, data_dir, "merchant_export"), out, "merchant_export", "csv")
     return run_cohort_analysis(progress, read_funnel(spark, data_dir), out).insights.select(*ANALYSIS_COLUMNS)
@@ -93,11 +94,9 @@ def weekly_report_run(
     replies, unless `generate` asks the configured model for new ones.
     """
     model = ChatModel.from_environment() if generate else None
-    if generate and not model:
-        raise ValueError(f"Set {URL_VARIABLE} to have explanations generated")
     funnel = read_funnel(spark, data_dir)
     if csv:
-        progress = read_csv(spark, csv, EXPORT)
+        progress = read_csv(spark, csv, EXPORT, EXPORT_ESSENTIALS)
     else:
         progress = merchant_progress(_recent_events(spark, data_dir, source, location, run_date, weeks), funnel)
     out = output_folder(spark, out, "weekly-report")
@@ -123,6 +122,55 @@ def scheduled_weekly_runs(
     return history.read().where(F.col("run_date").between(first, last))
 
 
+def insights_republish(
+    spark: SparkSession, data_dir: str, *, run_date: dt.date = RUN_DATE, out: str | None = None
+) -> DataFrame:
+    """Publish last Monday's insights and then this Monday's in their place, and show what changed for their readers.
+
+    Readers find the current CSV files through the text file `<out>/insights/CURRENT`. A weekly schedule needs only
+    `insights_publish`.
+    """
+    out = output_folder(spark, out, "insights")
+    previous = insights_publish(spark, data_dir, run_date=run_date - dt.timedelta(weeks=1), out=out)
+    return insight_changes(previous, insights_publish(spark, data_dir, run_date=run_date, out=out))
+
+
+def insights_publish(
+    spark: SparkSession, data_dir: str, *, run_date: dt.date = RUN_DATE, out: str | None = None
+) -> DataFrame:
+    """Replace the published insights with those of one Monday run, and return them as a reader finds them."""
+    return publish_run(*events_and_funnel(spark, data_dir), run_date, output_folder(spark, out, "insights"))
+
+
+def event_csv_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv: str,
+    run_date: dt.date = RUN_DATE,
+    weeks: int = LOOKBACK_WEEKS,
+    assumed: Assumptions = Assumptions(),
+    out: str | None = None,
+) -> DataFrame:
+    """Go from the seven-column event log in the folder `csv`, through the progress CSV, to the ranked dashboard."""
+    funnel, out = read_funnel(spark, data_dir), output_folder(spark, out, "event-dashboard")
+    events = EventSource("csv", csv).read(spark, since=run_date - dt.timedelta(weeks=weeks))
+    publish(merchant_progress(events, funnel), out, "progress", "csv")
+    progress = read_csv(spark, published_path(spark, out, "progress"), EXPORT, EXPORT_ESSENTIALS)
+    return publish_ranked_dashboard(progress, funnel, assumed, out)
+
+
+def export_folder_load(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Load wide CSV exports, whatever the order and number of their columns, into one typed progress table.
+
+    `data_dir` holds the files themselves. A row's `source_name` tells how its file's name starts: with "export",
+    with "extract", or else with its first word.
+    """
+    rows = read_csv(spark, data_dir, EXPORT, EXPORT_ESSENTIALS)
+    source_name = F.regexp_extract(SOURCE_FILE, r"\A(export|extract|\p{L}*)", 1).alias("source_name")
+    return publish(rows.select(source_name, "*").drop(SOURCE_FILE), output_folder(spark, out, "exports"), "progress")
+
+
 def cohort_restatements(
     spark: SparkSession, data_dir: str, *, first: dt.date = FIRST_RUN_DATE, last: dt.date = RUN_DATE
 ) -> DataFrame:
@@ -144,7 +192,7 @@ def progress_weekly_upsert(
 ) -> DataFrame:
     """Merge each week's arrivals into the stored progress table, and return the log of what changed.
 
-    While the log is still growing, give `received_before`, so that the unfinished week waits for the next run.
+    A later run on a log that has grown completes the weeks that were open. `received_before` leaves them out instead.
     """
     table = ProgressTable(spark, output_folder(spark, out, "progress-table"), read_funnel(spark, data_dir))
     table.merge_weeks(read_table(spark, data_dir, "onboarding_events"), received_before)
@@ -186,4 +234,4 @@ def _recent_events(
     spark: SparkSession, data_dir: str, source: str | None, location: str | None, run_date: dt.date, weeks: int
 ) -> DataFrame:
     chosen = EventSource.choose(table_path(data_dir, "onboarding_events"), source, location)
-    return lookback(chosen.read(spark), run_date, weeks)
+    return chosen.read(spark, since=run_date - dt.timedelta(weeks=weeks))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.operators import spikes
+from stepwell.operators.changes import change_impact, change_weeks
 from stepwell.operators.trends import weekly_counts, weekly_grid, weekly_matrix
 from stepwell.plans.inputs import export_population
 from stepwell.settings import SEGMENT_DIMENSIONS, Profile
@@ -40,6 +41,13 @@ def annotated_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spikes.spike_list(spikes.with_notes(found, read_table(spark, data_dir, "week_annotations")), "week_start")
 
 
+def annotated_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each channel's drop at every step in the six weeks before and after each noted product change."""
+    funnel = read_funnel(spark, data_dir)
+    changes = change_weeks(read_table(spark, data_dir, "week_annotations"))
+    return change_impact(weekly_counts(export_population(spark, data_dir), funnel), changes, funnel)
+
+
 def spike_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the spikes that are statistically reliable from the noise of small weeks."""
     return spikes.significance(spikes.detect_spikes(_weekly(spark, data_dir))).withColumnRenamed("week", "week_start")

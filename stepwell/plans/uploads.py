@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwell.funnel import ONBOARDING
 from stepwell.jobs.dashboards import dashboard_tables, detail_tables
-from stepwell.jobs.uploads import UploadRules, WorkspaceDatasets, ingest_uploads
+from stepwell.jobs.uploads import UploadRules, WorkspaceDatasets, ingest_uploads, with_refusals
 from stepwell.operators import uploads
 from stepwell.operators.insights import CARD_COLUMNS, cards_with_evidence
 from stepwell.operators.uploads import UPLOAD_SCOPE
@@ -75,22 +74,35 @@ def upload_to_summary(
 
 
 def dashboard_from_files(
-    spark: SparkSession, data_dir: str, *, assumed: Assumptions = Assumptions(), out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog_dir: str | None = None,
+    assumed: Assumptions = Assumptions(),
+    out: str | None = None,
 ) -> DataFrame:
     """Ingest a folder of raw CSV files, store every dashboard tab of each file, and return the summaries.
 
-    `data_dir` holds the files themselves. They are read with the standard steps and header names.
+    `data_dir` holds the files themselves. They are read with the standard steps and header names, or with those of
+    the data folder `catalog_dir`. The stored `uploads` have each file's line counts, and an `error` if it is unusable.
     """
-    out = output_folder(spark, out, "file-dashboards")
+    rules = upload_rules(spark, catalog_dir) if catalog_dir else UploadRules()
     files, lines = read_upload_files(spark, data_dir)
-    merchants = uploads.upload_population(ingest_uploads(lines, UploadRules(), out))
-    tables = {
-        "uploads": files,
-        **dashboard_tables(merchants, ONBOARDING, assumed, UPLOAD_SCOPE),
-        **detail_tables(merchants, ONBOARDING, assumed, UPLOAD_SCOPE),
+    classified, out = rules.classify(lines), output_folder(spark, out, "file-dashboards")
+    intake = {
+        "accepted": uploads.accepted_rows(classified),
+        "quarantine": uploads.rejected_lines(classified),
+        "uploads": with_refusals(uploads.intake_report(files, classified)),
+    }
+    intake = publish_all(intake, out)
+    merchants = uploads.upload_population(intake["accepted"])
+    tabs = {
+        **dashboard_tables(merchants, rules.funnel, assumed, UPLOAD_SCOPE),
+        **detail_tables(merchants, rules.funnel, assumed, UPLOAD_SCOPE),
     }
-    stored = publish_all(tables, out)
-    return stored["uploads"].select("upload_id", "file_name").join(stored["summary"], "upload_id", "left")
+    summaries = publish_all(tabs, out)["summary"].drop("n").withColumnRenamed("insight", "sentence")
+    counted = intake["uploads"].selectExpr("upload_id", "file_name", "lines_used AS n", "lines_skipped")
+    return counted.join(summaries, "upload_id", "left")
 
 
 def _fields(spark: SparkSession, data_dir: str) -> DataFrame:

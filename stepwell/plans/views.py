@@ -3,28 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.functions.rates import percent_or_zero
-from stepwell.jobs.dashboards import dashboard_tables, detail_tables
+from stepwell.jobs.dashboards import dashboard_tables, detail_tables, with_row_count
+from stepwell.jobs.uploads import WorkspaceDatasets
 from stepwell.operators import insights, summary
 from stepwell.operators.ordering import median_days
 from stepwell.operators.population import OUTCOMES, counts, tally
 from stepwell.operators.segments import contributing_segments
 from stepwell.operators.spikes import detect_spikes, spike_list
 from stepwell.operators.trends import weekly_counts
-from stepwell.operators.views import VIEW_SCOPE, apply_views, with_empty_lists
-from stepwell.plans.inputs import export_population, output_folder
+from stepwell.operators.uploads import upload_population
+from stepwell.operators.views import VIEW_SCOPE, apply_views, refused_filters
+from stepwell.plans.inputs import export_population, output_folder, upload_rules
 from stepwell.settings import ATTRIBUTES, SEGMENT_DIMENSIONS, Assumptions
 from stepwell.sources.batches import publish, publish_all
-from stepwell.sources.catalogs import read_funnel, read_views
+from stepwell.sources.catalogs import read_funnel
 from stepwell.sources.tables import read_table
-from stepwell.workspace import materialize
+from stepwell.workspace import materialize, spill
 
 VIEW_CHANNEL = (*VIEW_SCOPE, "channel")
 
 
 def view_channel_activation(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Give each selected channel's activation under every saved filter, and store the `refused_filters`."""
-    saved = with_empty_lists(read_table(spark, data_dir, "saved_filters"))
-    refused = saved.where("size(empty_lists) > 0").select("filter_id", "filter_name", "empty_lists")
+    refused = refused_filters(read_table(spark, data_dir, "saved_filters"))
     publish(refused, output_folder(spark, out, "views"), "refused_filters")
     channels = counts(_under_views(spark, data_dir, "activated"), VIEW_CHANNEL)
     return channels.withColumn("activation_rate", percent_or_zero("n_activated", "n"))
@@ -86,7 +87,30 @@ def view_dashboards(
     return publish_all(tables, output_folder(spark, out, "view-dashboards"))["summary"]
 
 
+def workspace_filtered_dashboards(
+    spark: SparkSession, data_dir: str, *, assumed: Assumptions = Assumptions(), out: str | None = None
+) -> DataFrame:
+    """Store each workspace's dashboard of its current upload under every saved filter, and return the insight cards."""
+    rules, out = upload_rules(spark, data_dir), output_folder(spark, out, "workspace-dashboards")
+    datasets = WorkspaceDatasets(spark, f"{out}/datasets", rules)
+    datasets.apply(read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines"))
+    saved = read_table(spark, data_dir, "saved_filters")
+
+    workspace, columns = ("workspace_id", "upload_id"), ("channel", "week", *ATTRIBUTES, *OUTCOMES)
+    scope = (*workspace, *VIEW_SCOPE)
+    current = tally(upload_population(datasets.current_rows()), *workspace, *columns)
+    merchants = spill(tally(apply_views(current, saved, workspace), *scope, *columns))
+    tables = {
+        **dashboard_tables(merchants, rules.funnel, assumed, scope),
+        "insights": insights.cards_with_evidence(merchants, rules.funnel, assumed, scope),
+        "refused_filters": refused_filters(saved),
+    }
+    stored = publish_all(tables, out)
+    cards = stored["insights"].select(*scope, *insights.CARD_COLUMNS, "priority", "expected_gmv", "drop_ratio")
+    return with_row_count(cards.drop("confidence"), stored["spikes"], ["workspace_id", *VIEW_CHANNEL], "n_spikes")
+
+
 def _under_views(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The export under every saved filter, tallied by view, channel and `columns`."""
     merchants = export_population(spark, data_dir, *dict.fromkeys([*ATTRIBUTES, *columns]))
-    return tally(apply_views(merchants, read_views(spark, data_dir)), *VIEW_CHANNEL, *columns)
+    return tally(apply_views(merchants, read_table(spark, data_dir, "saved_filters")), *VIEW_CHANNEL, *columns)

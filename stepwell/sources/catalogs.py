@@ -1,19 +1,15 @@
-"""The hand-maintained tables that configure a job, loaded as plain parameters after a check of their size."""
+"""The tables that configure a job. Steps and header names become plain parameters, after a check of their size."""
 
-import logging
-from dataclasses import fields
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from stepwell.funnel import Funnel, Step
-from stepwell.operators.views import LISTS, View
 from stepwell.settings import Assumptions
 from stepwell.sources.tables import read_table
 
 MAX_CATALOG_ROWS = 10_000
 
-log = logging.getLogger(__name__)
-
 
 def catalog_rows(catalog: DataFrame, max_rows: int = MAX_CATALOG_ROWS) -> list[Row]:
     """All rows of a configuration table. A table too large to be configuration is an error; it is never cut off."""
@@ -39,21 +35,11 @@ def read_aliases(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
     return aliases
 
 
-def read_views(spark: SparkSession, data_dir: str) -> list[View]:
-    """The saved filters. Those that are refused for an empty list are logged and left out."""
-    views = []
-    for saved in catalog_rows(read_table(spark, data_dir, "saved_filters").select("filter_id", *LISTS)):
-        try:
-            views.append(View(*saved))
-        except ValueError as refusal:
-            log.warning("%s, and is left out", refusal)
-    return views
-
-
-def read_scenarios(spark: SparkSession, data_dir: str) -> dict[int, Assumptions]:
-    """The saved assumptions by scenario id. A value left null takes its default."""
-    names = [field.name for field in fields(Assumptions)]
-    return {
-        row.scenario_id: Assumptions(**{name: row[name] for name in names if row[name] is not None})
-        for row in catalog_rows(read_table(spark, data_dir, "assumption_sets"))
-    }
+def read_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved assumptions with their `scenario_id`. Users add to them, so they stay a table of any size.
+
+    A value left null takes its default.
+    """
+    defaults = asdict(Assumptions())
+    values = (f"bigint(coalesce({name}, {default})) AS {name}" for name, default in defaults.items())
+    return read_table(spark, data_dir, "assumption_sets").selectExpr("scenario_id", *values)

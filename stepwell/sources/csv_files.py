@@ -1,15 +1,132 @@
-"""CSV files that someone else wrote, and that may each be huge."""
+"""CSV files that someone else wrote, and that may each be huge.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark's CSV reader applies one header to all files, and reads a file in a single task once cells may hold line
+feeds. So headers are looked at file by file, and such files are read as plain text, which splits anywhere.
+"""
 
-from stepwell.functions.records import has_unpaired_quote
-from stepwell.sources.files import read_files
+import csv
+import re
+from collections.abc import Collection
+from functools import reduce
+from urllib.parse import unquote
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV files whose header lists the columns of `schema`. Empty text is null.
+from stepwell.functions.columns import computed_once
+from stepwell.functions.records import ends_in_quotes
+from stepwell.sources.files import READ_OPTIONS, no_rows, read_files
+from stepwell.workspace import spill
 
-    Spark can split a file over tasks only if no cell holds a line feed, so a quick pass first finds out.
+SOURCE_FILE = "source_file"
+
+_BLOCK = ["path", "block"]
+
+
+def read_csv(spark: SparkSession, path: str, schema: str, required: Collection[str] | None = None) -> DataFrame:
+    """Read the columns of `schema` by name, each file under its own header, and add each row's `SOURCE_FILE` name.
+
+    A column that a file lacks is null, but if it is `required` (by default all are) this raises before any row is
+    read. Unknown columns are ignored, and of two with the same name the last counts. Empty text is null.
+    """
+    wanted = StructType.fromDDL(schema)
+    files = _lines(spark, path).where(r"text NOT IN ('', '\r')").groupBy("path")
+    has_line_break = ends_in_quotes("text") | F.rtrim("text", F.lit("\r")).contains("\r")
+    files = files.agg(F.min_by("text", F.struct("block", "row")), F.max(has_line_break))
+    layouts: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    for file, header, multiline in files.collect():
+        file = _plain_path(file)
+        names = _column_names(spark, file, header)
+        if missing := [name for name in (wanted.names if required is None else required) if name not in names]:
+            raise ValueError(f"The header of {file} lacks {', '.join(missing)}")
+        layouts.setdefault((names, multiline), []).append(file)
+    parts = [_read_layout(spark, paths, *layout, wanted) for layout, paths in layouts.items()]
+    return reduce(DataFrame.union, parts) if parts else no_rows(spark, f"{schema}, {SOURCE_FILE} string")
+
+
+def csv_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every record of the files: its file's `path`, the `line_no` on which it starts, and its `text` without line end.
+
+    Whether a line starts inside quotes depends on all lines before it. But a line can only keep that state, flip it
+    or set it, and so can a whole block of lines. Each block is therefore worked out by itself, and only one row per
+    block passes through a task per file.
     """
-    line_per_record = spark.read.text(path).where(has_unpaired_quote("value")).isEmpty()
-    return read_files(spark, path, schema, "csv", multiLine=not line_per_record)
+    from_outside, from_inside = ends_in_quotes("text"), ends_in_quotes(F.concat(F.lit('"'), "text"))
+    in_block, in_file = Window.partitionBy(*_BLOCK).orderBy("row"), Window.partitionBy("path").orderBy("block")
+    lines = _lines(spark, paths).withColumn("effect", computed_once(F.array(from_outside, from_inside)))
+    lines = spill(_with_joint_effect(lines, in_block).withColumn("row", F.row_number().over(in_block)))
+
+    blocks = lines.groupBy(*_BLOCK).agg(F.max_by("effect", "row").alias("effect"), F.count("*").alias("n_lines"))
+    entries = _with_joint_effect(blocks, in_file).select(
+        *_BLOCK,
+        F.lag(F.col("effect")[0], default=False).over(in_file).alias("entered_open"),
+        (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("lines_before"),
+    )
+    placed = lines.join(entries, _BLOCK).withColumn("open", F.expr("effect[int(entered_open)]"))
+    continues = F.coalesce(F.lag("open").over(in_block), "entered_open")
+    placed = placed.withColumn("line_no", F.when(~continues, F.col("lines_before") + F.col("row")))
+    parts = spill(_joined_parts(placed, in_block, _BLOCK, "row"))
+
+    is_whole = F.expr("line_no IS NOT NULL AND NOT open")
+    end_then_start = Window.partitionBy("path").orderBy("block", F.asc_nulls_first("line_no"))
+    crossing = _joined_parts(parts.where(~is_whole), end_then_start, ["path"], "block")
+    records = parts.where(is_whole).drop("block").unionByName(crossing)
+    return records.selectExpr("path", "line_no", r"if(endswith(text, '\r'), left(text, len(text) - 1), text) AS text")
+
+
+def file_name(path: str) -> Column:
+    """The name of a file from its path as Spark reports it, which is a URL."""
+    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines in blocks as the tasks read them. A carriage return stays part of its line."""
+    position = ("_metadata.file_block_start AS block", "monotonically_increasing_id() AS row")
+    return spark.read.text(paths, lineSep="\n").selectExpr("_metadata.file_path AS path", *position, "value AS text")
+
+
+def _with_joint_effect(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Replace each `effect` by that of all rows so far: whether they end in quotes from outside, and from inside."""
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("flipped", F.count_if(F.expr("effect[0] AND NOT effect[1]")).over(so_far) % 2 == 1)
+    last_set = F.last(F.expr("CASE WHEN effect[0] = effect[1] THEN effect[0] != flipped END"), True).over(so_far)
+    joint = F.expr("array(coalesce(last_set, false) != flipped, coalesce(last_set, true) != flipped)")
+    return rows.withColumn("last_set", last_set).withColumn("effect", joint).drop("flipped", "last_set")
+
+
+def _joined_parts(parts: DataFrame, order: WindowSpec, keys: list[str], position: str) -> DataFrame:
+    """Append each part without a `line_no` to the last one before it that has one."""
+    numbered = parts.withColumn("line_no", F.max("line_no").over(order))
+    text = F.expr(rf"array_join(sort_array(collect_list(struct({position}, text))).text, '\n') AS text")
+    return numbered.groupBy(*keys, "line_no").agg(text, F.max_by("open", position).alias("open"))
+
+
+def _plain_path(url: str) -> str:
+    """A path that Spark's readers take for exactly this file, with no character read as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url))
+
+
+def _column_names(spark: SparkSession, path: str, first_line: str) -> tuple[str, ...]:
+    if first_line.count('"') % 2:
+        return tuple(spark.read.csv(path, multiLine=True, escape='"').first())
+    return tuple(next(csv.reader([first_line])))
+
+
+def _read_layout(
+    spark: SparkSession, paths: list[str], names: tuple[str, ...], multiline: bool, wanted: StructType
+) -> DataFrame:
+    places = {name: f"cell{place}" for place, name in enumerate(names) if name in wanted.names}
+    kinds = {cell: wanted[name].dataType for name, cell in places.items()}
+    cells = [f"cell{place}" for place in range(len(names))]
+    layout = StructType([StructField(cell, kinds.get(cell, StringType())) for cell in cells])
+    if multiline:
+        records = csv_records(spark, paths).where("text != ''")
+        headers = spill(records.groupBy("path").agg(F.min("line_no").alias("line_no")))
+        parsed = F.from_csv("text", layout.toDDL(), {**READ_OPTIONS["csv"], "header": "false", "multiLine": "false"})
+        rows = records.join(headers, ["path", "line_no"], "left_anti").select("path", F.inline(F.array(parsed)))
+    else:
+        rows = read_files(spark, paths, layout.toDDL(), "csv", multiLine=False, enforceSchema=True)
+        rows = rows.selectExpr("_metadata.file_path AS path", "*")
+    columns = (F.expr(places.get(field.name, "NULL")).cast(field.dataType).alias(field.name) for field in wanted)
+    return rows.select(*columns, file_name("path").alias(SOURCE_FILE))

@@ -1,5 +1,6 @@
 """Where the event log comes from: files, a catalog table or a warehouse connection."""
 
+import datetime as dt
 import json
 import os
 from collections.abc import Mapping
@@ -9,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from stepwell.functions.dates import in_utc
+from stepwell.functions.dates import in_utc, instant
 from stepwell.settings import ATTRIBUTES
 from stepwell.sources.csv_files import read_csv
 from stepwell.sources.files import READ_OPTIONS, read_files
-from stepwell.sources.tables import EVENTS
+from stepwell.sources.tables import PLAIN_EVENTS
 
 KIND_VARIABLE = "STEPWELL_SOURCE"
 LOCATION_VARIABLE = "STEPWELL_SOURCE_LOCATION"
@@ -29,6 +30,7 @@ WAREHOUSES = {
 KINDS = (*READ_OPTIONS, "table", *WAREHOUSES)
 
 JDBC_CONNECTIONS = 32
+JDBC_SPLIT_OPTIONS = ("partitionColumn", "numPartitions", "lowerBound", "upperBound")
 
 
 @dataclass(frozen=True)
@@ -56,42 +58,58 @@ class EventSource:
             json.loads(os.environ.get(OPTIONS_VARIABLE, "{}")),
         )
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The columns that the progress rollup needs, in their declared types, and `event_date` if there is one."""
+    def read(self, spark: SparkSession, since: dt.date | None = None) -> DataFrame:
+        """The seven columns of `PLAIN_EVENTS`, from the UTC midnight of `since` on. The source needs no others.
+
+        The bound is put on the column as it is stored, so that the source itself can skip older rows. Of a log that
+        is partitioned by `event_date`, as the archive is, the earlier dates are not even opened.
+        """
         if self.kind == "csv":
-            events = read_csv(spark, self.location, EVENTS)
-        elif self.kind in READ_OPTIONS:
-            events = read_files(spark, self.location, EVENTS, self.kind)
+            events = read_csv(spark, self.location, PLAIN_EVENTS)
+        elif self.kind == "json":
+            events = read_files(spark, self.location, PLAIN_EVENTS, "json")
+        elif self.kind == "parquet":
+            events = spark.read.parquet(self.location)
         elif self.kind == "table":
             events = spark.table(self.location)
         else:
-            events = self._read_warehouse(spark)
-        texts = [F.col(name).cast("string").alias(name) for name in ("user_id", "event_name", "channel", *ATTRIBUTES)]
+            events = self._read_warehouse(spark, since)
         zoned = isinstance(events.select("event_ts").schema[0].dataType, TimestampType)
-        event_ts = in_utc("event_ts") if zoned else F.col("event_ts").cast("timestamp_ntz")
-        return events.select(*texts, event_ts.alias("event_ts"), *({"event_date"} & set(events.columns)))
+        stored_ts = F.col("event_ts") if zoned else F.col("event_ts").cast("timestamp_ntz")
+        if since:
+            events = events.where(stored_ts >= (F.expr(f"TIMESTAMP '{since} 00:00:00Z'") if zoned else instant(since)))
+            if "event_date" in events.columns:
+                events = events.where(F.col("event_date") >= since)
+        texts = [F.col(name).cast("string").alias(name) for name in ("user_id", "event_name", "channel", *ATTRIBUTES)]
+        return events.select(*texts, (in_utc(stored_ts) if zoned else stored_ts).alias("event_ts"))
 
-    def _read_warehouse(self, spark: SparkSession) -> DataFrame:
+    def _read_warehouse(self, spark: SparkSession, since: dt.date | None) -> DataFrame:
         fmt, table_option = WAREHOUSES[self.kind]
         options = dict(self.options)
         if fmt == "jdbc":
-            options = _parallel_jdbc_options(spark, self.location, options)
+            options = _parallel_jdbc_options(spark, self.location, options, since)
         return spark.read.load(format=fmt, **{table_option: self.location}, **options)
 
 
-def _parallel_jdbc_options(spark: SparkSession, table: str, options: dict[str, str]) -> dict[str, str]:
-    """Split the read into ranges of `partitionColumn`. Left alone, Spark pulls a JDBC table through one task."""
+def _parallel_jdbc_options(
+    spark: SparkSession, table: str, options: dict[str, str], since: dt.date | None
+) -> dict[str, str]:
+    """Split the read into ranges of `partitionColumn`. Left alone, Spark pulls a JDBC table through one task.
+
+    The default is `event_id` if the table has it, since wrong client clocks stretch the range of `event_ts`.
+    """
     if "url" not in options:
         raise ValueError(f"A JDBC source needs the option 'url', for example in {OPTIONS_VARIABLE}")
+    split = {name: options.pop(name) for name in JDBC_SPLIT_OPTIONS if name in options}
     options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **options}
-    split = {
-        "partitionColumn": options.pop("partitionColumn", "event_id"),
-        "numPartitions": options.pop("numPartitions", str(JDBC_CONNECTIONS)),
-    }
-    if "lowerBound" not in options:
+    if "partitionColumn" not in split:
+        columns = spark.read.load(format="jdbc", dbtable=table, **options).columns
+        split["partitionColumn"] = "event_id" if "event_id" in map(str.lower, columns) else "event_ts"
+    if "lowerBound" not in split:
         query = "SELECT MIN({partitionColumn}) AS lo, MAX({partitionColumn}) AS hi FROM ".format(**split) + table
-        lowest, highest = spark.read.load(format="jdbc", query=query, **options).first()
+        recent = f" WHERE event_ts >= '{since}'" if since else ""
+        lowest, highest = spark.read.load(format="jdbc", query=query + recent, **options).first()
         if lowest is None:
             return options
         split.update(lowerBound=str(lowest), upperBound=str(highest))
-    return {**options, **split}
+    return {**options, "numPartitions": str(JDBC_CONNECTIONS), **split}

@@ -6,10 +6,16 @@ EVENTS = (
     "event_id bigint, user_id string, event_name string, event_ts timestamp_ntz, channel string, device string, "
     "business_type string, seller_type string, received_ts timestamp_ntz"
 )
+PLAIN_EVENTS = (
+    "user_id string, event_name string, event_ts timestamp_ntz, channel string, device string, business_type string, "
+    "seller_type string"
+)
 EXPORT = (
     "user_id string, cohort_week date, channel string, business_type string, seller_type string, device string, "
     "last_completed_step string, dropped_at_step string, steps_completed int, activated int, days_to_activate int"
 )
+# The columns of an export without which it cannot be analysed.
+EXPORT_ESSENTIALS = ("channel", "cohort_week", "steps_completed", "activated", "days_to_activate")
 UPLOADS = "upload_id bigint, workspace_id bigint, file_name string, uploaded_ts timestamp_ntz"
 UPLOAD_LINES = "upload_id bigint, line_no bigint, line_text string"
 REQUESTS = "request_id bigint, requested_ts timestamp_ntz, body_text string"
@@ -22,6 +28,7 @@ SCHEMAS = {
     "merchant_export": EXPORT,
     "uploads": UPLOADS,
     "upload_lines": UPLOAD_LINES,
+    "upload_file_chunks": "chunk_id bigint, file_id bigint, chunk_text string",
     "explain_requests": REQUESTS,
     "model_replies": REPLIES,
     "funnel_steps": "step_order int, event_name string, step_key string, step_label string, effort int",

@@ -1,69 +1,28 @@
-"""Raw CSV files as the `uploads` and `upload_lines` tables.
+"""Raw CSV files as the `uploads` and `upload_lines` tables."""
 
-Spark's CSV reader applies one header to all files, and reads a file in a single task once cells may hold line
-feeds. So the files are read as plain text, which splits anywhere, and records are put back together here.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.functions.dates import in_utc
-from stepwell.functions.records import CLOSES_QUOTE, OPENS_QUOTE, has_unpaired_quote
-from stepwell.operators.ordering import number_rows
-from stepwell.operators.population import with_totals
-from stepwell.operators.uploads import join_uploads
-
-# A file that is replaced under the same name is a new upload.
-UPLOAD_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS upload_id"
+from stepwell.sources.csv_files import csv_records, file_name
 
 
 def read_upload_files(spark: SparkSession, path: str, workspace_id: int = 0) -> tuple[DataFrame, DataFrame]:
-    """The `uploads` and `upload_lines` of the non-empty files that `path` names, as a file, folder or glob.
-
-    `line_no` is the line on which a record starts, as an editor shows it.
-    """
-    text = spark.read.text(path).selectExpr(
-        UPLOAD_ID,
-        "_metadata.file_name",
-        "_metadata.file_modification_time AS modified",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS row_id",
-        "value AS text",
-    )
-    lines = number_rows(text, ["upload_id", "block", "row_id"], "position")
-    files = lines.groupBy("upload_id", "file_name", "modified").agg(F.min("position").alias("first_position"))
-    uploads = files.select(
-        "upload_id",
-        F.lit(workspace_id).cast("bigint").alias("workspace_id"),
-        F.expr("url_decode(replace(file_name, '+', '%2B')) AS file_name"),
-        in_utc("modified").alias("uploaded_ts"),
-    )
-    records = _records(lines.select("upload_id", "position", "text")).withColumnRenamed("position", "line_no")
-    placed = join_uploads(records, files.select("upload_id", "first_position"))
-    return uploads, placed.selectExpr("upload_id", "line_no - first_position + 1 AS line_no", "text AS line_text")
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """Join each line that leaves a quote open with the lines up to the one that closes it."""
-    members = _quoted_spans(lines).select("start", F.explode(F.sequence("start", "stop")).alias("position"))
-    text = F.expr(r"array_join(sort_array(collect_list(struct(position, text))).text, '\n') AS text")
-    joined = lines.join(members, "position").groupBy("upload_id", "start").agg(text)
-    return lines.join(members, "position", "left_anti").unionByName(joined.withColumnRenamed("start", "position"))
-
-
-def _quoted_spans(lines: DataFrame) -> DataFrame:
-    """The `start` and `stop` positions of the records that cover several lines.
+    """The `uploads` and `upload_lines` of the files that `path` names, as a file, folder or glob.
 
-    Such a record runs from a line with an odd number of quotes to the next such line. If that one does not
-    close a cell, the first was cut off and stays a broken line of its own, instead of swallowing the file.
+    `line_no` is the line on which a record starts, as an editor shows it. A quote that is never closed takes the rest
+    of its file into one broken record. An empty file is an upload without lines and without a time.
     """
-    uneven = lines.where(has_unpaired_quote("text"))
-    roles = F.col("text").rlike(OPENS_QUOTE).alias("opens"), F.col("text").rlike(CLOSES_QUOTE).alias("closes")
-    marks = number_rows(uneven.select("upload_id", "position", *roles), ["position"], "mark_no")
-    openings = marks.where("opens").selectExpr("upload_id", "mark_no", "position AS start")
-    closings = marks.where("closes").selectExpr("upload_id", "mark_no - 1 AS mark_no", "position AS stop")
-    spans = number_rows(openings.join(closings, ["upload_id", "mark_no"]), ["mark_no"], "span_no")
-    # A line can look like both an end and a start. In a chain of spans that touch, every second one is real.
-    chains = spans.withColumn("chain", F.expr("mark_no - span_no"))
-    heads = chains.groupBy("chain").agg(F.min("mark_no").alias("head"))
-    return with_totals(chains, heads, ["chain"]).where("(mark_no - head) % 2 = 0")
+    files = spark.read.load(path, "binaryFile")
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    times = files.select(_upload_id("_metadata.file_path"), in_utc("modificationTime").alias("uploaded_ts"))
+    workspace = F.lit(workspace_id).cast("bigint").alias("workspace_id")
+    uploads = listed.select(_upload_id("path"), workspace, file_name("path").alias("file_name"))
+    lines = csv_records(spark, path).select(_upload_id("path"), "line_no", F.col("text").alias("line_text"))
+    return uploads.join(times, "upload_id", "left"), lines
+
+
+def _upload_id(path: str) -> Column:
+    """A hash of a file's URL, however many slashes follow its scheme."""
+    return F.xxhash64(F.regexp_replace(path, "/+", "/")).alias("upload_id")

@@ -159,10 +159,16 @@ def test_assumptions_reach_every_table_of_the_dashboard():
 def test_a_filter_passes_unknown_attributes_and_keeps_emptied_channels():
     rows = merchants(1, device="Phone") + merchants(2) + merchants(4, device="Laptop")
     rows += merchants(8, "B", device="Laptop") + merchants(16, "C")
-    filtered = views.apply_views(population(rows), [views.View(1, ["A", "B", "gone", None], devices=["Phone"])])
+    saved = [dict(filter_id=1, channels=["A", "B", "gone", None], devices=["Phone"]), dict(filter_id=2, devices=[])]
+    filtered = views.apply_views(population(rows), table("saved_filters", saved))
     assert by_channel(counts(filtered, ["channel"]), "n") == {"A": 3, "B": 0}
-    with pytest.raises(ValueError, match="devices"):
-        views.View(2, devices=[])
+    assert views.refused_filters(table("saved_filters", saved)).collect() == [(2, None, ["devices"])]
+
+
+def test_any_number_of_filters_is_applied():
+    saved = table("saved_filters", (dict(filter_id=key, devices=[str(key % 2)]) for key in range(20_001)))
+    filtered = views.apply_views(population(merchants(1, device="1")), saved)
+    assert filtered.agg(F.count_distinct("filter_id"), F.sum("cnt")).first() == (20_001, 10_000)
 
 
 def test_the_stored_cube_gives_the_same_cards_as_the_rows(spark, small_dir):

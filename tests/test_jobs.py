@@ -2,6 +2,7 @@
 
 import csv
 import json
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,10 @@ from stepwell import ONBOARDING
 from stepwell.jobs.history import RunHistory
 from stepwell.jobs.progress_table import ProgressTable
 from stepwell.operators.lookups import candidates
-from stepwell.operators.progress import event_measures, merchant_progress
+from stepwell.operators.progress import merchant_progress
 from stepwell.plans import batch, views
 from stepwell.plans.sql import statement
+from stepwell.sources import batches
 from stepwell.sources.files import writer
 from stepwell.sources.tables import read_table
 from stepwell.streaming.archive import EventArchive
@@ -45,6 +47,16 @@ def test_the_weekly_run_writes_its_files_and_a_rerun_replaces_them(spark, tmp_pa
     assert Path(out, "insights", "notes.txt").exists()
 
 
+def test_a_reader_without_the_library_follows_the_pointer_to_the_current_insights(spark, tmp_path, out):
+    steady, expiring = event(1, "a", SIGNUP, 100, channel=""), event(2, "b", SIGNUP, -300, channel="old")
+    growing = [event(3, "c", SIGNUP, 100), event(4, "c", LAUNCH, 1100), event(5, "d", SIGNUP, 1100, channel="fresh")]
+    changes = batch.insights_republish(spark, data_folder(tmp_path, onboarding_events=[steady, expiring, *growing]), out=out)
+    expected = [("", 0.0, 0.0, "same"), ("old", None, 0.0, "gone"), ("A", 100.0, 0.0, "changed"), ("fresh", 0.0, None, "new")]
+    assert_same_rows(changes.select("channel", "activation_rate", "previous_rate", "change_kind").collect(), expected)
+    current = Path(out, "insights", Path(out, "insights", "CURRENT").read_text().strip())
+    assert sorted(row["channel"] for row in csv_rows(current)) == ["", "A", "fresh"]
+
+
 def test_the_kpi_page_shows_missing_explanations_as_not_available(spark, tmp_path, out, published):
     unattributed = merchants(1196, None, days_to_activate=3)
     data_dir = data_folder(tmp_path, merchant_export=cohort("A", 0, 1, 4, device="x") + unattributed)
@@ -100,13 +112,32 @@ def test_a_batch_of_any_size_finds_its_stored_rows(spark, max_broadcast, kept):
     assert sorted(row.id for row in found.collect()) == kept
 
 
-def test_a_replayed_batch_is_ignored_and_a_skipped_one_refused(spark, out):
-    stored = ProgressTable(spark, out, ONBOARDING)
-    for name in (SIGNUP, LAUNCH):
-        stored.merge(5, event_measures(table("onboarding_events", [event(1, "a", name, 0)]), ONBOARDING))
-    assert stored.read().first().steps_completed == 1
-    with pytest.raises(ValueError, match="ascend"):
-        stored.merge(4, event_measures(table("onboarding_events", []), ONBOARDING))
+def test_events_for_weeks_that_were_already_merged_are_merged_in_their_place(spark, awkward_dir, out):
+    events = read_table(spark, awkward_dir, "onboarding_events")
+    stored = ProgressTable(spark, out, ONBOARDING, snapshot_every=4)
+    stored.merge_weeks(events.where("event_id % 3 = 0"))
+    with stop_before_commit("snapshots"):
+        stored.merge_weeks(events)
+    stored.merge_weeks(events)
+    stored.merge_weeks(events.where(f"received_ts >= TIMESTAMP_NTZ '{hour(200)}'"))
+    assert_matches_sql(stored.read(), statement("stream_progress"), awkward_dir)
+    assert_matches_sql(stored.weekly_log(), statement("progress_weekly_upsert"), awkward_dir)
+
+
+def test_a_long_log_is_read_from_few_folders_even_after_a_stop_in_its_compaction(spark, out, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_SHELF", 4)
+    log = batches.CompactedLog(spark, out, "id bigint", "id", fan_in=3)
+
+    def holds(count: int, folders: int, before: int | None = None) -> bool:
+        rows = log.read(before)
+        opened = {Path(file).parent for file in rows.inputFiles()}
+        return sorted(row.id for row in rows.collect()) == list(range(count)) and len(opened) == folders
+
+    for batch_id in range(13):
+        with stop_before_commit("level2") if batch_id == 8 else nullcontext():
+            log.append(spark.range(batch_id, batch_id + 1, numPartitions=1))
+        assert batch_id != 8 or holds(9, folders=3)
+    assert holds(13, folders=3) and holds(8, folders=4, before=8) and holds(0, folders=0, before=0)
 
 
 FIRST_LOAD = [

@@ -1,8 +1,6 @@
 """The physical plans keep the properties that let them scale."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,20 +9,17 @@ from pyspark.sql import functions as F
 from stepwell import ONBOARDING
 from stepwell.models.predictors import first_days
 from stepwell.operators import journeys, progress, quality, sampling, sequences, uploads
+from stepwell.operators.lookups import candidates
 from stepwell.plans import all_plans
+from stepwell.sources.batches import CompactedLog
 from stepwell.sources.tables import read_table
+from tests.compare import explained
 from tests.tables import LAUNCH
 
 ROWS = 240_000
 SMALL_SLICES = sequences.Slicing(max_rows=ROWS // 100)
 
 
-def explained(rows: DataFrame, mode: str) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
 def executed_nodes(rows: DataFrame) -> list:
     """Run a plan and list its operators. A shuffle that is reused is listed once."""
     execution = rows._jdf.queryExecution()
@@ -77,6 +72,17 @@ def test_a_branching_report_scans_the_export_once_without_cross_joins_or_python(
     assert not any(node.partitionSpec().isEmpty() for node in nodes if node.nodeName() == "Window")
 
 
+def test_a_lookup_of_recent_ids_scans_no_more_rows_in_a_log_ten_times_as_long(spark, out):
+    log, scanned = CompactedLog(spark, out, "id bigint", "id"), {}
+    for batch_id in range(20):
+        log.commit(batch_id, spark.range(1000 * batch_id, 1000 * (batch_id + 1), numPartitions=1))
+    for count in (2, 20):
+        nodes = executed_nodes(candidates(log.read(count), spark.range(1000 * count - 5, 1000 * count + 5), "id"))
+        scans = (node for node in nodes if node.nodeName().startswith("Scan"))
+        scanned[count] = sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+    assert scanned == {2: 1000, 20: 1000}
+
+
 def flooded_events(spark) -> DataFrame:
     """Ten days of events, a third of them from one account."""
     name = ", ".join(f"'{name}'" for name in ONBOARDING.event_names)

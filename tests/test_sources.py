@@ -1,5 +1,6 @@
 """Choosing the event source, file round trips, catalogues and the shared folder."""
 
+import re
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -7,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepwell import ONBOARDING, workspace
-from stepwell.operators.progress import lookback
 from stepwell.operators.uploads import DEFAULT_ALIASES
 from stepwell.plans import batch
+from stepwell.settings import ATTRIBUTES
 from stepwell.sources import catalogs, events, files
-from stepwell.sources.csv_files import read_csv
+from stepwell.sources.csv_files import SOURCE_FILE, read_csv
 from stepwell.sources.tables import EXPORT
-from tests.compare import assert_same_rows
-from tests.tables import SIGNUP, data_folder, event, hour, merchants, table, week
+from tests.compare import assert_same_rows, explained
+from tests.tables import LAUNCH, SIGNUP, data_folder, event, hour, merchants, table, week
 
 TEXTS = [" padded ", 'a,"b"', "back\\slash\\", "two\r\nlines", "#hash", "市集😀", None]
 
@@ -27,29 +28,74 @@ def test_event_files_keep_their_values(spark, out, fmt):
     assert_same_rows(found.collect(), rows.select(*found.columns).collect())
 
 
-def test_a_csv_header_that_contradicts_the_schema_is_an_error(spark, tmp_path):
-    (tmp_path / "export.csv").write_text("channel,user_id\nA,1\n")
-    with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path), EXPORT).collect()
+def test_a_csv_header_that_lacks_an_essential_column_is_an_error_before_any_output(spark, tmp_path, out):
+    (tmp_path / "export.csv").write_text("channel,user_id,activated,days_to_activate\n")
+    with pytest.raises(ValueError, match="export.csv lacks cohort_week, steps_completed"):
+        batch.export_folder_load(spark, str(tmp_path), out=out)
+    assert not Path(out).exists()
 
 
-@pytest.mark.parametrize(("channel", "split"), [('a,"b"', True), ("two\nlines", False)])
-def test_one_large_export_file_is_split_unless_a_cell_holds_a_line_feed(spark, out, channel, split):
+def test_each_export_file_is_read_under_its_own_header(spark, tmp_path):
+    exports = {
+        "export [1] 50%+.csv": "\ufeffactivated,note,steps_completed,channel,cohort_week,days_to_activate\r\n"
+        '1,x,6, A ,2026-02-02,3\r\n\r\n0,"y, ""z""",2,"",,\r\n',
+        "extract.csv": '\nchannel,"two\nlines",cohort_week,steps_completed,activated,days_to_activate,channel,user_id\n'
+        'first,,2026-02-09,1,0,,"B\r\nC",u1\nfirst,,,0,0,-1,"D\rE",u1',
+        "empty.csv": "",
+    }
+    for name, text in exports.items():
+        (tmp_path / name).write_text(text, newline="")
+    loaded = batch.export_folder_load(spark, str(tmp_path)).drop(*ATTRIBUTES, "last_completed_step", "dropped_at_step")
+    expected = [
+        ("export", None, week(0), " A ", 6, 1, 3),
+        ("export", None, None, None, 2, 0, None),
+        ("extract", "u1", week(1), "B\r\nC", 1, 0, None),
+        ("extract", "u1", None, "D\rE", 0, 0, -1),
+    ]
+    assert_same_rows(loaded.collect(), expected)
+
+
+def test_the_progress_table_saved_as_csv_gives_the_analysis_of_its_events(spark, tmp_path, out):
+    log = [event(1, "a", SIGNUP, 0), event(2, "a", LAUNCH, 50), event(3, "b", SIGNUP, 1), event(4, "c", SIGNUP, -200)]
+    data_dir = data_folder(tmp_path, onboarding_events=log)
+    files.writer(batch.progress_extract(spark, data_dir), "csv").save(out)
+    analysis = batch.cohort_analysis_from_csv(spark, data_dir, csv=out)
+    assert analysis.collect() == [("A", 2, 50.0, "verify_email", 50.0, "needs_validation", 2.0)]
+
+
+def test_a_plain_event_log_in_any_column_order_becomes_a_ranked_dashboard(spark, tmp_path, out, published):
+    (tmp_path / "log.csv").write_text(
+        "event_ts,seller_type,business_type,device,channel,event_name,user_id\n"
+        f"2026-02-02 09:00:00,,,,A,{SIGNUP},a\n2026-02-05T00:00:00.5,,,,,{LAUNCH},a\n"
+        f"2026-02-03 10:00:00,,,,B,{SIGNUP},b\n2026-01-25 23:59:59,,,,B,{LAUNCH},b\n"
+    )
+    cards = batch.event_csv_to_dashboard(spark, data_folder(tmp_path / "data"), csv=f"{tmp_path}/log.csv", out=out)
+    assert sorted(cards.collect()) == [
+        ("A", 1, 100.0, "verify_email", 0.0, "needs_validation", 3, 2, 0, 2, 1),
+        ("B", 1, 0.0, "verify_email", 100.0, "needs_validation", None, 5, 0, 1, 2),
+    ]
+    sizes = {"funnel": 12, "weekly_trend": 2, "spikes": 0, "insights": 2, "alerts": 3}
+    assert {name: spark.read.parquet(published(name)).count() for name in sizes} == sizes
+
+
+@pytest.mark.parametrize("channel", ['a,"b"', "two\nlines"])
+def test_one_large_export_file_is_split_over_tasks_even_if_a_cell_holds_a_line_feed(spark, out, channel):
     rows = table("merchant_export", merchants(300, channel))
     files.writer(rows.coalesce(1), "csv").save(out)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    found = read_csv(session, out, EXPORT)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = read_csv(session, out, EXPORT).drop(SOURCE_FILE)
     assert_same_rows(found.collect(), rows.collect())
-    assert (found.select(F.spark_partition_id()).distinct().count() > 1) == split
+    assert found.select(F.spark_partition_id()).distinct().count() > 2
 
 
 def test_the_lookback_skips_the_older_folders_of_a_log_partitioned_by_date(spark, out):
     rows = table("onboarding_events", [event(1, "old", SIGNUP, -1), event(2, "new", SIGNUP, 0)])
     rows.withColumn("event_date", F.col("event_ts").cast("date")).write.parquet(out, partitionBy="event_date")
     # Deliberately corrupt, to show that it is not opened.
-    Path(out, f"event_date={hour(-1).date()}", "broken.parquet").write_text("not Parquet")
-    recent = lookback(events.EventSource("parquet", out).read(spark), week(8))
+    Path(out, f"event_date={hour(-1).date()}", "unreadable.parquet").write_text("not Parquet")
+    recent = events.EventSource("parquet", out).read(spark, since=week(0))
     assert [row.user_id for row in recent.collect()] == ["new"]
 
 
@@ -60,6 +106,15 @@ def test_a_table_with_zoned_timestamps_is_read_in_utc(spark):
     assert events.EventSource("table", "zoned").read(spark).first().event_ts == hour(0)
 
 
+def test_the_lookback_is_pushed_down_to_zoned_timestamps(spark, out):
+    rows = table("onboarding_events", [event(-1, "old", SIGNUP, 0), event(0, "new", SIGNUP, 0)])
+    zoned = F.expr("TIMESTAMP '2026-02-02 00:00:00Z' + event_id * INTERVAL 1 SECOND")
+    rows.withColumn("event_ts", zoned).write.parquet(out)
+    recent = events.EventSource("parquet", out).read(spark, since=week(0))
+    assert recent.select("user_id", "event_ts").collect() == [("new", hour(0))]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_ts", explained(recent, "formatted"))
+
+
 def test_the_argument_beats_the_environment_which_beats_the_folder(spark, tmp_path, monkeypatch):
     data_dir = data_folder(tmp_path, onboarding_events=[event(1, "folder", SIGNUP, 0)])
     for name in ("environment", "argument"):
@@ -77,13 +132,15 @@ def test_an_unknown_source_fails_before_anything_is_written(spark, small_dir, ou
     assert not Path(out).exists()
 
 
-def test_a_jdbc_table_is_read_in_ranges_and_its_password_is_not_printed():
+@pytest.mark.parametrize("column", ["event_id", "event_ts"])
+def test_a_jdbc_table_is_read_in_ranges_and_its_password_is_not_printed(column):
     session = MagicMock()
+    session.read.load.return_value.columns = ["USER_ID", column.upper()]
     session.read.load.return_value.first.return_value = (5, 900)
     # A connection made up for the test.
     source = events.EventSource("postgres", "log", {"url": "jdbc:postgresql://db.invalid/x", "password": "made-up"})
     source.read(session)
-    wanted = dict(format="jdbc", dbtable="log", partitionColumn="event_id", lowerBound="5", upperBound="900")
+    wanted = dict(format="jdbc", dbtable="log", partitionColumn=column, lowerBound="5", upperBound="900")
     assert wanted.items() <= session.read.load.call_args.kwargs.items()
     assert "made-up" not in repr(source)
 

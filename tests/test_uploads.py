@@ -9,6 +9,7 @@ import pytest
 
 from stepwell.jobs.uploads import UploadRules, WorkspaceDatasets, ingest_uploads
 from stepwell.operators import uploads
+from stepwell.plans.uploads import dashboard_from_files
 from stepwell.sources.upload_files import read_upload_files
 from tests.compare import assert_same_rows
 from tests.faults import stop_before_commit
@@ -110,7 +111,10 @@ def test_a_stop_during_a_replacement_leaves_the_previous_data(spark, out):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_come_back_whole_from_files_that_are_split_anywhere(spark, tmp_path, line_end):
     shapes = ["a,b", "", '"x, y",z', 'a,"two\nlines"', '"three\n""quoted""\nlines",b', 'a,"\n",b', '"a\nb","c\nd"']
-    files = {"big one+.csv": Random(0).choices(shapes, k=2000), "cut.csv": ['a,"cut', "b,c", 'd,"e\nf"', 'g,"cut']}
+    shapes += ['stray"quote,b', '5" pipe,"a\r\n\nb"', '"closed"then"stray,"x\n",y', '"' + "long\n" * 900 + '"']
+    mixed = Random(0).choices(shapes, [100] * 10 + [2], k=2000)
+    files = {"big one+.csv": mixed, "cut.csv": ["a,b", 'c,"cut\nd,e\n""f']}
+    (tmp_path / "empty.csv").touch()
     for name, records in files.items():
         (tmp_path / name).write_text("".join(record + line_end for record in records), newline="")
         os.utime(tmp_path / name, (86_400, 86_400))
@@ -123,3 +127,28 @@ def test_records_come_back_whole_from_files_that_are_split_anywhere(spark, tmp_p
         for line_no, record in zip(accumulate((record.count("\n") + 1 for record in records), initial=1), records)
     ]
     assert_same_rows(announced.join(lines, "upload_id").drop("upload_id").collect(), expected)
+    assert sorted(row.file_name for row in announced.collect()) == [*files, "empty.csv"]
+
+
+def test_a_number_of_steps_is_rounded_down_exactly():
+    numbers = ["5.99999999999999999999", "5." + "9" * 60, "0.599999999999999999999e1", "-0." + "0" * 50 + "1", "6." + "0" * 40]
+    lines = table("upload_lines", upload(1, "channel,steps_completed", *(f"A,{number}" for number in numbers)))
+    found = uploads.accepted_rows(UploadRules().classify(lines)).orderBy("line_no")
+    expected = [*[(5, "store_launched")] * 3, (0, None), (6, None)]
+    assert found.select("steps_completed", "dropped_at_step").collect() == expected
+
+
+def test_every_file_of_a_folder_gets_its_dashboard_or_an_error(spark, tmp_path, out, published):
+    texts = {"good.csv": "\ufeff\r\nsource,steps_completed\r\nA,6\r\nA,2\n,1", "bad.csv": "x\ny\n", "empty.csv": ""}
+    (tmp_path / "in").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "in" / name).write_text(text, newline="")
+    summaries = dashboard_from_files(spark, f"{tmp_path}/in", out=out)
+    assert sorted(summaries.select("file_name", "n", "lines_skipped", "activation_rate", "top_abandon_step").collect()) == [
+        ("bad.csv", 0, 1, None, None),
+        ("empty.csv", 0, 0, None, None),
+        ("good.csv", 2, 1, 50.0, "add_store_details"),
+    ]
+    refused = spark.read.parquet(published("uploads")).where("error IS NOT NULL")
+    assert sorted(row.file_name for row in refused.collect()) == ["bad.csv", "empty.csv"]
+    assert [spark.read.parquet(published(name)).count() for name in ("funnel", "insights", "quarantine")] == [6, 1, 2]
