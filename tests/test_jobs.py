@@ -50,9 +50,10 @@ def test_the_weekly_run_writes_its_files_and_a_rerun_replaces_them(spark, tmp_pa
 def test_a_reader_without_the_library_follows_the_pointer_to_the_current_insights(spark, tmp_path, out):
     steady, expiring = event(1, "a", SIGNUP, 100, channel=""), event(2, "b", SIGNUP, -300, channel="old")
     growing = [event(3, "c", SIGNUP, 100), event(4, "c", LAUNCH, 1100), event(5, "d", SIGNUP, 1100, channel="fresh")]
-    changes = batch.insights_republish(spark, data_folder(tmp_path, onboarding_events=[steady, expiring, *growing]), out=out)
-    expected = [("", 0.0, 0.0, "same"), ("old", None, 0.0, "gone"), ("A", 100.0, 0.0, "changed"), ("fresh", 0.0, None, "new")]
-    assert_same_rows(changes.select("channel", "activation_rate", "previous_rate", "change_kind").collect(), expected)
+    data_dir = data_folder(tmp_path, onboarding_events=[steady, expiring, *growing])
+    changes = batch.insights_republish(spark, data_dir, out=out)
+    expected = [("", 0, 0, "same"), ("old", None, 0, "gone"), ("A", 100, 0, "changed"), ("fresh", 0, None, "new")]
+    assert set(changes.select("channel", "activation_rate", "previous_rate", "change_kind").collect()) == set(expected)
     current = Path(out, "insights", Path(out, "insights", "CURRENT").read_text().strip())
     assert sorted(row["channel"] for row in csv_rows(current)) == ["", "A", "fresh"]
 

@@ -95,14 +95,18 @@ def test_a_very_long_journey_needs_few_rounds_and_gets_the_chances_of_the_direct
 
 def test_a_channel_with_too_many_flows_for_one_task_is_eliminated_down_to_nothing():
     paths = ["abcabL", "acbbca", "bL", "cdd"]
-    steps = [(key, at, name) for key, path in enumerate(paths) for at, name in enumerate(path)]
-    events = table("onboarding_events", (event(10 * key + at, str(key), name.replace("L", LAUNCH), at) for key, at, name in steps))
+    paths = [[name.replace("L", LAUNCH) for name in path] for path in paths]
+    rows = [event(10 * key + at, str(key), name, at) for key, path in enumerate(paths) for at, name in enumerate(path)]
+    events = table("onboarding_events", rows)
     assert_same_rows(*(markov.launch_chances(events, ONBOARDING, limit, limit).collect() for limit in (0, 100)))
 
 
 def test_the_forecast_copes_with_a_hundred_thousand_weeks(spark):
     weekly = spark.range(100_000).selectExpr(
-        "string(id % 1000) AS channel", "date_add(DATE '1600-01-03', int(7 * id)) AS week", "2L AS n", "id % 3 AS n_activated"
+        "string(id % 1000) AS channel",
+        "date_add(DATE '1600-01-03', int(7 * id)) AS week",
+        "2L AS n",
+        "id % 3 AS n_activated",
     )
     last = forecast.weekly_forecast(weekly, dt.date(1600, 1, 3)).orderBy("week").tail(1)[0]
     launches = np.arange(99_999) % 3

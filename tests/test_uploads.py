@@ -131,7 +131,7 @@ def test_records_come_back_whole_from_files_that_are_split_anywhere(spark, tmp_p
 
 
 def test_a_number_of_steps_is_rounded_down_exactly():
-    numbers = ["5.99999999999999999999", "5." + "9" * 60, "0.599999999999999999999e1", "-0." + "0" * 50 + "1", "6." + "0" * 40]
+    numbers = [f"5.{'9' * 20}", f"5.{'9' * 60}", f"0.5{'9' * 20}e1", f"-0.{'0' * 50}1", f"6.{'0' * 40}"]
     lines = table("upload_lines", upload(1, "channel,steps_completed", *(f"A,{number}" for number in numbers)))
     found = uploads.accepted_rows(UploadRules().classify(lines)).orderBy("line_no")
     expected = [*[(5, "store_launched")] * 3, (0, None), (6, None)]
@@ -144,7 +144,8 @@ def test_every_file_of_a_folder_gets_its_dashboard_or_an_error(spark, tmp_path,
     for name, text in texts.items():
         (tmp_path / "in" / name).write_text(text, newline="")
     summaries = dashboard_from_files(spark, f"{tmp_path}/in", out=out)
-    assert sorted(summaries.select("file_name", "n", "lines_skipped", "activation_rate", "top_abandon_step").collect()) == [
+    shown = summaries.select("file_name", "n", "lines_skipped", "activation_rate", "top_abandon_step")
+    assert sorted(shown.collect()) == [
         ("bad.csv", 0, 1, None, None),
         ("empty.csv", 0, 0, None, None),
         ("good.csv", 2, 1, 50.0, "add_store_details"),

@@ -78,7 +78,8 @@ def test_activation_by_segment_rounds_halves_to_even_and_ranks_ties_by_name(run)
 
 
 def test_step_drop_rates_average_only_over_channels_with_someone_at_risk(run):
-    export = merchants(12, steps=0) + merchants(2, steps=1) + merchants(1, steps=2) + merchants(1) + merchants(1, "B", 1)
+    export = merchants(12, steps=0) + merchants(2, steps=1) + merchants(1, steps=2) + merchants(1)
+    export += merchants(1, "B", 1)
     found = run("step_drop_rates", merchant_export=export).where("step_order <= 3").drop("step_key")
     assert sorted(found.collect()) == [
         ("A", 1, 16, 12, 75.0, 37.5, False),
@@ -117,7 +118,8 @@ def test_benchmark_gaps_and_the_callout_for_the_weakest_channel(run):
 
 def test_what_if_opportunity_nets_channels_off_in_its_headline(run):
     export = cohort("A", 0, 1, 10) + cohort("B", 0, 3, 5)
-    scenarios = [dict(scenario_id=1), dict(scenario_id=2, target_pct=25, order_value=0), dict(scenario_id=3, target_pct=110)]
+    scenarios = [dict(scenario_id=1), dict(scenario_id=2, target_pct=25, order_value=0)]
+    scenarios += [dict(scenario_id=3, target_pct=110)]
     assert sorted(run("what_if_opportunity", merchant_export=export, assumption_sets=scenarios).collect()) == [
         (1, "A", 30.0, 3, 1050, 2, 700),
         (1, "B", 0.0, 0, 0, 2, 700),
@@ -130,7 +132,8 @@ def test_what_if_opportunity_nets_channels_off_in_its_headline(run):
 
 def test_what_if_alerts_are_not_raised_exactly_at_a_threshold(run):
     export = cohort("A", 0, 4, 10) + cohort("A", 1, 2, 10) + cohort("B", 0, 5, 10) + cohort("B", 1, 9, 10)
-    scenarios = [dict(scenario_id=1), dict(scenario_id=2, spike_pct=50, industry_pct=36), dict(scenario_id=3, spike_pct=80)]
+    scenarios = [dict(scenario_id=1), dict(scenario_id=2, spike_pct=50, industry_pct=36)]
+    scenarios += [dict(scenario_id=3, spike_pct=80)]
     found = run("what_if_alerts", merchant_export=export, assumption_sets=scenarios)
     assert sorted(found.collect()) == [(1, 1, 1, 0, 2), (2, 0, 1, 1, 2), (3, 0, 0, 0, 0)]
 
@@ -150,13 +153,14 @@ def test_the_weekly_trend_and_matrix_leave_missing_cells_null(run):
 
 
 def test_spike_significance(run):
-    export = cohort("large", 0, 40, 50) + cohort("large", 1, 10, 50) + cohort("small", 0, 3, 8) + cohort("small", 1, 5, 8)
+    export = cohort("large", 0, 40, 50) + cohort("large", 1, 10, 50)
+    export += cohort("small", 0, 3, 8) + cohort("small", 1, 5, 8)
     expected = [("large", week(1), 50, 50, -6.0, True), ("small", week(1), 8, 8, 1.0, False)]
     assert_same_rows(run("spike_significance", merchant_export=export).collect(), expected)
 
 
 def test_spike_step_drivers_give_a_tie_to_the_earlier_step(run):
-    bad_week = [row for size, steps in ((2, 2), (1, 4), (1, 6)) for row in merchants(size, "A", steps, cohort_week=week(1))]
+    bad_week = [row for steps in (2, 2, 4, 6) for row in merchants(1, "A", steps, cohort_week=week(1))]
     found = run("spike_step_drivers", merchant_export=cohort("A", 0, 4, 4) + bad_week + cohort("A", 2, 3, 4))
     assert sorted(found.collect()) == [
         ("A", week(1), "drop", "add_store_details", 0.0, 50.0, 50.0),
@@ -242,23 +246,29 @@ def test_the_service_gives_each_status_and_sets_incomplete_replies_aside(spark,
     whole, partial = "WHY: a\nFIX: b\nMETRIC: c", "Sure!\nWHY: a"
     valid = dict.fromkeys(REQUIRED_FIELDS) | {"tier": "observed"}
     bodies = [{key: valid[key] for key in valid if key not in ("n", "tier")}, valid | {"tier": "other"}, *[valid] * 4]
-    requests = [dict(request_id=key, requested_ts=hour(0), body_text=json.dumps(body)) for key, body in enumerate(bodies)]
+    requests = [
+        dict(request_id=key, requested_ts=hour(0), body_text=json.dumps(body)) for key, body in enumerate(bodies)
+    ]
     answers = [(0, partial), (1, whole), (3, whole), (3, None), (4, partial), (5, None), (5, whole)]
-    replies = [dict(reply_id=at, request_id=key, replied_ts=hour(1), reply_text=text) for at, (key, text) in enumerate(answers)]
-    found = sorted(run("explanation_service_batch", out, explain_requests=requests * 2, model_replies=replies).collect())
+    replies = [
+        dict(reply_id=at, request_id=key, replied_ts=hour(1), reply_text=text) for at, (key, text) in enumerate(answers)
+    ]
+    responses = run("explanation_service_batch", out, explain_requests=requests * 2, model_replies=replies)
+    found = sorted(responses.collect())
     assert [row.status_code for row in found] == [400, 500, 500, 500, 502, 200]
     assert found[0].error_message == "Missing fields: n, tier" and found[5] == (5, 200, "a", "b", "c", None)
     assert spark.read.parquet(published("incomplete_replies")).collect() == [(4, 4, partial)]
 
 
 def test_every_stored_tab_of_a_filtered_dashboard(spark, run, out, published):
-    export = cohort("A", 0, 4, 4, device="Laptop") + cohort("A", 1, 0, 2, device="Phone") + cohort("B", 1, 0, 9, device="Watch")
+    export = cohort("A", 0, 4, 4, device="Laptop") + cohort("A", 1, 0, 2, device="Phone")
+    export += cohort("B", 1, 0, 9, device="Watch")
     saved = [dict(filter_id=7, devices=["Laptop", "Phone"])]
     summary = run("view_dashboards", out, merchant_export=export, saved_filters=saved)
     assert_same_rows(summary.collect(), [(7, 6, 200 / 3, -50.0, "verify_email", 100, 0, 0, 3, None)])
 
     def tab(name: str, *columns: str, where: str = "true") -> list[tuple]:
-        return sorted(map(tuple, spark.read.parquet(published(name)).where(where).select("channel", *columns).collect()))
+        return sorted(spark.read.parquet(published(name)).where(where).select("channel", *columns).collect())
 
     assert tab("funnel", "reached", "pct", where="step_order = 2") == [("A", 4, 66.7), ("B", 0, 0.0)]
     assert tab("weekly_trend", "week", "activation_rate") == [("A", week(0), 100.0), ("A", week(1), 0.0)]
@@ -278,7 +288,9 @@ def test_each_workspace_is_filtered_on_its_last_usable_upload(spark, run, out, p
     files = [dict(upload_id=key, workspace_id=key // 4, file_name="f", uploaded_ts=hour(key)) for key in (1, 2, 3, 4, 8)]
     saved = [dict(filter_id=1, devices=["Phone"]), dict(filter_id=2, channels=[])]
     cards = run("workspace_filtered_dashboards", out, uploads=files, upload_lines=lines, saved_filters=saved)
-    shown = cards.select("workspace_id", "filter_id", "channel", "upload_id", "n", "worst_drop", "drop_ratio", "n_spikes")
+    shown = cards.select(
+        "workspace_id", "filter_id", "channel", "upload_id", "n", "worst_drop", "drop_ratio", "n_spikes"
+    )
     assert sorted(shown.collect()) == [
         (0, 1, "A", 2, 2, 50.0, 2.0, 1),
         (0, 1, "B", 2, 0, 0.0, 0.0, 0),
