@@ -1,21 +1,26 @@
-"""Looking a small batch up in a large stored table."""
+"""Looking a batch up in a large stored table."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys are broadcast as 8-byte hashes, so their number bounds the size, however long they are.
-MAX_BROADCAST_KEYS = 2_000_000
+# A batch's keys are broadcast as a Bloom filter of at most this many 64-bit words, whatever their number or length.
+# With 20 million keys it still stops about 19 in 20 of the other rows.
+FILTER_WORDS = 2_000_000
+BITS_PER_KEY = 4
 
 
-def candidates(stored: DataFrame, batch: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def candidates(stored: DataFrame, batch: DataFrame, key: str, filter_words: int = FILTER_WORDS) -> DataFrame:
     """Narrow `stored` to the rows that may share their `key` with the batch, without shuffling it.
 
-    The batch's key range lets Parquet skip files where keys rise with time. A batch of at most `max_broadcast`
-    rows then filters the rest. No matching row is lost, but others can remain for the caller's own join to drop.
+    The batch's key range lets Parquet skip files where keys rise with time, and a Bloom filter thins out the rest.
+    No matching row is lost, but others can remain for the caller's own join to drop.
     """
-    size, lowest, highest = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
-    in_range = stored.where(F.col(key).between(lowest, highest))
-    if size > max_broadcast:
-        return in_range
-    hashes = batch.select(F.xxhash64(key).alias("key_hash"))
-    return in_range.join(F.broadcast(hashes), F.xxhash64(key) == F.col("key_hash"), "left_semi")
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    word = F.pmod(F.xxhash64(key), F.lit(filter_words))
+    single_bits = (F.expr(f"shiftleft(1L, hash({key}) >> {6 * index})") for index in range(BITS_PER_KEY))
+    bits = reduce(lambda some, more: some.bitwiseOR(more), single_bits)
+    words = batch.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    may_match = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return stored.where(F.col(key).between(lowest, highest)).join(F.broadcast(words), may_match, "left_semi")

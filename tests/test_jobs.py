@@ -107,10 +107,10 @@ def test_weekly_merges_survive_a_stop_and_end_up_as_the_full_rollup(spark, awkwa
         assert_matches_sql(stored.weekly_log(), statement("progress_weekly_upsert"), awkward_dir)
 
 
-@pytest.mark.parametrize(("max_broadcast", "kept"), [(2, [10, 14]), (1, [10, 11, 12, 13, 14])])
-def test_a_batch_of_any_size_finds_its_stored_rows(spark, max_broadcast, kept):
-    found = candidates(spark.range(100), spark.range(10, 15, 4), "id", max_broadcast)
-    assert sorted(row.id for row in found.collect()) == kept
+@pytest.mark.parametrize(("filter_words", "most"), [(100_000, 1000), (100, 1900), (1, 10_000)])
+def test_a_batch_of_any_size_finds_its_stored_rows(spark, filter_words, most):
+    found = candidates(spark.range(20_000), spark.range(0, 10_000, 10), "id", filter_words).collect()
+    assert {row.id for row in found} >= set(range(0, 10_000, 10)) and len(found) <= most
 
 
 def test_events_for_weeks_that_were_already_merged_are_merged_in_their_place(spark, awkward_dir, out):
