@@ -57,9 +57,9 @@ def week_over_week(weekly: DataFrame, scope: Scope = ()) -> DataFrame:
     cells = weekly.select(*keys, "week", cell.alias("after"))
     if isinstance(weekly.schema["week"].dataType, DateType):
         lagged = cells.withColumn("before", F.lag("after").over(Window.partitionBy(*keys).orderBy("week")))
-        pairs = with_totals(lagged, _calendar(weekly, scope), scope).where(
-            "before.week = get(calendar, int(array_position(calendar, week)) - 2)"
-        )
+        neighbours = "inline(transform(calendar, (week, at) -> struct(week, get(calendar, at - 1) AS preceding)))"
+        weeks = _calendar(weekly, scope).selectExpr(*scope, neighbours)
+        pairs = lagged.withColumn("preceding", F.col("before.week")).join(weeks, weeks.columns, "left_semi")
     else:
         # Free-text labels can be as many as the rows, so they are neither gathered nor sorted in one task.
         weeks = [*scope, "week"]

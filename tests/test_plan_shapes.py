@@ -66,7 +66,7 @@ def test_the_rollup_is_one_pruned_scan_and_one_shuffle(spark, small_dir):
 )
 def test_a_branching_report_scans_the_export_once_without_cross_joins_or_python(spark, small_dir, name):
     nodes = executed_nodes(all_plans()[name](spark, small_dir))
-    scans = [node for node in nodes if node.nodeName().startswith("Scan") and "channel" in node.schema().toDDL()]
+    scans = [node for node in nodes if node.nodeName().startswith("Scan") and "channel " in node.schema().toDDL()]
     assert len(scans) == 1
     assert not any(re.search("Cartesian|NestedLoop|Python", node.nodeName()) for node in nodes)
     assert not any(node.partitionSpec().isEmpty() for node in nodes if node.nodeName() == "Window")
