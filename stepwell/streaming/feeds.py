@@ -18,8 +18,8 @@ from stepwell.sources.tables import SCHEMAS, table_path
 from stepwell.streaming.base import StreamJob, file_stream
 from stepwell.streaming.replay import WAVES, History
 
-# One row per source file: its table, the waves of the load that covered it, and that load's latest arrival.
-LOAD_SCHEMA = "source string, path string, length bigint, first_wave bigint, end_wave bigint, reached timestamp_ntz"
+# One row per source file: its table, a hash of its size and time, and the waves and latest arrival of its load.
+LOAD_SCHEMA = "source string, path string, version bigint, first_wave bigint, end_wave bigint, reached timestamp_ntz"
 
 
 @dataclass(frozen=True)
@@ -93,12 +93,13 @@ class _Inbox:
 
     def _new_files(self, feed: Feed, data_dir: str) -> DataFrame:
         listing = self._spark.read.load(table_path(data_dir, feed.table), "binaryFile", recursiveFileLookup=True)
-        files = listing.select(F.lit(feed.table).alias("source"), "path", "length")
+        version = F.xxhash64("length", "modificationTime").alias("version")
+        files = listing.select(F.lit(feed.table).alias("source"), "path", version)
         if not self.last_load:
             return files
-        known = files.join(self._covered(feed).selectExpr("path", "length AS covered"), "path", "full")
-        changed = "count_if(length != covered) > 0"
-        replaced = "count(length) > 0 AND count(covered) > 0 AND count_if(length = covered) = 0"
+        known = files.join(self._covered(feed).selectExpr("path", "version AS covered"), "path", "full")
+        changed = "count_if(version != covered) > 0"
+        replaced = "count(version) > 0 AND count(covered) > 0 AND count_if(version = covered) = 0"
         if known.selectExpr(f"{changed} OR {replaced}").first()[0]:
             raise ValueError(f"{feed.table} was rewritten since the job at {self._job.path} read it; start a new job")
         return known.where("covered IS NULL").select(*files.columns)

@@ -50,7 +50,7 @@ def send(spark, tmp_path):
         (streams.stream_spike_alerts, "counts"),
         (streams.stream_stall_alerts, "waiting"),
         (streams.stream_weekly_activity, "activity"),
-        (streams.stream_closed_weeks, "weeks"),
+        (streams.stream_closed_weeks, "arrivals"),
         (streams.stream_upload_intake, "quarantine"),
         (streams.stream_explanation_outcomes, "outcomes"),
     ],
@@ -89,6 +89,13 @@ def test_stall_alerts_refuse_a_file_from_before_their_clock(spark, out, arrive):
         streams.stream_stall_alerts(spark, arrive([event(2, "b", SIGNUP, 0)]), out=out)
 
 
+def test_deliveries_in_order_are_all_published_when_their_week_closes(spark, awkward_dir, out):
+    with stop_before_commit("weeks", after=1):
+        streams.stream_closed_weeks(spark, awkward_dir, out=out)
+    streams.stream_closed_weeks(spark, awkward_dir, out=out)
+    assert_matches_sql(ClosedWeeks(spark, out).closed(), statement("stream_closed_weeks"), awkward_dir)
+
+
 def test_deliveries_for_a_week_that_has_closed_are_counted_as_stragglers(spark, out, arrive):
     streams.stream_closed_weeks(spark, arrive([event(1, "a", SIGNUP, 0), event(2, "b", SIGNUP, 192)]), waves=1, out=out)
     late = [event(3, "c", SIGNUP, 1, received=30), event(4, "d", VERIFY, -1)]
