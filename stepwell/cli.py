@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.operators.prompts import Generator
-from stepwell.plans import all_plans
+from stepwell.plans import Plans, all_plans
 from stepwell.session import build_session
 from stepwell.settings import Assumptions
 from stepwell.sources.files import WRITE_OPTIONS, writer
@@ -31,8 +31,8 @@ OPTION_TYPES = {
 ASSUMED = asdict(Assumptions())
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None, plans: Plans | None = None) -> None:
+    options = vars(_parser(plans or all_plans()).parse_args(arguments))
     plan, conf, save, fmt, show = (options.pop(name) for name in ("plan", "conf", "save", "format", "show"))
     if assumed := {name: options.pop(name) for name in ASSUMED if name in options}:
         options["assumed"] = Assumptions(**assumed)
@@ -49,10 +49,10 @@ def _lists_as_json(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")})
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(plans: Plans) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("stepwell", description="Onboarding funnel and cohort analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="PLAN")
-    for name, plan in all_plans().items():
+    for name, plan in plans.items():
         description = inspect.getdoc(plan)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(plan=plan)

@@ -8,17 +8,25 @@ Those with an `out` parameter also store tables there, or else in a new folder u
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+Plans = dict[str, Callable[..., DataFrame]]
+
 MODULES = ("batch", "dashboard", "trends", "views", "uploads", "journeys", "explanations", "models", "streams")
 
 
-def all_plans() -> dict[str, Callable[..., DataFrame]]:
+def all_plans() -> Plans:
     """Every plan by name."""
+    return plans_of(*(import_module(f"{__name__}.{name}") for name in MODULES))
+
+
+def plans_of(*modules: ModuleType) -> Plans:
+    """The public functions that these modules define, by name."""
     return {
         name: member
-        for module in (import_module(f"{__name__}.{name}") for name in MODULES)
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
