@@ -60,19 +60,25 @@ def stored(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def sample_per_label(examples: DataFrame, chars_per_label: int, max_labels: int) -> DataFrame:
-    """Distinct (label, text) rows, drawn by hash, that hold at most `chars_per_label` characters per label.
+def with_lots(texts: DataFrame) -> DataFrame:
+    """Add each `text`'s `size` and its `lot`, a hash. Done before a join, it spares a sample from shuffling texts."""
+    return texts.withColumns({"size": F.octet_length("text"), "lot": F.pmod(F.xxhash64("text"), F.lit(_LOTS))})
+
+
+def sample_per_label(examples: DataFrame, bytes_per_label: int, max_labels: int) -> DataFrame:
+    """Distinct (label, text) rows, drawn by their `with_lots`, that hold at most `bytes_per_label` bytes per label.
 
     The text that crosses the bound is taken whole. Rows without a label or a text are left out.
     """
-    examples = examples.where("label IS NOT NULL AND text != ''").select("label", "text")
-    lot = F.pmod(F.xxhash64("text"), F.lit(_LOTS))
-    totals = examples.groupBy("label").agg(F.sum(F.octet_length("text")), F.min(lot)).limit(max_labels + 1).collect()
+    examples = examples.where("label IS NOT NULL AND size > 0")
+    totals = examples.groupBy("label").agg(F.sum("size"), F.min("lot")).limit(max_labels + 1).collect()
     if len(totals) > max_labels:
         raise ValueError(f"There are more than {max_labels} different labels")
     if not totals:
-        return examples
-    cutoffs = {label: max(first, min(_LOTS, _LOTS * chars_per_label // size)) for label, size, first in totals}
-    drawn = examples.where(lot <= look_up(cutoffs, "label")).distinct()
-    before = "sum(length(text)) OVER (PARTITION BY label ORDER BY xxhash64(text), text) - length(text)"
-    return drawn.withColumn("before", F.expr(before)).where(F.col("before") < chars_per_label).drop("before")
+        return examples.select("label", "text")
+    cutoffs = {label: max(first, min(_LOTS, _LOTS * bytes_per_label // size)) for label, size, first in totals}
+    # The first bound needs no label, so Spark applies it where the texts are read.
+    drawn = examples.where((F.col("lot") <= max(cutoffs.values())) & (F.col("lot") <= look_up(cutoffs, "label")))
+    before = F.expr("sum(size) OVER (PARTITION BY label ORDER BY lot, text) - size")
+    placed = drawn.select("label", "text", "size", "lot").distinct().withColumn("before", before)
+    return placed.where(F.col("before") < bytes_per_label).select("label", "text")

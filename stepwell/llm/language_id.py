@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.llm.arrays import bounds_of, code_points, each_text
-from stepwell.llm.frames import sample_per_label, stored, text_of, with_fields
+from stepwell.llm.frames import sample_per_label, stored, text_of, with_fields, with_lots
 
 UNDETERMINED = "und"
 
@@ -57,21 +57,21 @@ def fit_languages(
     docs: DataFrame,
     *,
     centroids_per_language: int = 4,
-    sample_chars: int = 2_000_000,
+    sample_bytes: int = 2_000_000,
     max_languages: int = 256,
     tolerance: float = 0.5,
     lang_col: str = "lang",
     text_col: str = "text",
 ) -> LanguageModel:
-    """Learn from a sample of whole texts, bounded at `sample_chars` characters per language.
+    """Learn from a sample of whole texts, bounded at `sample_bytes` per language.
 
     Rows without a language or without a letter teach nothing, and copies count once. A centroid accepts texts whose
     cosine is at least `tolerance` times that of its least typical members (their 5th percentile). The model's size
     follows the number of languages; more than `max_languages` is an error.
     """
-    examples = docs.select(F.col(lang_col).alias("label"), text_of(text_col).alias("text"))
+    examples = with_lots(docs.select(F.col(lang_col).alias("label"), text_of(text_col).alias("text")))
     count_grams = each_text("features array<int>, counts array<int>", gram_counts)
-    vectors = with_fields(sample_per_label(examples, sample_chars, max_languages), count_grams("text"))
+    vectors = with_fields(sample_per_label(examples, sample_bytes, max_languages), count_grams("text"))
     vectors = stored(vectors.where("size(features) > 0").withColumn("text", F.xxhash64("text")))
 
     frequencies = vectors.select(F.explode("features").alias("feature")).groupBy("feature").count().toArrow()

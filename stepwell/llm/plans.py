@@ -20,6 +20,40 @@ from stepwell.llm.sources import END_OF_DOCUMENT, TRAINING_TOKENIZER, read_docum
 from stepwell.llm.token_counts import count_tokens
 from stepwell.llm.toxicity import fit_toxicity
 
+# Two of the results, stated a second time in plain DuckDB SQL. Only the tests run these.
+BASE_QUALITY_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER ahead || ' ' || lead(word, 2) OVER ahead AS phrase
+    FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place)),
+repeated AS (SELECT doc_id, place FROM windows QUALIFY count(phrase) OVER (PARTITION BY doc_id, phrase) > 1),
+covered AS (SELECT doc_id, count(DISTINCT place + shift) AS n FROM repeated, range(3) AS shifts(shift) GROUP BY ALL)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - list_unique(lines) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
+BOILERPLATE_REMOVAL_SQL = r"""
+WITH pages AS (
+    SELECT doc_id, source, string_split(text, chr(10)) AS lines, count(*) OVER (PARTITION BY source) AS site_pages
+    FROM documents),
+lines AS (SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM pages),
+trimmed AS (SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content FROM lines),
+counted AS (SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, content) AS line_pages FROM trimmed),
+judged AS (
+    SELECT *, source IS NOT NULL AND content != '' AND line_pages >= 3 AND 100 * line_pages > site_pages AS dropped
+    FROM counted),
+rebuilt AS (
+    SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') AS rest,
+           count(*) FILTER (dropped) AS n
+    FROM judged GROUP BY doc_id)
+SELECT doc_id, source, rest AS text, coalesce(n, 0) AS n_dropped FROM documents LEFT JOIN rebuilt USING (doc_id)
+"""
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger of quality rules, and judge every document by the base and the standard policy."""
@@ -67,7 +101,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
 def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
     """Score every document for toxicity, with a model that has seen no label of the held-out quarter."""
     docs = read_documents(spark, data_dir).withColumn("held_out", _held_out())
-    model = fit_toxicity(docs.where("NOT held_out").join(read_labels(spark, data_dir), "doc_id"))
+    model = fit_toxicity(docs.where("NOT held_out"), read_labels(spark, data_dir))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return model.score(docs).select("doc_id", "held_out", "score", predicted, "worst_word")
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.llm.arrays import Words, bounds_of, joined, spread, text_function
-from stepwell.llm.frames import sample_per_label, text_of, with_fields
+from stepwell.llm.frames import sample_per_label, text_of, with_fields, with_lots
 from stepwell.llm.string_kernel import Landmarks
 
 # A longer word is read in windows of this many letters, which overlap by half.
@@ -80,23 +80,31 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame | None = None,
     *,
     landmarks: int = 384,
-    sample_chars: int = 3_000_000,
+    sample_bytes: int = 3_000_000,
+    id_col: str = "doc_id",
     label_col: str = "toxic",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Learn from sentences or documents labelled 1 (toxic) or 0, with at most `landmarks` landmark words.
 
-    The fit collects a sample of whole texts, bounded at `sample_chars` characters per label. Rows without a label
-    or a text teach nothing, and copies count once. Without words of both labels there is nothing to tell apart,
-    and every text with a word scores the share of toxic rows, or next to 0 if there are no rows.
+    The label is a column of `docs`, or of the table `labels`, which is joined by id. The fit collects a sample of
+    whole texts, bounded at `sample_bytes` per label. Rows without a label or a text teach nothing, and copies count
+    once. Without words of both labels there is nothing to tell apart, and every text with a word scores the share of
+    toxic rows, or next to 0 if there are no rows.
     """
-    examples = labelled.select((F.col(label_col).cast("int") != 0).alias("label"), text_of(text_col).alias("text"))
+    text, label = text_of(text_col).alias("text"), (F.col(label_col).cast("int") != 0).alias("label")
+    if labels is None:
+        examples = with_lots(docs.select(label, text))
+    else:
+        key = F.col(id_col).alias("id")
+        examples = with_lots(docs.select(key, text)).join(labels.select(key, label).distinct(), "id")
     counts = dict(examples.where("label IS NOT NULL").groupBy("label").count().collect())
     prevalence = counts.get(True, 0) / max(sum(counts.values()), 1)
-    return _fit(sorted(sample_per_label(examples, sample_chars, max_labels=2).collect()), prevalence, landmarks)
+    return _fit(sorted(sample_per_label(examples, sample_bytes, max_labels=2).collect()), prevalence, landmarks)
 
 
 def _fit(examples: Sequence[tuple[bool, str]], prevalence: float, landmarks: int) -> ToxicityModel:
