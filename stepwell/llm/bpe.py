@@ -32,6 +32,9 @@ def encode(docs: DataFrame, tokenizer_file: str | Path, *, text_col: str = "text
 
     Special tokens written in a text get their ids; none is added, and nothing is cut off or padded. Among merges
     of equal rank, the leftmost goes first.
+
+    Texts of any length are read whole. Each row gets its own result, whether repeated or null in other columns, and
+    an empty table gives none. A column with the name of a result is replaced.
     """
     definition = _read_definition(tokenizer_file)
     encoder = text_function("ids binary, n_tokens bigint", lambda: BytePairCodec(definition).encode)
@@ -77,7 +80,8 @@ def require_separable_words(tokenizer: Tokenizer) -> None:
     def tokens(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    if tokens("".join(words)) != [token for word in words for token in tokens(word)]:
+    spaced = any(re.search(r"\S\s", added.content) for added in tokenizer.get_added_tokens_decoder().values())
+    if spaced or tokens("".join(words)) != [token for word in words for token in tokens(word)]:
         raise ValueError("The tokenizer's tokens reach across the ends of words")
 
 

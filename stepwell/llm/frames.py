@@ -1,8 +1,9 @@
 """What the corpus operators share on the Spark side: row identity, result columns, samples and stored steps."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.functions.columns import ColumnOrName, look_up
@@ -26,7 +27,8 @@ def bytes_of(text: str) -> Column:
 
 def row_key(id_col: str, *content: str) -> list[Column]:
     """The `KEY` of a row. Unlike an id it is never null, and rows share it only if their content is equal too."""
-    return [F.coalesce(id_col, F.lit(0)).cast("bigint").alias(KEY[0]), F.xxhash64(id_col, *content).alias(KEY[1])]
+    number = F.coalesce(F.col(id_col).try_cast("bigint"), F.xxhash64(id_col))
+    return [number.alias(KEY[0]), F.xxhash64(id_col, *content).alias(KEY[1])]
 
 
 def other_columns(rows: DataFrame, replaced: Sequence[str]) -> list[Column]:
@@ -51,13 +53,21 @@ def with_findings(rows: DataFrame, findings: DataFrame, id_col: str, *content: s
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step to the shared folder and read it back. The shuffle files that led to it are released at once."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(rows.sparkSession):
         return spill(rows)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Only the caller that turns the setting on turns it off again, so that threads cannot leave it on."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def with_lots(texts: DataFrame) -> DataFrame:

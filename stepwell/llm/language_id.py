@@ -38,6 +38,9 @@ class LanguageModel:
         `rejected` is true if the text lies beyond that centroid's radius, so that the language is only a best guess.
         A tie goes to the language that sorts first. A text that is null or has no letter is `UNDETERMINED`, scores
         0 and is rejected; so is every text if the model has learned no language.
+
+        Texts of any length are read whole. Each row gets its own result, whether repeated or null in other columns,
+        and an empty table gives none. A column with the name of a result is replaced.
         """
         classify = each_text("lang_pred string, score double, rejected boolean", self._classify)
         return with_fields(docs, classify(text_of(text_col)))

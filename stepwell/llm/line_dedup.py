@@ -30,7 +30,8 @@ def remove_boilerplate(
 
     Each row is a page, repeated or not, and counts once for a line however often it has it. A line exactly at
     `max_share` stays, and so do blank lines. A page that loses every line stays with an empty text. A null text
-    stays null and counts as a page. A page without a host belongs to no site, and is left as it is.
+    stays null and counts as a page. A page without a host belongs to no site, and is left as it is. Ids may be
+    null or shared, and pages of any length. An empty table stays empty. A column named `dropped_lines` is replaced.
 
     Only hashes of lines are counted, before the shuffle. The joins are between stored tables, which lets Spark
     split the partitions of a hot host or line.

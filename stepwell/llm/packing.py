@@ -5,6 +5,7 @@ document is cut only where it is longer than a sequence. The patterns of lengths
 linear program over the histogram of lengths, which is all that leaves the executors.
 """
 
+import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, chain
@@ -39,7 +40,7 @@ def cut_documents(
 
     Returns per piece the id, `start` (the document's tokens before it), `length`, `doc_tokens` and its `ids`, as
     little-endian 32-bit numbers. No other column is kept. A null or empty text is `end_id` alone. Each row is a
-    document, whether or not its id is null or repeated.
+    document, whether or not its id is null or repeated, and an empty table has no pieces.
 
     `tokenizer_file` is a byte-level tokenizer of the `tokenizers` library that keeps every byte of a text. Special
     tokens written in a text get their ids.
@@ -61,7 +62,8 @@ def place_pieces(pieces: DataFrame, *, capacity: int = 2048, step: int = 8, id_c
     Lengths are planned in multiples of `step`, so the linear program has at most `capacity / step` rows. The pieces
     of a length are ranked by id and start, and take that length's places in the plan in turn. Ranks come from a
     range sort, which spreads even the commonest length over all tasks. Equal rows each get a place of their own.
-    A length that is null or outside 1 to `capacity` is an error.
+    A length that is null or outside 1 to `capacity` is an error. An empty table stays empty. Columns named
+    `sequence_id` or `offset` are replaced, and all others kept.
     """
     if capacity % step:
         raise ValueError("step must divide capacity")
@@ -135,6 +137,8 @@ class _WordEncoder:
     """The ids of each of many words. They are encoded as a few long texts, and told apart again by their bytes."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
+        # A task has one core. Left alone, the library would start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
         sizes = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
         sizes |= {number: len(added.content.encode()) for number, added in tokenizer.get_added_tokens_decoder().items()}

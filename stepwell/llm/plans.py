@@ -116,7 +116,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Count the tokens of every document's best segmentation into the scored pieces of a 32,000-piece vocabulary."""
     counted = count_tokens(read_documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    return counted.select("doc_id", "n_tokens", "log_prob")
+    return counted.select("doc_id", "n_tokens", "best_score")
 
 
 def bpe_round_trips(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:

@@ -31,7 +31,11 @@ _COMPARISON = "fingerprint string, likeness double, common_prefix bigint, common
 
 
 def with_fingerprints(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
-    """Add the `fingerprint` of each whole text. Equal texts have equal fingerprints."""
+    """Add the `fingerprint` of each text. Equal texts have equal fingerprints, and null has that of the empty text.
+
+    Texts of any length are read whole. Each row gets its own result, whether repeated or null in other columns,
+    and an empty table gives none. A column with the name of a result is replaced.
+    """
     fingerprint = _per_row("string", lambda hashed, text: hashed(text).fingerprint(), text_of(text_col))
     return docs.withColumn("fingerprint", fingerprint)
 
@@ -41,6 +45,7 @@ def compare_versions(rows: DataFrame, *, text_col: str = "text", versions_col: s
 
     Adds the text's `fingerprint`, and `comparisons`, which has for each other text its `fingerprint`, the `likeness`
     of the two fingerprints, and the exact lengths of the `common_prefix` and `common_suffix`. A null list is empty.
+    Texts, rows and columns are treated as in `with_fingerprints`.
     """
 
     def compare(hashed: Hasher, text: str, versions: list[str] | None) -> tuple:

@@ -86,6 +86,9 @@ def rule_ledger(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     Words are runs of anything but ASCII white space. Only lines with a word count. `n_repeat_words` counts the
     words inside any three-word window that occurs twice or more. A null or empty text measures zero throughout,
     and fails only `too_short`. A measurement exactly at a threshold passes.
+
+    Texts of any length are read whole. Each row gets its own result, whether repeated or null in other columns, and
+    an empty table gives none. A column with the name of a result is replaced.
     """
     measure = each_text(", ".join(f"{name} bigint" for name in MEASUREMENTS), _measure)
     bits = (f"if({condition}, {BITS[rule]}L, 0L)" for rule, condition in RULES.items())

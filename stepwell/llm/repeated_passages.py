@@ -54,6 +54,9 @@ def remove_repeated_passages(
     Null and empty texts stay as they are, with no bytes and no spans. A repeated row is a copy like any other. A
     text that is removed entirely stays as an empty one. `max_fragments` bounds the work on one anchor, and does
     not change the result. Fragments are told apart by 128 bits of hash.
+
+    Texts of any length are read whole. Each row gets its own result, whether repeated or null in other columns,
+    and an empty table gives none. A column with the name of a result is replaced.
     """
     if min_bytes < 1 or max_fragments < 1:
         raise ValueError("min_bytes and max_fragments must be positive")

@@ -23,7 +23,7 @@ UNKNOWN_PENALTY = 10.0
 
 
 def count_tokens(docs: DataFrame, model_file: str | Path, *, text_col: str = "text") -> DataFrame:
-    """Add `n_tokens`, the length of each whole text's best segmentation, and `log_prob`, the sum of its scores.
+    """Add `n_tokens`, the length of each whole text's best segmentation, and that segmentation's `best_score`.
 
     `model_file` is a SentencePiece model, whose normalizer, pieces and scores are used. For a unigram model the
     counts are the tokenizer's own. A model of another type is read as a unigram vocabulary, which need not cut a
@@ -31,9 +31,13 @@ def count_tokens(docs: DataFrame, model_file: str | Path, *, text_col: str = "te
 
     The tokenizer's rules apply. Of two equal scores, the segmentation with the longer last piece wins. A character
     that is no piece counts one token per UTF-8 byte if the model has byte pieces; otherwise a run of them is one
-    token. Scores are summed in double precision. A null or empty text has no tokens and a `log_prob` of 0.
+    token. Scores are summed in double precision. A null or empty text has no tokens and a `best_score` of 0.
+
+    Texts of any length are read whole. Each row gets its own result, whether repeated or null in other columns, and
+    an empty table gives none. A column with the name of a result is replaced.
     """
-    counter = text_function("n_tokens bigint, log_prob double", partial(UnigramCounter, Path(model_file).read_bytes()))
+    model = Path(model_file).read_bytes()
+    counter = text_function("n_tokens bigint, best_score double", partial(UnigramCounter, model))
     return with_fields(docs, counter(text_of(text_col)))
 
 

@@ -59,6 +59,9 @@ class ToxicityModel:
 
         A word counts once per text, and of equally bad words the one that sorts first is named. A text that is null,
         empty or without letters scores 0 and has no worst word.
+
+        Texts of any length are read whole. Each row gets its own result, whether repeated or null in other columns,
+        and an empty table gives none. A column with the name of a result is replaced.
         """
         scorer = text_function("score double, worst_word string", lambda: self._score)
         return with_fields(docs, scorer(text_of(text_col)))

@@ -63,6 +63,15 @@ def test_results_replace_columns_of_their_name_and_leave_all_others(trials, name
     assert_same_rows([[row[column] for column, _ in columns] for row in clashing], plain)
 
 
+def test_ids_may_be_text_and_columns_may_have_other_names(spark):
+    pages = spark.createDataFrame([(url, "shop", "menu") for url in ("/b", "/a", "7")], ["url", "site", "body"])
+    names = dict(id_col="url", text_col="body")
+    assert [row.url for row in simhash.drop_near_duplicates(pages, **names).collect()] == ["/a"]
+    assert {row.body for row in line_dedup.remove_boilerplate(pages, host_col="site", **names).collect()} == {""}
+    cut = repeated_passages.remove_repeated_passages(pages, min_bytes=4, **names)
+    assert {row.body for row in cut.collect()} == {""}
+
+
 def test_broken_utf8_is_read_as_replacement_characters(spark):
     # Deliberately corrupted bytes.
     docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF20C3') AS text")
