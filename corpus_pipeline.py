@@ -1,8 +1,9 @@
 """From a raw corpus to packed training sequences: `python corpus_pipeline.py <data_dir> <out>`.
 
 Each stage takes `(spark, docs, data_dir)` and works on all that its predecessor kept. All but the last return the
-columns that they were given, with `n_chars` following the text. Null and empty texts go in the first stage; a later
-stage that is given them treats them as its operator documents. An empty table stays empty.
+columns that they were given, whatever their names, with `n_chars` following the text. Texts of any length are read
+whole. Null and empty texts go in the first stage; a later stage that is given them treats them as its operator
+documents. A null in any other column drops no row. An empty table stays empty.
 """
 
 import sys
