@@ -48,11 +48,15 @@ def near_duplicate_groups(
 
     No link is lost: a bucket of more than `max_bucket` fingerprints is not cut short, but searched again with a
     ring over its remaining bits. Copies count as one fingerprint throughout.
+
+    Texts of any length are read whole. Each row gets its own result, whether repeated or null in other columns,
+    and an empty table gives none. A column with the name of a result is replaced.
     """
     prints = _fingerprints(docs, shingle_words, id_col, text_col)
     groups = _groups(prints, Pigeonring(max_distance), max_bucket)
-    labels = prints.join(groups, "fingerprint").select(*KEY, "fingerprint", F.col("leader.id").alias("component_id"))
-    return with_findings(docs, stored(labels.distinct()), id_col, text_col)
+    components = stored(groups.selectExpr("fingerprint", "leader.id AS component_id"))
+    labels = prints.drop("id").distinct().join(components, "fingerprint")
+    return with_findings(docs, stored(labels), id_col, text_col)
 
 
 def drop_near_duplicates(
@@ -66,7 +70,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the `near_duplicate_groups`: the one with the smallest id.
 
-    Rows without an id come last. Ties go to the smaller hash of the text, and then of the whole row.
+    Rows without an id come last. Ties go to the smaller hash of the text, and then of the whole row, so a repeated row
+    stays once. Null, empty and blank texts form one group. All columns stay as they are; an empty table stays empty.
     """
     prints = _fingerprints(docs, shingle_words, id_col, text_col)
     leaders = _groups(prints, Pigeonring(max_distance), max_bucket).where("leader.fingerprint = fingerprint")
