@@ -41,8 +41,8 @@ def relaxed_plan(demand: np.ndarray, gap: float) -> tuple[np.ndarray, np.ndarray
     capacity, sizes = len(demand) - 1, np.flatnonzero(demand)
     # Slightly uneven demands rule out the ties on which the simplex method could cycle.
     wanted = demand[sizes] + np.random.default_rng(0).uniform(1e-6, 2e-6, len(sizes))
-    basis, uses = _first_basis(sizes, wanted, capacity)
-    inverse, lower_bound = np.linalg.inv(basis.T), sizes @ wanted / capacity
+    basis, inverse, uses = _first_basis(sizes, wanted, capacity)
+    lower_bound = sizes @ wanted / capacity
     while True:
         prices = inverse.sum(axis=0)
         columns = best_patterns(sizes, prices, capacity)
@@ -79,17 +79,24 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return filling[capacity - sizes] + np.eye(len(sizes))
 
 
-def _first_basis(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy patterns to start from. Each is used until one of its sizes runs out, so there is one per size."""
+def _first_basis(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Greedy patterns to start from, the inverse of their matrix, and their uses.
+
+    Each is used until one of its sizes runs out. That makes the matrix triangular, so its inverse follows along the
+    way. `numpy.linalg.inv` is no alternative: with a threaded OpenBLAS it hangs in a process that has forked a JVM.
+    """
     left, supply = wanted.copy(), np.bincount(sizes, minlength=capacity + 1) * capacity
-    basis, uses = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
+    basis, inverse = np.zeros((2, len(sizes), len(sizes)))
+    uses, left_per_demand = np.zeros(len(sizes)), np.eye(len(sizes))
     for row in range(len(sizes)):
-        basis[row] = _largest_first(supply)[sizes]
-        held = np.flatnonzero(basis[row])
-        scarcest = held[np.argmin(left[held] / basis[row, held])]
-        uses[row], supply[sizes[scarcest]] = max(left[scarcest], 0) / basis[row, scarcest], 0
-        left -= uses[row] * basis[row]
-    return basis, uses
+        basis[row] = pattern = _largest_first(supply)[sizes]
+        held = np.flatnonzero(pattern)
+        scarcest = held[np.argmin(left[held] / pattern[held])]
+        uses[row], supply[sizes[scarcest]] = max(left[scarcest], 0) / pattern[scarcest], 0
+        inverse[row] = left_per_demand[scarcest] / pattern[scarcest]
+        left -= uses[row] * pattern
+        left_per_demand[held] -= np.outer(pattern[held], inverse[row])
+    return basis, inverse, uses
 
 
 def _largest_first(left: np.ndarray) -> np.ndarray:
