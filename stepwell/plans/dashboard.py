@@ -143,5 +143,5 @@ def what_if_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _channel_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     funnel = read_funnel(spark, data_dir)
-    merchants = materialize(export_population(spark, data_dir, *ATTRIBUTES, "steps_completed", "activated"))
+    merchants = export_population(spark, data_dir, *ATTRIBUTES, "steps_completed", "activated")
     return evidence.channel_evidence(counts(merchants, ["channel"], funnel), evidence.concentration(merchants), funnel)

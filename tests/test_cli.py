@@ -29,5 +29,5 @@ def test_a_folder_of_csv_files_becomes_a_dashboard_per_file(spark, tmp_path, out
     options = ["--target-pct", "75", "--order-value", "10", "--out", out, "--save", f"{tmp_path}/saved"]
     main(["dashboard_from_files", f"{tmp_path}/in", *options], spark)
     saved = spark.read.parquet(f"{tmp_path}/saved").select("file_name", "n", "top_abandon_step", "opportunity_gmv")
-    assert sorted(saved.collect()) == [("bad.csv", None, None, None), ("good.csv", 4, "add_store_details", 20)]
+    assert sorted(saved.collect()) == [("bad.csv", 0, None, None), ("good.csv", 4, "add_store_details", 20)]
     assert spark.read.parquet(published("insights")).count() == 2

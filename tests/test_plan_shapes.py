@@ -50,6 +50,8 @@ def test_the_rollup_is_one_pruned_scan_and_one_shuffle(spark, small_dir):
     [
         "annotated_spikes",
         "cohort_insights",
+        "evidence_bullets",
+        "evidence_signals",
         "evidence_tiers",
         "exit_survey_sample",
         "spike_significance",
