@@ -5,7 +5,6 @@ reject a document, so a new policy, or an ablation of an old one, never needs th
 """
 
 import string
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
