@@ -285,7 +285,7 @@ def test_each_workspace_is_filtered_on_its_last_usable_upload(spark, run, out, p
     header = "channel,device,week,steps_completed"
     lines = upload(1, header, "old,,W1,6") + upload(3, header, ",,,") + upload(4, header, "other,Phone,W1,6")
     lines += upload(2, header, "A,Phone,W1,6", "A,,W2,1", "A,Laptop,W2,6", "B,Laptop,W1,1", "C,Phone,W2,6")
-    files = [dict(upload_id=key, workspace_id=key // 4, file_name="f", uploaded_ts=hour(key)) for key in (1, 2, 3, 4, 8)]
+    files = [dict(upload_id=at, workspace_id=at // 4, file_name="f", uploaded_ts=hour(at)) for at in (1, 2, 3, 4, 8)]
     saved = [dict(filter_id=1, devices=["Phone"]), dict(filter_id=2, channels=[])]
     cards = run("workspace_filtered_dashboards", out, uploads=files, upload_lines=lines, saved_filters=saved)
     shown = cards.select(
