@@ -19,12 +19,13 @@ from stepwell.operators.progress import (
     step_events,
 )
 from stepwell.sources.batches import BatchTable
+from stepwell.sources.buckets import ROWS_PER_BUCKET, BucketedTable
 from stepwell.workspace import materialize
 
 CHANGE_SCHEMA = f"{MERCHANT_SCHEMA}, previous struct<{MEASURE_FIELDS}>, change string, batch_id bigint"
 CHANGES = ("inserted", "updated", "unchanged")
 
-SNAPSHOT_EVERY = 30
+SNAPSHOT_EVERY = 13
 
 # So many weeks of a backlog share one reading of the stored table. It is also the most work that a stop can lose.
 WEEKS_PER_WRITE = 8
@@ -36,12 +37,24 @@ class ProgressTable:
     A week's batch stores only the merchants that it touches, each with its `previous` and its new measures. One write
     thus updates the table and its change log together, and its size is that of the batch, not of the table. A batch's
     id is the day number of its Monday.
+
+    Only a snapshot is as large as the table. It is bucketed by `user_id`, so a merge reads the buckets of its own
+    merchants and the few weeks since, and shuffles no snapshot row of another merchant.
     """
 
-    def __init__(self, spark: SparkSession, path: str, funnel: Funnel, snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        funnel: Funnel,
+        snapshot_every: int = SNAPSHOT_EVERY,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
+    ) -> None:
         self._funnel, self._snapshot_every = funnel, snapshot_every
         self._changes = BatchTable(spark, f"{path}/changes", CHANGE_SCHEMA)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", MERCHANT_SCHEMA)
+        self._snapshots = BucketedTable(
+            spark, f"{path}/snapshots", MERCHANT_SCHEMA, key="user_id", rows_per_bucket=rows_per_bucket
+        )
         self._finished = BatchTable(spark, f"{path}/finished_weeks", "batch_id bigint, count bigint")
         self._new_row, self._old_row = (F.struct(*progress_columns(funnel, prefix)) for prefix in ("", "previous."))
 
@@ -99,7 +112,8 @@ class ProgressTable:
 
     def _merged_with_stored(self, batches: DataFrame, first_week: int) -> DataFrame:
         """The change rows for one row per merchant and batch: each merged with what the table held before it."""
-        known = candidates(self._stored(first_week), batches, "user_id")
+        recent = candidates(self._recent(first_week), batches, "user_id")
+        known = self._snapshots.matching(batches, first_week).unionByName(recent)
         history = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("batch_id"))
 
         def merged_up_to(row: int) -> list[Column]:
@@ -123,13 +137,16 @@ class ProgressTable:
 
     def _snapshot(self, week: int) -> None:
         before = self._stored(week)
-        self._snapshots.rewrite(week, merge_measures(before.union(self._changes.read([week]).select(*before.columns))))
+        versions = before.union(self._changes.read([week]).select(*before.columns))
+        self._snapshots.store(week, merge_measures(versions), versions.count())
 
     def _since_snapshot(self, before: int) -> list[int]:
         snapshot = self._snapshots.last_id(before)
         return [week for week in self._changes.batch_ids() if week < before and (snapshot is None or week > snapshot)]
 
+    def _recent(self, before: int) -> DataFrame:
+        return self._changes.read(self._since_snapshot(before)).select("user_id", *MEASURES)
+
     def _stored(self, before: int) -> DataFrame:
         """Every version of every merchant from the last snapshot up to a week. Merging them gives the newest."""
-        changes = self._changes.read(self._since_snapshot(before)).select("user_id", *MEASURES)
-        return self._snapshots.latest(before).unionByName(changes)
+        return self._snapshots.latest(before).unionByName(self._recent(before))

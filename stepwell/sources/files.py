@@ -51,6 +51,10 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith("."))
 
+    def location(self) -> str:
+        """The absolute path with its scheme. A catalog would look for a relative one in its own warehouse."""
+        return self._system.makeQualified(self._path).toString()
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -12,31 +12,16 @@ from stepwell.operators import journeys, progress, quality, sampling, sequences,
 from stepwell.operators.lookups import candidates
 from stepwell.plans import all_plans
 from stepwell.sources.batches import CompactedLog
+from stepwell.sources.buckets import BucketedTable
 from stepwell.sources.tables import read_table
 from tests.compare import explained
+from tests.plan_shapes import executed_nodes, largest_partition_share
 from tests.tables import LAUNCH
 
 ROWS = 240_000
 SMALL_SLICES = sequences.Slicing(max_rows=ROWS // 100)
 
 
-def executed_nodes(rows: DataFrame) -> list:
-    """Run a plan and list its operators. A shuffle that is reused is listed once."""
-    execution = rows._jdf.queryExecution()
-    execution.toRdd().count()
-    nodes, unvisited = [], [execution.executedPlan()]
-    while unvisited:
-        nodes.append(node := unvisited.pop())
-        if node.nodeName() == "AdaptiveSparkPlan":
-            unvisited.append(node.executedPlan())
-        elif node.nodeName().endswith("QueryStage"):
-            unvisited.append(node.plan())
-        else:
-            for below in (node.children(), node.subqueries()):
-                unvisited += [below.apply(index) for index in range(below.size())]
-    return nodes
-
-
 def test_the_rollup_is_one_pruned_scan_and_one_shuffle(spark, small_dir):
     rollup = progress.merchant_progress(read_table(spark, small_dir, "onboarding_events"), ONBOARDING)
     plan = explained(rollup, "formatted")
@@ -85,6 +70,34 @@ def test_a_lookup_of_recent_ids_scans_no_more_rows_in_a_log_ten_times_as_long(sp
     assert scanned == {2: 1000, 20: 1000}
 
 
+def bucketed(spark, path: str, size: int) -> BucketedTable:
+    table = BucketedTable(spark, path, "id bigint, stored bigint", key="id", rows_per_bucket=1000)
+    table.store(0, spark.range(size).selectExpr("id", "-id AS stored"), size)
+    return table
+
+
+@pytest.mark.parametrize("size", [12_000, 120_000])
+def test_a_small_batch_reads_a_bucket_per_key_however_large_the_table(spark, out, size):
+    found = bucketed(spark, out, size).matching(spark.range(12))
+    scans = [node for node in executed_nodes(found) if node.nodeName().startswith("Scan")]
+    assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 12 * 1100
+    assert sorted(found.collect()) == [(key, -key) for key in range(12)]
+
+
+def test_a_batch_too_large_to_broadcast_travels_to_the_buckets(spark, out):
+    found = bucketed(spark, f"{out}/it's 100% odd", 12_000).matching(spark.range(6000, 18_000).hint("merge"))
+    shuffled = [node.schema().toDDL() for node in executed_nodes(found) if node.nodeName() == "Exchange"]
+    assert len(shuffled) == 1 and "stored" not in shuffled[0] and found.count() == 6000
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_lookups_of_no_keys_before_the_first_edition_and_in_one_without_buckets(spark, out):
+    table = bucketed(spark, out, 10)
+    table.replace(spark.range(3).selectExpr("id", "7L AS stored"))
+    assert table.matching(spark.range(0), before=1).isEmpty() and table.matching(spark.range(5), before=0).isEmpty()
+    assert table.matching(spark.range(2, 5)).collect() == [(2, 7)]
+
+
 def flooded_events(spark) -> DataFrame:
     """Ten days of events, a third of them from one account."""
     name = ", ".join(f"'{name}'" for name in ONBOARDING.event_names)
@@ -130,19 +143,8 @@ HOT_KEY_CASES = {
 
 @pytest.mark.parametrize("case", HOT_KEY_CASES)
 def test_a_key_with_a_third_of_the_rows_does_not_land_in_one_task(spark, case):
-    assert largest_partition_share(HOT_KEY_CASES[case](spark)) < 0.25
+    assert largest_partition_share(HOT_KEY_CASES[case](spark), ROWS) < 0.25
 
 
 def test_the_measure_notices_a_hot_key(spark):
-    assert largest_partition_share(flooded_events(spark).repartition("user_id")) > 0.25
-
-
-def largest_partition_share(rows: DataFrame) -> float:
-    """The share of the input rows that the fullest partition of any shuffle gets, estimated from its bytes."""
-    shares = [0.0]
-    for node in executed_nodes(rows):
-        if node.nodeName() == "ShuffleQueryStage":
-            sizes = list(node.mapStats().get().bytesByPartitionId())
-            shuffled = int(str(node.getRuntimeStatistics().rowCount().get()))
-            shares.append(shuffled / ROWS * max(sizes) / max(sum(sizes), 1))
-    return max(shares)
+    assert largest_partition_share(flooded_events(spark).repartition("user_id"), ROWS) > 0.25
