@@ -127,7 +127,7 @@ def bpe_round_trips(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document a fingerprint that finds its copies, and later versions that start as it does."""
+    """Give every document a fingerprint that finds its copies, and later versions that start or end as it does."""
     return with_fingerprints(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
 
 

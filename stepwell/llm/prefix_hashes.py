@@ -5,8 +5,9 @@ modulo a prime. The hash of any span follows from two entries, so two spans are
 longest common extension of two positions is found by binary search. Two primes give 62 bits, which guards against
 chance but not against an adversary who knows the bases.
 
-A stored fingerprint keeps the length, the hash of the whole text, and a ladder of prefix hashes: four for each
-doubling of the length. Fingerprints can be compared without their texts. Null counts as an empty text throughout.
+A stored fingerprint keeps the length, the hash of the whole text, and two ladders of span hashes, one from each end,
+with four rungs for each doubling of the length. Fingerprints can be compared without their texts. Null counts as an
+empty text throughout.
 """
 
 from bisect import bisect_left
@@ -61,9 +62,11 @@ def compare_versions(rows: DataFrame, *, text_col: str = "text", versions_col: s
 
 
 def likeness(fingerprint: ColumnOrName, other: ColumnOrName) -> Column:
-    """The share of the longer text that two stored fingerprints prove to be a common prefix; null if either is null.
+    """The share of the longer text that two stored fingerprints prove to be a common prefix or a common suffix.
 
-    It is 1 exactly for equal texts, two empty ones included. Otherwise it is at least 4/5 of the true share.
+    One edit thus costs about its own length, wherever it is. No character of the shorter text counts twice. The result
+    is 1 exactly for equal texts, two empty ones included, otherwise at least 4/5 of the true share, and null if either
+    fingerprint is null.
     """
     return _per_row("double", lambda _, one, two: _likeness(one, two) if one and two else None, fingerprint, other)
 
@@ -126,8 +129,12 @@ class PrefixHashes:
 
     def fingerprint(self) -> str:
         whole = "".join(f"{self._sums.item(row, -1) % prime:08x}" for row, prime in enumerate(PRIMES))
-        rungs = self._sums[0, _LADDER[: bisect_left(_LADDER, self.length + 1)]] % PRIMES[0]
-        return f"{self.length}:{whole}:{rungs.astype('>u4').tobytes().hex()}"
+        sums, powers, prime = self._sums[0], self._powers[0], PRIMES[0]
+        sizes = _LADDER[1 : _LADDER.searchsorted(self.length, "right")]
+        # Dividing by the power of its start makes a suffix hash as it would at position 0.
+        to_start = powers[sizes] * pow(powers.item(self.length), -1, prime) % prime
+        ladders = (sums[sizes] % prime, (sums[-1] - sums[self.length - sizes]) % prime * to_start % prime)
+        return ":".join([str(self.length), whole, *(rungs.astype(">u4").tobytes().hex() for rungs in ladders)])
 
 
 class Hasher:
@@ -143,7 +150,7 @@ class Hasher:
         return PrefixHashes(text, self._powers)
 
 
-_LADDER = [1, 2, 3, *(step << doubling for doubling in range(30) for step in (4, 5, 6, 7))]
+_LADDER = np.array([0, 1, 2, 3, *(step << doubling for doubling in range(30) for step in (4, 5, 6, 7))])
 
 
 def _longest(limit: int, agrees: Callable[[int], bool]) -> int:
@@ -156,9 +163,16 @@ def _longest(limit: int, agrees: Callable[[int], bool]) -> int:
 def _likeness(fingerprint: str, other: str) -> float:
     if fingerprint == other:
         return 1.0
-    (length, _, ours), (other_length, _, theirs) = fingerprint.split(":"), other.split(":")
+    (length, _, *ours), (other_length, _, *theirs) = fingerprint.split(":"), other.split(":")
+    shorter, longer = sorted([int(length), int(other_length)])
+    shared = min(sum(map(_shared_height, ours, theirs)), shorter)
+    return shared / max(longer, shared + 1)
+
+
+def _shared_height(ours: str, theirs: str) -> int:
+    """The length of the longest span on which two ladders agree."""
     rungs = _longest(min(len(ours), len(theirs)) // 8, lambda count: ours[: 8 * count] == theirs[: 8 * count])
-    return _LADDER[rungs - 1] / max(int(length), int(other_length), _LADDER[rungs - 1] + 1) if rungs else 0.0
+    return _LADDER.item(rungs)
 
 
 def _per_row(result_type: str, compute: Callable, *arguments: ColumnOrName) -> Column:

@@ -48,7 +48,7 @@ def test_versions_are_compared_by_their_fingerprints_and_exactly(spark):
     versions = [text, text[:500] + "#" * 500, text[:999] + "#", "#" + text[1:], text[:512], None]
     rows, schema = [(text, versions), (None, ["", "a"]), ("a", None)], "text string, versions array<string>"
     first, second, third = compare_versions(spark.createDataFrame(rows, schema)).collect()
-    expected = [(1, 1000, 1000), (0.448, 500, 0), (0.896, 999, 0), (0, 0, 999), (0.512, 512, 0), (0, 0, 0)]
+    expected = [(1, 1000, 1000), (0.448, 500, 0), (0.896, 999, 0), (0.896, 0, 999), (0.512, 512, 0), (0, 0, 0)]
     assert [tuple(found)[1:] for found in first.comparisons] == expected
     assert [found.likeness for found in second.comparisons] == [1, 0] and third.comparisons == []
 
@@ -57,6 +57,18 @@ def test_versions_are_compared_by_their_fingerprints_and_exactly(spark):
     assert [row[0] for row in alike] == [*(share for share, _, _ in expected), None]
 
 
+def test_one_edit_anywhere_leaves_most_of_the_likeness(spark):
+    text = prose(2, 400)[:1000]
+    edits = [(start, cut, new) for start in (0, 1, 333, 900) for cut in (0, 1, 100) for new in ("#", "#" * 70)]
+    versions = [text[:start] + new + text[start + cut :] for start, cut, new in edits]
+    rows = spark.createDataFrame([(text, versions), ("a" * 64, ["a" * 128])], "text string, versions array<string>")
+    edited, doubled = compare_versions(rows).collect()
+    for (_, cut, _), version, found in zip(edits, versions, edited.comparisons, strict=True):
+        share = (len(text) - cut) / max(len(text), len(version))
+        assert 0.8 * share <= found.likeness <= share
+    assert doubled.comparisons[0].likeness == 0.5
+
+
 def test_span_questions_as_columns(spark):
     pair = spark.createDataFrame([("xx😀abcd", "😀abzz", None)], "one string, two string, unknown int")
     answers = pair.select(
