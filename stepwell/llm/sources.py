@@ -10,10 +10,27 @@ from stepwell.sources.tables import read_table
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 
+# Parquet's usual row group, which no reader can split, and the least input that is worth a Python worker.
+_ROW_GROUP_BYTES = 2**27
+_LEAST_TASK_BYTES = 2**20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: `doc_id`, `text`, `lang`, `source` (the site that a text came from) and `n_chars`."""
-    return read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source", "n_chars")
+    return on_all_cores(read_table(spark, data_dir, "documents")).select("doc_id", "text", "lang", "source", "n_chars")
+
+
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """The same rows, dealt out anew if the table's few files would leave at least half of the cores idle.
+
+    Work on a text costs far more than moving it. A table with a row group for every second core is left as it is, so
+    this shuffle is bounded by the size of the cluster.
+    """
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    if size >= tasks // 2 * _ROW_GROUP_BYTES or len(table.inputFiles()) > tasks // 2:
+        return table
+    return table.repartition(tasks)
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from stepwell.llm import bpe, line_dedup, prefix_hashes, quality_rules, repeated
 from stepwell.llm.arrays import Words, slices
 from stepwell.llm.frames import sample_per_label, with_lots
 from stepwell.llm.language_id import fit_languages
-from stepwell.llm.sources import tokenizer_file
+from stepwell.llm.sources import on_all_cores, tokenizer_file
 from stepwell.llm.toxicity import fit_toxicity
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
@@ -72,6 +72,15 @@ def test_ids_may_be_text_and_columns_may_have_other_names(spark):
     assert {row.body for row in cut.collect()} == {""}
 
 
+@pytest.mark.parametrize(("rows", "files", "dealt"), [(80_000, 1, True), (80_000, 4, False), (100, 1, False)])
+def test_a_table_is_dealt_out_only_if_its_files_would_leave_cores_idle(spark, out, rows, files, dealt):
+    spark.range(rows, numPartitions=files).selectExpr("sha2(string(id), 256) AS text").write.parquet(out)
+    table = spark.read.parquet(out)
+    result = on_all_cores(table)
+    sizes = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert (result is not table) == dealt and sum(sizes) == rows and (len(sizes) > files) == dealt
+
+
 def test_broken_utf8_is_read_as_replacement_characters(spark):
     # Deliberately corrupted bytes.
     docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF20C3') AS text")
