@@ -45,13 +45,12 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 def with_findings(rows: DataFrame, findings: DataFrame, id_col: str, *content: str) -> DataFrame:
     """Add the columns of `findings`, which has at most one row per `row_key`. Rows without a finding get nulls.
 
-    Findings are never broadcast: they grow with the corpus, and their lists are far larger than their files.
+    Findings are never broadcast: they grow with the corpus, and their lists are far larger than their files. The key
+    is computed before the shuffle, so a text that the caller does not select afterwards never leaves its scan.
     """
     names = findings.drop(*KEY).columns
-    own_key = row_key(*(f"given.{name}" for name in (id_col, *content)))
-    same_row = [part == F.col(f"found.{name}") for part, name in zip(own_key, KEY)]
-    joined = rows.drop(*names).alias("given").join(findings.alias("found").hint("merge"), same_row, "left")
-    return joined.select("given.*", *(f"found.{name}" for name in names))
+    keyed = rows.select(*row_key(id_col, *content), F.struct(*other_columns(rows, names)).alias("given"))
+    return keyed.join(findings.hint("merge"), KEY, "left").select("given.*", *names)
 
 
 def stored(rows: DataFrame) -> DataFrame:

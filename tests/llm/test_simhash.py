@@ -14,6 +14,7 @@ from stepwell.llm.simhash import Pigeonring, drop_near_duplicates, near_duplicat
 from stepwell.llm.sources import read_documents
 from tests.compare import assert_same_rows
 from tests.llm.corpora import corpus, prose, with_odd_rows
+from tests.plan_shapes import executed_nodes
 
 
 def plain_simhash(text: str | None) -> int:
@@ -86,3 +87,13 @@ def test_components_of_a_long_path_and_a_hub_spread_over_many_tasks(spark):
     roots = connected_components(session.createDataFrame(links, LINKS)).collect()
     expected = [*((node, 0) for node in range(1, 300)), *((node, 1000) for node in [*range(1001, 3000), 5000])]
     assert sorted(roots) == expected
+
+
+def test_texts_stay_out_of_the_shuffle_unless_the_caller_selects_them(spark, out):
+    corpus([(1, prose(1, 60)), (2, prose(1, 60))]).write.parquet(out)
+    groups = near_duplicate_groups(spark.read.parquet(out))
+
+    def shuffles_texts(rows) -> bool:
+        return any("text" in node.schema().toDDL() for node in executed_nodes(rows) if node.nodeName() == "Exchange")
+
+    assert shuffles_texts(groups) and not shuffles_texts(groups.select("doc_id", "component_id"))
