@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, over the tables of a data folder.
 
-`documents` holds the corpus, and `labels` marks some of its documents as toxic or not. Tokenizer files are taken
-from `tokenizer_dir`, which defaults to the environment variable TOKENIZER_DIR.
+`documents` holds the corpus, and `labels` marks some of its documents as toxic or not. `benchmark` holds texts to search
+for, and `embeddings` vectors. Tokenizer files are taken from `tokenizer_dir`, which defaults to the environment
+variable TOKENIZER_DIR.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +11,29 @@ from pyspark.sql import functions as F
 from stepwell.llm.bpe import round_trip
 from stepwell.llm.frames import stored
 from stepwell.llm.language_id import fit_languages
+from stepwell.llm.lexical_search import search
 from stepwell.llm.line_dedup import remove_boilerplate
 from stepwell.llm.packing import cut_documents, place_pieces
+from stepwell.llm.pii import fit_pii
+from stepwell.llm.pii_patterns import PATTERN_KINDS
 from stepwell.llm.prefix_hashes import with_fingerprints
 from stepwell.llm.quality_rules import BASE, ablations, apply_policy, rule_ledger
 from stepwell.llm.repeated_passages import remove_repeated_passages
 from stepwell.llm.simhash import near_duplicate_groups
-from stepwell.llm.sources import END_OF_DOCUMENT, TRAINING_TOKENIZER, read_documents, read_labels, tokenizer_file
+from stepwell.llm.sources import (
+    END_OF_DOCUMENT,
+    TRAINING_TOKENIZER,
+    read_documents,
+    read_embeddings,
+    read_labels,
+    read_queries,
+    tokenizer_file,
+)
 from stepwell.llm.token_counts import count_tokens
 from stepwell.llm.toxicity import fit_toxicity
+from stepwell.llm.whitening import fit_whitening, fixed_point
 
-# Two of the results, stated a second time in plain DuckDB SQL. Only the tests run these.
+# Three of the results, stated a second time in plain DuckDB SQL. Only the tests run these.
 BASE_QUALITY_SQL = r"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
@@ -53,6 +66,27 @@ rebuilt AS (
     FROM judged GROUP BY doc_id)
 SELECT doc_id, source, rest AS text, coalesce(n, 0) AS n_dropped FROM documents LEFT JOIN rebuilt USING (doc_id)
 """
+BENCHMARK_SEARCH_SQL = r"""
+WITH texts AS (SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark),
+terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM terms WHERE doc_id IS NOT NULL GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM counts),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus GROUP BY term, n_docs),
+lengths AS (
+    SELECT doc_id, 25 + 75 * sum(tf) * n_docs // n_terms AS m FROM counts, corpus GROUP BY doc_id, n_docs, n_terms),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, term FROM terms WHERE item_id IS NOT NULL)
+    JOIN counts USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id) GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +165,51 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_fingerprints(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, *, components: int = 8) -> DataFrame:
+    """Quantize the embeddings to steps of 1/1024, and give each usable one's whitened value per leading component.
+
+    `deviation` is the vector's squared distance from the mean, times n squared. With millions of vectors it outgrows
+    64 bits and is null; `exact_deviation` still has it.
+    """
+    vectors = read_embeddings(spark, data_dir).withColumn("embedding", fixed_point("embedding", 1024, 100_000))
+    model = fit_whitening(vectors, components=components)
+    whitened = model.transform(vectors).withColumn("exact_deviation", model.deviation("embedding"))
+    return whitened.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        F.col("exact_deviation").try_cast("bigint").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get(F.lit(model.explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"),
+        "exact_deviation",
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+    """Rank all documents for every benchmark item, to find where the corpus may have leaked it."""
+    return search(read_documents(spark, data_dir), read_queries(spark, data_dir), top=top)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data of every document as kind:start:end, with counts and a digest of the proven spans."""
+    docs = read_documents(spark, data_dir)
+    found = fit_pii(docs).find(docs).withColumn("proven", F.expr("filter(spans, span -> span.proven)"))
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(proven, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS),
+        f"sha2({listed.format('proven')}, 256) AS base_sha256",
+        f"{listed.format('spans')} AS spans",
+    )
+
+
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every text with its personal data replaced by the name of its kind."""
+    docs = read_documents(spark, data_dir)
+    return fit_pii(docs).redact(docs).selectExpr("doc_id", "text", "bigint(size(spans)) AS n_spans")
+
+
 def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(rule_ledger(read_documents(spark, data_dir).select("doc_id", "text")).drop("text"))
 

@@ -38,6 +38,16 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").select("doc_id", "toxic")
 
 
+def read_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`item_id` and `text` of the benchmark items, whose traces are sought in the corpus."""
+    return read_table(spark, data_dir, "benchmark").select("item_id", "text")
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`vec_id` and its `embedding`."""
+    return read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A file in `folder`, which defaults to the environment variable TOKENIZER_DIR.
 
