@@ -3,6 +3,9 @@
 Two words are alike if the same three characters occur in both in the same order, adjacent or not. Every character
 that an occurrence skips multiplies its weight by `DECAY`, so a word with letters put in stays close to the original.
 The start and the end of a word count as characters.
+
+Many inserted letters drown three characters out. The kernel therefore has a second term, `Spellings`, over subsequences
+as long as whole insults.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,21 +13,26 @@ from itertools import combinations
 
 import numpy as np
 
-from stepwell.llm.arrays import code_points, spread
+from stepwell.llm.arrays import bounds_of, code_points, spread
 
 DECAY = 0.7
-# Occurrences that skip more characters than this weigh little, and are left out.
-MAX_SKIPPED = 2
+# A whole insult hardly occurs by chance, so its occurrences lose less by what they skip.
+SPELLING_DECAY = 0.9
 
 _WORDS_AT_ONCE = 512
+_GRAM_LENGTH = 4
+_GRAM_BITS = 23
 
 
 class Landmarks:
-    """A few words against which all others are measured. The kernel is normalized, and squared to sharpen it."""
+    """A few words against which all others are measured. The kernel is normalized, and squared to sharpen it.
+
+    Occurrences that skip more than `max_skipped` characters weigh little and are left out; with None, none is.
+    """
 
-    def __init__(self, words: Sequence[str]) -> None:
-        self.words = list(words)
-        blocks = [(numbers[owners], keys, weights) for numbers, owners, keys, weights in _subsequences(self.words)]
+    def __init__(self, words: Sequence[str], max_skipped: int | None = None) -> None:
+        self.words, self._max_skipped = list(words), max_skipped
+        blocks = [(numbers[owners], *entries) for numbers, owners, *entries in _subsequences(self.words, max_skipped)]
         owners, keys, weights = map(np.concatenate, zip(*blocks))
         order = np.argsort(keys, kind="stable")
         self._owners, self._weights = owners[order], weights[order]
@@ -45,7 +53,7 @@ class Landmarks:
     def project(self, words: Sequence[str], onto: np.ndarray) -> np.ndarray:
         """`kernel(words) @ onto`, a few words at a time."""
         result, width = np.empty((len(words), *onto.shape[1:])), len(self.words)
-        for numbers, owners, keys, weights in _subsequences(words):
+        for numbers, owners, keys, weights in _subsequences(words, self._max_skipped):
             at = np.searchsorted(self._keys[:-1], keys)
             known = np.flatnonzero(self._keys[at] == keys)
             counts = self._counts[at[known]]
@@ -56,30 +64,88 @@ class Landmarks:
         return result
 
 
-def _subsequences(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Sparse unit vectors for blocks of equally long words, none of them empty.
+class Spellings:
+    """The gap-weighted occurrence of each of some insults in a longer word.
+
+    Only unusual words have any: those with four characters in a row that clean words have at most once among their
+    `uses`. An ordinary word thus never spells an insult by chance.
+    """
+
+    def __init__(self, insults: Sequence[str], clean_words: Sequence[str], uses: np.ndarray) -> None:
+        self.insults, self._letters = list(insults), _letter_sets(insults)
+        owners, grams = _grams(clean_words)
+        known, places = np.unique(grams, return_inverse=True)
+        usual = np.zeros(2**_GRAM_BITS, bool)
+        usual[known] = np.bincount(places, uses[owners]) > 1
+        self._usual = np.packbits(usual, bitorder="little")
+
+    def are_unusual(self, words: Sequence[str]) -> np.ndarray:
+        owners, grams = _grams(words)
+        return np.bincount(owners[self._usual[grams >> 3] >> (grams & 7) & 1 == 0], minlength=len(words)) > 0
+
+    def occurrences(self, words: Sequence[str]) -> Iterator[tuple[int, int, int]]:
+        """The numbers of a word and of an insult whose letters it has in order, and how many others it has."""
+        absent = ~_letter_sets(words)
+        for insult_number, (insult, letters) in enumerate(zip(self.insults, self._letters)):
+            for number in np.flatnonzero(absent & letters == 0).tolist():
+                rest = iter(words[number])
+                if all(letter in rest for letter in insult):
+                    yield number, insult_number, len(words[number]) - len(insult)
+
+    def project(self, words: Sequence[str], onto: np.ndarray) -> np.ndarray:
+        """The matrix with a row per word and a column per insult, times `onto`."""
+        result, unusual = np.zeros((len(words), *onto.shape[1:])), np.flatnonzero(self.are_unusual(words)).tolist()
+        for number, insult, skipped in self.occurrences([words[number] for number in unusual]):
+            if skipped:
+                result[unusual[number]] += SPELLING_DECAY**skipped * onto[insult]
+        return result
+
+    def features(self, words: Sequence[str]) -> np.ndarray:
+        return self.project(words, np.eye(len(self.insults)))
+
+
+def _letter_sets(words: Sequence[str]) -> np.ndarray:
+    """For each word, a bit per letter that it has. Different letters may share a bit."""
+    bits = np.uint64(1) << code_points("".join(words)).astype(np.uint64) % 61
+    return np.bitwise_or.reduceat(bits, bounds_of(list(map(len, words)))[:-1])
+
+
+def _grams(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the hash of each run of `_GRAM_LENGTH` characters."""
+    letters = code_points(f" {'  '.join(words)} ")
+    hashes = letters * np.uint32(0x9E3779B1)
+    for length in range(1, _GRAM_LENGTH):
+        hashes = ((hashes[:-1] ^ hashes[:-1] >> 15) + letters[length:]) * np.uint32(0x9E3779B1)
+    sizes = np.fromiter(map(len, words), np.int64) + 2
+    counts = np.maximum(sizes - _GRAM_LENGTH + 1, 0)
+    return np.repeat(np.arange(len(words)), counts), hashes[spread(bounds_of(sizes)[:-1], counts)] >> 32 - _GRAM_BITS
+
+
+def _subsequences(words: Sequence[str], max_skipped: int | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Sparse unit vectors for blocks of equally long words, each of 1 to 64 letters.
 
     Yields the numbers of a block's words, and then per entry the word's place in the block, its three characters
     as one key, and their weight.
     """
     lengths = np.fromiter(map(len, words), np.int64)
     for length in np.unique(lengths).tolist():
+        reach = 3 + (length if max_skipped is None else max_skipped)
         triples = [
             (first, *rest)
             for first in range(length)
-            for rest in combinations(range(first + 1, min(first + 3 + MAX_SKIPPED, length + 2)), 2)
+            for rest in combinations(range(first + 1, min(first + reach, length + 2)), 2)
         ]
         first, second, third = np.array(triples).T
         alike = np.flatnonzero(lengths == length)
         for numbers in np.split(alike, range(_WORDS_AT_ONCE, len(alike), _WORDS_AT_ONCE)):
             marked = "".join([f" {words[number]} " for number in numbers.tolist()])
-            # Twenty bits hold any letter, which leaves the low bits of a key to carry the gap through the sort.
+            # Eighteen bits hold any letter, which leaves the low bits of a key to carry the gap through the sort.
             letters = code_points(marked).reshape(len(numbers), -1).astype(np.int64)
-            keys = letters[:, first] << 43 | letters[:, second] << 23 | letters[:, third] << 3 | (third - first - 2)
+            keys = letters[:, first] << 42 | letters[:, second] << 24 | letters[:, third] << 6 | (third - first - 2)
             keys = np.sort(keys, axis=1).ravel()
-            differs = np.diff(keys >> 3, prepend=-1) != 0
+            differs = np.diff(keys >> 6, prepend=-1) != 0
             differs[:: len(triples)] = True
             starts = np.flatnonzero(differs)
             owners = starts // len(triples)
-            weights = np.bincount(np.cumsum(differs) - 1, (DECAY ** np.arange(8))[keys & 7])
-            yield numbers, owners, keys[starts] >> 3, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+            weights = np.bincount(np.cumsum(differs) - 1, (DECAY ** np.arange(64))[keys & 63])
+            yield numbers, owners, keys[starts] >> 6, weights / np.sqrt(np.bincount(owners, weights**2))[owners]

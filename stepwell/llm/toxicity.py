@@ -5,8 +5,9 @@ a label is for a longer text, all sentences of a clean text are clean, and the t
 found by the words that set toxic texts apart. The margins of a text's words add up to a count of insults, which a
 logistic curve weighs against the length of the text.
 
-Disguises are met in three ways: marks and digits inside words are dropped, letters spelled out one by one are
-joined, and the kernel skips over inserted letters, on which the machine is also trained.
+Disguises are met in three ways. A word with marks or digits inside is read both without them and as its parts. Letters
+spelled out one by one are joined, and so are neighbouring pieces of a sentence that spell a known insult. The kernel
+skips over inserted and repeated letters, on which the machine is also trained.
 """
 
 import re
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stepwell.llm.arrays import Words, bounds_of, joined, spread, text_function
 from stepwell.llm.frames import sample_per_label, text_of, with_fields, with_lots
-from stepwell.llm.string_kernel import Landmarks
+from stepwell.llm.string_kernel import Landmarks, Spellings
 
 # A longer word is read in windows of this many letters, which overlap by half.
 LONGEST_WORD = 32
@@ -30,20 +31,54 @@ LONGEST_WORD = 32
 _SENTENCE_END = re.compile(r"(?<=[^\s.]{2}[.!?])\s+|\n")
 _STEM_LENGTHS = range(4, 10)
 _ROUNDS = 3
-_HARD_WORDS = 2000
+_PIECES = (2, 3, 4)
 _RIDGE = np.array([0.02, 0.05, 5.0])
 
 
 @dataclass(frozen=True, eq=False)
 class Machine:
-    """The decision function over words: a weighted sum of kernel values against the landmarks."""
+    """The decision function over words: a weighted sum of both kernel terms against the landmarks."""
 
     landmarks: Landmarks
     weights: np.ndarray
+    spellings: Spellings
+    spelling_weights: np.ndarray
     bias: float
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
-        return self.landmarks.project(words, self.weights) + self.bias
+        spelled = self.spellings.project(words, self.spelling_weights)
+        return self.landmarks.project(words, self.weights) + spelled + self.bias
+
+    def with_gaps_closed(self, words: Words) -> Words:
+        """Add the insults that a few neighbours spell, with at most one letter to spare, if one of them is unusual."""
+        unusual = np.concatenate([self.spellings.are_unusual(part) for part in words.in_lists()])
+        places, owners, insults = np.flatnonzero(unusual[words.numbers]), [], []
+        lengths, longest = pc.utf8_length(words.distinct).to_numpy(), max(map(len, self.spellings.insults)) + 1
+        for size in _PIECES:
+            starts = np.unique(np.maximum(places[:, None] - np.arange(size), 0))
+            starts = starts[starts + size <= words.bounds[np.searchsorted(words.bounds, starts, "right")]]
+            starts = starts[sum(lengths[words.numbers[starts + step]] for step in range(size)) <= longest]
+            pieces = words.numbers[starts[:, None] + np.arange(size)].ravel()
+            windows = joined(words.distinct, pieces, size * np.arange(len(starts) + 1)).to_pylist()
+            for window, insult, skipped in self.spellings.occurrences(windows):
+                if skipped <= 1:
+                    owners.append(np.searchsorted(words.bounds, starts[window], "right") - 1)
+                    insults.append(self.spellings.insults[insult])
+        return _with_words(words, np.array(owners, np.int64), pa.array(insults, pa.string()))
+
+
+@dataclass(frozen=True)
+class Training:
+    """The bounds of a fit, apart from its sample. None lifts one, at the price of a slower fit or scoring.
+
+    The machine has at most `landmarks` landmark words. Each round trains it on `max_words` each of the commonest
+    insults, the ordinary words and the clean words that the last round rated worst. The kernel leaves out occurrences
+    of three characters that skip more than `max_skipped` others.
+    """
+
+    landmarks: int = 384
+    max_words: int | None = 2000
+    max_skipped: int | None = 2
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,6 +105,7 @@ class ToxicityModel:
         words = plain_words(texts)
         margins = np.full(len(words.distinct), -1.0)
         if self.machine:
+            words = self.machine.with_gaps_closed(words)
             margins = np.concatenate([self.machine.margins(part) for part in words.in_lists()])
         by_margin = pa.table({"margin": margins, "word": words.distinct})
         ranking = pc.sort_indices(by_margin, [("margin", "descending"), ("word", "ascending")]).to_numpy()
@@ -86,13 +122,13 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame | None = None,
     *,
-    landmarks: int = 384,
+    training: Training = Training(),
     sample_bytes: int = 3_000_000,
     id_col: str = "doc_id",
     label_col: str = "toxic",
     text_col: str = "text",
 ) -> ToxicityModel:
-    """Learn from sentences or documents labelled 1 (toxic) or 0, with at most `landmarks` landmark words.
+    """Learn from sentences or documents labelled 1 (toxic) or 0.
 
     The label is a column of `docs`, or of the table `labels`, which is joined by id. The fit collects a sample of
     whole texts, bounded at `sample_bytes` per label. Rows without a label or a text teach nothing, and copies count
@@ -107,10 +143,10 @@ def fit_toxicity(
         examples = with_lots(docs.select(key, text)).join(labels.select(key, label).distinct(), "id")
     counts = dict(examples.where("label IS NOT NULL").groupBy("label").count().collect())
     prevalence = counts.get(True, 0) / max(sum(counts.values()), 1)
-    return _fit(sorted(sample_per_label(examples, sample_bytes, max_labels=2).collect()), prevalence, landmarks)
+    return _fit(sorted(sample_per_label(examples, sample_bytes, max_labels=2).collect()), prevalence, training)
 
 
-def _fit(examples: Sequence[tuple[bool, str]], prevalence: float, landmarks: int) -> ToxicityModel:
+def _fit(examples: Sequence[tuple[bool, str]], prevalence: float, training: Training) -> ToxicityModel:
     """Alternate between finding the worst word of each sentence and training the machine on those words."""
     sample = _Sample(examples, prevalence)
     if len(np.unique(sample.toxic[sample.text_of_use])) < 2:
@@ -120,16 +156,20 @@ def _fit(examples: Sequence[tuple[bool, str]], prevalence: float, landmarks: int
     margins, hard = sample.suspicion(), np.zeros(0, np.int64)
     for _ in range(_ROUNDS):
         toxic_uses = sample.witnesses(margins)
-        hard = np.union1d(hard, _largest(np.where(sample.clean_uses > 0, margins, -np.inf), _HARD_WORDS))
-        machine = _train(sample, toxic_uses, hard[np.argsort(-margins[hard], kind="stable")], landmarks, random)
+        hard = np.union1d(hard, _largest(np.where(sample.clean_uses > 0, margins, -np.inf), training.max_words))
+        machine = _train(sample, toxic_uses, hard[np.argsort(-margins[hard], kind="stable")], training, random)
         margins = machine.margins(sample.words)
     return _calibrated(machine, margins, sample)
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The lower-case letters of each word. Single letters in a row become one word, and long words several."""
+    """The lower-case letters of each word. Single letters in a row become one word, and long words several.
+
+    Where marks or digits divide a word, its parts follow at the end of the text.
+    """
     raw = Words.of(texts)
-    letters = pc.replace_substring_regex(pc.utf8_lower(raw.distinct), r"\PL+", "")
+    lowered = pc.utf8_lower(raw.distinct)
+    letters = pc.replace_substring_regex(lowered, r"\PL+", "")
     lengths = pc.utf8_length(letters).to_numpy()
     numbers, counts, spelled_out, known = [], [], [], len(letters)
     for tokens, bounds in raw.parts():
@@ -145,7 +185,24 @@ def plain_words(texts: pa.Array) -> Words:
         counts.append(np.bincount(owners[starts], minlength=len(bounds) - 1))
     encoded = pa.concat_arrays([letters, *spelled_out]).dictionary_encode()
     numbers = encoded.indices.to_numpy()[np.concatenate(numbers)]
-    return _in_windows(Words(encoded.dictionary, numbers, bounds_of(np.concatenate(counts))))
+    words = Words(encoded.dictionary, numbers, bounds_of(np.concatenate(counts)))
+
+    is_divided = pc.match_substring_regex(lowered, r"\pL\PL+\pL").to_numpy(zero_copy_only=False)
+    divided = np.flatnonzero(is_divided[raw.numbers])
+    parts = pc.split_pattern_regex(lowered.take(raw.numbers[divided]), r"\PL+")
+    owners = np.repeat(np.searchsorted(raw.bounds, divided, "right") - 1, parts.value_lengths())
+    long_enough = pc.utf8_length(parts.flatten()).to_numpy() > 1
+    return _in_windows(_with_words(words, owners[long_enough], parts.flatten().filter(long_enough)))
+
+
+def _with_words(words: Words, owners: np.ndarray, added: pa.Array) -> Words:
+    """Append each of the `added` words to the text that owns it."""
+    if not len(added):
+        return words
+    encoded, order = pa.concat_arrays([words.distinct, added]).dictionary_encode(), np.argsort(owners, kind="stable")
+    owners, numbers = owners[order], encoded.indices.to_numpy()[len(words.distinct) :][order]
+    bounds = words.bounds + np.searchsorted(owners, np.arange(len(words.bounds)))
+    return Words(encoded.dictionary, np.insert(words.numbers, words.bounds[owners + 1], numbers), bounds)
 
 
 def _in_windows(words: Words) -> Words:
@@ -217,14 +274,18 @@ class _Sample:
 
 
 def _train(
-    sample: _Sample, toxic_uses: np.ndarray, hard: np.ndarray, landmark_count: int, random: np.random.Generator
+    sample: _Sample, toxic_uses: np.ndarray, hard: np.ndarray, training: Training, random: np.random.Generator
 ) -> Machine:
     """Separate the worst words of toxic sentences from the `hard` words of clean ones, and from common words."""
-    insults = _largest(np.where(toxic_uses > 0, toxic_uses, -np.inf), _HARD_WORDS)
-    clean = np.flatnonzero(sample.clean_uses)
-    ordinary = np.union1d(clean[_largest(sample.clean_uses[clean], 500)], random.choice(clean, 1500))
-    chosen = dict.fromkeys([*insults[: -(-3 * landmark_count // 4)].tolist(), *hard.tolist()])
-    landmarks = Landmarks([sample.words[number] for number in list(chosen)[:landmark_count]])
+    insults = _largest(np.where(toxic_uses > 0, toxic_uses, -np.inf), training.max_words)
+    ordinary = clean = np.flatnonzero(sample.clean_uses)
+    if training.max_words is not None:
+        commonest = clean[_largest(sample.clean_uses[clean], training.max_words // 4)]
+        ordinary = np.union1d(commonest, random.choice(clean, training.max_words - training.max_words // 4))
+    leading = insults[: -(-3 * training.landmarks // 4)].tolist()
+    chosen = list(dict.fromkeys([*leading, *hard.tolist()]))[: training.landmarks]
+    landmarks = Landmarks([sample.words[number] for number in chosen], training.max_skipped)
+    spellings = Spellings([sample.words[number] for number in leading], sample.words, sample.clean_uses)
 
     examples: Counter[tuple[str, int]] = Counter()
     for number in np.union1d(hard, ordinary).tolist():
@@ -234,9 +295,22 @@ def _train(
         examples[word, 1] += weight
         for place in range(1, len(word)):
             examples[word[:place] + chr(ord("a") + random.integers(26)) + word[place:], 1] += 0.5 * weight / len(word)
+    for number in leading:
+        for disguise in _disguises(sample.words[number], random):
+            examples[disguise, 1] += 0.1 * toxic_uses[number]
     words, signs = zip(*examples)
-    *weights, bias = _solve(landmarks.features(words), np.array(signs), 2 * np.array(list(examples.values())))
-    return Machine(landmarks, landmarks.whitening @ weights, bias)
+    features = np.hstack([landmarks.features(words), spellings.features(words)])
+    solution = _solve(features, np.array(signs), 2 * np.array(list(examples.values())))
+    weights, spelling_weights, (bias,) = np.split(solution, [-len(leading) - 1, -1])
+    return Machine(landmarks, landmarks.whitening @ weights, spellings, spelling_weights, bias)
+
+
+def _disguises(word: str, random: np.random.Generator) -> list[str]:
+    """The word with several letters put in at one place, with a letter stretched, and with one after each letter."""
+    noise, place = "".join(chr(ord("a") + code) for code in random.integers(26, size=len(word))), len(word) // 2
+    spread_out = "".join(letter + extra for letter, extra in zip(word, noise))
+    forms = [word[:place] + inserted + word[place:] for inserted in (noise[:4], word[place] * 5)]
+    return [form for form in (*forms, spread_out) if len(form) <= LONGEST_WORD]
 
 
 def _solve(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -300,7 +374,7 @@ def _distinct_pairs(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _largest(values: np.ndarray, count: int) -> np.ndarray:
-    """The positions of the `count` largest finite values, from the largest down."""
+def _largest(values: np.ndarray, count: int | None) -> np.ndarray:
+    """The positions of the `count` largest finite values, or of all, from the largest down."""
     positions = np.argsort(-values, kind="stable")[:count]
     return positions[np.isfinite(values[positions])]

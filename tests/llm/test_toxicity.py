@@ -1,5 +1,6 @@
 """The subsequence kernel against its definition, and the classifier on disguises and on held-out documents."""
 
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -10,19 +11,28 @@ from pyspark.sql import functions as F
 
 from stepwell.llm import plans
 from stepwell.llm.sources import read_documents, read_labels
-from stepwell.llm.string_kernel import DECAY, MAX_SKIPPED, Landmarks
-from stepwell.llm.toxicity import fit_toxicity, plain_words
+from stepwell.llm.string_kernel import DECAY, SPELLING_DECAY, Landmarks, Spellings
+from stepwell.llm.toxicity import ToxicityModel, Training, fit_toxicity, plain_words
 from tests.llm.corpora import corpus, prose, with_odd_rows
 
 # Insults and the sentences around them are made up for the test.
 INSULTS = ["blockhead", "nincompoop", "dunderhead", "halfwit", "buffoon"]
+DISGUISES = {
+    "two letters in a row": lambda word: f"{word[:2]}xq{word[2:]}",
+    "three letters": lambda word: f"{word[0]}k{word[1]}z{word[2:-1]}j{word[-1]}",
+    "a stretched vowel": lambda word: re.sub("[aeiou]", r"\g<0>" * 5, word, count=1),
+    "an inner space": lambda word: f"{word[:2]} {word[2:]}",
+    "a letter between all letters": "x".join,
+    "commas for spaces": "you,{},there".format,
+}
 
 
-def plain_kernel(one: str, two: str) -> float:
+def plain_kernel(one: str, two: str, max_skipped: int | None) -> float:
     def subsequences(word: str) -> Counter:
         marked, weights = f" {word} ", Counter()
         for first, second, third in combinations(range(len(marked)), 3):
-            if (skipped := third - first - 2) <= MAX_SKIPPED:
+            skipped = third - first - 2
+            if max_skipped is None or skipped <= max_skipped:
                 weights[marked[first] + marked[second] + marked[third]] += DECAY**skipped
         return weights
 
@@ -40,14 +50,53 @@ def model(spark):
     return fit_toxicity(spark.createDataFrame(clean + toxic + unusable, "text string, toxic int"))
 
 
-def test_the_kernel_and_its_nystrom_features_follow_the_definition():
-    landmarks = Landmarks(["banana", "bandana", "a", "größe", "\U00020000b"])
-    words = ["banana", "bxanana", "nab", "aaaaaaaa", "grösse", "z", "a\U00020000b"]
-    expected = np.array([[plain_kernel(word, landmark) for landmark in landmarks.words] for word in words])
+@pytest.mark.parametrize("max_skipped", [None, 2])
+def test_the_kernel_and_its_nystrom_features_follow_the_definition(max_skipped):
+    landmarks = Landmarks(["banana", "bandana", "a", "größe", "\U00020000b"], max_skipped)
+    words = ["banana", "bxanana", "nab", "aaaaaaaa", "grösse", "z", "a\U00020000b", "bxxxxxxxxxxan"]
+    expected = np.array([[plain_kernel(word, landmark, max_skipped) for landmark in landmarks.words] for word in words])
     assert landmarks.kernel(words) == pytest.approx(expected)
     assert landmarks.features(words) @ landmarks.features(landmarks.words).T == pytest.approx(expected, abs=1e-9)
 
 
+def test_only_an_unusual_word_spells_an_insult():
+    spellings = Spellings(["fool", "oaf"], ["football", "loaf", "foolery"], np.array([2, 9, 1]))
+    found = spellings.features(["fxoxoxl", "football", "foolery", "fool", "loof", "a", "foolaf"])
+    skipped = [[3, np.inf], [np.inf] * 2, [3, np.inf], [np.inf] * 2, [np.inf] * 2, [np.inf] * 2, [2, 3]]
+    assert found == pytest.approx(SPELLING_DECAY ** np.array(skipped))
+
+
+def test_scores_equal_those_worked_out_word_by_word(model):
+    texts = [f"{prose(seed, 5 * seed)} {word}" for seed, word in enumerate(["halfwit", "ta", "bufxfoon halfwit"], 1)]
+    for row in model.score(corpus(enumerate(texts))).collect():
+        margins = {word: model.machine.margins([word])[0] for word in row.text.split()}
+        insults = sum(min(1, max(0, 0.5 + 1.5 * (margin - model.midpoint))) for margin in margins.values())
+        log_odds = model.coefficients @ [1, np.log(1 + insults), np.log(1 + len(margins))]
+        assert row.score == pytest.approx(1 / (1 + np.exp(-log_odds)))
+        assert row.worst_word == max(margins, key=margins.get)
+
+
+def test_of_equally_bad_words_the_first_in_order_is_named():
+    assert ToxicityModel(np.zeros(3)).score(corpus([(1, "pear apple quince")])).first().worst_word == "apple"
+
+
+def test_a_fit_without_bounds(spark):
+    rows = [(f"{prose(seed, 6)} {'halfwit' * (seed % 4 == 0)}", int(seed % 4 == 0)) for seed in range(120)]
+    exact = fit_toxicity(spark.createDataFrame(rows, ["text", "toxic"]), training=Training(64, None, None))
+    scores = dict(exact.score(corpus([(1, "ta haxxlfwit ri"), (2, "ta mone ri")])).select("doc_id", "score").collect())
+    assert scores[1] > 0.5 > scores[2]
+
+
+def test_each_disguise_of_the_insults_of_a_corpus_is_caught_nine_times_in_ten(spark, large_dir):
+    docs, labels = read_documents(spark, large_dir), read_labels(spark, large_dir)
+    fitted = fit_toxicity(docs, labels)
+    insults = fitted.machine.spellings.insults[:10]
+    rows = [(name, f"this is the {form(word)} that was on it") for name, form in DISGUISES.items() for word in insults]
+    scored = fitted.score(spark.createDataFrame([*rows, ("none", "this is the one that was on it")], ["name", "text"]))
+    caught = Counter(row.name for row in scored.collect() if row.score >= 0.3)
+    assert set(caught) == set(DISGUISES) and min(caught.values()) >= 9
+
+
 def test_words_are_cleaned_joined_and_windowed():
     long = "abcdefghijklmnopqrstuvwxyz" * 2
     words = plain_words(pa.array(["So, a B-I-G 1 f o o l!", "o", "", f"{long} end", "?"]))
