@@ -6,6 +6,20 @@ It works on a histogram of item sizes, so its cost depends on the capacity of a
 import numpy as np
 
 _EPSILON = 1e-9
+_PATIENCE = 10
+
+
+def size_classes(demand: np.ndarray, exact_up_to: int, step: int) -> np.ndarray:
+    """The same items with fewer different sizes: those of a class are counted under the largest of them.
+
+    Up to `exact_up_to`, each size is a class. The width of a class then doubles with the size, until it is `step`.
+    """
+    sizes = np.flatnonzero(demand)
+    widths = np.clip(2 ** np.ceil(np.log2(sizes / exact_up_to)), 1, step)
+    largest = sizes[np.searchsorted(sizes, np.ceil(sizes / widths) * widths, "right") - 1]
+    merged = np.zeros_like(demand)
+    np.add.at(merged, largest, demand[sizes])
+    return merged
 
 
 def plan_bins(demand: np.ndarray, gap: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
@@ -36,19 +50,22 @@ def relaxed_plan(demand: np.ndarray, gap: float) -> tuple[np.ndarray, np.ndarray
     """Patterns and their fractional uses, with a total that is proven to be within a share `gap` of the least.
 
     This is the revised simplex method. Its dual values price the sizes, and a knapsack finds the patterns that are
-    worth more than the one bin that they cost.
+    worth more than the one bin that they cost. Its last gains come slowly, so it also stops, without the proof, once
+    `_PATIENCE` pricings in a row have saved less than that share.
     """
     capacity, sizes = len(demand) - 1, np.flatnonzero(demand)
     # Slightly uneven demands rule out the ties on which the simplex method could cycle.
     wanted = demand[sizes] + np.random.default_rng(0).uniform(1e-6, 2e-6, len(sizes))
     basis, inverse, uses = _first_basis(sizes, wanted, capacity)
-    lower_bound = sizes @ wanted / capacity
+    lower_bound, totals = sizes @ wanted / capacity, [np.inf] * _PATIENCE
     while True:
         prices = inverse.sum(axis=0)
         columns = best_patterns(sizes, prices, capacity)
         worth = columns @ prices
         lower_bound = max(lower_bound, uses.sum() / worth.max())
-        if uses.sum() <= lower_bound * (1 + gap + 2 * _EPSILON):
+        stalled = abs(totals[-_PATIENCE] - uses.sum()) < gap * uses.sum()
+        totals.append(uses.sum())
+        if stalled or uses.sum() <= lower_bound * (1 + gap + 2 * _EPSILON):
             patterns = np.zeros((len(sizes), len(demand)), np.int64)
             patterns[:, sizes] = basis
             return patterns, uses

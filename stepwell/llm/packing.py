@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from stepwell.llm.arrays import BATCH_BYTES, Words, bounds_of, buffers, from_buffers, slices, spread
 from stepwell.llm.bpe import ID_BYTES, require_separable_words
-from stepwell.llm.cutting_stock import plan_bins
+from stepwell.llm.cutting_stock import plan_bins, size_classes
 from stepwell.llm.frames import stored, text_of
 from stepwell.operators.ordering import number_rows
 
@@ -56,28 +56,29 @@ def cut_documents(
     return texts.mapInArrow(cut, StructType([texts.schema[0], *StructType.fromDDL(_PIECES)]))
 
 
-def place_pieces(pieces: DataFrame, *, capacity: int = 2048, step: int = 8, id_col: str = "doc_id") -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, *, capacity: int = 2048, exact_up_to: int = 128, step: int = 8, id_col: str = "doc_id"
+) -> DataFrame:
     """Add each piece's `sequence_id`, from 0 without gaps, and its `offset` there, from 0 without gaps.
 
-    Lengths are planned in multiples of `step`, so the linear program has at most `capacity / step` rows. The pieces
-    of a length are ranked by id and start, and take that length's places in the plan in turn. Ranks come from a
-    range sort, which spreads even the commonest length over all tasks. Equal rows each get a place of their own.
+    The linear program takes lengths up to `exact_up_to` tokens as they are, and longer ones in classes at most `step`
+    wide. The pieces of a length are ranked by id and start, and take that length's places in the plan in turn. Ranks
+    come from a range sort, which spreads even the commonest length over all tasks. Equal rows each get a place.
     A length that is null or outside 1 to `capacity` is an error. An empty table stays empty. Columns named
     `sequence_id` or `offset` are replaced, and all others kept.
     """
-    if capacity % step:
-        raise ValueError("step must divide capacity")
     given = pieces.drop("sequence_id", "offset")
     numbered = stored(given.select(F.monotonically_increasing_id().alias("piece"), F.struct("*").alias("row")))
-    size = F.when(F.col("row.length").between(1, capacity), F.ceil(F.col("row.length") / step)).alias("size")
-    sizes = numbered.select("piece", size, "row.length", "row.start", F.col("row")[id_col].alias("id"))
+    length = F.when(F.col("row.length").between(1, capacity), F.col("row.length")).alias("length")
+    sizes = numbered.select("piece", length, "row.start", F.col("row")[id_col].alias("id"))
 
-    histogram = dict(sizes.groupBy("size").count().collect())
+    histogram = dict(sizes.groupBy("length").count().collect())
     if None in histogram:
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
-    patterns, uses = plan_bins(np.array([histogram.get(units, 0) for units in range(capacity // step + 1)]))
+    demand = np.array([histogram.get(tokens, 0) for tokens in range(capacity + 1)])
+    patterns, uses = plan_bins(size_classes(demand, exact_up_to, step))
 
-    ranked = number_rows(sizes, ["size", "id", "start", "length", "piece"], "rank")
+    ranked = number_rows(sizes, ["length", "id", "start", "piece"], "rank")
     placed = ranked.withColumn("sequence_id", _sequence_of(F.col("rank") - 1, patterns, uses))
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("rank")))
     places = stored(placed.select("piece", "sequence_id", (filled - F.col("length")).alias("offset")))
@@ -87,7 +88,8 @@ def place_pieces(pieces: DataFrame, *, capacity: int = 2048, step: int = 8, id_c
 def assemble_sequences(placed: DataFrame, *, pad_id: int, capacity: int = 2048, id_col: str = "doc_id") -> DataFrame:
     """One row per `sequence_id`: its `ids` padded to `capacity`, `n_tokens` before padding, and its `pieces`.
 
-    `pieces` lists the offset, length, id and start of each piece in order, from which attention masks follow.
+    `pieces` lists the offset, length, id and start of each piece in order, from which attention masks follow. Equal
+    pieces each keep their place, and an id may be null. No other column is kept, and an empty table has no sequences.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", id_col, "start", "ids"))).alias("parts")
     sequences = placed.groupBy("sequence_id").agg(parts, F.sum("length").alias("n_tokens"))

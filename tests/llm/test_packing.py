@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stepwell.llm import plans
-from stepwell.llm.cutting_stock import best_patterns, plan_bins, relaxed_plan
+from stepwell.llm.cutting_stock import best_patterns, plan_bins, relaxed_plan, size_classes
 from stepwell.llm.packing import assemble_sequences, cut_documents, place_pieces
 from stepwell.llm.sources import TRAINING_TOKENIZER, read_documents, tokenizer_file
 from tests.compare import assert_same_rows
@@ -69,6 +69,21 @@ def test_a_plan_holds_every_item_exactly_once(counts):
     assert (uses @ patterns == demand).all() and (patterns @ np.arange(len(demand)) <= len(counts)).all()
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(2, 30), (20, 100), (100, 600), (1, 2048), (682, 682)])
+def test_pieces_of_any_length_are_padded_by_less_than_one_percent(shortest, longest):
+    lengths = np.random.default_rng(0).integers(shortest, longest + 1, 100_000)
+    demand = np.bincount(lengths, minlength=2049)
+    classes = size_classes(demand, exact_up_to=128, step=8)
+    assert (np.repeat(np.arange(2049), classes) >= np.sort(lengths)).all() and (classes[:129] == demand[:129]).all()
+    assert lengths.sum() > 0.99 * 2048 * plan_bins(classes)[1].sum()
+
+
+def test_short_pieces_fill_their_sequences(spark):
+    pieces = spark.range(20_000).selectExpr("id AS doc_id", "0L AS start", "2 + id % 29 AS length")
+    lengths = sequence_lengths(place_pieces(pieces).collect())
+    assert max(lengths) == 2048 and len(lengths) == -(-sum(lengths) // 2048)
+
+
 def test_odd_rows_come_back_from_their_sequences(tokens):
     rows = with_odd_rows([prose(seed, 7 * seed) for seed in range(30)] + [" a" * 63, " a" * 64, prose(1, 40_000)])
     pieces = cut_documents(corpus(rows), tokenizer_file(TRAINING_TOKENIZER), end_id=1, capacity=64)
