@@ -1,6 +1,7 @@
 """Stored tables. A write never removes or changes a data file, and takes effect at once or not at all."""
 
 import logging
+import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
@@ -21,13 +22,17 @@ POINTER = "CURRENT"
 log = logging.getLogger(__name__)
 
 
+class Superseded(RuntimeError):
+    """Another job began to replace a table while this one was doing so."""
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table of numbered batches, used as a log (`read` them all) or as successive editions (`latest`).
 
     Each write goes to a new folder, `<path>/<write>/batch=<id>`, and counts once the empty marker file
     `<path>/_done/<shelf>/<write>.<id>` exists. A write that was cut short is therefore never read. One job writes
-    a table at a time.
+    a log at a time. Editions are guarded against a second writer.
     """
 
     spark: SparkSession
@@ -83,9 +88,29 @@ class BatchTable:
             Folder(self.spark, f"{self.path}/{write}/batch={batch_id}").create()
             self._mark(write, batch_id)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Store a new edition."""
-        self.rewrite(self.next_id(), rows)
+    def replace(self, rows: DataFrame, check: Callable[[], None] | None = None) -> None:
+        """Store a new edition, unless `check`, which is called once the rows are written, raises.
+
+        A writer announces itself by creating its folder, whose name sorts after all that are there. If it finds a later
+        one when it has written, it raises `Superseded` and commits nothing. So a slow job cannot put older rows over a
+        newer job's, and a job that died holds no lock that someone would have to break.
+        """
+        write = _write_after(self._begun_writes())
+        Folder(self.spark, f"{self.path}/{write}").create()
+        edition = self.next_id()
+        writer(rows, self.fmt).save(f"{self.path}/{write}/batch={edition}")
+        if check:
+            check()
+        if max(self._begun_writes()) != write:
+            raise Superseded(f"Another job has begun to replace {self.path}, so this edition is not published")
+        self._mark(write, edition)
+
+    def point_to_latest(self) -> None:
+        """Name the newest batch's folder in the `POINTER` file, and again if a newer one was finished meanwhile."""
+        named = None
+        while (last := self.last_id()) is not None and (newest := self.folders([last])[last]) != named:
+            Folder(self.spark, self.path).replace_text(POINTER, newest.removeprefix(f"{self.path}/") + "\n")
+            named = newest
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones. A table that does not exist yet is empty."""
@@ -111,8 +136,15 @@ class BatchTable:
     def _new_write(self, batch_ids: Iterable[int]) -> str:
         """A name that no attempt has used, and that sorts after all finished writes on these batches' shelves."""
         shelves = {batch_id // BATCHES_PER_SHELF for batch_id in batch_ids}
-        numbers = (int(write.partition("-")[0]) for shelf in shelves for write in self._writes(shelf).values())
-        return f"{max(numbers, default=0) + 1:08}-{uuid.uuid4().hex[:8]}"
+        return _write_after(write for shelf in shelves for write in self._writes(shelf).values())
+
+    def _begun_writes(self) -> list[str]:
+        return [name for name in Folder(self.spark, self.path).names() if re.fullmatch(r"\d{8}-[0-9a-f]{8}", name)]
+
+
+def _write_after(writes: Iterable[str]) -> str:
+    number = max((int(write.partition("-")[0]) for write in writes), default=0)
+    return f"{number + 1:08}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass(frozen=True)
@@ -175,16 +207,18 @@ def commit_together(batch_id: int, batches: Mapping[BatchTable | CompactedLog, D
     together(next(iter(batches)).spark, (partial(table.commit, batch_id, rows) for table, rows in batches.items()))
 
 
-def publish(rows: DataFrame, out: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the table `<out>/<name>` with `rows`, and return them as stored.
+def publish(
+    rows: DataFrame, out: str, name: str, fmt: str = "parquet", check: Callable[[], None] | None = None
+) -> DataFrame:
+    """Replace the table `<out>/<name>` with `rows` as `BatchTable.replace` does, and return them as stored.
 
-    Readers see the previous edition until the new one is complete, and only the new one after. They find it with
-    `published_path`, or without this library in the text file `<out>/<name>/CURRENT`.
+    Readers see the previous edition until the new one is complete, and only the new one after, wherever the job may
+    stop. They find it with `published_path`, or without this library in the text file `<out>/<name>/CURRENT`.
     """
     table = BatchTable(rows.sparkSession, f"{out}/{name}", rows.schema.toDDL(), fmt)
-    table.replace(rows)
+    table.replace(rows, check)
+    table.point_to_latest()
     path = published_path(rows.sparkSession, out, name)
-    Folder(table.spark, table.path).write_text(POINTER, path.removeprefix(f"{table.path}/") + "\n")
     log.info("Published %s at %s", name, path)
     return read_files(table.spark, path, table.schema, fmt)
 
@@ -206,4 +240,7 @@ def published_path(spark: SparkSession, out: str, name: str) -> str:
 
 def pointed_path(spark: SparkSession, out: str, name: str) -> str:
     """The folder that a published table's pointer file names, as any other reader would find it."""
-    return f"{out}/{name}/{spark.read.text(f'{out}/{name}/{POINTER}').first().value}"
+    edition = Folder(spark, f"{out}/{name}").read_text(POINTER)
+    if edition is None:
+        raise FileNotFoundError(f"No table {name} has been published in {out}")
+    return f"{out}/{name}/{edition.strip()}"

@@ -1,7 +1,12 @@
 """File formats that keep values intact, and folders on any file system that Spark can reach."""
 
+import re
+import uuid
+from contextlib import closing
 from functools import partial
+from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject, get_java_class
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Spark's defaults would trim CSV values, escape quotes with a backslash and cut JSON times to milliseconds.
@@ -16,6 +21,9 @@ READ_OPTIONS = {
     "csv": {**_CSV, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"},
 }
 
+# Stores on which a file appears only once it is whole, and on which a rename is a copy.
+OBJECT_STORES = ("s3", "s3a", "gs")
+
 
 def read_files(
     spark: SparkSession, paths: str | list[str], schema: str, fmt: str = "parquet", **options: str | bool
@@ -32,12 +40,19 @@ def writer(rows: DataFrame, fmt: str = "parquet") -> DataFrameWriter:
     return rows.write.format(fmt).options(**WRITE_OPTIONS[fmt])
 
 
+def plain_path(url: str) -> str:
+    """A path that Spark's readers take for exactly this file, with no character read as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url))
+
+
 class Folder:
     """A folder, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path, self._jvm_class = path, partial(getattr, spark._jvm)
+        self._new_array = spark.sparkContext._gateway.new_array
         self._hadoop_path = self._jvm_class("org.apache.hadoop.fs.Path")
+        self._file_util = self._jvm_class("org.apache.hadoop.fs.FileUtil")
         self._path = self._hadoop_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -45,12 +60,15 @@ class Folder:
         """What the folder holds, without hidden files such as checksums; nothing if it does not exist."""
         if not self._system.exists(self._path):
             return []
-        # The paths cross from the JVM as one text, since a call per entry would slow a long-running stream down.
-        paths = self._jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
-        listing = self._jvm_class("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
-        names = (path.rpartition("/")[2] for path in listing.splitlines())
+        names = (path.rpartition("/")[2] for path in self._paths(self._system.listStatus(self._path)))
         return sorted(name for name in names if not name.startswith("."))
 
+    def files_named(self, pattern: str) -> list[str]:
+        """The URLs of the files whose whole name matches, hidden or not. The path may also be a file or a glob."""
+        entries = self._system.listStatus(self._file_util.stat2Paths(self._system.globStatus(self._path), self._path))
+        matching = (path for path in self._paths(entries) if re.fullmatch(pattern, path.rpartition("/")[2]))
+        return [path.toUri().toString() for path in map(self._hadoop_path, matching) if self._system.isFile(path)]
+
     def location(self) -> str:
         """The absolute path with its scheme. A catalog would look for a relative one in its own warehouse."""
         return self._system.makeQualified(self._path).toString()
@@ -62,8 +80,47 @@ class Folder:
         """Leave an empty marker file."""
         self._system.create(self._hadoop_path(self._path, name)).close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Set the content of a small text file."""
-        stream = self._system.create(self._hadoop_path(self._path, name))
-        stream.write(text.encode())
-        stream.close()
+    def copy_in(self, url: str, name: str) -> None:
+        """Copy a file into the folder, with its time."""
+        source, target = self._hadoop_path(unquote(url)), self._hadoop_path(self._path, name)
+        system = source.getFileSystem(self._system.getConf())
+        self._file_util.copy(system, source, self._system, target, False, self._system.getConf())
+        self._system.setTimes(target, system.getFileStatus(source).getModificationTime(), -1)
+
+    def read_text(self, name: str) -> str | None:
+        """The content of a small text file, or None if there is no such file."""
+        system, path = self._without_checksums(), self._hadoop_path(self._path, name)
+        if not system.exists(path):
+            return None
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Set the content of a small text file in one step. A reader finds the old text or the new, never a part."""
+        in_place = self._system.getUri().getScheme() in OBJECT_STORES
+        draft = name if in_place else f".{name}-{uuid.uuid4().hex}"
+        with closing(self._without_checksums().create(self._hadoop_path(self._path, draft))) as stream:
+            stream.write(text.encode())
+        if not in_place:
+            self._rename_over(draft, name)
+
+    def _rename_over(self, draft: str, name: str) -> None:
+        source, target = (self._hadoop_path(self._path, part) for part in (draft, name))
+        if self._system.getUri().getScheme() != "file":
+            choice = self._jvm_class("org.apache.hadoop.fs.Options$Rename")
+            options = self._new_array(choice, 1)
+            options[0] = choice.OVERWRITE
+            contexts = self._jvm_class("org.apache.hadoop.fs.FileContext")
+            contexts.getFileContext(self._system.getUri(), self._system.getConf()).rename(source, target, options)
+        elif not self._without_checksums().rename(source, target):
+            raise OSError(f"Could not replace {self.path}/{name}")
+
+    def _without_checksums(self) -> JavaObject:
+        """A local disk keeps a file's checksum in a second file, and the two cannot change at the same moment."""
+        checksummed = get_java_class(self._jvm_class("org.apache.hadoop.fs.ChecksumFileSystem"))
+        return self._system.getRawFileSystem() if checksummed.isInstance(self._system) else self._system
+
+    def _paths(self, entries: JavaObject) -> list[str]:
+        """The paths cross from the JVM as one text, since a call per entry would slow a long-running stream down."""
+        paths = self._jvm_class("scala.collection.mutable.ArraySeq").make(self._file_util.stat2Paths(entries))
+        return [path for path in paths.mkString("\0").split("\0") if path]
