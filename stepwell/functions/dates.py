@@ -40,6 +40,11 @@ def in_utc(zoned: ColumnOrName) -> Column:
     return instant(EPOCH) + F.unix_micros(zoned) * F.expr("INTERVAL 1 MICROSECOND")
 
 
+def as_zoned(moment: ColumnOrName) -> Column:
+    """The reverse of `in_utc`. A watermark can be put only on a timestamp with a time zone."""
+    return F.timestamp_micros(microseconds_between(instant(EPOCH), moment))
+
+
 def microseconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return ((column(end) - column(start)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
@@ -57,6 +62,11 @@ def time_slice(moment: ColumnOrName, width: dt.timedelta) -> Column:
     return F.floor((column(moment) - instant(EPOCH)).cast("bigint") / width.total_seconds())
 
 
+def iso_date(text: ColumnOrName) -> Column:
+    """A real date written as yyyy-MM-dd, else null. A plain cast would also take 2026 and 2026-1-5T."""
+    return F.when(column(text).rlike(ISO_DATE), column(text).try_cast("date"))
+
+
 def parse_date(text: ColumnOrName) -> Column:
     """The UTC date that the whole text spells, or null if it is no real date in an accepted spelling."""
     text = column(text)

@@ -20,6 +20,10 @@ NOT_AVAILABLE = "N/A"
 DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 DOUBLE_DIGITS = 15
 
+SHORT_INTEGER = r"\A[+-]?\d{1,18}+(?:\.0*+)?\z"
+NUMBER_PARTS = r"\A([+-]?)(\d*+)\.?(\d*+)[eE]?(.*)"
+INTEGER_DIGITS = 19
+
 
 def strip(text: ColumnOrName) -> Column:
     return F.regexp_extract(text, FIRST_TO_LAST_VISIBLE, 0)
@@ -49,6 +53,21 @@ def to_whole_number(text: ColumnOrName) -> Column:
     return F.coalesce(F.floor(exact).cast("bigint"), F.floor(number))
 
 
+def to_integer(text: ColumnOrName) -> Column:
+    """A decimal number that is exactly whole and fits 64 bits, such as 4, 4.0 or 0.4e1; else null.
+
+    The point is moved in the text, since a double would take 4.00000000000000001 for 4 and blur the largest numbers.
+    """
+    text = column(text)
+    sign, whole, fraction, exponent = (F.regexp_extract(text, NUMBER_PARTS, part) for part in range(1, 5))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    zeros = F.coalesce(empty_to_null(exponent).try_cast("double"), F.lit(0)) + F.length(whole) - F.length(digits)
+    written_out = F.when(zeros.between(0, INTEGER_DIGITS), F.concat(sign, digits, F.repeat(F.lit("0"), zeros)))
+    exact = F.when(digits == "", 0).otherwise(written_out.try_cast("bigint"))
+    short = F.substring_index(text, ".", 1).try_cast("bigint")
+    return F.when(text.rlike(SHORT_INTEGER), short).when(text.rlike(DECIMAL_NUMBER), exact)
+
+
 def to_key(text: ColumnOrName) -> Column:
     """'Verify  Email' as 'verify_email'."""
     return F.regexp_replace(F.lower(text), f"{SPACE}+", "_")

@@ -5,74 +5,162 @@ feeds. So headers are looked at file by file, and such files are read as plain t
 """
 
 import csv
-import re
-from collections.abc import Collection
-from functools import reduce
+import uuid
+from collections.abc import Collection, Sequence
+from functools import cached_property, reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
-from stepwell.functions.columns import computed_once
+from stepwell.functions.columns import computed_once, look_up
+from stepwell.functions.dates import in_utc
 from stepwell.functions.records import ends_in_quotes
-from stepwell.sources.files import READ_OPTIONS, no_rows, read_files
-from stepwell.workspace import spill
+from stepwell.functions.text import to_integer
+from stepwell.sources.files import READ_OPTIONS, Folder, no_rows, plain_path, read_files
+from stepwell.workspace import new_folder, spill
 
 SOURCE_FILE = "source_file"
+MISFITS = "misfits"
+MISFIT_TYPE = "struct<reason string, column_name string, raw_text string>"
+
+# The markers, checksums and unfinished copies that tools leave in a folder, and the other names that Spark passes over.
+NO_DATA_NAME = r"_SUCCESS|_(started|committed)_\d+|\.DS_Store|\._.*|.*\.crc|.*\._COPYING_"
+OVERLOOKED_NAME = rf"(?!({NO_DATA_NAME})\Z|_metadata|_common_metadata)(\..*|_[^=]*)"
+
+BLOCK_LINES = 10_000
+PIECE_BYTES = 2**20
 
 _BLOCK = ["path", "block"]
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, required: Collection[str] | None = None) -> DataFrame:
+class CsvFiles:
+    """The files that a path names as a file, folder or glob, whatever they are called.
+
+    Spark cannot be made to open a name such as `_2.csv`, so such a file is read from a copy in the shared folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self._path = spark, path
+        self._originals = {uuid.uuid4().hex: url for url in Folder(spark, path).files_named(OVERLOOKED_NAME)}
+        shelf = Folder(spark, new_folder(spark, "renamed"))
+        self._copies = {url: f"{shelf.path}/{name}" for name, url in self._originals.items()}
+        for name, url in self._originals.items():
+            shelf.copy_in(url, name)
+
+    def readable(self, urls: Sequence[str] | None = None) -> list[str]:
+        """What to give Spark's readers for the files with these URLs, or for all."""
+        if urls is None:
+            return [self._path, *self._copies.values()]
+        return [self._copies.get(url, plain_path(url)) for url in urls]
+
+    def url(self) -> Column:
+        """The `path` of the file that a row was just read from; for a copy that of its original."""
+        original = look_up(self._originals, "_metadata.file_name") if self._originals else F.lit(None)
+        return F.coalesce(original, "_metadata.file_path").alias("path")
+
+    def listing(self) -> DataFrame:
+        """Each file's `upload_id`, `file_name` and time as `uploaded_ts`. An empty file has no time."""
+        files = self.spark.read.load(self.readable(), "binaryFile")
+        urls = [self._originals.get(url.rpartition("/")[2], url) for url in files.inputFiles()]
+        listed = self.spark.createDataFrame(pa.table({"path": pa.array(urls, pa.string())}))
+        times = files.select(file_id(self.url()), in_utc("modificationTime").alias("uploaded_ts"))
+        return listed.select(file_id("path"), file_name("path").alias("file_name")).join(times, "upload_id", "left")
+
+    def lines(self, urls: Sequence[str] | None = None) -> DataFrame:
+        """Lines in blocks of neighbours, with their file's `size`. A carriage return stays part of its line."""
+        lines = self.spark.read.text(self.readable(urls), lineSep="\n")
+        lines = lines.withColumn("row", F.monotonically_increasing_id())
+        block = F.expr(f"struct(_metadata.file_block_start AS start, row div {BLOCK_LINES} AS part) AS block")
+        return lines.select(self.url(), block, "row", F.expr("_metadata.file_size AS size"), F.expr("value AS text"))
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """The `csv_records` of all files."""
+        return csv_records(self.lines())
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: str, required: Collection[str] | None = None, keep_misfits: bool = False
+) -> DataFrame:
     """Read the columns of `schema` by name, each file under its own header, and add each row's `SOURCE_FILE` name.
 
     A column that a file lacks is null, but if it is `required` (by default all are) this raises before any row is
-    read. Unknown columns are ignored, and of two with the same name the last counts. Empty text is null.
+    read. Unknown columns are ignored, and of two with the same name the last counts. Empty text is null, and a whole
+    number may be written as 4.0.
+
+    A cell that is not of its column's type, or a record with too few or too many cells, stops the job. With
+    `keep_misfits` the row stays instead, with nulls for what could not be read, and the raw text in `MISFITS`.
     """
-    wanted = StructType.fromDDL(schema)
-    files = _lines(spark, path).where(r"text NOT IN ('', '\r')").groupBy("path")
+    files, wanted = CsvFiles(spark, path), StructType.fromDDL(schema)
     has_line_break = ends_in_quotes("text") | F.rtrim("text", F.lit("\r")).contains("\r")
-    files = files.agg(F.min_by("text", F.struct("block", "row")), F.max(has_line_break))
+    per_file = files.lines().where(r"text NOT IN ('', '\r')").groupBy("path")
+    per_file = per_file.agg(F.min_by("text", F.struct("block.start", "row")), F.max(has_line_break))
     layouts: dict[tuple[tuple[str, ...], bool], list[str]] = {}
-    for file, header, multiline in files.collect():
-        file = _plain_path(file)
-        names = _column_names(spark, file, header)
+    for url, header, multiline in per_file.toLocalIterator():
+        names = _column_names(spark, files.readable([url]), header)
         if missing := [name for name in (wanted.names if required is None else required) if name not in names]:
-            raise ValueError(f"The header of {file} lacks {', '.join(missing)}")
-        layouts.setdefault((names, multiline), []).append(file)
-    parts = [_read_layout(spark, paths, *layout, wanted) for layout, paths in layouts.items()]
-    return reduce(DataFrame.union, parts) if parts else no_rows(spark, f"{schema}, {SOURCE_FILE} string")
+            raise ValueError(f"The header of {unquote(url)} lacks {', '.join(missing)}")
+        layouts.setdefault((names, multiline), []).append(url)
+    parts = [_read_layout(files, urls, *layout, wanted.names, keep_misfits) for layout, urls in layouts.items()]
+    blank = no_rows(spark, ", ".join(f"{name} string" for name in (*wanted.names, SOURCE_FILE, "malformed")))
+    return _with_types(reduce(DataFrame.union, parts, blank), wanted, keep_misfits)
 
 
-def csv_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Every record of the files: its file's `path`, the `line_no` on which it starts, and its `text` without line end.
+def csv_records(lines: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Every record of `CsvFiles.lines`: its file's `path`, the `line_no` on which it starts, and its `text`.
+
+    A quote that is never closed takes the rest of its file into one record, which may be too large for a row. It comes
+    in pieces of about `piece_bytes`, to be joined by line feeds in the order of `piece`. Every record has a piece 0.
 
     Whether a line starts inside quotes depends on all lines before it. But a line can only keep that state, flip it
     or set it, and so can a whole block of lines. Each block is therefore worked out by itself, and only one row per
     block passes through a task per file.
     """
     from_outside, from_inside = ends_in_quotes("text"), ends_in_quotes(F.concat(F.lit('"'), "text"))
+    effect = F.when(F.col("text").contains('"'), F.array(from_outside, from_inside)).otherwise(F.lit([False, True]))
     in_block, in_file = Window.partitionBy(*_BLOCK).orderBy("row"), Window.partitionBy("path").orderBy("block")
-    lines = _lines(spark, paths).withColumn("effect", computed_once(F.array(from_outside, from_inside)))
-    lines = spill(_with_joint_effect(lines, in_block).withColumn("row", F.row_number().over(in_block)))
+    lines = _with_joint_effect(lines.withColumn("effect", computed_once(effect)), in_block)
+    lines = spill(lines.withColumn("row", F.row_number().over(in_block)))
 
-    blocks = lines.groupBy(*_BLOCK).agg(F.max_by("effect", "row").alias("effect"), F.count("*").alias("n_lines"))
+    blocks = lines.groupBy(*_BLOCK, "size").agg(
+        F.max_by("effect", "row").alias("effect"),
+        F.count("*").alias("n_lines"),
+        F.sum(F.octet_length("text") + 1).alias("n_bytes"),
+    )
+    # A line feed per line overshoots a file that lacks the last one. A byte-order mark's 3 bytes are in no line.
+    overshoot = F.sum("n_bytes").over(in_file) - F.col("size")
+    lacks_line_end = F.lead("block").over(in_file).isNull() & overshoot.isin(1, 1 - 3)
     entries = _with_joint_effect(blocks, in_file).select(
         *_BLOCK,
         F.lag(F.col("effect")[0], default=False).over(in_file).alias("entered_open"),
         (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("lines_before"),
+        F.when(lacks_line_end, F.col("n_lines")).alias("unended_row"),
     )
     placed = lines.join(entries, _BLOCK).withColumn("open", F.expr("effect[int(entered_open)]"))
     continues = F.coalesce(F.lag("open").over(in_block), "entered_open")
     placed = placed.withColumn("line_no", F.when(~continues, F.col("lines_before") + F.col("row")))
-    parts = spill(_joined_parts(placed, in_block, _BLOCK, "row"))
+    # Every record loses one final carriage return below. One that no line feed follows is text, and must survive that.
+    placed = placed.withColumn("text", F.expr(r"if(row = unended_row, text || '\r', text)"))
+    parts = spill(_joined(placed.withColumn("line_no", F.max("line_no").over(in_block)), _BLOCK, "row"))
 
     is_whole = F.expr("line_no IS NOT NULL AND NOT open")
-    end_then_start = Window.partitionBy("path").orderBy("block", F.asc_nulls_first("line_no"))
-    crossing = _joined_parts(parts.where(~is_whole), end_then_start, ["path"], "block")
-    records = parts.where(is_whole).drop("block").unionByName(crossing)
-    return records.selectExpr("path", "line_no", r"if(endswith(text, '\r'), left(text, len(text) - 1), text) AS text")
+    whole = parts.where(is_whole).drop("block").withColumn("piece", F.expr("0L"))
+    records = whole.unionByName(_across_blocks(parts.where(~is_whole), piece_bytes), allowMissingColumns=True)
+    text = r"if(endswith(text, '\r') AND goes_on IS NOT TRUE, left(text, len(text) - 1), text) AS text"
+    return records.selectExpr("path", "line_no", "piece", text)
+
+
+def as_type(cell: Column, kind: DataType) -> Column:
+    """A cell's text as a value of this type, or null. A whole number may be written as 4.0."""
+    return (to_integer(cell) if isinstance(kind, IntegralType) else cell).try_cast(kind)
+
+
+def file_id(path: Column | str) -> Column:
+    """An `upload_id` for a file: a hash of its URL, however many slashes follow its scheme."""
+    return F.xxhash64(F.regexp_replace(path, "/+", "/")).alias("upload_id")
 
 
 def file_name(path: str) -> Column:
@@ -80,12 +168,6 @@ def file_name(path: str) -> Column:
     return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines in blocks as the tasks read them. A carriage return stays part of its line."""
-    position = ("_metadata.file_block_start AS block", "monotonically_increasing_id() AS row")
-    return spark.read.text(paths, lineSep="\n").selectExpr("_metadata.file_path AS path", *position, "value AS text")
-
-
 def _with_joint_effect(rows: DataFrame, order: WindowSpec) -> DataFrame:
     """Replace each `effect` by that of all rows so far: whether they end in quotes from outside, and from inside."""
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -95,38 +177,66 @@ def _with_joint_effect(rows: DataFrame, order: WindowSpec) -> DataFrame:
     return rows.withColumn("last_set", last_set).withColumn("effect", joint).drop("flipped", "last_set")
 
 
-def _joined_parts(parts: DataFrame, order: WindowSpec, keys: list[str], position: str) -> DataFrame:
-    """Append each part without a `line_no` to the last one before it that has one."""
-    numbered = parts.withColumn("line_no", F.max("line_no").over(order))
-    text = F.expr(rf"array_join(sort_array(collect_list(struct({position}, text))).text, '\n') AS text")
-    return numbered.groupBy(*keys, "line_no").agg(text, F.max_by("open", position).alias("open"))
+def _across_blocks(parts: DataFrame, piece_bytes: int) -> DataFrame:
+    """Join the parts of records that cross blocks. Only their sizes pass through the task of their file."""
+    keys = [*_BLOCK, "starts"]
+    parts = parts.withColumn("starts", F.isnotnull("line_no"))
+    in_file = Window.partitionBy("path").orderBy("block", "starts")
+    in_record = Window.partitionBy("path", "line_no").orderBy("block")
+    sizes = parts.select(*keys, "open", "line_no", F.octet_length("text").alias("n_bytes"))
+    sizes = sizes.withColumn("line_no", F.max("line_no").over(in_file))
+    unclosed = F.last("open").over(in_record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    piece = F.floor((F.sum("n_bytes").over(in_record) - F.col("n_bytes")) / piece_bytes)
+    goes_on = F.lead("block").over(in_record).isNotNull().alias("goes_on")
+    places = sizes.select(*keys, "line_no", F.when(unclosed, piece).otherwise(0).alias("piece"), goes_on)
+    return _joined(parts.drop("line_no").join(places, keys), ["path", "piece"], "block", "goes_on")
 
 
-def _plain_path(url: str) -> str:
-    """A path that Spark's readers take for exactly this file, with no character read as a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url))
+def _joined(parts: DataFrame, keys: list[str], position: str, ending: str = "open") -> DataFrame:
+    """One row for the parts that share a `line_no`, with the `ending` of the last."""
+    text = F.expr(rf"array_join(sort_array(collect_list(struct({position}, text))).text, '\n') AS text")
+    return parts.groupBy(*keys, "line_no").agg(text, F.max_by(ending, position).alias(ending))
 
 
-def _column_names(spark: SparkSession, path: str, first_line: str) -> tuple[str, ...]:
+def _column_names(spark: SparkSession, paths: list[str], first_line: str) -> tuple[str, ...]:
     if first_line.count('"') % 2:
-        return tuple(spark.read.csv(path, multiLine=True, escape='"').first())
+        return tuple(spark.read.csv(paths, multiLine=True, escape='"').first())
     return tuple(next(csv.reader([first_line])))
 
 
 def _read_layout(
-    spark: SparkSession, paths: list[str], names: tuple[str, ...], multiline: bool, wanted: StructType
+    files: CsvFiles, urls: list[str], names: tuple[str, ...], multiline: bool, wanted: list[str], lenient: bool
 ) -> DataFrame:
-    places = {name: f"cell{place}" for place, name in enumerate(names) if name in wanted.names}
-    kinds = {cell: wanted[name].dataType for name, cell in places.items()}
-    cells = [f"cell{place}" for place in range(len(names))]
-    layout = StructType([StructField(cell, kinds.get(cell, StringType())) for cell in cells])
+    """The `wanted` cells as text, the `SOURCE_FILE`, and the text of a `malformed` record if that is no error."""
+    places = {name: f"cell{place}" for place, name in enumerate(names)}
+    layout = ", ".join([*(f"cell{place} string" for place in range(len(names))), "malformed string"])
+    options = {"columnNameOfCorruptRecord": "malformed", "multiLine": "false", "enforceSchema": "true"}
+    if lenient:
+        options |= {"mode": "PERMISSIVE", "columnPruning": "false"}
     if multiline:
-        records = csv_records(spark, paths).where("text != ''")
-        headers = spill(records.groupBy("path").agg(F.min("line_no").alias("line_no")))
-        parsed = F.from_csv("text", layout.toDDL(), {**READ_OPTIONS["csv"], "header": "false", "multiLine": "false"})
+        records = csv_records(files.lines(urls)).where("text != ''")
+        headers = spill(records.groupBy("path").agg(F.min("line_no").alias("line_no"), F.max("piece").alias("pieces")))
+        if unclosed := headers.where("pieces > 0").first():
+            raise ValueError(f"A quote in {unquote(unclosed.path)} is never closed")
+        parsed = F.from_csv("text", layout, {**READ_OPTIONS["csv"], **options, "header": "false"})
         rows = records.join(headers, ["path", "line_no"], "left_anti").select("path", F.inline(F.array(parsed)))
     else:
-        rows = read_files(spark, paths, layout.toDDL(), "csv", multiLine=False, enforceSchema=True)
-        rows = rows.selectExpr("_metadata.file_path AS path", "*")
-    columns = (F.expr(places.get(field.name, "NULL")).cast(field.dataType).alias(field.name) for field in wanted)
-    return rows.select(*columns, file_name("path").alias(SOURCE_FILE))
+        rows = read_files(files.spark, files.readable(urls), layout, "csv", **options).select(files.url(), "*")
+    cells = (F.expr(places.get(name, "string(NULL)")).alias(name) for name in wanted)
+    return rows.select(*cells, file_name("path").alias(SOURCE_FILE), "malformed")
+
+
+def _with_types(cells: DataFrame, wanted: StructType, keep_misfits: bool) -> DataFrame:
+    values = {field.name: as_type(F.col(field.name), field.dataType) for field in wanted}
+    if not keep_misfits:
+        message = "%s holds '%s', which does not fit the column {}"
+        errors = {name: F.raise_error(F.format_string(message.format(name), SOURCE_FILE, name)) for name in values}
+        checked = (F.when(F.isnotnull(name), F.coalesce(values[name], errors[name])).alias(name) for name in values)
+        return cells.select(*checked, SOURCE_FILE)
+    misfits = [
+        "if(malformed IS NOT NULL, ('cell_count', NULL, malformed), NULL)",
+        *(f"if({name} IS NOT NULL AND typed.{name} IS NULL, ('type', '{name}', {name}), NULL)" for name in values),
+    ]
+    typed = computed_once(F.struct(*(value.alias(name) for name, value in values.items())))
+    listed = F.array_compact(F.array(*(F.expr(misfit).cast(MISFIT_TYPE) for misfit in misfits)))
+    return cells.withColumn("typed", typed).select("typed.*", SOURCE_FILE, listed.alias(MISFITS))

@@ -1,28 +1,32 @@
 """Raw CSV files as the `uploads` and `upload_lines` tables."""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwell.functions.dates import in_utc
-from stepwell.sources.csv_files import csv_records, file_name
+from stepwell.sources.csv_files import CsvFiles, file_id
 
 
 def read_upload_files(spark: SparkSession, path: str, workspace_id: int = 0) -> tuple[DataFrame, DataFrame]:
-    """The `uploads` and `upload_lines` of the files that `path` names, as a file, folder or glob.
+    """`as_uploads` of the files that `path` names, as a file, folder or glob."""
+    return as_uploads(CsvFiles(spark, path), workspace_id)
+
+
+def as_uploads(files: CsvFiles, workspace_id: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The `uploads` and `upload_lines` of the files.
 
     `line_no` is the line on which a record starts, as an editor shows it. A quote that is never closed takes the rest
-    of its file into one broken record. An empty file is an upload without lines and without a time.
+    of its file into one broken record, whose text goes on in `overflow_pieces` if it is long. An empty file is an
+    upload without lines and without a time.
     """
-    files = spark.read.load(path, "binaryFile")
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    times = files.select(_upload_id("_metadata.file_path"), in_utc("modificationTime").alias("uploaded_ts"))
     workspace = F.lit(workspace_id).cast("bigint").alias("workspace_id")
-    uploads = listed.select(_upload_id("path"), workspace, file_name("path").alias("file_name"))
-    lines = csv_records(spark, path).select(_upload_id("path"), "line_no", F.col("text").alias("line_text"))
-    return uploads.join(times, "upload_id", "left"), lines
+    uploads = files.listing().select("upload_id", workspace, "file_name", "uploaded_ts")
+    return uploads, _pieces(files).where("piece = 0").drop("piece")
+
+
+def overflow_pieces(files: CsvFiles) -> DataFrame:
+    """The further text of records with an unclosed quote, in the order of `piece`."""
+    return _pieces(files).where("piece > 0")
 
 
-def _upload_id(path: str) -> Column:
-    """A hash of a file's URL, however many slashes follow its scheme."""
-    return F.xxhash64(F.regexp_replace(path, "/+", "/")).alias("upload_id")
+def _pieces(files: CsvFiles) -> DataFrame:
+    return files.records.select(file_id("path"), "line_no", "piece", F.col("text").alias("line_text"))
