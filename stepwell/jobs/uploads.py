@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.functions.text import sentence
@@ -10,22 +10,28 @@ from stepwell.funnel import ONBOARDING, Funnel
 from stepwell.operators.uploads import (
     ACCEPTED_SCHEMA,
     DEFAULT_ALIASES,
+    REASONS,
     Aliases,
     accepted_rows,
     classify_lines,
+    data_lines,
     intake_report,
     join_uploads,
     line_counts,
     read_fields,
     rejected_lines,
 )
-from stepwell.sources.batches import BatchTable, publish_all
+from stepwell.sources.batches import BatchTable, publish, publish_all
 from stepwell.sources.tables import UPLOADS
 from stepwell.workspace import materialize, spill
 
 REFUSAL = "{file_name} was refused: none of its {lines_total} data lines gives a channel and a merchant's progress."
 
 
+class _Refused(Exception):
+    """Stops a publish between writing an upload's rows and committing them."""
+
+
 @dataclass(frozen=True)
 class UploadRules:
     """The steps and header names by which uploads are read."""
@@ -49,6 +55,34 @@ def ingest_uploads(lines: DataFrame, rules: UploadRules, out: str) -> DataFrame:
     return publish_all(tables, out)["accepted"]
 
 
+def publish_if_usable(lines: DataFrame, rules: UploadRules, out: str, min_used_pct: int = 0) -> DataFrame:
+    """Replace the `dataset` with the accepted rows, unless there are none or under `min_used_pct` of the data lines.
+
+    The tasks that write the rows also count the lines, so these are parsed once and stored nowhere else. A retried task
+    counts once. The one-row `report` is published and returned either way: lines in all, used and skipped, the skipped
+    ones by reason, and the `error` of a refusal.
+    """
+    conditions = {"lines_total": "true", "lines_used": "reason IS NULL", "lines_skipped": "reason IS NOT NULL"}
+    conditions |= {f"n_{reason}": f"reason = '{reason}'" for reason in REASONS}
+    observation, counts, error = Observation(), dict.fromkeys(conditions, 0), None
+    classified = data_lines(classify_lines(read_fields(lines, rules.aliases), rules.funnel))
+    observed = classified.observe(observation, *(F.expr(f"count_if({c}) AS {name}") for name, c in conditions.items()))
+
+    def require_usable() -> None:
+        counts.update(observation.get)
+        used, total = counts["lines_used"], counts["lines_total"]
+        if not used or 100 * used < min_used_pct * total:
+            raise _Refused(f"Only {used} of {total} data lines give a channel and a merchant's progress.")
+
+    try:
+        publish(accepted_rows(observed), out, "dataset", check=require_usable)
+    except _Refused as refusal:
+        error = str(refusal)
+    figures = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
+    report = lines.sparkSession.range(1).select(*figures, F.lit(error).cast("string").alias("error"))
+    return publish(report, out, "report")
+
+
 def with_refusals(report: DataFrame) -> DataFrame:
     """Add an `error` for the owner of each upload of an `intake_report` that has no usable line."""
     return report.withColumn("error", F.when(~F.col("usable"), sentence(REFUSAL)))

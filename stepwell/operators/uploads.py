@@ -38,6 +38,7 @@ ACCEPTED_SCHEMA = (
     "upload_id bigint, line_no bigint, channel string, business_type string, seller_type string, device string, "
     "week_key string, steps_completed int, dropped_at_step string, activated boolean, days_to_activate double"
 )
+REASONS = ("no_channel", "bad_steps", "no_progress")
 REJECTED_SCHEMA = "upload_id bigint, line_no bigint, reason string, line_text string"
 
 # A file is parsed in blocks of lines that each get a copy of its header, so a huge file spreads over many tasks.

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.jobs.dashboards import dashboard_tables, detail_tables
-from stepwell.jobs.uploads import UploadRules, WorkspaceDatasets, ingest_uploads, with_refusals
+from stepwell.jobs.inferred_load import InferredLoad
+from stepwell.jobs.uploads import UploadRules, WorkspaceDatasets, ingest_uploads, publish_if_usable, with_refusals
 from stepwell.operators import uploads
+from stepwell.operators.column_types import MIN_SHARE
 from stepwell.operators.insights import CARD_COLUMNS, cards_with_evidence
 from stepwell.operators.uploads import UPLOAD_SCOPE
 from stepwell.plans.inputs import output_folder, upload_rules
 from stepwell.settings import Assumptions
 from stepwell.sources.batches import publish, publish_all
 from stepwell.sources.catalogs import read_aliases, read_funnel
+from stepwell.sources.csv_files import CsvFiles
 from stepwell.sources.tables import read_table
-from stepwell.sources.upload_files import read_upload_files
+from stepwell.sources.upload_files import as_uploads, overflow_pieces, read_upload_files
 
 
 def upload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +90,13 @@ def dashboard_from_files(
     the data folder `catalog_dir`. The stored `uploads` have each file's line counts, and an `error` if it is unusable.
     """
     rules = upload_rules(spark, catalog_dir) if catalog_dir else UploadRules()
-    files, lines = read_upload_files(spark, data_dir)
+    folder = CsvFiles(spark, data_dir)
+    files, lines = as_uploads(folder)
     classified, out = rules.classify(lines), output_folder(spark, out, "file-dashboards")
     intake = {
         "accepted": uploads.accepted_rows(classified),
         "quarantine": uploads.rejected_lines(classified),
+        "quarantine_overflow": overflow_pieces(folder),
         "uploads": with_refusals(uploads.intake_report(files, classified)),
     }
     intake = publish_all(intake, out)
@@ -105,6 +110,29 @@ def dashboard_from_files(
     return counted.join(summaries, "upload_id", "left")
 
 
+def csv_inferred_load(
+    spark: SparkSession, data_dir: str, *, min_share: float = MIN_SHARE, out: str | None = None
+) -> DataFrame:
+    """Load CSV files without a declared schema: infer each column's type, set misfits aside, and report every column.
+
+    `data_dir` holds the files themselves. A column takes a type if `min_share` of its non-empty cells fit it. Pass
+    `out` to `cohort_analysis_from_csv` as `loaded` to analyse wide exports that were loaded this way.
+    """
+    return InferredLoad(spark, output_folder(spark, out, "inferred")).load(data_dir, min_share).drop("upload_id")
+
+
+def upload_checked_publish(
+    spark: SparkSession, data_dir: str, *, csv: str | None = None, min_used_pct: int = 0, out: str | None = None
+) -> DataFrame:
+    """Replace a data set with uploaded rows in one pass that also counts them, unless too few of them are usable.
+
+    The upload is the file or folder `csv`, or else all `upload_lines`. A refusal is reported in `error`, and leaves the
+    previous `dataset` in place.
+    """
+    lines = read_upload_files(spark, csv)[1] if csv else read_table(spark, data_dir, "upload_lines")
+    return publish_if_usable(lines, upload_rules(spark, data_dir), output_folder(spark, out, "dataset"), min_used_pct)
+
+
 def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.read_fields(read_table(spark, data_dir, "upload_lines"), read_aliases(spark, data_dir))
 
