@@ -34,38 +34,43 @@ class RunHistory:
     def catch_up(self, events: DataFrame, first: dt.date, last: dt.date) -> list[dt.date]:
         """Do the unfinished runs from `first` through `last`, and return their dates."""
         finished = self._runs.batch_ids()
-        due = [run_date for run_date in mondays_between(first, last) if _batch_id(run_date) not in finished]
+        due = [run_date for run_date in mondays_between(first, last) if run_id(run_date) not in finished]
         for start in range(0, len(due), RUNS_PER_PASS):
             self.run(events, due[start : start + RUNS_PER_PASS])
         return due
 
     def run(self, events: DataFrame, run_dates: Sequence[dt.date]) -> None:
         """Do these runs, or redo them in place of their earlier rows. Other runs stay as they are."""
-        insights = run_insights(events, self._funnel, run_dates, self._weeks)
-        batch_ids = {run_date: _batch_id(run_date) for run_date in run_dates}
-        self._runs.put(batch_ids.values(), insights.withColumn("batch_id", look_up(batch_ids, "run_date")))
+        analysis = run_analysis(events, self._funnel, run_dates, self._weeks)
+        store_runs(self._runs, run_dates, analysis.select("run_date", *ANALYSIS_COLUMNS))
 
     def read(self) -> DataFrame:
         """The insights of all finished runs."""
         return self._runs.read()
 
 
-def run_insights(
+def run_analysis(
     events: DataFrame, funnel: Funnel, run_dates: Sequence[dt.date], weeks: int = LOOKBACK_WEEKS
 ) -> DataFrame:
     """The cohort analysis of each Monday run, from the events known at its time."""
     population = as_population(progress_by_run(events, funnel, run_dates, weeks), Profile.BATCH)
     cube = materialize(tally(population, "run_date", "channel", "week", *OUTCOMES))
-    return cohort_analysis(cube, funnel, ["run_date"]).select("run_date", *ANALYSIS_COLUMNS)
+    return cohort_analysis(cube, funnel, ["run_date"])
 
 
 def publish_run(events: DataFrame, funnel: Funnel, run_date: dt.date, out: str) -> DataFrame:
     """Publish one run's `insights` as CSV, and read them back by way of the table's pointer file."""
     spark = events.sparkSession
-    publish(run_insights(events, funnel, [run_date]).drop("run_date"), out, "insights", "csv")
+    publish(run_analysis(events, funnel, [run_date]).select(*ANALYSIS_COLUMNS), out, "insights", "csv")
     # Every row has a channel, so an empty cell is the channel whose name is empty.
     return read_files(spark, pointed_path(spark, out, "insights"), INSIGHT_SCHEMA, "csv").fillna("", ["channel"])
 
 
-def _batch_id(run_date: dt.date) -> int:
+def store_runs(table: BatchTable, run_dates: Sequence[dt.date], rows: DataFrame) -> None:
+    """Store the rows of each `run_date` as a batch of its own, in place of any earlier one. A run may have no rows."""
+    batch_ids = {run_date: run_id(run_date) for run_date in run_dates}
+    table.put(batch_ids.values(), rows.withColumn("batch_id", look_up(batch_ids, "run_date")))
+
+
+def run_id(run_date: dt.date) -> int:
     return int(f"{run_date:%Y%m%d}")

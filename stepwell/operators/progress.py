@@ -28,6 +28,10 @@ MEASURE_FIELDS = (
     "steps_completed int, signup_ts timestamp_ntz, launch_ts timestamp_ntz"
 )
 MERCHANT_SCHEMA = f"user_id string, {MEASURE_FIELDS}"
+PROGRESS_SCHEMA = (
+    "user_id string, channel string, business_type string, seller_type string, device string, cohort_week date, "
+    "steps_completed int, dropped_at_step string, activated int, days_to_activate int"
+)
 
 # The weekly run starts this long after Monday midnight.
 RUN_TIME = dt.timedelta(hours=8)
@@ -51,8 +55,12 @@ def lookback(events: DataFrame, run_date: dt.date, weeks: int = LOOKBACK_WEEKS)
 
 def event_measures(events: DataFrame, funnel: Funnel, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """Each step event as the measures of a merchant that did nothing else."""
-    return step_events(events, funnel).selectExpr(
-        *keys,
+    return step_events(events, funnel).select(*keys, *measure_columns(funnel))
+
+
+def measure_columns(funnel: Funnel) -> list[Column]:
+    """The `MEASURES` of one event that has its `step_order`."""
+    measures = (
         "channel",
         *ATTRIBUTES,
         "event_ts AS first_ts",
@@ -60,6 +68,7 @@ def event_measures(events: DataFrame, funnel: Funnel, keys: Sequence[str] = ("us
         "CASE WHEN step_order = 1 THEN event_ts END AS signup_ts",
         f"CASE WHEN step_order = {funnel.last} THEN event_ts END AS launch_ts",
     )
+    return [F.expr(measure) for measure in measures]
 
 
 def merge_measures(measures: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
@@ -95,6 +104,16 @@ def mondays_between(first: dt.date, last: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=days) for days in range(0, (last - start).days + 1, 7)]
 
 
+def next_run_after(moment: str) -> Column:
+    """The date of the first run that starts after a timestamp."""
+    return F.date_add(monday(F.col(moment) - RUN_TIME), 7)
+
+
+def last_run_to_see(moment: str, weeks: int) -> Column:
+    """The date of the last run whose lookback holds a timestamp."""
+    return F.date_add(monday(moment), 7 * weeks)
+
+
 def progress_by_run(
     events: DataFrame, funnel: Funnel, run_dates: Sequence[dt.date], weeks: int = LOOKBACK_WEEKS
 ) -> DataFrame:
@@ -105,8 +124,7 @@ def progress_by_run(
     """
     if not run_dates or any(day.weekday() for day in run_dates):
         raise ValueError("Give at least one run date, and only Mondays")
-    first_run = F.date_add(monday(F.col("received_ts") - RUN_TIME), 7)
-    last_run = F.date_add(monday("event_ts"), 7 * weeks)
+    first_run, last_run = next_run_after("received_ts"), last_run_to_see("event_ts", weeks)
     visible = (
         lookback(events, min(run_dates), weeks)
         .withColumn("first_run", F.greatest(first_run, F.lit(min(run_dates))))

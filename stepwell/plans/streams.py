@@ -4,15 +4,19 @@ The tables may gain files. Each call with the same `out` takes in those that cam
 batches in order of arrival, and ends up where a first call on all files would. A job that cannot raises instead.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwell.plans.inputs import output_folder, upload_rules
-from stepwell.settings import ATTRIBUTES
+from stepwell.plans.inputs import FIRST_RUN_DATE, RUN_DATE, output_folder, upload_rules
+from stepwell.settings import ATTRIBUTES, LOOKBACK_WEEKS
 from stepwell.sources.catalogs import read_funnel
 from stepwell.sources.tables import read_table
 from stepwell.streaming.activity import ClosedWeeks, WeeklyActivity
+from stepwell.streaming.distinct_weeks import DistinctWeeks
 from stepwell.streaming.feeds import Feed, run_feeds
 from stepwell.streaming.intake import UploadIntake
+from stepwell.streaming.lookback import LookbackProgress
 from stepwell.streaming.outcomes import ExplanationOutcomes
 from stepwell.streaming.progress import LiveFunnel, ProgressStream, SpikeAlerts
 from stepwell.streaming.replay import WAVES
@@ -33,6 +37,30 @@ def stream_progress(spark: SparkSession, data_dir: str, *, waves: int = WAVES, o
     return job.current()
 
 
+def stream_lookback_progress(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: dt.date = FIRST_RUN_DATE,
+    last: dt.date = RUN_DATE,
+    weeks: int = LOOKBACK_WEEKS,
+    delay_minutes: int = 0,
+    live: bool = False,
+    waves: int = WAVES,
+    out: str | None = None,
+) -> DataFrame:
+    """Keep the last weeks of merchant progress from the event stream, and publish one whole table every Monday.
+
+    The runs that the stream has not reached are published at its end, as things stand. A `live` run leaves them out.
+    """
+    folder, funnel = output_folder(spark, out, "lookback-progress"), read_funnel(spark, data_dir)
+    job = LookbackProgress(spark, folder, funnel, first, last, weeks, dt.timedelta(minutes=delay_minutes))
+    run_feeds(job, data_dir, [EVENTS.only(*JOURNEY, *ATTRIBUTES)], waves)
+    if not live:
+        job.finish()
+    return job.runs()
+
+
 def stream_live_funnel(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
     """Keep each channel's funnel current as events move merchants between steps and channels."""
     job = LiveFunnel(spark, output_folder(spark, out, "live-funnel"), read_funnel(spark, data_dir))
@@ -47,9 +75,15 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str, *, waves: int = WAVE
     return job.standing()
 
 
-def stream_stall_alerts(spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None) -> DataFrame:
-    """Flag a merchant as dropped once seven days pass without a further step."""
-    job = StallAlerts(spark, output_folder(spark, out, "stall-alerts"), read_funnel(spark, data_dir))
+def stream_stall_alerts(
+    spark: SparkSession, data_dir: str, *, delay_minutes: int = 0, waves: int = WAVES, out: str | None = None
+) -> DataFrame:
+    """Flag a merchant as dropped once seven days pass without a further step.
+
+    Files may come up to `delay_minutes` out of order. Alerts then wait that much longer.
+    """
+    folder, funnel = output_folder(spark, out, "stall-alerts"), read_funnel(spark, data_dir)
+    job = StallAlerts(spark, folder, funnel, delay=dt.timedelta(minutes=delay_minutes))
     run_feeds(job, data_dir, [EVENTS.only("user_id", "event_name")], waves)
     return job.alerts()
 
@@ -73,6 +107,15 @@ def stream_closed_weeks(spark: SparkSession, data_dir: str, *, waves: int = WAVE
     return job.corrected()
 
 
+def stream_distinct_weeks(
+    spark: SparkSession, data_dir: str, *, delay_minutes: int = 0, waves: int = WAVES, out: str | None = None
+) -> DataFrame:
+    """Publish each week's distinct events once it has closed, remembering only the ids of the last day."""
+    job = DistinctWeeks(spark, output_folder(spark, out, "distinct-weeks"), delay=dt.timedelta(minutes=delay_minutes))
+    run_feeds(job, data_dir, [EVENTS.only("event_id", "event_name", "event_ts", "channel")], waves)
+    return job.reconciled()
+
+
 def stream_upload_intake(
     spark: SparkSession, data_dir: str, *, waves: int = WAVES, out: str | None = None
 ) -> DataFrame:
@@ -84,13 +127,20 @@ def stream_upload_intake(
 
 
 def stream_explanation_outcomes(
-    spark: SparkSession, data_dir: str, *, live: bool = False, waves: int = WAVES, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    delay_minutes: int = 0,
+    live: bool = False,
+    waves: int = WAVES,
+    out: str | None = None,
 ) -> DataFrame:
     """Match explanation requests with model replies, and report answers, failures and timeouts.
 
     The last requests are decided as things stand. A `live` run leaves them out, as their replies may still come.
+    Files may come up to `delay_minutes` out of order. Outcomes then wait that much longer.
     """
-    job = ExplanationOutcomes(spark, output_folder(spark, out, "outcomes"))
+    job = ExplanationOutcomes(spark, output_folder(spark, out, "outcomes"), delay=dt.timedelta(minutes=delay_minutes))
     run_feeds(job, data_dir, [REQUESTS.only("request_id"), REPLIES], waves)
     if not live:
         job.close()

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stepwell.sources.files import READ_OPTIONS
+from stepwell.sources.files import READ_OPTIONS, Folder
 
 
 def file_stream(spark: SparkSession, inbox: str, schema: str, fmt: str = "parquet", **options: str | int) -> DataFrame:
@@ -28,7 +28,19 @@ class StreamJob(ABC):
     max_disorder: dt.timedelta | None = None
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
+        self.spark, self.path, self.checkpoint = spark, path, f"{path}/checkpoint"
+
+    def keep_settings(self, settings: str) -> None:
+        """Note the settings that the job's state depends on, and raise if it was started with others."""
+        folder = Folder(self.spark, self.path)
+        if (noted := folder.read_text("SETTINGS")) is None:
+            folder.replace_text("SETTINGS", settings)
+        elif noted != settings:
+            raise ValueError(f"The job at {self.path} was started with other settings ({noted}); start a new job")
+
+    def copes_with(self, earliest: dt.datetime, reached: dt.datetime) -> bool:
+        """Whether a job with a `max_disorder` can take rows from `earliest` on, after those of `reached`."""
+        return reached - earliest <= self.max_disorder
 
     def needed(self, rows: DataFrame) -> DataFrame:
         """The input rows that can matter to the job. A feed stages no others."""
@@ -45,7 +57,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, for example with `processingTime="1 minute"`."""
         sink = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
-        return (sink.trigger(**trigger) if trigger else sink).start(checkpointLocation=f"{self.path}/checkpoint")
+        return (sink.trigger(**trigger) if trigger else sink).start(checkpointLocation=self.checkpoint)
 
     def drain(self, *streams: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""

@@ -108,7 +108,7 @@ class _Inbox:
         if self._job.max_disorder is None or not self.last_load or not history.first:
             return
         reached = self._covered(feed).agg(F.max("reached")).first()[0]
-        if reached and reached - history.first > self._job.max_disorder:
+        if reached and not self._job.copes_with(history.first, reached):
             raise ValueError(
                 f"New rows of {feed.table} date from {history.first}, but the job at {self._job.path} has already "
                 f"reached {reached} and needs them in order; start a new job"

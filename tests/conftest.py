@@ -1,12 +1,16 @@
 import os
 from functools import partial
+from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
 from stepwell import build_session
 from stepwell.sources.batches import published_path
+from stepwell.sources.tables import SCHEMAS
+from stepwell.streaming.base import file_stream
 from tests.awkward import awkward_tables
-from tests.tables import data_folder
+from tests.tables import CATALOGS, arrow_table, data_folder
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -63,3 +67,32 @@ def out(tmp_path):
 def published(spark, out):
     """Looks up the folder of a table that was published in `out`."""
     return partial(published_path, spark, out)
+
+
+@pytest.fixture
+def send(spark, tmp_path):
+    """Adds a file to each named table, and restarts a stream job on them from its checkpoint."""
+    numbers = count()
+
+    def deliver(job, **tables):
+        for name, rows in tables.items():
+            (tmp_path / name).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, rows), tmp_path / name / f"{next(numbers)}.parquet")
+        job.drain(*(file_stream(spark, str(tmp_path / name), SCHEMAS[name]) for name in tables))
+
+    return deliver
+
+
+@pytest.fixture
+def arrive(tmp_path):
+    """Adds a file of events to a data folder, and returns the folder."""
+    folder, numbers = tmp_path / "data", count()
+    (folder / "onboarding_events.parquet").mkdir(parents=True)
+    pq.write_table(arrow_table("funnel_steps", CATALOGS["funnel_steps"]), folder / "funnel_steps.parquet")
+
+    def add(rows, name=None):
+        file = folder / "onboarding_events.parquet" / f"{name or next(numbers)}.parquet"
+        pq.write_table(arrow_table("onboarding_events", rows), file)
+        return str(folder)
+
+    return add

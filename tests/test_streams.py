@@ -4,7 +4,6 @@ Every `send` restarts the job from its checkpoint.
 """
 
 import datetime as dt
-from itertools import count
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -25,20 +24,7 @@ from stepwell.streaming.progress import LiveFunnel, ProgressStream, SpikeAlerts
 from stepwell.streaming.stalls import StallAlerts
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stop_before_commit
-from tests.tables import CATALOGS, LAUNCH, SIGNUP, VERIFY, arrow_table, event, hour, table, upload, week
-
-
-@pytest.fixture
-def send(spark, tmp_path):
-    numbers = count()
-
-    def deliver(job, **tables):
-        for name, rows in tables.items():
-            (tmp_path / name).mkdir(exist_ok=True)
-            pq.write_table(arrow_table(name, rows), tmp_path / name / f"{next(numbers)}.parquet")
-        job.drain(*(file_stream(spark, str(tmp_path / name), SCHEMAS[name]) for name in tables))
-
-    return deliver
+from tests.tables import LAUNCH, SIGNUP, VERIFY, arrow_table, event, hour, table, upload, week
 
 
 @pytest.mark.parametrize(
@@ -51,6 +37,8 @@ def send(spark, tmp_path):
         (streams.stream_stall_alerts, "waiting"),
         (streams.stream_weekly_activity, "activity"),
         (streams.stream_closed_weeks, "arrivals"),
+        (streams.stream_distinct_weeks, "deliveries"),
+        (streams.stream_lookback_progress, "progress"),
         (streams.stream_upload_intake, "quarantine"),
         (streams.stream_explanation_outcomes, "outcomes"),
     ],
@@ -61,21 +49,6 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(spark, awkwar
     assert_matches_sql(plan(spark, awkward_dir, out=out), statement(plan.__name__), awkward_dir)
 
 
-@pytest.fixture
-def arrive(tmp_path):
-    """Adds a file of events to a data folder, and returns the folder."""
-    folder, numbers = tmp_path / "data", count()
-    (folder / "onboarding_events.parquet").mkdir(parents=True)
-    pq.write_table(arrow_table("funnel_steps", CATALOGS["funnel_steps"]), folder / "funnel_steps.parquet")
-
-    def add(rows, name=None):
-        file = folder / "onboarding_events.parquet" / f"{name or next(numbers)}.parquet"
-        pq.write_table(arrow_table("onboarding_events", rows), file)
-        return str(folder)
-
-    return add
-
-
 def test_a_job_refuses_a_file_that_changed_and_a_table_that_was_replaced(spark, awkward_dir, out, arrive):
     streams.stream_progress(spark, arrive([event(1, "a", SIGNUP, 0)], "log"), waves=1, out=out)
     for data_dir in (arrive([event(1, "a", SIGNUP, 0), event(2, "b", SIGNUP, 1)], "log"), awkward_dir):
@@ -89,6 +62,12 @@ def test_stall_alerts_refuse_a_file_from_before_their_clock(spark, out, arrive):
         streams.stream_stall_alerts(spark, arrive([event(2, "b", SIGNUP, 0)]), out=out)
 
 
+def test_stall_alerts_take_a_file_that_is_out_of_order_by_less_than_their_delay(spark, out, arrive):
+    for rows in ([event(1, "a", SIGNUP, 1)], [event(2, "b", SIGNUP, 0.75), event(3, "a", LAUNCH, 169.4)]):
+        alerts = streams.stream_stall_alerts(spark, arrive(rows), delay_minutes=30, waves=1, out=out)
+    assert alerts.collect() == [("b", "verify_email", hour(0.75))]
+
+
 def test_deliveries_in_order_are_all_published_when_their_week_closes(spark, awkward_dir, out):
     with stop_before_commit("weeks", after=1):
         streams.stream_closed_weeks(spark, awkward_dir, out=out)
