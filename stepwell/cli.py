@@ -11,6 +11,7 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepwell.operators.generation import BatchGenerator
 from stepwell.operators.prompts import Generator
 from stepwell.plans import Plans, all_plans
 from stepwell.session import build_session
@@ -20,6 +21,7 @@ from stepwell.sources.files import WRITE_OPTIONS, writer
 # How an option is read, by the type of its parameter.
 OPTION_TYPES = {
     int: {"type": int},
+    float: {"type": float},
     str: {},
     str | None: {},
     bool: {"action": "store_true"},
@@ -27,6 +29,7 @@ OPTION_TYPES = {
     dt.date | None: {"type": dt.date.fromisoformat},
     Sequence[str]: {"nargs": "+"},
     Generator: {"type": resolve_name, "metavar": "MODULE:FUNCTION"},
+    BatchGenerator | None: {"type": resolve_name, "metavar": "MODULE:OBJECT"},
 }
 ASSUMED = asdict(Assumptions())
 

@@ -1,14 +1,22 @@
-"""The text generator for `operators.prompts.explain`. It takes a row of `cohort_prompts` and returns a reply."""
+"""Text generators: a hosted model for `operators.prompts.explain`, and batch generators for `operators.generation`."""
 
 import json
 import os
 import time
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 from urllib import request
 from urllib.error import HTTPError
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stepwell.operators.generation import Answer, BatchGenerator, Request
+from stepwell.operators.progress import next_run_after
+from stepwell.operators.prompts import Generator
+
 URL_VARIABLE = "STEPWELL_MODEL_URL"
 MODEL_VARIABLE = "STEPWELL_MODEL"
 KEY_VARIABLE = "STEPWELL_MODEL_KEY"
@@ -60,3 +68,41 @@ class ChatModel:
         if reply.get("finish_reason") in CUT_OFF:
             raise ValueError(f"the reply was cut off ({reply['finish_reason']}): {reply['message']['content']}")
         return reply["message"]["content"]
+
+
+def side_by_side(generator: Generator, calls_per_task: int = 8) -> BatchGenerator:
+    """A batch generator from one that takes a single prompt, such as a `ChatModel`. Each call has its own thread."""
+
+    def model(requests: list[Request]) -> list[Answer]:
+        with ThreadPoolExecutor(calls_per_task) as pool:
+            calls = [pool.submit(generator, request) for request in requests]
+        return [call.exception() or call.result() for call in calls]
+
+    return BatchGenerator(lambda: model, calls_per_task)
+
+
+def recorded_replies(replies: DataFrame) -> BatchGenerator:
+    """Replays `model_replies`, as for a backfill: a prompt gets its channel's last reply before its run's time.
+
+    The call fails if there is no such reply, or if that one had failed.
+    """
+
+    def with_reply(requests: DataFrame) -> DataFrame:
+        newest = F.expr("max_by(struct(reply_text, reply_id, error_text), struct(replied_ts, reply_id)) AS recorded")
+        weekly = replies.where("channel IS NOT NULL").groupBy("channel", next_run_after("replied_ts").alias("run_date"))
+        timeline = requests.unionByName(weekly.agg(newest), allowMissingColumns=True)
+        so_far = F.last("recorded", True).over(Window.partitionBy("channel").orderBy("run_date"))
+        return timeline.withColumn("recorded", so_far).where("prompt_hash IS NOT NULL")
+
+    return BatchGenerator(lambda: _replay, 1024, with_reply)
+
+
+def _replay(requests: list[Request]) -> list[Answer]:
+    missing = {"reply_text": None, "error_text": "no reply was recorded before this run"}
+    replies = (request["recorded"] or missing for request in requests)
+    return [
+        LookupError(reply["error_text"] or "the recorded call had failed")
+        if reply["reply_text"] is None
+        else (reply["reply_text"], reply["reply_id"])
+        for reply in replies
+    ]

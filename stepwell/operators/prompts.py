@@ -74,9 +74,9 @@ def explain(cohorts: DataFrame, generator: Generator, calls_per_task: int = 1) -
             text = generator(cohort)
             if not isinstance(text, str):
                 raise TypeError(f"the generator returned {type(text).__name__} instead of text")
-            return {"channel": cohort["channel"], "reply_text": _valid_unicode(text)}
+            return {"channel": cohort["channel"], "reply_text": valid_unicode(text)}
         except Exception as error:
-            return {"channel": cohort["channel"], "error_text": _valid_unicode(str(error) or type(error).__name__)}
+            return {"channel": cohort["channel"], "error_text": valid_unicode(str(error) or type(error).__name__)}
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(calls_per_task) as pool:
@@ -94,6 +94,6 @@ def explain(cohorts: DataFrame, generator: Generator, calls_per_task: int = 1) -
     )
 
 
-def _valid_unicode(text: str) -> str:
+def valid_unicode(text: str) -> str:
     """Replace half an emoji, as left by a cut-off reply, which would fail the whole Arrow batch."""
     return text.encode("utf-8", "replace").decode("utf-8")

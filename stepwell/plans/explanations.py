@@ -1,15 +1,20 @@
 """Prompts for a text model, its replies, and the explanation service's requests."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.jobs.explanations import ExplanationStore, serve_requests
-from stepwell.models.generators import ChatModel
+from stepwell.jobs.weekly_explanations import PromptCache, WeeklyExplanations
+from stepwell.models.generators import ChatModel, recorded_replies
+from stepwell.operators.generation import BatchGenerator
 from stepwell.operators.insights import CARD_COLUMNS, cohort_analysis, insight_cards
 from stepwell.operators.population import OUTCOMES
+from stepwell.operators.progress import mondays_between
 from stepwell.operators.prompts import Generator, cohort_prompts, explain
 from stepwell.operators.replies import validate_requests, with_parts
-from stepwell.plans.inputs import export_population, output_folder
+from stepwell.plans.inputs import FIRST_RUN_DATE, RUN_DATE, events_and_funnel, export_population, output_folder
 from stepwell.settings import Profile
 from stepwell.sources.batches import publish
 from stepwell.sources.catalogs import read_funnel
@@ -48,6 +53,28 @@ def explain_with_scorer(
     return publish(explained, output_folder(spark, out, "explained"), "explanations", "json")
 
 
+def weekly_explanations_cached(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: dt.date = FIRST_RUN_DATE,
+    last: dt.date = RUN_DATE,
+    generator: BatchGenerator | None = None,
+    cache: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Explain every cohort of every Monday run with your batch generator, never paying twice for an answered prompt.
+
+    Answers are kept in the folder `cache`, by default `<out>/prompt_cache`; give each generator its own. Without a
+    generator the recorded model replies are replayed.
+    """
+    (events, funnel), out = events_and_funnel(spark, data_dir), output_folder(spark, out, "weekly-explanations")
+    job = WeeklyExplanations(spark, f"{out}/explanations", funnel, PromptCache(spark, cache or f"{out}/prompt_cache"))
+    run_dates = mondays_between(first, last)
+    job.run(events, run_dates, generator or recorded_replies(read_table(spark, data_dir, "model_replies")))
+    return job.read(run_dates).drop("error_text")
+
+
 def reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the WHY, FIX and METRIC lines of every recorded reply, and tell which replies are complete."""
     replies = read_table(spark, data_dir, "model_replies").select("reply_id", "reply_text")
