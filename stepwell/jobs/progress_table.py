@@ -1,6 +1,7 @@
 """A stored progress table that takes new events week by week instead of being recomputed."""
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from stepwell.operators.progress import (
 )
 from stepwell.sources.batches import BatchTable
 from stepwell.sources.buckets import ROWS_PER_BUCKET, BucketedTable
+from stepwell.sources.file_index import list_files, read_listed
+from stepwell.sources.files import Folder
+from stepwell.sources.tables import EVENTS
 from stepwell.workspace import materialize
 
 CHANGE_SCHEMA = f"{MERCHANT_SCHEMA}, previous struct<{MEASURE_FIELDS}>, change string, batch_id bigint"
@@ -30,6 +34,9 @@ SNAPSHOT_EVERY = 13
 # So many weeks of a backlog share one reading of the stored table. It is also the most work that a stop can lose.
 WEEKS_PER_WRITE = 8
 
+_ALL_WEEKS = 2**31
+_RESUME_AT = "RESUME_AT"
+
 
 class ProgressTable:
     """Merchants' measures, kept as the changes of each week and a snapshot every `snapshot_every` weeks.
@@ -55,37 +62,37 @@ class ProgressTable:
         self._snapshots = BucketedTable(
             spark, f"{path}/snapshots", MERCHANT_SCHEMA, key="user_id", rows_per_bucket=rows_per_bucket
         )
-        self._finished = BatchTable(spark, f"{path}/finished_weeks", "batch_id bigint, count bigint")
+        self._ledger = BatchTable(spark, f"{path}/files", "path string, version bigint, merged_before bigint")
+        self._folder = Folder(spark, path)
         self._new_row, self._old_row = (F.struct(*progress_columns(funnel, prefix)) for prefix in ("", "previous."))
 
+    def merge_files(
+        self, folder: str, received_before: dt.date | None = None, weeks_per_write: int = WEEKS_PER_WRITE
+    ) -> None:
+        """`merge_weeks` of the event log in `folder`, reading only the files that are new, changed or unfinished.
+
+        A ledger tells for each file before which week it has been merged. Files may be added and may expire.
+        """
+        end = _week_bound(received_before)
+        files = list_files(self._ledger.spark, folder).join(self._ledger.latest(), ["path", "version"], "left")
+        files = materialize(files.fillna(-_ALL_WEEKS, ["merged_before"]))
+        unfinished = files.where(F.col("merged_before") < end)
+        start = unfinished.agg(F.min("merged_before")).first()[0]
+        events = read_listed(unfinished, EVENTS).where(_week_of_arrival() >= F.lit(start))
+        for reached in self._merge(events, end, weeks_per_write):
+            self._ledger.replace(files.withColumn("merged_before", F.greatest("merged_before", F.lit(reached))))
+
     def merge_weeks(
         self, events: DataFrame, received_before: dt.date | None = None, weeks_per_write: int = WEEKS_PER_WRITE
     ) -> None:
-        """Merge each week of arrivals in the event log as a batch of its own, oldest first.
+        """Merge each week of arrivals among the events as a batch of its own, oldest first.
 
-        The log may have grown since the last call. The newest stored week counts as open and is merged again, against
-        the state before it. So is every week from the first one on that has more step events than it had. Weeks that
-        have expired from the log stay as they are. With `received_before`, only weeks that ended by then are taken.
+        Pass the new events; any that were merged before change nothing. A stored week that gets events is merged again,
+        against the state before it, and so are all later ones. With `received_before`, only weeks that ended by then
+        are taken.
         """
-        week = F.unix_date(monday("received_ts")).cast("bigint")
-        arrivals = step_events(events, self._funnel).withColumn("batch_id", week)
-        if received_before:
-            arrivals = arrivals.where(F.col("batch_id") + 7 <= (received_before - EPOCH).days)
-        sizes = materialize(arrivals.groupBy("batch_id").count())
-        weeks = self._due_weeks(dict(sizes.collect()))
-        if not weeks:
-            return
-
-        keys = ("user_id", "batch_id")
-        measures = event_measures(arrivals.where(F.col("batch_id") >= weeks[0]), self._funnel, keys)
-        redone = self._changes.read(weeks).select(*measures.columns)
-        backlog = materialize(merge_measures(measures.union(redone), keys))
-        sizes = self._finished.latest().union(sizes).groupBy("batch_id").agg(F.max("count").alias("count"))
-        for start in range(0, len(weeks), weeks_per_write):
-            due = weeks[start : start + weeks_per_write]
-            self._changes.put(due, self._merged_with_stored(backlog.where(F.col("batch_id").isin(due)), due[0]))
-            self._take_snapshots(due)
-            self._finished.replace(sizes.where(F.col("batch_id") <= due[-1]))
+        for _ in self._merge(events, _week_bound(received_before), weeks_per_write):
+            pass
 
     def read(self) -> DataFrame:
         """The progress of every merchant as of the last merged week."""
@@ -102,13 +109,30 @@ class ProgressTable:
         totals = {"n_stored": "n_inserted", "n_activated": "launches"}
         return running_totals(materialize(weeks), "batch_week", totals).drop("launches")
 
-    def _due_weeks(self, sizes: dict[int, int]) -> list[int]:
-        stored, finished = self._changes.batch_ids(), dict(self._finished.latest().collect())
-        weeks = sorted({*stored, *sizes})
-        for index, week in enumerate(weeks):
-            if sizes.get(week, 0) > finished.get(week, -1) or week in stored[-1:]:
-                return weeks[index:]
-        return []
+    def _merge(self, events: DataFrame, end: int, weeks_per_write: int) -> Iterator[int]:
+        """Merge the arrivals before the week `end`. After each write, yield the week before which that is done."""
+        arrivals = step_events(events, self._funnel).withColumn("batch_id", _week_of_arrival())
+        keys = ("user_id", "batch_id")
+        measures = event_measures(arrivals.where(F.col("batch_id") < end), self._funnel, keys)
+        new = materialize(merge_measures(measures, keys))
+        weeks = self._due_weeks([row.batch_id for row in new.select("batch_id").distinct().collect()])
+        for start in range(0, len(weeks), weeks_per_write):
+            due, later = weeks[start : start + weeks_per_write], weeks[start + weeks_per_write :]
+            self._folder.replace_text(_RESUME_AT, str(due[0]))
+            redone = self._changes.read(due).select(*new.columns)
+            batches = merge_measures(new.where(F.col("batch_id").isin(due)).union(redone), keys)
+            self._changes.put(due, self._merged_with_stored(materialize(batches), due[0]))
+            self._take_snapshots(due)
+            self._folder.replace_text(_RESUME_AT, str(later[0]) if later else "")
+            if later:
+                yield min(later[0], end)
+        yield end
+
+    def _due_weeks(self, arriving: list[int]) -> list[int]:
+        """All weeks from the first that gets events, or that a stopped merge left out of date."""
+        resume_at = self._folder.read_text(_RESUME_AT)
+        first = min([*arriving, int(resume_at or _ALL_WEEKS)])
+        return sorted(week for week in {*self._changes.batch_ids(), *arriving} if week >= first)
 
     def _merged_with_stored(self, batches: DataFrame, first_week: int) -> DataFrame:
         """The change rows for one row per merchant and batch: each merged with what the table held before it."""
@@ -150,3 +174,12 @@ class ProgressTable:
     def _stored(self, before: int) -> DataFrame:
         """Every version of every merchant from the last snapshot up to a week. Merging them gives the newest."""
         return self._snapshots.latest(before).unionByName(self._recent(before))
+
+
+def _week_of_arrival() -> Column:
+    return F.unix_date(monday("received_ts")).cast("bigint")
+
+
+def _week_bound(received_before: dt.date | None) -> int:
+    """The first week that had not ended by a date."""
+    return (received_before - EPOCH).days - received_before.weekday() if received_before else _ALL_WEEKS

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from stepwell.jobs.dashboards import publish_ranked_dashboard
 from stepwell.jobs.explanations import ExplanationStore
+from stepwell.jobs.exports import load_exports
 from stepwell.jobs.history import RunHistory, publish_run
+from stepwell.jobs.indexed_extract import extract_by_index
+from stepwell.jobs.inferred_load import InferredLoad
 from stepwell.jobs.progress_table import ProgressTable
 from stepwell.jobs.reports import publish_report, refresh_kpi_page, run_cohort_analysis
 from stepwell.models.generators import ChatModel
@@ -24,6 +27,7 @@ from stepwell.sources.batches import BatchTable, publish, published_path
 from stepwell.sources.catalogs import read_funnel
 from stepwell.sources.csv_files import SOURCE_FILE, read_csv
 from stepwell.sources.events import EventSource
+from stepwell.sources.file_index import EventFileIndex
 from stepwell.sources.tables import EVENTS, EXPORT, EXPORT_ESSENTIALS, read_table, table_path
 from stepwell.streaming.archive import EventArchive
 
@@ -44,16 +48,39 @@ def progress_extract(
     return publish(progress, output_folder(spark, out, "extract"), "progress")
 
 
+def event_log_file_index(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    run_date: dt.date = RUN_DATE,
+    weeks: int = LOOKBACK_WEEKS,
+    out: str | None = None,
+) -> DataFrame:
+    """Index the time span of each file of the event log, extract progress from the needed files, and report on them.
+
+    `location` is the folder of Parquet files, by default the data folder's log. A later run with the same `out` indexes
+    only new and changed files, whatever its run date.
+    """
+    funnel, out = read_funnel(spark, data_dir), output_folder(spark, out, "indexed-extract")
+    index = EventFileIndex(spark, f"{out}/file_index", location or table_path(data_dir, "onboarding_events"), funnel)
+    index.refresh()
+    return extract_by_index(index, funnel, run_date - dt.timedelta(weeks=weeks), out)
+
+
 def cohort_analysis_from_csv(
-    spark: SparkSession, data_dir: str, *, csv: str | None = None, out: str | None = None
+    spark: SparkSession, data_dir: str, *, csv: str | None = None, loaded: str | None = None, out: str | None = None
 ) -> DataFrame:
     """Analyse a wide CSV export by channel, and write the insights and the spike list.
 
-    Without `csv`, the folder's merchant export is written out as CSV first, and that copy is analysed.
+    The export is the file or folder `csv`, whose unreadable cells go to the `quarantine`, or what `csv_inferred_load`
+    stored in `loaded`. Without either, the folder's merchant export is written out as CSV, and that copy is analysed.
     """
     out = output_folder(spark, out, "csv-analysis")
     if csv:
-        progress = read_csv(spark, csv, EXPORT, EXPORT_ESSENTIALS)
+        progress = load_exports(spark, csv, out)
+    elif loaded:
+        progress = InferredLoad(spark, loaded).select(EXPORT, EXPORT_ESSENTIALS)
     else:
         progress = publish(read_table(spark, data_dir, "merchant_export"), out, "merchant_export", "csv")
     return run_cohort_analysis(progress, read_funnel(spark, data_dir), out).insights.select(*ANALYSIS_COLUMNS)
@@ -94,12 +121,11 @@ def weekly_report_run(
     replies, unless `generate` asks the configured model for new ones.
     """
     model = ChatModel.from_environment() if generate else None
-    funnel = read_funnel(spark, data_dir)
+    funnel, out = read_funnel(spark, data_dir), output_folder(spark, out, "weekly-report")
     if csv:
-        progress = read_csv(spark, csv, EXPORT, EXPORT_ESSENTIALS)
+        progress = load_exports(spark, csv, out)
     else:
         progress = merchant_progress(_recent_events(spark, data_dir, source, location, run_date, weeks), funnel)
-    out = output_folder(spark, out, "weekly-report")
     analysis = run_cohort_analysis(progress, funnel, out)
     if model:
         explanations = explain(cohort_prompts(analysis.insights, funnel), model)
@@ -164,11 +190,12 @@ def export_folder_load(spark: SparkSession, data_dir: str, *, out: str | None =
     """Load wide CSV exports, whatever the order and number of their columns, into one typed progress table.
 
     `data_dir` holds the files themselves. A row's `source_name` tells how its file's name starts: with "export",
-    with "extract", or else with its first word.
+    with "extract", or else with its first word. A cell that cannot be read is null, and kept in the `quarantine`.
     """
-    rows = read_csv(spark, data_dir, EXPORT, EXPORT_ESSENTIALS)
+    out = output_folder(spark, out, "exports")
+    rows = load_exports(spark, data_dir, out)
     source_name = F.regexp_extract(SOURCE_FILE, r"\A(export|extract|\p{L}*)", 1).alias("source_name")
-    return publish(rows.select(source_name, "*").drop(SOURCE_FILE), output_folder(spark, out, "exports"), "progress")
+    return publish(rows.select(source_name, "*").drop(SOURCE_FILE), out, "progress")
 
 
 def cohort_restatements(
@@ -192,10 +219,11 @@ def progress_weekly_upsert(
 ) -> DataFrame:
     """Merge each week's arrivals into the stored progress table, and return the log of what changed.
 
-    A later run on a log that has grown completes the weeks that were open. `received_before` leaves them out instead.
+    A later run reads only the files that are new to it, and redoes the weeks that they add to. Old files may expire.
+    With `received_before`, weeks that had not ended by then are left for a later run.
     """
     table = ProgressTable(spark, output_folder(spark, out, "progress-table"), read_funnel(spark, data_dir))
-    table.merge_weeks(read_table(spark, data_dir, "onboarding_events"), received_before)
+    table.merge_files(table_path(data_dir, "onboarding_events"), received_before)
     return table.weekly_log()
 
 
