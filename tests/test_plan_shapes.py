@@ -10,11 +10,12 @@ from stepwell import ONBOARDING
 from stepwell.models.predictors import first_days
 from stepwell.operators import journeys, progress, quality, sampling, sequences, uploads
 from stepwell.operators.lookups import candidates
+from stepwell.operators.population import under_each
 from stepwell.plans import all_plans
 from stepwell.sources.batches import CompactedLog
 from stepwell.sources.buckets import BucketedTable
 from stepwell.sources.tables import read_table
-from tests.compare import explained
+from tests.compare import assert_same_rows, explained
 from tests.plan_shapes import executed_nodes, largest_partition_share
 from tests.tables import LAUNCH
 
@@ -59,6 +60,13 @@ def test_a_branching_report_scans_the_export_once_without_cross_joins_or_python(
     assert not any(node.partitionSpec().isEmpty() for node in nodes if node.nodeName() == "Window")
 
 
+def test_few_cases_are_attached_without_a_shuffle_and_many_give_the_same_rows(spark, awkward_dir):
+    cases = read_table(spark, awkward_dir, "saved_filters")
+    inlined, joined = under_each(spark.range(3), cases), under_each(spark.range(3), cases, max_inlined=1)
+    assert "Exchange" not in explained(inlined, "simple") and "Exchange" in explained(joined, "simple")
+    assert_same_rows(inlined.collect(), joined.collect())
+
+
 def test_a_lookup_of_recent_ids_scans_no_more_rows_in_a_log_ten_times_as_long(spark, out):
     log, scanned = CompactedLog(spark, out, "id bigint", "id"), {}
     for batch_id in range(20):
