@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, over the tables of a data folder.
 
-`documents` holds the corpus, and `labels` marks some of its documents as toxic or not. `benchmark` holds texts to search
-for, and `embeddings` vectors. Tokenizer files are taken from `tokenizer_dir`, which defaults to the environment
+`documents` holds the corpus, and `labels` marks some of its documents as toxic or not. `benchmark` holds texts to
+search for, and `embeddings` vectors. Tokenizer files are taken from `tokenizer_dir`, which defaults to the environment
 variable TOKENIZER_DIR.
 """
 

@@ -95,7 +95,10 @@ def rule_ledger(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Add the verdict `kept`, and the version of the `policy` that gave it."""
+    """Add the verdict `kept`, and the version of the `policy` that gave it.
+
+    Each row gets its own, repeated or not, and an empty ledger gives none. Columns of these two names are replaced.
+    """
     return ledger.withColumns({"kept": ~policy.rejects(), "policy": F.lit(policy.version)})
 
 

@@ -1,12 +1,16 @@
 """Language identification on invented languages and on held-out documents."""
 
+import math
 from collections import Counter
+from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from stepwell.llm import plans
-from stepwell.llm.language_id import UNDETERMINED, fit_languages, gram_counts
+from stepwell.llm.language_id import FEATURE_BITS, UNDETERMINED, fit_languages, gram_counts
 from stepwell.llm.sources import read_documents
+from tests.compare import assert_same_rows
 from tests.llm.corpora import corpus, prose, with_odd_rows
 
 # Invented languages. The second is written in two scripts.
@@ -20,6 +24,52 @@ def model(spark):
     return fit_languages(spark.createDataFrame(rows + unusable, "lang string, text string"))
 
 
+def plain_features(text: str) -> Counter:
+    def feature(gram: str) -> int:
+        state = 0
+        for char in gram:
+            state = ((state ^ state >> 15) + (1 if char == " " else ord(char) + 1)) * 0x9E3779B1 % 2**32
+        return state >> (32 - FEATURE_BITS)
+
+    words = ["".join(run) for is_letter, run in groupby(text.lower(), str.isalpha) if is_letter]
+    spaced = f" {' '.join(words)} " if words else ""
+    return Counter(feature(spaced[at : at + size]) for size in (1, 2, 3) for at in range(len(spaced) - size + 1))
+
+
+def test_predictions_equal_plain_cosines_with_the_mean_of_each_language(spark):
+    taught = [(lang, prose(seed, 12, syllables)) for lang, syllables in SYLLABLES for seed in range(8)]
+    holders = Counter(feature for _, text in taught for feature in plain_features(text))
+
+    def unit(weights: dict) -> Counter:
+        length = math.hypot(*weights.values())
+        return Counter({feature: weight / length for feature, weight in weights.items()})
+
+    def vector(text: str) -> Counter:
+        idf = {feature: 1 + math.log((1 + len(taught)) / (1 + holders[feature])) for feature in plain_features(text)}
+        return unit({feature: (1 + math.log(count)) * idf[feature] for feature, count in plain_features(text).items()})
+
+    members = {name: [vector(text) for lang, text in taught if lang == name] for name in ("aa", "bb")}
+    means = {name: unit(sum(vectors, Counter())) for name, vectors in members.items()}
+    fitted = fit_languages(spark.createDataFrame(taught, "lang string, text string"), centroids_per_language=1)
+    for row in fitted.predict(corpus(with_odd_rows(prose(50, 9, syllables) for _, syllables in SYLLABLES))).collect():
+        weights = vector(row.text or "")
+        cosines = {lang: sum(mean[feature] * weights[feature] for feature in weights) for lang, mean in means.items()}
+        assert row.score == pytest.approx(max(cosines.values()), abs=1e-5)
+        assert row.lang_pred == (max(cosines, key=cosines.get) if weights else UNDETERMINED)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    twins = spark.createDataFrame([(lang, "ta ri mo") for lang in ("zz", "aa", "mm")], "lang string, text string")
+    assert fit_languages(twins).predict(corpus([(1, "mo ta")])).first().lang_pred == "aa"
+
+
+def test_held_out_languages_and_sources_change_no_prediction(spark, small_dir, tmp_path):
+    lang = F.expr("if(crc32(string(doc_id)) % 4 = 2, 'zz', lang)")
+    changed = read_documents(spark, small_dir).withColumns({"lang": lang, "source": F.lit("elsewhere")})
+    changed.write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(*(plans.predicted_languages(spark, folder).collect() for folder in (small_dir, str(tmp_path))))
+
+
 def test_grams_are_counted_over_lower_case_letters():
     plain = " ab ab é "
     grams = Counter(plain[at : at + size] for size in (1, 2, 3) for at in range(len(plain) - size + 1))

@@ -1,5 +1,9 @@
 """The quality ledger: its measurements, the policies over it, and their ablations."""
 
+import re
+import string
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +11,7 @@ from stepwell.llm import plans
 from stepwell.llm.quality_rules import BASE, BITS, STANDARD, STRICT, Policy, ablations, apply_policy, rule_ledger
 from stepwell.sources.tables import read_table
 from tests.compare import assert_matches_sql
-from tests.llm.corpora import ODD_TEXTS, corpus, prose
+from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_odd_rows
 
 WORDS = [f"{prose(seed, 1)}{chr(ord('a') + seed % 26)}ra" for seed in range(100)]
 GOOD = " ".join(WORDS)
@@ -41,6 +45,33 @@ def ledger():
     return rule_ledger(corpus(enumerate(text for text, _ in CASES))).drop("text").cache()
 
 
+def plain_measurements(text: str) -> dict[str, int]:
+    blanks = " \t\n\v\f\r"
+    words, lines = re.findall(f"[^{blanks}]+", text), [line for line in text.split("\n") if line.strip(blanks)]
+    windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
+    counts = Counter(windows)
+    return dict(
+        n_words=len(words),
+        word_chars=len("".join(words)),
+        n_symbols=sum(char in "#*$%&|<>" for char in text),
+        n_dup_lines=sum(line in lines[:at] for at, line in enumerate(lines)),
+        n_repeat_words=len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)}),
+        n_lines=len(lines),
+        n_bullet_lines=sum(line.lstrip(blanks).startswith(("- ", "* ", "•")) for line in lines),
+        n_cut_off_lines=sum(line.rstrip(blanks).endswith(("...", "…")) for line in lines),
+        n_capitals=sum("A" <= char <= "Z" for char in text),
+        n_digits_and_marks=sum(char in string.digits or char in string.punctuation for char in text),
+    )
+
+
+def test_every_measurement_equals_plain_counting():
+    rows = with_odd_rows(text for text, _ in CASES)
+    found = rule_ledger(corpus(rows)).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        assert plain_measurements(row.text or "").items() <= row.asDict().items()
+
+
 def test_each_rule_fails_only_beyond_its_threshold(ledger):
     found = [row.failed_rules for row in ledger.orderBy("doc_id").collect()]
     assert found == [sum(BITS[rule] for rule in failed) for _, failed in CASES]
