@@ -19,6 +19,7 @@ def remove_boilerplate(
     *,
     max_share: float = 0.01,
     min_pages: int = 3,
+    min_own_share: float = 0.0,
     host_col: str = "source",
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -33,21 +34,26 @@ def remove_boilerplate(
     stays null and counts as a page. A page without a host belongs to no site, and is left as it is. Ids may be
     null or shared, and pages of any length. An empty table stays empty. A column named `dropped_lines` is replaced.
 
+    Many copies of an article look like boilerplate too. To spare them, count only the pages with `min_own_share` of
+    their bytes in lines that fewer than `min_pages` pages of the host have. The lines so found go from all pages.
+
     Only hashes of lines are counted, before the shuffle. The joins are between stored tables, which lets Spark
     split the partitions of a hot host or line.
     """
-    identity = (id_col, host_col, text_col)
-    hashes = F.transform(F.split(F.coalesce(text_col, F.lit("")), "\n"), _line_hash)
-    hosted = docs.where(F.isnotnull(host_col))
-    pages = stored(hosted.select(*row_key(*identity), F.col(host_col).alias("host"), hashes.alias("lines")))
+    identity, split = (id_col, host_col, text_col), F.split(F.coalesce(text_col, F.lit("")), "\n")
+    columns = [*row_key(*identity), F.col(host_col).alias("host"), F.transform(split, _line_hash).alias("lines")]
+    if min_own_share:
+        columns += [F.monotonically_increasing_id().alias("page"), F.transform(split, F.octet_length).alias("sizes")]
+    pages = stored(docs.where(F.isnotnull(host_col)).select(*columns))
+    counted = _originals(pages, min_pages, min_own_share) if min_own_share else pages
+    boilerplate = stored(_boilerplate(counted, max_share, min_pages))
 
     lines = pages.select(*KEY, "host", F.posexplode("lines").alias("position", "line"))
-    hits = lines.join(_boilerplate(pages, max_share, min_pages), ["host", "line"], "left_semi")
+    hits = lines.join(boilerplate, ["host", "line"], "left_semi")
     dropped = hits.groupBy(*KEY).agg(F.sort_array(F.collect_set("position")).alias("dropped_lines"))
-
     marked = with_findings(docs, stored(dropped), *identity)
     positions = F.col("dropped_lines")
-    cleaned = F.when(positions.isNull(), F.col(text_col)).otherwise(_without_lines(text_col, positions))
+    cleaned = F.when(F.size(positions) > 0, _without_lines(text_col, positions)).otherwise(F.col(text_col))
     return marked.withColumns({text_col: cleaned, "dropped_lines": F.coalesce(positions, F.array())})
 
 
@@ -56,10 +62,24 @@ def _line_hash(line: Column) -> Column:
     return F.when(content != "", F.xxhash64(content))
 
 
-def _boilerplate(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
-    """The (host, line) pairs to drop. Every page is given a null line, whose count is its host's page total."""
+def _common_lines(pages: DataFrame, min_pages: int) -> DataFrame:
+    """The `count` of pages per host and line. Every page is given a null line, whose count is its host's page total."""
     present = pages.select("host", F.explode(F.array_union("lines", F.array(F.lit(None)))).alias("line"))
-    counts = stored(present.groupBy("host", "line").count().where(F.col("count") >= min_pages))
+    return stored(present.groupBy("host", "line").count().where(F.col("count") >= min_pages))
+
+
+def _originals(pages: DataFrame, min_pages: int, min_own_share: float) -> DataFrame:
+    """The pages that have at least this share of their bytes in lines that are not common on their host."""
+    sized = pages.withColumn("total", F.expr("aggregate(sizes, 0L, (total, size) -> total + size)"))
+    lines = sized.select("page", "host", "total", F.inline(F.arrays_zip("lines", "sizes")).alias("line", "size"))
+    common = lines.join(_common_lines(pages, min_pages), ["host", "line"], "left_semi")
+    owned = common.groupBy("page", "total").agg((F.col("total") - F.sum("size")).alias("own"))
+    return pages.join(stored(owned.where(F.col("own") < F.col("total") * min_own_share)), "page", "left_anti")
+
+
+def _boilerplate(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
+    """The (host, line) pairs to drop."""
+    counts = _common_lines(pages, min_pages)
     totals = counts.where("line IS NULL").selectExpr("host", "count AS host_pages")
     shares = counts.where("line IS NOT NULL").join(totals, "host")
     return shares.where(F.col("count") / F.col("host_pages") > max_share).select("host", "line")
