@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from typing import TypeVar
 from urllib.parse import urlparse
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_spilled: ContextVar[list[str]] = ContextVar("spilled")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without that setting."""
@@ -43,9 +47,27 @@ def spill(rows: DataFrame) -> DataFrame:
     """`materialize` for loops. A checkpoint keeps its plan's size estimate, which every further join would multiply."""
     path = new_folder(rows.sparkSession, "spill")
     rows.write.parquet(path)
+    _spilled.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasable_spills(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Yields a function that removes the folders which this thread's `spill` made in the block, but for the newest."""
+    made: list[str] = []
+
+    def release_all_but_newest() -> None:
+        while len(made) > 1:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+    token = _spilled.set(made)
+    try:
+        yield release_all_but_newest
+    finally:
+        _spilled.reset(token)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return together(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))
 

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 from unittest.mock import MagicMock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,3 +165,12 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one(master):
     session.conf = {}
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session)
+
+
+def test_only_the_superseded_tables_of_a_block_are_released(spark):
+    earlier = workspace.spill(spark.range(1))
+    with workspace.releasable_spills(spark) as release:
+        superseded, newest = workspace.spill(spark.range(2)), workspace.spill(spark.range(3))
+        release()
+    assert (earlier.count(), newest.count()) == (1, 3)
+    assert not any(Path(urlparse(file).path).exists() for file in superseded.inputFiles())
