@@ -19,6 +19,10 @@ from stepwell.llm.quality_rules import apply_policy, rule_ledger
 from stepwell.llm.repeated_passages import remove_repeated_passages
 from stepwell.llm.simhash import drop_near_duplicates
 from stepwell.llm.sources import END_OF_DOCUMENT, TRAINING_TOKENIZER, read_documents, tokenizer_file
+from stepwell.workspace import releasable_spills
+
+# A document that a stage has cut down to fewer words than this is a scrap, and goes.
+MIN_WORDS_LEFT = 10
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,8 +31,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the lines that many documents of one source share. Every row stays, even if no line of it does."""
-    return _with_new_text(remove_boilerplate(_shielded(docs, "source")))
+    """Drop the lines that many documents of one source share, and the documents of which only a scrap is left.
+
+    Documents that mostly consist of shared lines are copies of each other, and are not counted. Their article thus
+    reaches the next stage whole, which keeps one of them. Repeated rows stay repeated.
+    """
+    return _with_new_text(remove_boilerplate(_shielded(docs, "source"), min_own_share=0.5), "dropped_lines")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,12 +45,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out every occurrence of a passage of 200 bytes or more that still occurs twice. Every row stays."""
-    return _with_new_text(remove_repeated_passages(_shielded(docs), min_bytes=200))
+    """Cut out every occurrence of a passage of 200 bytes or more that still occurs twice, and drop the scraps."""
+    return _with_new_text(remove_repeated_passages(_shielded(docs), min_bytes=200), "spans")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Return one row per piece of a document, with its token `ids` and its place in a sequence of 2048 tokens."""
+    """Return one row per piece of a document, with its token `ids` and its place in a sequence of 2048 tokens.
+
+    Every row is packed, repeated ones too. A null or empty text, which no earlier stage leaves, is its end token alone.
+    """
     pieces = place_pieces(cut_documents(docs, tokenizer_file(TRAINING_TOKENIZER), end_id=END_OF_DOCUMENT))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
@@ -58,10 +69,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read by the next stage."""
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read by the next stage.
+
+    Once a result is stored, the intermediate tables that led to it are removed.
+    """
     docs = read_documents(spark, data_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir))
+    with releasable_spills(spark) as release_earlier_tables:
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, data_dir))
+            release_earlier_tables()
     return docs
 
 
@@ -70,7 +86,9 @@ def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
     return docs.select("doc_id", "text", *needed, F.struct("*").alias("document"))
 
 
-def _with_new_text(edited: DataFrame) -> DataFrame:
+def _with_new_text(edited: DataFrame, cuts: str) -> DataFrame:
+    """The given rows with their edited text, but for the scraps. `cuts` names the list of what was cut out."""
+    edited = edited.where((F.size(cuts) == 0) | F.col("text").rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS_LEFT}}}"))
     fresh = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     names = edited.schema["document"].dataType.names
     return edited.select(*(fresh.get(name, F.col("document")[name]).alias(name) for name in names))
