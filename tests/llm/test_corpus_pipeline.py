@@ -13,6 +13,34 @@ from tests.llm.corpora import corpus, prose, with_odd_rows
 CLASHES = ["kept", "n_words", "dropped_lines", "fingerprint", "spans", "document", "row", "row_id", "start", "a.b"]
 
 
+def packed_texts(spark, folder, rows: list[tuple]) -> dict[int, str]:
+    corpus(rows).write.parquet(f"{folder}/documents.parquet")
+    ids = {}
+    for piece in corpus_pipeline.run(spark, str(folder)).orderBy("start").collect():
+        ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(TRAINING_TOKENIZER)))
+    return {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()}
+
+
+def test_one_whole_article_of_each_group_of_copies_is_packed_and_no_scrap(spark, tmp_path):
+    own = {doc_id: prose(doc_id, 70) for doc_id in range(200)}
+    few, many, paragraphs = prose(300, 200), prose(301, 200), [prose(seed, 800) for seed in range(400, 410)]
+    very_long = prose(302, 90_000, "ta ri mo ne ku sa lo vi de pa chu bre glo fin")
+    first, second = prose(303, 60), prose(304, 60)
+    rows = [
+        *((doc_id, f"Sign up today\n{text}") for doc_id, text in own.items()),
+        *((doc_id, f"Sign up today\n{few}") for doc_id in (300, 300, 301)),
+        *((doc_id, "\n".join([*paragraphs, f"edition {doc_id}"])) for doc_id in range(400, 404)),
+        (500, very_long),
+        (600, f"{first} {second}"),
+        (601, f"{first}|{own[0][::-1]}"),
+        (602, f"{own[1][::-1]}|{second}"),
+        *((doc_id, many) for doc_id in range(1000, 6000)),
+    ]
+    survivors = {300: few, 400: "\n".join([*paragraphs, "edition 400"]), 500: very_long, 1000: many}
+    assert packed_texts(spark, tmp_path, rows) == own | survivors | {601: f"|{own[0][::-1]}", 602: f"{own[1][::-1]}|"}
+
+
 def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_path):
     clean = {doc_id: prose(doc_id, 80 + 400 * doc_id) for doc_id in range(5)}
     bodies = {doc_id: prose(doc_id, 70) for doc_id in (10, 11, 12)}
@@ -29,12 +57,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
         (41, prose(41, 80).upper()),
         (42, None),
     ]
-    corpus(rows).write.parquet(f"{tmp_path}/documents.parquet")
-    ids = {}
-    for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect():
-        ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
-    tokenizer = Tokenizer.from_file(str(tokenizer_file(TRAINING_TOKENIZER)))
-    texts = {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()}
+    texts = packed_texts(spark, tmp_path, rows)
     assert texts == clean | bodies | {20: f"{prose(21, 70)}<>", 21: f"[]{prose(22, 70)}", 30: original}
 
 
