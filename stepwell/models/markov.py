@@ -126,8 +126,11 @@ def _gmres(multiply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) ->
 
     No more flows into a state than out of it. That makes the matrix positive definite, so every restart gains.
     """
-    solution = np.zeros(len(wanted))
+    solution, last_error = np.zeros(len(wanted)), np.inf
     while (error := np.linalg.norm(residual := wanted - multiply(solution))) > TOLERANCE * np.linalg.norm(solution):
+        if error >= last_error:
+            raise ArithmeticError(f"The launch chances stopped converging at a residual of {error:.1e}")
+        last_error = error
         basis, steps = np.zeros((KRYLOV_VECTORS + 1, len(wanted))), np.zeros((KRYLOV_VECTORS + 1, KRYLOV_VECTORS))
         basis[0] = residual / error
         for size in range(1, KRYLOV_VECTORS + 1):
