@@ -1,4 +1,8 @@
-"""The weekly batch: from the event log or the CSV export to progress, insights, the report and the KPI page."""
+"""The weekly batch: from the event log or the CSV export to progress, insights, the report and the KPI page.
+
+Where a plan takes an `index`, that is a folder in which it keeps the time span of each file of the event log, so as to
+open only those that reach into the lookback.
+"""
 
 import datetime as dt
 
@@ -38,12 +42,13 @@ def progress_extract(
     *,
     source: str | None = None,
     location: str | None = None,
+    index: str | None = None,
     run_date: dt.date = RUN_DATE,
     weeks: int = LOOKBACK_WEEKS,
     out: str | None = None,
 ) -> DataFrame:
     """Roll the last weeks of the event log up into the stored progress table, one row per merchant."""
-    events = _recent_events(spark, data_dir, source, location, run_date, weeks)
+    events = _recent_events(spark, data_dir, source, location, index, run_date, weeks)
     progress = merchant_progress(events, read_funnel(spark, data_dir))
     return publish(progress, output_folder(spark, out, "extract"), "progress")
 
@@ -92,12 +97,13 @@ def cohort_analysis_from_events(
     *,
     source: str | None = None,
     location: str | None = None,
+    index: str | None = None,
     run_date: dt.date = RUN_DATE,
     weeks: int = LOOKBACK_WEEKS,
     out: str | None = None,
 ) -> DataFrame:
     """Analyse the last weeks of the event log by channel, and write the insights and the spike list."""
-    events = _recent_events(spark, data_dir, source, location, run_date, weeks)
+    events = _recent_events(spark, data_dir, source, location, index, run_date, weeks)
     funnel = read_funnel(spark, data_dir)
     analysis = run_cohort_analysis(merchant_progress(events, funnel), funnel, output_folder(spark, out, "analysis"))
     return analysis.insights.select(*ANALYSIS_COLUMNS)
@@ -109,6 +115,7 @@ def weekly_report_run(
     *,
     source: str | None = None,
     location: str | None = None,
+    index: str | None = None,
     run_date: dt.date = RUN_DATE,
     weeks: int = LOOKBACK_WEEKS,
     csv: str | None = None,
@@ -125,7 +132,8 @@ def weekly_report_run(
     if csv:
         progress = load_exports(spark, csv, out)
     else:
-        progress = merchant_progress(_recent_events(spark, data_dir, source, location, run_date, weeks), funnel)
+        events = _recent_events(spark, data_dir, source, location, index, run_date, weeks)
+        progress = merchant_progress(events, funnel)
     analysis = run_cohort_analysis(progress, funnel, out)
     if model:
         explanations = explain(cohort_prompts(analysis.insights, funnel), model)
@@ -259,7 +267,18 @@ def export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recent_events(
-    spark: SparkSession, data_dir: str, source: str | None, location: str | None, run_date: dt.date, weeks: int
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None,
+    location: str | None,
+    index: str | None,
+    run_date: dt.date,
+    weeks: int,
 ) -> DataFrame:
     chosen = EventSource.choose(table_path(data_dir, "onboarding_events"), source, location)
-    return chosen.read(spark, since=run_date - dt.timedelta(weeks=weeks))
+    since = run_date - dt.timedelta(weeks=weeks)
+    if not index:
+        return chosen.read(spark, since)
+    files = EventFileIndex(spark, index, chosen.location, read_funnel(spark, data_dir), chosen.kind)
+    files.refresh()
+    return files.step_events(since)

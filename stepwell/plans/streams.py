@@ -5,6 +5,7 @@ batches in order of arrival, and ends up where a first call on all files would.
 """
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,7 @@ def stream_lookback_progress(
     spark: SparkSession,
     data_dir: str,
     *,
+    location: str | None = None,
     first: dt.date = FIRST_RUN_DATE,
     last: dt.date = RUN_DATE,
     weeks: int = LOOKBACK_WEEKS,
@@ -51,11 +53,12 @@ def stream_lookback_progress(
 ) -> DataFrame:
     """Keep the last weeks of merchant progress from the event stream, and publish one whole table every Monday.
 
-    The runs that the stream has not reached are published at its end, as things stand. A `live` run leaves them out.
+    `location` is the folder in which the event files arrive, by default the data folder's log. The runs that the stream
+    has not reached are published at its end, as things stand. A `live` run leaves them out.
     """
     folder, funnel = output_folder(spark, out, "lookback-progress"), read_funnel(spark, data_dir)
     job = LookbackProgress(spark, folder, funnel, first, last, weeks, dt.timedelta(minutes=delay_minutes))
-    run_feeds(job, data_dir, [EVENTS.only(*JOURNEY, *ATTRIBUTES)], waves)
+    run_feeds(job, data_dir, [replace(EVENTS, location=location).only(*JOURNEY, *ATTRIBUTES)], waves)
     if not live:
         job.finish()
     return job.runs()

@@ -48,6 +48,8 @@ class EventFileIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, folder: str, funnel: Funnel, fmt: str = "parquet") -> None:
+        if fmt not in ("parquet", "json"):
+            raise ValueError(f"Only a log of Parquet or JSON files can be indexed, not one of the kind {fmt!r}")
         self._spark, self._folder, self._funnel, self._fmt = spark, folder, funnel, fmt
         self._editions = BatchTable(spark, path, ENTRY_SCHEMA)
 

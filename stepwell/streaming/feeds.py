@@ -24,11 +24,15 @@ LOAD_SCHEMA = "source string, path string, version bigint, first_wave bigint, en
 
 @dataclass(frozen=True)
 class Feed:
-    """A table, the column that tells when each row arrived, and the columns that the job reads."""
+    """A table, the column that tells when each row arrived, and the columns that the job reads.
+
+    The table's files are those in the data folder, unless it has a `location` of its own.
+    """
 
     table: str
     clock: str
     columns: tuple[str, ...] = ("*",)
+    location: str | None = None
 
     def only(self, *columns: str) -> "Feed":
         return replace(self, columns=(*columns, self.clock))
@@ -92,7 +96,8 @@ class _Inbox:
         return self._loads.read().where(F.col("source") == feed.table)
 
     def _new_files(self, feed: Feed, data_dir: str) -> DataFrame:
-        listing = self._spark.read.load(table_path(data_dir, feed.table), "binaryFile", recursiveFileLookup=True)
+        folder = feed.location or table_path(data_dir, feed.table)
+        listing = self._spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
         version = F.xxhash64("length", "modificationTime").alias("version")
         files = listing.select(F.lit(feed.table).alias("source"), "path", version)
         if not self.last_load:
