@@ -32,7 +32,7 @@ class PromptCache:
         self._calls, self._prompts_per_commit = BatchTable(spark, path, CALL_SCHEMA), prompts_per_commit
 
     def answers(self) -> DataFrame:
-        """Each answered prompt's reply, with the `run_date` that paid for it."""
+        """The calls that were answered, each with the `run_date` that paid for it."""
         return self._calls.read().where("reply_text IS NOT NULL").drop("error_text")
 
     def answer(self, requests: DataFrame, generator: BatchGenerator) -> DataFrame:
@@ -52,7 +52,10 @@ class PromptCache:
         calls = self._calls.read().join(requests, "prompt_hash", "left_semi")
         failures = calls.where("reply_text IS NULL").groupBy("prompt_hash", "run_date")
         failures = failures.agg(F.max("error_text").alias("error_text"))
-        answers = self.answers().withColumnRenamed("run_date", "answered_on")
+        # Two jobs that share the cache may both have paid for a prompt.
+        first = F.expr("min(struct(run_date AS answered_on, reply_id, reply_text)) AS first")
+        answers = calls.where("reply_text IS NOT NULL").groupBy("prompt_hash").agg(first)
+        answers = answers.select("prompt_hash", "first.*")
         outcome = """CASE WHEN answered_on = run_date THEN 'generated'
                           WHEN answered_on < run_date OR error_text IS NULL THEN 'cached' ELSE 'failed' END"""
         found = requests.join(answers, "prompt_hash", "left").join(failures, ["prompt_hash", "run_date"], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stepwell.jobs.explanations import ExplanationStore, serve_requests
 from stepwell.jobs.weekly_explanations import PromptCache, WeeklyExplanations
-from stepwell.models.generators import ChatModel, recorded_replies
+from stepwell.models.generators import ChatModel, recorded_replies, side_by_side
 from stepwell.operators.generation import BatchGenerator
 from stepwell.operators.insights import CARD_COLUMNS, cohort_analysis, insight_cards
 from stepwell.operators.population import OUTCOMES
@@ -60,14 +60,17 @@ def weekly_explanations_cached(
     first: dt.date = FIRST_RUN_DATE,
     last: dt.date = RUN_DATE,
     generator: BatchGenerator | None = None,
+    generate: bool = False,
     cache: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Explain every cohort of every Monday run with your batch generator, never paying twice for an answered prompt.
 
     Answers are kept in the folder `cache`, by default `<out>/prompt_cache`; give each generator its own. Without a
-    generator the recorded model replies are replayed.
+    generator the recorded model replies are replayed, unless `generate` asks the configured model for new ones.
     """
+    if generate and not generator:
+        generator = side_by_side(ChatModel.from_environment())
     (events, funnel), out = events_and_funnel(spark, data_dir), output_folder(spark, out, "weekly-explanations")
     job = WeeklyExplanations(spark, f"{out}/explanations", funnel, PromptCache(spark, cache or f"{out}/prompt_cache"))
     run_dates = mondays_between(first, last)
