@@ -96,8 +96,12 @@ class Folder:
             return stream.readAllBytes().decode()
 
     def replace_text(self, name: str, text: str) -> None:
-        """Set the content of a small text file in one step. A reader finds the old text or the new, never a part."""
-        in_place = self._system.getUri().getScheme() in OBJECT_STORES
+        """Set the content of a small text file in one step. A reader finds the old text or the new, never a part.
+
+        That holds on a local disk, on `OBJECT_STORES`, and where Hadoop can rename one file over another, as on HDFS.
+        """
+        scheme = self._system.getUri().getScheme()
+        in_place = scheme in OBJECT_STORES or not self._system.getConf().get(f"fs.AbstractFileSystem.{scheme}.impl")
         draft = name if in_place else f".{name}-{uuid.uuid4().hex}"
         with closing(self._without_checksums().create(self._hadoop_path(self._path, draft))) as stream:
             stream.write(text.encode())

@@ -56,6 +56,15 @@ def test_a_stop_at_the_pointer_leaves_the_previous_edition_and_no_lock(spark, ou
     assert as_a_plain_reader(out) == [0, 1, 2, 3]
 
 
+def test_the_pointer_is_swapped_on_a_file_system_other_than_the_local_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.reports.link./mounted", tmp_path.as_uri())
+    for text in ("first", "second"):
+        Folder(session, "viewfs://reports/mounted/table").replace_text("CURRENT", text)
+        assert Folder(session, "viewfs://reports/mounted/table").read_text("CURRENT") == text
+    assert not list(tmp_path.rglob(".CURRENT-*"))
+
+
 def test_a_slow_job_cannot_publish_over_one_that_began_after_it(spark, out, published):
     with pytest.raises(Superseded):
         publish(spark.range(1), out, "numbers", check=lambda: publish(spark.range(2), out, "numbers"))
