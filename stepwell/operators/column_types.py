@@ -118,9 +118,11 @@ def _votes(records: DataFrame) -> DataFrame:
     """Per file and `place`: its cells, those that fit each type, and their extremes. Bad records have a null place."""
     cells = records.select("upload_id", F.posexplode_outer("cells").alias("place", "cell"))
     cells = cells.withColumn("cell", computed_once(strip("cell")))
-    readings = computed_once(F.struct(*(read(F.col("cell")).alias(name) for name, read in READERS.items())))
+    # Numbers and dates start with a sign, a point or a digit, all of which sort between these two.
+    numeral = F.col("cell").between("+", ":")
+    readings = (F.when(numeral | F.lit(name == "text"), read("cell")).alias(name) for name, read in READERS.items())
     return (
-        cells.withColumn("read", readings)
+        cells.withColumn("read", computed_once(F.struct(*readings)))
         .groupBy("upload_id", "place")
         .agg(
             F.count("*").alias("n_cells"),
