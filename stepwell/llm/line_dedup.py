@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepwell.functions.columns import ColumnOrName
-from stepwell.llm.frames import KEY, row_key, stored, with_findings
+from stepwell.functions.columns import ColumnOrName, computed_once
+from stepwell.llm.frames import KEY, other_columns, row_key, stored, with_findings
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# A broadcast list is searched once per line of a page, so it must be short too.
+_MAX_LINES_PER_HOST = 2000
 _PADDING = " \t\v\f\r"
 
 
@@ -20,6 +24,7 @@ def remove_boilerplate(
     max_share: float = 0.01,
     min_pages: int = 3,
     min_own_share: float = 0.0,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     host_col: str = "source",
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -37,8 +42,9 @@ def remove_boilerplate(
     Many copies of an article look like boilerplate too. To spare them, count only the pages with `min_own_share` of
     their bytes in lines that fewer than `min_pages` pages of the host have. The lines so found go from all pages.
 
-    Only hashes of lines are counted, before the shuffle. The joins are between stored tables, which lets Spark
-    split the partitions of a hot host or line.
+    Only hashes of lines are counted, before the shuffle. If the boilerplate measures at most `max_broadcast_bytes`, it
+    is dropped in the scan and no text moves. Otherwise the texts are joined with their findings, with the same result.
+    The joins are between stored tables, which lets Spark split the partitions of a hot host or line.
     """
     identity, split = (id_col, host_col, text_col), F.split(F.coalesce(text_col, F.lit("")), "\n")
     columns = [*row_key(*identity), F.col(host_col).alias("host"), F.transform(split, _line_hash).alias("lines")]
@@ -48,10 +54,13 @@ def remove_boilerplate(
     counted = _originals(pages, min_pages, min_own_share) if min_own_share else pages
     boilerplate = stored(_boilerplate(counted, max_share, min_pages))
 
-    lines = pages.select(*KEY, "host", F.posexplode("lines").alias("position", "line"))
-    hits = lines.join(boilerplate, ["host", "line"], "left_semi")
-    dropped = hits.groupBy(*KEY).agg(F.sort_array(F.collect_set("position")).alias("dropped_lines"))
-    marked = with_findings(docs, stored(dropped), *identity)
+    if _fits_broadcast(boilerplate, max_broadcast_bytes):
+        marked = _marked_in_scan(docs, boilerplate, host_col, text_col)
+    else:
+        lines = pages.select(*KEY, "host", F.posexplode("lines").alias("position", "line"))
+        hits = lines.join(boilerplate, ["host", "line"], "left_semi")
+        dropped = hits.groupBy(*KEY).agg(F.sort_array(F.collect_set("position")).alias("dropped_lines"))
+        marked = with_findings(docs, stored(dropped), *identity)
     positions = F.col("dropped_lines")
     cleaned = F.when(F.size(positions) > 0, _without_lines(text_col, positions)).otherwise(F.col(text_col))
     return marked.withColumns({text_col: cleaned, "dropped_lines": F.coalesce(positions, F.array())})
@@ -85,6 +94,26 @@ def _boilerplate(pages: DataFrame, max_share: float, min_pages: int) -> DataFram
     return shares.where(F.col("count") / F.col("host_pages") > max_share).select("host", "line")
 
 
+def _fits_broadcast(boilerplate: DataFrame, max_bytes: int) -> bool:
+    hosts = boilerplate.groupBy("host").count()
+    longest, size = hosts.selectExpr("max(count)", "sum(64 + octet_length(string(host)) + 8 * count)").first()
+    return (longest or 0) <= _MAX_LINES_PER_HOST and (size or 0) <= max_bytes
+
+
+def _marked_in_scan(docs: DataFrame, boilerplate: DataFrame, host_col: str, text_col: str) -> DataFrame:
+    """Add `dropped_lines` from a broadcast of each host's list; null for a host without one."""
+
+    def if_unwanted(line: Column, position: Column) -> Column:
+        return F.when(F.array_contains("unwanted", _line_hash(line)), position)
+
+    lists = boilerplate.groupBy("host").agg(F.collect_list("line").alias("unwanted"))
+    given = F.struct(*other_columns(docs, ["dropped_lines"])).alias("given")
+    pages = docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text"), given)
+    positions = F.when(F.isnotnull("unwanted"), F.array_compact(F.transform(F.split("text", "\n"), if_unwanted)))
+    listed = pages.join(F.broadcast(lists), "host", "left")
+    return listed.select("given.*", computed_once(positions).alias("dropped_lines"))
+
+
 def _without_lines(text_col: str, positions: Column) -> Column:
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)

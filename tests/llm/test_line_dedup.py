@@ -1,15 +1,68 @@
-"""Boilerplate removal, on hand-worked sites and against its SQL."""
+"""Boilerplate removal, on hand-worked sites and against plain counting and its SQL."""
+
+import random
+from collections import Counter
+
+import pytest
 
 from stepwell.llm import plans
 from stepwell.llm.line_dedup import host_of, remove_boilerplate
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.llm.corpora import corpus
+from tests.llm.corpora import corpus, prose, with_odd_rows
+from tests.plan_shapes import executed_nodes
 
 
 def cleaned(rows: list[tuple], **options: float) -> list[tuple]:
     return remove_boilerplate(corpus(rows), **options).select("doc_id", "text", "dropped_lines").collect()
 
 
+def plain_removal(rows: list[tuple], max_share: float, min_own_share: float) -> list[tuple]:
+    def content(line: str) -> str:
+        return line.strip(" \t\v\f\r")
+
+    def pages_with(pages: list[tuple]) -> Counter:
+        return Counter((host, line) for host, lines in pages for line in set(map(content, lines)) - {""})
+
+    def is_original(host: str, lines: list[str]) -> bool:
+        own = [line for line in lines if all_counts[host, content(line)] < 3]
+        return len("".join(own).encode()) >= min_own_share * len("".join(lines).encode())
+
+    pages = [(host, (text or "").split("\n")) for _, text, host in rows if host is not None]
+    all_counts = pages_with(pages)
+    originals = [page for page in pages if is_original(*page)]
+    totals = Counter(host for host, _ in originals)
+    unwanted = {key for key, n in pages_with(originals).items() if n >= 3 and n / totals[key[0]] > max_share}
+    results = []
+    for doc_id, text, host in rows:
+        lines = (text or "").split("\n")
+        gone = [place for place, line in enumerate(lines) if (host, content(line)) in unwanted]
+        results.append((doc_id, text and "\n".join(line for at, line in enumerate(lines) if at not in gone), gone))
+    return results
+
+
+@pytest.mark.parametrize("min_own_share", [0, 0.5])
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
+def test_both_ways_of_applying_the_findings_equal_plain_counting(min_own_share, max_broadcast_bytes):
+    draw = random.Random(1)
+
+    def line() -> str:
+        seed = draw.choice([draw.random(), int(draw.expovariate(0.1))])
+        return draw.choice(["", " "]) + prose(seed, 4) + draw.choice(["", "\r", "\n"])
+
+    texts = ["\n".join(line() for _ in range(draw.randint(1, 8))) for _ in range(200)]
+    rows = [(*row, draw.choice(["hot", "hot", "cold", "", None])) for row in with_odd_rows(texts)]
+    expected = plain_removal(rows, 0.07, min_own_share)
+    found = cleaned(rows, max_share=0.07, min_own_share=min_own_share, max_broadcast_bytes=max_broadcast_bytes)
+    assert_same_rows(found, expected)
+    assert any(gone for _, _, gone in expected)
+
+
+def test_no_text_is_shuffled_for_boilerplate_that_fits_a_broadcast(spark, out):
+    corpus((number, f"menu\n{number}") for number in range(9)).write.parquet(out)
+    nodes = executed_nodes(remove_boilerplate(spark.read.parquet(out)))
+    assert not [node for node in nodes if "Exchange" in node.nodeName() and "text" in node.schema().toDDL()]
+
+
 def test_a_line_is_judged_within_its_own_site():
     shop = [(1, "menu\nred\n\n  menu\r\nhalf", "shop"), (2, "menu", "shop"), (3, "half\n\nmenu", "shop")]
     blog = [(5, "menu\nmenu\nmenu", "blog"), (6, "", "blog")]
