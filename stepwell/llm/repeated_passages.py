@@ -1,7 +1,7 @@
 """Exact removal of long repeated passages, with a run-length index that is sharded over the cluster.
 
 Every window of `min_bytes` bytes chooses an anchor: the short substring of it that has the smallest hash. Equal
-windows choose equal anchors, wherever they are. Neighbouring windows with the same anchor form a fragment, so all
+windows choose equal anchors, wherever they are. Neighbouring windows with equal anchors form a fragment, so all
 occurrences of a window lie in fragments with one anchor, and an index of these alone finds them all.
 
 1. Texts are cut into fragments, of which only positions and hashes are shuffled. An anchor that occurs once in the
@@ -31,8 +31,13 @@ from stepwell.llm.run_index import RunIndex
 _SCAN_BYTES = 2**16
 _SHARD_BYTES = 2**18
 
+# In periodic text, such as a rule of dashes, one anchor recurs without end. Its fragments take about this many windows.
+_PERIODIC_WINDOWS = 256
+
 _FRAGMENT = ["anchor", "digest"]
-_PLACES = "row_id bigint, row_hash bigint, copies int, start int, length int, anchor bigint, digest bigint"
+_PLACES = (
+    "row_id bigint, row_hash bigint, copies int, start int, length int, n_anchors int, anchor bigint, digest bigint"
+)
 _TEXTS = "row_id bigint, row_hash bigint, copies int, data binary"
 _SPANS = "row_id bigint, row_hash bigint, start int, end int"
 
@@ -74,7 +79,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, anchor_lengths: Sequence[i
     """The `_SPANS`, which may overlap, of all repeated windows in `_TEXTS`."""
     cut = partial(_cut_fragments, window=min_bytes, anchor_length=anchor_lengths[0])
     places = stored(texts.mapInArrow(cut, _PLACES))
-    shared = stored(places.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1"))
+    shared = stored(places.groupBy("anchor").agg(F.expr("sum(copies * n_anchors) AS copies")).where("copies > 1"))
     places = stored(places.join(shared, "anchor", "left_semi"))
 
     # From here on a fragment is a text of its own, whose row_id is its anchor and whose row_hash is its digest.
@@ -120,11 +125,14 @@ def _cut_fragments(batches: Iterator[pa.RecordBatch], window: int, anchor_length
             data, bounds = buffers(batch["data"][part])
             owners, starts, ends, anchors = _fragments(data, bounds, window, anchor_length)
             raw = data.tobytes()
-            positions = {"start": starts - bounds[owners], "length": ends - starts}
+            anchors = _hashes(raw, anchors, anchors + anchor_length)
+            first, last = _periodic_stretches(owners, starts, anchors)
+            owners, starts, ends, anchors = owners[first], starts[first], ends[last], anchors[first]
+            positions = {"start": starts - bounds[owners], "length": ends - starts, "n_anchors": last - first + 1}
             yield pa.record_batch(
                 {name: batch[name][part].take(owners) for name in (*KEY, "copies")}
                 | {name: values.astype(np.int32) for name, values in positions.items()}
-                | {"anchor": _hashes(raw, anchors, anchors + anchor_length), "digest": _hashes(raw, starts, ends)}
+                | {"anchor": anchors, "digest": _hashes(raw, starts, ends)}
             )
 
 
@@ -143,6 +151,15 @@ def _fragments(data: np.ndarray, bounds: np.ndarray, window: int, anchor_length:
     return owners[inside], starts[inside], stops[inside] + window - 1, anchors[starts[inside]]
 
 
+def _periodic_stretches(owners: np.ndarray, starts: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last of each group of neighbouring fragments that become one, since their anchors are equal."""
+    opens = np.ones(len(starts), bool)
+    opens[1:] = (anchors[1:] != anchors[:-1]) | (owners[1:] != owners[:-1])
+    stretches = (starts - np.maximum.accumulate(starts * opens)) // _PERIODIC_WINDOWS
+    opens[1:] |= stretches[1:] != stretches[:-1]
+    return np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
+
+
 def _anchor_positions(data: np.ndarray, window: int, anchor_length: int) -> np.ndarray:
     """Where each window's anchor starts; the leftmost on a tie. Hashes and minima both double their reach."""
     hashes = data.astype(np.uint32)

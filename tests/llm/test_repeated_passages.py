@@ -7,13 +7,14 @@ from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stepwell.llm import plans
 from stepwell.llm.arrays import bounds_of
-from stepwell.llm.repeated_passages import remove_repeated_passages
+from stepwell.llm.repeated_passages import _cut_fragments, remove_repeated_passages
 from stepwell.llm.run_index import RunIndex, suffix_array
 from stepwell.llm.sources import read_documents
 from tests.compare import assert_same_rows
@@ -92,6 +93,21 @@ def test_texts_spliced_from_a_few_passages(size, max_fragments):
     assert_exact(with_odd_rows(texts), size, max_fragments=max_fragments)
 
 
+@pytest.mark.parametrize("max_fragments", [512, 1])
+def test_periodic_texts_repeat_within_themselves_as_soon_as_they_are_long_enough(max_fragments):
+    lone = ["x" * 200, "y" * 201, "pq" * 100 + "p", "rs" * 101, f"<{'=' * 5000}>", f"{prose(7, 9)} " * 40]
+    ruled = [f"{prose(size, 30)}{'-' * size}!" for size in range(150, 750, 50)]
+    assert_exact(list(enumerate(lone + ruled)), 200, max_fragments=max_fragments)
+
+
+def test_a_run_of_one_byte_makes_no_more_fragments_than_prose():
+    def fragments(text: str) -> int:
+        batch = pa.record_batch({"row_id": [1], "row_hash": [1], "copies": [1], "data": [text.encode()[:200_000]]})
+        return sum(map(len, _cut_fragments([batch], 200, 32)))
+
+    assert max(fragments("-" * 200_000), fragments("ab " * 70_000)) < fragments(prose(1, 50_000))
+
+
 def test_the_text_loses_a_character_that_is_cut_in_two_and_null_stays_null():
     rows = [(1, "keep shared é!"), (2, "ours:shared è?"), (3, None), (4, "shared")]
     cleaned = remove_repeated_passages(corpus(rows), min_bytes=6).select("doc_id", "text", "kept_bytes").collect()
