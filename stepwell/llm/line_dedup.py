@@ -78,12 +78,16 @@ def _common_lines(pages: DataFrame, min_pages: int) -> DataFrame:
 
 
 def _originals(pages: DataFrame, min_pages: int, min_own_share: float) -> DataFrame:
-    """The pages that have at least this share of their bytes in lines that are not common on their host."""
+    """The pages that have at least this share of their bytes in lines that are not common on their host.
+
+    Common lines and copies both grow with the corpus, so neither is ever broadcast.
+    """
     sized = pages.withColumn("total", F.expr("aggregate(sizes, 0L, (total, size) -> total + size)"))
     lines = sized.select("page", "host", "total", F.inline(F.arrays_zip("lines", "sizes")).alias("line", "size"))
-    common = lines.join(_common_lines(pages, min_pages), ["host", "line"], "left_semi")
+    common = lines.join(_common_lines(pages, min_pages).hint("merge"), ["host", "line"], "left_semi")
     owned = common.groupBy("page", "total").agg((F.col("total") - F.sum("size")).alias("own"))
-    return pages.join(stored(owned.where(F.col("own") < F.col("total") * min_own_share)), "page", "left_anti")
+    copies = stored(owned.where(F.col("own") < F.col("total") * min_own_share))
+    return pages.join(copies.hint("merge"), "page", "left_anti")
 
 
 def _boilerplate(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
