@@ -5,8 +5,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
 from functools import partial
+from threading import get_ident
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-_spilled: ContextVar[list[str]] = ContextVar("spilled")
+# The folders that each thread may release. Unlike a thread-local, a plain mapping can travel with a task.
+_spilled: dict[int, list[str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +48,7 @@ def spill(rows: DataFrame) -> DataFrame:
     """`materialize` for loops. A checkpoint keeps its plan's size estimate, which every further join would multiply."""
     path = new_folder(rows.sparkSession, "spill")
     rows.write.parquet(path)
-    _spilled.get([]).append(path)
+    _spilled.get(get_ident(), []).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -61,11 +62,11 @@ def releasable_spills(spark: SparkSession) -> Iterator[Callable[[], None]]:
             folder = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
             folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
-    token = _spilled.set(made)
+    _spilled[get_ident()] = made
     try:
         yield release_all_but_newest
     finally:
-        _spilled.reset(token)
+        _spilled.pop(get_ident(), None)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
