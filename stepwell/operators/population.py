@@ -21,7 +21,6 @@ Scope = Sequence[str]
 
 OUTCOMES = ("steps_completed", "activated", "days_to_activate")
 
-MAX_INLINED_CASES = 128
 MAX_CASE_CHARS = 2**16
 LANES_PER_TASK = 4
 
@@ -84,17 +83,18 @@ def with_totals(rows: DataFrame, totals: DataFrame, scope: Scope = ()) -> DataFr
     return rows.withColumn("totals", packed).select(*rows.columns, "totals.*")
 
 
-def under_each(rows: DataFrame, cases: DataFrame, max_inlined: int = MAX_INLINED_CASES) -> DataFrame:
+def under_each(rows: DataFrame, cases: DataFrame, max_inlined: int = 0) -> DataFrame:
     """Repeat already aggregated rows for each row of `cases`, such as saved filters or scenarios, with its columns.
 
     Up to `max_inlined` small cases travel with the plan, and nothing is shuffled. Otherwise the rows are dealt into
     lanes, and each lane gets a copy of the cases. Neither side is then held in memory, so both may be of any size.
     """
-    encoded = F.to_json(F.struct(*cases.columns))
-    if_small = F.when(F.length(encoded) <= MAX_CASE_CHARS, encoded)
-    firsts = [text for (text,) in cases.select(if_small).take(max_inlined + 1)]
-    if len(firsts) <= max_inlined and all(firsts):
-        return rows.select("*", F.inline(F.from_json(F.lit(f"[{','.join(firsts)}]"), ArrayType(cases.schema))))
+    if max_inlined:
+        encoded = F.to_json(F.struct(*cases.columns))
+        if_small = F.when(F.length(encoded) <= MAX_CASE_CHARS, encoded)
+        firsts = [text for (text,) in cases.select(if_small).take(max_inlined + 1)]
+        if len(firsts) <= max_inlined and all(firsts):
+            return rows.select("*", F.inline(F.from_json(F.lit(f"[{','.join(firsts)}]"), ArrayType(cases.schema))))
     tasks = _task_count(rows)
     lanes = LANES_PER_TASK * tasks
     dealt = rows.withColumn("lane", F.coalesce(F.pmod(F.hash(*rows.columns), F.lit(lanes)), F.lit(0)))

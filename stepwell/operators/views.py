@@ -13,6 +13,8 @@ from stepwell.settings import ATTRIBUTES
 VIEW_SCOPE = ("filter_id",)
 LISTS = ("channels", "business_types", "devices", "seller_types")
 
+MAX_INLINED_FILTERS = 128
+
 
 def refused_filters(saved_filters: DataFrame) -> DataFrame:
     """The id and name of each refused filter, with its `empty_lists`."""
@@ -30,7 +32,7 @@ def apply_views(population: DataFrame, saved_filters: DataFrame, scope: Scope =
     allowed = (f"({name}s IS NULL OR {name} IS NULL OR array_contains({name}s, {name}))" for name in ATTRIBUTES)
     details = [name for name in population.columns if name not in (*scope, "channel", "cnt")]
     return (
-        under_each(population, views)
+        under_each(population, views, MAX_INLINED_FILTERS)
         .where("channels IS NULL OR array_contains(channels, channel)")
         .withColumn("shown", F.expr(" AND ".join(allowed)))
         .selectExpr(

@@ -62,7 +62,7 @@ def test_a_branching_report_scans_the_export_once_without_cross_joins_or_python(
 
 def test_few_cases_are_attached_without_a_shuffle_and_many_give_the_same_rows(spark, awkward_dir):
     cases = read_table(spark, awkward_dir, "saved_filters")
-    inlined, joined = under_each(spark.range(3), cases), under_each(spark.range(3), cases, max_inlined=1)
+    inlined, joined = (under_each(spark.range(3), cases, max_inlined) for max_inlined in (100, 1))
     assert "Exchange" not in explained(inlined, "simple") and "Exchange" in explained(joined, "simple")
     assert_same_rows(inlined.collect(), joined.collect())
 
