@@ -76,6 +76,11 @@ def from_buffers(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.
     return pa.Array.from_buffers(kind, len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
 
+def as_list(texts: pa.Array) -> list:
+    """`to_pylist` for strings or bytes, without making an Arrow scalar of each on the way."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
@@ -108,7 +113,7 @@ class Words:
     def in_lists(self) -> Iterator[list[str]]:
         """The distinct words, a bounded number at a time; one empty list if there are none."""
         for begin in range(0, len(self.distinct) or 1, WORDS_AT_ONCE):
-            yield self.distinct[begin : begin + WORDS_AT_ONCE].to_pylist()
+            yield as_list(self.distinct[begin : begin + WORDS_AT_ONCE])
 
     def parts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """`numbers` and `bounds` for a few texts at a time."""

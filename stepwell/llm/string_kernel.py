@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 
 from stepwell.llm.arrays import bounds_of, code_points, spread
 
@@ -36,7 +37,8 @@ class Landmarks:
         owners, keys, weights = map(np.concatenate, zip(*blocks))
         order = np.argsort(keys, kind="stable")
         self._owners, self._weights = owners[order], weights[order]
-        self._keys, self._starts, self._counts = np.unique(keys[order], return_index=True, return_counts=True)
+        keys, self._starts, self._counts = np.unique(keys[order], return_index=True, return_counts=True)
+        self._keys = pd.Index(keys)
 
         values, vectors = np.linalg.eigh(self.kernel(self.words))
         usable = values > 1e-6
@@ -54,13 +56,15 @@ class Landmarks:
         """`kernel(words) @ onto`, a few words at a time."""
         result, width = np.empty((len(words), *onto.shape[1:])), len(self.words)
         for numbers, owners, keys, weights in _subsequences(words, self._max_skipped):
-            at = np.searchsorted(self._keys[:-1], keys)
-            known = np.flatnonzero(self._keys[at] == keys)
+            at = self._keys.get_indexer(keys)
+            known = np.flatnonzero(at >= 0)
             counts = self._counts[at[known]]
             entries = spread(self._starts[at[known]], counts)
-            cells = np.repeat(owners[known] * width, counts) + self._owners[entries]
-            products = np.repeat(weights[known], counts) * self._weights[entries]
-            result[numbers] = np.bincount(cells, products, len(numbers) * width).reshape(-1, width) ** 2 @ onto
+            cells, products = self._owners.take(entries), self._weights.take(entries)
+            cells += np.repeat(owners[known] * width, counts)
+            products *= np.repeat(weights[known], counts)
+            cosines = np.bincount(cells, products, len(numbers) * width).reshape(-1, width)
+            result[numbers] = np.square(cosines, out=cosines) @ onto
         return result
 
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepwell.llm.arrays import Words, bounds_of, joined, spread, text_function
+from stepwell.llm.arrays import Words, as_list, bounds_of, joined, spread, text_function
 from stepwell.llm.frames import sample_per_label, text_of, with_fields, with_lots
 from stepwell.llm.string_kernel import Landmarks, Spellings
 
@@ -55,12 +55,13 @@ class Machine:
         places, owners, insults = np.flatnonzero(unusual[words.numbers]), [], []
         lengths, longest = pc.utf8_length(words.distinct).to_numpy(), max(map(len, self.spellings.insults)) + 1
         for size in _PIECES:
-            starts = np.unique(np.maximum(places[:, None] - np.arange(size), 0))
+            reach = np.minimum(np.diff(places, prepend=-1), size)
+            starts = spread(places + 1 - reach, reach)
             starts = starts[starts + size <= words.bounds[np.searchsorted(words.bounds, starts, "right")]]
             starts = starts[sum(lengths[words.numbers[starts + step]] for step in range(size)) <= longest]
             pieces = words.numbers[starts[:, None] + np.arange(size)].ravel()
-            windows = joined(words.distinct, pieces, size * np.arange(len(starts) + 1)).to_pylist()
-            for window, insult, skipped in self.spellings.occurrences(windows):
+            windows = joined(words.distinct, pieces, size * np.arange(len(starts) + 1))
+            for window, insult, skipped in self.spellings.occurrences(as_list(windows)):
                 if skipped <= 1:
                     owners.append(np.searchsorted(words.bounds, starts[window], "right") - 1)
                     insults.append(self.spellings.insults[insult])
