@@ -4,30 +4,29 @@ Progress is made of minima and maxima, so no event is too late to count and ther
 Spark's state store, where a batch touches only its own merchants, however many have been seen.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stepwell.functions.dates import monday
 from stepwell.funnel import Funnel
 from stepwell.operators.funnels import funnel_table
+from stepwell.operators.lookups import candidates
 from stepwell.operators.population import counts, tally
 from stepwell.operators.progress import MERCHANT_SCHEMA, event_measures, merge_measures, progress_columns, step_events
 from stepwell.operators.spikes import batch_spikes
-from stepwell.sources.batches import BatchTable, CompactedLog
+from stepwell.sources.batches import BatchTable, CompactedLog, commit_together
+from stepwell.sources.files import Folder
 from stepwell.streaming.base import StreamJob
+from stepwell.workspace import materialize
 
 COUNT_KEYS = ("channel", "week", "steps_completed", "activated")
 COUNT_SCHEMA = "channel string, week date, steps_completed int, activated int, cnt bigint"
 FUNNEL_SCHEMA = "channel string, step_order int, step_key string, n bigint, reached bigint, pct double"
 ALERT_SCHEMA = "channel string, cohort_week date, from_rate double, to_rate double, direction string, status string"
+COHORT_SCHEMA = "user_id string, channel string, week date"
 
-# Where a merchant is counted. The week is a day number.
-PLACE_SCHEMA = "channel string, week int, steps int"
+# The text file that holds the id and the time of a job's last batch.
+CLOCK = "CLOCK"
 
 
 class FunnelStream(StreamJob):
@@ -65,35 +64,77 @@ class ProgressStream(FunnelStream):
 class CohortStream(FunnelStream):
     """Keeps merchant counts by channel, week and step.
 
-    A merchant that changes is taken out of its old count and put into its new one, so whatever is published
-    from the counts never has to go over the merchants again. A streaming aggregation cannot tell a merchant's old
-    values, so the state is updated by a Python function, after each task has shrunk its events to one per merchant.
+    A merchant that changes is taken out of its old count and put into its new one, so whatever is published from
+    the counts never has to go over the merchants again. A streaming aggregation cannot tell a merchant's old values,
+    so every event is stamped with the time of its batch, and the state notes when each value was first seen.
+
+    That gives the old step, and the first cohort: a channel and a week. Only the few merchants that leave their
+    first cohort are stored in a table, and only those that move in a batch are looked up there.
     """
 
     def __init__(self, spark: SparkSession, path: str, funnel: Funnel) -> None:
         super().__init__(spark, path, funnel)
         self.counts = BatchTable(spark, f"{path}/counts", COUNT_SCHEMA)
+        self._moves = CompactedLog(spark, f"{path}/moves", COHORT_SCHEMA, "user_id", _last_cohorts)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        week = F.unix_date(monday("event_ts")).alias("week")
-        places = step_events(stream, self.funnel).select("user_id", "channel", week, F.col("step_order").alias("steps"))
-        merchants = places.mapInArrow(_one_place_per_merchant, f"user_id string, {PLACE_SCHEMA}").groupBy("user_id")
-        moves = merchants.applyInPandasWithState(
-            _move, f"{PLACE_SCHEMA}, cnt bigint", PLACE_SCHEMA, self.output_mode, GroupStateTimeout.NoTimeout
+        stamped = {"week": monday("event_ts"), "stamp": F.unix_millis(F.current_timestamp())}
+        steps = range(1, self.funnel.last + 1)
+        merchants = (
+            step_events(stream, self.funnel)
+            .withColumns(stamped)
+            .groupBy("user_id")
+            .agg(
+                F.expr("max(stamp) AS now"),
+                F.expr("max(struct(channel, -stamp AS age)) AS top_channel"),
+                F.expr("min(struct(week, stamp)) AS least_week"),
+                F.expr("max(struct(-stamp AS age, channel)) AS first_channel"),
+                F.expr("min(struct(stamp, week)) AS first_week"),
+                *(F.expr(f"min(if(step_order = {step}, stamp, NULL)) AS step{step}") for step in steps),
+            )
         )
-        return moves.where("channel IS NOT NULL").selectExpr(
-            "channel",
-            "date_from_unix_date(week) AS week",
-            "steps AS steps_completed",
-            f"int(steps = {self.funnel.last}) AS activated",
-            "cnt",
+
+        def furthest_step(seen: str) -> Column:
+            return F.coalesce(*(F.when(F.expr(f"step{step} {seen}"), step) for step in reversed(steps)))
+
+        return merchants.select(
+            "user_id",
+            "now",
+            "top_channel.channel",
+            "least_week.week",
+            F.struct("first_channel.channel", "first_week.week").alias("first_cohort"),
+            F.expr("first_week.stamp < now AND now IN (-top_channel.age, least_week.stamp) AS moves"),
+            furthest_step("<= now").alias("steps"),
+            furthest_step("< now").alias("old_steps"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.counts.has(batch_id):
-            _advance_state(batch)
-        entries = self.counts.latest(before=batch_id).unionByName(batch)
-        self.counts.commit(batch_id, tally(entries, *COUNT_KEYS).where("cnt > 0"))
+        touched = materialize(batch)
+        now, n_moving = touched.agg(F.min("now"), F.count_if("moves")).first()
+        self._require_later_time(batch_id, now)
+        moving, left = touched.where("moves"), touched.where("NOT moves").select("channel", "week", "old_steps")
+        if n_moving:
+            earlier = candidates(self._moves.read(before=batch_id), moving, "user_id")
+            cohorts = _last_cohorts(moving.select("user_id", "first_cohort.*").unionByName(earlier))
+            left = left.union(moving.select("user_id", "old_steps").join(cohorts, "user_id").select(*left.columns))
+        changes = self._entries(touched, "steps", 1).union(self._entries(left, "old_steps", -1))
+        totals = tally(self.counts.latest(before=batch_id).unionByName(changes), *COUNT_KEYS).where("cnt > 0")
+        commit_together(batch_id, {self.counts: totals, self._moves: moving.select("user_id", "channel", "week")})
+
+    def _entries(self, merchants: DataFrame, steps: str, weight: int) -> DataFrame:
+        counted = merchants.where(f"channel IS NOT NULL AND {steps} IS NOT NULL")
+        activated = f"int({steps} = {self.funnel.last}) AS activated"
+        return counted.selectExpr("channel", "week", f"{steps} AS steps_completed", activated, f"{weight}L AS cnt")
+
+    def _require_later_time(self, batch_id: int, now: int | None) -> None:
+        """Spark gives a replayed batch its old time. A clock that was set back would mix old events up with new."""
+        if now is None:
+            return
+        folder = Folder(self.spark, self.path)
+        last_id, last_time = map(int, (folder.read_text(CLOCK) or "-1 0").split())
+        if last_id < batch_id and now <= last_time:
+            raise ValueError(f"The clock was set back since the last batch of the job at {self.path}; start a new job")
+        folder.replace_text(CLOCK, f"{batch_id} {now}")
 
 
 class LiveFunnel(CohortStream):
@@ -138,20 +179,6 @@ def _advance_state(replayed: DataFrame) -> None:
     replayed.write.format("noop").mode("append").save()
 
 
-def _one_place_per_merchant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    merges = [("channel", "max"), ("week", "min"), ("steps", "max")]
-    for batch in batches:
-        merchants = pa.table(batch).group_by("user_id", use_threads=False)
-        merged = merchants.aggregate(merges).rename_columns({f"{name}_{merge}": name for name, merge in merges})
-        yield from merged.to_batches()
-
-
-def _move(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One merchant's new place with the weight 1, and its old one with -1, if they differ."""
-    old = [tuple(state.get)] if state.exists else []
-    places = [*old, *(place for rows in arrivals for _, *place in rows.to_numpy().tolist())]
-    channels, weeks, steps = zip(*places)
-    new = max((channel for channel in channels if isinstance(channel, str)), default=None), min(weeks), max(steps)
-    if [new] != old:
-        state.update(new)
-        yield pd.DataFrame([(*new, 1), *((*place, -1) for place in old)], columns=["channel", "week", "steps", "cnt"])
+def _last_cohorts(cohorts: DataFrame) -> DataFrame:
+    """A merchant's channel only ever rises and its week only falls, so the extremes are its last cohort."""
+    return cohorts.groupBy("user_id").agg(F.max("channel").alias("channel"), F.min("week").alias("week"))
