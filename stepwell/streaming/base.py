@@ -46,6 +46,9 @@ class StreamJob(ABC):
         """The input rows that can matter to the job. A feed stages no others."""
         return rows
 
+    def stage(self, waves: range, rows: DataFrame) -> None:
+        """Lay out whatever else these waves will need. A feed calls this with its rows, whose `batch_id` is a wave."""
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan."""
         return stream
@@ -62,3 +65,7 @@ class StreamJob(ABC):
     def drain(self, *streams: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
         self.start(*streams, availableNow=True).awaitTermination()
+
+    def drain_wave(self, wave: int, *streams: DataFrame) -> None:
+        """`drain` for streams that hold exactly one staged wave."""
+        self.drain(*streams)

@@ -75,6 +75,8 @@ class _Inbox:
             history = History(self._job.needed(feed.read(self._spark, paths[feed])), feed.clock, count)
             self._require_order(feed, history)
             staged.put(waves, history.in_waves().withColumn("batch_id", F.col("wave") + waves.start).drop("wave"))
+            stored = replace(staged, schema=f"{feed.read(self._spark).schema.toDDL()}, batch_id int")
+            self._job.stage(waves, stored.read(waves))
             reached = instant(history.last) if history.last else F.lit(None).cast("timestamp_ntz")
             load = {"first_wave": F.expr(f"{waves.start}L"), "end_wave": F.expr(f"{waves.stop}L"), "reached": reached}
             entries.append(files[feed].withColumns(load))
@@ -89,7 +91,7 @@ class _Inbox:
                 file_stream(self._spark, staged.folders([wave])[wave], feed.read(self._spark).schema.toDDL())
                 for feed, staged in self._waves.items()
             ]
-            self._job.drain(*streams)
+            self._job.drain_wave(wave, *streams)
             delivered.mark(str(wave))
 
     def _covered(self, feed: Feed) -> DataFrame:

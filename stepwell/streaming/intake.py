@@ -16,7 +16,7 @@ from stepwell.operators.uploads import (
     rejected_lines,
 )
 from stepwell.sources.batches import BatchTable, CompactedLog, commit_together
-from stepwell.sources.tables import UPLOADS
+from stepwell.sources.tables import UPLOAD_LINES, UPLOADS
 from stepwell.streaming.base import StreamJob
 from stepwell.workspace import materialize
 
@@ -31,6 +31,9 @@ class UploadIntake(StreamJob):
 
     The stream carries one row per finished upload, and the lines are fetched from the table that `read_lines`
     returns. No batch boundary can thus part a file from its header, however large the file is.
+
+    Upload ids are in no order, so every fetch scans that table. Under a feed it is scanned once for all waves of a
+    load, and a batch then opens only the lines of its own wave.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: UploadRules, read_lines: Callable[[], DataFrame]) -> None:
@@ -39,12 +42,26 @@ class UploadIntake(StreamJob):
         self.accepted = BatchTable(spark, f"{path}/accepted", ACCEPTED_SCHEMA)
         self.quarantine = BatchTable(spark, f"{path}/quarantine", REJECTED_SCHEMA)
         self._ledger = CompactedLog(spark, f"{path}/ledger", LEDGER_SCHEMA, "upload_id")
+        self._staged_lines = BatchTable(spark, f"{path}/lines", UPLOAD_LINES)
+        self._wave: int | None = None
+
+    def stage(self, waves: range, rows: DataFrame) -> None:
+        first_waves = materialize(rows.groupBy("upload_id").agg(F.min("batch_id").alias("batch_id")))
+        self._staged_lines.put(waves, join_uploads(self._read_lines(), first_waves))
+
+    def drain_wave(self, wave: int, *streams: DataFrame) -> None:
+        self._wave = wave if self._staged_lines.has(wave) else None
+        try:
+            self.drain(*streams)
+        finally:
+            self._wave = None
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         announced = materialize(batch.dropDuplicates(["upload_id"]))
         taken = candidates(self._ledger.read(before=batch_id), announced, "upload_id")
         new = materialize(announced.join(taken, "upload_id", "left_anti"))
-        classified = self._rules.classify(join_uploads(self._read_lines(), new.select("upload_id")))
+        lines = self._read_lines() if self._wave is None else self._staged_lines.read([self._wave])
+        classified = self._rules.classify(join_uploads(lines, new.select("upload_id")))
         batches = {
             self.accepted: accepted_rows(classified),
             self.quarantine: rejected_lines(classified),

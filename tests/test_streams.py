@@ -14,13 +14,14 @@ from stepwell.jobs.uploads import UploadRules
 from stepwell.plans import streams
 from stepwell.plans.sql import statement
 from stepwell.sources import batches
-from stepwell.sources.files import read_files
+from stepwell.sources.files import Folder, read_files
 from stepwell.sources.tables import SCHEMAS
 from stepwell.streaming.activity import ClosedWeeks, WeeklyActivity
 from stepwell.streaming.base import file_stream
+from stepwell.streaming.feeds import run_feeds
 from stepwell.streaming.intake import UploadIntake
 from stepwell.streaming.outcomes import ExplanationOutcomes
-from stepwell.streaming.progress import LiveFunnel, ProgressStream, SpikeAlerts
+from stepwell.streaming.progress import CLOCK, LiveFunnel, ProgressStream, SpikeAlerts
 from stepwell.streaming.stalls import StallAlerts
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stop_before_commit
@@ -33,6 +34,7 @@ from tests.tables import LAUNCH, SIGNUP, VERIFY, arrow_table, event, hour, table
         (streams.stream_progress, "progress"),
         (streams.stream_progress, "onboarding_events"),
         (streams.stream_live_funnel, "funnel"),
+        (streams.stream_live_funnel, "moves"),
         (streams.stream_spike_alerts, "counts"),
         (streams.stream_stall_alerts, "waiting"),
         (streams.stream_weekly_activity, "activity"),
@@ -108,6 +110,26 @@ def test_the_live_funnel_moves_a_merchant_to_its_new_channel(spark, out, send):
     assert job.current().groupBy("channel").sum("reached").collect() == [("B", 2)]
 
 
+def test_a_merchant_that_keeps_changing_its_cohort_is_always_counted_once(spark, out, send):
+    job = LiveFunnel(spark, out, ONBOARDING)
+    story = [
+        ([event(1, "a", SIGNUP, 0, channel=None)], []),
+        ([event(2, "a", SIGNUP, 1, channel="B"), event(3, "a", SIGNUP, 2)], [("B", week(0), 1, 0, 1)]),
+        ([event(4, "a", VERIFY, -1, channel="B")], [("B", week(-1), 2, 0, 1)]),
+        ([event(4, "a", VERIFY, -1, channel="B")], [("B", week(-1), 2, 0, 1)]),
+        ([event(5, "a", LAUNCH, 900, channel="C")], [("C", week(-1), 6, 1, 1)]),
+    ]
+    for rows, counted in story:
+        send(job, onboarding_events=rows)
+        assert job.counts.latest().collect() == counted
+
+
+def test_the_live_funnel_refuses_a_clock_that_was_set_back(spark, out, send):
+    Folder(spark, out).replace_text(CLOCK, f"-1 {2**62}")
+    with pytest.raises(Exception, match="clock was set back"):
+        send(LiveFunnel(spark, out, ONBOARDING), onboarding_events=[event(1, "a", SIGNUP, 0)])
+
+
 def test_a_spike_alert_is_raised_updated_and_withdrawn(spark, out, send):
     job = SpikeAlerts(spark, out, ONBOARDING)
     story = [
@@ -171,6 +193,18 @@ def test_an_upload_that_is_delivered_again_counts_once(spark, out, send):
     assert (job.accepted.read().count(), job.quarantine.read().count()) == (1, 1)
 
 
+def test_the_intake_scans_the_lines_once_for_all_waves(spark, tmp_path, out):
+    lines = table("upload_lines", [line for key in (1, 2, 3) for line in upload(key, "channel,launched", "A,yes")])
+    arrivals = enumerate((3, 1, 2, 3))
+    rows = [dict(upload_id=key, workspace_id=9, file_name="f.csv", uploaded_ts=hour(at)) for at, key in arrivals]
+    pq.write_table(arrow_table("uploads", rows), tmp_path / "uploads.parquet")
+    job = UploadIntake(spark, out, UploadRules(), read_lines := Mock(return_value=lines))
+    run_feeds(job, str(tmp_path), [streams.UPLOADS], waves=2)
+    assert read_lines.call_count == 1
+    taken = [sorted(row.upload_id for row in job.accepted.read([wave]).collect()) for wave in (0, 1)]
+    assert taken == [[1, 3], [2]]
+
+
 def test_a_request_waits_for_lagging_replies_and_keeps_one_outcome_when_redelivered(spark, out, send):
     def request(key, at):
         return dict(request_id=key, requested_ts=hour(at))
