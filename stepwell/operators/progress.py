@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stepwell.functions.dates import instant, monday
 from stepwell.funnel import Funnel
+from stepwell.operators.dictionaries import MAX_DICTIONARY_BYTES, OrderedCodes
 from stepwell.settings import ATTRIBUTES, LOOKBACK_WEEKS
 
 MEASURES = {
@@ -98,6 +99,20 @@ def merchant_progress(events: DataFrame, funnel: Funnel) -> DataFrame:
     return merge_measures(event_measures(events, funnel)).select("user_id", *progress_columns(funnel))
 
 
+def merchant_progress_by_codes(events: DataFrame, funnel: Funnel, max_bytes: int = MAX_DICTIONARY_BYTES) -> DataFrame:
+    """The rows of `merchant_progress`, from a hash aggregate over `OrderedCodes` of the four text columns.
+
+    No event is sorted and no attribute text is shuffled. In return the text columns are scanned a second time, which
+    pays off only for millions of events in a columnar source. If their distinct values exceed `max_bytes`, they are
+    not broadcast, and the texts themselves are merged.
+    """
+    measures = event_measures(events, funnel)
+    codes = OrderedCodes.of(measures, ("channel", *ATTRIBUTES), max_bytes)
+    if codes is None:
+        return merchant_progress(events, funnel)
+    return codes.decode(merge_measures(codes.encode(measures))).select("user_id", *progress_columns(funnel))
+
+
 def mondays_between(first: dt.date, last: dt.date) -> list[dt.date]:
     """The weekly runs that fall due from `first` through `last`."""
     start = first + dt.timedelta(days=-first.weekday() % 7)

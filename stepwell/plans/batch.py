@@ -20,7 +20,7 @@ from stepwell.jobs.reports import publish_report, refresh_kpi_page, run_cohort_a
 from stepwell.models.generators import ChatModel
 from stepwell.operators.insights import ANALYSIS_COLUMNS, insight_changes
 from stepwell.operators.population import OUTCOMES, weighted
-from stepwell.operators.progress import merchant_progress, mondays_between, progress_by_run
+from stepwell.operators.progress import merchant_progress, merchant_progress_by_codes, mondays_between, progress_by_run
 from stepwell.operators.prompts import cohort_prompts, explain
 from stepwell.operators.quality import export_failures
 from stepwell.operators.replies import channel_explanations
@@ -53,6 +53,20 @@ def progress_extract(
     return publish(progress, output_folder(spark, out, "extract"), "progress")
 
 
+def progress_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | None = None,
+    location: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Rebuild the stored progress table from the whole history of the event log, without sorting the events."""
+    events = EventSource.choose(table_path(data_dir, "onboarding_events"), source, location).read(spark)
+    progress = merchant_progress_by_codes(events, read_funnel(spark, data_dir))
+    return publish(progress, output_folder(spark, out, "rebuild"), "progress")
+
+
 def event_log_file_index(
     spark: SparkSession,
     data_dir: str,
