@@ -8,7 +8,7 @@ No posting list is built, so a term that every document has is no hot key.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from stepwell.llm.arrays import buffers, from_buffers, slices
+from stepwell.llm.arrays import bounds_of, buffers, from_buffers, slices, spread
 from stepwell.llm.frames import bytes_of, stored
 
 # Each byte as it stands in a term, or 0 if it parts terms: all of ASCII does, but for letters and digits.
@@ -25,7 +25,14 @@ _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in ran
 
 _ENTRY = np.dtype([("term", "<u4"), ("count", "<u4")])
 _TEXT_BYTES_AT_ONCE = 2**21
-_CELLS_AT_ONCE = 2**20
+_CELLS_AT_ONCE = 2**18
+
+# Visiting one pair of a query and a class costs about this many cells of a matrix product, whose size is bounded too.
+_CELLS_PER_PAIR = 200
+_MAX_MATRIX_CELLS = 2**22
+
+# Doubles add whole numbers exactly up to 53 bits, and a saturation has at most 20.
+_EXACT_BITS, _SATURATION_BITS = 53, 20
 
 
 @dataclass(frozen=True)
@@ -105,14 +112,16 @@ def bag_classes(bags: DataFrame, top: int) -> DataFrame:
     return classes.where("place = 1").select("bag", "length_factor", "members")
 
 
-class _QueryBlock:
+class QueryBlock:
     """Some queries, as bags over their joint vocabulary. Those without a term are left out."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array) -> None:
         terms, owners = terms_of(texts)
         self.vocabulary = terms.unique()
         self.entries, bounds = self.bags(terms, owners, len(texts))
-        self.ids, self.starts = ids.filter(np.diff(bounds) > 0), bounds[:-1][np.diff(bounds) > 0]
+        sizes = np.diff(bounds)
+        self.ids = ids.filter(sizes > 0)
+        self.owners = np.repeat(np.arange(len(self.ids)), sizes[sizes > 0])
 
     def bags(self, terms: pa.Array, owners: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The entries of `count` texts' bags, each sorted by term, and the bounds of the bags among them."""
@@ -123,7 +132,67 @@ class _QueryBlock:
         return entries, np.searchsorted(pairs, np.arange(count + 1) << 32)
 
 
-def _query_blocks(queries: DataFrame, block_bytes: int) -> Iterator[_QueryBlock]:
+class ClassScorer:
+    """The exact scores of classes for a block of queries, given each term's weight and share of the documents.
+
+    The few terms that many queries and many documents have go through one matrix product. For each of the others, only
+    the pairs of a query and a class that both have it are visited. Which way a term takes changes no score.
+    """
+
+    def __init__(self, block: QueryBlock, weights: np.ndarray, shares: np.ndarray, scoring: BM25) -> None:
+        self.ids, self._scoring = block.ids, scoring
+        by_term = np.argsort(block.entries["term"], kind="stable")
+        terms, queries = block.entries["term"][by_term], block.owners[by_term]
+        values = (weights[terms] * block.entries["count"][by_term]).astype(float)
+        self._bits_at_once = _EXACT_BITS - int(np.bincount(queries, values).max(initial=0)).bit_length()
+
+        askers = np.bincount(terms, minlength=len(weights))
+        common = np.argsort(-askers * shares)[: _MAX_MATRIX_CELLS // max(len(self.ids), 1)]
+        common = common[(askers * shares)[common] * _CELLS_PER_PAIR > len(self.ids)]
+        self._rows = np.full(len(weights), -1)
+        self._rows[common], askers[common] = np.arange(len(common)), 0
+        rare = self._rows[terms] < 0
+        self._common = self._rows[terms[~rare]], queries[~rare], values[~rare]
+        self._askers, self._starts, self._queries, self._values = askers, bounds_of(askers), queries[rare], values[rare]
+
+    def scores(self, classes: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """The classes in runs of bounded work, each with its scores by class and query."""
+        data, bounds = buffers(classes["bag"])
+        entries, bounds = data.view(_ENTRY), bounds // _ENTRY.itemsize
+        work = np.diff(bounds_of(self._askers[entries["term"]] + 1)[bounds]) + sum(self._matrix.shape)
+        for part in slices(work, _CELLS_AT_ONCE):
+            run, own = classes[part], entries[bounds[part.start] : bounds[part.stop]]
+            owners = np.repeat(np.arange(len(run)), np.diff(bounds[part.start : part.stop + 1]))
+            factors = run["length_factor"].to_numpy()[owners]
+            saturations = self._scoring.saturation(own["count"].astype(np.int64), factors)
+            scores = np.zeros((len(run), len(self.ids)), np.int64)
+            # Only a query of several hundred thousand terms needs more than one turn.
+            for shift in range(0, _SATURATION_BITS, self._bits_at_once):
+                digits = saturations >> shift & (1 << self._bits_at_once) - 1
+                scores += self._products(len(run), owners, own["term"], digits).astype(np.int64) << shift
+            yield run, scores
+
+    @cached_property
+    def _matrix(self) -> np.ndarray:
+        """The weights of the common terms by query. Being mostly zeros, it is laid out only in the task."""
+        rows, queries, values = self._common
+        matrix = np.zeros((rows.max(initial=-1) + 1, len(self.ids)))
+        matrix[rows, queries] = values
+        return matrix
+
+    def _products(self, count: int, owners: np.ndarray, terms: np.ndarray, saturations: np.ndarray) -> np.ndarray:
+        # The rare terms land in a last column, which is left out.
+        bags = np.zeros((count, len(self._matrix) + 1))
+        bags[owners, self._rows[terms]] = saturations
+        products = bags[:, :-1] @ self._matrix
+        askers = self._askers[terms]
+        pairs = spread(self._starts[terms], askers)
+        cells = np.repeat(owners * len(self.ids), askers) + self._queries[pairs]
+        sums = np.bincount(cells, np.repeat(saturations, askers) * self._values[pairs], products.size)
+        return products + sums.reshape(products.shape)
+
+
+def _query_blocks(queries: DataFrame, block_bytes: int) -> Iterator[QueryBlock]:
     """At least one block. Apart from its last query, a block has less than `block_bytes` of text."""
     queries = queries.where("length(text) > 0")
     parts = (queries.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes + 1
@@ -131,27 +200,27 @@ def _query_blocks(queries: DataFrame, block_bytes: int) -> Iterator[_QueryBlock]
     ids, texts, size = [], [], 0
     for query_id, text in queries.repartition(parts).toLocalIterator():
         if size >= block_bytes:
-            yield _QueryBlock(pa.array(ids, id_type), pa.array(texts, pa.binary()))
+            yield QueryBlock(pa.array(ids, id_type), pa.array(texts, pa.binary()))
             ids, texts, size = [], [], 0
         ids.append(query_id)
         texts.append(bytes(text))
         size += len(text)
-    yield _QueryBlock(pa.array(ids, id_type), pa.array(texts, pa.binary()))
+    yield QueryBlock(pa.array(ids, id_type), pa.array(texts, pa.binary()))
 
 
-def _rank(texts: DataFrame, block: _QueryBlock, query_id_type: str, top: int, scoring: BM25) -> DataFrame:
+def _rank(texts: DataFrame, block: QueryBlock, query_id_type: str, top: int, scoring: BM25) -> DataFrame:
     id_type = texts.schema[0].dataType.simpleString()
     bags = stored(texts.mapInArrow(partial(_to_bags, block=block), f"id {id_type}, n_terms bigint, bag binary"))
     documents, all_terms = bags.selectExpr("count_if(n_terms > 0)", "coalesce(sum(n_terms), 0)").first()
     counted = bags.select("bag").mapInArrow(partial(_count_holders, block=block), "term bigint, holders bigint")
-    weights = np.zeros(len(block.vocabulary), np.int64)
+    weights, shares = np.zeros(len(block.vocabulary), np.int64), np.zeros(len(block.vocabulary))
     for term, holders in counted.groupBy("term").sum("holders").collect():
-        weights[term] = scoring.weight(documents, holders)
+        weights[term], shares[term] = scoring.weight(documents, holders), holders / documents
 
     length_factor = F.expr(scoring.length_factor("n_terms", documents, all_terms))
     classes = bag_classes(bags.where("length(bag) > 0").withColumn("length_factor", length_factor), top)
     scored = classes.mapInArrow(
-        partial(_best_classes, block=block, weights=weights, top=top, scoring=scoring),
+        partial(_best_classes, scorer=ClassScorer(block, weights, shares, scoring), top=top),
         f"query bigint, query_id {query_id_type}, score bigint, members array<struct<id {id_type}>>",
     )
     best_first = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id"))
@@ -160,7 +229,7 @@ def _rank(texts: DataFrame, block: _QueryBlock, query_id_type: str, top: int, sc
     return stored(ranked.select("query_id", "rank", "id", "score"))
 
 
-def _to_bags(batches: Iterator[pa.RecordBatch], block: _QueryBlock) -> Iterator[pa.RecordBatch]:
+def _to_bags(batches: Iterator[pa.RecordBatch], block: QueryBlock) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(np.diff(buffers(batch[1])[1]), _TEXT_BYTES_AT_ONCE):
             ids, texts = batch[part].columns
@@ -170,28 +239,20 @@ def _to_bags(batches: Iterator[pa.RecordBatch], block: _QueryBlock) -> Iterator[
             yield pa.record_batch({"id": ids, "n_terms": np.bincount(owners, minlength=len(texts)), "bag": bags})
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch], block: _QueryBlock) -> Iterator[pa.RecordBatch]:
+def _count_holders(batches: Iterator[pa.RecordBatch], block: QueryBlock) -> Iterator[pa.RecordBatch]:
     holders = np.zeros(len(block.vocabulary), np.int64)
     for batch in batches:
         holders += np.bincount(buffers(batch["bag"])[0].view(_ENTRY)["term"], minlength=len(holders))
     yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
 
-def _best_classes(
-    batches: Iterator[pa.RecordBatch], block: _QueryBlock, weights: np.ndarray, top: int, scoring: BM25
-) -> Iterator[pa.RecordBatch]:
+def _best_classes(batches: Iterator[pa.RecordBatch], scorer: ClassScorer, top: int) -> Iterator[pa.RecordBatch]:
     """Score every class for every query. A score is passed on unless `top` classes of this task have beaten it."""
-    query_terms = block.entries["term"].astype(np.int64)
-    query_weights = (weights[query_terms] * block.entries["count"])[:, None]
-    best, width = np.ones((len(block.ids), top), np.int64), _CELLS_AT_ONCE // max(len(query_terms), 1) + 1
-    for classes in (batch[start : start + width] for batch in batches for start in range(0, len(batch), width)):
-        data, bounds = buffers(classes["bag"])
-        entries, owners = data.view(_ENTRY), np.repeat(np.arange(len(classes)), np.diff(bounds) // _ENTRY.itemsize)
-        saturations = np.zeros((len(block.vocabulary), len(classes)), np.int32)
-        factors = classes["length_factor"].to_numpy()[owners]
-        saturations[entries["term"], owners] = scoring.saturation(entries["count"].astype(np.int64), factors)
-        scores = np.add.reduceat(saturations[query_terms] * query_weights, block.starts)
-        best = np.partition(np.hstack([best, scores]), -top)[:, -top:]
-        query, winner = np.nonzero(scores >= best[:, :1])
-        columns = [query, block.ids.take(query), scores[query, winner], classes["members"].take(winner)]
-        yield pa.record_batch(columns, ["query", "query_id", "score", "members"])
+    best = np.ones((len(scorer.ids), top), np.int64)
+    for classes, scores in (part for batch in batches for part in scorer.scores(batch)):
+        rising = np.flatnonzero((scores >= best[:, 0]).any(axis=0))
+        scores = scores[:, rising].T
+        best[rising] = np.partition(np.hstack([best[rising], scores]), -top)[:, -top:]
+        query, winner = np.nonzero(scores >= best[rising, :1])
+        named = {"query": rising[query], "query_id": scorer.ids.take(rising[query])}
+        yield pa.record_batch(named | {"score": scores[query, winner], "members": classes["members"].take(winner)})

@@ -4,11 +4,13 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stepwell.llm import plans
-from stepwell.llm.lexical_search import BM25, bag_classes, search
+from stepwell.llm.lexical_search import BM25, ClassScorer, QueryBlock, bag_classes, search, terms_of
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_odd_rows
 from tests.plan_shapes import largest_partition_share
@@ -66,6 +68,23 @@ def test_without_terms_on_either_side_nothing_is_found(docs, queries):
     assert search(corpus(docs), items(queries)).isEmpty()
 
 
+@pytest.mark.parametrize("largest_weight", [40_000, 2**34])
+@pytest.mark.parametrize("shares", [[0.0], [1.0], [0.0, 1.0]])
+def test_scores_are_exact_whichever_terms_count_as_common_and_beyond_what_a_double_holds(shares, largest_weight):
+    queries, docs = ([prose(first + size, size).encode() for size in range(1, 200, 9)] for first in (0, 500))
+    block = QueryBlock(pa.array(range(len(queries))), pa.array(queries))
+    weights = np.random.default_rng(0).integers(0, largest_weight, len(block.vocabulary))
+    entries, bounds = block.bags(*terms_of(pa.array(docs)), len(docs))
+    bags = [bag.tobytes() for bag in np.split(entries, bounds[1:-1])]
+    scorer = ClassScorer(block, weights, np.resize(shares, len(weights)), BM25())
+    [(_, found)] = scorer.scores(pa.record_batch({"bag": bags, "length_factor": [77] * len(docs)}))
+
+    weight = dict(zip(block.vocabulary.to_pylist(), weights.tolist()))
+    for scores, bag in zip(found.tolist(), (Counter(doc.split()) for doc in docs), strict=True):
+        points = {term: weight[term] * (10**9 * bag[term] // (1000 * bag[term] + 8 * 77)) for term in weight}
+        assert scores == [sum(map(points.get, query.split())) for query in queries]
+
+
 def test_bags_that_share_a_hash_stay_apart(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0))
     rows = [(3, b"a", 1), (1, b"a", 1), (2, b"a", 1), (4, b"b", 1), (5, b"a", 2)]
