@@ -31,7 +31,7 @@ from stepwell.llm.sources import (
 )
 from stepwell.llm.token_counts import count_tokens
 from stepwell.llm.toxicity import fit_toxicity
-from stepwell.llm.whitening import fit_whitening, fixed_point
+from stepwell.llm.whitening import FixedPoint, fit_whitening
 
 # Three of the results, stated a second time in plain DuckDB SQL. Only the tests run these.
 BASE_QUALITY_SQL = r"""
@@ -171,8 +171,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, *, components: int =
     `deviation` is the vector's squared distance from the mean, times n squared. With millions of vectors it outgrows
     64 bits and is null; `exact_deviation` still has it.
     """
-    vectors = read_embeddings(spark, data_dir).withColumn("embedding", fixed_point("embedding", 1024, 100_000))
-    model = fit_whitening(vectors, components=components)
+    vectors = read_embeddings(spark, data_dir)
+    model = fit_whitening(vectors, components=components, grid=FixedPoint(1024, 100_000))
     whitened = model.transform(vectors).withColumn("exact_deviation", model.deviation("embedding"))
     return whitened.select("*", F.posexplode("whitened").alias("place", "value")).select(
         "vec_id",

@@ -4,7 +4,7 @@ Spark sums the vectors, and then the products of their centred entries. Only the
 driver holds one square matrix of the vectors' length, however many there are. `feast` finds its eigenvectors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import IntegralType
 
 from stepwell.functions.columns import ColumnOrName
 from stepwell.llm.arrays import bounds_of
@@ -24,15 +26,32 @@ LARGEST_ENTRY = 1e140
 _DIGITS = 38
 
 
+@dataclass(frozen=True)
+class FixedPoint:
+    """Reads each entry c as the whole number floor(scale * c) + zero_point, so that sums of vectors are exact."""
+
+    scale: int
+    zero_point: int = 0
+
+    def quantize(self, entries: np.ndarray) -> np.ndarray:
+        """An entry becomes NaN if it is not finite, or so large that a double no longer holds its whole number."""
+        held = np.where(np.abs(entries) < 2.0**52 / self.scale, entries, np.nan)
+        return np.floor(held * self.scale) + self.zero_point
+
+
 @dataclass(frozen=True, eq=False)
 class Whitener:
-    """What was learned from `count` vectors: their `sums`, and `components` as columns with their `variances`."""
+    """What was learned from `count` vectors: their `sums`, and `components` as columns with their `variances`.
+
+    With a `grid`, these refer to the quantized vectors, and every method quantizes the vectors that it is given.
+    """
 
     count: int
     sums: np.ndarray
     components: np.ndarray
     variances: np.ndarray
     total_variance: float
+    grid: FixedPoint | None = None
 
     @property
     def explained(self) -> list[float]:
@@ -53,7 +72,7 @@ class Whitener:
         On the fitted rows this is rounding error, and on later ones it shows drift. Without components it is 0.
         """
         width = len(self.variances)
-        covariance = _covariance(self.transform(rows, vector_col=vector_col).select("whitened"), np.zeros(width))
+        covariance = _covariance(rows.select(vector_col), lambda batch: self._project(batch)[1], np.zeros(width))
         return float(np.abs(covariance - np.eye(width)).max(initial=0))
 
     def deviation(self, vector: ColumnOrName) -> Column:
@@ -63,15 +82,19 @@ class Whitener:
         """
         return F.arrow_udf(self._deviations, f"decimal({_DIGITS},0)")(vector)
 
+    def _project(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        usable, matrix = _usable_rows(vectors, len(self.sums), self.grid)
+        return usable, (matrix - _mean(self.sums, self.count)) @ (self.components / np.sqrt(self.variances))
+
     def _whiten(self, vectors: pa.Array) -> pa.Array:
-        usable, matrix = _usable_rows(vectors, len(self.sums))
-        whitened = (matrix - self.sums / max(self.count, 1)) @ (self.components / np.sqrt(self.variances))
+        usable, whitened = self._project(vectors)
         bounds = pa.array(bounds_of(usable * len(self.variances)), pa.int32())
         return pa.ListArray.from_arrays(bounds, pa.array(whitened.ravel()), mask=pa.array(~usable))
 
     def _deviations(self, vectors: pa.Array) -> pa.Array:
-        usable, matrix = _usable_rows(vectors, len(self.sums))
-        centre, remainders = np.divmod(self.sums.astype(np.int64), max(self.count, 1))
+        usable, matrix = _usable_rows(vectors, len(self.sums), self.grid)
+        count = max(self.count, 1)
+        centre, remainders = (self.sums // count).astype(np.int64), (self.sums % count).astype(np.int64)
         offsets = matrix.astype(np.int64) - centre
         if max(int(np.abs(offsets).max(initial=0)), self.count) ** 2 * len(centre) >= 2**63:
             offsets, remainders = offsets.astype(object), remainders.astype(object)
@@ -82,7 +105,9 @@ class Whitener:
         return pa.array(deviations, pa.decimal128(_DIGITS))
 
 
-def fit_whitening(rows: DataFrame, *, components: int = 8, vector_col: str = "embedding") -> Whitener:
+def fit_whitening(
+    rows: DataFrame, *, components: int = 8, grid: FixedPoint | None = None, vector_col: str = "embedding"
+) -> Whitener:
     """Learn the mean and the leading `components` of all usable vectors, in two passes. The divisor is their number.
 
     A vector is usable if all its entries are finite numbers, and it has the commonest length of such vectors; of two
@@ -91,37 +116,49 @@ def fit_whitening(rows: DataFrame, *, components: int = 8, vector_col: str = "em
     empty table, give none. Components of equal variance come in a fixed but arbitrary order.
     """
     vectors = rows.select(F.col(vector_col).alias("vector"))
-    finite = vectors.where(F.forall("vector", lambda entry: F.abs(entry.cast("double")) < LARGEST_ENTRY))
-    entries = finite.select(F.size("vector").alias("length"), F.posexplode("vector").alias("place", "entry"))
-    totals = entries.groupBy("length", "place").agg(F.count("*").alias("n"), F.sum("entry").alias("total"))
-    per_length = totals.groupBy("n", "length").agg(F.expr("sort_array(collect_list(struct(place, total))).total"))
-    count, _, sums = per_length.orderBy(F.desc("n"), F.desc("length")).first() or (0, 0, [])
-    sums = np.array(sums, np.int64 if all(isinstance(total, int) for total in sums) else float)
-
-    mean = sums / max(count, 1)
-    covariance = _covariance(vectors, mean)
+    count, sums = _sums(vectors, grid)
+    mean = _mean(sums, count)
+    covariance = _covariance(vectors, lambda batch: _usable_rows(batch, len(mean), grid)[1], mean)
     varies = np.trace(covariance) > np.finfo(float).eps ** 2 * (mean @ mean)
     variances, directions = leading_eigenpairs(covariance, components if varies else 0)
-    return Whitener(count, sums, directions, variances, float(np.trace(covariance)))
+    return Whitener(count, sums, directions, variances, float(np.trace(covariance)), grid)
 
 
-def fixed_point(vector: ColumnOrName, scale: int, zero_point: int) -> Column:
-    """Quantize each entry c to the whole number floor(scale * c) + zero_point, so that sums of vectors are exact.
+def _sums(vectors: DataFrame, grid: FixedPoint | None) -> tuple[int, np.ndarray]:
+    """The number of usable vectors and their sums. Whole numbers are summed without rounding, beyond 64 bits too."""
+    whole = grid is not None or isinstance(vectors.schema[0].dataType.elementType, IntegralType)
+    total_type = pa.decimal128(_DIGITS) if whole else pa.float64()
 
-    An entry becomes null if it is not finite, or so large that a double no longer holds its whole number.
-    """
+    def batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length in pc.list_value_length(batch[0]).drop_null().unique().to_pylist():
+                if len(matrix := _usable_rows(batch[0], length, grid)[1]):
+                    totals = pa.array(_exact_sums(matrix) if whole else matrix.sum(axis=0), total_type)
+                    sizes = {"length": [length] * length, "n": [len(matrix)] * length}
+                    yield pa.record_batch(sizes | {"place": np.arange(length), "total": totals})
+
+    schema = f"length bigint, n bigint, place bigint, total {from_arrow_type(total_type).simpleString()}"
+    totals = vectors.mapInArrow(batch_sums, schema).groupBy("length", "place")
+    totals = totals.agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    per_length = totals.groupBy("n", "length").agg(F.expr("sort_array(collect_list(struct(place, total))).total"))
+    count, _, sums = per_length.orderBy(F.desc("n"), F.desc("length")).first() or (0, 0, [])
+    return count, np.array([int(total) for total in sums], object) if whole else np.array(sums, float)
+
+
+def _exact_sums(matrix: np.ndarray) -> list[int]:
+    """The upper and lower bits of whole numbers are summed apart, so that neither sum can overflow."""
+    upper, lower = (half.sum(axis=0).astype(object) for half in np.divmod(matrix.astype(np.int64), 2**32))
+    return (upper * 2**32 + lower).tolist()
 
-    def quantized(entry: Column) -> Column:
-        scaled = entry.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled) + zero_point)
 
-    return F.transform(vector, quantized)
+def _mean(sums: np.ndarray, count: int) -> np.ndarray:
+    return (sums / max(count, 1)).astype(float)
 
 
-def _covariance(vectors: DataFrame, centre: np.ndarray) -> np.ndarray:
-    """The covariance of a table's one column, multiplied out around a `centre` at or near its mean.
+def _covariance(vectors: DataFrame, read: Callable[[pa.Array], np.ndarray], centre: np.ndarray) -> np.ndarray:
+    """The covariance of the rows that are `read` from a table's one column, around a `centre` at or near their mean.
 
-    A constant 1 is appended to each vector. Its products are the count and the sums, which correct for the rest.
+    A constant 1 is appended to each row. Its products are the count and the sums, which correct for the rest.
     """
     size = len(centre)
     if not size:
@@ -130,7 +167,7 @@ def _covariance(vectors: DataFrame, centre: np.ndarray) -> np.ndarray:
     def task_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((size + 1, size + 1))
         for batch in batches:
-            centred = np.pad(_usable_rows(batch[0], size)[1] - centre, [(0, 0), (0, 1)], constant_values=1)
+            centred = np.pad(read(batch[0]) - centre, [(0, 0), (0, 1)], constant_values=1)
             products += centred.T @ centred
         cells = np.flatnonzero(np.triu(products))
         yield pa.record_batch({"cell": cells, "product": products.ravel()[cells]})
@@ -142,11 +179,11 @@ def _covariance(vectors: DataFrame, centre: np.ndarray) -> np.ndarray:
     return means[:-1, :-1] - np.outer(means[-1, :-1], means[-1, :-1])
 
 
-def _usable_rows(vectors: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _usable_rows(vectors: pa.Array, size: int, grid: FixedPoint | None) -> tuple[np.ndarray, np.ndarray]:
     """Which vectors are usable, and those as the rows of a matrix."""
     usable = (pc.list_value_length(vectors).fill_null(0).to_numpy() == size) & (size > 0)
-    entries = vectors.filter(usable).flatten().to_numpy(zero_copy_only=False)
-    matrix = entries.astype(float).reshape(np.count_nonzero(usable), size)
+    entries = vectors.filter(usable).flatten().to_numpy(zero_copy_only=False).astype(float)
+    matrix = (grid.quantize(entries) if grid else entries).reshape(np.count_nonzero(usable), size)
     finite = (np.abs(matrix) < LARGEST_ENTRY).all(axis=1)
     usable[usable] = finite
     return usable, matrix[finite]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stepwell.llm import plans
 from stepwell.llm.feast import Spectrum, leading_eigenpairs
-from stepwell.llm.whitening import fit_whitening, fixed_point
+from stepwell.llm.whitening import FixedPoint, fit_whitening
 
 SPECTRA = {
     "spread": np.arange(40, 0, -1.0),
@@ -107,8 +107,17 @@ def test_deviations_are_exact_beyond_64_bits():
 
 
 def test_fixed_point_rounds_down_and_refuses_what_is_not_finite():
-    rows = embeddings([[0.26, -0.26, math.nan, math.inf, None, -1e30]], "float")
-    assert rows.select(fixed_point("embedding", 4, 10)).first()[0] == [11, 8, None, None, None, None]
+    rows = embeddings([[0.26, entry] for entry in (-0.26, math.nan, math.inf, None, -1e30)], "float")
+    model = fit_whitening(rows, grid=FixedPoint(4, 10))
+    assert (model.count, model.sums.tolist()) == (1, [11, 8])
+    assert [row[0] for row in rows.select(model.deviation("embedding")).collect()] == [0, None, None, None, None]
+
+
+def test_sums_are_exact_beyond_64_bits(spark):
+    rows = spark.range(5000, numPartitions=2).selectExpr(f"array({2**52} + id, -{2**52} - id % 7) AS embedding")
+    model, rest = fit_whitening(rows), [sum(range(5000)), -sum(number % 7 for number in range(5000))]
+    assert model.sums.tolist() == [5000 * 2**52 + rest[0], -5000 * 2**52 + rest[1]]
+    assert rows.select(model.deviation("embedding")).first()[0] == rest[0] ** 2 + rest[1] ** 2
 
 
 def test_the_plan_on_a_whole_table(spark, medium_dir):
