@@ -18,6 +18,8 @@ CSV_CELL = rf'\G"?+((?<="){_QUOTED}|{_BARE})"?+,'
 
 # A line that ends inside a quoted cell. Only a quote at the start of a cell opens one; others are stray text.
 ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'
+LOOSE_CELL = rf'\G((?:"{_QUOTED}"|(?!"))[^,]*+),'
+QUOTED_CELL = rf'\A"{_QUOTED}"\z'
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -35,6 +37,24 @@ def ends_in_quotes(line: ColumnOrName) -> Column:
     return column(line).contains('"') & column(line).rlike(ENDS_IN_QUOTES)
 
 
+def is_blank(line: ColumnOrName) -> Column:
+    """Whether a line holds only white space. Such a line sorts before "!", which spares the others from trimming."""
+    return (column(line) < "!") & (F.btrim(line, F.lit(" \t\r")) == "")
+
+
+def loose_cells(record: ColumnOrName) -> Column:
+    """The cells of a record as written (see `unquote_cell`), up to an unclosed quote. Stray quotes are text."""
+    record = column(record)
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(LOOSE_CELL), 1)
+    return F.when(record.contains('"'), cells).otherwise(F.split(record, ","))
+
+
+def unquote_cell(cell: Column) -> Column:
+    """What a properly quoted cell holds; any other cell as it is."""
+    inner = unescape_cell(F.substring(cell, F.lit(2), F.length(cell) - 2))
+    return F.when(cell.startswith('"') & cell.rlike(QUOTED_CELL), inner).otherwise(cell)
+
+
 def unescape_cell(cell: ColumnOrName) -> Column:
     return F.replace(cell, F.lit('""'), F.lit('"'))
 

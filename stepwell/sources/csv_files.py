@@ -1,25 +1,25 @@
 """CSV files that someone else wrote, and that may each be huge.
 
 Spark's CSV reader applies one header to all files, and reads a file in a single task once cells may hold line
-feeds. So headers are looked at file by file, and such files are read as plain text, which splits anywhere.
+feeds. So the files are read as plain text, which splits anywhere, and each record is joined with its file's layout.
 """
 
-import csv
 import uuid
 from collections.abc import Collection, Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from stepwell.functions.columns import computed_once, look_up
 from stepwell.functions.dates import in_utc
-from stepwell.functions.records import ends_in_quotes
-from stepwell.functions.text import to_integer
-from stepwell.sources.files import READ_OPTIONS, Folder, no_rows, plain_path, read_files
+from stepwell.functions.records import ends_in_quotes, is_blank, loose_cells, unquote_cell
+from stepwell.functions.text import empty_to_null, to_integer
+from stepwell.sources.csv_records import MAX_BROADCAST_BYTES, csv_records
+from stepwell.sources.files import Folder
 from stepwell.workspace import new_folder, spill
 
 SOURCE_FILE = "source_file"
@@ -31,9 +31,7 @@ NO_DATA_NAME = r"_SUCCESS|_(started|committed)_\d+|\.DS_Store|\._.*|.*\.crc|.*\.
 OVERLOOKED_NAME = rf"(?!({NO_DATA_NAME})\Z|_metadata|_common_metadata)(\..*|_[^=]*)"
 
 BLOCK_LINES = 10_000
-PIECE_BYTES = 2**20
-
-_BLOCK = ["path", "block"]
+BYTES_PER_LAYOUT = 64
 
 
 class CsvFiles:
@@ -43,19 +41,13 @@ class CsvFiles:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self._path = spark, path
+        self.spark = spark
         self._originals = {uuid.uuid4().hex: url for url in Folder(spark, path).files_named(OVERLOOKED_NAME)}
         shelf = Folder(spark, new_folder(spark, "renamed"))
-        self._copies = {url: f"{shelf.path}/{name}" for name, url in self._originals.items()}
+        self._readable = [path, *(f"{shelf.path}/{name}" for name in self._originals)]
         for name, url in self._originals.items():
             shelf.copy_in(url, name)
 
-    def readable(self, urls: Sequence[str] | None = None) -> list[str]:
-        """What to give Spark's readers for the files with these URLs, or for all."""
-        if urls is None:
-            return [self._path, *self._copies.values()]
-        return [self._copies.get(url, plain_path(url)) for url in urls]
-
     def url(self) -> Column:
         """The `path` of the file that a row was just read from; for a copy that of its original."""
         original = look_up(self._originals, "_metadata.file_name") if self._originals else F.lit(None)
@@ -63,15 +55,15 @@ class CsvFiles:
 
     def listing(self) -> DataFrame:
         """Each file's `upload_id`, `file_name` and time as `uploaded_ts`. An empty file has no time."""
-        files = self.spark.read.load(self.readable(), "binaryFile")
+        files = self.spark.read.load(self._readable, "binaryFile")
         urls = [self._originals.get(url.rpartition("/")[2], url) for url in files.inputFiles()]
         listed = self.spark.createDataFrame(pa.table({"path": pa.array(urls, pa.string())}))
         times = files.select(file_id(self.url()), in_utc("modificationTime").alias("uploaded_ts"))
         return listed.select(file_id("path"), file_name("path").alias("file_name")).join(times, "upload_id", "left")
 
-    def lines(self, urls: Sequence[str] | None = None) -> DataFrame:
+    def lines(self) -> DataFrame:
         """Lines in blocks of neighbours, with their file's `size`. A carriage return stays part of its line."""
-        lines = self.spark.read.text(self.readable(urls), lineSep="\n")
+        lines = self.spark.read.text(self._readable, lineSep="\n")
         lines = lines.withColumn("row", F.monotonically_increasing_id())
         block = F.expr(f"struct(_metadata.file_block_start AS start, row div {BLOCK_LINES} AS part) AS block")
         return lines.select(self.url(), block, "row", F.expr("_metadata.file_size AS size"), F.expr("value AS text"))
@@ -83,74 +75,42 @@ class CsvFiles:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str, required: Collection[str] | None = None, keep_misfits: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    required: Collection[str] | None = None,
+    keep_misfits: bool = False,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Read the columns of `schema` by name, each file under its own header, and add each row's `SOURCE_FILE` name.
 
     A column that a file lacks is null, but if it is `required` (by default all are) this raises before any row is
-    read. Unknown columns are ignored, and of two with the same name the last counts. Empty text is null, and a whole
-    number may be written as 4.0.
+    returned. Unknown columns are ignored, and of two with the same name the last counts. Empty text is null, and a
+    whole number may be written as 4.0. Blank lines are no records.
 
     A cell that is not of its column's type, or a record with too few or too many cells, stops the job. With
     `keep_misfits` the row stays instead, with nulls for what could not be read, and the raw text in `MISFITS`.
+
+    The files are read once, and one plan serves any number of layouts. These are broadcast if they measure at most
+    `max_broadcast_bytes`, and else copied to each block of their files.
     """
-    files, wanted = CsvFiles(spark, path), StructType.fromDDL(schema)
-    has_line_break = ends_in_quotes("text") | F.rtrim("text", F.lit("\r")).contains("\r")
-    per_file = files.lines().where(r"text NOT IN ('', '\r')").groupBy("path")
-    per_file = per_file.agg(F.min_by("text", F.struct("block.start", "row")), F.max(has_line_break))
-    layouts: dict[tuple[tuple[str, ...], bool], list[str]] = {}
-    for url, header, multiline in per_file.toLocalIterator():
-        names = _column_names(spark, files.readable([url]), header)
-        if missing := [name for name in (wanted.names if required is None else required) if name not in names]:
-            raise ValueError(f"The header of {unquote(url)} lacks {', '.join(missing)}")
-        layouts.setdefault((names, multiline), []).append(url)
-    parts = [_read_layout(files, urls, *layout, wanted.names, keep_misfits) for layout, urls in layouts.items()]
-    blank = no_rows(spark, ", ".join(f"{name} string" for name in (*wanted.names, SOURCE_FILE, "malformed")))
-    return _with_types(reduce(DataFrame.union, parts, blank), wanted, keep_misfits)
-
-
-def csv_records(lines: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Every record of `CsvFiles.lines`: its file's `path`, the `line_no` on which it starts, and its `text`.
-
-    A quote that is never closed takes the rest of its file into one record, which may be too large for a row. It comes
-    in pieces of about `piece_bytes`, to be joined by line feeds in the order of `piece`. Every record has a piece 0.
-
-    Whether a line starts inside quotes depends on all lines before it. But a line can only keep that state, flip it
-    or set it, and so can a whole block of lines. Each block is therefore worked out by itself, and only one row per
-    block passes through a task per file.
-    """
-    from_outside, from_inside = ends_in_quotes("text"), ends_in_quotes(F.concat(F.lit('"'), "text"))
-    effect = F.when(F.col("text").contains('"'), F.array(from_outside, from_inside)).otherwise(F.lit([False, True]))
-    in_block, in_file = Window.partitionBy(*_BLOCK).orderBy("row"), Window.partitionBy("path").orderBy("block")
-    lines = _with_joint_effect(lines.withColumn("effect", computed_once(effect)), in_block)
-    lines = spill(lines.withColumn("row", F.row_number().over(in_block)))
-
-    blocks = lines.groupBy(*_BLOCK, "size").agg(
-        F.max_by("effect", "row").alias("effect"),
-        F.count("*").alias("n_lines"),
-        F.sum(F.octet_length("text") + 1).alias("n_bytes"),
+    wanted = StructType.fromDDL(schema)
+    records = csv_records(CsvFiles(spark, path).lines(), max_broadcast_bytes=max_broadcast_bytes)
+    layouts = spill(_layouts(records, wanted.names, wanted.names if required is None else required))
+    unclosed = records.where("piece > 0").select("path", F.lit("has a quote that is never closed").alias("fault"))
+    size, fault = (
+        layouts.unionByName(unclosed, allowMissingColumns=True)
+        .selectExpr(
+            f"coalesce(sum(2 * octet_length(path) + {BYTES_PER_LAYOUT + 4 * len(wanted)}), 0)",
+            "min(if(fault IS NULL, NULL, struct(path, fault)))",
+        )
+        .first()
     )
-    # A line feed per line overshoots a file that lacks the last one. A byte-order mark's 3 bytes are in no line.
-    overshoot = F.sum("n_bytes").over(in_file) - F.col("size")
-    lacks_line_end = F.lead("block").over(in_file).isNull() & overshoot.isin(1, 1 - 3)
-    entries = _with_joint_effect(blocks, in_file).select(
-        *_BLOCK,
-        F.lag(F.col("effect")[0], default=False).over(in_file).alias("entered_open"),
-        (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("lines_before"),
-        F.when(lacks_line_end, F.col("n_lines")).alias("unended_row"),
-    )
-    placed = lines.join(entries, _BLOCK).withColumn("open", F.expr("effect[int(entered_open)]"))
-    continues = F.coalesce(F.lag("open").over(in_block), "entered_open")
-    placed = placed.withColumn("line_no", F.when(~continues, F.col("lines_before") + F.col("row")))
-    # Every record loses one final carriage return below. One that no line feed follows is text, and must survive that.
-    placed = placed.withColumn("text", F.expr(r"if(row = unended_row, text || '\r', text)"))
-    parts = spill(_joined(placed.withColumn("line_no", F.max("line_no").over(in_block)), _BLOCK, "row"))
-
-    is_whole = F.expr("line_no IS NOT NULL AND NOT open")
-    whole = parts.where(is_whole).drop("block").withColumn("piece", F.expr("0L"))
-    records = whole.unionByName(_across_blocks(parts.where(~is_whole), piece_bytes), allowMissingColumns=True)
-    text = r"if(endswith(text, '\r') AND goes_on IS NOT TRUE, left(text, len(text) - 1), text) AS text"
-    return records.selectExpr("path", "line_no", "piece", text)
+    if fault:
+        raise ValueError(f"{unquote(fault.path)} {fault.fault}")
+    data = records.where(~F.col("is_first") & ~is_blank("text"))
+    placed = _with_layouts(data, layouts.drop("fault"), size <= max_broadcast_bytes)
+    return _with_types(_named_cells(placed, wanted.names), wanted, keep_misfits)
 
 
 def as_type(cell: Column, kind: DataType) -> Column:
@@ -168,62 +128,41 @@ def file_name(path: str) -> Column:
     return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def _with_joint_effect(rows: DataFrame, order: WindowSpec) -> DataFrame:
-    """Replace each `effect` by that of all rows so far: whether they end in quotes from outside, and from inside."""
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("flipped", F.count_if(F.expr("effect[0] AND NOT effect[1]")).over(so_far) % 2 == 1)
-    last_set = F.last(F.expr("CASE WHEN effect[0] = effect[1] THEN effect[0] != flipped END"), True).over(so_far)
-    joint = F.expr("array(coalesce(last_set, false) != flipped, coalesce(last_set, true) != flipped)")
-    return rows.withColumn("last_set", last_set).withColumn("effect", joint).drop("flipped", "last_set")
-
-
-def _across_blocks(parts: DataFrame, piece_bytes: int) -> DataFrame:
-    """Join the parts of records that cross blocks. Only their sizes pass through the task of their file."""
-    keys = [*_BLOCK, "starts"]
-    parts = parts.withColumn("starts", F.isnotnull("line_no"))
-    in_file = Window.partitionBy("path").orderBy("block", "starts")
-    in_record = Window.partitionBy("path", "line_no").orderBy("block")
-    sizes = parts.select(*keys, "open", "line_no", F.octet_length("text").alias("n_bytes"))
-    sizes = sizes.withColumn("line_no", F.max("line_no").over(in_file))
-    unclosed = F.last("open").over(in_record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    piece = F.floor((F.sum("n_bytes").over(in_record) - F.col("n_bytes")) / piece_bytes)
-    goes_on = F.lead("block").over(in_record).isNotNull().alias("goes_on")
-    places = sizes.select(*keys, "line_no", F.when(unclosed, piece).otherwise(0).alias("piece"), goes_on)
-    return _joined(parts.drop("line_no").join(places, keys), ["path", "piece"], "block", "goes_on")
-
-
-def _joined(parts: DataFrame, keys: list[str], position: str, ending: str = "open") -> DataFrame:
-    """One row for the parts that share a `line_no`, with the `ending` of the last."""
-    text = F.expr(rf"array_join(sort_array(collect_list(struct({position}, text))).text, '\n') AS text")
-    return parts.groupBy(*keys, "line_no").agg(text, F.max_by(ending, position).alias(ending))
-
-
-def _column_names(spark: SparkSession, paths: list[str], first_line: str) -> tuple[str, ...]:
-    if first_line.count('"') % 2:
-        return tuple(spark.read.csv(paths, multiLine=True, escape='"').first())
-    return tuple(next(csv.reader([first_line])))
+def _layouts(records: DataFrame, wanted: Sequence[str], required: Collection[str]) -> DataFrame:
+    """Each file's `width` and the `places` of the wanted columns, and its `fault` if a required one is missing."""
+    names = computed_once(F.transform(loose_cells("text"), unquote_cell))
+    from_end = (F.nullif(F.array_position(F.reverse("names"), name).cast("int"), F.lit(0)) for name in wanted)
+    missing = F.array_except(F.lit(list(required)).cast("array<string>"), "names")
+    fault = F.when(ends_in_quotes("text"), "has a quote that is never closed")
+    fault = fault.when(F.size(missing) > 0, F.format_string("lacks %s in its header", F.array_join(missing, ", ")))
+    return (
+        records.where("is_first")
+        .withColumn("names", names)
+        .withColumn("width", F.size("names"))
+        .withColumns({"places": F.array(*(F.col("width") - place for place in from_end)), "fault": fault})
+        .select("path", file_name("path").alias(SOURCE_FILE), "width", "places", "fault")
+    )
 
 
-def _read_layout(
-    files: CsvFiles, urls: list[str], names: tuple[str, ...], multiline: bool, wanted: list[str], lenient: bool
-) -> DataFrame:
-    """The `wanted` cells as text, the `SOURCE_FILE`, and the text of a `malformed` record if that is no error."""
-    places = {name: f"cell{place}" for place, name in enumerate(names)}
-    layout = ", ".join([*(f"cell{place} string" for place in range(len(names))), "malformed string"])
-    options = {"columnNameOfCorruptRecord": "malformed", "multiLine": "false", "enforceSchema": "true"}
-    if lenient:
-        options |= {"mode": "PERMISSIVE", "columnPruning": "false"}
-    if multiline:
-        records = csv_records(files.lines(urls)).where("text != ''")
-        headers = spill(records.groupBy("path").agg(F.min("line_no").alias("line_no"), F.max("piece").alias("pieces")))
-        if unclosed := headers.where("pieces > 0").first():
-            raise ValueError(f"A quote in {unquote(unclosed.path)} is never closed")
-        parsed = F.from_csv("text", layout, {**READ_OPTIONS["csv"], **options, "header": "false"})
-        rows = records.join(headers, ["path", "line_no"], "left_anti").select("path", F.inline(F.array(parsed)))
-    else:
-        rows = read_files(files.spark, files.readable(urls), layout, "csv", **options).select(files.url(), "*")
-    cells = (F.expr(places.get(name, "string(NULL)")).alias(name) for name in wanted)
-    return rows.select(*cells, file_name("path").alias(SOURCE_FILE), "malformed")
+def _with_layouts(records: DataFrame, layouts: DataFrame, broadcast: bool) -> DataFrame:
+    if broadcast:
+        return records.join(F.broadcast(layouts), "path")
+    records = records.withColumn("block", F.expr(f"line_no div {BLOCK_LINES}"))
+    copies = records.select("path", "block").distinct().join(layouts, "path")
+    return records.join(copies.hint("merge"), ["path", "block"])
+
+
+def _named_cells(records: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """The `wanted` cells as text, the `SOURCE_FILE`, and the text of a record that is `malformed`."""
+    picked = (F.get("cells", F.col("places")[index]).alias(name) for index, name in enumerate(wanted))
+    texts = (empty_to_null(unquote_cell(F.col("picked")[name])).alias(name) for name in wanted)
+    malformed = F.when((F.size("cells") != F.col("width")) | ends_in_quotes("text"), F.col("text"))
+    return (
+        records.withColumn("cells", computed_once(loose_cells("text")))
+        .withColumn("picked", F.struct(*picked))
+        .withColumn("texts", computed_once(F.struct(*texts)))
+        .select("texts.*", SOURCE_FILE, malformed.alias("malformed"))
+    )
 
 
 def _with_types(cells: DataFrame, wanted: StructType, keep_misfits: bool) -> DataFrame:
@@ -232,7 +171,8 @@ def _with_types(cells: DataFrame, wanted: StructType, keep_misfits: bool) -> Dat
         message = "%s holds '%s', which does not fit the column {}"
         errors = {name: F.raise_error(F.format_string(message.format(name), SOURCE_FILE, name)) for name in values}
         checked = (F.when(F.isnotnull(name), F.coalesce(values[name], errors[name])).alias(name) for name in values)
-        return cells.select(*checked, SOURCE_FILE)
+        refusal = F.format_string("%s holds '%.200s', which does not fit its header", SOURCE_FILE, "malformed")
+        return cells.where(F.isnull("malformed") | F.raise_error(refusal).cast("boolean")).select(*checked, SOURCE_FILE)
     misfits = [
         "if(malformed IS NOT NULL, ('cell_count', NULL, malformed), NULL)",
         *(f"if({name} IS NOT NULL AND typed.{name} IS NULL, ('type', '{name}', {name}), NULL)" for name in values),
