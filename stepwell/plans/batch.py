@@ -15,6 +15,7 @@ from stepwell.jobs.exports import load_exports
 from stepwell.jobs.history import RunHistory, publish_run
 from stepwell.jobs.indexed_extract import extract_by_index
 from stepwell.jobs.inferred_load import InferredLoad
+from stepwell.jobs.lookback_table import LookbackTable
 from stepwell.jobs.progress_table import ProgressTable
 from stepwell.jobs.reports import publish_report, refresh_kpi_page, run_cohort_analysis
 from stepwell.models.generators import ChatModel
@@ -249,6 +250,26 @@ def progress_weekly_upsert(
     return table.weekly_log()
 
 
+def progress_lookback_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    run_date: dt.date = RUN_DATE,
+    weeks: int = LOOKBACK_WEEKS,
+    out: str | None = None,
+) -> DataFrame:
+    """Roll the event log's new files into weekly slices, and publish from those the progress that a Monday's run sees.
+
+    `location` is the folder of Parquet files, by default the data folder's log. A later run with the same `out` reads
+    no event twice, whatever its run date and lookback.
+    """
+    out = output_folder(spark, out, "lookback-table")
+    table = LookbackTable(spark, out, read_funnel(spark, data_dir))
+    table.take_new_files(location or table_path(data_dir, "onboarding_events"))
+    return publish(table.progress(run_date, weeks), out, "progress")
+
+
 def event_archive_load(
     spark: SparkSession, data_dir: str, *, inbox: str | None = None, out: str | None = None
 ) -> DataFrame:

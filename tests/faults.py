@@ -1,6 +1,8 @@
-"""Stopping a job at its most awkward moment."""
+"""Stopping a job at its most awkward moment, and spoiling its input."""
 
+import os
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -25,3 +27,10 @@ def stop_before_commit(table: str, after: int = 0):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(Folder, "mark", mark_or_stop)
         yield
+
+
+def make_unreadable(file: Path) -> None:
+    """Corrupt a file on purpose, but keep its size and time, to show that it is not opened again."""
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
