@@ -4,9 +4,18 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from stepwell.operators.column_types import MIN_SHARE, READERS, data_records, file_headers, infer_columns, typed_records
+from stepwell.operators.column_types import (
+    MIN_SHARE,
+    READERS,
+    SPARK_TYPES,
+    data_records,
+    file_headers,
+    infer_columns,
+    typed_records,
+)
+from stepwell.operators.schemas import common_schema
 from stepwell.operators.uploads import join_uploads
 from stepwell.sources.batches import publish, publish_all, published_path
 from stepwell.sources.catalogs import catalog_rows
@@ -68,9 +77,23 @@ class InferredLoad:
         column that a file lacks, unless it is `required` (by default all are), in which case this raises.
         """
         wanted = StructType.fromDDL(schema)
+        return self._by_name(self.table("columns"), wanted, wanted.names if required is None else required)
+
+    def merged(self) -> DataFrame:
+        """The loaded records of all files as one table in their `common_schema`, which nobody has to declare.
+
+        Names are lower-cased, and a column that a file lacks is null. Where a column is widened to text, numbers take
+        Spark's spelling. More than `MAX_CATALOG_ROWS` different names are an error.
+        """
+        columns = self.table("columns").withColumn("column_name", F.lower("column_name"))
+        common = catalog_rows(common_schema(columns).orderBy("first_column_no", "column_name"))
+        wanted = StructType([StructField(row.column_name, SPARK_TYPES[row.column_type]) for row in common])
+        return self._by_name(columns, wanted, required=())
+
+    def _by_name(self, columns: DataFrame, wanted: StructType, required: Collection[str]) -> DataFrame:
         places = (F.max(F.when(F.col("column_name") == name, F.col("column_no") - 1)) for name in wanted.names)
-        layouts = self.table("columns").groupBy("upload_id", "file_name")
-        needed = F.lit(list(wanted.names if required is None else required)).cast("array<string>")
+        layouts = columns.groupBy("upload_id", "file_name")
+        needed = F.lit(list(required)).cast("array<string>")
         missing = F.array_except(needed, F.collect_set("column_name")).alias("missing")
         layouts = materialize(layouts.agg(F.array(*places).alias("places"), missing))
         if lacking := layouts.where("size(missing) > 0").orderBy("file_name").first():

@@ -9,6 +9,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
 from stepwell.functions.columns import computed_once
 from stepwell.functions.dates import iso_date
@@ -20,6 +21,7 @@ MIN_SHARE = 0.9
 
 # Each type, and how it reads a trimmed cell. Null means that the cell does not fit.
 READERS = {"integer": to_integer, "decimal": to_number, "date": iso_date, "text": empty_to_null}
+SPARK_TYPES = {"integer": LongType(), "decimal": DoubleType(), "date": DateType(), "text": StringType()}
 
 # The files' types are broadcast, at a byte per column and about this many per file, while they fit the bound.
 MAX_BROADCAST_BYTES = 64 * 2**20

@@ -6,8 +6,9 @@ from stepwell.jobs.dashboards import dashboard_tables, detail_tables
 from stepwell.jobs.inferred_load import InferredLoad
 from stepwell.jobs.uploads import UploadRules, WorkspaceDatasets, ingest_uploads, publish_if_usable, with_refusals
 from stepwell.operators import uploads
-from stepwell.operators.column_types import MIN_SHARE
+from stepwell.operators.column_types import MIN_SHARE, data_records, file_headers, infer_columns
 from stepwell.operators.insights import CARD_COLUMNS, cards_with_evidence
+from stepwell.operators.schemas import common_schema, schema_changes
 from stepwell.operators.uploads import UPLOAD_SCOPE
 from stepwell.plans.inputs import output_folder, upload_rules
 from stepwell.settings import Assumptions
@@ -16,6 +17,7 @@ from stepwell.sources.catalogs import read_aliases, read_funnel
 from stepwell.sources.csv_files import CsvFiles
 from stepwell.sources.tables import read_table
 from stepwell.sources.upload_files import as_uploads, overflow_pieces, read_upload_files
+from stepwell.workspace import materialize, spill
 
 
 def upload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +123,18 @@ def csv_inferred_load(
     return InferredLoad(spark, output_folder(spark, out, "inferred")).load(data_dir, min_share).drop("upload_id")
 
 
+def upload_common_schema(spark: SparkSession, data_dir: str, *, min_share: float = MIN_SHARE) -> DataFrame:
+    """Give each workspace the one schema that holds all its uploads, and show where their inferred types disagree."""
+    workspaces = read_table(spark, data_dir, "uploads").select("upload_id", "workspace_id")
+    return common_schema(_inferred_columns(spark, data_dir, min_share).join(workspaces, "upload_id"), "workspace_id")
+
+
+def upload_schema_drift(spark: SparkSession, data_dir: str, *, min_share: float = MIN_SHARE) -> DataFrame:
+    """List the columns that each upload added, removed or retyped against its workspace's previous upload."""
+    columns = spill(_inferred_columns(spark, data_dir, min_share))
+    return schema_changes(columns, read_table(spark, data_dir, "uploads"), read_aliases(spark, data_dir))
+
+
 def upload_checked_publish(
     spark: SparkSession, data_dir: str, *, csv: str | None = None, min_used_pct: int = 0, out: str | None = None
 ) -> DataFrame:
@@ -137,6 +151,12 @@ def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.read_fields(read_table(spark, data_dir, "upload_lines"), read_aliases(spark, data_dir))
 
 
+def _inferred_columns(spark: SparkSession, data_dir: str, min_share: float) -> DataFrame:
+    lines = read_table(spark, data_dir, "upload_lines")
+    headers = materialize(file_headers(lines))
+    return infer_columns(data_records(lines, headers), headers, min_share)
+
+
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.classify_lines(_fields(spark, data_dir), read_funnel(spark, data_dir))
 
