@@ -12,7 +12,6 @@ from stepwell.jobs.uploads import UploadRules, publish_if_usable
 from stepwell.plans.uploads import upload_checked_publish
 from stepwell.sources.batches import Superseded, pointed_path, publish
 from stepwell.sources.files import Folder
-from stepwell.workspace import shared_folder
 from tests.tables import data_folder, table, upload
 
 
@@ -94,10 +93,11 @@ def test_a_file_is_counted_as_it_is_written_and_an_unusable_one_publishes_nothin
     assert as_a_plain_reader(out, "dataset", "channel") == ["A", "B"]
 
 
-def test_counting_while_writing_stores_no_copy_of_the_lines_and_copes_with_none(spark, out):
-    lines, scratch = table("upload_lines", upload(1, "channel,launched", "A,yes", ",no")), Path(shared_folder(spark))
-    before = set(scratch.rglob("*"))
+def test_counting_while_writing_stores_no_copy_of_the_lines_and_copes_with_none(out, monkeypatch):
+    lines = table("upload_lines", upload(1, "channel,launched", "A,yes", ",no"))
+    # Other sessions may write to the shared folder too, so the ways into it are watched instead of its files.
+    monkeypatch.setattr("stepwell.workspace.shared_folder", lambda _: pytest.fail("A copy was stored"))
+    monkeypatch.setattr(type(lines), "checkpoint", lambda _: pytest.fail("A copy was stored"))
     assert publish_if_usable(lines.where(F.lit(False)), UploadRules(), out).first()[:3] == (0, 0, 0)
     assert not Path(out, "dataset", "CURRENT").exists()
     assert publish_if_usable(lines, UploadRules(), out, min_used_pct=50).first() == (2, 1, 1, 1, 0, 0, None)
-    assert set(scratch.rglob("*")) <= before
