@@ -7,11 +7,11 @@ is a projection without a join. Equal merchants are merged into one weighted exa
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.functions.dates import instant
@@ -19,7 +19,7 @@ from stepwell.functions.rates import settled
 from stepwell.funnel import Funnel
 from stepwell.operators.journeys import COMPLETION_WINDOW
 from stepwell.settings import ATTRIBUTES
-from stepwell.workspace import materialize
+from stepwell.workspace import materialize, new_folder
 
 FEATURES = ("channel", *ATTRIBUTES)
 HASH_SLOTS = 2**16
@@ -134,7 +134,19 @@ def _probabilities(examples: DataFrame, rows: DataFrame) -> DataFrame:
     examples, total, constant = _prepared(examples)
     if constant is not None:
         return rows.withColumn("score", F.lit((constant * total + 1) / (total + 2)))
-    model = LogisticRegression(regParam=LOGISTIC_PENALTY / total, **FITTING).fit(examples)
+    fitted = LogisticRegression(regParam=LOGISTIC_PENALTY / total, **FITTING).fit(examples)
+    model = _without_summary(rows.sparkSession, fitted)
     probability = vector_to_array(F.col("probability"))[1]
     score = F.least(F.greatest(probability, F.lit(LEAST_PROBABILITY)), F.lit(1 - LEAST_PROBABILITY))
     return model.transform(_hashed(rows)).withColumn("score", score)
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model as it is stored: its coefficients and settings alone.
+
+    A fresh model takes its training summary along to the tasks that score, and the summary holds the session. Spark
+    cannot serialize a session in which any job has used an `Observation`.
+    """
+    path = new_folder(spark, "model")
+    model.write().session(spark).save(path)
+    return LogisticRegressionModel.read().session(spark).load(path)

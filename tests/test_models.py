@@ -10,6 +10,7 @@ from unittest.mock import Mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from stepwell import ONBOARDING
@@ -20,7 +21,7 @@ from stepwell.plans import models
 from stepwell.plans.models import SCORE_FROM
 from stepwell.sources.tables import read_table
 from tests.compare import assert_same_rows, connect
-from tests.tables import LAUNCH, SIGNUP, VERIFY, cohort, event, merchants, table, week
+from tests.tables import LAUNCH, SIGNUP, VERIFY, cohort, data_folder, event, merchants, table, week
 
 
 def query(data_dir: str, sql: str) -> pd.DataFrame:
@@ -307,6 +308,20 @@ def test_early_scores_cover_the_right_merchants_and_rank_them_well(spark, data_d
         assert area_under_roc >= 0.78
 
 
+@pytest.mark.parametrize("plan", [models.early_launch_score, models.activation_propensity])
+def test_scores_are_the_same_after_a_job_in_the_session_has_observed_metrics(spark, tmp_path, plan):
+    signups = [event(1, "a", SIGNUP, 0), event(2, "b", SIGNUP, 0, channel="B"), event(3, "recent", SIGNUP, 850)]
+    export = cohort("A", 0, 4, 5) + cohort("B", 0, 1, 3) + cohort("A", 5, 0, 1)
+    folder = data_folder(tmp_path, onboarding_events=[*signups, event(4, "a", LAUNCH, 48)], merchant_export=export)
+    session, observation = spark.newSession(), Observation()
+    before = plan(session, folder, score_from=week(5)).collect()
+
+    session.range(3).observe(observation, F.count("*").alias("n")).collect()
+    assert observation.get == {"n": 3}
+    assert plan(session, folder, score_from=week(5)).collect() == before
+    assert len(before) == 1 and 0.5 < before[0][-1] < 1
+
+
 def test_first_day_features_hold_only_what_had_arrived():
     rows = [
         event(1, "a", SIGNUP, 0, device="Phone"),
