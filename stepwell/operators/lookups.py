@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A batch's keys are broadcast as a Bloom filter of at most this many 64-bit words, whatever their number or length.
@@ -18,9 +18,23 @@ def candidates(stored: DataFrame, batch: DataFrame, key: str, filter_words: int
     No matching row is lost, but others can remain for the caller's own join to drop.
     """
     lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    words, may_match = _key_filter(batch, key, filter_words)
+    return stored.where(F.col(key).between(lowest, highest)).join(words, may_match, "left_semi")
+
+
+def split_candidates(
+    rows: DataFrame, batch: DataFrame, key: str, filter_words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Part `rows`, without shuffling them, into those that may share their `key` with the batch and all others."""
+    words, may_match = _key_filter(batch, key, filter_words)
+    return rows.join(words, may_match, "left_semi"), rows.join(words, may_match, "left_anti")
+
+
+def _key_filter(batch: DataFrame, key: str, filter_words: int) -> tuple[DataFrame, Column]:
+    """The Bloom filter of the batch's keys, and the join condition under which a row passes it."""
     word = F.pmod(F.xxhash64(key), F.lit(filter_words))
     single_bits = (F.expr(f"shiftleft(1L, hash({key}) >> {6 * index})") for index in range(BITS_PER_KEY))
     bits = reduce(lambda some, more: some.bitwiseOR(more), single_bits)
     words = batch.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     may_match = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
-    return stored.where(F.col(key).between(lowest, highest)).join(F.broadcast(words), may_match, "left_semi")
+    return F.broadcast(words), may_match

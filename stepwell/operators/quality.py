@@ -51,14 +51,17 @@ def daily_quality(archive: DataFrame, discards: DataFrame, funnel: Funnel) -> Da
     `discards` hold `event_id` and `n_discarded`, for the few events that were delivered again.
     """
     repeats = discards.groupBy("event_id").agg(F.sum("n_discarded").alias("n_discarded"))
+    # Two flags take the place of the name and the times before the join, which may have to shuffle every event.
+    unmapped = ~F.col("event_name").isin(funnel.event_names)
     return (
-        archive.join(repeats, "event_id", "left")
+        archive.select("event_id", "event_date", "user_id", unmapped.alias("unmapped"), is_late().alias("late"))
+        .join(repeats, "event_id", "left")
         .groupBy("event_date")
         .agg(
             F.count("*").alias("n_events"),
             F.count_distinct("user_id").alias("n_merchants"),
-            F.count_if(~F.col("event_name").isin(funnel.event_names)).alias("n_unmapped"),
-            F.count_if(is_late()).alias("n_late"),
+            F.count_if("unmapped").alias("n_unmapped"),
+            F.count_if("late").alias("n_late"),
             F.expr("coalesce(sum(n_discarded), 0) AS n_duplicates"),
         )
     )

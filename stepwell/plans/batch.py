@@ -36,6 +36,9 @@ from stepwell.sources.file_index import EventFileIndex
 from stepwell.sources.tables import EVENTS, EXPORT, EXPORT_ESSENTIALS, read_table, table_path
 from stepwell.streaming.archive import EventArchive
 
+# JSON repeats its field names in every line, so it is compressed. One task reads a whole gzip file, so they stay small.
+DELIVERY_FILES = {"compression": "gzip", "maxRecordsPerFile": 250_000}
+
 
 def progress_extract(
     spark: SparkSession,
@@ -275,12 +278,12 @@ def event_archive_load(
 ) -> DataFrame:
     """Load JSON-lines deliveries into the event archive without duplicates, and report each day's quality.
 
-    Without `inbox`, the folder's event log is written out as JSON lines, once per archive, and those are loaded.
+    Without `inbox`, the folder's event log is written as gzipped JSON lines, once per archive, and those are loaded.
     """
     out = output_folder(spark, out, "archive")
     archive = EventArchive(spark, out)
     if not inbox:
-        deliveries = BatchTable(spark, f"{out}/deliveries", EVENTS, "json")
+        deliveries = BatchTable(spark, f"{out}/deliveries", EVENTS, "json", DELIVERY_FILES)
         deliveries.commit(0, read_table(spark, data_dir, "onboarding_events"))
         inbox = deliveries.folders()[0]
     archive.load(inbox)

@@ -4,10 +4,10 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.sources.files import Folder, no_rows, read_files, writer
@@ -39,6 +39,7 @@ class BatchTable:
     path: str
     schema: str | None = None
     fmt: str = "parquet"
+    write_options: Mapping[str, str | int] = field(default_factory=dict, compare=False)
 
     def folders(self, batch_ids: Iterable[int] | None = None) -> dict[int, str]:
         """The folders of all finished batches, or of those among the given ones, in batch order."""
@@ -76,14 +77,14 @@ class BatchTable:
     def rewrite(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch in place of any earlier write of it."""
         write = self._new_write([batch_id])
-        writer(rows, self.fmt).save(f"{self.path}/{write}/batch={batch_id}")
+        self._writer(rows).save(f"{self.path}/{write}/batch={batch_id}")
         self._mark(write, batch_id)
 
     def put(self, batch_ids: Iterable[int], rows: DataFrame) -> None:
         """Store or replace several batches with one write. Each row names its batch in `batch_id`."""
         batch_ids = sorted(batch_ids)
         write = self._new_write(batch_ids)
-        writer(rows.withColumn("batch", F.col("batch_id")), self.fmt).partitionBy("batch").save(f"{self.path}/{write}")
+        self._writer(rows.withColumn("batch", F.col("batch_id"))).partitionBy("batch").save(f"{self.path}/{write}")
         for batch_id in batch_ids:
             Folder(self.spark, f"{self.path}/{write}/batch={batch_id}").create()
             self._mark(write, batch_id)
@@ -98,7 +99,7 @@ class BatchTable:
         write = _write_after(self._begun_writes())
         Folder(self.spark, f"{self.path}/{write}").create()
         edition = self.next_id()
-        writer(rows, self.fmt).save(f"{self.path}/{write}/batch={edition}")
+        self._writer(rows).save(f"{self.path}/{write}/batch={edition}")
         if check:
             check()
         if max(self._begun_writes()) != write:
@@ -122,6 +123,9 @@ class BatchTable:
         last = self.last_id(before)
         return self.read([] if last is None else [last])
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return writer(rows, self.fmt).options(**self.write_options)
+
     def _shelves(self) -> list[int]:
         return sorted(map(int, Folder(self.spark, f"{self.path}/_done").names()))
 

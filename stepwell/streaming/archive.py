@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.funnel import Funnel
-from stepwell.operators.lookups import candidates
+from stepwell.operators.lookups import candidates, split_candidates
 from stepwell.operators.quality import daily_quality, first_deliveries
 from stepwell.sources.batches import BatchTable, commit_together
 from stepwell.sources.files import Folder, no_rows, read_files
@@ -44,20 +44,28 @@ class EventArchive(StreamJob):
         return stream.withColumn("unreadable", F.coalesce(broken, as_text))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merged = materialize(first_deliveries(batch, ["event_id", "unreadable"]))
-        firsts = merged.where("unreadable IS NULL")
-        stored = candidates(self.read(), firsts, "event_id").selectExpr("event_id", "received_ts AS stored_ts")
+        deliveries = materialize(batch)
+        readable, broken = deliveries.where("unreadable IS NULL"), deliveries.where("unreadable IS NOT NULL")
+
+        # The ids alone show which deliveries have to meet. The others are shuffled only once, to their date.
+        repeated = materialize(readable.groupBy("event_id").count().where("count > 1"))
+        rivals, singles = split_candidates(readable, repeated, "event_id")
+        merged = materialize(first_deliveries(rivals.unionByName(broken), ["event_id", "unreadable"]))
+        winners = merged.where("unreadable IS NULL")
+        firsts = singles.unionByName(winners.drop("n_deliveries"))
+
+        stored = candidates(self.read(), readable, "event_id").selectExpr("event_id", "received_ts AS stored_ts")
         seen = materialize(stored.join(firsts.select("event_id", "received_ts"), "event_id"))
 
         # Discards are committed before the archive changes, so a replay cannot take its own rows for repeats.
-        repeats = firsts.where("n_deliveries > 1").selectExpr("event_id", "n_deliveries - 1 AS n_discarded")
+        repeats = winners.where("n_deliveries > 1").selectExpr("event_id", "n_deliveries - 1 AS n_discarded")
         discards = repeats.unionByName(seen.selectExpr("event_id", "1L AS n_discarded"))
         superseded = seen.where("stored_ts > received_ts").selectExpr("event_id", "stored_ts AS received_ts")
         unreadable = merged.select("unreadable", "n_deliveries").dropna()
         commit_together(batch_id, {self._discards: discards, self._superseded: superseded, self.quarantine: unreadable})
 
         additions = firsts.join(seen.where("stored_ts <= received_ts"), "event_id", "left_anti")
-        dated = additions.drop("unreadable", "n_deliveries").withColumn("event_date", F.col("event_ts").cast("date"))
+        dated = additions.drop("unreadable").withColumn("event_date", F.col("event_ts").cast("date"))
         dated.hint("rebalance", "event_date").write.parquet(self._table.path, "append", "event_date")
 
     def read(self) -> DataFrame:

@@ -1,17 +1,20 @@
 """What the batch jobs store, and how they behave when they are repeated or stopped."""
 
 import csv
+import gzip
 import json
 from contextlib import nullcontext
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from stepwell import ONBOARDING
 from stepwell.jobs.history import RunHistory
 from stepwell.jobs.progress_table import ProgressTable
-from stepwell.operators.lookups import candidates
+from stepwell.operators.lookups import candidates, split_candidates
 from stepwell.operators.progress import merchant_progress
+from stepwell.operators.quality import first_deliveries
 from stepwell.plans import batch, views
 from stepwell.plans.sql import statement
 from stepwell.sources import batches
@@ -191,3 +194,30 @@ def test_the_archive_sets_broken_lines_aside_and_loads_the_rest(spark, tmp_path,
     archive.load(f"{tmp_path}/inbox")
     assert dict(archive.quarantine.read().collect()) == dict(zip(broken, [2, 1, 1]))
     assert archive.quality(ONBOARDING).collect() == [(hour(0).date(), 1, 1, 0, 0, 0)]
+
+
+def test_the_archive_lays_its_deliveries_down_as_compressed_json_lines(spark, tmp_path, out):
+    rows = [event(number, str(number), SIGNUP, number / 100) for number in range(2000)]
+    days = batch.event_archive_load(spark, data_folder(tmp_path / "data", onboarding_events=rows), out=out)
+    assert days.collect() == [(hour(0).date(), 2000, 2000, 0, 0, 0)]
+    stored = b"".join(file.read_bytes() for file in Path(out).glob("deliveries/*/batch=0/part-*"))
+    text = gzip.decompress(stored)
+    assert sorted(json.loads(line)["event_id"] for line in text.splitlines()) == list(range(2000))
+    assert len(stored) < len(text) / 5
+
+
+def test_the_archive_merges_only_the_deliveries_of_repeated_events(spark, out, monkeypatch):
+    monkeypatch.setattr("stepwell.streaming.archive.first_deliveries", merge := Mock(wraps=first_deliveries))
+    rows = [event(number, "a", SIGNUP, 0, received=5) for number in range(500)] + [event(7, "b", SIGNUP, -1)]
+    archive = EventArchive(spark, out)
+    archive.apply(archive.transform(table("onboarding_events", rows)), 0)
+    assert merge.call_args.args[0].count() == 2
+    days = [(hour(-1).date(), 1, 1, 0, 0, 1), (hour(0).date(), 499, 1, 0, 0, 0)]
+    assert_same_rows(archive.quality(ONBOARDING).collect(), days)
+
+
+@pytest.mark.parametrize("filter_words", [1, 50, 10_000])
+def test_parting_rows_by_a_batch_loses_and_doubles_none_however_full_the_filter(spark, filter_words):
+    parts = split_candidates(spark.range(5000), spark.range(0, 5000, 10), "id", filter_words)
+    maybe, others = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(maybe + others) == list(range(5000)) and all(key % 10 for key in others)
