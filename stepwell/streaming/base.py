@@ -27,6 +27,9 @@ class StreamJob(ABC):
     # How far a row may have arrived before one of an earlier batch. None if the job copes with any order.
     max_disorder: dt.timedelta | None = None
 
+    # Whether the job makes several rows of each one that it reads. A feed then sizes its tasks by rows, not by bytes.
+    multiplies_rows = False
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path, self.checkpoint = spark, path, f"{path}/checkpoint"
 

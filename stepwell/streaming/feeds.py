@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.functions.dates import instant
+from stepwell.session import session_settings
 from stepwell.sources.batches import BatchTable, CompactedLog
 from stepwell.sources.files import Folder, no_rows, read_files
 from stepwell.sources.tables import SCHEMAS, table_path
@@ -21,6 +22,11 @@ from stepwell.streaming.replay import WAVES, History
 # One row per source file: its table, a hash of its size and time, and the waves and latest arrival of its load.
 LOAD_SCHEMA = "source string, path string, version bigint, first_wave bigint, end_wave bigint, reached timestamp_ntz"
 
+ROWS_PER_FILE = 250_000
+
+# A staging task keeps a file open for each wave. Only if it meets this many does it sort its rows by wave instead.
+OPEN_FILES = 16
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -58,7 +64,8 @@ class _Inbox:
 
     def __init__(self, job: StreamJob, feeds: Sequence[Feed]) -> None:
         self._job, self._spark, self._path = job, job.spark, f"{job.path}/inbox"
-        self._waves = {feed: BatchTable(job.spark, f"{self._path}/{feed.table}") for feed in feeds}
+        small = {"maxRecordsPerFile": ROWS_PER_FILE}
+        self._waves = {feed: BatchTable(job.spark, f"{self._path}/{feed.table}", write_options=small) for feed in feeds}
         self._loads = CompactedLog(job.spark, f"{self._path}/loads", LOAD_SCHEMA, "path")
         first, end = self._loads.read().agg(F.max("first_wave"), F.max("end_wave")).first()
         self.last_load = range(first or 0, end or 0)
@@ -74,7 +81,8 @@ class _Inbox:
         for feed, staged in self._waves.items():
             history = History(self._job.needed(feed.read(self._spark, paths[feed])), feed.clock, count)
             self._require_order(feed, history)
-            staged.put(waves, history.in_waves().withColumn("batch_id", F.col("wave") + waves.start).drop("wave"))
+            with session_settings(self._spark, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES}):
+                staged.put(waves, history.in_waves().withColumn("batch_id", F.col("wave") + waves.start).drop("wave"))
             stored = replace(staged, schema=f"{feed.read(self._spark).schema.toDDL()}, batch_id int")
             self._job.stage(waves, stored.read(waves))
             reached = instant(history.last) if history.last else F.lit(None).cast("timestamp_ntz")
@@ -91,9 +99,22 @@ class _Inbox:
                 file_stream(self._spark, staged.folders([wave])[wave], feed.read(self._spark).schema.toDDL())
                 for feed, staged in self._waves.items()
             ]
-            self._job.drain_wave(wave, *streams)
+            with session_settings(self._spark, self._tasks_by_rows(wave) if self._job.multiplies_rows else {}):
+                self._job.drain_wave(wave, *streams)
             delivered.mark(str(wave))
 
+    def _tasks_by_rows(self, wave: int) -> dict[str, str | int]:
+        """Settings under which a task reads one staged file, and the state has a partition per file's worth of rows.
+
+        Spark keeps the number of state partitions that a job's first batch had.
+        """
+        rows = sum(replace(staged, schema="batch_id int").read([wave]).count() for staged in self._waves.values())
+        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        return {
+            "spark.sql.files.openCostInBytes": self._spark.conf.get("spark.sql.files.maxPartitionBytes"),
+            "spark.sql.shuffle.partitions": max(partitions, rows // ROWS_PER_FILE),
+        }
+
     def _covered(self, feed: Feed) -> DataFrame:
         return self._loads.read().where(F.col("source") == feed.table)
 

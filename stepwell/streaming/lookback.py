@@ -46,6 +46,8 @@ class LookbackProgress(StreamJob):
     that turns up after that counts only in the coming runs. A job keeps the schedule that it was started with.
     """
 
+    multiplies_rows = True
+
     def __init__(
         self,
         spark: SparkSession,

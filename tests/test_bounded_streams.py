@@ -4,11 +4,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stepwell import ONBOARDING
+from stepwell.plans import streams
+from stepwell.plans.sql import statement
+from stepwell.streaming import feeds
 from stepwell.streaming.distinct_weeks import DistinctWeeks
 from stepwell.streaming.lookback import LookbackProgress
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stop_before_commit
 from tests.tables import LAUNCH, SIGNUP, VERIFY, event, hour, week
 
@@ -58,6 +62,34 @@ def test_ten_times_the_history_leaves_no_more_merchants_in_the_state(spark, out,
     assert sizes == [60, 60] and job.current().count() == 40
 
 
+@pytest.mark.parametrize("size", [100, 1000])
+def test_ten_times_the_events_give_no_task_of_the_lookback_more_to_read(spark, out, arrive, monkeypatch, size):
+    def count_per_task(batch, batch_id):
+        per_task.extend(row["count"] for row in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    session, per_task = spark.newSession(), []
+    session.conf.set("spark.sql.files.minPartitionNum", "2")
+    job = LookbackProgress(session, out, ONBOARDING, week(1), week(2))
+    monkeypatch.setattr(feeds, "ROWS_PER_FILE", 50)
+    monkeypatch.setattr(job, "transform", lambda stream: stream)
+    monkeypatch.setattr(job, "apply", count_per_task)
+    feeds.run_feeds(job, arrive([event(key, str(key), SIGNUP, 9) for key in range(size)]), [streams.EVENTS], waves=1)
+    assert sum(per_task) == size and max(per_task) == 50
+
+
+def test_the_lookback_sizes_its_state_by_the_first_wave_and_restores_the_session(spark, out, arrive, monkeypatch):
+    monkeypatch.setattr(feeds, "ROWS_PER_FILE", 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    settings = session.conf.getAll
+    for hours in (range(200), range(200, 500)):
+        folder = arrive([event(at, str(at % 70), (SIGNUP, VERIFY, LAUNCH)[at % 3], at) for at in hours])
+        runs = streams.stream_lookback_progress(session, folder, waves=1, out=out)
+    assert_matches_sql(runs, statement("stream_lookback_progress"), folder)
+    assert len(list(Path(out).glob("checkpoint/state/0/[0-9]*"))) == 4
+    assert session.conf.getAll == settings
+
+
 def test_the_lookback_refuses_another_schedule_and_only_disorder_that_reaches_a_final_run(spark, out):
     job = LookbackProgress(spark, out, ONBOARDING, week(1), week(2))
     assert job.copes_with(hour(0), hour(WEEK + 7.9)) and job.copes_with(hour(WEEK + 8), hour(2 * WEEK))
