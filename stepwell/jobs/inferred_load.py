@@ -20,7 +20,7 @@ from stepwell.operators.uploads import join_uploads
 from stepwell.sources.batches import publish, publish_all, published_path
 from stepwell.sources.catalogs import catalog_rows
 from stepwell.sources.csv_files import CsvFiles, as_type
-from stepwell.sources.upload_files import as_uploads, overflow_pieces
+from stepwell.sources.upload_files import as_uploads, leading_lines, overflow_pieces
 from stepwell.workspace import materialize
 
 
@@ -41,7 +41,8 @@ class InferredLoad:
         """Replace the tables with those of the file, folder or glob `source`. Return `columns` with the file names."""
         folder = CsvFiles(self._spark, source)
         uploads, lines = as_uploads(folder)
-        headers = materialize(file_headers(lines))
+        names = uploads.select("upload_id", "file_name")
+        headers = materialize(file_headers(leading_lines(folder)))
         records = data_records(lines, headers)
         columns = materialize(infer_columns(records, headers, min_share))
         typed = publish(typed_records(records, columns), self._path, "records")
@@ -53,8 +54,8 @@ class InferredLoad:
         error = """CASE WHEN header_no IS NULL THEN 'The file has no header.'
                         WHEN names IS NULL THEN 'The quoting of the header is broken.' END AS error"""
         tables = {
-            "files": uploads.join(headers, "upload_id", "left").selectExpr("upload_id", "file_name", error),
-            "columns": uploads.select("upload_id", "file_name").join(columns, "upload_id"),
+            "files": names.join(headers, "upload_id", "left").selectExpr("upload_id", "file_name", error),
+            "columns": names.join(columns, "upload_id"),
             "quarantine": misfits.unionByName(bad.withColumnRenamed("line_text", "raw_text"), allowMissingColumns=True),
         }
         return publish_all(tables, self._path)["columns"]

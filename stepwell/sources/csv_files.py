@@ -58,7 +58,8 @@ class CsvFiles:
         files = self.spark.read.load(self._readable, "binaryFile")
         urls = [self._originals.get(url.rpartition("/")[2], url) for url in files.inputFiles()]
         listed = self.spark.createDataFrame(pa.table({"path": pa.array(urls, pa.string())}))
-        times = files.select(file_id(self.url()), in_utc("modificationTime").alias("uploaded_ts"))
+        # With one row per id, Spark leaves out the join and its scan for a reader that needs only the names.
+        times = files.groupBy(file_id(self.url())).agg(F.max(in_utc("modificationTime")).alias("uploaded_ts"))
         return listed.select(file_id("path"), file_name("path").alias("file_name")).join(times, "upload_id", "left")
 
     def lines(self) -> DataFrame:

@@ -3,7 +3,7 @@
 Whether a line starts inside quotes depends on all lines before it. But a line can only keep that state, flip it or set
 it, and so can a whole block of lines. The task that reads a block therefore works it out for both ways of entering it.
 One row per block then passes through a task per file, which settles the way. Only the lines of records that span
-several lines are shuffled; every other line is a record where it lies.
+several lines are shuffled, and with them those that lead a file; every other line is a record where it lies.
 """
 
 from collections.abc import Iterator
@@ -35,7 +35,9 @@ def csv_records(
 ) -> DataFrame:
     """Every record of `CsvFiles.lines`: its file's `path`, the `line_no` on which it starts, and its `text`.
 
-    `is_first` marks each file's first record that is not blank. The files are read once.
+    `is_first` marks each file's first record that is not blank, and `is_leading` that one and the blank ones before it.
+    The files are read once. If records span lines, the leading ones are set apart in the pass that joins those, so
+    that a filter on either mark needs no further pass over all lines.
 
     A quote that is never closed takes the rest of its file into one record, which may be too large for a row. It comes
     in pieces of about `piece_bytes`, to be joined by line feeds in the order of `piece`. Every record has a piece 0.
@@ -46,19 +48,20 @@ def csv_records(
     entries = F.broadcast(entries) if (size or 0) <= max_broadcast_bytes else entries.hint("merge")
     placed = scanned.join(entries, "block_id").withColumn("states", F.expr("shiftright(states, 2 * int(entered_open))"))
     placed = placed.selectExpr(
-        *("path", "block", "row", "row <=> first_row AS is_first"),
+        *("path", "block", "row", "row <=> first_row AS is_first", "row <= leading_rows AS is_leading"),
         f"if(states & {_STARTS_OPEN} = 0, lines_before + row, NULL) AS line_no",
         f"states & {_ENDS_OPEN} != 0 AS open",
         # Every record loses one final carriage return below. One that no line feed follows is text, and must survive.
         r"if(row = unended_row, text || '\r', text) AS text",
     )
     is_whole = F.expr("line_no IS NOT NULL AND NOT open")
-    records = _ended(placed.where(is_whole))
     if not any_open:
-        return records
+        return _ended(placed.where(is_whole))
 
+    set_apart = ~is_whole | F.col("is_leading")
+    records = _ended(placed.where(~set_apart).withColumns({"is_first": F.lit(False), "is_leading": F.lit(False)}))
     in_block = Window.partitionBy("path", "block").orderBy("row")
-    started = placed.where(~is_whole).withColumn("line_no", F.max("line_no").over(in_block))
+    started = placed.where(set_apart).withColumn("line_no", F.max("line_no").over(in_block))
     parts = spill(_joined(started, ["path", "block"], "row", "open"))
     crossing = _ended(_across_blocks(parts.where(~is_whole), piece_bytes), "piece", "goes_on")
     return records.union(_ended(parts.where(is_whole))).union(spill(crossing))
@@ -108,14 +111,7 @@ def _quote_states(lines: pa.RecordBatch, opens: np.ndarray, entered: bool, carri
 
 def _entries(scanned: DataFrame) -> DataFrame:
     """What each block learns from the others of its file, above all whether it is entered inside quotes."""
-    sums = scanned.groupBy("block_id").agg(
-        F.max_by("states", "row").alias("last_states"),
-        F.bit_or("states").alias("all_states"),
-        F.count("*").alias("n_lines"),
-        F.sum("n_bytes").alias("n_bytes"),
-        F.expr("min(if(blank, NULL, row)) AS filled_row"),
-    )
-    blocks = scanned.where("row = 1").select("block_id", "origin.*").join(sums.hint("merge"), "block_id")
+    blocks = _block_sums(scanned)
     in_file = Window.partitionBy("path").orderBy("block")
     from_outside, from_inside = (F.expr(f"last_states & {_ENDS_OPEN << shift} != 0") for shift in (0, 2))
     blocks = blocks.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(in_file) % 2 == 1)
@@ -126,15 +122,40 @@ def _entries(scanned: DataFrame) -> DataFrame:
     # A line feed per line overshoots a file that lacks the last one. A byte-order mark's 3 bytes are in no line.
     overshoot = F.sum("n_bytes").over(in_file) - F.col("size")
     lacks_line_end = F.lead("block").over(in_file).isNull() & overshoot.isin(1, 1 - 3)
+    after_text = F.count("filled_row").over(in_file.rowsBetween(Window.unboundedPreceding, -1)) > 0
     return blocks.select(
         *("block_id", "path", "block", "entered_open"),
         F.expr(f"shiftright(all_states, 2 * int(entered_open)) & {_ENDS_OPEN} != 0 AS has_open"),
         (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("lines_before"),
         F.when(F.count("filled_row").over(in_file) == 1, F.col("filled_row")).alias("first_row"),
+        F.when(after_text, 0).otherwise(F.coalesce("filled_row", "n_lines")).alias("leading_rows"),
         F.when(lacks_line_end, F.col("n_lines")).alias("unended_row"),
     )
 
 
+def _block_sums(scanned: DataFrame) -> DataFrame:
+    """Each block's origin and measures, from one scan.
+
+    An aggregate that holds a path would sort all lines. As a key, it only parts a block's first line from the rest.
+    """
+    halves = scanned.groupBy("block_id", "origin").agg(
+        F.max_by("states", "row").alias("last_states"),
+        F.bit_or("states").alias("all_states"),
+        F.count("*").alias("n_lines"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.expr("min(if(blank, NULL, row)) AS filled_row"),
+    )
+    blocks = halves.groupBy("block_id").agg(
+        F.max("origin").alias("origin"),
+        F.max_by("last_states", F.isnull("origin")).alias("last_states"),
+        F.bit_or("all_states").alias("all_states"),
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.min("filled_row").alias("filled_row"),
+    )
+    return blocks.select("*", "origin.*").drop("origin")
+
+
 def _across_blocks(parts: DataFrame, piece_bytes: int) -> DataFrame:
     """Join the parts of records that cross blocks. Only their sizes pass through the task of their file."""
     keys = ["path", "block", "starts"]
@@ -153,11 +174,11 @@ def _across_blocks(parts: DataFrame, piece_bytes: int) -> DataFrame:
 def _joined(parts: DataFrame, keys: list[str], position: str, ending: str) -> DataFrame:
     """One row for the parts that share a `line_no`, with the `ending` of the last."""
     text = F.expr(rf"array_join(sort_array(collect_list(struct({position}, text))).text, '\n') AS text")
-    flags = F.max_by(ending, position).alias(ending), F.max("is_first").alias("is_first")
-    return parts.groupBy(*keys, "line_no").agg(text, *flags)
+    marks = (F.max(name).alias(name) for name in ("is_first", "is_leading"))
+    return parts.groupBy(*keys, "line_no").agg(text, F.max_by(ending, position).alias(ending), *marks)
 
 
 def _ended(records: DataFrame, piece: str = "0L", goes_on: str = "false") -> DataFrame:
     """The result's columns. The carriage return of a record's line end is no part of its text."""
     text = rf"if(endswith(text, '\r') AND NOT {goes_on}, left(text, len(text) - 1), text) AS text"
-    return records.selectExpr("path", "line_no", f"{piece} AS piece", text, "is_first")
+    return records.selectExpr("path", "line_no", f"{piece} AS piece", text, "is_first", "is_leading")

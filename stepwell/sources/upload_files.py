@@ -20,13 +20,18 @@ def as_uploads(files: CsvFiles, workspace_id: int = 0) -> tuple[DataFrame, DataF
     """
     workspace = F.lit(workspace_id).cast("bigint").alias("workspace_id")
     uploads = files.listing().select("upload_id", workspace, "file_name", "uploaded_ts")
-    return uploads, _pieces(files).where("piece = 0").drop("piece")
+    return uploads, _pieces(files.records).where("piece = 0").drop("piece")
+
+
+def leading_lines(files: CsvFiles) -> DataFrame:
+    """The `upload_lines` up to each file's first that is not blank. Its header is one of them."""
+    return _pieces(files.records.where("is_leading")).where("piece = 0").drop("piece")
 
 
 def overflow_pieces(files: CsvFiles) -> DataFrame:
     """The further text of records with an unclosed quote, in the order of `piece`."""
-    return _pieces(files).where("piece > 0")
+    return _pieces(files.records).where("piece > 0")
 
 
-def _pieces(files: CsvFiles) -> DataFrame:
-    return files.records.select(file_id("path"), "line_no", "piece", F.col("text").alias("line_text"))
+def _pieces(records: DataFrame) -> DataFrame:
+    return records.select(file_id("path"), "line_no", "piece", F.col("text").alias("line_text"))

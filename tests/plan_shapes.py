@@ -20,6 +20,12 @@ def executed_nodes(rows: DataFrame) -> list:
     return nodes
 
 
+def rows_scanned(*plans: DataFrame) -> int:
+    """Run the plans, and count the rows that they read from files."""
+    scans = [node for rows in plans for node in executed_nodes(rows) if node.metrics().contains("numFiles")]
+    return sum(node.metrics().apply("numOutputRows").value() for node in scans)
+
+
 def largest_partition_share(rows: DataFrame, input_rows: int) -> float:
     """The share of the input rows that the fullest partition of any shuffle gets, estimated from its bytes."""
     shares = [0.0]

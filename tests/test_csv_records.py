@@ -12,7 +12,7 @@ from stepwell.sources import csv_records as splitting
 from stepwell.sources.csv_files import MISFITS, CsvFiles, read_csv
 from stepwell.workspace import spill
 from tests.compare import assert_same_rows
-from tests.plan_shapes import executed_nodes, largest_partition_share
+from tests.plan_shapes import executed_nodes, largest_partition_share, rows_scanned
 from tests.tables import folder_of
 
 
@@ -50,6 +50,9 @@ def test_records_do_not_depend_on_where_tasks_blocks_and_batches_cut(
     records = splitting.csv_records(lines, max_broadcast_bytes=max_broadcast_bytes)
     found = records.select(csv_files.file_name("path"), "line_no", "text", "is_first").collect()
     assert_same_rows(found, [(name, *record) for name, text in texts.items() for record in plain_records(text)])
+    leading = records.where("is_leading").select(csv_files.file_name("path"), "line_no").collect()
+    firsts = {name: next((at for at, _, first in plain_records(text) if first), None) for name, text in texts.items()}
+    assert_same_rows(leading, [row[:2] for row in found if not firsts[row[0]] or row.line_no <= firsts[row[0]]])
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
@@ -80,6 +83,21 @@ def test_files_are_read_once_and_only_records_of_several_lines_are_shuffled(spar
     assert max(largest_partition_share(step, 30_000) for step in [*steps, rows]) < 0.01
 
 
+def test_splitting_takes_two_passes_over_the_stored_lines_and_finding_the_headers_none(spark, tmp_path, monkeypatch):
+    text = "\nn,note\n" + '0,"one\nmore"\n' + "1,plain\n" * 5000
+    steps = []
+    monkeypatch.setattr(splitting, "spill", lambda rows: steps.append(rows) or spill(rows))
+    records = CsvFiles(spark, folder_of(tmp_path, {"large.csv": text})).records
+    assert rows_scanned(*steps[1:]) < 2.1 * 5000
+    assert rows_scanned(records.where("is_leading")) < 10
+
+
+def test_the_names_of_files_are_listed_without_a_scan(spark, tmp_path):
+    listing = CsvFiles(spark, folder_of(tmp_path, {"a.csv": "h\n", "empty.csv": ""})).listing()
+    assert rows_scanned(listing.select("upload_id", "file_name")) == 0
+    assert sorted(listing.select("file_name", F.isnull("uploaded_ts")).collect()) == [("a.csv", 0), ("empty.csv", 1)]
+
+
 def test_stray_quotes_are_text_and_an_unclosed_one_is_a_misfit(spark, tmp_path):
     folder = folder_of(tmp_path, {"disks.csv": 'text,width\n5" disk,"a"b\nx,y,"cut\noff'})
     found = read_csv(spark, folder, "text string, width string", keep_misfits=True).select("text", "width", MISFITS)
