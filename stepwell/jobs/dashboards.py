Stop shuffling rows once per filter in workspace_filtered_dashboards

Symptom: Every saved filter copied a workspace's rows, and the copies were shuffled whole, stored scattered, and shuffled again by each aggregation.
Evidence: On 933,175 upload lines the profiler gave 457 MB of shuffle written and 461 MB read, and 11,805,947 rows read; 65 MB went to regrouping the copies, 66 MB to counting weeks twice and 81 MB to the audience breakdown.
Fix: The tally is stored before the filters, rebalanced by workspace and channel, so tasks add the copies up before shuffling; the tabs and the cards share one set of weekly counts. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1844 -> 1476 s, shuffle 5.39 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.40 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 436 -> 304 MB; at 6 GB of input CPU 7977 -> 5340 s, shuffle 33.62 -> 20.44 GB, spill 11.65 -> 1.65 GB, read 7.05 -> 2.44 GB, longest task 91 -> 62 s, peak JVM execution memory of a task 1275 -> 705 MB; with hot keys, at 1 GB of input CPU 1846 -> 1545 s, shuffle 5.10 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.40 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 344 -> 304 MB.

@@ -20,10 +20,18 @@ from stepwell.workspace import materialize, materialize_all
 
 
 def dashboard_tables(
-    population: DataFrame, funnel: Funnel, assumed: Assumptions = Assumptions(), scope: Scope = ()
+    population: DataFrame,
+    funnel: Funnel,
+    assumed: Assumptions = Assumptions(),
+    scope: Scope = (),
+    weekly: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The `funnel`, `weekly_trend`, `spikes`, `alerts` and `summary`, all from one pass over the merchants."""
-    weekly = materialize(weekly_counts(population, funnel, scope))
+    """The `funnel`, `weekly_trend`, `spikes`, `alerts` and `summary`, all from one pass over the merchants.
+
+    That pass makes their `weekly_counts` with the funnel. A caller that has these stored passes them as `weekly`.
+    """
+    if weekly is None:
+        weekly = materialize(weekly_counts(population, funnel, scope))
     findings, spikes = materialize_all(
         with_findings(graded_channels(weekly, Profile.DASHBOARD, funnel, scope), funnel),
         spike_list(detect_spikes(weekly, Profile.DASHBOARD, assumed.spike_pct, scope), "week"),

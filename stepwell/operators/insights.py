@@ -82,10 +82,19 @@ def insight_cards(
 
 
 def cards_with_evidence(
-    population: DataFrame, funnel: Funnel, assumed: Assumptions = Assumptions(), scope: Scope = ()
+    population: DataFrame,
+    funnel: Funnel,
+    assumed: Assumptions = Assumptions(),
+    scope: Scope = (),
+    weekly: DataFrame | None = None,
 ) -> DataFrame:
-    """`insight_cards` with their signals and bullets. The population is read three times, so pass a stored one."""
-    channels = materialize(_graded(population, funnel, Profile.DASHBOARD, scope))
+    """`insight_cards` with their signals and bullets. The population is read three times, so pass a stored one.
+
+    Its `weekly_counts` with the funnel, if the caller has them as `weekly`, spare one of these passes.
+    """
+    if weekly is None:
+        weekly = weekly_counts(population, funnel, scope)
+    channels = materialize(graded_channels(weekly, Profile.DASHBOARD, funnel, scope))
     evidence = channel_evidence(channels, concentration(population, scope), funnel, scope)
     return _cards(channels, population, funnel, assumed, scope).join(evidence, [*scope, "channel"])
 

@@ -18,7 +18,7 @@ from stepwell.settings import ATTRIBUTES, SEGMENT_DIMENSIONS, Assumptions
 from stepwell.sources.batches import publish, publish_all
 from stepwell.sources.catalogs import read_funnel
 from stepwell.sources.tables import read_table
-from stepwell.workspace import materialize, spill
+from stepwell.workspace import materialize
 
 VIEW_CHANNEL = (*VIEW_SCOPE, "channel")
 
@@ -99,10 +99,13 @@ def workspace_filtered_dashboards(
     workspace, columns = ("workspace_id", "upload_id"), ("channel", "week", *ATTRIBUTES, *OUTCOMES)
     scope = (*workspace, *VIEW_SCOPE)
     current = tally(upload_population(datasets.current_rows()), *workspace, *columns)
-    merchants = spill(tally(apply_views(current, saved, workspace), *scope, *columns))
+    # The filters multiply the rows, so these are stored before them. With a channel's rows side by side, a task adds
+    # most of the copies up before it shuffles any. Unlike a repartition, a rebalance splits a huge channel.
+    merchants = apply_views(materialize(current.hint("rebalance", *workspace, "channel")), saved, workspace)
+    weekly = materialize(weekly_counts(merchants, rules.funnel, scope))
     tables = {
-        **dashboard_tables(merchants, rules.funnel, assumed, scope),
-        "insights": insights.cards_with_evidence(merchants, rules.funnel, assumed, scope),
+        **dashboard_tables(merchants, rules.funnel, assumed, scope, weekly),
+        "insights": insights.cards_with_evidence(merchants, rules.funnel, assumed, scope, weekly),
         "refused_filters": refused_filters(saved),
     }
     stored = publish_all(tables, out)

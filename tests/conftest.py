@@ -69,6 +69,16 @@ def published(spark, out):
     return partial(published_path, spark, out)
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """Gathers the plans that are written or checkpointed during a test."""
+    plans, frame = [], type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(rows) or write(rows)))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(rows) or checkpoint(rows))
+    return plans
+
+
 @pytest.fixture
 def send(spark, tmp_path):
     """Adds a file to each named table, and restarts a stream job on them from its checkpoint."""

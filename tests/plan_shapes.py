@@ -26,6 +26,12 @@ def rows_scanned(*plans: DataFrame) -> int:
     return sum(node.metrics().apply("numOutputRows").value() for node in scans)
 
 
+def most_rows_shuffled(*plans: DataFrame) -> int:
+    """Run the plans, and count the rows of their largest shuffle."""
+    shuffles = [node for rows in plans for node in executed_nodes(rows) if node.nodeName() == "ShuffleQueryStage"]
+    return max(int(str(node.getRuntimeStatistics().rowCount().get())) for node in shuffles)
+
+
 def largest_partition_share(rows: DataFrame, input_rows: int) -> float:
     """The share of the input rows that the fullest partition of any shuffle gets, estimated from its bytes."""
     shares = [0.0]
