@@ -9,6 +9,7 @@ from stepwell.operators import uploads
 from stepwell.operators.column_types import MIN_SHARE, data_records, file_headers, infer_columns
 from stepwell.operators.insights import CARD_COLUMNS, cards_with_evidence
 from stepwell.operators.schemas import common_schema, schema_changes
+from stepwell.operators.trends import weekly_counts
 from stepwell.operators.uploads import UPLOAD_SCOPE
 from stepwell.plans.inputs import output_folder, upload_rules
 from stepwell.settings import Assumptions
@@ -103,9 +104,10 @@ def dashboard_from_files(
     }
     intake = publish_all(intake, out)
     merchants = uploads.upload_population(intake["accepted"])
+    weekly = materialize(weekly_counts(merchants, rules.funnel, UPLOAD_SCOPE))
     tabs = {
-        **dashboard_tables(merchants, rules.funnel, assumed, UPLOAD_SCOPE),
-        **detail_tables(merchants, rules.funnel, assumed, UPLOAD_SCOPE),
+        **dashboard_tables(merchants, rules.funnel, assumed, UPLOAD_SCOPE, weekly),
+        **detail_tables(merchants, rules.funnel, assumed, UPLOAD_SCOPE, weekly),
     }
     summaries = publish_all(tabs, out)["summary"].drop("n").withColumnRenamed("insight", "sentence")
     counted = intake["uploads"].selectExpr("upload_id", "file_name", "lines_used AS n", "lines_skipped")

@@ -153,3 +153,14 @@ def test_every_file_of_a_folder_gets_its_dashboard_or_an_error(spark, tmp_path,
     refused = spark.read.parquet(published("uploads")).where("error IS NOT NULL")
     assert sorted(row.file_name for row in refused.collect()) == ["bad.csv", "empty.csv"]
     assert [spark.read.parquet(published(name)).count() for name in ("funnel", "insights", "quarantine")] == [6, 1, 2]
+
+
+def test_the_tabs_of_a_file_share_its_weekly_counts(spark, tmp_path, out, published, stored_plans):
+    # Made-up merchants, with a repeated row and rows without a week.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("channel,week,steps_completed\nA,W1,6\nA,W1,6\nA,W2,1\nA,,1\nB,,2\n")
+    dashboard_from_files(spark, f"{tmp_path}/in", out=out)
+    readers = [rows for rows in stored_plans if any("/accepted/" in file for file in rows.inputFiles())]
+    assert len(readers) == 3
+    gaps = spark.read.parquet(published("benchmarks")).select("channel", "activation_rate", "company_rate")
+    assert sorted(gaps.collect()) == [("A", 50.0, 40.0), ("B", 0.0, 40.0)]
